@@ -1,0 +1,76 @@
+"""Folder listings and marker files through Hadoop, so that every scheme Spark reads works here too."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match ``pattern``; none if its folder does not exist."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def glob_sizes(spark: SparkSession, pattern: str) -> dict[str, int | None]:
+    """The paths that match ``pattern``, with the size in bytes of each file and ``None`` for each folder."""
+    system, location = _locate(spark, pattern)
+    return {
+        status.getPath().toString(): status.getLen() if status.isFile() else None
+        for status in system.globStatus(location) or []
+    }
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that did not exist before, and have it removed when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def remove_transient_folder(spark: SparkSession, path: str) -> None:
+    """Remove early a folder that this application made with ``make_transient_folder``. Any other stays."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. Fails if the file exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def source_path() -> Column:
+    """The path of the file that a scanned row came from. Spark reports it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
