@@ -11,26 +11,22 @@ import random
 import time
 import urllib.error
 import urllib.request
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
-from functools import cached_property
 from http.client import HTTPException
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pandas as pd
-import pyarrow.dataset as arrow_dataset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.operators.pagination import MAX_ATTEMPTS, PAGE_SIZE, first_page_url, month_slices
-from docketmill.runtime import scratch_folder, ship_with_tasks
-from docketmill.schemas import DOCKET_PAGES, PULL, ddl
-from docketmill.sources import filesystem
+from docketmill.runtime import ship_with_tasks
+from docketmill.schemas import DOCKET_PAGES, PULL, Schema, ddl
 
 TOO_MANY_REQUESTS = 429
 
@@ -112,16 +108,6 @@ class ApiClient:
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
-    def record_court_pages(self, spark: SparkSession) -> DataFrame:
-        """Every attempt at the listing of federal district courts. Store the result before using it twice."""
-        url = f"{self.root.rstrip('/')}/courts/?jurisdiction=FD&page_size={PAGE_SIZE}"
-        return self._record(spark.range(0, 1, 1, 1).select(F.lit(url).alias("first_url")), {})
-
-    def record_docket_pages(self, pulls: DataFrame) -> DataFrame:
-        """Every attempt at every month of ``pulls``. Store the result before using it twice."""
-        months = month_slices(pulls).select(*PULL, first_page_url(self.root).alias("first_url"))
-        return self._record(months.repartition(self.connections, "first_url"), PULL).select(*DOCKET_PAGES)
-
     def walk(self, url: str | None) -> Iterator[tuple[str, Response]]:
         """Every attempt made in following a listing's links from ``url`` to its end."""
         visited = set()
@@ -146,43 +132,30 @@ class ApiClient:
             back_off = min(FIRST_BACK_OFF * 2**retries + random.random(), LONGEST_BACK_OFF)
             self.sleep(max(back_off, response.requested_wait()))
 
-    def _record(self, listings: DataFrame, carried: dict[str, str]) -> DataFrame:
-        columns = carried | _ATTEMPT
 
-        def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            attempts = (
-                (*values, url, datetime.now(timezone.utc), response.status, response.body)
-                for batch in batches
-                for *values, first_url in batch.itertuples(index=False)
-                for url, response in self.walk(first_url)
-            )
-            for rows in batched(attempts, _RESPONSES_PER_BATCH):
-                yield pd.DataFrame(rows, columns=list(columns)).astype({"http_status": "Int32"})
+def record_court_pages(spark: SparkSession, client: ApiClient) -> DataFrame:
+    """Every attempt at the listing of federal district courts. Store the result before using it twice."""
+    url = f"{client.root.rstrip('/')}/courts/?jurisdiction=FD&page_size={PAGE_SIZE}"
+    return _record(spark.range(0, 1, 1, 1).select(F.lit(url).alias("first_url")), client, {})
 
-        return listings.mapInPandas(call, ddl(columns)).withColumn("response_id", F.monotonically_increasing_id())
 
+def record_docket_pages(pulls: DataFrame, client: ApiClient) -> DataFrame:
+    """Every attempt at every month of ``pulls``. Store the result before using it twice."""
+    months = month_slices(pulls).select(*PULL, first_page_url(client.root).alias("first_url"))
+    return _record(months.repartition(client.connections, "first_url"), client, PULL).select(*DOCKET_PAGES)
 
-class RecordedTransport:
-    """Answers from earlier recordings, to rehearse a live pull without a network.
 
-    An address gives its recorded responses in turn and then repeats the last. An unknown one gives 404. The
-    recordings are sorted into small Parquet row groups, so a task reads only those it asks for.
-    """
+def _record(listings: DataFrame, client: ApiClient, carried: Schema) -> DataFrame:
+    columns = carried | _ATTEMPT
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        attempts = (
+            (*values, url, datetime.now(timezone.utc), response.status, response.body)
+            for batch in batches
+            for *values, first_url in batch.itertuples(index=False)
+            for url, response in client.walk(first_url)
+        )
+        for rows in batched(attempts, _RESPONSES_PER_BATCH):
+            yield pd.DataFrame(rows, columns=list(columns)).astype({"http_status": "Int32"})
 
-    def __init__(self, responses: DataFrame):
-        spark = responses.sparkSession
-        folder = f"{scratch_folder(spark, 'recordings')}/by_url"
-        ordered = responses.select("url", "response_id", "http_status", "body").orderBy("url")
-        ordered.write.option("parquet.block.size", 256 * 1024).parquet(folder)
-        self._folder = filesystem.glob(spark, folder)[0].replace("s3a://", "s3://", 1)
-        self._calls = Counter()
-
-    @cached_property
-    def _recordings(self) -> arrow_dataset.Dataset:
-        return arrow_dataset.dataset(self._folder)
-
-    def __call__(self, url: str, headers: dict[str, str]) -> Response:
-        found = self._recordings.to_table(filter=arrow_dataset.field("url") == url, use_threads=False)
-        recorded = [Response(row["http_status"], row["body"]) for row in found.sort_by("response_id").to_pylist()]
-        self._calls[url] += 1
-        return recorded[:self._calls[url]][-1] if recorded else Response(404, "{}")
+    return listings.mapInPandas(call, ddl(columns)).withColumn("response_id", F.monotonically_increasing_id())
