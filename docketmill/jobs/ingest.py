@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from docketmill.frames import conform
 from docketmill.jobs.upkeep import refresh_win_rates, sync_win_labels
 from docketmill.operators.courts import check_court_file
-from docketmill.operators.integrity import check_delivery, refused_rows
+from docketmill.operators.integrity import check_delivery
 from docketmill.operators.keyed import not_in
 from docketmill.operators.merging import LOAD_ORDER, new_cases, rejected_dockets
 from docketmill.runtime import run_together, staged
@@ -62,13 +62,12 @@ def load_delivery(rows: DataFrame, store: Store, name: str) -> DataFrame:
         raise ValueError(f"Unknown table {name!r}; choose one of {', '.join(DELIVERY_KEYS)}.")
     table, key = getattr(store, name), DELIVERY_KEYS[name]
     table.create()
-    rows = conform(rows, table.layout.schema)
-    with staged(check_delivery(rows, key, store.cases.read())) as checked:
-        run_together(
-            store.spark,
-            lambda: table.append(not_in(checked.where("reason IS NULL"), table.read(), key)),
-            lambda: store.quarantine(name).add(refused_rows(rows, key, checked)),
-        )
+    delivery = check_delivery(conform(rows, table.layout.schema), key, store.cases.read())
+    run_together(
+        store.spark,
+        lambda: table.append(not_in(delivery.accepted, table.read(), key)),
+        lambda: store.quarantine(name).add(delivery.refused),
+    )
     return table.read()
 
 

@@ -11,6 +11,7 @@ from docketmill.operators.integrity import plan_deletion
 from docketmill.operators.judges import judge_win_rates
 from docketmill.operators.merging import LOAD_ORDER, changed_cases, merge_win_labels, newest_versions
 from docketmill.operators.normalize import with_reason
+from docketmill.operators.skew import join_lookup
 from docketmill.operators.slicing import CaseSlice
 from docketmill.runtime import materialize, run_together
 from docketmill.sources.store import Store
@@ -21,15 +22,19 @@ def _rewrite_years(store: Store, cases: DataFrame, changes: DataFrame) -> None:
     """Store ``cases`` as the new content of those filing years that occur in ``changes``."""
     touched = [row.filed_year for row in changes.select("filed_year").distinct().collect()]
     if touched:
-        year = F.col("filed_year")
-        is_touched = year.isin(touched) | (year.isNull() & F.lit(None in touched))
-        store.cases.replace_partitions(cases.where(is_touched), also_clear=touched)
+        store.cases.replace_partitions(cases, touched)
 
 
 def sync_win_labels(store: Store) -> DataFrame:
-    """Copy each outcome's label onto its case; return ``(case_id, old_win_bool, win_bool, changed)``."""
-    merged = merge_win_labels(store.cases.read(), store.outcomes.read())
-    _rewrite_years(store, merged, merged.where("changed"))
+    """Copy each outcome's label onto its case; return ``(case_id, old_win_bool, win_bool, changed)``.
+
+    The stale labels are found from two narrow columns, and the wide rows are joined to those few only.
+    """
+    cases = store.cases.read()
+    stale = merge_win_labels(cases, store.outcomes.read()).where("changed")
+    changes = materialize(stale.select("case_id", "filed_year", "win_bool"))
+    merged = merge_win_labels(cases, changes)
+    _rewrite_years(store, merged, changes)
     return merged.select("case_id", "old_win_bool", "win_bool", "changed")
 
 
@@ -71,9 +76,9 @@ def delete_cases(store: Store, chosen: CaseSlice) -> DataFrame:
     deleted = plan.where("status = 'deleted'")
 
     def remove_children(table: Table, rows: DataFrame, removed: str) -> None:
-        parents = deleted.where(F.col(removed) > 0)
+        parents = deleted.where(F.col(removed) > 0).select("case_id")
         if not parents.isEmpty():
-            table.replace(rows.join(parents, "case_id", "left_anti"))
+            table.replace(join_lookup(rows, parents, "case_id", "left_anti"))
 
     run_together(
         store.spark,
@@ -88,5 +93,5 @@ def compact(store: Store) -> list[str]:
     """Rewrite each core table as one version, and return the folders that are no longer needed."""
     tables = (store.cases, store.filings, store.parties, store.outcomes)
     for table in tables:
-        table.replace(table.read())
+        table.compact()
     return [folder for table in tables for folder in table.superseded()]

@@ -6,29 +6,29 @@ files are back-fills and are left to the general load.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.frames import literal_rows
+from docketmill.functions.dates import iso_day
+from docketmill.functions.numbers import total
 from docketmill.jobs.ingest import append_cases
 from docketmill.operators.merging import LOAD_ORDER
 from docketmill.operators.normalize import parse_dockets, with_reason
 from docketmill.runtime import staged
-from docketmill.sources.raw import raw_file_names, read_raw
+from docketmill.sources.raw import raw_files, read_raw
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout, Table
 
-_RUN_LOG = Layout(
-    {"run_date": "date"} | dict.fromkeys(("files", "records", "rejected", "inserted", "stored_after"), "bigint")
-)
+_COUNTS = ("files", "records", "rejected", "inserted")
+_RUN_LOG = Layout({"run_date": "date"} | dict.fromkeys((*_COUNTS, "stored_after"), "bigint"))
 _ENDING_LENGTH = len("_YYYY-MM-DD_YYYY-MM-DD.jsonl")
 
 
 def run_log(store: Store) -> Table:
+    """One row per week loaded: its files, records, rejects and new cases, and the size of the store after it."""
     return store.table("weekly_runs", _RUN_LOG)
 
 
@@ -36,60 +36,69 @@ def load_week(raw_dir: str, store: Store, run_date: date) -> DataFrame:
     """Load the files of the week that ends on the Monday ``run_date``, and return the run log."""
     if run_date.weekday() != 0:
         raise ValueError(f"{run_date} is not a Monday.")
-    return _load(raw_dir, store, {run_date: _files_per_week(raw_dir, store)[run_date]})
+    found = dict(_files_per_week(raw_dir, store).where(F.col("run_date") == run_date).collect())
+    return _load(raw_dir, store, {run_date: 0} | found)
 
 
 def catch_up(raw_dir: str, store: Store, until: date = date.max) -> DataFrame:
-    """Load every week up to ``until`` that has files but no run yet, and return the run log.
+    """Load every week up to ``until`` that has files which no run has seen, and return the run log.
 
     The weeks share one pass over the store. The result is that of running them one by one, oldest first.
     """
-    done = {run.run_date for run in run_log(store).read().collect()}
-    weeks = _files_per_week(raw_dir, store)
-    missed = {monday: files for monday, files in weeks.items() if monday <= until and monday not in done}
-    return _load(raw_dir, store, missed) if missed else run_log(store).read()
+    runs = run_log(store).read()
+    due = _files_per_week(raw_dir, store).where(F.col("run_date") <= until)
+    missed = dict(due.join(runs, ["run_date", "files"], "left_anti").collect())
+    return _load(raw_dir, store, missed) if missed else runs
 
 
-def _ending(monday: date) -> str:
-    return f"_{monday - timedelta(days=7)}_{monday}.jsonl"
-
-
-def _ending_of(file_name: Column | str) -> Column:
+def _ending(file_name: Column | str) -> Column:
     return F.right(file_name, F.lit(_ENDING_LENGTH))
 
 
-def _monday_of(file_name: str) -> date | None:
-    match = re.search(r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.jsonl\Z", file_name)
-    try:
-        end = date.fromisoformat(match[1] if match else "")
-        return end if end.weekday() == 0 and file_name.endswith(_ending(end)) else None
-    except (ValueError, OverflowError):
-        return None
-
-
-def _files_per_week(raw_dir: str, store: Store) -> Counter[date]:
-    return Counter(filter(None, map(_monday_of, raw_file_names(store.spark, raw_dir))))
+def _files_per_week(raw_dir: str, store: Store) -> DataFrame:
+    """``(run_date, files)``: one row per Monday, so the calendar bounds its size."""
+    start, end = (iso_day(F.regexp_extract("file_name", r"_(.{10})_(.{10})\.jsonl\z", group)) for group in (1, 2))
+    weekly = raw_files(store.spark, raw_dir).where((F.weekday(end) == 0) & (F.datediff(end, start) == 7))
+    return weekly.groupBy(end.alias("run_date")).agg(F.count_distinct("file_name").alias("files"))
 
 
 def _load(raw_dir: str, store: Store, files_per_week: dict[date, int]) -> DataFrame:
-    endings = {_ending(monday): monday for monday in sorted(files_per_week)}
+    endings = [f"_{monday - timedelta(days=7)}_{monday}.jsonl" for monday in files_per_week]
+    weeks = literal_rows(
+        store.spark,
+        zip(endings, files_per_week, files_per_week.values()),
+        {"week": "string", "run_date": "date", "files": "bigint"},
+    )
     store.create_tables()
-    lines = read_raw(store.spark, raw_dir, wanted=lambda name: _ending_of(name).isin(*endings))
+    lines = read_raw(store.spark, raw_dir, wanted=lambda file_name: _ending(file_name).isin(endings))
     with staged(with_reason(parse_dockets(lines))) as records:
-        weekly = records.withColumn("week", _ending_of("file_name"))
+        weekly = records.withColumn("week", _ending("file_name"))
         append_cases(store, weekly, records, order=["week", *LOAD_ORDER])
-        counts = weekly.groupBy("week").agg(F.count("*"), F.count("reason")).collect()
-    read = {week: (records, rejected) for week, records, rejected in counts}
-
-    # Counting the stored cases by their source keeps the log true when a run stopped just before writing it.
-    source = _ending_of("source_file")
-    stored = Counter(dict(store.cases.read().groupBy(F.when(source.isin(*endings), source)).count().collect()))
-    runs = {run.run_date: tuple(run) for run in run_log(store).read().collect()}
-    stored_after = stored[None]
-    for week, monday in endings.items():
-        stored_after += stored[week]
-        run = (monday, files_per_week[monday], *read.get(week, (0, 0)), stored[week])
-        if runs.get(monday, ())[:-1] != run:
-            runs[monday] = (*run, stored_after)
-    run_log(store).replace(literal_rows(store.spark, sorted(runs.values()), _RUN_LOG.schema))
-    return run_log(store).read()
+        # Counting the stored cases by their source keeps the log true when a run stopped just before writing it.
+        source = _ending("source_file")
+        stored = store.cases.read().select(F.when(source.isin(endings), source).alias("week"))
+        return _record(run_log(store), _summarise(weeks, weekly, stored))
+
+
+def _summarise(weeks: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The log rows of ``weeks``. Stored cases whose ``week`` is null were there before the first of them."""
+    read = records.select("week", F.lit(1).alias("records"), F.col("reason").isNotNull().cast("int").alias("rejected"))
+    return (
+        weeks.unionByName(read, allowMissingColumns=True)
+        .unionByName(stored.withColumn("inserted", F.lit(1)), allowMissingColumns=True)
+        .groupBy("week")
+        .agg(F.max("run_date").alias("run_date"), *(total(name).alias(name) for name in _COUNTS))
+        .withColumn("stored_after", F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("run_date"))))
+        .where(F.col("run_date").isNotNull())
+        .drop("week")
+    )
+
+
+def _record(log: Table, runs: DataFrame) -> DataFrame:
+    """Put ``runs`` in the log. A repeated run that found nothing new keeps the row of its first time."""
+    earlier = log.read()
+    first_time = earlier.withColumnRenamed("stored_after", "stored_then")
+    runs = runs.join(first_time, ["run_date", *_COUNTS], "left")
+    runs = runs.withColumn("stored_after", F.coalesce("stored_then", "stored_after")).drop("stored_then")
+    log.replace(earlier.join(runs, "run_date", "left_anti").unionByName(runs))
+    return log.read()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docketmill.models.encoding import TargetEncoding
 from docketmill.models.features import PARTY_COUNTS, PARTY_FLAGS, subject, with_label, with_parties
 from docketmill.runtime import run_together, staged
-from docketmill.sources.versioned import current_folder, new_folder
+from docketmill.sources.versioned import VersionedFolder
 
 KINDS = ("logistic", "boosted")
 
@@ -71,16 +71,16 @@ class WinModel:
     def save(self, path: str) -> None:
         """Replace the model at ``path``. The old one stays loadable until the new one is complete."""
         spark = self.encoding.effects.sparkSession
-        with new_folder(spark, path) as folder:
+        with VersionedFolder(spark, path).writing() as version:
             run_together(
                 spark,
-                lambda: self.encoding.effects.write.parquet(f"{folder}/encoding"),
-                lambda: self.classifier.save(f"{folder}/classifier"),
+                lambda: self.encoding.effects.write.parquet(f"{version.path}/encoding"),
+                lambda: self.classifier.save(f"{version.path}/classifier"),
             )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kind: str) -> WinModel:
-        folder = current_folder(spark, path)
+        folder = VersionedFolder(spark, path).current()
         encoding = TargetEncoding(_CATEGORIES, spark.read.parquet(f"{folder}/encoding"))
         return cls(encoding, _CLASSIFIERS[kind].load(f"{folder}/classifier"))
 

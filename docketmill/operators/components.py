@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, ship_with_tasks
 
 _EDGES_IN_MEMORY = 1_000_000
@@ -62,9 +63,13 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _rename(rows: DataFrame, column: str, choices: DataFrame) -> DataFrame:
-    renamed = rows.join(choices.toDF(column, "new_name"), column, "left")
-    return renamed.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+def _rename(rows: DataFrame, choices: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by the components that they joined."""
+    renamed = rows
+    for column in columns:
+        renamed = join_lookup(renamed, choices.toDF(column, "new_name"), column, "left", like=rows)
+        renamed = renamed.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+    return renamed
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMORY) -> DataFrame:
@@ -79,9 +84,9 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
         if passes and edges.isEmpty():
             break
         passes.append(materialize(_choose_components(edges, seed, edges_in_memory)))
-        edges = _simple_edges(_rename(_rename(edges, "a", passes[-1]), "b", passes[-1]))
+        edges = _simple_edges(_rename(edges, passes[-1], "a", "b"))
     # Composing from the last and smallest pass backwards joins each pass only once.
     components = passes.pop()
     while passes:
-        components = materialize(_rename(passes.pop(), "component", components))
+        components = materialize(_rename(passes.pop(), components, "component"))
     return components

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.strict_json import with_json_object
-from docketmill.schemas import COURTS
-from docketmill.sources.lines import POSITION
+from docketmill.schemas import COURTS, POSITION
 
 # The listing's entry for the district courts as a whole. It has no dockets of its own.
 UMBRELLA_COURT = "usdistct"

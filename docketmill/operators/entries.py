@@ -1,6 +1,6 @@
 """What the docket entries tell about the course of a lawsuit.
 
-A mass action can hold a large share of all entries. No window here sees a whole case's entries: they are
+A mass action can hold a large share of all entries. No window here sees such a case whole: its entries are
 first reduced to days, or cut into blocks.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docketmill.functions.numbers import total
 from docketmill.operators.keyed import with_previous
+from docketmill.operators.skew import hot_keys
 
 _ENTRIES_PER_BLOCK = 65536
 
@@ -63,6 +64,7 @@ def entry_transitions(filings: DataFrame, entries_per_block: int = _ENTRIES_PER_
     steps = with_previous(
         entries,
         key="case_id",
+        is_hot=hot_keys(filings, ["case_id"]),
         block=F.struct("entry_date", F.col("seq_no").isNull(), place),
         order=["entry_date", F.asc_nulls_last("seq_no"), "filing_id", "category"],
         columns=["category", "entry_date"],

@@ -16,24 +16,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.text import plain_spelling
-from docketmill.operators.keyed import with_group_totals
 from docketmill.operators.similarity import similar_pairs
+from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, spread
 
 _SHORTEST_CORRECTED = 10
+_WRITTEN_FORM = ["name", "stated_type"]
 _WITH_INITIAL = r"\A(\S{2,}) (\p{L}) (\S{2,})\z"
 
 
 def _mentions(parties: DataFrame, cases: DataFrame) -> DataFrame:
-    """The distinct party rows with their court, and their name split into ``spelling`` and ``initial``."""
-    plain, kind = F.col("plain"), F.col("stated_type")
-    may_be_person = kind.isNull() | (kind == "person")
+    """The distinct party rows with their court. ``stated_type`` is empty, not null, so that it can be joined on."""
+    stated_type = F.coalesce(F.max(F.lower("party_type")), F.lit("")).alias("stated_type")
+    distinct = parties.groupBy("party_id", "case_id", "name").agg(stated_type)
+    return join_lookup(distinct, cases.select("case_id", "court_slug"), "case_id", "left", like=parties)
+
+
+def _written_forms(mentions: DataFrame) -> DataFrame:
+    """Each ``name`` and ``stated_type`` with its ``uses``, split into a plain ``spelling`` and an ``initial``."""
+    plain, may_be_person = F.col("plain"), F.col("stated_type").isin("", "person")
     return (
-        spread(parties.select("party_id", "case_id", "name", F.lower("party_type").alias("stated_type")))
+        spread(mentions.groupBy(*_WRITTEN_FORM).agg(F.count("*").alias("uses")))
         .withColumn("plain", plain_spelling(F.col("name")))
-        .groupBy("party_id", "case_id", "name", "plain")
-        .agg(F.max(kind).alias("stated_type"))
-        .join(cases.select("case_id", "court_slug"), "case_id", "left")
         .withColumns(
             {
                 "spelling": F.when(may_be_person, F.regexp_replace(plain, _WITH_INITIAL, "$1 $3")).otherwise(plain),
@@ -44,9 +48,10 @@ def _mentions(parties: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(mentions: DataFrame, times_commoner: float) -> DataFrame:
+def _corrections(forms: DataFrame, times_commoner: float) -> DataFrame:
     """``(spelling, corrected)`` for the typos. Nothing is corrected to a typo, so corrections never chain."""
-    uses = materialize(mentions.where(F.length("spelling") >= _SHORTEST_CORRECTED).groupBy("spelling").count())
+    long_enough = forms.where(F.length("spelling") >= _SHORTEST_CORRECTED)
+    uses = materialize(long_enough.groupBy("spelling").agg(F.sum("uses").alias("count")))
     pairs = similar_pairs(uses.select(F.col("spelling").alias("name")), max_edits=1)
     # "Local 41" and "Local 47" differ on purpose.
     same_numbers = F.regexp_replace("name_a", r"\D", "") == F.regexp_replace("name_b", r"\D", "")
@@ -64,10 +69,13 @@ def _corrections(mentions: DataFrame, times_commoner: float) -> DataFrame:
     )
 
 
-def _describe_names(mentions: DataFrame, namesake_odds: float) -> DataFrame:
+def _describe_names(forms: DataFrame, namesake_odds: float) -> DataFrame:
     """Per ``full_name``: its usual type, its only initial if it has just one, and whether it is a common name."""
-    per_type = mentions.groupBy("full_name", "stated_type").agg(
-        F.count("stated_type").alias("uses"), F.min("initial").alias("least"), F.max("initial").alias("greatest")
+    stated_type = F.nullif(F.col("stated_type"), F.lit(""))
+    per_type = forms.groupBy("full_name", stated_type.alias("stated_type")).agg(
+        F.sum(F.when(stated_type.isNotNull(), F.col("uses"))).alias("uses"),
+        F.min("initial").alias("least"),
+        F.max("initial").alias("greatest"),
     )
     names = materialize(
         per_type.groupBy("full_name").agg(
@@ -81,11 +89,13 @@ def _describe_names(mentions: DataFrame, namesake_odds: float) -> DataFrame:
         F.substring_index("full_name", " ", -1).alias("family"),
     )
     population = people.agg(F.count("*")).scalar()
+    counted = people
     for part in ("given", "family"):
-        people = with_group_totals(people, [part], "full_name", (F.count("*") - 1.0).alias(f"others_{part}"))
+        bearers = people.groupBy(part).agg((F.count("*") - 1.0).alias(f"others_{part}"))
+        counted = join_lookup(counted, bearers, part, like=people)
     # How many other people would bear this name if given and family names combined at random.
     strangers = F.col("others_given") * F.col("others_family") / population
-    common = people.where(strangers >= namesake_odds).select("full_name", F.lit(True).alias("is_common"))
+    common = counted.where(strangers >= namesake_odds).select("full_name", F.lit(True).alias("is_common"))
     return materialize(names.join(common, "full_name", "left"))
 
 
@@ -98,24 +108,30 @@ def resolve_litigants(
     null for a blank name. ``home_court`` is set for a common personal name, which is only matched there.
     """
     mentions = materialize(_mentions(parties, cases))
-    corrections = materialize(_corrections(mentions, times_commoner))
-    mentions = mentions.join(corrections, "spelling", "left").withColumn("full_name", F.coalesce("corrected", "spelling"))
+    forms = materialize(_written_forms(mentions))
+    corrections = materialize(_corrections(forms, times_commoner))
+    forms = forms.join(corrections, "spelling", "left").withColumn("full_name", F.coalesce("corrected", "spelling"))
     name, initial = F.col("full_name"), F.coalesce("initial", "only_initial")
     with_initial = F.overlay(name, F.concat(F.lit(" "), initial), F.nullif(F.instr(name, " "), F.lit(0)), F.lit(0))
+    resolved = forms.join(_describe_names(forms, namesake_odds), "full_name").select(
+        *_WRITTEN_FORM,
+        F.coalesce(with_initial, name).alias("litigant"),
+        "party_type",
+        "is_common",
+        F.col("corrected").isNotNull().alias("typo_corrected"),
+    )
     identity = F.md5(F.concat_ws("@", "litigant", "home_court"))
     return (
-        mentions.join(_describe_names(mentions, namesake_odds), "full_name", "left")
-        .withColumns(
-            {"litigant": F.coalesce(with_initial, name), "home_court": F.when(F.col("is_common"), F.col("court_slug"))}
-        )
+        join_lookup(mentions, resolved, _WRITTEN_FORM, "left")
+        .withColumn("home_court", F.when(F.col("is_common"), F.col("court_slug")))
         .select(
             "party_id",
             "case_id",
             "name",
-            F.when(name.isNotNull(), identity).alias("litigant_id"),
+            F.when(F.col("litigant").isNotNull(), identity).alias("litigant_id"),
             "litigant",
-            F.coalesce("party_type", "stated_type").alias("party_type"),
+            F.coalesce("party_type", F.nullif(F.col("stated_type"), F.lit(""))).alias("party_type"),
             "home_court",
-            F.col("corrected").isNotNull().alias("typo_corrected"),
+            F.coalesce("typo_corrected", F.lit(False)).alias("typo_corrected"),
         )
     )

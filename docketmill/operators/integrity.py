@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.operators.skew import join_lookup
+from docketmill.runtime import materialize
+
 CONFLICT = "conflicting_rows"
 UNKNOWN_CASE = "unknown_case"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The rows that can be stored, one per key, and all copies of the others with their ``reason``."""
+
+    accepted: DataFrame
+    refused: DataFrame
+
+
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+
+
+def _orphans(rows: DataFrame, key: str, cases: DataFrame) -> DataFrame:
+    """The key of each row that points to a case that is not stored. A null ``case_id`` is legal."""
+    links = rows.where(F.col("case_id").isNotNull()).select(key, F.col("case_id").alias("parent"))
+    return join_lookup(links, cases.select(F.col("case_id").alias("parent")), "parent", "left_anti").select(key)
+
+
 def _findings(rows: DataFrame, table: str, rule: Column, key: str, n_rows: Column) -> DataFrame:
     return rows.select(
         F.lit(table).alias("table_name"),
@@ -29,14 +51,12 @@ def null_violations(rows: DataFrame, table: str, key: str, required: list[str])
 
 def key_violations(rows: DataFrame, table: str, key: str) -> DataFrame:
     """One finding per key that several rows hold."""
-    repeated = rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
-    return _findings(repeated, table, F.lit("repeated_key"), key, F.col("count"))
+    return _findings(_repeated_keys(rows, key), table, F.lit("repeated_key"), key, F.col("count"))
 
 
 def case_violations(rows: DataFrame, table: str, key: str, cases: DataFrame) -> DataFrame:
-    """One finding per key with rows that point to a case that is not stored. A null ``case_id`` is legal."""
-    orphans = rows.where(F.col("case_id").isNotNull()).join(cases, "case_id", "left_anti")
-    return _findings(orphans.groupBy(key).count(), table, F.lit(UNKNOWN_CASE), key, F.col("count"))
+    """One finding per key with rows that point to a case that is not stored."""
+    return _findings(_orphans(rows, key, cases).groupBy(key).count(), table, F.lit(UNKNOWN_CASE), key, F.col("count"))
 
 
 def constraint_violations(
@@ -55,32 +75,26 @@ def constraint_violations(
     return reduce(DataFrame.unionByName, findings)
 
 
-def check_delivery(rows: DataFrame, key: str, cases: DataFrame) -> DataFrame:
-    """One row per key of a delivery, with the ``reason`` why it cannot be stored, or null.
+def check_delivery(rows: DataFrame, key: str, cases: DataFrame) -> Delivery:
+    """Sort delivered rows into those that keep the primary and foreign key and those that do not.
 
-    Equal rows count once. Rows that share a key but differ conflict, as nothing says which is newer. They
-    differ exactly when their least and greatest differ, which every task can work out for its own share.
+    Equal rows count once. Rows that share a key but differ conflict, as nothing says which is newer. Suspect keys
+    are found from the two key columns alone, so that only their rows are ever compared in full.
     """
-    values = F.struct(*(name for name in rows.columns if name != key))
-    per_key = rows.groupBy(key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    reason = (
-        F.when(F.col(key).isNull(), f"null_{key}")
-        .when(F.col("conflicts"), CONFLICT)
-        .when(F.col("case_id").isNotNull() & F.col("is_stored").isNull(), UNKNOWN_CASE)
-    )
-    return (
-        per_key.select(key, "least.*", (F.col("least") != F.col("greatest")).alias("conflicts"))
-        .join(cases.select("case_id", F.lit(True).alias("is_stored")), "case_id", "left")
-        .select(*rows.columns, reason.alias("reason"))
+    repeated = _repeated_keys(rows, key).select(key, F.lit(False).alias("is_orphan"))
+    flags = repeated.union(_orphans(rows, key, cases).select(key, F.lit(True)))
+    suspects = materialize(flags.groupBy(key).agg(F.bool_or("is_orphan").alias("is_orphan")))
+    doubtful = materialize(join_lookup(rows, suspects, key))
+    reason = F.when(F.count("*") > 1, CONFLICT).when(F.bool_or("is_orphan"), UNKNOWN_CASE)
+    judged = join_lookup(doubtful, doubtful.distinct().groupBy(key).agg(reason.alias("reason")), key).drop("is_orphan")
+    clean = join_lookup(rows.where(F.col(key).isNotNull()), suspects, key, "left_anti")
+    keyless = rows.where(F.col(key).isNull()).withColumn("reason", F.lit(f"null_{key}"))
+    return Delivery(
+        accepted=clean.unionByName(judged.where("reason IS NULL").drop("reason").distinct()),
+        refused=keyless.unionByName(judged.where("reason IS NOT NULL")),
     )
 
 
-def refused_rows(rows: DataFrame, key: str, checked: DataFrame) -> DataFrame:
-    """Every delivered row whose key ``check_delivery`` refused, with the ``reason``."""
-    refused = checked.where(F.col("reason").isNotNull()).select(F.col(key).alias("refused_key"), "reason")
-    return rows.join(refused, F.col(key).eqNullSafe(F.col("refused_key"))).drop("refused_key")
-
-
 def plan_deletion(requested: DataFrame, filings: DataFrame, parties: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add to each requested case its ``status`` and the numbers of entries and parties that go with it.
 

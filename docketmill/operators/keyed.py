@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 1024
-
 
 def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick) -> DataFrame:
     others = [name for name in rows.columns if name != key and name not in order]
@@ -37,18 +35,6 @@ def not_in(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(present, key, "left_anti")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, *totals: Column) -> DataFrame:
-    """Attach the aggregates ``totals`` of its group to every row. Rows with a null key are left out.
-
-    A window would sort a whole group in one task, and adaptive execution cannot split a join whose other
-    side is an aggregate. So each row joins on its key and a salt drawn from ``spread_by``, and a group's
-    totals are repeated only for the salts that it uses.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    groups = salted.groupBy(*keys).agg(*totals, F.collect_set("salt").alias("salt"))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
-
-
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column], totals: dict[str, str]
 ) -> DataFrame:
@@ -73,25 +59,20 @@ def with_running_totals(
 
 
 def with_previous(
-    rows: DataFrame, key: str, block: Column, order: Sequence[str | Column], columns: Sequence[str]
+    rows: DataFrame, key: str, is_hot: Column, block: Column, order: Sequence[str | Column], columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``previous`` with ``columns`` of the key's preceding row; null for its first row.
 
-    The rows of a ``block`` must be consecutive in ``order``. Neighbours are found inside each block, and only
-    a block's first and last row pass through the window of the whole key.
+    A key that ``is_hot`` is cut into blocks, whose rows must be consecutive in ``order``. Neighbours are found
+    inside each block, and only a block's first and last row pass through the window of the whole key.
     """
+    whole_key = Window.partitionBy(key).orderBy(*order)
     within_block = Window.partitionBy(key, block).orderBy(*order)
-    across_blocks = Window.partitionBy(key).orderBy(*order)
-    values = F.struct(*columns)
-    marked = rows.withColumns(
-        {
-            "previous": F.lag(values).over(within_block),
-            "closes_block": F.lead(F.lit(False), 1, True).over(within_block),
-        }
-    ).withColumn("opens_block", F.col("previous").isNull())
-    openers = (
-        marked.where(F.col("opens_block") | F.col("closes_block"))
-        .withColumn("previous", F.lag(values).over(across_blocks))
-        .where("opens_block")
+    previous = F.lag(F.struct(*columns))
+    marked = rows.where(is_hot).withColumns(
+        {"previous": previous.over(within_block), "closes_block": F.lead(F.lit(False), 1, True).over(within_block)}
     )
-    return marked.where(~F.col("opens_block")).unionByName(openers).drop("opens_block", "closes_block")
+    marked = marked.withColumn("opens_block", F.col("previous").isNull())
+    ends = marked.where("opens_block OR closes_block").withColumn("previous", previous.over(whole_key))
+    hot = marked.where("NOT opens_block").union(ends.where("opens_block")).drop("opens_block", "closes_block")
+    return rows.where(~is_hot).withColumn("previous", previous.over(whole_key)).unionByName(hot)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from docketmill.functions.text import party_key
 from docketmill.operators.components import connected_components
 from docketmill.operators.judges import with_decision
-from docketmill.operators.keyed import with_group_totals
 from docketmill.operators.similarity import similar_pairs
+from docketmill.operators.skew import join_lookup
 from docketmill.operators.slicing import ALL_CASES
 from docketmill.runtime import materialize
 
@@ -25,11 +25,9 @@ def _appearances(parties: DataFrame, *roles: str) -> DataFrame:
 
 def repeat_litigants(parties: DataFrame, cases: DataFrame, outcomes: DataFrame, at_least: int = 2) -> DataFrame:
     """The plaintiffs and defendants of ``at_least`` stored cases, with their reach and the plaintiffs' record."""
-    case_facts = with_decision(cases.select("case_id", "court_slug", "filing_date"), outcomes, "left")
+    facts = with_decision(cases, outcomes, "left").select("case_id", "court_slug", "filing_date", "won")
     return (
-        _appearances(parties, "plaintiff", "defendant")
-        # With a shuffle on both sides, adaptive execution can split the parties of a mass action.
-        .join(case_facts.hint("rebalance"), "case_id")
+        join_lookup(_appearances(parties, "plaintiff", "defendant"), facts, "case_id", like=parties)
         .groupBy("litigant", "role")
         .agg(
             F.count("*").alias("n_cases"),
@@ -48,30 +46,32 @@ def related_case_groups(parties: DataFrame, cases: DataFrame) -> DataFrame:
 
     Each case is linked to the first case of each of its plaintiffs, so a plaintiff of n cases adds n links.
     """
-    suits = materialize(_appearances(parties, "plaintiff").drop("role").join(cases, "case_id", "left_semi"))
-    links = with_group_totals(suits, ["litigant"], "case_id", F.min("case_id").alias("first_case"))
+    plaintiffs = _appearances(parties, "plaintiff").drop("role")
+    suits = materialize(join_lookup(plaintiffs, cases.select("case_id"), "case_id", "left_semi", like=parties))
+    first_cases = suits.groupBy("litigant").agg(F.min("case_id").alias("first_case"), F.count("*").alias("n_cases"))
+    links = join_lookup(suits, first_cases.where("n_cases > 1"), "litigant")
     components = connected_components(links.select(F.col("case_id").alias("a"), F.col("first_case").alias("b")))
-    members = cases.join(components.toDF("case_id", "component"), "case_id", "left").select(
-        "case_id", "court_slug", F.coalesce("component", "case_id").alias("component")
-    )
-    grouped = with_group_totals(
-        members,
-        ["component"],
-        "case_id",
+    linked = components.toDF("case_id", "component")
+    groups = linked.join(cases, "case_id").groupBy("component").agg(
         F.min("case_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_distinct("court_slug").alias("n_courts"),
     )
-    return grouped.select("case_id", "group_id", "group_size", "n_courts")
+    return (
+        cases.join(join_lookup(linked, groups, "component"), "case_id", "left")
+        .select("case_id", F.coalesce("group_id", "case_id").alias("group_id"), "group_size", "n_courts")
+        .fillna(1, ["group_size", "n_courts"])
+    )
 
 
 def litigant_sketches(parties: DataFrame, cases: DataFrame) -> DataFrame:
     """Per court and filing year, the number of party rows and a HyperLogLog ``sketch`` of their names."""
+    named = parties.where(F.col("name").rlike(r"\S"))
+    names = named.select("party_id", "case_id", F.xxhash64(party_key(F.col("name"))).alias("litigant"))
+    cells = ALL_CASES.dated(cases).select("case_id", "court_slug", F.year("filing_date").alias("filing_year"))
     return (
-        parties.where(F.col("name").rlike(r"\S"))
-        .select("case_id", F.xxhash64(party_key(F.col("name"))).alias("litigant"))
-        .join(ALL_CASES.dated(cases), "case_id")
-        .groupBy("court_slug", F.year("filing_date").alias("filing_year"))
+        join_lookup(names, cells, "case_id", like=parties)
+        .groupBy("court_slug", "filing_year")
         .agg(F.count("*").alias("party_rows"), F.hll_sketch_agg("litigant", _SKETCH_BITS).alias("sketch"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.keyed import first_per_key, last_per_key, not_in
 from docketmill.operators.normalize import valid_dockets, with_reason
+from docketmill.operators.skew import join_lookup
 from docketmill.schemas import DOCKET, ORIGIN
 
 LOAD_ORDER = tuple(ORIGIN)
@@ -23,7 +24,7 @@ def new_cases(dockets: DataFrame, stored: DataFrame, order: Sequence[str] = LOAD
 def rejected_dockets(dockets: DataFrame) -> DataFrame:
     """The invalid dockets with their ``reason``. A file without any ``case_id`` is skipped instead."""
     with_ids = dockets.where(F.col("case_id").isNotNull()).select("file_name").distinct()
-    return with_reason(dockets).where(F.col("reason").isNotNull()).join(with_ids, "file_name", "left_semi")
+    return join_lookup(with_reason(dockets).where(F.col("reason").isNotNull()), with_ids, "file_name", "left_semi")
 
 
 def load_report(dockets: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from docketmill.functions.dates import iso_day
 from docketmill.functions.strict_json import json_boolean, json_integer, json_number, with_json_object
 from docketmill.functions.text import court_slug, subject_code, subject_or_unknown
-from docketmill.schemas import ORIGIN, TIDY_DOCKET
-from docketmill.sources.lines import POSITION
+from docketmill.schemas import ORIGIN, POSITION, TIDY_DOCKET
 
 MALFORMED = "malformed_line"
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart, iso_day
-from docketmill.operators.keyed import last_per_key, with_group_totals
+from docketmill.operators.keyed import last_per_key
 from docketmill.operators.rankings import code_counts
+from docketmill.operators.skew import join_lookup
 from docketmill.operators.subjects import with_subject
 
 
@@ -39,14 +40,10 @@ def duplicate_dockets(cases: DataFrame) -> DataFrame:
     Letter case and outer spaces in the number do not matter.
     """
     numbered = cases.select("case_id", "court_slug", F.trim(F.lower("docket_number")).alias("number_key"))
-    grouped = with_group_totals(
-        numbered.where(F.col("number_key") != ""),
-        ["number_key", "court_slug"],
-        "case_id",
-        F.min("case_id").alias("kept_case_id"),
-        F.count("*").alias("group_size"),
-    )
-    return grouped.where("group_size > 1").select(*numbered.columns, "kept_case_id", "group_size")
+    numbered, lawsuit = numbered.where(F.col("number_key") != ""), ["court_slug", "number_key"]
+    groups = numbered.groupBy(*lawsuit).agg(F.min("case_id").alias("kept_case_id"), F.count("*").alias("group_size"))
+    repeated = join_lookup(numbered, groups.where("group_size > 1"), lawsuit)
+    return repeated.select(*numbered.columns, "kept_case_id", "group_size")
 
 
 def stale_open_cases(cases: DataFrame, outcomes: DataFrame, staged: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, spread
 
 _PAIRS_PER_ROW = 16
@@ -81,23 +82,21 @@ def similar_pairs(names: DataFrame, max_edits: int, pairs_per_row: int = _PAIRS_
     while not settled or not rows.isEmpty():
         split = _split_buckets(rows, max_edits)
         buckets = split.groupBy("bucket").agg(is_crowded.alias("crowded"), has_pairs.alias("has_pairs"))
-        # The shuffle between aggregate and join lets adaptive execution split a bucket that is very large.
-        useful = buckets.where("has_pairs").select("bucket", "crowded").hint("rebalance")
-        sized = materialize(split.join(useful, "bucket"))
+        sized = materialize(join_lookup(split, buckets.where("has_pairs").select("bucket", "crowded"), "bucket"))
         settled.append(sized.where(~F.col("crowded")))
         rows = sized.where("crowded")
 
     small = reduce(DataFrame.unionByName, settled)
-    shorter = small.where(is_indexed).select("bucket", F.col("name").alias("shorter"))
-    distance = F.levenshtein("name", "shorter", max_edits)
+    shorter = small.where(is_indexed).selectExpr("bucket", "name AS shorter", "rest AS shorter_rest")
+    is_new = (F.col("longer_by") > 0) | (F.col("shorter") < F.col("name"))
+    # What is left of two close names is close too, and is quicker to compare than the whole names.
+    may_be_close = F.when(is_new, F.levenshtein("rest", "shorter_rest", max_edits) >= 0)
     return (
         small.where(~is_indexed)
         .join(shorter, "bucket")
-        .where(((F.col("longer_by") > 0) | (F.col("shorter") < F.col("name"))) & (distance > 0))
-        .select(
-            F.least("name", "shorter").alias("name_a"),
-            F.greatest("name", "shorter").alias("name_b"),
-            distance.alias("distance"),
-        )
-        .distinct()
+        .where(may_be_close)
+        .select(F.least("name", "shorter").alias("name_a"), F.greatest("name", "shorter").alias("name_b"))
+        .groupBy("name_a", "name_b")
+        .agg(F.first(F.levenshtein("name_a", "name_b", max_edits)).alias("distance"))
+        .where("distance > 0")
     )

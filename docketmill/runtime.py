@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketmill.sources import filesystem
 
+# Spark gives a task at least this much of a file to read.
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Leave ``master`` unset under ``spark-submit``."""
@@ -22,6 +25,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("docketmill").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -36,11 +40,11 @@ def is_single_process(spark: SparkSession) -> bool:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends.
 
-    The folder lies under ``spark.checkpoint.dir``. Only a single-process session may leave that unset.
+    The folder lies under ``spark.checkpoint.dir``. Only a session on one machine may leave that unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not is_single_process(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file://{tempfile.gettempdir()}"
     folder = f"{root.rstrip('/')}/docketmill-{label}-{uuid.uuid4().hex}"
@@ -72,13 +76,23 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         filesystem.remove_transient_folder(spark, folder)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Catalyst puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before a step whose cost lies in computing, not in the bytes it reads.
+    """Deal a small table out to all cores before a step whose cost lies in computing, not in the bytes it reads.
 
-    Spark sizes tasks by bytes, and would leave such a step to very few of them.
+    Spark sizes tasks by bytes, and would leave such a step to very few of them. A large table is left as it is.
     """
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -86,16 +100,6 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions read them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor(len(actions)) as pool:

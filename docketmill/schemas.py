@@ -26,14 +26,9 @@ DOCKET: Schema = {
 # The tidy layer keeps dates as text, so that a bad date reaches the quarantine as it was written.
 TIDY_DOCKET: Schema = DOCKET | {"filing_date": "string", "closing_date": "string"}
 
-# Where a row stood in its source. Sorting by these columns restores the order of the input.
-ORIGIN: Schema = {
-    "file_name": "string",
-    "pull_id": "bigint",
-    "part_no": "int",
-    "block_start": "bigint",
-    "row_id": "bigint",
-}
+# Where a row stood in its file, and in the whole input. Sorting by these columns restores that order.
+POSITION: Schema = {"part_no": "int", "block_start": "bigint", "row_id": "bigint"}
+ORIGIN: Schema = {"file_name": "string", "pull_id": "bigint", **POSITION}
 
 CASES: Schema = DOCKET | {
     "cause": "string",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from docketmill.schemas import DATASET, ddl
 from docketmill.sources import filesystem
@@ -21,15 +22,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's Parquet files as a stream, each file once, in the order in which they landed."""
-    reader = spark.readStream.schema(ddl(DATASET[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes each file once, in the order in which the files landed."""
     # By default the file source passes over files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a table's Parquet files as a stream with its declared schema."""
+    reader = file_stream(spark, ddl(DATASET[name]), files_per_batch)
     path = table_path(data_dir, name)
     # The file source refuses a single file, but takes a pattern that matches only that file.
     return reader.parquet(path if filesystem.is_folder(spark, path) else table_path(data_dir, f"{{{name}}}"))

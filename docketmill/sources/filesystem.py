@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same in any working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """``path`` as the URI under which Arrow's file systems, which tasks can use from Python, know it."""
+    system, location = _locate(spark, path)
+    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match ``pattern``; none if its folder does not exist."""
     system, location = _locate(spark, pattern)

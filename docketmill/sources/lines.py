@@ -1,26 +1,60 @@
-"""Text files as rows that remember their order."""
+"""Text files as rows that remember their order, and such rows as text files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITION = ("part_no", "block_start", "row_id")
+from docketmill.sources import filesystem
+
+_BUFFER_BYTES = 256 * 1024
 
 
 def part_number() -> Column:
-    """The number in a ``part-00007-...`` file name; null for a file that is not a part of a folder."""
+    """The number in a ``part-00007-...`` file name; null for a file that is not one of several parts."""
     return F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)-", 1).try_cast("int")
 
 
-def line_position() -> list[Column]:
-    """Columns that sort a file's lines into their written order. Select them straight from the scan.
+def block_position() -> list[Column]:
+    """The part of a file, and the block inside that part, that a line is read from. Select them from the scan."""
+    return [part_number().alias("part_no"), F.col("_metadata.file_block_start").alias("block_start")]
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that rises within each block. Call this before any shuffle.
+
+    Text has no row index, and numbering a file's lines would need the file in one task. Sorting by the block's
+    position and this counter gives the same order.
+    """
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def write_named_files(lines: DataFrame, folder: str, order_by: str) -> None:
+    """Write ``(name, line)`` rows in order as text files ``part-NUMBER-NAME``, side by side in ``folder``.
 
-    Text has no row index, and numbering a file's lines would need the file in one task. The part of a
-    multi-part file, the block inside that part and a counter that rises within the block do the same job.
+    The rows are split by range, so a very long file becomes several parts. ``partitionBy`` would instead make a
+    folder per name, and move and list those one by one. Each file appears whole, and a task that runs again
+    writes the same files.
     """
-    return [
-        part_number().alias("part_no"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-    ]
+    filesystem.make_folder(lines.sparkSession, folder)
+    address = filesystem.arrow_address(lines.sparkSession, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, (system, root) = TaskContext.get(), FileSystem.from_uri(address)
+        draft = f"{root}/_draft-{task.taskAttemptId()}"
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, content in groupby(rows, itemgetter(0)):
+            with system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as file:
+                file.writelines(map(itemgetter(1), content))
+            system.move(draft, f"{root}/part-{task.partitionId():05d}-{name}")
+        return iter(())
+
+    encoded = lines.orderBy("name", order_by).select("name", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+    encoded.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docketmill.frames import conform, literal_rows
 from docketmill.schemas import COURT_DISTRICTS, NOS_CODES, Schema, ddl
-from docketmill.sources.lines import line_position
+from docketmill.sources.lines import block_position, number_lines
 from docketmill.sources.versioned import Layout, Table
 
 # Keys must match exactly, so padding is kept and a quoted "" stays apart from a missing value.
@@ -73,4 +73,4 @@ def read_court_file(spark: SparkSession, path: str) -> DataFrame:
     The file has no quoting, so it is read as text: a CSV reader would take a stray quote for the start of
     a field and swallow the commas after it.
     """
-    return spark.read.schema("line string").text(path).select(*line_position(), "line")
+    return number_lines(spark.read.schema("line string").text(path).select(*block_position(), "line"))

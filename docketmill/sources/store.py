@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from docketmill import schemas
@@ -11,22 +11,12 @@ from docketmill.sources.dataset import table_path
 from docketmill.sources.quarantine import Quarantine
 from docketmill.sources.versioned import Layout, Table
 
-
-def _by_year_court_and_day(cases: DataFrame) -> DataFrame:
-    # Unlike repartition, rebalance splits a year that is too large for one task.
-    return cases.hint("rebalance", "filed_year").sortWithinPartitions("filed_year", "court_slug", "filing_date")
-
-
-def _by_case(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions("case_id")
-
-
 # Date filters skip whole year folders, and court filters skip row groups inside them.
 CASE_LAYOUT = Layout(
     schemas.CASES | {"source_file": "string", "pull_id": "bigint", "filed_year": "int"},
     partition_by="filed_year",
     partition_value=lambda: F.year("filing_date"),
-    arrange=_by_year_court_and_day,
+    sort_by=["filed_year", "court_slug", "filing_date", "case_id"],
 )
 
 
@@ -37,9 +27,9 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self.cases = self.table("cases", CASE_LAYOUT)
-        self.filings = self.table("filings", Layout(schemas.FILINGS, arrange=_by_case))
-        self.parties = self.table("parties", Layout(schemas.PARTIES, arrange=_by_case))
-        self.outcomes = self.table("outcomes", Layout(schemas.OUTCOMES, arrange=_by_case))
+        self.filings = self.table("filings", Layout(schemas.FILINGS, sort_by=["case_id", "filing_id"]))
+        self.parties = self.table("parties", Layout(schemas.PARTIES, sort_by=["case_id", "party_id"]))
+        self.outcomes = self.table("outcomes", Layout(schemas.OUTCOMES, sort_by=["case_id"]))
         self.courts = self.table("courts", Layout(schemas.COURTS))
         self.judge_win_rates = self.table("judge_win_rates", Layout(schemas.JUDGE_WIN_RATES))
 

@@ -14,11 +14,10 @@ ever renamed or deleted. Each table expects one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from posixpath import basename, dirname
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,27 +29,8 @@ from docketmill.sources import filesystem
 _MARKER = "_COMMITTED"
 _LINK_NOTE = "_SOURCE"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSION_NAME = re.compile(r"version=(\d+)-(full|link|append|patch)(?:-(.+))?")
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows lie in files.
-
-    ``partition_by`` names the folder column, and ``partition_value`` derives it if the rows lack it.
-    ``arrange`` distributes and sorts the rows before they are written.
-    """
-
-    schema: Schema
-    partition_by: str | None = None
-    partition_value: Callable[[], Column] | None = None
-    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    file_format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
-
-    def shape(self, rows: DataFrame) -> DataFrame:
-        rows = conform(rows, self.schema)
-        return rows.withColumn(self.partition_by, self.partition_value()) if self.partition_value else rows
+_VERSION_NAME = re.compile(r"version=(\d+)-(empty|full|link|append|patch)(?:-(.+))?")
+_STARTS_AFRESH = ("empty", "full", "link")
 
 
 @dataclass(frozen=True, order=True)
@@ -66,19 +46,29 @@ class Version:
         return cls(int(number), mode, tag, path)
 
 
-class Table:
-    """A folder of versions that reads as one table."""
+class VersionedFolder:
+    """A folder of numbered writes, which may hold any kind of file."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.layout = layout
+
+    @staticmethod
+    def number_in_path() -> Column:
+        """The number of the version that a scanned file lies directly in; null for any other file."""
+        return F.regexp_extract("_metadata.file_path", r"/version=([0-9]+)-[^/]+/[^/]+\z", 1).try_cast("int")
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
         markers = filesystem.glob(self.spark, f"{self.path}/version=*/{_MARKER}")
         return sorted(Version.at(dirname(marker)) for marker in markers)
 
+    def current(self) -> str:
+        """The folder of the newest completed write, for any tool to read."""
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return versions[-1].path
+
     def tagged(self, tag: str) -> Version | None:
         """The completed write that carries ``tag``. A replayed step finds its own earlier work this way."""
         return next((version for version in self.versions() if version.tag == tag), None)
@@ -88,10 +78,52 @@ class Table:
         oldest_live = min((version.number for version in self._live()), default=0)
         return [version.path for version in self._attempts() if version.number < oldest_live]
 
+    @contextmanager
+    def writing(self, mode: str = "full", tag: str | None = None) -> Iterator[Version]:
+        """Name the next version, and mark it complete if the ``with`` block ends without an error."""
+        number = 1 + max((version.number for version in self._attempts()), default=0)
+        version = Version.at(f"{self.path}/version={number:06d}-{mode}" + (f"-{tag}" if tag else ""))
+        yield version
+        filesystem.write_note(self.spark, f"{version.path}/{_MARKER}")
+
+    def _live(self) -> list[Version]:
+        versions = self.versions()
+        starts = [index for index, version in enumerate(versions) if version.mode in _STARTS_AFRESH]
+        return versions[max(starts, default=0):]
+
+    def _attempts(self) -> list[Version]:
+        return [Version.at(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*")]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie in files: in folders by the integer column ``partition_by``, and sorted inside them."""
+
+    schema: Schema
+    partition_by: str | None = None
+    partition_value: Callable[[], Column] | None = None
+    sort_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def shape(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.schema)
+        return rows.withColumn(self.partition_by, self.partition_value()) if self.partition_value else rows
+
+
+class Table(VersionedFolder):
+    """A folder of versions that reads as one table."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        super().__init__(spark, path)
+        self.layout = layout
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         folders, patched = [], set()
         for version in reversed(self._live()):
+            if version.mode == "empty":
+                break
             if version.mode == "link":
                 return self._read_linked(version, patched).unionByName(self._read_folders(folders))
             partitions = self._partitions(version) if patched or version.mode == "patch" else {}
@@ -110,13 +142,14 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.versions():
-            with self.writing("full") as version:
+            with self.writing("empty") as version:
                 filesystem.make_folder(self.spark, version.path)
 
     def adopt(self, parquet_path: str) -> None:
         """Let the table start as an existing Parquet dataset, which is neither copied nor ever changed."""
         with self.writing("link") as version:
-            filesystem.write_note(self.spark, f"{version.path}/{_LINK_NOTE}", parquet_path)
+            source = filesystem.qualified(self.spark, parquet_path)
+            filesystem.write_note(self.spark, f"{version.path}/{_LINK_NOTE}", source)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         with self.writing("full", tag) as version:
@@ -128,39 +161,35 @@ class Table:
             self._write(rows, version)
         return version
 
-    def replace_partitions(self, rows: DataFrame, also_clear: Iterable[int | None] = ()) -> Version:
-        """Replace the partitions that ``rows`` fall in, and those in ``also_clear`` even if no row does."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int | None]) -> Version:
+        """Let ``partitions`` hold those of ``rows`` that fall in them, which may be none. All others stay."""
+        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         with self.writing("patch") as version:
-            self._write(rows, version)
-            for value in also_clear:
-                name = _NULL_PARTITION if value is None else value
+            self._write(rows.where(self._lies_in(names)), version)
+            for name in names:
                 filesystem.make_folder(self.spark, f"{version.path}/{self.layout.partition_by}={name}")
         return version
 
-    @contextmanager
-    def writing(self, mode: str, tag: str | None = None) -> Iterator[Version]:
-        """Name the next version, and mark it complete if the ``with`` block ends without an error."""
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        version = Version.at(f"{self.path}/version={number:06d}-{mode}" + (f"-{tag}" if tag else ""))
-        yield version
-        filesystem.write_note(self.spark, f"{version.path}/{_MARKER}")
-
-    def _live(self) -> list[Version]:
-        versions = self.versions()
-        bases = [index for index, version in enumerate(versions) if version.mode in ("full", "link")]
-        return versions[max(bases, default=0):]
-
-    def _attempts(self) -> list[Version]:
-        return [Version.at(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*")]
+    def compact(self) -> Version:
+        """Rewrite the table as one version, whose files each cover a range of the sort order."""
+        rows, order = self.read(), self.layout.sort_by
+        return self.replace(rows.repartitionByRange(*order) if order else rows)
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         layout = self.layout
-        writer = layout.arrange(layout.shape(rows)).write.options(**layout.options)
-        writer.save(version.path, layout.file_format, partitionBy=layout.partition_by)
+        rows = layout.shape(rows)
+        writer = (rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows).write
+        writer.save(version.path, layout.file_format, partitionBy=layout.partition_by, **layout.options)
 
     def _partitions(self, version: Version) -> dict[str, str]:
         paths = filesystem.glob(self.spark, f"{version.path}/{self.layout.partition_by}=*")
-        return {unquote(basename(path).partition("=")[2]): path for path in paths}
+        return {basename(path).partition("=")[2]: path for path in paths}
+
+    def _lies_in(self, partitions: set[str]) -> Column:
+        is_listed = F.col(self.layout.partition_by).isin([int(name) for name in partitions - {_NULL_PARTITION}])
+        return F.coalesce(is_listed, F.lit(False)) | (
+            F.col(self.layout.partition_by).isNull() & F.lit(_NULL_PARTITION in partitions)
+        )
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         layout = self.layout
@@ -172,33 +201,16 @@ class Table:
     def _read_linked(self, version: Version, patched: set[str]) -> DataFrame:
         source = filesystem.read_note(self.spark, f"{version.path}/{_LINK_NOTE}")
         rows = self.layout.shape(self.spark.read.schema(ddl(self.layout.schema)).parquet(source))
-        if not patched:
-            return rows
-        partition = F.coalesce(F.col(self.layout.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        return rows.where(~partition.isin(*patched))
+        return rows.where(~self._lies_in(patched)) if patched else rows
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the result table at ``path`` with ``rows``, and return it as read back."""
-    table = Table(rows.sparkSession, path, Layout(dict(rows.dtypes)))
-    return table.read_version(table.replace(rows))
-
-
-@contextmanager
-def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to fill with any files. Once the ``with`` block ends, it is the ``current_folder`` of ``path``."""
-    with Table(spark, path, Layout({})).writing("full") as version:
-        yield version.path
-
-
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder that holds the newest complete result at ``path``, for any tool to read."""
-    versions = Table(spark, path, Layout({})).versions()
-    if not versions:
-        raise FileNotFoundError(f"Nothing has been published at {path}")
-    return versions[-1].path
+    with VersionedFolder(rows.sparkSession, path).writing() as version:
+        rows.write.parquet(version.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read a result table written by ``publish``."""
-    return spark.read.parquet(current_folder(spark, path))
+    return spark.read.parquet(VersionedFolder(spark, path).current())

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.runtime import staged
 from docketmill.schemas import Schema
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout
@@ -21,15 +20,9 @@ def drain(
     Progress is kept in the store under ``name``, so the next call resumes there. After a stop the last batch
     may be handed over again. There is no watermark: back-filled dockets are years old and still count.
     """
-
-    def handle_once_read(batch: DataFrame, batch_id: int) -> None:
-        # A staged batch is parsed once, and its known size lets Spark broadcast it when it is small.
-        with staged(batch, store.spark) as rows:
-            handle(rows, batch_id)
-
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(handle_once_read)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

@@ -12,6 +12,7 @@ from docketmill.operators.kpis import with_rates
 from docketmill.operators.merging import new_cases
 from docketmill.operators.normalize import parse_dockets, valid_dockets
 from docketmill.operators.tallies import MEASURES
+from docketmill.runtime import staged
 from docketmill.schemas import JUDGE_WIN_RATES
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout
@@ -33,7 +34,8 @@ def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
         return cases.withColumns({"bucket": week, "filings": F.lit(1), "added": F.lit(added)})
 
     def add_new_cases(batch: DataFrame, batch_id: int) -> None:
-        counts.add(f"batch{batch_id}", entries(new_cases(batch, counts.ledger.read(), ["row_id"]), added=1))
+        with staged(batch, store.spark) as arrived:
+            counts.add(f"batch{batch_id}", entries(new_cases(arrived, counts.ledger.read(), ["row_id"]), added=1))
 
     counts.add("start", entries(store.cases.read(), added=0))
     needed = staged_dockets.select("row_id", "case_id", "url", "court_slug", "filing_date", "closing_date")
@@ -80,7 +82,8 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
     )
 
     def apply_versions(batch: DataFrame, batch_id: int) -> None:
-        figures.add(f"batch{batch_id}", _supersede(batch, figures.ledger.read()))
+        with staged(batch, store.spark) as arrived:
+            figures.add(f"batch{batch_id}", _supersede(arrived, figures.ledger.read()))
 
     drain(versions, store, "court_figures", apply_versions)
     current = with_rates(figures.sums.read().where("total > 0"))

@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from docketmill.jobs.ingest import append_cases
+from docketmill.operators.merging import LOAD_ORDER
 from docketmill.operators.normalize import parse_dockets, with_reason
+from docketmill.runtime import staged
+from docketmill.sources.lines import number_lines
+from docketmill.sources.raw import stream_raw
 from docketmill.sources.store import Store
 from docketmill.streaming.batches import drain
 
 ARRIVAL_ORDER = ("landed_at", "line_id")
 
 
-def ingest_landed_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Add each new case of a stream of ``docket_lines`` as it first arrived, and return the stored cases.
+def ingest_landed_lines(lines: DataFrame, store: Store, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Add each new case of a stream of raw lines as it first arrived, and return the stored cases.
 
     The stored table is the only state: a repeated batch finds its cases there and adds nothing.
     """
+
+    def add_new_cases(batch: DataFrame, batch_id: int) -> None:
+        with staged(with_reason(parse_dockets(number_lines(batch))), store.spark) as records:
+            append_cases(store, records, records, order)
+
     store.create_tables()
-    records = with_reason(parse_dockets(lines))
-    drain(records, store, "ingest", lambda batch, _: append_cases(store, batch, batch, ARRIVAL_ORDER))
+    drain(lines, store, "ingest", add_new_cases)
     return store.cases.read()
+
+
+def ingest_landed_files(raw_dir: str, store: Store, files_per_batch: int | None = None) -> DataFrame:
+    """Load the JSONL files that have landed in ``raw_dir`` since the last call, and return the stored cases."""
+    return ingest_landed_lines(stream_raw(store.spark, raw_dir, files_per_batch), store, ["landed_at", *LOAD_ORDER])
