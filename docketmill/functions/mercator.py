@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,7 +14,7 @@ def to_metres(point: Column) -> Column:
     """``[longitude, latitude]`` as ``[x, y]``; null at or beyond a pole."""
     longitude, latitude = F.get(point, 0), F.get(point, 1)
     x = EARTH_RADIUS_METRES * F.radians(longitude)
-    y = EARTH_RADIUS_METRES * F.log(F.tan(math.pi / 4 + F.radians(latitude) / 2))
+    y = EARTH_RADIUS_METRES * F.asinh(F.tan(F.radians(latitude)))
     return F.when(F.abs(latitude) < 90, F.array(x, y))
 
 

@@ -50,6 +50,6 @@ def export_light_boundaries(
     """Simplify full-detail boundaries into the light GeoJSON that the map draws."""
     rings = materialize(geography.simplify_rings(geography.split_rings(boundaries).hint("rebalance"), tolerance))
     folder = write_feature_lines(geography.join_rings(rings), out_dir)
-    size = sum(filesystem.glob_sizes(boundaries.sparkSession, f"{folder}/part-*").values())
+    size = filesystem.size_in_bytes(boundaries.sparkSession, folder)
     log.info("Wrote %.1f MiB of simplified boundaries to %s.", size / 1024**2, folder)
     return LightBoundaries(rings, folder, size)

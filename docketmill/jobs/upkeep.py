@@ -91,7 +91,6 @@ def delete_cases(store: Store, chosen: CaseSlice) -> DataFrame:
 
 def compact(store: Store) -> list[str]:
     """Rewrite each core table as one version, and return the folders that are no longer needed."""
-    tables = (store.cases, store.filings, store.parties, store.outcomes)
-    for table in tables:
+    for table in store.core_tables():
         table.compact()
-    return [folder for table in tables for folder in table.superseded()]
+    return [folder for table in store.core_tables() for folder in table.superseded()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -93,3 +94,13 @@ def summary_cube(cases: DataFrame) -> DataFrame:
     return with_rates(finest.cube(*_GRAIN_LETTERS).agg(grain, *_sums())).select(
         "grain", *_GRAIN_LETTERS, "total", "closed", "missing_nos", "sum_days", "avg_days"
     )
+
+
+def compare_slices_in_cube(cube: DataFrame, slices: Mapping[str, CaseSlice]) -> DataFrame:
+    """What ``compare_slices`` gives, from a ``summary_cube`` alone. Date bounds must enclose whole months."""
+    for name, chosen in slices.items():
+        if (chosen.start and chosen.start.day != 1) or (chosen.end and (chosen.end + timedelta(days=1)).day != 1):
+            raise ValueError(f"The cube holds whole months, but the slice {name!r} starts or ends inside one.")
+    finest = cube.where(F.col("grain") == "".join(_GRAIN_LETTERS.values()))
+    tallies = finest.withColumnsRenamed({"nos": "nature_of_suit_numeric", "filing_month": "filing_date"})
+    return compare_slices(tallies, slices)

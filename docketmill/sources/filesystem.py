@@ -7,6 +7,9 @@ import re
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Hadoop and Arrow know S3 under different schemes.
+_TO_ARROW_SCHEME = ("^s3a:", "s3:")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,7 +25,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 def arrow_address(spark: SparkSession, path: str) -> str:
     """``path`` as the URI under which Arrow's file systems, which tasks can use from Python, know it."""
     system, location = _locate(spark, path)
-    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+    return re.sub(*_TO_ARROW_SCHEME, system.makeQualified(location).toUri().toASCIIString())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -31,13 +34,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def glob_sizes(spark: SparkSession, pattern: str) -> dict[str, int | None]:
-    """The paths that match ``pattern``, with the size in bytes of each file and ``None`` for each folder."""
+def has_match(spark: SparkSession, pattern: str) -> bool:
     system, location = _locate(spark, pattern)
-    return {
-        status.getPath().toString(): status.getLen() if status.isFile() else None
-        for status in system.globStatus(location) or []
-    }
+    return bool(system.globStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -88,3 +92,8 @@ def read_note(spark: SparkSession, path: str) -> str:
 def source_path() -> Column:
     """The path of the file that a scanned row came from. Spark reports it percent-encoded."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def source_address() -> Column:
+    """The ``arrow_address`` of the file that a scanned row came from."""
+    return F.regexp_replace("_metadata.file_path", *_TO_ARROW_SCHEME)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.functions.strict_json import json_value, with_json_object
-from docketmill.sources.versioned import Layout, Table
+from docketmill.sources.versioned import Layout, Table, VersionedFolder
 
 GEOMETRY = "array<array<array<array<double>>>>"
 
@@ -44,18 +44,16 @@ def district_names(features: DataFrame) -> DataFrame:
     return parsed.select(F.col("parsed.properties.NAME").alias("district"))
 
 
-def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read boundaries from files with one Feature per line, which any number of tasks can share."""
-    return _identify(spark.read.schema("feature string").text(path))
+def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Read boundaries from FeatureCollection documents (``.geojson``, ``.json``), or else one Feature per line.
 
-
-def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Read boundaries from FeatureCollection documents. A document cannot be split, so each is one task."""
-    collections = spark.read.schema("features array<string>").json(path, multiLine=True, mode="FAILFAST")
-    return _identify(collections.select(F.explode("features").alias("feature")))
-
-
-def _identify(features: DataFrame) -> DataFrame:
+    A document cannot be split and is read by one task. Any number of tasks can share a file of lines.
+    """
+    if path.endswith((".geojson", ".json")):
+        documents = spark.read.schema("features array<string>").json(path, multiLine=True, mode="FAILFAST")
+        features = documents.select(F.explode("features").alias("feature"))
+    else:
+        features = spark.read.schema("feature string").text(VersionedFolder(spark, path).current())
     return parse_features(features.withColumn("feature_id", F.xxhash64("feature")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docketmill.frames import conform, literal_rows
 from docketmill.schemas import COURT_DISTRICTS, NOS_CODES, Schema, ddl
 from docketmill.sources.lines import block_position, number_lines
-from docketmill.sources.versioned import Layout, Table
+from docketmill.sources.versioned import Layout, Table, VersionedFolder
 
 # Keys must match exactly, so padding is kept and a quoted "" stays apart from a missing value.
 _CSV = {
@@ -29,7 +29,8 @@ def _write(rows: DataFrame, path: str, layout: Layout) -> str:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    return spark.read.schema(ddl(schema)).options(nullValue=_NO_NULL_TEXT, **_CSV).csv(path)
+    reader = spark.read.schema(ddl(schema)).options(nullValue=_NO_NULL_TEXT, **_CSV)
+    return reader.csv(VersionedFolder(spark, path).current())
 
 
 def _read_bundled(spark: SparkSession, name: str, schema: Schema) -> DataFrame:
@@ -45,7 +46,7 @@ def write_slug_list(courts: DataFrame, path: str) -> str:
 
 def read_slug_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder with one ``court_slug`` per line."""
-    return spark.read.schema("court_slug string").text(path)
+    return spark.read.schema("court_slug string").text(VersionedFolder(spark, path).current())
 
 
 def write_district_lookup(court_districts: DataFrame, path: str) -> str:

@@ -11,6 +11,8 @@ from docketmill.sources.dataset import table_path
 from docketmill.sources.quarantine import Quarantine
 from docketmill.sources.versioned import Layout, Table
 
+CORE_TABLES = ("cases", "filings", "parties", "outcomes")
+
 # Date filters skip whole year folders, and court filters skip row groups inside them.
 CASE_LAYOUT = Layout(
     schemas.CASES | {"source_file": "string", "pull_id": "bigint", "filed_year": "int"},
@@ -40,9 +42,12 @@ class Store:
         """The rows refused on their way into the table ``name``."""
         return Quarantine(self.spark, f"{self.path}/quarantine/{name}")
 
+    def core_tables(self) -> list[Table]:
+        return [getattr(self, name) for name in CORE_TABLES]
+
     def create_tables(self) -> None:
         """Create the four core tables if they are absent."""
-        for table in (self.cases, self.filings, self.parties, self.outcomes):
+        for table in self.core_tables():
             table.create()
 
     def adopt(self, data_dir: str, *names: str) -> None:

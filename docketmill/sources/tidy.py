@@ -11,6 +11,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -25,7 +26,7 @@ STAGED_FILES = "dockets_*.parquet"
 
 _LAYOUT = Layout(ORIGIN | TIDY_DOCKET)
 _STAGED_COLUMNS = ORIGIN | TIDY_DOCKET | {"nos_code": "int"}
-_LARGEST_INSPECTED_FILE = 256 * 1024**2
+_STAGED_NAME = r"/(dockets_[^/]*\.parquet)(/[^/]+)?\z"
 
 
 def write_tidy(dockets: DataFrame, tidy_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def conform_tidy(staged: DataFrame) -> DataFrame:
 def _read_staged(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
     scan = spark.read.schema(schema).parquet(*paths)
     place = {
-        "file_name": F.regexp_extract(filesystem.source_path(), r".*/(dockets_[^/]*\.parquet)", 1),
+        "file_name": F.regexp_extract(filesystem.source_path(), _STAGED_NAME, 1),
         "part_no": part_number(),
         "row_id": F.col("_metadata.row_index"),
     }
@@ -68,30 +69,22 @@ def _staged_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, lis
 
     Dataframe libraries infer types file by file: a column of nulls has no type, ids turn into doubles once
     one is missing, and an empty pull has no columns at all. Spark cannot read such files with one schema.
-    Folders and very large files are taken to have the declared types.
     """
-    sizes = filesystem.glob_sizes(spark, f"{tidy_dir}/{STAGED_FILES}")
-    declared = [path for path, size in sizes.items() if size is None or size > _LARGEST_INSPECTED_FILE]
-    inspected = [path for path, size in sizes.items() if size and size <= _LARGEST_INSPECTED_FILE]
-    groups = [(ddl(_STAGED_COLUMNS), declared)] if declared else []
-    return groups + (_inspect_footers(spark, inspected) if inspected else [])
-
-
-def _inspect_footers(spark: SparkSession, paths: list[str]) -> list[tuple[str, list[str]]]:
+    if not filesystem.has_match(spark, f"{tidy_dir}/{STAGED_FILES}"):
+        return []
     known = list(_STAGED_COLUMNS)
 
     @F.udf("string", useArrow=True)
-    def typed_columns(footer: bytes) -> str | None:
-        kinds = {field.name: field.type for field in pq.read_schema(pa.BufferReader(footer))}
+    def schema_in_footer(address: str) -> str | None:
+        system, path = FileSystem.from_uri(address)
+        kinds = {field.name: field.type for field in pq.read_schema(path, filesystem=system)}
         typed = [name for name in known if not pa.types.is_null(kinds.get(name, pa.null()))]
         if "case_id" not in typed:
             return None
         return ", ".join(f"{name} {from_arrow_type(kinds[name]).simpleString()}" for name in typed)
 
-    # A Parquet file ends with its footer, the footer's length (four bytes, lowest first) and "PAR1".
-    length_bytes = F.concat(*(F.substring("content", position, 1) for position in (-5, -6, -7, -8)))
-    tail = F.conv(F.hex(length_bytes), 16, 10).cast("int") + 8
-    files = spark.read.format("binaryFile").load(paths)
-    schema = typed_columns(F.substring("content", -tail, tail)).alias("schema")
-    groups = files.select(schema, "path").groupBy("schema").agg(F.collect_list("path").alias("paths"))
-    return [(group.schema, group.paths) for group in groups.collect() if group.schema]
+    listing = spark.read.format("binaryFile").load(tidy_dir, recursiveFileLookup=True)
+    files = listing.where(F.col("path").rlike(_STAGED_NAME) & (F.col("length") > 0))
+    footers = files.select(schema_in_footer(filesystem.source_address()).alias("schema"), "path")
+    groups = footers.groupBy("schema").agg(F.collect_list("path"))
+    return [(schema, paths) for schema, paths in groups.collect() if schema]

@@ -64,10 +64,12 @@ class VersionedFolder:
         return sorted(Version.at(dirname(marker)) for marker in markers)
 
     def current(self) -> str:
-        """The folder of the newest completed write, for any tool to read."""
-        if not (versions := self.versions()):
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        return versions[-1].path
+        """The folder of the newest completed write. A path that was never written in versions is its own."""
+        if versions := self.versions():
+            return versions[-1].path
+        if self._attempts():
+            raise FileNotFoundError(f"No write to {self.path} was completed.")
+        return self.path
 
     def tagged(self, tag: str) -> Version | None:
         """The completed write that carries ``tag``. A replayed step finds its own earlier work this way."""

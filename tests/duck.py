@@ -8,7 +8,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from docketmill.schemas import DATASET
 
@@ -52,7 +51,3 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(row, wanted), f"Spark gave {row}, DuckDB {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    assert_same_rows(result.toArrow(), run_sql(data_dir, sql))
