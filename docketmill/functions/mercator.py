@@ -14,7 +14,8 @@ def to_metres(point: Column) -> Column:
     """``[longitude, latitude]`` as ``[x, y]``; null at or beyond a pole."""
     longitude, latitude = F.get(point, 0), F.get(point, 1)
     x = EARTH_RADIUS_METRES * F.radians(longitude)
-    y = EARTH_RADIUS_METRES * F.asinh(F.tan(F.radians(latitude)))
+    # Spark's asinh loses precision on large negative values, so the sign is kept apart.
+    y = EARTH_RADIUS_METRES * F.signum(latitude) * F.asinh(F.tan(F.radians(F.abs(latitude))))
     return F.when(F.abs(latitude) < 90, F.array(x, y))
 
 

@@ -17,13 +17,14 @@ _OPTIONS = {
 
 
 def _parse_enclosed(text: Column, kind: str) -> Column:
-    """Parse ``text`` inside an envelope whose last key is reached only if nothing trails the value."""
-    enclosed = F.concat(F.lit('{"enclosed":['), text, F.lit('],"reached_end":true}'))
+    """Parse ``text`` inside an envelope that stays intact only if the text is one value with nothing after it."""
+    enclosed = F.concat(F.lit('{"enclosed":['), text, F.lit(',null],"reached_end":true}'))
     return F.from_json(enclosed, f"enclosed array<{kind}>, reached_end boolean, fault string", _OPTIONS)
 
 
 def _is_one_clean_value(parsed: Column) -> Column:
-    return parsed["fault"].isNull() & parsed["reached_end"] & (F.size(parsed["enclosed"]) == 1)
+    values = parsed["enclosed"]
+    return parsed["fault"].isNull() & parsed["reached_end"] & (F.size(values) == 2) & F.get(values, 1).isNull()
 
 
 def json_value(text: Column, kind: str) -> Column:

@@ -77,6 +77,7 @@ def party_key(name: Column) -> Column:
 
 def plain_spelling(name: Column) -> Column:
     """A party's name without letter case, accents, punctuation or a closing "et al."; null if nothing is left."""
-    unaccented = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    translated = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(translated)
     words = F.regexp_replace(F.regexp_replace(unaccented, r"[.'’\p{M}]", ""), r"[^\p{L}\p{N}]+", " ")
     return F.nullif(F.trim(F.regexp_replace(words, r" et al ?\z", "")), F.lit(""))

@@ -23,7 +23,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import check_period
@@ -31,11 +31,13 @@ from docketmill.operators import geography, kpis, latency, rankings, series, sub
 from docketmill.operators.slicing import CaseSlice
 from docketmill.operators.tallies import daily_tallies
 from docketmill.runtime import materialize, run_together, staged
-from docketmill.sources.versioned import publish
+from docketmill.sources.versioned import VersionedFolder, publish, read_published
 
 ALL = "All"
 TOP_FIVE = "Top 5"
 
+_SERIES_PANELS = ("series", "court_series", "nos_series")
+
 
 @dataclass(frozen=True)
 class Selectors:
@@ -98,6 +100,12 @@ def _latency_panel(cases: DataFrame, chosen: CaseSlice, selectors: Selectors) ->
     return ranked.drop("drawable").join(whiskers, group).join(outlines, group)
 
 
+def _clear(spark: SparkSession, path: str) -> None:
+    """Empty a panel that an earlier view showed and this one does not."""
+    if VersionedFolder(spark, path).versions():
+        publish(read_published(spark, path).limit(0), path)
+
+
 def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, out_dir: str) -> dict[str, DataFrame]:
     """Publish each panel as its own table under ``out_dir``, and return the tables by panel name.
 
@@ -123,6 +131,9 @@ def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, ou
         if broad.codes:
             panels["nos_series"] = lambda: series.filings_by_code(tallies, broad, selectors.period)
 
+        for name in set(_SERIES_PANELS) - set(panels):
+            _clear(cases.sparkSession, f"{out_dir}/{name}")
+
         def write(name: str) -> DataFrame:
             return publish(panels[name](), f"{out_dir}/{name}")
 

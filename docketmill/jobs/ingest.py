@@ -15,7 +15,6 @@ from docketmill.frames import conform
 from docketmill.jobs.upkeep import refresh_win_rates, sync_win_labels
 from docketmill.operators.courts import check_court_file
 from docketmill.operators.integrity import check_delivery
-from docketmill.operators.keyed import not_in
 from docketmill.operators.merging import LOAD_ORDER, new_cases, rejected_dockets
 from docketmill.runtime import run_together, staged
 from docketmill.sources.lookups import read_court_file
@@ -62,10 +61,10 @@ def load_delivery(rows: DataFrame, store: Store, name: str) -> DataFrame:
         raise ValueError(f"Unknown table {name!r}; choose one of {', '.join(DELIVERY_KEYS)}.")
     table, key = getattr(store, name), DELIVERY_KEYS[name]
     table.create()
-    delivery = check_delivery(conform(rows, table.layout.schema), key, store.cases.read())
+    delivery = check_delivery(conform(rows, table.layout.schema), key, table.read(), store.cases.read())
     run_together(
         store.spark,
-        lambda: table.append(not_in(delivery.accepted, table.read(), key)),
+        lambda: table.append(delivery.accepted),
         lambda: store.quarantine(name).add(delivery.refused),
     )
     return table.read()

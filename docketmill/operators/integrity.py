@@ -13,11 +13,12 @@ from docketmill.runtime import materialize
 
 CONFLICT = "conflicting_rows"
 UNKNOWN_CASE = "unknown_case"
+DIFFERS_FROM_STORED = "differs_from_stored"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows that can be stored, one per key, and all copies of the others with their ``reason``."""
+    """The new rows to store, one per key, and the faulty ones with their ``reason``."""
 
     accepted: DataFrame
     refused: DataFrame
@@ -75,8 +76,8 @@ def constraint_violations(
     return reduce(DataFrame.unionByName, findings)
 
 
-def check_delivery(rows: DataFrame, key: str, cases: DataFrame) -> Delivery:
-    """Sort delivered rows into those that keep the primary and foreign key and those that do not.
+def check_delivery(rows: DataFrame, key: str, stored: DataFrame, cases: DataFrame) -> Delivery:
+    """Sort delivered rows into those to add to ``stored`` and those that would break one of its keys.
 
     Equal rows count once. Rows that share a key but differ conflict, as nothing says which is newer. Suspect keys
     are found from the two key columns alone, so that only their rows are ever compared in full.
@@ -89,10 +90,11 @@ def check_delivery(rows: DataFrame, key: str, cases: DataFrame) -> Delivery:
     judged = join_lookup(doubtful, doubtful.distinct().groupBy(key).agg(reason.alias("reason")), key).drop("is_orphan")
     clean = join_lookup(rows.where(F.col(key).isNotNull()), suspects, key, "left_anti")
     keyless = rows.where(F.col(key).isNull()).withColumn("reason", F.lit(f"null_{key}"))
-    return Delivery(
-        accepted=clean.unionByName(judged.where("reason IS NULL").drop("reason").distinct()),
-        refused=keyless.unionByName(judged.where("reason IS NOT NULL")),
-    )
+    sound = clean.unionByName(judged.where("reason IS NULL").drop("reason").distinct())
+    known = stored.join(sound, key, "left_semi").select(key, F.struct(*rows.columns).alias("stored"))
+    altered = sound.join(known, key).where(F.struct(*rows.columns) != F.col("stored")).select(*rows.columns)
+    refused = [keyless, judged.where("reason IS NOT NULL"), altered.withColumn("reason", F.lit(DIFFERS_FROM_STORED))]
+    return Delivery(not_in(sound, stored, key), reduce(DataFrame.unionByName, refused))
 
 
 def plan_deletion(requested: DataFrame, filings: DataFrame, parties: DataFrame, outcomes: DataFrame) -> DataFrame:

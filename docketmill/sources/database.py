@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docketmill.operators.keyed import not_in
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
@@ -23,7 +24,6 @@ ROWS_PER_BATCH = 1000
 
 _REQUIRED = ("case_id", "url", "court_slug")
 _WRITE_ATTEMPTS = 3
-_KEY_BINS = 4096
 
 
 @dataclass(frozen=True)
@@ -57,18 +57,10 @@ class CaseDatabase:
     def create_table(self) -> None:
         """Create the table with its primary key and not-null rules, unless it exists."""
         columns = ", ".join(f'"{name}" {self._column_type(name, kind)}' for name, kind in CASES.items())
-        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JdbcOptionsInWrite(
-            self.spark._jvm.PythonUtils.toScalaMap(self.properties | {"url": self.url, "dbtable": self.table})
-        )
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        try:
-            if not jdbc.JdbcUtils.tableExists(connection, options):
+        with self._connect() as connection:
+            if not self._jdbc.JdbcUtils.tableExists(connection, self._options()):
                 statement = f'CREATE TABLE {self.table} ({columns}, PRIMARY KEY ("case_id"))'
                 connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
 
     def publish(self, cases: DataFrame) -> int:
         """Append the cases that the database lacks, and return how many that were.
@@ -93,7 +85,7 @@ class CaseDatabase:
         return inserted
 
     def count(self) -> int:
-        return self._ask(f"SELECT COUNT(*) AS n FROM {self.table}")[0][0]
+        return self._ask(f"SELECT COUNT(*) FROM {self.table}")
 
     def read(self, chosen: CaseSlice = ALL_CASES) -> DataFrame:
         """The cases of a slice. The database applies the filters, and each connection reads one key range."""
@@ -106,22 +98,34 @@ class CaseDatabase:
             kind = "varchar(32672)" if name == "court_slug" else "clob"
         return ("text" if kind == "string" else kind) + (" NOT NULL" if name in _REQUIRED else "")
 
-    def _ask(self, query: str) -> list[Row]:
-        return self.spark.read.format("jdbc").options(url=self.url, query=query, **self.properties).load().collect()
+    @property
+    def _jdbc(self):
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    def _options(self):
+        options = self.properties | {"url": self.url, "dbtable": self.table}
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(options))
+
+    def _connect(self):
+        """A connection made as Spark makes its own, so that it finds the same JDBC classes."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return closing(dialect.createConnectionFactory(self._options()).apply(-1))
+
+    def _ask(self, query: str) -> int | None:
+        """The one number that ``query`` returns, if it returns a row."""
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getLong(1) if result.next() else None
 
     def _key_ranges(self) -> list[str] | None:
-        """Conditions that cut the table into parts of like size. Ids cluster, so equal widths would not."""
-        least, greatest = self._ask(f'SELECT MIN("case_id") AS lo, MAX("case_id") AS hi FROM {self.table}')[0]
-        if least is None:
-            return None
-        width = (greatest - least) // _KEY_BINS + 1
-        bins = sorted(
-            self._ask(f'SELECT MAX("case_id") AS hi, COUNT(*) AS n FROM {self.table} GROUP BY "case_id" / {width}')
-        )
-        rows_so_far = list(accumulate(rows for _, rows in bins))
-        last_of_part = {
-            (rows - 1) * self.connections // rows_so_far[-1]: last for (last, _), rows in zip(bins, rows_so_far)
-        }
-        cuts = list(last_of_part.values())[:-1] or [greatest]
+        """Conditions that cut the table into parts of like size, from one walk along the primary key's index.
+
+        Ids cluster, so the ranges of equal width that Spark offers would leave most rows to one connection.
+        """
+        part_size, cuts, rest = self.count() // self.connections, [], self.table
+        next_cut = f'ORDER BY "case_id" OFFSET {part_size} ROWS FETCH FIRST 1 ROW ONLY'
+        while (cut := self._ask(f'SELECT "case_id" FROM {rest} {next_cut}')) is not None:
+            cuts.append(cut)
+            rest = f'{self.table} WHERE "case_id" > {cut}'
         inner = [f'"case_id" > {low} AND "case_id" <= {high}' for low, high in pairwise(cuts)]
-        return [f'"case_id" <= {cuts[0]}', *inner, f'"case_id" > {cuts[-1]}']
+        return [f'"case_id" <= {cuts[0]}', *inner, f'"case_id" > {cuts[-1]}'] if cuts else None

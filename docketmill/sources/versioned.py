@@ -166,6 +166,8 @@ class Table(VersionedFolder):
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int | None]) -> Version:
         """Let ``partitions`` hold those of ``rows`` that fall in them, which may be none. All others stay."""
         names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        if self.layout.partition_by not in rows.columns:
+            rows = self.layout.shape(rows)
         with self.writing("patch") as version:
             self._write(rows.where(self._lies_in(names)), version)
             for name in names:
@@ -188,10 +190,9 @@ class Table(VersionedFolder):
         return {basename(path).partition("=")[2]: path for path in paths}
 
     def _lies_in(self, partitions: set[str]) -> Column:
-        is_listed = F.col(self.layout.partition_by).isin([int(name) for name in partitions - {_NULL_PARTITION}])
-        return F.coalesce(is_listed, F.lit(False)) | (
-            F.col(self.layout.partition_by).isNull() & F.lit(_NULL_PARTITION in partitions)
-        )
+        value = F.col(self.layout.partition_by)
+        is_listed = value.isin([int(name) for name in partitions - {_NULL_PARTITION}])
+        return F.when(value.isNull(), _NULL_PARTITION in partitions).otherwise(is_listed)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         layout = self.layout

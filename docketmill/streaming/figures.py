@@ -93,10 +93,10 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
 def track_win_rates(outcomes: DataFrame, store: Store) -> DataFrame:
     """Keep the yearly win rates per judge current from a stream of ``outcomes``.
 
-    Spark's own streaming aggregation holds the state, which is one row per judge and year. Each batch stores
-    all rates, so storing it twice does no harm.
+    Spark's state store holds the ids of the cases seen, so that an outcome delivered again counts once, and one
+    row per judge and year. Each batch stores all rates, so storing it twice does no harm.
     """
     rates = store.table("running_win_rates", Layout(JUDGE_WIN_RATES | {"total_cases": "bigint", "wins": "bigint"}))
-    stream = judge_win_rates(store.cases.read(), outcomes)
+    stream = judge_win_rates(store.cases.read(), outcomes.dropDuplicates(["case_id"]))
     drain(stream, store, "running_win_rates", lambda batch, _: rates.replace(batch), mode="complete")
     return rates.read().select(*stream.columns)
