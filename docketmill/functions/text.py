@@ -20,13 +20,14 @@ _PLAIN_LETTERS = {"ø": "o", "đ": "d", "ł": "l"} | {
 }
 
 
-def _match(text: Column, pattern: str) -> Column:
+def first_match(text: Column, pattern: str) -> Column:
+    """The first group of ``pattern`` in ``text``; null, not empty, without a match."""
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def court_slug(court_url: Column) -> Column:
     """SLUG from an address ending ``/courts/SLUG`` or ``/courts/SLUG/``, else null."""
-    return _match(court_url, r"/courts/([^/]+)/?\z")
+    return first_match(court_url, r"/courts/([^/]+)/?\z")
 
 
 def subject_or_unknown(subject: Column) -> Column:
@@ -36,7 +37,7 @@ def subject_or_unknown(subject: Column) -> Column:
 
 def subject_code(subject: Column) -> Column:
     """The three digits that open a subject, as an integer, else null. Nothing is trimmed."""
-    return _match(subject, r"\A([0-9]{3})").cast("int")
+    return first_match(subject, r"\A([0-9]{3})").cast("int")
 
 
 def title_case(text: Column) -> Column:
@@ -62,7 +63,7 @@ def subject_label(code: Column, title: Column) -> Column:
 
 def prefix_chapter_code(subject: Column) -> Column:
     """The two digits that open a subject, else null."""
-    return _match(subject, r"\A([0-9]{2})")
+    return first_match(subject, r"\A([0-9]{2})")
 
 
 def prefix_chapter_title(subject: Column) -> Column:

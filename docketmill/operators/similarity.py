@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, spread
 
-_PAIRS_PER_ROW = 16
+_PAIRS_PER_ROW = 128
 
 
 def _cuts(longer_by: int, is_probe: bool, max_edits: int) -> list[tuple[int, int]]:
@@ -38,6 +38,15 @@ def _literal(cuts: list[tuple[int, int]]) -> Column:
     return F.expr(f"array({', '.join(f'struct({piece} AS piece, {shift} AS shift)' for piece, shift in cuts)})")
 
 
+def _signature(name: Column) -> Column:
+    """One of 64 bits for each pair of neighbouring letters. An edit clears at most two bits and sets at most two."""
+    bits = F.transform(
+        F.sequence(F.lit(1), F.length(name)),
+        lambda place: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.substr(name, place, F.lit(2)))),
+    )
+    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+
 def _split_buckets(rows: DataFrame, max_edits: int) -> DataFrame:
     """Move each row to one smaller bucket per cut, taking the piece that defines that bucket out of ``rest``."""
     rest, longer_by = F.col("rest"), F.col("longer_by")
@@ -54,12 +63,29 @@ def _split_buckets(rows: DataFrame, max_edits: int) -> DataFrame:
         .select(
             F.xxhash64("bucket", length, "piece", F.expr("substr(rest, begins + 1, ends - begins)")).alias("bucket"),
             "name",
+            "signature",
             "longer_by",
             F.expr("concat(left(rest, begins), substr(rest, ends + 1))").alias("rest"),
         )
     )
 
 
+def _compare(probing: DataFrame, indexed: DataFrame, max_edits: int) -> DataFrame:
+    """The close pairs within each bucket. Signatures rule out most others before any distance is computed."""
+    shorter = indexed.selectExpr("bucket", "name AS shorter", "signature AS other")
+    bits_apart = F.expr("greatest(bit_count(signature & ~other), bit_count(other & ~signature))")
+    is_new = (F.col("longer_by") > 0) | (F.col("shorter") < F.col("name"))
+    return (
+        probing.join(shorter, "bucket")
+        .where((bits_apart <= 2 * max_edits) & is_new)
+        .select(F.least("name", "shorter").alias("name_a"), F.greatest("name", "shorter").alias("name_b"))
+        .distinct()
+        # In a generator the distance is computed once per pair, and the filter on it is not moved into the join.
+        .withColumn("distance", F.explode(F.array(F.levenshtein("name_a", "name_b", max_edits))))
+        .where("distance > 0")
+    )
+
+
 def similar_pairs(names: DataFrame, max_edits: int, pairs_per_row: int = _PAIRS_PER_ROW) -> DataFrame:
     """``(name_a, name_b, distance)`` for all pairs of distinct ``name`` values within ``max_edits`` edits.
 
@@ -68,9 +94,8 @@ def similar_pairs(names: DataFrame, max_edits: int, pairs_per_row: int = _PAIRS_
     """
     # Every name takes part once as an indexed name (null) and once per length of name that it may match.
     roles = F.array(F.lit(None), *map(F.lit, range(max_edits + 1)))
-    rows = spread(names).select(
-        F.lit(0).alias("bucket"), "name", F.col("name").alias("rest"), F.explode(roles).alias("longer_by")
-    )
+    signed = materialize(spread(names).select("name", _signature(F.col("name")).alias("signature")))
+    rows = signed.select("*", F.lit(0).alias("bucket"), F.col("name").alias("rest"), F.explode(roles).alias("longer_by"))
     is_indexed = F.col("longer_by").isNull()
     indexed, probing = F.count_if(is_indexed).cast("double"), F.count_if(~is_indexed)
     # With no more letters left than edits allowed, the names of a bucket are all close to each other.
@@ -87,16 +112,4 @@ def similar_pairs(names: DataFrame, max_edits: int, pairs_per_row: int = _PAIRS_
         rows = sized.where("crowded")
 
     small = reduce(DataFrame.unionByName, settled)
-    shorter = small.where(is_indexed).selectExpr("bucket", "name AS shorter", "rest AS shorter_rest")
-    is_new = (F.col("longer_by") > 0) | (F.col("shorter") < F.col("name"))
-    # What is left of two close names is close too, and is quicker to compare than the whole names.
-    may_be_close = F.when(is_new, F.levenshtein("rest", "shorter_rest", max_edits) >= 0)
-    return (
-        small.where(~is_indexed)
-        .join(shorter, "bucket")
-        .where(may_be_close)
-        .select(F.least("name", "shorter").alias("name_a"), F.greatest("name", "shorter").alias("name_b"))
-        .groupBy("name_a", "name_b")
-        .agg(F.first(F.levenshtein("name_a", "name_b", max_edits)).alias("distance"))
-        .where("distance > 0")
-    )
+    return _compare(small.where(~is_indexed), small.where(is_indexed), max_edits)

@@ -89,9 +89,18 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _decoded(field: str) -> Column:
+    return F.url_decode(F.replace(F.col(field), F.lit("+"), F.lit("%2B")))
+
+
 def source_path() -> Column:
     """The path of the file that a scanned row came from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _decoded("_metadata.file_path")
+
+
+def source_name() -> Column:
+    """The name of the file that a scanned row came from."""
+    return _decoded("_metadata.file_name")
 
 
 def source_address() -> Column:

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.functions.text import first_match
 from docketmill.sources import filesystem
 
 _BUFFER_BYTES = 256 * 1024
@@ -19,7 +20,7 @@ _BUFFER_BYTES = 256 * 1024
 
 def part_number() -> Column:
     """The number in a ``part-00007-...`` file name; null for a file that is not one of several parts."""
-    return F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)-", 1).try_cast("int")
+    return first_match(F.col("_metadata.file_name"), r"\Apart-([0-9]+)-").cast("int")
 
 
 def block_position() -> list[Column]:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.frames import conform, empty
+from docketmill.functions.text import first_match
 from docketmill.schemas import Schema, ddl
 from docketmill.sources import filesystem
 
@@ -56,7 +57,7 @@ class VersionedFolder:
     @staticmethod
     def number_in_path() -> Column:
         """The number of the version that a scanned file lies directly in; null for any other file."""
-        return F.regexp_extract("_metadata.file_path", r"/version=([0-9]+)-[^/]+/[^/]+\z", 1).try_cast("int")
+        return first_match(F.substring_index("_metadata.file_path", "/", -2), r"\Aversion=([0-9]+)-").cast("int")
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""

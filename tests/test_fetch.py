@@ -94,7 +94,7 @@ def test_a_failed_pull_is_reported_and_the_others_go_on(spark, raw, caplog):
     assert_rows(fetched.dockets, "docket_id line_no", (1, 1), (2, 2), (3, 3), (4, 1), (5, 1))
     assert_rows(fetched.report, "court status", ("dcd", "complete"), ("nysd", "partial"), ("okd", "failed"))
     assert "1 pulls failed and 1 months ended" in caplog.text
-    parts = sorted(raw.glob("*/part-*-dockets_dcd_2015-12-15_2016-02-01.jsonl"))
+    parts = sorted(raw.glob("*/part-*@dockets_dcd_2015-12-15_2016-02-01.jsonl"))
     written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert written == [docket(1), docket(2, extra={"kept": [1]}), docket(3)]
 

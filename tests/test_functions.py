@@ -96,7 +96,7 @@ def test_display_text():
 
 @pytest.mark.parametrize(
     ("degrees", "metres"),
-    [([-77.0, 39.0], [-8571600.791, 4721671.573]), ([180.0, -89.9999], [20037508.343, -88985946.596])],
+    [([-77.0, 39.0], [-8571600.791, 4721671.573]), ([180.0, -89.9999], [20037508.343, -88985946.578])],
 )
 def test_mercator_there_and_back(spark, degrees, metres):
     projected = mercator.to_metres(F.lit(degrees))

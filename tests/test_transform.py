@@ -31,7 +31,7 @@ def test_a_long_file_is_written_and_read_in_parts_and_keeps_its_order(spark, raw
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1000"}):
         write_raw(lines.repartition(3), str(raw), "id")
         assert listed(read_raw(spark, str(raw)).orderBy(*ORIGIN), "line") == [str(number) for number in range(5000)]
-    assert len(list(raw.glob("*/part-*-dockets_a.jsonl"))) == 8
+    assert len(list(raw.glob("*/part-*@dockets_a.jsonl"))) == 8
 
 
 def test_unwanted_files_are_not_opened(spark, raw):
