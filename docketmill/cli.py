@@ -51,6 +51,7 @@ _OPTIONS = {
     "connections": {"type": int, "help": "tasks that call the API at once"},
     "pause": {"type": float, "help": "seconds that each task waits after a page"},
     "stages": {"nargs": "+", "choices": load.STAGES},
+    "strict": {"action": "store_true", "help": "stop at a faulty record instead of quarantining it"},
     "table": {"choices": list(ingest.DELIVERY_KEYS)},
     "tables": {"nargs": "+", "choices": CORE_TABLES},
     "boundaries": {"help": "district boundaries in GeoJSON"},
@@ -64,6 +65,7 @@ _OPTIONS = {
     "tolerance": {"type": float, "help": "in Web Mercator metres"},
     "kinds": {"nargs": "+", "choices": wins.KINDS},
     "kind": {"choices": wins.KINDS},
+    "statement": {"help": "a Spark SQL query over the store's tables"},
     "name": {"help": "a function of docketmill.plans, such as volumes.court_ranking"},
 }
 
@@ -108,21 +110,21 @@ def _fetch(spark, api_root, raw, start, before, courts=None, court_list=None, re
 
 
 @_command
-def _transform(spark, raw, tidy):
+def _transform(spark, raw, tidy, strict=False):
     """Normalise raw files into the tidy layer."""
-    transform.transform(spark, raw, tidy)
+    transform.transform(spark, raw, tidy, strict)
 
 
 @_command
-def _ingest(spark, tidy, store):
+def _ingest(spark, tidy, store, strict=False):
     """Add the tidy layer's new cases to the store."""
-    ingest.ingest(tidy, Store(spark, store))
+    ingest.ingest(tidy, Store(spark, store), strict)
 
 
 @_command
-def _load(spark, raw, tidy, store, stages=load.STAGES):
+def _load(spark, raw, tidy, store, stages=load.STAGES, strict=False):
     """Run transform, ingest or both."""
-    load.load_raw(raw, tidy, Store(spark, store), stages)
+    load.load_raw(raw, tidy, Store(spark, store), stages, strict)
 
 
 @_command
@@ -256,6 +258,13 @@ def _score(spark, store, models, out, kind="logistic"):
     modelling.score_pending(_case_facts(spark, store), models, out, kind)
 
 
+@_command
+def _sql(spark, store, statement, out):
+    """Run SQL over the store, and write its result."""
+    Store(spark, store).create_views()
+    publish(spark.sql(statement), out)
+
+
 @_command
 def _query(spark, name, data, out):
     """Run a named query over a dataset folder, and write its result."""

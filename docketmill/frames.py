@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from docketmill.schemas import Schema, ddl
 
@@ -17,6 +18,19 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in schema.items()))
 
 
+def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
+    """Replace each struct, at any depth, by one column per field, named by its path. Lists stay whole."""
+
+    def leaves(value: Column, path: str, kind: DataType) -> Iterator[Column]:
+        if isinstance(kind, StructType):
+            for field in kind:
+                yield from leaves(value[field.name], f"{path}{separator}{field.name}", field.dataType)
+        else:
+            yield value.alias(path)
+
+    return rows.select([leaf for top in rows.schema for leaf in leaves(rows[top.name], top.name, top.dataType)])
+
+
 def empty(spark: SparkSession, schema: Schema) -> DataFrame:
     """A DataFrame that Catalyst knows to be empty, so that joins and unions with it cost nothing."""
     return conform(spark.range(0), schema).limit(0)

@@ -119,7 +119,7 @@ def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, ou
         panels = {
             "kpi": lambda: kpis.with_display_text(kpis.headline_figures(tallies, broad)),
             "map": lambda: geography.district_map(tallies, lookups.court_districts, lookups.boundaries, chosen),
-            "treemap": lambda: subjects.subject_hierarchy(subjects.subject_leaves(tallies, lookups.nos_codes, any_date)),
+            "treemap": lambda: subjects.subject_hierarchy(tallies, lookups.nos_codes, any_date),
             "latency": lambda: _latency_panel(cases, chosen, selectors),
         }
         if selectors.courts and ALL not in selectors.courts:

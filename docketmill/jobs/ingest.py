@@ -18,6 +18,7 @@ from docketmill.operators.integrity import check_delivery
 from docketmill.operators.merging import LOAD_ORDER, new_cases, rejected_dockets
 from docketmill.runtime import run_together, staged
 from docketmill.sources.lookups import read_court_file
+from docketmill.sources.quarantine import raise_if_refused
 from docketmill.sources.store import Store
 from docketmill.sources.tidy import read_tidy
 
@@ -26,15 +27,20 @@ log = logging.getLogger(__name__)
 DELIVERY_KEYS = {"filings": "filing_id", "parties": "party_id", "outcomes": "case_id"}
 
 
-def ingest(tidy_dir: str, store: Store) -> int:
+def ingest(tidy_dir: str, store: Store, strict: bool = False) -> int:
     """Sync the win labels, add the tidy folder's new cases, refresh the win rates; return the number added.
 
-    The load only inserts: the first valid version of a case stays, whatever later files say.
+    The load only inserts: the first valid version of a case stays, whatever later files say. An invalid row is
+    quarantined, or stops a ``strict`` run before anything is written.
     """
-    store.create_tables()
-    sync_win_labels(store)
     dockets = read_tidy(store.spark, tidy_dir)
-    inserted = append_cases(store, dockets, rejected_dockets(dockets)).count()
+    rejected = rejected_dockets(dockets)
+    if strict:
+        raise_if_refused(rejected)
+    store.create_tables()
+    if not store.outcomes.read().isEmpty():
+        sync_win_labels(store)
+    inserted = append_cases(store, dockets, rejected).count()
     log.info("Inserted %d cases from %s.", inserted, tidy_dir)
     refresh_win_rates(store)
     return inserted
@@ -55,7 +61,8 @@ def append_cases(
 def load_delivery(rows: DataFrame, store: Store, name: str) -> DataFrame:
     """Append delivered ``filings``, ``parties`` or ``outcomes`` so that the table's keys hold; return the table.
 
-    Rows that disagree under one key, or that belong to a case the store lacks, are quarantined.
+    Rows that disagree with each other or with the stored row under one key are quarantined, as are rows of a
+    case that the store lacks.
     """
     if name not in DELIVERY_KEYS:
         raise ValueError(f"Unknown table {name!r}; choose one of {', '.join(DELIVERY_KEYS)}.")

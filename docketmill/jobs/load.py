@@ -14,14 +14,16 @@ from docketmill.sources.store import Store
 STAGES = ("transform", "ingest")
 
 
-def load_raw(raw_dir: str, tidy_dir: str, store: Store, stages: Collection[str] = STAGES) -> DataFrame:
+def load_raw(
+    raw_dir: str, tidy_dir: str, store: Store, stages: Collection[str] = STAGES, strict: bool = False
+) -> DataFrame:
     """Run transform, ingest or both, and return the stored cases."""
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}.")
     if "transform" in stages:
-        transform(store.spark, raw_dir, tidy_dir)
+        transform(store.spark, raw_dir, tidy_dir, strict)
     if "ingest" in stages:
-        ingest(tidy_dir, store)
+        ingest(tidy_dir, store, strict)
     return store.cases.read()
 
 

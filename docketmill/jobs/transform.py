@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.normalize import MALFORMED, parse_dockets, tidy_dockets
 from docketmill.runtime import run_together, staged
-from docketmill.sources.quarantine import Quarantine
+from docketmill.sources.quarantine import Quarantine, raise_if_refused
 from docketmill.sources.raw import read_raw
 from docketmill.sources.tidy import write_tidy
 
@@ -17,13 +17,16 @@ def malformed_lines(spark: SparkSession, tidy_dir: str) -> Quarantine:
     return Quarantine(spark, f"{tidy_dir}/quarantine")
 
 
-def transform(spark: SparkSession, raw_dir: str, tidy_dir: str) -> DataFrame:
+def transform(spark: SparkSession, raw_dir: str, tidy_dir: str, strict: bool = False) -> DataFrame:
     """Replace the tidy table by the normalised dockets of all raw files, and return it as read back.
 
-    Each line is parsed once. One that is not a JSON object is quarantined with its file's name.
+    Each line is parsed once. One that is not a JSON object is quarantined with its file's name, or stops a
+    ``strict`` run before anything is written.
     """
     with staged(parse_dockets(read_raw(spark, raw_dir))) as parsed:
         malformed = parsed.select("file_name", MALFORMED, F.lit(MALFORMED).alias("reason")).dropna()
+        if strict:
+            raise_if_refused(malformed)
         tidy, _ = run_together(
             spark,
             lambda: write_tidy(tidy_dockets(parsed), tidy_dir),

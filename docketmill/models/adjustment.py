@@ -47,7 +47,11 @@ def adjusted_win_rates(cases: DataFrame, outcomes: DataFrame, penalty: float = 2
     judges = materialize(
         cells.join(places, F.col("nos").eqNullSafe(F.col("code")))
         .groupBy("judge_id")
-        .agg(F.sum("n").alias("decided"), F.sum("wins").alias("wins"), F.collect_list(F.struct("place", "n")).alias("mix"))
+        .agg(
+            F.sum("n").alias("decided"),
+            F.sum("wins").alias("wins"),
+            F.collect_list(F.struct("place", "n")).alias("mix"),
+        )
     )
     excess_wins = F.col("wins") - mean * F.col("decided")
 

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart
-from docketmill.models.encoding import TargetEncoding
+from docketmill.models.encoding import TargetEncoding, pool_examples
 from docketmill.models.features import matchup, subject
-from docketmill.runtime import materialize, staged
 
 _CATEGORIES = ("court_slug", "judge_id", "subject", "matchup")
 
 
 def _describe(cases: DataFrame) -> DataFrame:
-    days = days_apart("closing_date", "filing_date").alias("actual_days")
-    return cases.select("case_id", "court_slug", "judge_id", subject().alias("subject"), matchup().alias("matchup"), days)
+    derived = {"subject": subject(), "matchup": matchup(), "actual_days": days_apart("closing_date", "filing_date")}
+    return cases.withColumns(derived).select("case_id", *_CATEGORIES, "actual_days")
 
 
 def predict_durations(history: DataFrame, cases: DataFrame) -> DataFrame:
@@ -28,17 +27,21 @@ def predict_durations(history: DataFrame, cases: DataFrame) -> DataFrame:
     Courts, judges and subjects stretch a duration by a factor, so the regression is on its logarithm. The
     prediction is then moved to the median, which a few very long cases cannot pull up.
     """
-    training = materialize(_describe(history).dropna(subset="actual_days").withColumn("label", F.log1p("actual_days")))
-    encoding = TargetEncoding.fit(training, _CATEGORIES, "label")
-    features = array_to_vector(F.array(*encoding.columns)).alias("features")
-    with staged(encoding.encode_training(training).select(features, "label")) as examples:
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
-        shift = model.transform(examples).agg(F.percentile_approx(F.col("label") - F.col("prediction"), 0.5)).first()[0]
-    predicted = F.greatest(F.expm1(F.col("prediction") + shift), F.lit(0.0)).alias("predicted_days")
-    return model.transform(encoding.encode(_describe(cases)).select("*", features)).select("case_id", "actual_days", predicted)
+    closed = _describe(history).dropna(subset="actual_days").withColumn("label", F.log1p("actual_days"))
+    examples = pool_examples(closed, _CATEGORIES)
+    encoding = TargetEncoding.fit(examples, _CATEGORIES)
+    features = array_to_vector(F.array(*encoding.columns))
+    examples = encoding.encode_examples(examples).withColumn("features", features)
+    model = LinearRegression(regParam=1e-3, solver="normal", weightCol="weight").fit(examples)
+    # Rounded residuals take few values, which bounds the memory of their median.
+    residual = F.round(F.col("label") - F.col("prediction"), 2)
+    shift = model.transform(examples).agg(F.percentile(residual, 0.5, F.col("weight"))).first()[0]
+    predicted = model.transform(encoding.encode(_describe(cases)).withColumn("features", features))
+    days = F.greatest(F.expm1(F.col("prediction") + shift), F.lit(0.0))
+    return predicted.select("case_id", "actual_days", days.alias("predicted_days"))
 
 
 def backtest_durations(cases: DataFrame, test_from: date) -> DataFrame:
     """Learn from the cases closed before ``test_from``, and predict the dated cases closed since."""
-    closed_earlier = F.col("closing_date") < test_from
-    return predict_durations(cases.where(closed_earlier), cases.where(~closed_earlier & F.col("filing_date").isNotNull()))
+    dated, closed_earlier = cases.dropna(subset="filing_date"), F.col("closing_date") < test_from
+    return predict_durations(dated.where(closed_earlier), dated.where(~closed_earlier))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize
 
 _FOLDS = 5
@@ -15,8 +16,13 @@ _NO_FOLD = -1
 _PRIOR_CASES = 20
 
 
-def _fold() -> Column:
-    return F.pmod(F.hash("case_id"), F.lit(_FOLDS))
+def pool_examples(cases: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """One training example per ``fold``, ``label`` and combination of ``inputs``, with its cases as ``weight``.
+
+    The inputs take few values, so the passes of a learner stop growing with the number of cases.
+    """
+    fold = F.pmod(F.hash("case_id"), F.lit(_FOLDS)).alias("fold")
+    return materialize(cases.groupBy(fold, "label", *inputs).agg(F.count("*").alias("weight")))
 
 
 def _level(category: str) -> Column:
@@ -26,10 +32,10 @@ def _level(category: str) -> Column:
 
 @dataclass(frozen=True)
 class TargetEncoding:
-    """For each value of each category, how far its cases lie from the mean target, shrunk where they are few.
+    """For each value of each category, how far its cases lie from the mean label, shrunk where they are few.
 
     The encoding is a table and is applied by joins, so it may have any size. A training case is encoded from
-    the other folds only; otherwise its own target would leak into its features and the model would trust rare
+    the other folds only; otherwise its own label would leak into its features and the model would trust rare
     values too much. MLlib's encoder offers neither.
     """
 
@@ -37,17 +43,17 @@ class TargetEncoding:
     effects: DataFrame
 
     @classmethod
-    def fit(cls, training: DataFrame, categories: Sequence[str], target: str) -> TargetEncoding:
-        mean = training.agg(F.avg(target)).first()[0]
+    def fit(cls, examples: DataFrame, categories: Sequence[str]) -> TargetEncoding:
+        """Learn the effects from the result of ``pool_examples``."""
+        label, weight = F.col("label"), F.col("weight")
+        mean = examples.agg(F.sum(label * weight) / F.sum(weight)).first()[0]
         if mean is None:
             raise ValueError("There are no cases to learn from.")
-        levels = training.select(
-            _fold().alias("fold"), (F.col(target) - mean).alias("excess"), *(_level(name).alias(name) for name in categories)
-        )
         folds = (
-            levels.unpivot(["fold", "excess"], list(categories), "category", "level")
+            examples.withColumns({name: _level(name) for name in categories})
+            .unpivot(["fold", "label", "weight"], list(categories), "category", "level")
             .groupBy("category", "level", "fold")
-            .agg(F.count("*").alias("n"), F.sum("excess").alias("excess"))
+            .agg(F.sum(weight).alias("n"), F.sum((label - mean) * weight).alias("excess"))
         )
         level = Window.partitionBy("category", "level")
         excess, n = F.sum("excess").over(level), F.sum("n").over(level) + _PRIOR_CASES
@@ -63,17 +69,16 @@ class TargetEncoding:
     def columns(self) -> list[str]:
         return [f"{category}_effect" for category in self.categories]
 
-    def encode_training(self, training: DataFrame) -> DataFrame:
-        """Add the effect ``columns`` to the cases that the encoding was fitted on."""
-        return self._encode(training, _fold())
+    def encode_examples(self, examples: DataFrame) -> DataFrame:
+        """Add the effect ``columns`` to the examples that the encoding was fitted on."""
+        leveled = examples.withColumns({f"{category}_level": _level(category) for category in self.categories})
+        encoded = leveled
+        for category, column in zip(self.categories, self.columns):
+            keys = [f"{category}_level", "fold"]
+            effects = self.effects.where(F.col("category") == category).select("level", "fold", "effect")
+            encoded = join_lookup(encoded, effects.toDF(*keys, column), keys, "left", like=leveled)
+        return encoded.select(*examples.columns, *self.columns).fillna(0.0, self.columns)
 
     def encode(self, cases: DataFrame) -> DataFrame:
         """Add the effect ``columns`` to other cases. A value never seen in training has no effect."""
-        return self._encode(cases, F.lit(_NO_FOLD))
-
-    def _encode(self, cases: DataFrame, fold: Column) -> DataFrame:
-        cases = cases.withColumn("fold", fold)
-        for category, column in zip(self.categories, self.columns):
-            effects = self.effects.where(F.col("category") == category).select("level", "fold", F.col("effect").alias(column))
-            cases = cases.withColumn("level", _level(category)).join(effects, ["level", "fold"], "left")
-        return cases.drop("level", "fold").fillna(0.0, self.columns)
+        return self.encode_examples(cases.withColumn("fold", F.lit(_NO_FOLD))).drop("fold")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketmill.operators.skew import join_lookup
 from docketmill.operators.slicing import ALL_CASES
 from docketmill.operators.subjects import with_subject
 
@@ -52,16 +53,17 @@ def matchup() -> Column:
 
 def with_label(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the outcome's ``win_bool`` as ``label``, its ``outcome_date``, and ``has_outcome``."""
-    labels = outcomes.select("case_id", F.col("win_bool").alias("label"), "outcome_date", F.lit(True).alias("has_outcome"))
+    labels = outcomes.selectExpr("case_id", "win_bool AS label", "outcome_date", "true AS has_outcome")
     return cases.join(labels, "case_id", "left").fillna({"has_outcome": False})
 
 
-def with_judge_record(labelled: DataFrame) -> DataFrame:
-    """Add how many of the judge's other cases were labelled before the filing day, and the share won.
+def with_judge_record(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Add the ``label``, how many of the judge's other cases were labelled before the filing day, and the share won.
 
     Outcomes and filings are laid on one timeline per judge and counted per day. A running sum over those days
     then serves all cases filed on a day, so no case is ever paired with another.
     """
+    labelled = with_label(cases, outcomes)
     is_known = F.col("label").isNotNull() & F.col("outcome_date").isNotNull()
     events = F.array(
         F.struct(F.col("filing_date").alias("day"), F.lit(None).cast("boolean").alias("label")),
@@ -84,7 +86,7 @@ def with_judge_record(labelled: DataFrame) -> DataFrame:
     prior_cases = F.col("decided") - own.cast("int")
     prior_wins = F.col("won") - (own & F.col("label")).cast("int")
     return (
-        labelled.join(record.hint("rebalance"), ["judge_id", "filing_date"], "left")
+        join_lookup(labelled, record, ["judge_id", "filing_date"], "left", like=cases)
         .withColumns(
             {
                 "judge_prior_cases": F.coalesce(prior_cases, F.lit(0)),
@@ -99,9 +101,9 @@ def win_features(
     cases: DataFrame, outcomes: DataFrame, parties: DataFrame, nos_codes: DataFrame, test_from: date
 ) -> DataFrame:
     """The design matrix for win prediction: one row per dated case, split by filing date at ``test_from``."""
-    dated = ALL_CASES.dated(with_judge_record(with_label(cases, outcomes)))
-    facts = with_parties(dated, parties).withColumnRenamed("nature_of_suit_numeric", "nos")
-    return with_subject(facts, nos_codes, "chapter").select(
+    narrow = cases.selectExpr("case_id", "court_slug", "judge_id", "filing_date", "nature_of_suit_numeric AS nos")
+    dated = ALL_CASES.dated(with_judge_record(with_subject(narrow, nos_codes, "chapter"), outcomes))
+    return with_parties(dated, parties).select(
         "case_id",
         "court_slug",
         "judge_id",

@@ -65,9 +65,12 @@ def forecast_filings(cases: DataFrame, first_month: date, horizon: int = 12) ->
     def weight(number: Column) -> Column:
         return F.pow(0.5, -number / _SHARE_HALF_LIFE)
 
+    def nation(number: Column) -> Column:
+        return curve[number + _MONTHS_REMEMBERED]
+
     # A court's share is taken over all months since its first filing, the empty ones included.
     since_first = F.sequence(F.greatest(F.min(month), F.lit(-_MONTHS_REMEMBERED)), F.lit(-1))
-    expected = F.aggregate(since_first, F.lit(0.0), lambda so_far, n: so_far + weight(n) * curve[n + _MONTHS_REMEMBERED])
+    expected = F.aggregate(since_first, F.lit(0.0), lambda so_far, number: so_far + weight(number) * nation(number))
     seen = F.sum(F.when(is_remembered, weight(month) * F.col("ordinary")).otherwise(0.0))
     return (
         monthly.where(month < 0)
@@ -79,6 +82,6 @@ def forecast_filings(cases: DataFrame, first_month: date, horizon: int = 12) ->
             "court_slug",
             F.add_months(F.lit(first_month), month).alias("bucket"),
             F.coalesce("actual", F.lit(0)).alias("actual"),
-            (F.col("share") * curve[month + _MONTHS_REMEMBERED]).alias("forecast"),
+            (F.col("share") * nation(month)).alias("forecast"),
         )
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.models.features import matchup
+from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize
 
 _WEAK_CLUES = ("court_slug", "matchup")
@@ -67,6 +68,6 @@ def impute_codes(cases: DataFrame, learn_before: date) -> DataFrame:
     counts = materialize(described.where("trains").groupBy(*_CLUES, "nos").agg(F.count("*").alias("n")))
     others = described.where("NOT trains")
     predictions = materialize(_code_probabilities(others.select(*_CLUES).distinct(), counts))
-    return others.join(predictions, list(_CLUES), "left").select(
+    return join_lookup(others, predictions, _CLUES, "left").select(
         "case_id", F.col("nos").alias("known_nos"), "predicted_nos", "confidence"
     )

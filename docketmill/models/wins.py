@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.models.encoding import TargetEncoding
+from docketmill.models.encoding import TargetEncoding, pool_examples
 from docketmill.models.features import PARTY_COUNTS, PARTY_FLAGS, subject, with_label, with_parties
 from docketmill.runtime import run_together, staged
 from docketmill.sources.versioned import VersionedFolder
@@ -29,9 +29,9 @@ _CLASSIFIERS = {"logistic": LogisticRegressionModel, "boosted": GBTClassificatio
 
 def _learner(kind: str) -> LogisticRegression | GBTClassifier:
     if kind == "logistic":
-        return LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5)
+        return LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5, weightCol="weight")
     if kind == "boosted":
-        return GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.15, minInstancesPerNode=50, seed=1)
+        return GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, minInstancesPerNode=50, seed=1, weightCol="weight")
     raise ValueError(f"Unknown model {kind!r}; choose one of {', '.join(KINDS)}.")
 
 
@@ -89,7 +89,9 @@ def fit_win_models(facts: DataFrame, kinds: Sequence[str] = KINDS) -> dict[str,
     """Fit each kind of model on the labelled rows of ``facts``. They share one encoding."""
     learners = [_learner(kind) for kind in kinds]
     training = facts.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
-    encoding = TargetEncoding.fit(training, _CATEGORIES, "label")
-    with staged(_with_vector(encoding.encode_training(training), encoding).select("features", "label")) as examples:
-        classifiers = run_together(facts.sparkSession, *(partial(learner.fit, examples) for learner in learners))
+    examples = pool_examples(training, [*_CATEGORIES, *PARTY_COUNTS, *PARTY_FLAGS])
+    encoding = TargetEncoding.fit(examples, _CATEGORIES)
+    vectors = _with_vector(encoding.encode_examples(examples), encoding).select("features", "label", "weight")
+    with staged(vectors) as stored:
+        classifiers = run_together(facts.sparkSession, *(partial(learner.fit, stored) for learner in learners))
     return {kind: WinModel(encoding, classifier) for kind, classifier in zip(kinds, classifiers)}

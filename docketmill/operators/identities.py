@@ -1,7 +1,7 @@
 """Entity resolution: one identity for each real person, firm or office behind the party rows.
 
 1. Spelling. Letter case, accents, punctuation, spacing and "et al." never tell two parties apart.
-2. Typos. A spelling one edit away from a clearly commoner one is read as that one.
+2. Typos. A spelling one edit away from a commoner one is read as that one, unless it recurs too often for a slip.
 3. Initials. A person named without a middle initial takes it if the name is only ever seen with one.
    Different initials are different people.
 4. Namesakes. A rare personal name is one person everywhere. A name whose parts are so common that a stranger
@@ -48,19 +48,20 @@ def _written_forms(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(forms: DataFrame, times_commoner: float) -> DataFrame:
+def _corrections(forms: DataFrame, typo_share: float) -> DataFrame:
     """``(spelling, corrected)`` for the typos. Nothing is corrected to a typo, so corrections never chain."""
     long_enough = forms.where(F.length("spelling") >= _SHORTEST_CORRECTED)
     uses = materialize(long_enough.groupBy("spelling").agg(F.sum("uses").alias("count")))
     pairs = similar_pairs(uses.select(F.col("spelling").alias("name")), max_edits=1)
     # "Local 41" and "Local 47" differ on purpose.
     same_numbers = F.regexp_replace("name_a", r"\D", "") == F.regexp_replace("name_b", r"\D", "")
+    slips, usual = F.col("count"), F.col("corrected_count")
     offers = materialize(
         pairs.where(same_numbers)
         .selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (spelling, corrected)")
         .join(uses, "spelling")
         .join(uses.toDF("corrected", "corrected_count"), "corrected")
-        .where(F.col("corrected_count") >= times_commoner * F.col("count"))
+        .where((usual > slips) & (slips - 1 <= typo_share * usual))
     )
     return (
         offers.join(offers.select(F.col("spelling").alias("corrected")), "corrected", "left_anti")
@@ -100,16 +101,19 @@ def _describe_names(forms: DataFrame, namesake_odds: float) -> DataFrame:
 
 
 def resolve_litigants(
-    parties: DataFrame, cases: DataFrame, times_commoner: float = 2.0, namesake_odds: float = 0.1
+    parties: DataFrame, cases: DataFrame, typo_share: float = 0.03, namesake_odds: float = 0.1
 ) -> DataFrame:
     """One row per distinct ``(party_id, case_id, name)`` with the litigant behind it.
 
     ``litigant`` is the resolved name, and ``litigant_id`` is the same wherever that litigant appears. Both are
     null for a blank name. ``home_court`` is set for a common personal name, which is only matched there.
+
+    A typo may recur in ``typo_share`` of the uses of its right spelling. A name is common once ``namesake_odds``
+    strangers are expected to bear it.
     """
     mentions = materialize(_mentions(parties, cases))
     forms = materialize(_written_forms(mentions))
-    corrections = materialize(_corrections(forms, times_commoner))
+    corrections = materialize(_corrections(forms, typo_share))
     forms = forms.join(corrections, "spelling", "left").withColumn("full_name", F.coalesce("corrected", "spelling"))
     name, initial = F.col("full_name"), F.coalesce("initial", "only_initial")
     with_initial = F.overlay(name, F.concat(F.lit(" "), initial), F.nullif(F.instr(name, " "), F.lit(0)), F.lit(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.frames import flatten
 from docketmill.functions.dates import iso_day
 from docketmill.functions.strict_json import json_boolean, json_integer, json_number, with_json_object
 from docketmill.functions.text import court_slug, subject_code, subject_or_unknown
@@ -16,10 +17,12 @@ _LOADED_FIELDS = """
     id: variant, absolute_url: string, court: string, docket_number: string,
     date_filed: string, date_terminated: string, nature_of_suit: string
 """
-_OTHER_FIELDS = """
-    case_name: string, date_modified: string, cause: string, tags: array<string>, jury_demand: variant,
+_ALL_FIELDS = """
+    id: variant, absolute_url: string, court: string, docket_number: string, case_name: string,
+    date_filed: string, date_terminated: string, date_modified: string, nature_of_suit: string, cause: string,
     assigned_to: struct<id: variant, name: string>,
-    intake: struct<origin: string, fee: struct<status: string, amount: variant>>
+    intake: struct<origin: string, fee: struct<status: string, amount: variant>>,
+    tags: array<string>, jury_demand: variant
 """
 
 
@@ -83,21 +86,12 @@ def valid_dockets(dockets: DataFrame) -> DataFrame:
 
 def flatten_dockets(lines: DataFrame) -> DataFrame:
     """Every known field of each well-formed ``line`` as a column; nested paths are joined by ``_``."""
-    parsed = with_json_object(lines, "docket", F.col("line"), f"{_LOADED_FIELDS}, {_OTHER_FIELDS}")
-    docket = F.col("docket")
-    texts = (
-        "absolute_url", "court", "docket_number", "case_name", "date_filed", "date_terminated",
-        "date_modified", "nature_of_suit", "cause",
-    )
-    return parsed.where(docket.isNotNull()).select(
-        *(name for name in lines.columns if name != "line"),
-        json_integer(docket["id"]).alias("id"),
-        *(docket[name].alias(name) for name in texts),
-        json_integer(docket["assigned_to"]["id"]).alias("assigned_to_id"),
-        docket["assigned_to"]["name"].alias("assigned_to_name"),
-        docket["intake"]["origin"].alias("intake_origin"),
-        docket["intake"]["fee"]["status"].alias("intake_fee_status"),
-        json_number(docket["intake"]["fee"]["amount"]).alias("intake_fee_amount"),
-        docket["tags"].alias("tags"),
-        json_boolean(docket["jury_demand"]).alias("jury_demand"),
-    )
+    parsed = with_json_object(lines, "docket", F.col("line"), _ALL_FIELDS).where(F.col("docket").isNotNull())
+    flat = flatten(parsed.select(*lines.drop("line").columns, "docket.*"))
+    readers = {
+        "id": json_integer,
+        "assigned_to_id": json_integer,
+        "intake_fee_amount": json_number,
+        "jury_demand": json_boolean,
+    }
+    return flat.withColumns({name: read(F.col(name)) for name, read in readers.items()})

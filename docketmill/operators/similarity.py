@@ -95,7 +95,7 @@ def similar_pairs(names: DataFrame, max_edits: int, pairs_per_row: int = _PAIRS_
     # Every name takes part once as an indexed name (null) and once per length of name that it may match.
     roles = F.array(F.lit(None), *map(F.lit, range(max_edits + 1)))
     signed = materialize(spread(names).select("name", _signature(F.col("name")).alias("signature")))
-    rows = signed.select("*", F.lit(0).alias("bucket"), F.col("name").alias("rest"), F.explode(roles).alias("longer_by"))
+    rows = signed.withColumns({"bucket": F.lit(0), "rest": F.col("name"), "longer_by": F.explode(roles)})
     is_indexed = F.col("longer_by").isNull()
     indexed, probing = F.count_if(is_indexed).cast("double"), F.count_if(~is_indexed)
     # With no more letters left than edits allowed, the names of a bucket are all close to each other.

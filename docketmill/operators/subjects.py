@@ -13,6 +13,7 @@ from docketmill.functions.text import (
 )
 from docketmill.operators.rankings import code_counts, filing_date_bounds
 from docketmill.operators.series import fill_gaps
+from docketmill.operators.skew import join_lookup
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 
 # The hierarchy shows a code that has at least one case in this many.
@@ -21,8 +22,8 @@ SMALLEST_LEAF_ONE_IN = 10_000
 
 def with_subject(rows: DataFrame, nos_codes: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add the ``title`` or ``chapter`` that the code list gives each row's ``nos``."""
-    listed = nos_codes.select(F.col("nos").alias("listed_nos"), *columns)
-    return rows.join(listed, F.col("nos") == F.col("listed_nos"), how).drop("listed_nos")
+    listed = nos_codes.select(F.col("nos").try_cast("int").alias("nos"), *columns)
+    return join_lookup(rows, listed, "nos", how)
 
 
 def subject_leaves(
@@ -35,11 +36,12 @@ def subject_leaves(
     return listed.where(F.col("cnt") * one_in >= all_listed).select("chapter", "nos", "title", label, "cnt")
 
 
-def subject_hierarchy(leaves: DataFrame) -> DataFrame:
+def subject_hierarchy(cases: DataFrame, nos_codes: DataFrame, chosen: CaseSlice = ALL_CASES) -> DataFrame:
     """The rows of a treemap: each leaf, and each chapter with the sum of its leaves."""
     is_chapter = F.grouping("nos") == 1
     return (
-        leaves.groupingSets([["chapter", "nos"], ["chapter"]], "chapter", "nos")
+        subject_leaves(cases, nos_codes, chosen)
+        .groupingSets([["chapter", "nos"], ["chapter"]], "chapter", "nos")
         .agg(
             F.when(is_chapter, "chapter").otherwise("leaf").alias("kind"),
             F.when(is_chapter, F.col("chapter")).otherwise(F.min("label")).alias("label"),

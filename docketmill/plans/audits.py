@@ -165,7 +165,8 @@ WITH pulled AS (
     QUALIFY row_id = max(row_id) OVER (PARTITION BY case_id)
 )
 SELECT case_id, court_slug, pulled_closing, outcome_date,
-       CASE WHEN outcome_date IS NULL THEN 'pull' WHEN pulled_closing IS NULL THEN 'outcome' ELSE 'both' END AS evidence,
+       CASE WHEN outcome_date IS NULL THEN 'pull' WHEN pulled_closing IS NULL THEN 'outcome'
+            ELSE 'both' END AS evidence,
        abs(coalesce(pulled_closing, outcome_date) - filing_date)::INTEGER AS days_to_close
 FROM cases LEFT JOIN pulled USING (case_id) LEFT JOIN outcomes USING (case_id)
 WHERE closing_date IS NULL AND coalesce(pulled_closing, outcome_date) IS NOT NULL

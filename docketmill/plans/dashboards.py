@@ -207,7 +207,8 @@ GROUP BY CUBE (court_slug, nos, filing_month) HAVING count(*) > 0
 
 def cube_slice_kpis(spark: SparkSession, data_dir: str, slices: Mapping[str, CaseSlice] = COMPARED_SLICES) -> DataFrame:
     """The headline figures of several slices, answered from the written cube instead of the case table."""
-    return kpis.compare_slices_in_cube(kpi_cube(spark, data_dir), slices).select("slice_name", *_HEADLINE, "missing_nos")
+    figures = kpis.compare_slices_in_cube(kpi_cube(spark, data_dir), slices)
+    return figures.select("slice_name", *_HEADLINE, "missing_nos")
 
 
 CUBE_SLICE_KPIS_SQL = f"SELECT slice_name, total, closed, open_rate, avg_days, missing_nos FROM ({SLICE_KPIS_SQL})"

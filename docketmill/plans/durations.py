@@ -14,7 +14,8 @@ from docketmill.sources.dataset import read_table
 
 _GROUPED_DURATIONS = f"""
 WITH durations AS (
-    FROM (SELECT unnest(['court', 'nos']) AS group_by, unnest([court_slug, nature_of_suit_numeric::VARCHAR]) AS group_key,
+    FROM (SELECT unnest(['court', 'nos']) AS group_by,
+                 unnest([court_slug, nature_of_suit_numeric::VARCHAR]) AS group_key,
                  {DAYS}::INTEGER AS days FROM cases)
     WHERE group_key IS NOT NULL AND days IS NOT NULL
 ),
@@ -32,7 +33,8 @@ def days_to_close(spark: SparkSession, data_dir: str, chosen: CaseSlice = ALL_CA
 
 
 DAYS_TO_CLOSE_SQL = f"""
-SELECT case_id, court_slug AS court_group, nature_of_suit_numeric::VARCHAR AS nos_group, {DAYS}::INTEGER AS days_to_close
+SELECT case_id, court_slug AS court_group, nature_of_suit_numeric::VARCHAR AS nos_group,
+       {DAYS}::INTEGER AS days_to_close
 FROM cases WHERE closing_date IS NOT NULL
 """
 
@@ -118,7 +120,8 @@ WITH endings AS (
 )
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY court_slug ORDER BY days) AS still_open
 FROM (SELECT court_slug, days,
-             (SELECT sum(ended)::BIGINT FROM endings WHERE court_slug = step.court_slug AND days >= step.days) AS at_risk,
+             (SELECT sum(ended)::BIGINT FROM endings WHERE court_slug = step.court_slug AND days >= step.days)
+                 AS at_risk,
              closed
       FROM endings AS step WHERE closed > 0)
 """

@@ -34,7 +34,8 @@ def entry_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENTRY_TRANSITIONS_SQL = """
 WITH steps AS (
-    SELECT kind AS from_category, lead(kind) OVER docket AS to_category, lead(entry_date) OVER docket - entry_date AS days
+    SELECT kind AS from_category, lead(kind) OVER docket AS to_category,
+           lead(entry_date) OVER docket - entry_date AS days
     FROM (SELECT DISTINCT case_id, entry_date, seq_no, filing_id, coalesce(lower(category), 'unknown') AS kind
           FROM filings WHERE case_id IS NOT NULL AND entry_date IS NOT NULL)
     WINDOW docket AS (PARTITION BY case_id ORDER BY entry_date, seq_no NULLS LAST, filing_id, kind)

@@ -16,7 +16,9 @@ def case_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judges.with_decision(cases.select("case_id", "court_slug", "judge_id", "filing_date"), outcomes)
 
 
-CASE_OUTCOMES_SQL = f"SELECT case_id, court_slug, judge_id, filing_date, outcome, outcome_date, won FROM {DECIDED_CASES}"
+CASE_OUTCOMES_SQL = f"""
+SELECT case_id, court_slug, judge_id, filing_date, outcome, outcome_date, won FROM {DECIDED_CASES}
+"""
 
 
 def judge_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def judge_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JUDGE_SCORECARD_SQL = f"""
-SELECT court_slug, judge_id, count(*) AS n_cases, count(*) - count(closing_date) AS n_open, median({DAYS}) AS median_days,
-       count(won) AS decided, avg(won::INTEGER) AS win_rate,
+SELECT court_slug, judge_id, count(*) AS n_cases, count(*) - count(closing_date) AS n_open,
+       median({DAYS}) AS median_days, count(won) AS decided, avg(won::INTEGER) AS win_rate,
        (SELECT avg(won::INTEGER) FROM {DECIDED_CASES} WHERE court_slug = heard.court_slug) AS court_win_rate,
        row_number() OVER (PARTITION BY court_slug ORDER BY median_days NULLS LAST, judge_id)::INTEGER AS speed_rank
 FROM (FROM cases LEFT JOIN (SELECT case_id, won FROM {DECIDED_CASES}) USING (case_id)) AS heard

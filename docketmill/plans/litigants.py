@@ -65,12 +65,12 @@ WITH names AS (
     SELECT DISTINCT {PARTY_KEY} AS spelling FROM parties WHERE lower(party_type) = 'company' AND length(spelling) >= 12
 ),
 -- DuckDB counts edits in bytes, so each letter of the names first becomes a byte of its own.
-alphabet AS (SELECT string_agg(DISTINCT letter, '') AS letters FROM (SELECT unnest(split(spelling, '')) AS letter FROM names)),
-coded AS (
-    SELECT spelling,
-           translate(spelling, letters, array_to_string([chr(n::INTEGER + 1) FOR n IN range(length(letters))], '')) AS code
-    FROM names, alphabet
-)
+alphabet AS (
+    SELECT string_agg(DISTINCT letter, '') AS letters,
+           array_to_string([chr(n::INTEGER + 1) FOR n IN range(length(letters))], '') AS bytes
+    FROM (SELECT unnest(split(spelling, '')) AS letter FROM names)
+),
+coded AS (SELECT spelling, translate(spelling, letters, bytes) AS code FROM names, alphabet)
 SELECT a.spelling AS name_a, b.spelling AS name_b, levenshtein(a.code, b.code)::INTEGER AS distance
 FROM coded AS a JOIN coded AS b ON a.spelling < b.spelling AND abs(length(a.code) - length(b.code)) <= 2
 WHERE distance <= 2

@@ -60,9 +60,12 @@ REPROJECT_BOUNDARIES_SQL = f"""
 WITH polygons AS (
     SELECT feature_id, generate_subscripts(geometry, 1) - 1 AS polygon_no, unnest(geometry) AS parts FROM {BOUNDARIES}
 ),
-rings AS (SELECT feature_id, polygon_no, generate_subscripts(parts, 1) - 1 AS ring_no, unnest(parts) AS ring FROM polygons),
+rings AS (
+    SELECT feature_id, polygon_no, generate_subscripts(parts, 1) - 1 AS ring_no, unnest(parts) AS ring FROM polygons
+),
 points AS (
-    SELECT feature_id, polygon_no, ring_no, generate_subscripts(ring, 1) - 1 AS point_no, unnest(ring) AS point FROM rings
+    SELECT feature_id, polygon_no, ring_no, generate_subscripts(ring, 1) - 1 AS point_no, unnest(ring) AS point
+    FROM rings
 )
 SELECT feature_id, polygon_no::INTEGER AS polygon_no, ring_no::INTEGER AS ring_no, point_no::INTEGER AS point_no,
        6378137 * radians(place[1]) AS x, 6378137 * asinh(tan(radians(place[2]))) AS y,

@@ -57,7 +57,7 @@ FROM ({NOS_COUNTS_SQL}) JOIN nos_codes USING (nos) QUALIFY cnt * 10000 >= sum(cn
 
 def nos_treemap(spark: SparkSession, data_dir: str, chosen: CaseSlice = ALL_CASES) -> DataFrame:
     """The subject hierarchy: labelled codes under their chapters, with a subtotal for each chapter."""
-    return subjects.subject_hierarchy(nos_leaves(spark, data_dir, chosen))
+    return subjects.subject_hierarchy(*read_tables(spark, data_dir, "cases", "nos_codes"), chosen)
 
 
 NOS_TREEMAP_SQL = f"""

@@ -6,7 +6,6 @@ import csv
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docketmill.frames import conform, literal_rows
 from docketmill.schemas import COURT_DISTRICTS, NOS_CODES, Schema, ddl

@@ -13,6 +13,12 @@ _IDENTITY = {"file_name": "string", "reason": "string", "record": "string"}
 _LAYOUT = Layout(_IDENTITY | {"copies": "bigint"})
 
 
+def raise_if_refused(rows: DataFrame) -> None:
+    """Stop a strict load if any row has a ``reason``."""
+    if refused := rows.where(F.col("reason").isNotNull()).select("file_name", "reason").first():
+        raise ValueError(f"{refused.file_name} holds a record that cannot be loaded: {refused.reason}")
+
+
 class Quarantine:
     """Holds ``(file_name, reason, record, copies)``, where ``record`` is the refused row as JSON."""
 

@@ -50,6 +50,11 @@ class Store:
         for table in self.core_tables():
             table.create()
 
+    def create_views(self) -> None:
+        """Let Spark SQL see the tables, as they are now, under their names."""
+        for name in (*CORE_TABLES, "courts", "judge_win_rates"):
+            getattr(self, name).read().createOrReplaceTempView(name)
+
     def adopt(self, data_dir: str, *names: str) -> None:
         """Let the named tables start as those of a dataset folder, without copying them."""
         for name in names:

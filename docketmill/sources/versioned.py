@@ -150,6 +150,8 @@ class Table(VersionedFolder):
 
     def adopt(self, parquet_path: str) -> None:
         """Let the table start as an existing Parquet dataset, which is neither copied nor ever changed."""
+        if self.versions():
+            raise FileExistsError(f"{self.path} is a table already.")
         with self.writing("link") as version:
             source = filesystem.qualified(self.spark, parquet_path)
             filesystem.write_note(self.spark, f"{version.path}/{_LINK_NOTE}", source)

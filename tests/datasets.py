@@ -6,7 +6,6 @@ import json
 import random
 from collections.abc import Iterator
 from datetime import UTC, date, datetime, timedelta
-from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,13 +17,14 @@ from docketmill.schemas import DATASET, Schema
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-_COURTS = ["velud"] * 6 + ["quoud", "quoud", "zanud", "Velud", "velud ", "", "Ärd", "a,b", "￭", "😀d"]
+_COURTS = ["velud"] * 6 + ["quoud", "quoud", "zanud", "Velud", "velud ", "", "Ärd", "a,b", "\uffed", "😀d"]
 _CODES = [233] * 4 + [104, 419, 469, 538, 47, 0, -5, 1000, None, None]
 _SUBJECTS = [
     "233 Tonic Claim", "2331 x", "047", " 104 padded", "157 - drone-lane tariff (pilot)", "999·ÉTAT – d'été\t",
@@ -34,8 +34,8 @@ _DATE_TEXTS = ["2015-03-02"] * 6 + ["2016-02-29", "2019-12-31", "1582-10-10", No
     "2015-02-29", "2015-3-2", "2015", " 2015-03-02", "2015-03-02T00:00:00", "2015-03-02\n", "",
 ]
 _NAMES = ["Zorn Holdings Inc."] * 6 + [
-    "ZORN  HOLDINGS INC.", " Zorn\tHoldings Inc.\n", "Zörn Holdings Inc.", "Zorn Holding Inc", "Zorn Holdings Inc.",
-    "Zorn Holdings In😀.", "", " \t", None,
+    "ZORN  HOLDINGS INC.", " Zorn\tHoldings Inc.\n", "Zörn Holdings Inc.", "Zorn Holding Inc",
+    "Zorn\u00a0Holdings Inc.", "Zorn Holdings In😀.", "", " \t", None,
 ]
 _WEEKS = ["2020-01-06_2020-01-13"] * 3 + [
     "2019-12-30_2020-01-06", "2020-01-13_2020-01-20", "2020-01-07_2020-01-14", "2015-01-01_2020-01-13",
@@ -157,7 +157,7 @@ class AwkwardTables:
             "date_filed": self.pick(*_DATE_TEXTS),
             "date_terminated": self.pick(None, self.pick(*_DATE_TEXTS)),
             "nature_of_suit": self.pick(None, self.pick(*_SUBJECTS)),
-            "case_name": self.pick('A "b"\\ v. \n😀 ', "{braces}", None),
+            "case_name": self.pick('A "b"\\ v. \n😀\u2028', "{braces}", None),
             "assigned_to": self.pick({"id": 4, "name": "Judge Vole"}, {"id": "4"}, {}, "Judge Vole", [], None),
             "intake": {"fee": self.pick({"amount": self.pick(400, 0.5, 1e21, "400", None), "status": "paid"}, 7, None)},
             "tags": self.pick([], ["b", "a", "b"], ["a", None], "a", {"a": 1}, None),
@@ -170,7 +170,7 @@ class AwkwardTables:
         rows = []
         for _ in range(500):
             text = json.dumps(self.docket(), ensure_ascii=self.pick(True, False), indent=self.pick(*[None] * 9, 1))
-            damaged = self.pick(text[:-1], text[:40], f"[{text}]", text + text, f"{text} x", "null", "7", "{}", "", " \t")
+            damaged = self.pick(text[:-1], text[:40], f"[{text}]", text * 2, f"{text} x", "null", "7", "{}", "", " \t")
             rows.append({
                 "file_name": f"dockets_{self.pick('velud', 'Velud', 'a b+é%20', 'z')}_{self.pick(*_WEEKS)}.jsonl",
                 "landed_at": datetime(2020, 1, self.pick(6, 6, 13, 20), tzinfo=UTC),
@@ -199,17 +199,19 @@ class AwkwardTables:
         return [row | {"row_id": number - 50} for number, row in enumerate(self.with_repeats(rows))]
 
     def attempts(self, link: str | None) -> Iterator[tuple[int | None, str | None]]:
-        results = [self.pick(*[self.docket()] * 12, "text", '{"id": 1}', 7, None, [1]) for _ in range(self.pick(0, 1, 3))]
+        strays = ["text", '{"id": 1}', 7, None, [1]]
+        results = [self.pick(*[self.docket()] * 12, *strays) for _ in range(self.pick(0, 1, 3))]
         page = json.dumps({"next": link, "results": results})
         for _ in range(self.pick(*[0] * 20, 1, 1, 7, 8)):
             yield self.pick((None, None), (None, page), (503, page))
-        refusals = [(429, json.dumps({"next": link})), (404, '{"results": {}}'), (200, self.pick(page[:-2], "[]", None))]
+        damaged = self.pick(page[:-2], "[]", None)
+        refusals = [(429, json.dumps({"next": link})), (404, '{"results": {}}'), (200, damaged)]
         yield self.pick(*[(200, page)] * 40, (404, page), *refusals)
         yield from self.pick([], [], [(200, '{"results": [{"id": 1}]}')])
 
     def docket_pages(self) -> list[dict]:
         months = [("2015-12-15", "2015-12-31"), ("2016-01-01", "2016-01-31"), ("2016-02-01", "2016-02-29")]
-        rows, response_ids = [], count()
+        rows = []
         for number in range(30):
             wanted = self.pick(months, months[1:], [("2016-01-10", "2016-01-10")], [("2016-01-10", "2016-01-09")])
             pull = {
@@ -224,8 +226,8 @@ class AwkwardTables:
                 pages = list(zip(urls, [*urls[1:], self.pick(*[None] * 5, "", "lost", self.pick(*urls))]))
                 for url, link in self.random.sample(pages, len(pages)):
                     for status, body in self.attempts(link):
-                        rows.append(pull | {"response_id": next(response_ids), "url": url, "http_status": status, "body": body})
-        return rows
+                        rows.append(pull | {"url": url, "http_status": status, "body": body})
+        return [row | {"response_id": number} for number, row in enumerate(rows)]
 
     def court_pages(self) -> list[dict]:
         courts = [
@@ -237,7 +239,9 @@ class AwkwardTables:
         return [{"url": f"page-{number}", "body": body} for number, body in enumerate(bodies)]
 
     def courts_csv(self) -> list[dict]:
-        lines = ["slug,district", "VELUD,Upper,VE,Seat", "velud,Other,VE", ",None,NO", "", "quoud", 'ÄRD ,"a,b",c', "z,,Z"]
+        lines = [
+            "slug,district", "VELUD,Upper,VE,Seat", "velud,Other,VE", ",None,NO", "", "quoud", 'ÄRD ,"a,b",c', "z,,Z",
+        ]
         return [{"line_no": number * 3 - 4, "line": line} for number, line in enumerate(lines)][::-1]
 
     def court_districts(self) -> list[dict]:
@@ -248,7 +252,9 @@ class AwkwardTables:
         return [{"court_slug": court, "district": district} for court, district in pairs]
 
     def nos_codes(self) -> list[dict]:
-        codes = [(233, "Tonic", "Torts"), (104, "Tonic", "torts"), (419, "Hiring", "Torts"), (47, "", ""), (2**40, "X", "X")]
+        codes = [
+            (233, "Tonic", "Torts"), (104, "Tonic", "torts"), (419, "Hiring", "Torts"), (47, "", ""), (2**40, "X", "X"),
+        ]
         return [{"nos": nos, "title": title, "chapter": chapter} for nos, title, chapter in codes]
 
     def district_features(self) -> list[dict]:

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import pytest
 
-from docketmill import Store
 from docketmill.cli import main
 from docketmill.sources.versioned import read_published
 from tests.datasets import feature
@@ -31,8 +30,10 @@ def test_from_raw_files_to_the_dashboard(spark, run, tmp_path):
     run("export --store @store --out @slice --start 2015-01-01 --codes 440 --courts dcd")
     run("simplify --boundaries @full.geojson --out @light")
     run("dashboard --store @store --boundaries @light --out @panels --period Yearly --codes 440 --courts", "Top 5")
+    statement = "SELECT case_id, outcome FROM cases LEFT JOIN outcomes USING (case_id)"
+    run("sql --store @store --out @joined --statement", statement)
 
-    assert_rows(Store(spark, str(tmp_path / "store")).cases.read(), "case_id", 1, 2)
+    assert_rows(read_published(spark, str(tmp_path / "joined")), "*", (1, "winner"), (2, None))
     assert_rows(read_published(spark, str(tmp_path / "slice")), "case_id win_bool", (1, True))
     assert_rows(read_published(spark, str(tmp_path / "panels/map")), "court_slug filings", ("nysd", 1))
 

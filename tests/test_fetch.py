@@ -65,7 +65,8 @@ def test_the_client_follows_no_link_twice_and_none_to_another_host():
 
 
 def test_retry_after_may_be_a_date_or_nonsense():
-    assert Response(503, retry_after=formatdate(time.time() + 60, usegmt=True)).requested_wait() == pytest.approx(60, abs=5)
+    in_a_minute = formatdate(time.time() + 60, usegmt=True)
+    assert Response(503, retry_after=in_a_minute).requested_wait() == pytest.approx(60, abs=5)
     assert Response(503, retry_after="soon").requested_wait() == 0
 
 
@@ -117,11 +118,11 @@ def test_an_incomplete_court_listing_leaves_the_old_list(spark, raw, tmp_path):
 
 @pytest.fixture
 def recorded():
-    bodies = {DECEMBER: page(docket(1), docket(None)), JANUARY: page(docket(1, court="later"), docket(2))}
     return frame(
         DOCKET_PAGES,
         "response_id pull_id court start_date end_date url http_status body",
-        *((n, 70, "dcd", *WINTER, first_page("dcd", *month), 200, bodies[month].body) for n, month in enumerate(bodies)),
+        (1, 70, "dcd", *WINTER, first_page("dcd", *DECEMBER), 200, page(docket(1), docket(None)).body),
+        (2, 70, "dcd", *WINTER, first_page("dcd", *JANUARY), 200, page(docket(1, court="later"), docket(2)).body),
     )
 
 

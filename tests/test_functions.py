@@ -20,7 +20,7 @@ def check(rule, expected: dict) -> None:
 def test_subject_code_is_the_first_three_digits_untrimmed():
     check(
         text.subject_code,
-        {"440 Civil Rights": 440, "4401 x": 440, "044": 44, " 440": None, "44": None, "٤٤٠": None, "": None, None: None},
+        {"440 Rights": 440, "4401 x": 440, "044": 44, " 440": None, "44": None, "٤٤٠": None, "": None, None: None},
     )
 
 
@@ -46,16 +46,24 @@ def test_court_slug_must_end_the_address():
 def test_unlisted_subjects_get_a_clean_title():
     check(
         text.clean_subject_title,
-        {"835 - patent–new drug (anda)": "Patent New Drug (Anda)", "835·ÉTAT/d'été": "État/D'Été", "835": "", "83 a": "83 A"},
+        {
+            "835 - patent–new drug (anda)": "Patent New Drug (Anda)",
+            "835·ÉTAT/d'été": "État/D'Été",
+            "835": "",
+            "83 a": "83 A",
+        },
     )
 
 
 def test_prefix_chapter_needs_two_digits_and_a_second_word():
-    check(text.prefix_chapter_title, {"365 Personal injury": "36x Personal", "36  a": "36x ", "365": None, "Unknown x": None})
+    check(
+        text.prefix_chapter_title,
+        {"365 Personal injury": "36x Personal", "36  a": "36x ", "365": None, "Unknown x": None},
+    )
 
 
 def test_party_key_ignores_case_and_ascii_spacing_only():
-    check(text.party_key, {" Zörn\t\n INC. ": "zörn inc.", "a b": "a b", " \t": None})
+    check(text.party_key, {" Zörn\t\n INC. ": "zörn inc.", "a\u00a0b": "a\u00a0b", " \t": None})
 
 
 def test_plain_spelling_ignores_accents_punctuation_and_et_al():
@@ -132,13 +140,13 @@ def test_json_is_read_strictly():
         '{"id": true}', '{"id": -0}', '{"id": 9223372036854775807}', '{"id": 9223372036854775808}', '{"id": 01}',
         '{"id": NaN}', "{'id': 1}", "{id: 1}", '{"id": 1,}', '{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}',
         '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1}]}', '{"id": 1}],"a":[', '[{"id": 1}]', "null", '"{}"', "7", "",
-        '{"id": 1 /* one */}', '{"name": "a\tb"}', '{"other": "\\x"}', '{"other": [1,]}', '﻿{"id": 1}',
+        '{"id": 1 /* one */}', '{"name": "a\tb"}', '{"other": "\\x"}', '{"other": [1,]}', '\ufeff{"id": 1}',
         '{"id": 1, "fault": "x", "reached_end": false}',
     ]
     assert dict(zip(lines, parse_objects(lines))) == {line: parse_in_python(line) for line in lines}
 
 
-@pytest.mark.xfail(strict=True, reason="Spark keeps the earlier value of a repeated key if it cannot read the later one.")
+@pytest.mark.xfail(strict=True, reason="Spark keeps a repeated key's earlier value if it cannot read the later one.")
 def test_an_unreadable_repeat_of_a_key_counts():
     line = '{"id": 1, "id": {"a": 1, "a": 2}}'
     assert parse_objects([line]) == [parse_in_python(line)]
@@ -146,7 +154,8 @@ def test_an_unreadable_repeat_of_a_key_counts():
 
 def test_randomly_damaged_json_is_judged_as_python_judges_it():
     # One made-up line, cut and spliced at random.
-    whole, chance = '{"id": 123, "tags": ["a", {"b": [1.5e3, null]}], "name": "x \\"y\\" \\u00e9", "ok": true}', random.Random(1)
+    whole = '{"id": 123, "tags": ["a", {"b": [1.5e3, null]}], "name": "x \\"y\\" \\u00e9", "ok": true}'
+    chance = random.Random(1)
     cuts = [sorted(chance.sample(range(len(whole) + 1), 2)) for _ in range(3000)]
     lines = [whole[:start] + chance.choice(["", "", *'{}[],:"\\ ']) + whole[end:] for start, end in cuts]
     verdicts = [found[:2] for found in parse_objects(lines)]

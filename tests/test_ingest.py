@@ -57,11 +57,20 @@ def test_the_stages_of_a_load_run_alone_or_together(store, raw, tidy):
         load.load_raw(str(raw), str(tidy), store, ["fetch"])
 
 
+@pytest.mark.parametrize(("faulty", "reason"), [("not json", "malformed_line"), (docket(None), "null_case_id")])
+def test_a_strict_load_stores_nothing_if_a_record_is_faulty(store, raw, tidy, faulty, reason):
+    write_lines(raw / "dockets_a.jsonl", docket(1), faulty)
+    with pytest.raises(ValueError, match=f"dockets_a.jsonl .*{reason}"):
+        load.load_raw(str(raw), str(tidy), store, strict=True)
+    assert not store.cases.versions()
+
+
 def test_a_delivery_keeps_both_keys_across_a_stop(store, ten_cases):
     store.cases.replace(ten_cases)
     delivered = filings(
         "filing_id case_id description",
-        (1, 1, None), (1, 1, None), (2, 1, "a"), (2, 1, "A"), (3, 99, "a"), (3, 99, "a"), (4, None, "a"), (None, 1, "a"),
+        (1, 1, None), (1, 1, None), (2, 1, "a"), (2, 1, "A"), (3, 99, "a"), (3, 99, "a"),
+        (4, None, "a"), (None, 1, "a"),
     )
     with stopped_before_commit("quarantine/filings"):
         ingest.load_delivery(delivered, store, "filings")

@@ -57,9 +57,16 @@ def test_similar_pairs_are_exactly_those_of_a_full_comparison(max_edits, pairs_p
 
 def test_identities_survive_typos_and_initials_but_keep_namesakes_apart():
     same = [
-        [(1, "Zorn Holdings, Inc."), (2, "ZÖRN  HOLDINGS INC"), (2, "Zorn Holdings Inc. et al."), (1, "Zorn Holdngs Inc.")],
+        [
+            (1, "Zorn Holdings, Inc."),
+            (2, "ZÖRN  HOLDINGS INC"),
+            (2, "Zorn Holdings Inc. et al."),
+            (1, "Zorn Holdngs Inc."),
+        ],
         [(1, "Weavers Local 41"), (2, "Weavers Local 41")],
         [(1, "Weavers Local 47")],
+        [(1, "Bank of Velmora")] * 30,
+        [(2, "Bank of Jelmora")] * 4,
         [(1, "Ysolde Q. Varnhagen"), (2, "Ysolde Varnhagen")],
         [(1, "Piet A. Okonedo")],
         [(1, "Piet B. Okonedo")],
@@ -69,7 +76,7 @@ def test_identities_survive_typos_and_initials_but_keep_namesakes_apart():
     ]
     mentions = [(identity, *mention) for identity, written in enumerate(same) for mention in written]
     rows = [
-        (party_id, case_id, name, "company" if identity < 3 else "person")
+        (party_id, case_id, name, "company" if identity < 5 else "person")
         for party_id, (identity, case_id, name) in enumerate(mentions)
     ]
     resolved = resolve_litigants(

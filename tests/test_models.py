@@ -85,7 +85,8 @@ def test_a_reloaded_model_gives_the_same_scores_also_for_odd_rows(spark, awkward
     for kind, model in wins.fit_win_models(facts.where("judge_id <> 2 AND court_slug <> 'quoud'")).items():
         model.save(f"{tmp_path}/{kind}")
         scores = dict(listed(model.score(facts), "case_id p_win"))
-        assert dict(listed(wins.WinModel.load(spark, f"{tmp_path}/{kind}", kind).score(facts), "case_id p_win")) == scores
+        reloaded = wins.WinModel.load(spark, f"{tmp_path}/{kind}", kind)
+        assert dict(listed(reloaded.score(facts), "case_id p_win")) == scores
         assert len(scores) == facts.count() and all(0 <= score <= 1 for score in scores.values())
 
 
@@ -97,7 +98,8 @@ def test_training_without_labels_is_refused(spark, awkward):
 def test_pending_cases_score_near_the_win_share_of_their_subject(spark, sample):
     expected = select(
         sample,
-        """SELECT nature_of_suit_numeric AS nos, count(outcomes.win_bool) AS labelled, avg(outcomes.win_bool::INT) AS won,
+        """SELECT nature_of_suit_numeric AS nos, count(outcomes.win_bool) AS labelled,
+                  avg(outcomes.win_bool::INT) AS won,
                   count(*) FILTER (closing_date IS NULL AND outcomes.case_id IS NULL) AS pending
            FROM cases LEFT JOIN outcomes ON cases.case_id = outcomes.case_id GROUP BY nos""",
     )
@@ -111,10 +113,11 @@ def test_ranking_quality_equals_a_count_over_all_pairs():
     chance = random.Random(1)
     scored = [(chance.choice([0.0, 0.5, 1.0, chance.random()]), chance.random() < 0.4) for _ in range(200)]
     won, lost = [score for score, win in scored if win], [score for score, win in scored if not win]
-    rows = table([(str(score), int(win)) for score, win in scored], score="string", wins="int")
-    quality = ranking_quality(rows.selectExpr("'m' AS model", "double(score) AS score", "1 AS n_cases", "wins"), "model").first()
+    rows = table([(score, int(win)) for score, win in scored], score="double", wins="int")
+    quality = ranking_quality(rows.selectExpr("*", "'m' AS model", "1 AS n_cases"), "model").first()
     assert quality.auc == pytest.approx(np.mean([(a > b) + (a == b) / 2 for a in won for b in lost]))
-    assert quality.pr_auc == pytest.approx(np.mean([np.mean([win for s, win in scored if s >= least]) for least in won]))
+    precisions = [np.mean([win for score, win in scored if score >= least]) for least in won]
+    assert quality.pr_auc == pytest.approx(np.mean(precisions))
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "sf0.01"])
@@ -122,7 +125,8 @@ def test_adjusted_rates_solve_the_ridge_regression(spark, awkward, data_root, da
     data_dir = awkward if dataset == "awkward" else str(data_root / dataset)
     decided = select(
         data_dir,
-        f"SELECT judge_id, nature_of_suit_numeric AS nos, won::INT AS won FROM {DECIDED_CASES} WHERE judge_id IS NOT NULL",
+        f"""SELECT judge_id, nature_of_suit_numeric AS nos, won::INT AS won
+            FROM {DECIDED_CASES} WHERE judge_id IS NOT NULL""",
     )
     by_judge = pd.get_dummies(decided.judge_id)
     design = np.hstack([by_judge, pd.get_dummies(decided.nos, dummy_na=True)]).astype(float)
@@ -189,7 +193,8 @@ def test_forecasts_beat_repeating_last_year_and_ignore_the_future(spark, sample)
     both = result.toPandas().merge(last_year, how="left").fillna(0)
     assert len(both) == 12 * both.court_slug.nunique()
     assert (both.forecast - both.actual).abs().sum() < (both.repeated - both.actual).abs().sum()
-    blind = forecast.forecast_filings(read_table(spark, sample, "cases").where("year(filing_date) < 2019"), day("2019-01-01"))
+    past = read_table(spark, sample, "cases").where("year(filing_date) < 2019")
+    blind = forecast.forecast_filings(past, day("2019-01-01"))
     assert_same_rows(blind.drop("actual").toArrow(), result.drop("actual").toArrow())
 
 

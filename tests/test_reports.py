@@ -112,10 +112,12 @@ def test_the_bundled_lookups_cover_the_federal_courts_and_subjects(spark, ten_ca
     assert_rows(
         geography.district_counts(ten_cases, districts, QUARTER),
         "district filings",
-        ("District of District of Columbia", 4), ("Southern District of New York", 2), ("Central District of California", 1),
+        ("District of District of Columbia", 4),
+        ("Southern District of New York", 2),
+        ("Central District of California", 1),
     )
     assert_rows(
-        subjects.subject_hierarchy(subjects.subject_leaves(ten_cases, codes)),
+        subjects.subject_hierarchy(ten_cases, codes),
         "label cnt",
         ("Contract", 2), ("110 · Insurance", 2), ("Property Rights", 1), ("830 · Patent", 1),
         ("Civil Rights", 4), ("440 · Other Civil Rights", 3), ("442 · Employment", 1),

@@ -84,7 +84,8 @@ def test_publishing_again_replaces_the_result(spark, tmp_path):
 
 
 def test_the_quarantine_counts_copies_and_ignores_a_rerun(store):
-    rows = table([("a", None, "bad"), ("a", None, "bad"), ("a", 1, None)], file_name="string", id="int", reason="string")
+    checked = [("a", None, "bad"), ("a", None, "bad"), ("a", 1, None)]
+    rows = table(checked, file_name="string", id="int", reason="string")
     for _ in range(2):
         store.quarantine("cases").add(rows)
     assert_rows(store.quarantine("cases").read(), "*", ("a", "bad", '{"id":null}', 2))

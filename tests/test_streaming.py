@@ -21,6 +21,8 @@ from tests.duck import assert_same_rows, run_sql
 from tests.helpers import assert_rows, docket, stopped_before_commit, table, write_lines
 
 A_MONTH = 30 * 24 * 3600
+AS_LANDED = itemgetter("landed_at", "line_id")
+AS_STAGED = itemgetter("row_id")
 
 
 def ingest_cases(lines, store):
@@ -34,8 +36,8 @@ def any_order(row) -> float:
 @pytest.mark.parametrize(
     ("job", "source", "arrival", "stop_at", "sql"),
     [
-        (ingest_cases, "docket_lines", itemgetter("landed_at", "line_id"), "quarantine/cases", streams.STREAM_INGEST_CASES_SQL),
-        (figures.track_filing_counts, "tidy_dockets", itemgetter("row_id"), "weekly_filings", streams.STREAM_FILING_COUNTS_SQL),
+        (ingest_cases, "docket_lines", AS_LANDED, "quarantine/cases", streams.STREAM_INGEST_CASES_SQL),
+        (figures.track_filing_counts, "tidy_dockets", AS_STAGED, "weekly_filings", streams.STREAM_FILING_COUNTS_SQL),
         (figures.track_court_figures, "docket_lines", any_order, "court_figures", streams.STREAM_COURT_KPIS_SQL),
         (figures.track_win_rates, "outcomes", any_order, "running_win_rates", streams.STREAM_JUDGE_WIN_RATES_SQL),
     ],

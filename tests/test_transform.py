@@ -14,7 +14,8 @@ def pulled(*rows):
 
 
 def test_a_pull_written_again_replaces_only_itself(spark, raw):
-    write_raw(pulled(("a", 1, 1, "old"), ("a", 1, 2, "old"), ("a", 2, 1, "twin"), ("b", 1, 1, "other")), str(raw), "line_no")
+    first = pulled(("a", 1, 1, "old"), ("a", 1, 2, "old"), ("a", 2, 1, "twin"), ("b", 1, 1, "other"))
+    write_raw(first, str(raw), "line_no")
     write_raw(pulled(("a", 1, 1, "new")), str(raw), "line_no")
     with stopped_before_commit(raw.name):
         write_raw(pulled(("b", 1, 1, "unfinished")), str(raw), "line_no")
@@ -27,8 +28,9 @@ def test_a_pull_written_again_replaces_only_itself(spark, raw):
 
 
 def test_a_long_file_is_written_and_read_in_parts_and_keeps_its_order(spark, raw):
-    lines = spark.range(5000).select(F.lit("dockets_a.jsonl").alias("file_name"), "id", F.col("id").cast("string").alias("line"))
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1000"}):
+    lines = spark.range(5000).selectExpr("'dockets_a.jsonl' AS file_name", "id", "string(id) AS line")
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1000"}
+    with settings(many_tasks):
         write_raw(lines.repartition(3), str(raw), "id")
         assert listed(read_raw(spark, str(raw)).orderBy(*ORIGIN), "line") == [str(number) for number in range(5000)]
     assert len(list(raw.glob("*/part-*@dockets_a.jsonl"))) == 8

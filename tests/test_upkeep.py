@@ -11,8 +11,8 @@ from tests.helpers import assert_rows, cases, day, filings, frame, outcomes, par
 
 
 def test_sync_copies_even_a_null_label_and_rewrites_only_its_year(store):
-    columns = "case_id filing_date win_bool cause"
-    store.cases.replace(cases(columns, (1, "2014-01-01", True, "a"), (2, "2014-01-01", True, "b"), (3, None, False, "c")))
+    stored = [(1, "2014-01-01", True, "a"), (2, "2014-01-01", True, "b"), (3, None, False, "c")]
+    store.cases.replace(cases("case_id filing_date win_bool cause", *stored))
     store.outcomes.replace(outcomes("case_id win_bool", (1, None), (3, False), (9, True)))
     assert_rows(upkeep.sync_win_labels(store).where("changed"), "*", (1, True, None, True))
     assert_rows(store.cases.read(), "case_id win_bool cause", (1, None, "a"), (2, True, "b"), (3, False, "c"))
@@ -33,7 +33,8 @@ def test_win_rates_stay_readable_until_the_new_ones_are_complete(store, ten_case
 
 
 def test_an_upsert_reopens_and_moves_cases_and_keeps_their_other_columns(store):
-    store.cases.replace(cases("case_id filing_date closing_date judge_id", (1, "2014-01-01", "2014-02-01", 7), (2, None, None, 8)))
+    stored = [(1, "2014-01-01", "2014-02-01", 7), (2, None, None, 8)]
+    store.cases.replace(cases("case_id filing_date closing_date judge_id", *stored))
     staged = frame(
         ORIGIN | TIDY_DOCKET,
         "row_id case_id filing_date",
@@ -52,7 +53,8 @@ def test_an_upsert_reopens_and_moves_cases_and_keeps_their_other_columns(store):
 
 @pytest.mark.parametrize("step", ["parties", "cases"])
 def test_a_stopped_delete_leaves_no_orphans_and_a_rerun_finishes_it(store, step):
-    store.cases.replace(cases("case_id filing_date", (1, "2012-01-01"), (2, "2013-01-01"), (3, "2014-01-01"), (4, None)))
+    stored = [(1, "2012-01-01"), (2, "2013-01-01"), (3, "2014-01-01"), (4, None)]
+    store.cases.replace(cases("case_id filing_date", *stored))
     store.outcomes.replace(outcomes("case_id", (2,)))
     store.filings.replace(filings("filing_id case_id", (1, 1), (2, 1), (3, 2), (4, None), (5, 99)))
     store.parties.replace(parties("party_id case_id", (1, 1), (2, 3)))
