@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.runtime import fits_broadcast
+from docketmill.runtime import cores, fits_broadcast
 
 _MOST_WAYS = 1024
 
@@ -23,7 +23,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     One pass over the key columns finds them without a shuffle, and at most 1,024 hashes leave the executors.
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
-    found = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], 1 / _ways(rows)).first()[0]
+    # One summary per core, not per file split, keeps their merge small.
+    hashes = rows.selectExpr(f"{fingerprint} AS key").coalesce(max(_ways(rows), cores(rows.sparkSession)))
+    found = hashes.freqItems(["key"], 1 / _ways(rows)).first()[0]
     return F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in found)})") if found else F.lit(False)
 
 

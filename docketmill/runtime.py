@@ -40,6 +40,10 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends.
 
@@ -94,8 +98,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark sizes tasks by bytes, and would leave such a step to very few of them. A large table is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks) if _estimated_bytes(rows) < tasks * _SMALLEST_SPLIT_BYTES else rows
 
 
 def ship_with_tasks(module_name: str) -> None:
