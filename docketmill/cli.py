@@ -166,6 +166,12 @@ def _deliver(spark, source, table, store):
     ingest.load_delivery(spark.read.parquet(source), Store(spark, store), table)
 
 
+@_command
+def _retry_orphans(spark, table, store):
+    """Load the quarantined entries, parties or outcomes whose case has been stored since."""
+    ingest.retry_orphans(Store(spark, store), table)
+
+
 @_command
 def _load_courts(spark, source, store):
     """Load the hand-kept court file."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 PERIODS = ("Daily", "Weekly", "Monthly", "Yearly")
 
 _TRUNCATION = {"Weekly": "week", "Monthly": "month", "Yearly": "year"}
+_SECONDS_PER_DAY = 86400
 _STEP_DAYS = {"Daily": 1, "Weekly": 7}
 _STEP_MONTHS = {"Monthly": 1, "Yearly": 12}
 
@@ -42,6 +43,11 @@ def days_apart(one: Column | str, other: Column | str) -> Column:
     return F.abs(F.datediff(one, other))
 
 
+def utc_day(moment: Column) -> Column:
+    """The day on which a timestamp falls in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
 def iso_day(text: Column) -> Column:
     """The date if ``text`` is exactly a real ``YYYY-MM-DD`` day, else null.
 

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from docketmill import filesystem
 from docketmill.operators import geography
 from docketmill.operators.kpis import summary_cube
 from docketmill.operators.litigants import litigant_sketches
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.runtime import materialize
 from docketmill.schemas import CASES
-from docketmill.sources import filesystem
 from docketmill.sources.geojson import write_feature_lines
 from docketmill.sources.versioned import publish
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from docketmill.frames import conform
 from docketmill.jobs.upkeep import refresh_win_rates, sync_win_labels
 from docketmill.operators.courts import check_court_file
-from docketmill.operators.integrity import check_delivery
-from docketmill.operators.merging import LOAD_ORDER, new_cases, rejected_dockets
+from docketmill.operators.integrity import UNKNOWN_CASE, check_delivery
+from docketmill.operators.merging import new_cases, rejected_dockets
 from docketmill.runtime import run_together, staged
+from docketmill.schemas import DATASET, LOAD_ORDER
 from docketmill.sources.lookups import read_court_file
 from docketmill.sources.quarantine import raise_if_refused
 from docketmill.sources.store import Store
@@ -77,6 +78,11 @@ def load_delivery(rows: DataFrame, store: Store, name: str) -> DataFrame:
     return table.read()
 
 
+def retry_orphans(store: Store, name: str) -> DataFrame:
+    """Deliver again the quarantined rows that came before their case was stored; return the table."""
+    return load_delivery(store.quarantine(name).records(UNKNOWN_CASE, DATASET[name]), store, name)
+
+
 def load_courts(court_file: str, store: Store) -> DataFrame:
     """Replace the courts table by the hand-kept file, quarantining empty and repeated slugs; return the table."""
     store.courts.create()

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.integrity import plan_deletion
 from docketmill.operators.judges import judge_win_rates
-from docketmill.operators.merging import LOAD_ORDER, changed_cases, merge_win_labels, newest_versions
+from docketmill.operators.merging import changed_cases, merge_win_labels, newest_versions
 from docketmill.operators.normalize import with_reason
 from docketmill.operators.skew import join_lookup
 from docketmill.operators.slicing import CaseSlice
 from docketmill.runtime import materialize, run_together
+from docketmill.schemas import LOAD_ORDER
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Table
 

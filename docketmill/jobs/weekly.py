@@ -15,9 +15,9 @@ from docketmill.frames import literal_rows
 from docketmill.functions.dates import iso_day
 from docketmill.functions.numbers import total
 from docketmill.jobs.ingest import append_cases
-from docketmill.operators.merging import LOAD_ORDER
 from docketmill.operators.normalize import parse_dockets, with_reason
 from docketmill.runtime import staged
+from docketmill.schemas import LOAD_ORDER
 from docketmill.sources.raw import raw_files, read_raw
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout, Table

@@ -31,7 +31,9 @@ def _learner(kind: str) -> LogisticRegression | GBTClassifier:
     if kind == "logistic":
         return LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5, weightCol="weight")
     if kind == "boosted":
-        return GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, minInstancesPerNode=50, seed=1, weightCol="weight")
+        return GBTClassifier(
+            maxIter=12, maxDepth=3, stepSize=0.3, minWeightFractionPerNode=0.002, seed=1, weightCol="weight"
+        )
     raise ValueError(f"Unknown model {kind!r}; choose one of {', '.join(KINDS)}.")
 
 

@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They know no paths."""
+"""Functions from DataFrames to DataFrames. They take no paths; a few keep their steps in scratch space."""

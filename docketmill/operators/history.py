@@ -9,8 +9,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketmill.functions.dates import utc_day
+from docketmill.functions.numbers import total
 from docketmill.functions.strict_json import json_integer, with_json_object
+from docketmill.operators.keyed import first_per_key
+from docketmill.operators.normalize import parse_dockets, valid_dockets
 from docketmill.runtime import materialize
+from docketmill.schemas import ARRIVAL_ORDER
 
 _LINES_PER_BLOCK = 16384
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
@@ -67,6 +72,30 @@ def version_history(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -
     )
 
 
+def arrival_lag(lines: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per court, how many days after its filing a docket first landed, and the share that came ``within_days``.
+
+    A low share means that a pull of the past ``within_days`` alone would miss many of that court's dockets.
+    """
+    dated = valid_dockets(parse_dockets(lines)).dropna(subset="filing_date")
+    sightings = dated.select("case_id", *ARRIVAL_ORDER, "court_slug", "filing_date")
+    first = first_per_key(sightings, "case_id", ARRIVAL_ORDER)
+    days = F.datediff(utc_day(F.col("landed_at")), "filing_date").alias("days")
+    n = F.col("count")
+    return (
+        first.groupBy("court_slug", days)
+        .count()
+        .groupBy("court_slug")
+        .agg(
+            F.sum(n).alias("dockets"),
+            (total(F.when(F.col("days") <= within_days, n)) / F.sum(n)).alias("timely_share"),
+            F.percentile("days", 0.5, n).alias("median_days"),
+            F.percentile("days", 0.9, n).alias("p90_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
 def _shape(line: Column) -> Column:
     """The leaves of a JSON object, as JSON text; null for any other line.
 

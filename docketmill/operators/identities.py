@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.text import plain_spelling
+from docketmill.operators.judges import with_decision
 from docketmill.operators.similarity import similar_pairs
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, spread
@@ -28,7 +29,7 @@ _WITH_INITIAL = r"\A(\S{2,}) (\p{L}) (\S{2,})\z"
 def _mentions(parties: DataFrame, cases: DataFrame) -> DataFrame:
     """The distinct party rows with their court. ``stated_type`` is empty, not null, so that it can be joined on."""
     stated_type = F.coalesce(F.max(F.lower("party_type")), F.lit("")).alias("stated_type")
-    distinct = parties.groupBy("party_id", "case_id", "name").agg(stated_type)
+    distinct = parties.groupBy("party_id", "case_id", "name").agg(stated_type, F.max(F.lower("role")).alias("role"))
     return join_lookup(distinct, cases.select("case_id", "court_slug"), "case_id", "left", like=parties)
 
 
@@ -132,6 +133,7 @@ def resolve_litigants(
             "party_id",
             "case_id",
             "name",
+            "role",
             F.when(F.col("litigant").isNotNull(), identity).alias("litigant_id"),
             "litigant",
             F.coalesce("party_type", F.nullif(F.col("stated_type"), F.lit(""))).alias("party_type"),
@@ -139,3 +141,28 @@ def resolve_litigants(
             F.coalesce("typo_corrected", F.lit(False)).alias("typo_corrected"),
         )
     )
+
+
+def litigant_profiles(resolved: DataFrame, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each resolved litigant's record in the stored cases, over all of its spellings.
+
+    A litigant ``prevailed`` in a decided case that it won as plaintiff, or that the plaintiff did not win against it.
+    """
+    role, sues, is_sued, won = F.col("role"), F.col("sues"), F.col("is_sued"), F.col("won")
+    litigant = ["litigant_id", "litigant", "home_court"]
+    appearances = materialize(
+        resolved.where(F.col("litigant_id").isNotNull())
+        .groupBy(*litigant, "case_id")
+        .agg(F.bool_or(role == "plaintiff").alias("sues"), F.bool_or(role == "defendant").alias("is_sued"))
+    )
+    facts = with_decision(cases, outcomes, "left").select("case_id", "court_slug", "filing_date", "won")
+    return join_lookup(appearances, facts, "case_id").groupBy(*litigant).agg(
+        F.count("*").alias("n_cases"),
+        F.count_distinct("court_slug").alias("n_courts"),
+        F.min("filing_date").alias("first_filed"),
+        F.max("filing_date").alias("last_filed"),
+        F.count_if(sues).alias("as_plaintiff"),
+        F.count_if(is_sued).alias("as_defendant"),
+        F.count_if((sues | is_sued) & won.isNotNull()).alias("decided"),
+        F.count_if((sues & won) | (is_sued & ~won)).alias("prevailed"),
+    )

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from docketmill.operators.keyed import first_per_key, last_per_key, not_in
 from docketmill.operators.normalize import valid_dockets, with_reason
 from docketmill.operators.skew import join_lookup
-from docketmill.schemas import DOCKET, ORIGIN
-
-LOAD_ORDER = tuple(ORIGIN)
+from docketmill.schemas import DOCKET, LOAD_ORDER
 
 
 def new_cases(dockets: DataFrame, stored: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:

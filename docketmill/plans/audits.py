@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docketmill.operators import history, integrity, merging, normalize, quality
-from docketmill.plans.shared_sql import BOUNDARIES, IS_VALID, RAW_DOCKETS, iso_day, json_integer
+from docketmill.plans.shared_sql import BOUNDARIES, IS_VALID, RAW_DOCKETS, iso_day, json_integer, valid
 from docketmill.sources.dataset import read_table, read_tables
 from docketmill.sources.geojson import district_names
 from docketmill.sources.tidy import conform_tidy
@@ -70,6 +70,21 @@ FROM changes WINDOW in_order AS (PARTITION BY case_id ORDER BY landed_at, line_i
 """
 
 
+def docket_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their filing each court's dockets first land, to see what a seven-day pull would miss."""
+    return history.arrival_lag(read_table(spark, data_dir, "docket_lines"))
+
+
+DOCKET_ARRIVAL_LAG_SQL = f"""
+SELECT court_slug, count(*) AS dockets, avg((days <= 7)::INTEGER) AS timely_share, median(days) AS median_days,
+       quantile_cont(days, 0.9) AS p90_days, max(days) AS max_days
+FROM (SELECT court_slug, (make_timestamp(epoch_us(landed_at))::DATE - filing_date)::INTEGER AS days
+      FROM {valid(RAW_DOCKETS)} WHERE filing_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY landed_at, line_id) = 1)
+GROUP BY court_slug
+"""
+
+
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of every staged file: skipped, rejected, already stored, inserted or repeated."""
     staged, cases = read_tables(spark, data_dir, "tidy_dockets", "cases")

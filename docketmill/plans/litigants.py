@@ -80,3 +80,9 @@ WHERE distance <= 2
 def resolve_litigants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party row with one identity for the real person, firm or office behind it."""
     return identities.resolve_litigants(*read_tables(spark, data_dir, "parties", "cases"))
+
+
+def litigant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each resolved litigant as plaintiff and defendant, over all of its spellings."""
+    cases, outcomes = read_tables(spark, data_dir, "cases", "outcomes")
+    return identities.litigant_profiles(resolve_litigants(spark, data_dir), cases, outcomes)

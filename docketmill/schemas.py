@@ -30,6 +30,10 @@ TIDY_DOCKET: Schema = DOCKET | {"filing_date": "string", "closing_date": "string
 POSITION: Schema = {"part_no": "int", "block_start": "bigint", "row_id": "bigint"}
 ORIGIN: Schema = {"file_name": "string", "pull_id": "bigint", **POSITION}
 
+# The two orders in which versions of a docket are ranked: by file name, and by when they landed.
+LOAD_ORDER = tuple(ORIGIN)
+ARRIVAL_ORDER = ("landed_at", "line_id")
+
 CASES: Schema = DOCKET | {
     "cause": "string",
     "case_name": "string",

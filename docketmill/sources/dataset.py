@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from docketmill import filesystem
 from docketmill.schemas import DATASET, ddl
-from docketmill.sources import filesystem
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketmill import filesystem
 from docketmill.functions.text import first_match
-from docketmill.sources import filesystem
 
 _BUFFER_BYTES = 256 * 1024
 

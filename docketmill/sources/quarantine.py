@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.frames import conform
-from docketmill.schemas import ORIGIN
+from docketmill.schemas import ORIGIN, Schema, ddl
 from docketmill.sources.versioned import Layout, Table
 
 _IDENTITY = {"file_name": "string", "reason": "string", "record": "string"}
@@ -28,6 +28,11 @@ class Quarantine:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def records(self, reason: str, schema: Schema) -> DataFrame:
+        """The rows that were refused for ``reason``, with their columns again."""
+        refused = self.read().where(F.col("reason") == reason)
+        return refused.select(F.inline(F.array(F.from_json("record", ddl(schema)))))
+
     def add(self, rows: DataFrame) -> None:
         """Keep the rows whose ``reason`` is not null. Rows that an earlier run kept are not kept again."""
         content = [name for name in rows.columns if name != "reason" and name not in ORIGIN]

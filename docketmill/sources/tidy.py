@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from docketmill import filesystem
 from docketmill.frames import conform
 from docketmill.schemas import ORIGIN, TIDY_DOCKET
-from docketmill.sources import filesystem
 from docketmill.sources.lines import part_number
 from docketmill.sources.versioned import Layout, Table
 
@@ -69,6 +69,7 @@ def _staged_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, lis
 
     Dataframe libraries infer types file by file: a column of nulls has no type, ids turn into doubles once
     one is missing, and an empty pull has no columns at all. Spark cannot read such files with one schema.
+    Tasks read the footers; only the paths come back, which Spark needs in any case to plan the scan.
     """
     if not filesystem.has_match(spark, f"{tidy_dir}/{STAGED_FILES}"):
         return []

@@ -22,10 +22,10 @@ from posixpath import basename, dirname
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketmill import filesystem
 from docketmill.frames import conform, empty
 from docketmill.functions.text import first_match
 from docketmill.schemas import Schema, ddl
-from docketmill.sources import filesystem
 
 _MARKER = "_COMMITTED"
 _LINK_NOTE = "_SOURCE"

@@ -13,11 +13,10 @@ from docketmill.operators.merging import new_cases
 from docketmill.operators.normalize import parse_dockets, valid_dockets
 from docketmill.operators.tallies import MEASURES
 from docketmill.runtime import staged
-from docketmill.schemas import JUDGE_WIN_RATES
+from docketmill.schemas import ARRIVAL_ORDER, JUDGE_WIN_RATES
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout
 from docketmill.streaming.batches import RunningTotals, drain
-from docketmill.streaming.ingest import ARRIVAL_ORDER
 
 
 def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:

@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from docketmill.jobs.ingest import append_cases
-from docketmill.operators.merging import LOAD_ORDER
 from docketmill.operators.normalize import parse_dockets, with_reason
 from docketmill.runtime import staged
+from docketmill.schemas import ARRIVAL_ORDER, LOAD_ORDER
 from docketmill.sources.lines import number_lines
 from docketmill.sources.raw import stream_raw
 from docketmill.sources.store import Store
 from docketmill.streaming.batches import drain
 
-ARRIVAL_ORDER = ("landed_at", "line_id")
-
 
 def ingest_landed_lines(lines: DataFrame, store: Store, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Add each new case of a stream of raw lines as it first arrived, and return the stored cases.

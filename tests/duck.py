@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from docketmill.schemas import DATASET
 
@@ -25,6 +26,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema).simpleString()
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return 1, [_sort_key(item) for item in value]
@@ -47,7 +52,7 @@ def _same(one, other) -> bool:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     for row, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(row, wanted), f"Spark gave {row}, DuckDB {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)

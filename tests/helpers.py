@@ -15,8 +15,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from docketmill import filesystem
 from docketmill import schemas
-from docketmill.sources import filesystem
 from tests.datasets import arrow_table
 
 day = date.fromisoformat

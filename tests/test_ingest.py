@@ -90,6 +90,12 @@ def test_a_later_delivery_cannot_change_a_stored_row(store, ten_cases):
     assert_rows(store.quarantine("filings").read(), "reason", "differs_from_stored")
 
 
+def test_an_entry_that_came_before_its_case_is_loaded_once_the_case_is_stored(store):
+    ingest.load_delivery(filings("filing_id case_id entry_date", (1, 1, "2015-01-02"), (2, 2, None)), store, "filings")
+    store.cases.append(cases("case_id", (1,)))
+    assert_rows(ingest.retry_orphans(store, "filings"), "filing_id case_id entry_date", (1, 1, "2015-01-02"))
+
+
 def test_the_court_file_is_split_at_every_comma(store, tmp_path):
     court_file = tmp_path / "courts.csv"
     court_file.write_text('slug,district,state\r\nDCD,"Columbia,DC,x\r\ndcd,Again,DC\r\n,No slug,XX\r\n\r\nokd\r\n')

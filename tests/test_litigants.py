@@ -13,9 +13,10 @@ from docketmill.operators.identities import resolve_litigants
 from docketmill.operators.similarity import similar_pairs
 from docketmill.plans import litigants
 from docketmill.plans.shared_sql import PARTY_KEY
-from tests.datasets import AwkwardTables
+from docketmill.schemas import CASES, OUTCOMES, PARTIES
+from tests.datasets import AwkwardTables, write_dataset
 from tests.duck import assert_same_rows, run_sql
-from tests.helpers import assert_rows, cases, listed, parties, table
+from tests.helpers import assert_rows, cases, listed, parties, records, table
 
 
 def groups(pairs) -> set[frozenset]:
@@ -88,6 +89,27 @@ def test_identities_survive_typos_and_initials_but_keep_namesakes_apart():
     assert groups(row for row in found if row[1]) == groups((n, mention[0]) for n, mention in enumerate(mentions))
 
 
+def test_a_profile_joins_the_record_of_all_spellings(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        cases=records(CASES, "case_id court_slug", (1, "dcd"), (2, "okd"), (3, "dcd")),
+        outcomes=records(OUTCOMES, "case_id outcome win_bool", (1, "winner", True), (2, "settled", None)),
+        parties=records(
+            PARTIES,
+            "party_id case_id name role",
+            (1, 1, "Zorn Holdings, Inc.", "defendant"), (2, 1, "ZORN HOLDINGS INC", "Defendant"),
+            (3, 2, "Zorn Holdngs Inc.", "defendant"), (4, 3, "Zorn Holdings Inc.", "plaintiff"),
+            (5, 99, "Zorn Holdings Inc.", "plaintiff"), (6, 1, "Ann Lee", "plaintiff"), (7, 2, "Bo Roe", None),
+            (8, 1, None, "plaintiff"),
+        ),
+    )
+    assert_rows(
+        litigants.litigant_profiles(spark, data_dir),
+        "litigant n_cases n_courts as_plaintiff as_defendant decided prevailed",
+        ("zorn holdings inc", 3, 2, 1, 2, 2, 1), ("ann lee", 1, 1, 1, 0, 1, 1), ("bo roe", 1, 1, 0, 0, 0, 0),
+    )
+
+
 def test_resolution_keeps_every_distinct_party_row(spark, tmp_path, no_broadcast):
     data_dir = AwkwardTables(seed=1).write(tmp_path)
     resolved = litigants.resolve_litigants(spark, data_dir).select("party_id", "case_id", "name")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from docketmill.plans.shared_sql import DAYS, DECIDED_CASES
 from docketmill.runtime import materialize
 from docketmill.sources.dataset import read_table, read_tables
 from docketmill.sources.versioned import read_published
-from tests.datasets import AwkwardTables
+from tests.datasets import AwkwardTables, write_dataset
 from tests.duck import assert_same_rows, run_sql
 from tests.helpers import assert_rows, cases, day, listed, table
 
@@ -80,6 +81,30 @@ def test_win_models_beat_the_share_of_the_subject_and_are_calibrated(spark, samp
     assert (bins.bin_wins - bins.bin_cases * bins.mean_p).abs().sum() <= 0.06 * len(test)
 
 
+def planted(folder, wins_with) -> str:
+    """Made-up cases of 2017 and 2018 whose label follows from their judge, who is unknown for some."""
+    judges_of = dict(enumerate([1, 2, None] * 200))
+    return write_dataset(
+        folder,
+        cases=[
+            {"case_id": case_id, "court_slug": "dcd", "judge_id": judge, "filing_date": date(2017 + case_id % 2, 1, 1)}
+            for case_id, judge in judges_of.items()
+        ],
+        outcomes=[{"case_id": case_id, "win_bool": judge in wins_with} for case_id, judge in judges_of.items()],
+    )
+
+
+@pytest.mark.parametrize("query", [predictions.train_win_logistic, predictions.train_win_boosted])
+def test_win_models_find_a_planted_rule(spark, tmp_path, query):
+    scored = query(spark, planted(tmp_path, wins_with={1, None})).toPandas()
+    assert len(scored) == 300 and (scored.p_win > 0.5).equals(scored.label)
+
+
+def test_ranking_measures_are_null_unless_both_labels_occur(spark, tmp_path):
+    report = predictions.evaluate_win_models(spark, planted(tmp_path, wins_with={1, 2, None}))
+    assert_rows(report, "test_cases test_wins auc pr_auc", *[(300, 300, None, None)] * 20)
+
+
 def test_a_reloaded_model_gives_the_same_scores_also_for_odd_rows(spark, awkward, tmp_path):
     facts = facts_of(spark, awkward)
     for kind, model in wins.fit_win_models(facts.where("judge_id <> 2 AND court_slug <> 'quoud'")).items():
