@@ -17,57 +17,69 @@ from docketmill.operators.normalize import parse_dockets, valid_dockets
 from docketmill.runtime import materialize
 from docketmill.schemas import ARRIVAL_ORDER
 
+_BLOCK = ["case_id", "landed_at", "band"]
 _LINES_PER_BLOCK = 16384
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
 
-def version_history(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
-    """One row per change of a docket's closing date or subject, valid from its landing to the next change.
-
-    A case's lines are cut into blocks of one landing time and a bounded span of line ids. Changes are found
-    inside each block, and only a short summary per block passes through the window of the whole case.
-    """
-    parsed = with_json_object(
-        lines, "docket", F.col("line"), "id: variant, date_terminated: string, nature_of_suit: string"
-    )
-    sightings = parsed.select(
+def _states_per_block(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """For each block of a case's lines, the ``states`` that it passes through, without immediate repeats."""
+    fields = "id: variant, date_terminated: string, nature_of_suit: string"
+    sightings = with_json_object(lines, "docket", F.col("line"), fields).select(
         json_integer(F.col("docket.id")).alias("case_id"),
         "landed_at",
         F.call_function("div", F.col("line_id"), F.lit(lines_per_block)).alias("band"),
         "line_id",
         F.struct("docket.date_terminated", "docket.nature_of_suit").alias("state"),
-    ).where(F.col("case_id").isNotNull())
-
-    block = ["case_id", "landed_at", "band"]
+    )
     seen = F.col("seen")
-    blocks = materialize(
-        sightings.groupBy(*block)
+    return (
+        sightings.where(F.col("case_id").isNotNull())
+        .groupBy(*_BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct("line_id", "state")))["state"].alias("seen"))
         .withColumn("states", F.filter(seen, lambda state, index: ~state.eqNullSafe(F.get(seen, index - 1))))
         .withColumns({"first": seen[0], "last": F.element_at(seen, -1), "n_states": F.size("states")})
         .drop("seen")
     )
 
+
+def _number_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks that bring new versions, each with the number of its last one and the time of the next change.
+
+    ``known`` is 1 if a block's first state only continues the last state of the block before, else 0.
+    """
     in_order = Window.partitionBy("case_id").orderBy("landed_at", "band")
-    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("int")
-    changing = (
-        blocks.select(*block, continues.alias("known"), (F.col("n_states") - continues).alias("n_new"))
-        .where("n_new > 0")
-        .withColumns(
-            {"last_version": F.sum("n_new").over(in_order), "next_change": F.lead("landed_at").over(in_order)}
+    known = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("int")
+    return (
+        blocks.withColumn("known", known)
+        .where("n_states > known")
+        .select(
+            *_BLOCK,
+            "known",
+            F.sum(F.col("n_states") - F.col("known")).over(in_order).alias("last_version"),
+            F.lead("landed_at").over(in_order).alias("next_change"),
         )
     )
-    still_to_come = F.col("known") + F.col("n_new") - 1 - F.col("pos")
+
+
+def version_history(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
+    """One row per change of a docket's closing date or subject, valid from its landing to the next change.
+
+    A case's lines are cut into blocks of one landing time and a bounded span of line ids. Changes are found
+    inside each block, and only a short summary per block passes through the window of the whole case.
+    """
+    blocks = materialize(_states_per_block(lines, lines_per_block))
+    later_in_block = F.col("n_states") - 1 - F.col("place")
     return (
-        blocks.join(changing, block)
-        .select(*changing.columns, F.posexplode("states").alias("pos", "state"))
-        .where("pos >= known")
+        blocks.join(_number_blocks(blocks), _BLOCK)
+        .select("*", F.posexplode("states").alias("place", "state"))
+        .where("place >= known")
         .select(
             "case_id",
-            (F.col("last_version") - still_to_come).cast("int").alias("version_no"),
+            (F.col("last_version") - later_in_block).cast("int").alias("version_no"),
             "state.*",
             F.col("landed_at").alias("valid_from"),
-            F.when(still_to_come > 0, F.col("landed_at")).otherwise(F.col("next_change")).alias("valid_to"),
+            F.when(later_in_block > 0, F.col("landed_at")).otherwise(F.col("next_change")).alias("valid_to"),
         )
     )
 

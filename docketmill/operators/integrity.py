@@ -77,24 +77,42 @@ def constraint_violations(
     return reduce(DataFrame.unionByName, findings)
 
 
+def _suspect_keys(rows: DataFrame, key: str, cases: DataFrame) -> DataFrame:
+    """``(key, is_orphan)`` for each key that is repeated or points to a case that is not stored."""
+    repeated = _repeated_keys(rows, key).select(key, F.lit(False).alias("is_orphan"))
+    orphaned = _orphans(rows, key, cases).withColumn("is_orphan", F.lit(True))
+    return repeated.union(orphaned).groupBy(key).agg(F.bool_or("is_orphan").alias("is_orphan"))
+
+
+def _with_verdict(suspect_rows: DataFrame, key: str) -> DataFrame:
+    """Replace ``is_orphan`` by a ``reason``, which is null where a key's rows are merely copies of a sound one."""
+    reason = F.when(F.count("*") > 1, CONFLICT).when(F.bool_or("is_orphan"), UNKNOWN_CASE)
+    verdicts = suspect_rows.distinct().groupBy(key).agg(reason.alias("reason"))
+    return join_lookup(suspect_rows, verdicts, key).drop("is_orphan")
+
+
+def _altered(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The rows whose key is stored with other values."""
+    values = F.struct(*rows.columns)
+    known = stored.join(rows, key, "left_semi").select(key, values.alias("stored"))
+    return rows.join(known, key).where(values != F.col("stored")).drop("stored")
+
+
 def check_delivery(rows: DataFrame, key: str, stored: DataFrame, cases: DataFrame) -> Delivery:
     """Sort delivered rows into those to add to ``stored`` and those that would break one of its keys.
 
     Equal rows count once. Rows that share a key but differ conflict, as nothing says which is newer. Suspect keys
     are found from the two key columns alone, so that only their rows are ever compared in full.
     """
-    repeated = _repeated_keys(rows, key).select(key, F.lit(False).alias("is_orphan"))
-    flags = repeated.union(_orphans(rows, key, cases).select(key, F.lit(True)))
-    suspects = materialize(flags.groupBy(key).agg(F.bool_or("is_orphan").alias("is_orphan")))
-    doubtful = materialize(join_lookup(rows, suspects, key))
-    reason = F.when(F.count("*") > 1, CONFLICT).when(F.bool_or("is_orphan"), UNKNOWN_CASE)
-    judged = join_lookup(doubtful, doubtful.distinct().groupBy(key).agg(reason.alias("reason")), key).drop("is_orphan")
-    clean = join_lookup(rows.where(F.col(key).isNotNull()), suspects, key, "left_anti")
-    keyless = rows.where(F.col(key).isNull()).withColumn("reason", F.lit(f"null_{key}"))
-    sound = clean.unionByName(judged.where("reason IS NULL").drop("reason").distinct())
-    known = stored.join(sound, key, "left_semi").select(key, F.struct(*rows.columns).alias("stored"))
-    altered = sound.join(known, key).where(F.struct(*rows.columns) != F.col("stored")).select(*rows.columns)
-    refused = [keyless, judged.where("reason IS NOT NULL"), altered.withColumn("reason", F.lit(DIFFERS_FROM_STORED))]
+    suspects = materialize(_suspect_keys(rows, key, cases))
+    judged = _with_verdict(materialize(join_lookup(rows, suspects, key)), key)
+    cleared = judged.where("reason IS NULL").drop("reason").distinct()
+    sound = join_lookup(rows.where(F.col(key).isNotNull()), suspects, key, "left_anti").unionByName(cleared)
+    refused = [
+        rows.where(F.col(key).isNull()).withColumn("reason", F.lit(f"null_{key}")),
+        judged.where("reason IS NOT NULL"),
+        _altered(sound, key, stored).withColumn("reason", F.lit(DIFFERS_FROM_STORED)),
+    ]
     return Delivery(not_in(sound, stored, key), reduce(DataFrame.unionByName, refused))
 
 
