@@ -34,9 +34,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
+def count_matches(spark: SparkSession, pattern: str) -> int:
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or [])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -2,12 +2,13 @@
 
 1. Spelling. Letter case, accents, punctuation, spacing and "et al." never tell two parties apart.
 2. Typos. A spelling one edit away from a commoner one is read as that one, unless it recurs too often for a slip.
-3. Initials. A person named without a middle initial takes it if the name is only ever seen with one.
-   Different initials are different people.
+3. Initials. A person named without a middle initial takes the one that the name has elsewhere in the same court,
+   if it has only one there. Different initials are different people.
 4. Namesakes. A rare personal name is one person everywhere. A name whose parts are so common that a stranger
    could well bear it is one person per court. Firms and offices are the same everywhere.
 
-All four steps work on distinct names, so a litigant of millions of cases costs no more than any other.
+Names are compared once each, however often they occur, so a litigant of millions of cases costs no more than
+any other.
 """
 
 from __future__ import annotations
@@ -71,34 +72,55 @@ def _corrections(forms: DataFrame, typo_share: float) -> DataFrame:
     )
 
 
-def _describe_names(forms: DataFrame, namesake_odds: float) -> DataFrame:
-    """Per ``full_name``: its usual type, its only initial if it has just one, and whether it is a common name."""
+def _usual_types(forms: DataFrame) -> DataFrame:
+    """Each ``full_name`` with its commonest ``party_type``, and whether it is ever written ``without_initial``."""
     stated_type = F.nullif(F.col("stated_type"), F.lit(""))
-    per_type = forms.groupBy("full_name", stated_type.alias("stated_type")).agg(
+    per_type = forms.groupBy("full_name", stated_type.alias("party_type")).agg(
         F.sum(F.when(stated_type.isNotNull(), F.col("uses"))).alias("uses"),
-        F.min("initial").alias("least"),
-        F.max("initial").alias("greatest"),
+        F.bool_or(F.col("initial").isNull()).alias("without_initial"),
     )
-    names = materialize(
-        per_type.groupBy("full_name").agg(
-            F.max(F.struct("uses", "stated_type"))["stated_type"].alias("party_type"),
-            F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("only_initial"),
-        )
+    return per_type.groupBy("full_name").agg(
+        F.max(F.struct("uses", "party_type"))["party_type"].alias("party_type"),
+        F.bool_or("without_initial").alias("without_initial"),
     )
-    people = names.where((F.col("party_type") == "person") & F.col("full_name").isNotNull()).select(
+
+
+def _common_names(names: DataFrame, namesake_odds: float) -> DataFrame:
+    """The personal names that strangers would bear too if given and family names combined at random."""
+    people = names.where(F.col("party_type") == "person").select(
         "full_name",
         F.substring_index("full_name", " ", 1).alias("given"),
         F.substring_index("full_name", " ", -1).alias("family"),
     )
-    population = people.agg(F.count("*")).scalar()
     counted = people
     for part in ("given", "family"):
         bearers = people.groupBy(part).agg((F.count("*") - 1.0).alias(f"others_{part}"))
         counted = join_lookup(counted, bearers, part, like=people)
-    # How many other people would bear this name if given and family names combined at random.
-    strangers = F.col("others_given") * F.col("others_family") / population
-    common = counted.where(strangers >= namesake_odds).select("full_name", F.lit(True).alias("is_common"))
-    return materialize(names.join(common, "full_name", "left"))
+    strangers = F.col("others_given") * F.col("others_family") / people.agg(F.count("*")).scalar()
+    return counted.where(strangers >= namesake_odds).select("full_name", F.lit(True).alias("is_common"))
+
+
+def _resolve_forms(forms: DataFrame, typo_share: float, namesake_odds: float) -> DataFrame:
+    """Each non-blank written form with its corrected ``full_name`` and what is known about that name."""
+    corrected = (
+        forms.where(F.col("spelling").isNotNull())
+        .join(materialize(_corrections(forms, typo_share)), "spelling", "left")
+        .withColumn("full_name", F.coalesce("corrected", "spelling"))
+        .withColumn("typo_corrected", F.col("corrected").isNotNull())
+    )
+    names = materialize(_usual_types(corrected))
+    described = names.join(_common_names(names, namesake_odds), "full_name", "left")
+    return corrected.drop("spelling", "corrected", "uses").join(described, "full_name")
+
+
+def _local_initials(mentions: DataFrame, forms: DataFrame) -> DataFrame:
+    """``(full_name, court_slug, local_initial)`` where a court knows a name with exactly one initial."""
+    initialled = forms.where(F.col("without_initial") & F.col("initial").isNotNull())
+    return (
+        join_lookup(mentions, initialled, _WRITTEN_FORM)
+        .groupBy("full_name", "court_slug")
+        .agg(F.when(F.min("initial") == F.max("initial"), F.min("initial")).alias("local_initial"))
+    )
 
 
 def resolve_litigants(
@@ -113,21 +135,14 @@ def resolve_litigants(
     strangers are expected to bear it.
     """
     mentions = materialize(_mentions(parties, cases))
-    forms = materialize(_written_forms(mentions))
-    corrections = materialize(_corrections(forms, typo_share))
-    forms = forms.join(corrections, "spelling", "left").withColumn("full_name", F.coalesce("corrected", "spelling"))
-    name, initial = F.col("full_name"), F.coalesce("initial", "only_initial")
+    forms = materialize(_resolve_forms(materialize(_written_forms(mentions)), typo_share, namesake_odds))
+    named = join_lookup(mentions, forms, _WRITTEN_FORM, "left")
+    name, initial = F.col("full_name"), F.coalesce("initial", "local_initial")
     with_initial = F.overlay(name, F.concat(F.lit(" "), initial), F.nullif(F.instr(name, " "), F.lit(0)), F.lit(0))
-    resolved = forms.join(_describe_names(forms, namesake_odds), "full_name").select(
-        *_WRITTEN_FORM,
-        F.coalesce(with_initial, name).alias("litigant"),
-        "party_type",
-        "is_common",
-        F.col("corrected").isNotNull().alias("typo_corrected"),
-    )
     identity = F.md5(F.concat_ws("@", "litigant", "home_court"))
     return (
-        join_lookup(mentions, resolved, _WRITTEN_FORM, "left")
+        join_lookup(named, materialize(_local_initials(mentions, forms)), ["full_name", "court_slug"], "left")
+        .withColumn("litigant", F.coalesce(with_initial, name))
         .withColumn("home_court", F.when(F.col("is_common"), F.col("court_slug")))
         .select(
             "party_id",

@@ -29,10 +29,17 @@ def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
 
 
-def _orphans(rows: DataFrame, key: str, cases: DataFrame) -> DataFrame:
-    """The key of each row that points to a case that is not stored. A null ``case_id`` is legal."""
-    links = rows.where(F.col("case_id").isNotNull()).select(key, F.col("case_id").alias("parent"))
-    return join_lookup(links, cases.select(F.col("case_id").alias("parent")), "parent", "left_anti").select(key)
+def unknown_cases(cases: DataFrame, *children: DataFrame) -> DataFrame:
+    """Each ``case_id`` that a row of ``children`` points to although it is not stored. A null one is legal.
+
+    The ids are made distinct before they meet the cases, so a mass action counts as one row.
+    """
+    named = reduce(DataFrame.union, (rows.select("case_id") for rows in children))
+    return materialize(named.dropna().distinct().join(cases, "case_id", "left_anti"))
+
+
+def _orphans(rows: DataFrame, key: str, unknown: DataFrame) -> DataFrame:
+    return join_lookup(rows.select(*dict.fromkeys([key, "case_id"])), unknown, "case_id", "left_semi").select(key)
 
 
 def _findings(rows: DataFrame, table: str, rule: Column, key: str, n_rows: Column) -> DataFrame:
@@ -56,23 +63,25 @@ def key_violations(rows: DataFrame, table: str, key: str) -> DataFrame:
     return _findings(_repeated_keys(rows, key), table, F.lit("repeated_key"), key, F.col("count"))
 
 
-def case_violations(rows: DataFrame, table: str, key: str, cases: DataFrame) -> DataFrame:
-    """One finding per key with rows that point to a case that is not stored."""
-    return _findings(_orphans(rows, key, cases).groupBy(key).count(), table, F.lit(UNKNOWN_CASE), key, F.col("count"))
+def case_violations(rows: DataFrame, table: str, key: str, unknown: DataFrame) -> DataFrame:
+    """One finding per key with rows that point to one of the ``unknown`` cases."""
+    orphaned = _orphans(rows, key, unknown).groupBy(key).count()
+    return _findings(orphaned, table, F.lit(UNKNOWN_CASE), key, F.col("count"))
 
 
 def constraint_violations(
     tidy: DataFrame, filings: DataFrame, parties: DataFrame, outcomes: DataFrame, cases: DataFrame
 ) -> DataFrame:
     """``(table_name, rule, key_value, n_rows)`` for everything in a delivery that the store would refuse."""
+    unknown = unknown_cases(cases, filings, parties, outcomes)
     findings = [
         null_violations(tidy, "tidy_dockets", "row_id", ["case_id", "url", "court_slug"]),
         key_violations(tidy, "tidy_dockets", "case_id"),
         key_violations(filings, "filings", "filing_id"),
         key_violations(parties, "parties", "party_id"),
-        case_violations(filings, "filings", "filing_id", cases),
-        case_violations(parties, "parties", "party_id", cases),
-        case_violations(outcomes, "outcomes", "case_id", cases),
+        case_violations(filings, "filings", "filing_id", unknown),
+        case_violations(parties, "parties", "party_id", unknown),
+        case_violations(outcomes, "outcomes", "case_id", unknown),
     ]
     return reduce(DataFrame.unionByName, findings)
 
@@ -80,7 +89,7 @@ def constraint_violations(
 def _suspect_keys(rows: DataFrame, key: str, cases: DataFrame) -> DataFrame:
     """``(key, is_orphan)`` for each key that is repeated or points to a case that is not stored."""
     repeated = _repeated_keys(rows, key).select(key, F.lit(False).alias("is_orphan"))
-    orphaned = _orphans(rows, key, cases).withColumn("is_orphan", F.lit(True))
+    orphaned = _orphans(rows, key, unknown_cases(cases, rows)).withColumn("is_orphan", F.lit(True))
     return repeated.union(orphaned).groupBy(key).agg(F.bool_or("is_orphan").alias("is_orphan"))
 
 

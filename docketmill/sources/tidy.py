@@ -1,13 +1,14 @@
 """The tidy layer: normalised dockets in Parquet, waiting to be loaded.
 
-A tidy folder may hold the table that the transform job writes, and ``dockets_*.parquet`` files or folders
-staged by any other tool. Rows that carry a ``file_name`` and ``row_id`` keep them. Others take the name of
-the file they are in and their place in it.
+A tidy folder may hold the table that the transform job writes, and ``dockets_*.parquet`` files, or folders
+with a ``_SUCCESS`` marker, staged by any other tool. Rows that carry a ``file_name`` and ``row_id`` keep them.
+Others take the name of the file they are in and their place in it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from posixpath import dirname
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from docketmill import filesystem
 from docketmill.frames import conform
-from docketmill.schemas import ORIGIN, TIDY_DOCKET
+from docketmill.schemas import ORIGIN, TIDY_DOCKET, ddl
 from docketmill.sources.lines import part_number
 from docketmill.sources.versioned import Layout, Table
 
@@ -40,7 +41,7 @@ def write_tidy(dockets: DataFrame, tidy_dir: str) -> DataFrame:
 
 def read_tidy(spark: SparkSession, tidy_dir: str) -> DataFrame:
     """All tidy dockets of a folder, with their origin."""
-    batches = [_read_staged(spark, schema, paths) for schema, paths in _staged_by_schema(spark, tidy_dir)]
+    batches = [_read_staged(spark, schema, paths) for schema, paths in _staged_by_schema(spark, tidy_dir) if paths]
     return reduce(DataFrame.unionByName, batches, Table(spark, tidy_dir, _LAYOUT).read())
 
 
@@ -65,14 +66,20 @@ def _read_staged(spark: SparkSession, schema: str, paths: list[str]) -> DataFram
 
 
 def _staged_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, list[str]]]:
-    """Group the staged paths by the schema to read them with, leaving out files without a ``case_id``.
+    """The staged paths, grouped by the schema to read them with. A folder has the declared types."""
+    pattern = f"{tidy_dir}/{STAGED_FILES}"
+    folders = [dirname(marker) for marker in filesystem.glob(spark, f"{pattern}/_SUCCESS")]
+    has_files = filesystem.count_matches(spark, pattern) > len(folders)
+    return [(ddl(_STAGED_COLUMNS), folders), *(_files_by_schema(spark, tidy_dir) if has_files else [])]
+
+
+def _files_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, list[str]]]:
+    """Group the single files by their own schemas, leaving out those without a ``case_id``.
 
     Dataframe libraries infer types file by file: a column of nulls has no type, ids turn into doubles once
     one is missing, and an empty pull has no columns at all. Spark cannot read such files with one schema.
     Tasks read the footers; only the paths come back, which Spark needs in any case to plan the scan.
     """
-    if not filesystem.has_match(spark, f"{tidy_dir}/{STAGED_FILES}"):
-        return []
     known = list(_STAGED_COLUMNS)
 
     @F.udf("string", useArrow=True)
@@ -84,8 +91,7 @@ def _staged_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, lis
             return None
         return ", ".join(f"{name} {from_arrow_type(kinds[name]).simpleString()}" for name in typed)
 
-    listing = spark.read.format("binaryFile").load(tidy_dir, recursiveFileLookup=True)
-    files = listing.where(F.col("path").rlike(_STAGED_NAME) & (F.col("length") > 0))
-    footers = files.select(schema_in_footer(filesystem.source_address()).alias("schema"), "path")
+    listing = spark.read.format("binaryFile").load(tidy_dir, pathGlobFilter=STAGED_FILES, recursiveFileLookup=True)
+    footers = listing.where("length > 0").select(schema_in_footer(filesystem.source_address()).alias("schema"), "path")
     groups = footers.groupBy("schema").agg(F.collect_list("path"))
     return [(schema, paths) for schema, paths in groups.collect() if schema]

@@ -19,12 +19,16 @@ def test_files_with_inferred_types_and_either_code_column_are_read(spark, tidy):
     stage(tidy / "other.parquet", case_id=[9])
     pd.DataFrame().to_parquet(tidy / "dockets_no_columns.parquet")
     (tidy / "dockets_no_bytes.parquet").touch()
+    for name in ("dockets_folder.parquet", "dockets_unfinished.parquet"):
+        spark.range(3, 4).toDF("case_id").write.parquet(str(tidy / name))
+    (tidy / "dockets_unfinished.parquet/_SUCCESS").unlink()
     assert_rows(
         read_tidy(spark, str(tidy)),
         "file_name row_id case_id nature_of_suit_numeric closing_date",
         ("dockets_a.parquet", 0, 1, 440, None),
         ("dockets_b.parquet", 0, 2, 110, "2015-01-01"),
         ("dockets_b.parquet", 1, None, None, None),
+        ("dockets_folder.parquet", 0, 3, None, None),
     )
 
 

@@ -68,9 +68,12 @@ def test_identities_survive_typos_and_initials_but_keep_namesakes_apart():
         [(1, "Weavers Local 47")],
         [(1, "Bank of Velmora")] * 30,
         [(2, "Bank of Jelmora")] * 4,
-        [(1, "Ysolde Q. Varnhagen"), (2, "Ysolde Varnhagen")],
+        [(1, "Ysolde Q. Varnhagen"), (3, "Ysolde Varnhagen"), (2, "Ysolde Q Varnhagen")],
+        [(1, "Tamsin R. Quillfeather")],
+        [(2, "Tamsin Quillfeather")],
         [(1, "Piet A. Okonedo")],
         [(1, "Piet B. Okonedo")],
+        [(1, "Piet Okonedo")],
         [(1, "Ann Lee"), (3, "ann lee")],
         [(2, "Ann Lee")],
         *([(1, name)] for name in ("Ann Roe", "Ann Poe", "Bo Lee", "Cy Lee")),
