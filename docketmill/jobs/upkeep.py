@@ -91,7 +91,8 @@ def delete_cases(store: Store, chosen: CaseSlice) -> DataFrame:
 
 
 def compact(store: Store) -> list[str]:
-    """Rewrite each core table as one version, and return the folders that are no longer needed."""
-    for table in store.core_tables():
+    """Rewrite each core table and its quarantine as one version; return the folders that are no longer needed."""
+    tables = [table for table in (*store.core_tables(), *map(store.quarantine, CORE_TABLES)) if table.versions()]
+    for table in tables:
         table.compact()
-    return [folder for table in store.core_tables() for folder in table.superseded()]
+    return [folder for table in (*tables, store.courts, store.judge_win_rates) for folder in table.superseded()]

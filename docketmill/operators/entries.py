@@ -51,24 +51,28 @@ def docket_activity(cases: DataFrame, filings: DataFrame, dormant_before: date)
     )
 
 
-def entry_transitions(filings: DataFrame, entries_per_block: int = _ENTRIES_PER_BLOCK) -> DataFrame:
-    """How often one category of entry follows another within a case, and after how many days."""
+def _with_previous_entry(filings: DataFrame, entries_per_block: int) -> DataFrame:
+    """Each distinct dated entry with the category and date of the ``previous`` one in its case."""
     category = F.coalesce(F.lower("category"), F.lit("unknown")).alias("category")
-    entries = (
-        filings.where(F.col("case_id").isNotNull() & F.col("entry_date").isNotNull())
-        .select("case_id", "entry_date", "seq_no", "filing_id", category)
-        .distinct()
-    )
-    # A day's numbered entries are cut by number, and the unnumbered ones that follow them by id.
+    dated = filings.where(F.col("case_id").isNotNull() & F.col("entry_date").isNotNull())
+    entries = dated.select("case_id", "entry_date", "seq_no", "filing_id", category)
+    order, carried = ["entry_date", F.asc_nulls_last("seq_no"), "filing_id", "category"], ["category", "entry_date"]
+    is_mass_action = hot_keys(filings, ["case_id"])
+
+    # For an ordinary case, one shuffle serves both the distinct and the window.
+    ordinary = entries.where(~is_mass_action).repartition("case_id").distinct()
+    previous = F.lag(F.struct(*carried)).over(Window.partitionBy("case_id").orderBy(*order))
+
+    # A day's numbered entries are cut into blocks by number, and the unnumbered ones that follow them by id.
     place = F.floor(F.coalesce("seq_no", "filing_id") / entries_per_block)
-    steps = with_previous(
-        entries,
-        key="case_id",
-        is_hot=hot_keys(filings, ["case_id"]),
-        block=F.struct("entry_date", F.col("seq_no").isNull(), place),
-        order=["entry_date", F.asc_nulls_last("seq_no"), "filing_id", "category"],
-        columns=["category", "entry_date"],
-    )
+    block = F.struct("entry_date", F.col("seq_no").isNull(), place)
+    mass_actions = with_previous(entries.where(is_mass_action).distinct(), "case_id", block, order, carried)
+    return ordinary.withColumn("previous", previous).unionByName(mass_actions)
+
+
+def entry_transitions(filings: DataFrame, entries_per_block: int = _ENTRIES_PER_BLOCK) -> DataFrame:
+    """How often one category of entry follows another within a case, and after how many days."""
+    steps = _with_previous_entry(filings, entries_per_block)
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_category"))
     return (
         steps.where(F.col("previous").isNotNull())

@@ -59,20 +59,19 @@ def with_running_totals(
 
 
 def with_previous(
-    rows: DataFrame, key: str, is_hot: Column, block: Column, order: Sequence[str | Column], columns: Sequence[str]
+    rows: DataFrame, key: str, block: Column, order: Sequence[str | Column], columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``previous`` with ``columns`` of the key's preceding row; null for its first row.
 
-    A key that ``is_hot`` is cut into blocks, whose rows must be consecutive in ``order``. Neighbours are found
-    inside each block, and only a block's first and last row pass through the window of the whole key.
+    The rows of a ``block`` must be consecutive in ``order``. Neighbours are found inside each block, and only
+    a block's first and last row pass through the window of the whole key.
     """
     whole_key = Window.partitionBy(key).orderBy(*order)
     within_block = Window.partitionBy(key, block).orderBy(*order)
     previous = F.lag(F.struct(*columns))
-    marked = rows.where(is_hot).withColumns(
+    marked = rows.withColumns(
         {"previous": previous.over(within_block), "closes_block": F.lead(F.lit(False), 1, True).over(within_block)}
     )
     marked = marked.withColumn("opens_block", F.col("previous").isNull())
     ends = marked.where("opens_block OR closes_block").withColumn("previous", previous.over(whole_key))
-    hot = marked.where("NOT opens_block").union(ends.where("opens_block")).drop("opens_block", "closes_block")
-    return rows.where(~is_hot).withColumn("previous", previous.over(whole_key)).unionByName(hot)
+    return marked.where("NOT opens_block").union(ends.where("opens_block")).drop("opens_block", "closes_block")

@@ -86,14 +86,21 @@ def changed_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
     """The cases as ``versions`` would leave them, for those it changes; ``action`` is inserted or updated.
 
     A version replaces all that a docket tells about its case, nulls included, so a case can reopen. Other
-    stored columns are kept.
+    stored columns are kept, and a new case records the file that it came from.
     """
     fields = [name for name in DOCKET if name != "case_id"]
     stored = cases.withColumn("stored", F.struct(*fields)).drop(*fields)
+    is_new = F.col("stored").isNull()
     return (
-        versions.select(*DOCKET)
+        versions.select(*DOCKET, "file_name", F.col("pull_id").alias("new_pull_id"))
         .join(stored.join(versions, "case_id", "left_semi"), "case_id", "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*fields)))
-        .withColumn("action", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
-        .drop("stored")
+        .withColumns(
+            {
+                "source_file": F.when(is_new, F.col("file_name")).otherwise(F.col("source_file")),
+                "pull_id": F.when(is_new, F.col("new_pull_id")).otherwise(F.col("pull_id")),
+                "action": F.when(is_new, "inserted").otherwise("updated"),
+            }
+        )
+        .drop("stored", "file_name", "new_pull_id")
     )

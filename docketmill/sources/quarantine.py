@@ -19,14 +19,11 @@ def raise_if_refused(rows: DataFrame) -> None:
         raise ValueError(f"{refused.file_name} holds a record that cannot be loaded: {refused.reason}")
 
 
-class Quarantine:
+class Quarantine(Table):
     """Holds ``(file_name, reason, record, copies)``, where ``record`` is the refused row as JSON."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _LAYOUT)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        super().__init__(spark, path, _LAYOUT)
 
     def records(self, reason: str, schema: Schema) -> DataFrame:
         """The rows that were refused for ``reason``, with their columns again."""
@@ -41,4 +38,4 @@ class Quarantine:
         counted = refused.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
         known = self.read()
         same = [counted[name].eqNullSafe(known[name]) for name in _IDENTITY]
-        self._table.append(counted.join(known, same, "left_anti"))
+        self.append(counted.join(known, same, "left_anti"))

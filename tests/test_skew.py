@@ -65,7 +65,7 @@ def test_running_totals_in_blocks_equal_one_window(rows):
 
 def test_previous_row_in_blocks_equals_one_window(rows):
     rows = rows.dropna()
-    blocked = keyed.with_previous(rows, "key", F.col("key") < 50, F.floor(F.col("id") / 100), ["id"], ["id"])
+    blocked = keyed.with_previous(rows, "key", F.floor(F.col("id") / 100), ["id"], ["id"])
     plain = rows.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
     assert_rows(blocked, "id previous.id", *listed(plain))
 

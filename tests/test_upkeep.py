@@ -39,7 +39,7 @@ def test_an_upsert_reopens_and_moves_cases_and_keeps_their_other_columns(store):
         ORIGIN | TIDY_DOCKET,
         "row_id case_id filing_date",
         (1, 1, "2014-01-01"), (2, 1, "2015-01-01"), (3, 1, "bad"), (4, 2, None), (5, 3, None),
-    ).fillna({"url": "/docket/", "court_slug": "dcd"})
+    ).fillna({"url": "/docket/", "court_slug": "dcd", "file_name": "dockets_a.parquet"})
     with stopped_before_commit("store/cases"):
         upkeep.upsert_cases(staged, store)
     assert_rows(
@@ -48,6 +48,7 @@ def test_an_upsert_reopens_and_moves_cases_and_keeps_their_other_columns(store):
         (1, "2015-01-01", None, 7, "updated"), (2, None, None, 8, "unchanged"), (3, None, None, None, "inserted"),
     )
     assert_rows(upkeep.upsert_cases(staged, store), "action", *["unchanged"] * 3)
+    assert_rows(store.cases.read(), "case_id source_file", (1, None), (2, None), (3, "dockets_a.parquet"))
     assert_rows(store.quarantine("cases").read(), "reason", "bad_filing_date")
 
 
