@@ -83,14 +83,17 @@ def write_lines(path: Path, *lines: dict | str, landed: int | None = None) -> No
 @contextmanager
 def settings(values: dict[str, str]) -> Iterator[None]:
     conf = SparkSession.active().conf
-    before = {name: conf.get(name) for name in values}
+    before = {name: conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            conf.set(name, value)
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
 
 
 @contextmanager

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from docketmill.cli import main
+from docketmill.plans.fetching import API_ROOT
+from docketmill.schemas import DOCKET_PAGES
+from docketmill.sources.database import URL_SETTING, CaseDatabase
 from docketmill.sources.versioned import read_published
-from tests.datasets import feature
-from tests.helpers import assert_rows, docket, outcomes, write_lines
+from tests.datasets import feature, first_page
+from tests.helpers import assert_rows, docket, frame, outcomes, settings, write_lines
 
 
 @pytest.fixture
@@ -38,11 +43,41 @@ def test_from_raw_files_to_the_dashboard(spark, run, tmp_path):
     assert_rows(read_published(spark, str(tmp_path / "panels/map")), "court_slug filings", ("nysd", 1))
 
 
+def test_from_recorded_responses_to_the_database(spark, run, tmp_path, store):
+    week = ("2020-01-06", "2020-01-13")
+    body = json.dumps({"results": [docket(1), docket(1, date_terminated="2020-01-10")]})
+    columns = "response_id pull_id court start_date end_date url http_status body"
+    responses = frame(DOCKET_PAGES, columns, (1, 1, "dcd", *week, first_page("dcd", week[0], "2020-01-12"), 200, body))
+    responses.write.parquet(str(tmp_path / "recorded"))
+    write_lines(tmp_path / "slugs.txt", "dcd")
+    write_lines(tmp_path / "courts.csv", "slug,district,state", "DCD,Columbia,DC")
+    database = CaseDatabase.embedded(spark)
+
+    replay = f"--api-root {API_ROOT} --recorded @recorded --raw @raw"
+    run(f"fetch {replay} --court-list @slugs.txt --start {week[0]} --before {week[1]}")
+    run(f"weekly --raw @raw --store @store --run-date {week[1]}")
+    write_lines(tmp_path / "raw/dockets_late.jsonl", docket(2))
+    run("follow --raw @raw --store @store")
+    assert_rows(store.cases.read(), "case_id closing_date", (1, None), (2, None))
+
+    run("transform --raw @raw --tidy @tidy --strict")
+    run("upsert --tidy @tidy --store @store")
+    run("load-courts --source @courts.csv --store @store")
+    with settings({URL_SETTING: database.url}):
+        run("publish --store @store")
+    assert_rows(database.read(), "case_id closing_date", (1, "2020-01-10"), (2, None))
+    assert_rows(store.courts.read(), "*", ("dcd", "Columbia", "DC"))
+
+
 def test_from_a_dataset_to_scores(spark, run, tmp_path, data_root):
     run("adopt --store @store --data", str(data_root / "sf0.001"))
-    run("train --store @store --models @models --kinds logistic")
+    run("features --store @store --test-from 2018-01-01 --out @features")
+    run("train --store @store --models @models --test-from 2018-01-01 --kinds logistic")
+    run("evaluate --store @store --models @models --test-from 2018-01-01 --kinds logistic --out @evaluation")
     run("score --store @store --models @models --out @scores")
     run("query --name volumes.court_ranking --out @ranking --data", str(data_root / "sf0.001"))
+    held_out = read_published(spark, str(tmp_path / "features")).where("split = 'test' AND label IS NOT NULL")
+    assert_rows(read_published(spark, str(tmp_path / "evaluation/metrics")), "test_cases", held_out.count())
     assert read_published(spark, str(tmp_path / "scores")).where("p_win BETWEEN 0 AND 1").count() > 0
     assert read_published(spark, str(tmp_path / "ranking")).where("is_top").count() == 5
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketmill import CaseSlice
 from docketmill.sources.database import URL_SETTING, CaseDatabase
-from tests.helpers import assert_rows, cases, day, listed, physical_plan
+from tests.helpers import assert_rows, cases, day, listed, physical_plan, settings
 
 
 @pytest.fixture
@@ -41,8 +41,5 @@ def test_clustered_ids_are_still_read_in_even_parts(database):
 
 
 def test_the_address_is_a_setting(spark, database):
-    spark.conf.set(URL_SETTING, database.url)
-    try:
+    with settings({URL_SETTING: database.url}):
         assert CaseDatabase.from_settings(spark) == database
-    finally:
-        spark.conf.unset(URL_SETTING)
