@@ -18,7 +18,7 @@ latency         yes    yes            yes           yes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
@@ -26,6 +26,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketmill.frames import conform
 from docketmill.functions.dates import check_period
 from docketmill.operators import geography, kpis, latency, rankings, series, subjects
 from docketmill.operators.slicing import CaseSlice
@@ -37,6 +38,7 @@ ALL = "All"
 TOP_FIVE = "Top 5"
 
 _SERIES_PANELS = ("series", "court_series", "nos_series")
+_FIGURES = {"panel": "string", "item": "string", "bucket": "date", "value": "double"}
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,12 @@ class Lookups:
     nos_codes: DataFrame
 
 
-def _choose(values: Sequence, top_five: Callable[[], list] = list) -> Sequence:
-    if ALL in values:
-        return ()
-    return top_five() if TOP_FIVE in values else values
+def _wants_top_five(values: Sequence) -> bool:
+    return TOP_FIVE in values and ALL not in values
+
+
+def _listed(values: Sequence) -> Sequence:
+    return () if ALL in values or TOP_FIVE in values else values
 
 
 def resolve(cases: DataFrame, selectors: Selectors) -> tuple[CaseSlice, CaseSlice]:
@@ -82,9 +86,12 @@ def resolve(cases: DataFrame, selectors: Selectors) -> tuple[CaseSlice, CaseSlic
     """
     start, end = selectors.start, selectors.end
     first, last = (start, end) if start and end else rankings.filing_date_bounds(cases)
-    broad = CaseSlice(start or first, end or last, _choose(selectors.courts))
-    broad = replace(broad, codes=_choose(selectors.codes, partial(rankings.top_codes, cases, broad)))
-    return broad, replace(broad, courts=_choose(selectors.courts, partial(rankings.top_courts, cases, broad)))
+    broad = CaseSlice(start or first, end or last, _listed(selectors.courts), _listed(selectors.codes))
+    if _wants_top_five(selectors.codes):
+        broad = broad.narrowed_to(codes=rankings.top_codes(cases, broad))
+    if _wants_top_five(selectors.courts):
+        return broad, broad.narrowed_to(courts=rankings.top_courts(cases, broad))
+    return broad, broad
 
 
 def _latency_panel(cases: DataFrame, chosen: CaseSlice, selectors: Selectors) -> DataFrame:
@@ -123,9 +130,7 @@ def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, ou
             "latency": lambda: _latency_panel(cases, chosen, selectors),
         }
         if selectors.courts and ALL not in selectors.courts:
-            panels["court_series"] = lambda: series.filings_by_court(tallies, chosen, selectors.period).where(
-                F.lit(bool(chosen.courts))
-            )
+            panels["court_series"] = lambda: series.filings_by_court(tallies, chosen, selectors.period)
         else:
             panels["series"] = lambda: series.filings_over_time(tallies, chosen, selectors.period)
         if broad.codes:
@@ -142,26 +147,19 @@ def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, ou
 
 def main_figures(panels: dict[str, DataFrame], kpi_items: Sequence[str]) -> DataFrame:
     """The main figure of every panel in one long table of ``(panel, item, bucket, value)``."""
-
-    def figures(name: str, item: Column, value: str) -> DataFrame:
-        rows = panels[name]
-        if name == "kpi":
-            rows = rows.unpivot([], [F.col(item).cast("double") for item in kpi_items], "item", "value")
-        return rows.where(item.isNotNull()).select(
-            F.lit(name).alias("panel"),
-            item.cast("string").alias("item"),
-            F.col("bucket") if "bucket" in rows.columns else F.lit(None).cast("date").alias("bucket"),
-            F.col(value).cast("double").alias("value"),
-        )
-
-    shown = {
-        "kpi": (F.col("item"), "value"),
-        "map": (F.col("court_slug"), "filings"),
-        "series": (F.lit("all"), "filings"),
-        "court_series": (F.col("court_slug"), "filings"),
-        "nos_series": (F.col("nos"), "filings"),
-        "treemap": (F.col("nos"), "cnt"),
-        "latency": (F.col("group_key"), "mean_days"),
+    kpi = panels["kpi"].unpivot([], [F.col(item).cast("double") for item in kpi_items], "item", "value")
+    item_and_value = {
+        "kpi": ("item", "value"),
+        "map": ("court_slug", "filings"),
+        "series": ("'all'", "filings"),
+        "court_series": ("court_slug", "filings"),
+        "nos_series": ("nos", "filings"),
+        "treemap": ("nos", "cnt"),
+        "latency": ("group_key", "mean_days"),
     }
-    # A court is drawn once per shape of its district, but has one figure.
-    return reduce(DataFrame.unionByName, (figures(name, *shown[name]) for name in panels)).distinct()
+    figures = []
+    for name, rows in (panels | {"kpi": kpi}).items():
+        item, value = map(F.expr, item_and_value[name])
+        figures.append(conform(rows.withColumns({"panel": F.lit(name), "item": item, "value": value}), _FIGURES))
+    # Chapters have no item, and a court is drawn once per shape of its district but has one figure.
+    return reduce(DataFrame.union, figures).dropna(subset="item").distinct()

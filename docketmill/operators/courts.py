@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.strict_json import with_json_object
+from docketmill.operators.pagination import unnest_results
 from docketmill.schemas import COURTS, POSITION
 
 # The listing's entry for the district courts as a whole. It has no dockets of its own.
@@ -14,8 +15,7 @@ UMBRELLA_COURT = "usdistct"
 
 def active_courts(court_pages: DataFrame) -> DataFrame:
     """The distinct ``court_slug`` of every court that some page's ``body`` lists without an end date."""
-    pages = with_json_object(court_pages, "page", F.col("body"), "results: array<string>")
-    listed = pages.select(F.explode("page.results").alias("entry"))
+    listed = unnest_results(court_pages.select("body"), "entry")
     court = F.col("court")
     return (
         with_json_object(listed, "court", F.col("entry"), "id: variant, end_date: string")

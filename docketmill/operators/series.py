@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +72,7 @@ def filings_by_court(cases: DataFrame, chosen: CaseSlice = ALL_CASES, period: st
     """
     check_period(period)
     first, last = (chosen.start, chosen.end) if chosen.start and chosen.end else filing_date_bounds(cases)
-    if chosen.courts:
+    if chosen.courts or chosen.matches_nothing:
         courts = literal_rows(cases.sparkSession, zip(chosen.courts), {"court_slug": "string"})
     else:
         courts = chosen.dates_only().dated(cases).select("court_slug").distinct()
@@ -89,8 +88,5 @@ def filings_by_top_courts(
     check_period(period)
     busiest = top_courts(cases, chosen, top)
     rank = F.array_position(F.lit(busiest).cast("array<string>"), F.col("court_slug")).cast("int")
-    return (
-        filings_by_court(cases, replace(chosen, courts=busiest), period)
-        .where(F.lit(bool(busiest)))
-        .select("bucket", "court_slug", rank.alias("court_rank"), "filings")
-    )
+    filled = filings_by_court(cases, chosen.narrowed_to(courts=busiest), period)
+    return filled.select("bucket", "court_slug", rank.alias("court_rank"), "filings")

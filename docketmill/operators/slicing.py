@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -23,6 +23,7 @@ class CaseSlice:
     end: date | None = None
     courts: Sequence[str] | None = ()
     codes: Sequence[int] | None = ()
+    matches_nothing: bool = False
 
     def __post_init__(self) -> None:
         if isinstance(self.courts, str):
@@ -40,7 +41,7 @@ class CaseSlice:
             tests.append(F.col("court_slug").isin(*self.courts))
         if self.codes:
             tests.append(F.col("nature_of_suit_numeric").isin(*self.codes))
-        return reduce(operator.and_, tests, F.lit(True))
+        return reduce(operator.and_, tests, F.lit(not self.matches_nothing))
 
     def apply(self, cases: DataFrame) -> DataFrame:
         """Keep the matching cases. On the store's own table this also skips the folders of other years."""
@@ -55,6 +56,10 @@ class CaseSlice:
         """Keep the matching cases that have a filing date, even if the slice has no date bounds."""
         return self.apply(cases).where(F.col("filing_date").isNotNull())
 
+    def narrowed_to(self, **found: Sequence) -> CaseSlice:
+        """Take ``courts`` or ``codes`` from a ranking. If that found none, the slice matches nothing."""
+        return replace(self, **found, matches_nothing=self.matches_nothing or not all(found.values()))
+
     def dates_only(self) -> CaseSlice:
         return CaseSlice(self.start, self.end)
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from docketmill.jobs.dashboard import ALL, TOP_FIVE, Lookups, Selectors, resolve, write_dashboard
+from docketmill.jobs.dashboard import ALL, TOP_FIVE, Lookups, Selectors, main_figures, resolve, write_dashboard
 from docketmill.sources.geojson import parse_features
 from docketmill.sources.lookups import read_district_lookup, read_subject_codes
 from docketmill.sources.versioned import read_published
@@ -59,6 +59,12 @@ def test_each_panel_is_a_table_and_a_later_view_leaves_none_stale(spark, ten_cas
     assert panel("nos_series").count() == panel("court_series").count() == 0
 
 
+def test_a_top_five_of_nothing_shows_nothing(ten_cases, lookups, tmp_path):
+    only_an_uncoded_case = Selectors(day("2015-01-05"), day("2015-01-05"), [TOP_FIVE], [TOP_FIVE])
+    panels = write_dashboard(ten_cases, lookups, only_an_uncoded_case, str(tmp_path))
+    assert_rows(main_figures(panels, ["total"]), "*", ("kpi", "total", None, 0))
+
+
 @pytest.mark.parametrize(("courts", "violins"), [(20, 20), (21, 0)])
 def test_at_most_twenty_violins_are_drawn(lookups, tmp_path, courts, violins):
     rows = cases("court_slug filing_date closing_date", *((f"c{n}", "2015-01-01", "2015-01-02") for n in range(courts)))
