@@ -63,3 +63,8 @@ def json_number(value: Column) -> Column:
 def json_boolean(value: Column) -> Column:
     """A variant as a boolean, if it is ``true`` or ``false``."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def json_texts(value: Column) -> Column:
+    """A variant as a list of strings, if it is a JSON array."""
+    return value.try_cast("array<string>")

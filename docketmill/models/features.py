@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.skew import join_lookup
 from docketmill.operators.slicing import ALL_CASES
-from docketmill.operators.subjects import with_subject
+from docketmill.operators.subjects import listed_subjects
 
 SIDES = ("plaintiff", "defendant")
 PARTY_COUNTS = tuple(f"{side}s" for side in SIDES)
@@ -102,7 +102,8 @@ def win_features(
 ) -> DataFrame:
     """The design matrix for win prediction: one row per dated case, split by filing date at ``test_from``."""
     narrow = cases.selectExpr("case_id", "court_slug", "judge_id", "filing_date", "nature_of_suit_numeric AS nos")
-    dated = ALL_CASES.dated(with_judge_record(with_subject(narrow, nos_codes, "chapter"), outcomes))
+    with_chapter = join_lookup(narrow, listed_subjects(nos_codes, "chapter"), "nos", "left")
+    dated = ALL_CASES.dated(with_judge_record(with_chapter, outcomes))
     return with_parties(dated, parties).select(
         "case_id",
         "court_slug",

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart
-from docketmill.operators.rankings import filing_date_bounds
-from docketmill.operators.series import fill_gaps
+from docketmill.operators.series import fill_observed_gaps
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
+from docketmill.runtime import materialize
 
 
 def court_backlog(cases: DataFrame) -> DataFrame:
@@ -23,17 +23,15 @@ def court_backlog(cases: DataFrame) -> DataFrame:
     A case whose closing is recorded before its filing leaves on the day it enters.
     """
     leaves = F.when(F.col("closing_date").isNotNull(), F.greatest("filing_date", "closing_date"))
-    dated = ALL_CASES.dated(cases)
     flows = (
-        dated.groupBy(
-            "court_slug", F.trunc("filing_date", "month").alias("entered"), F.trunc(leaves, "month").alias("gone")
-        )
+        ALL_CASES.dated(cases)
+        .groupBy("court_slug", F.trunc("filing_date", "month").alias("entered"), F.trunc(leaves, "month").alias("gone"))
         .count()
         .selectExpr("court_slug", "stack(2, entered, count, 0L, gone, 0L, count) AS (bucket, filed, closed)")
         .groupBy("bucket", "court_slug")
         .agg(F.sum("filed").alias("filed"), F.sum("closed").alias("closed"))
     )
-    monthly = fill_gaps(flows, dated.select("court_slug").distinct(), *filing_date_bounds(cases), "Monthly")
+    monthly = fill_observed_gaps(materialize(flows), "court_slug", "filed", "Monthly")
     so_far = Window.partitionBy("court_slug").orderBy("bucket")
     return monthly.select(
         "court_slug",

@@ -55,16 +55,15 @@ def _corrections(forms: DataFrame, typo_share: float) -> DataFrame:
     long_enough = forms.where(F.length("spelling") >= _SHORTEST_CORRECTED)
     uses = materialize(long_enough.groupBy("spelling").agg(F.sum("uses").alias("count")))
     pairs = similar_pairs(uses.select(F.col("spelling").alias("name")), max_edits=1)
-    # "Local 41" and "Local 47" differ on purpose.
-    same_numbers = F.regexp_replace("name_a", r"\D", "") == F.regexp_replace("name_b", r"\D", "")
     slips, usual = F.col("count"), F.col("corrected_count")
-    offers = materialize(
-        pairs.where(same_numbers)
-        .selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (spelling, corrected)")
+    close = materialize(
+        pairs.selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (spelling, corrected)")
         .join(uses, "spelling")
         .join(uses.toDF("corrected", "corrected_count"), "corrected")
         .where((usual > slips) & (slips - 1 <= typo_share * usual))
     )
+    # "Local 41" and "Local 47" differ on purpose. Placed earlier, this test would run on every candidate pair.
+    offers = close.where(F.regexp_replace("spelling", r"\D", "") == F.regexp_replace("corrected", r"\D", ""))
     return (
         offers.join(offers.select(F.col("spelling").alias("corrected")), "corrected", "left_anti")
         .groupBy("spelling")

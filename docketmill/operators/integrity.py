@@ -96,7 +96,7 @@ def _suspect_keys(rows: DataFrame, key: str, cases: DataFrame) -> DataFrame:
 def _with_verdict(suspect_rows: DataFrame, key: str) -> DataFrame:
     """Replace ``is_orphan`` by a ``reason``, which is null where a key's rows are merely copies of a sound one."""
     reason = F.when(F.count("*") > 1, CONFLICT).when(F.bool_or("is_orphan"), UNKNOWN_CASE)
-    verdicts = suspect_rows.distinct().groupBy(key).agg(reason.alias("reason"))
+    verdicts = materialize(suspect_rows.distinct().groupBy(key).agg(reason.alias("reason")))
     return join_lookup(suspect_rows, verdicts, key).drop("is_orphan")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketmill.frames import flatten
 from docketmill.functions.dates import iso_day
-from docketmill.functions.strict_json import json_boolean, json_integer, json_number, with_json_object
+from docketmill.functions.strict_json import json_boolean, json_integer, json_number, json_texts, with_json_object
 from docketmill.functions.text import court_slug, subject_code, subject_or_unknown
 from docketmill.schemas import ORIGIN, POSITION, TIDY_DOCKET
 
@@ -22,7 +22,7 @@ _ALL_FIELDS = """
     date_filed: string, date_terminated: string, date_modified: string, nature_of_suit: string, cause: string,
     assigned_to: struct<id: variant, name: string>,
     intake: struct<origin: string, fee: struct<status: string, amount: variant>>,
-    tags: array<string>, jury_demand: variant
+    tags: variant, jury_demand: variant
 """
 
 
@@ -92,6 +92,7 @@ def flatten_dockets(lines: DataFrame) -> DataFrame:
         "id": json_integer,
         "assigned_to_id": json_integer,
         "intake_fee_amount": json_number,
+        "tags": json_texts,
         "jury_demand": json_boolean,
     }
     return flat.withColumns({name: read(F.col(name)) for name, read in readers.items()})

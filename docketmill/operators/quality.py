@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart, iso_day
 from docketmill.operators.keyed import last_per_key
-from docketmill.operators.rankings import code_counts
 from docketmill.operators.skew import join_lookup
 from docketmill.operators.subjects import with_subject
+from docketmill.runtime import materialize
 
 
 def lookup_gaps(
     cases: DataFrame, court_districts: DataFrame, boundaries: DataFrame, nos_codes: DataFrame
 ) -> DataFrame:
     """``(kind, item, n_cases)`` for the courts, districts and codes that the map or the treemap drops."""
-    courts = cases.groupBy("court_slug").agg(F.count("*").alias("cnt"))
+    code = F.col("nature_of_suit_numeric").alias("nos")
+    counts = materialize(cases.groupBy("court_slug", code).agg(F.count("*").alias("cnt")))
     districts = court_districts.dropna().distinct()
-    shapeless = courts.join(districts, "court_slug").join(boundaries, "district", "left_anti")
+    shapeless = counts.join(districts, "court_slug").join(boundaries, "district", "left_anti")
 
     def gaps(kind: str, rows: DataFrame, item: str) -> DataFrame:
         return rows.select(F.lit(kind).alias("kind"), F.col(item).cast("string").alias("item"), "cnt")
 
     return (
-        gaps("court_without_district", courts.join(districts, "court_slug", "left_anti"), "court_slug")
+        gaps("court_without_district", counts.join(districts, "court_slug", "left_anti"), "court_slug")
         .union(gaps("district_without_shape", shapeless, "district"))
-        .union(gaps("code_without_chapter", with_subject(code_counts(cases), nos_codes, how="left_anti"), "nos"))
+        .union(gaps("code_without_chapter", with_subject(counts.dropna(), nos_codes, how="left_anti"), "nos"))
         .groupBy("kind", "item")
         .agg(F.sum("cnt").alias("n_cases"))
     )

@@ -14,7 +14,8 @@ from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.operators.tallies import as_tallies
 
 
-def _count_per_bucket(cases: DataFrame, chosen: CaseSlice, period: str, *keys: str | Column) -> DataFrame:
+def count_per_bucket(cases: DataFrame, chosen: CaseSlice, period: str, *keys: str | Column) -> DataFrame:
+    """``filings`` per ``bucket`` and ``keys`` over the dated cases of a slice."""
     bucket = period_start(F.col("filing_date"), period).alias("bucket")
     return as_tallies(chosen.dated(cases)).groupBy(bucket, *keys).agg(F.sum("total").alias("filings"))
 
@@ -29,9 +30,15 @@ def fill_gaps(counts: DataFrame, keys: DataFrame, first: date | None, last: date
     return grid.join(counts, grid.columns, "left").fillna(0)
 
 
+def fill_observed_gaps(counts: DataFrame, key: str, measure: str, period: str) -> DataFrame:
+    """Fill the gaps of every ``key`` in ``counts``, from the first to the last bucket with a positive ``measure``."""
+    first, last = counts.where(F.col(measure) > 0).agg(F.min("bucket"), F.max("bucket")).first()
+    return fill_gaps(counts, counts.select(key).distinct(), first, last, period)
+
+
 def filings_over_time(cases: DataFrame, chosen: CaseSlice = ALL_CASES, period: str = "Daily") -> DataFrame:
     """``(bucket, filings)`` in order, without empty buckets. An unknown period counts by day."""
-    return _count_per_bucket(cases, chosen, period if period in PERIODS else "Daily").orderBy("bucket")
+    return count_per_bucket(cases, chosen, period if period in PERIODS else "Daily").orderBy("bucket")
 
 
 def filings_in_every_period(cases: DataFrame, chosen: CaseSlice = ALL_CASES) -> DataFrame:
@@ -41,7 +48,7 @@ def filings_in_every_period(cases: DataFrame, chosen: CaseSlice = ALL_CASES) ->
         for period in PERIODS
     ]
     return (
-        _count_per_bucket(cases, chosen, "Daily")
+        count_per_bucket(cases, chosen, "Daily")
         .select(F.inline(F.array(*buckets)), "filings")
         .groupBy("period", "bucket")
         .agg(F.sum("filings").alias("filings"))
@@ -59,7 +66,7 @@ def filings_by_code(cases: DataFrame, chosen: CaseSlice, period: str = "Monthly"
     if not chosen.codes:
         raise ValueError("A series by code needs at least one code.")
     first, last = filing_date_bounds(cases, chosen.dates_only())
-    counts = _count_per_bucket(cases, chosen, period, F.col("nature_of_suit_numeric").alias("nos"))
+    counts = count_per_bucket(cases, chosen, period, F.col("nature_of_suit_numeric").alias("nos"))
     codes = literal_rows(cases.sparkSession, zip(chosen.codes), {"nos": "int"})
     return fill_gaps(counts, codes, first, last, period).orderBy("bucket", "nos")
 
@@ -76,7 +83,7 @@ def filings_by_court(cases: DataFrame, chosen: CaseSlice = ALL_CASES, period: st
         courts = literal_rows(cases.sparkSession, zip(chosen.courts), {"court_slug": "string"})
     else:
         courts = chosen.dates_only().dated(cases).select("court_slug").distinct()
-    counts = _count_per_bucket(cases, chosen, period, "court_slug")
+    counts = count_per_bucket(cases, chosen, period, "court_slug")
     filled = fill_gaps(counts, courts, chosen.start or first, chosen.end or last, period)
     return filled.orderBy("bucket", "court_slug")
 

@@ -11,19 +11,23 @@ from docketmill.functions.text import (
     prefix_chapter_title,
     subject_label,
 )
-from docketmill.operators.rankings import code_counts, filing_date_bounds
-from docketmill.operators.series import fill_gaps
-from docketmill.operators.skew import join_lookup
+from docketmill.operators.rankings import code_counts
+from docketmill.operators.series import count_per_bucket, fill_observed_gaps
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
+from docketmill.runtime import materialize
 
 # The hierarchy shows a code that has at least one case in this many.
 SMALLEST_LEAF_ONE_IN = 10_000
 
 
-def with_subject(rows: DataFrame, nos_codes: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-    """Add the ``title`` or ``chapter`` that the code list gives each row's ``nos``."""
-    listed = nos_codes.select(F.col("nos").try_cast("int").alias("nos"), *columns)
-    return join_lookup(rows, listed, "nos", how)
+def listed_subjects(nos_codes: DataFrame, *columns: str) -> DataFrame:
+    """The code list with ``nos`` typed as the cases have it."""
+    return nos_codes.select(F.col("nos").try_cast("int").alias("nos"), *columns)
+
+
+def with_subject(counts: DataFrame, nos_codes: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+    """Add the ``title`` or ``chapter`` that the code list gives the ``nos`` of each aggregated row."""
+    return counts.join(listed_subjects(nos_codes, *columns), "nos", how)
 
 
 def subject_leaves(
@@ -82,11 +86,8 @@ def prefix_chapters(cases: DataFrame) -> DataFrame:
 
 def subject_growth(cases: DataFrame, nos_codes: DataFrame, chosen: CaseSlice = ALL_CASES) -> DataFrame:
     """Each code's filings in every year, with its share of that year and its growth on the year before."""
-    coded = chosen.dated(cases).where(F.col("nature_of_suit_numeric").isNotNull())
-    counts = coded.groupBy(
-        F.trunc("filing_date", "year").alias("bucket"), F.col("nature_of_suit_numeric").alias("nos")
-    ).agg(F.count("*").alias("filings"))
-    yearly = fill_gaps(counts, counts.select("nos").distinct(), *filing_date_bounds(coded), "Yearly")
+    counts = count_per_bucket(cases, chosen, "Yearly", F.col("nature_of_suit_numeric").alias("nos"))
+    yearly = fill_observed_gaps(materialize(counts.dropna()), "nos", "filings", "Yearly")
     previous = F.lag("filings").over(Window.partitionBy("nos").orderBy("bucket"))
     return with_subject(yearly, nos_codes, "chapter").select(
         "nos",

@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from docketmill.jobs.transform import malformed_lines, transform
+from docketmill.operators.normalize import flatten_dockets
 from docketmill.schemas import ORIGIN
 from docketmill.sources.raw import read_raw, write_raw
 from docketmill.sources.tidy import read_tidy
@@ -72,3 +73,12 @@ def test_a_rerun_replaces_the_tidy_layer(spark, raw, tidy):
         write_lines(raw / "dockets_a.jsonl", docket(case_id))
         transform(spark, str(raw), str(tidy))
     assert_rows(read_tidy(spark, str(tidy)), "case_id", 2)
+
+
+def test_flattening_takes_the_last_of_a_repeated_key_and_nulls_other_types():
+    lines = [
+        '{"tags": 5, "tags": ["a", null], "assigned_to": {"id": 1, "id": 2}, "intake": {"fee": {"amount": 4}}}',
+        '{"tags": ["a"], "tags": "[\\"b\\"]", "assigned_to": "", "intake": {"fee": {"amount": "4"}}}',
+    ]
+    flat = flatten_dockets(table(zip(lines), line="string"))
+    assert listed(flat, "tags assigned_to_id intake_fee_amount") == [(["a", None], 2, 4.0), (None, None, None)]
