@@ -35,8 +35,8 @@ def join_lookup(
     """An inner, left, semi or anti join of ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
     The lookup is broadcast if its size allows. Otherwise the rows of each hot key are dealt out over salts, and
-    only that key's lookup row is repeated for each. The salt is a hash of the row, so a task that runs again
-    deals the same way. If ``rows`` are costly to compute, pass the table they come from as ``like``.
+    only that key's lookup row is repeated for each. If ``rows`` are costly to compute, pass the table they come
+    from as ``like``, and the hot keys are sought there.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
@@ -44,6 +44,8 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot, ways = hot_keys(rows if like is None else like, keys), _ways(rows)
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash("*"), F.lit(ways))).otherwise(0))
+    # The partition's number parts identical copies. Unlike a random salt, this one is the same when a task reruns.
+    salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(ways))
+    salted = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -23,7 +23,8 @@ def restore_raw_files(spark: SparkSession, data_dir: str) -> str:
 def restore_staged_files(spark: SparkSession, data_dir: str) -> str:
     """A tidy folder with the rows of ``tidy_dockets``, which carry the name of their file and their place in it."""
     tidy_dir = scratch_folder(spark, "tidy")
-    read_table(spark, data_dir, "tidy_dockets").write.parquet(f"{tidy_dir}/dockets_archive.parquet")
+    writer = read_table(spark, data_dir, "tidy_dockets").write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{tidy_dir}/dockets_all.parquet")
     return tidy_dir
 
 

@@ -21,7 +21,8 @@ from tests.helpers import assert_rows, listed, physical_plan, settings
 @pytest.fixture
 def rows(spark):
     """Key 7 has a third of the rows, and a sixth have no key."""
-    return spark.range(6000).selectExpr("CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 <> 1 THEN id % 900 END AS key", "id")
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 <> 1 THEN id % 900 END AS key"
+    return spark.range(6000, numPartitions=32).selectExpr(key, "id")
 
 
 @pytest.fixture
@@ -39,9 +40,10 @@ def test_salted_join_equals_the_plain_join(rows, lookup, no_broadcast, how):
     assert_rows(join_lookup(rows, lookup, "key", how), "*", *listed(rows.join(lookup, "key", how)))
 
 
-def test_salted_join_leaves_no_task_a_hot_key(rows, lookup, no_broadcast):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different rows", "identical copies"])
+def test_salted_join_leaves_no_task_a_hot_key(rows, lookup, no_broadcast, columns):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        per_task = join_lookup(rows, lookup, "key", "left").groupBy(F.spark_partition_id()).count()
+        per_task = join_lookup(rows.select(columns), lookup, "key", "left").groupBy(F.spark_partition_id()).count()
         assert max(listed(per_task, "count")) < 6000 / 4
 
 
