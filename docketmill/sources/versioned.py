@@ -72,10 +72,6 @@ class VersionedFolder:
             raise FileNotFoundError(f"No write to {self.path} was completed.")
         return self.path
 
-    def tagged(self, tag: str) -> Version | None:
-        """The completed write that carries ``tag``. A replayed step finds its own earlier work this way."""
-        return next((version for version in self.versions() if version.tag == tag), None)
-
     def superseded(self) -> list[str]:
         """Folders that no new read will use. A retention policy may delete them once old readers are done."""
         oldest_live = min((version.number for version in self._live()), default=0)
@@ -157,12 +153,13 @@ class Table(VersionedFolder):
             filesystem.write_note(self.spark, f"{version.path}/{_LINK_NOTE}", source)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
+        """Replace all rows. A ``tag`` is kept in the version's name, and so commits together with them."""
         with self.writing("full", tag) as version:
             self._write(rows, version)
         return version
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Version:
-        with self.writing("append", tag) as version:
+    def append(self, rows: DataFrame) -> Version:
+        with self.writing("append") as version:
             self._write(rows, version)
         return version
 

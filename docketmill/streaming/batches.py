@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from docketmill.schemas import Schema
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout
 
+CHECKPOINTS = "checkpoints"
+
 
 def drain(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object], mode: str = "append"
 ) -> None:
     """Hand everything that has landed to ``handle``, batch by batch, and then stop.
 
@@ -22,8 +25,8 @@ def drain(
     """
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
+        .foreachBatch(lambda batch, _: handle(batch))
+        .option("checkpointLocation", f"{store.path}/{CHECKPOINTS}/{name}")
         .trigger(availableNow=True)
         .start()
     )
@@ -37,8 +40,8 @@ class RunningTotals:
     """Sums per key in the store, backed by a ledger of what each case added to them or took away.
 
     The per-case state is the ledger, a Parquet table, so it can grow as large as the store itself. A batch's
-    entries are written first and then folded into the sums. Both writes carry the batch's tag, so a repeated
-    batch finds what is done and does only the rest.
+    entries are worked out against the ledger, so a batch that comes again yields none. The sums are tagged with the
+    last ledger version that they include, so after a stop they take in exactly what they lack.
     """
 
     def __init__(self, store: Store, name: str, keys: Schema, measures: list[str], case_state: Schema):
@@ -47,10 +50,16 @@ class RunningTotals:
         self.sums = store.table(name, Layout(sums))
         self.ledger = store.table(f"{name}_ledger", Layout({"case_id": "bigint"} | case_state | sums))
 
-    def add(self, tag: str, entries: DataFrame) -> None:
-        if self.sums.tagged(tag):
-            return
-        written = self.ledger.read_version(self.ledger.tagged(tag) or self.ledger.append(entries, tag))
-        changes = written.dropna(subset=self._keys).select(*self._keys, *self._measures)
-        sums = self.sums.read().unionByName(changes).groupBy(*self._keys)
-        self.sums.replace(sums.agg(*(F.sum(name).alias(name) for name in self._measures)), tag)
+    def add(self, entries: DataFrame) -> None:
+        self.ledger.append(entries)
+        self.settle()
+
+    def settle(self) -> None:
+        """Fold into the sums the ledger versions that they do not include yet."""
+        included = max((int(version.tag) for version in self.sums.versions()), default=0)
+        if pending := [version for version in self.ledger.versions() if version.number > included]:
+            entries = reduce(DataFrame.union, map(self.ledger.read_version, pending))
+            changes = entries.dropna(subset=self._keys).select(*self._keys, *self._measures)
+            per_key = self.sums.read().unionByName(changes).groupBy(*self._keys)
+            sums = per_key.agg(*(F.sum(name).alias(name) for name in self._measures))
+            self.sums.replace(sums, tag=str(pending[-1].number))

@@ -32,11 +32,13 @@ def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
         week = period_start(F.col("filing_date"), "Weekly")
         return cases.withColumns({"bucket": week, "filings": F.lit(1), "added": F.lit(added)})
 
-    def add_new_cases(batch: DataFrame, batch_id: int) -> None:
+    def add_new_cases(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:
-            counts.add(f"batch{batch_id}", entries(new_cases(arrived, counts.ledger.read(), ["row_id"]), added=1))
+            counts.add(entries(new_cases(arrived, counts.ledger.read(), ["row_id"]), added=1))
 
-    counts.add("start", entries(store.cases.read(), added=0))
+    if not counts.ledger.versions():
+        counts.ledger.append(entries(store.cases.read(), added=0))
+    counts.settle()
     needed = staged_dockets.select("row_id", "case_id", "url", "court_slug", "filing_date", "closing_date")
     drain(needed, store, "weekly_filings", add_new_cases)
     return counts.sums.read()
@@ -80,9 +82,9 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
         F.coalesce(days_apart("closing_date", "filing_date"), F.lit(0)).cast("bigint").alias("sum_days"),
     )
 
-    def apply_versions(batch: DataFrame, batch_id: int) -> None:
+    def apply_versions(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:
-            figures.add(f"batch{batch_id}", _supersede(arrived, figures.ledger.read()))
+            figures.add(_supersede(arrived, figures.ledger.read()))
 
     drain(versions, store, "court_figures", apply_versions)
     current = with_rates(figures.sums.read().where("total > 0"))
@@ -97,5 +99,5 @@ def track_win_rates(outcomes: DataFrame, store: Store) -> DataFrame:
     """
     rates = store.table("running_win_rates", Layout(JUDGE_WIN_RATES | {"total_cases": "bigint", "wins": "bigint"}))
     stream = judge_win_rates(store.cases.read(), outcomes.dropDuplicates(["case_id"]))
-    drain(stream, store, "running_win_rates", lambda batch, _: rates.replace(batch), mode="complete")
+    drain(stream, store, "running_win_rates", rates.replace, mode="complete")
     return rates.read().select(*stream.columns)

@@ -22,7 +22,7 @@ def ingest_landed_lines(lines: DataFrame, store: Store, order: Sequence[str] = A
     The stored table is the only state: a repeated batch finds its cases there and adds nothing.
     """
 
-    def add_new_cases(batch: DataFrame, batch_id: int) -> None:
+    def add_new_cases(batch: DataFrame) -> None:
         with staged(with_reason(parse_dockets(number_lines(batch))), store.spark) as records:
             append_cases(store, records, records, order)
 

@@ -15,7 +15,7 @@ from docketmill.plans import streams
 from docketmill.schemas import DOCKET
 from docketmill.sources.dataset import stream_table
 from docketmill.sources.raw import write_raw
-from docketmill.streaming import figures, ingest
+from docketmill.streaming import batches, figures, ingest
 from tests.datasets import AwkwardTables
 from tests.duck import assert_same_rows, run_sql
 from tests.helpers import assert_rows, docket, stopped_before_commit, table, write_lines
@@ -43,7 +43,10 @@ def any_order(row) -> float:
     ],
     ids=["ingest", "filing_counts", "court_figures", "win_rates"],
 )
-def test_three_batches_and_a_stop_give_the_batch_result(spark, store, tmp_path, job, source, arrival, stop_at, sql):
+@pytest.mark.parametrize("mishap", ["stop", "lost checkpoint"])
+def test_three_batches_and_a_mishap_give_the_batch_result(
+    spark, store, tmp_path, monkeypatch, job, source, arrival, stop_at, sql, mishap
+):
     data_dir = AwkwardTables(seed=3).write(tmp_path / "data")
     store.adopt(data_dir, "cases")
     whole = pq.read_table(Path(data_dir, f"{source}.parquet"))
@@ -62,8 +65,11 @@ def test_three_batches_and_a_stop_give_the_batch_result(spark, store, tmp_path,
     run()
     land(1)
     land(2)
-    with stopped_before_commit(stop_at):
-        run()
+    if mishap == "stop":
+        with stopped_before_commit(stop_at):
+            run()
+    else:
+        monkeypatch.setattr(batches, "CHECKPOINTS", "new checkpoints")
     assert_same_rows(run().toArrow(), run_sql(data_dir, sql))
     assert_same_rows(run().toArrow(), run_sql(data_dir, sql))
 
