@@ -82,7 +82,7 @@ def _recordings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, path: str) -> list[DataFrame]:
-    store = Store(spark, path)
+    store = Store.existing(spark, path)
     return [store.cases.read(), store.outcomes.read(), store.parties.read()]
 
 
@@ -169,7 +169,7 @@ def _deliver(spark, source, table, store):
 @_command
 def _retry_orphans(spark, table, store):
     """Load the quarantined entries, parties or outcomes whose case has been stored since."""
-    ingest.retry_orphans(Store(spark, store), table)
+    ingest.retry_orphans(Store.existing(spark, store), table)
 
 
 @_command
@@ -181,13 +181,13 @@ def _load_courts(spark, source, store):
 @_command
 def _sync_labels(spark, store):
     """Copy each outcome's win label onto its case."""
-    upkeep.sync_win_labels(Store(spark, store))
+    upkeep.sync_win_labels(Store.existing(spark, store))
 
 
 @_command
 def _refresh_rates(spark, store):
     """Recompute the yearly win rates per judge."""
-    upkeep.refresh_win_rates(Store(spark, store))
+    upkeep.refresh_win_rates(Store.existing(spark, store))
 
 
 @_command
@@ -196,13 +196,13 @@ def _delete(spark, store, start=None, end=None, courts=(), codes=()):
     chosen = CaseSlice(start, end, courts, codes)
     if chosen == ALL_CASES:
         raise SystemExit("Give at least one of --start, --end, --courts and --codes.")
-    upkeep.delete_cases(Store(spark, store), chosen).groupBy("status").count().show()
+    upkeep.delete_cases(Store.existing(spark, store), chosen).groupBy("status").count().show()
 
 
 @_command
 def _compact(spark, store):
     """Rewrite each table as one version, and print the folders that are no longer needed."""
-    print(*upkeep.compact(Store(spark, store)), sep="\n")
+    print(*upkeep.compact(Store.existing(spark, store)), sep="\n")
 
 
 @_command
@@ -210,13 +210,13 @@ def _publish(spark, store):
     """Append new cases to the serving database."""
     if not (url := spark.conf.get(URL_SETTING, None)):
         raise SystemExit(f"Set {URL_SETTING} to the database's JDBC address.")
-    CaseDatabase(spark, url).publish(Store(spark, store).cases.read())
+    CaseDatabase(spark, url).publish(Store.existing(spark, store).cases.read())
 
 
 @_command
 def _export(spark, store, out, start=None, end=None, courts=(), codes=()):
     """Write the cases of a slice."""
-    exports.export_slice(Store(spark, store).cases.read(), out, CaseSlice(start, end, courts, codes))
+    exports.export_slice(Store.existing(spark, store).cases.read(), out, CaseSlice(start, end, courts, codes))
 
 
 @_command
@@ -231,7 +231,7 @@ def _dashboard(
         geojson.read_boundaries(spark, boundaries),
         lookups.read_subject_codes(spark, subjects),
     )
-    dashboard.write_dashboard(Store(spark, store).cases.read(), tables, selectors, out)
+    dashboard.write_dashboard(Store.existing(spark, store).cases.read(), tables, selectors, out)
 
 
 @_command
@@ -267,7 +267,7 @@ def _score(spark, store, models, out, kind="logistic"):
 @_command
 def _sql(spark, store, statement, out):
     """Run SQL over the store, and write its result."""
-    Store(spark, store).create_views()
+    Store.existing(spark, store).create_views()
     publish(spark.sql(statement), out)
 
 

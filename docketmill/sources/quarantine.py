@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from docketmill.frames import conform
 from docketmill.schemas import ORIGIN, Schema, ddl
 from docketmill.sources.versioned import Layout, Table
 
+log = logging.getLogger(__name__)
+
 _IDENTITY = {"file_name": "string", "reason": "string", "record": "string"}
 _LAYOUT = Layout(_IDENTITY | {"copies": "bigint"})
 
@@ -38,4 +42,6 @@ class Quarantine(Table):
         counted = refused.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
         known = self.read()
         same = [counted[name].eqNullSafe(known[name]) for name in _IDENTITY]
-        self.append(counted.join(known, same, "left_anti"))
+        version = self.append(counted.join(known, same, "left_anti"))
+        if log.isEnabledFor(logging.INFO):
+            log.info("Quarantined %d new records in %s.", self.read_version(version).count(), self.path)

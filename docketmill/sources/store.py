@@ -35,6 +35,14 @@ class Store:
         self.courts = self.table("courts", Layout(schemas.COURTS))
         self.judge_win_rates = self.table("judge_win_rates", Layout(schemas.JUDGE_WIN_RATES))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Store:
+        """The store at ``path``. A mistyped path raises, where a new ``Store`` would read as empty."""
+        store = cls(spark, path)
+        if not store.cases.versions():
+            raise FileNotFoundError(f"There is no store at {path}")
+        return store
+
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.path}/{name}", layout)
 

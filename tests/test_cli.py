@@ -95,3 +95,8 @@ def test_from_a_dataset_to_scores(spark, run, tmp_path, data_root):
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)
+
+
+def test_a_mistyped_store_is_not_read_as_empty(run):
+    with pytest.raises(FileNotFoundError, match="no store"):
+        run("export --store @stoer --out @slice")
