@@ -66,6 +66,8 @@ class Selectors:
 
 @dataclass(frozen=True)
 class Lookups:
+    """The small tables that put courts on the map and codes into chapters."""
+
     court_districts: DataFrame
     boundaries: DataFrame
     nos_codes: DataFrame

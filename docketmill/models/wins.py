@@ -82,6 +82,7 @@ class WinModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kind: str) -> WinModel:
+        """The model that was last saved whole at ``path``."""
         folder = VersionedFolder(spark, path).current()
         encoding = TargetEncoding(_CATEGORIES, spark.read.parquet(f"{folder}/encoding"))
         return cls(encoding, _CLASSIFIERS[kind].load(f"{folder}/classifier"))

@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.functions.numbers import total
-from docketmill.operators.keyed import with_previous
+from docketmill.operators.keyed import in_blocks, with_previous
 from docketmill.operators.skew import hot_keys
 
-_ENTRIES_PER_BLOCK = 65536
-
 
 def docket_activity(cases: DataFrame, filings: DataFrame, dormant_before: date) -> DataFrame:
     """Per stored case: its entries, their span, the longest silence and the entry numbers still missing.
@@ -51,7 +49,7 @@ def docket_activity(cases: DataFrame, filings: DataFrame, dormant_before: date)
     )
 
 
-def _with_previous_entry(filings: DataFrame, entries_per_block: int) -> DataFrame:
+def _with_previous_entry(filings: DataFrame) -> DataFrame:
     """Each distinct dated entry with the category and date of the ``previous`` one in its case."""
     category = F.coalesce(F.lower("category"), F.lit("unknown")).alias("category")
     dated = filings.where(F.col("case_id").isNotNull() & F.col("entry_date").isNotNull())
@@ -62,17 +60,14 @@ def _with_previous_entry(filings: DataFrame, entries_per_block: int) -> DataFram
     # For an ordinary case, one shuffle serves both the distinct and the window.
     ordinary = entries.where(~is_mass_action).repartition("case_id").distinct()
     previous = F.lag(F.struct(*carried)).over(Window.partitionBy("case_id").orderBy(*order))
-
-    # A day's numbered entries are cut into blocks by number, and the unnumbered ones that follow them by id.
-    place = F.floor(F.coalesce("seq_no", "filing_id") / entries_per_block)
-    block = F.struct("entry_date", F.col("seq_no").isNull(), place)
-    mass_actions = with_previous(entries.where(is_mass_action).distinct(), "case_id", block, order, carried)
+    blocks = in_blocks(entries.where(is_mass_action).distinct(), "case_id", order)
+    mass_actions = with_previous(blocks, "case_id", order, carried).drop("block")
     return ordinary.withColumn("previous", previous).unionByName(mass_actions)
 
 
-def entry_transitions(filings: DataFrame, entries_per_block: int = _ENTRIES_PER_BLOCK) -> DataFrame:
+def entry_transitions(filings: DataFrame) -> DataFrame:
     """How often one category of entry follows another within a case, and after how many days."""
-    steps = _with_previous_entry(filings, entries_per_block)
+    steps = _with_previous_entry(filings)
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_category"))
     return (
         steps.where(F.col("previous").isNotNull())

@@ -12,76 +12,49 @@ from pyspark.sql import functions as F
 from docketmill.functions.dates import utc_day
 from docketmill.functions.numbers import total
 from docketmill.functions.strict_json import json_integer, with_json_object
-from docketmill.operators.keyed import first_per_key
+from docketmill.operators.keyed import first_per_key, in_blocks, with_previous, with_running_totals
 from docketmill.operators.normalize import parse_dockets, valid_dockets
+from docketmill.operators.skew import hot_keys
 from docketmill.runtime import materialize
 from docketmill.schemas import ARRIVAL_ORDER
 
-_BLOCK = ["case_id", "landed_at", "band"]
-_LINES_PER_BLOCK = 16384
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
 
 
-def _states_per_block(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """For each block of a case's lines, the ``states`` that it passes through, without immediate repeats."""
+def _sightings(lines: DataFrame) -> DataFrame:
+    """Each line's case, if it names one, and the ``state`` in which it shows that case."""
     fields = "id: variant, date_terminated: string, nature_of_suit: string"
-    sightings = with_json_object(lines, "docket", F.col("line"), fields).select(
+    return with_json_object(lines, "docket", F.col("line"), fields).select(
         json_integer(F.col("docket.id")).alias("case_id"),
-        "landed_at",
-        F.call_function("div", F.col("line_id"), F.lit(lines_per_block)).alias("band"),
-        "line_id",
+        *ARRIVAL_ORDER,
         F.struct("docket.date_terminated", "docket.nature_of_suit").alias("state"),
     )
-    seen = F.col("seen")
-    return (
-        sightings.where(F.col("case_id").isNotNull())
-        .groupBy(*_BLOCK)
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", "state")))["state"].alias("seen"))
-        .withColumn("states", F.filter(seen, lambda state, index: ~state.eqNullSafe(F.get(seen, index - 1))))
-        .withColumns({"first": seen[0], "last": F.element_at(seen, -1), "n_states": F.size("states")})
-        .drop("seen")
-    )
-
 
-def _number_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks that bring new versions, each with the number of its last one and the time of the next change.
 
-    ``known`` is 1 if a block's first state only continues the last state of the block before, else 0.
-    """
-    in_order = Window.partitionBy("case_id").orderBy("landed_at", "band")
-    known = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("int")
-    return (
-        blocks.withColumn("known", known)
-        .where("n_states > known")
-        .select(
-            *_BLOCK,
-            "known",
-            F.sum(F.col("n_states") - F.col("known")).over(in_order).alias("last_version"),
-            F.lead("landed_at").over(in_order).alias("next_change"),
-        )
+def _versions_in_one_window(sightings: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("case_id").orderBy(*ARRIVAL_ORDER)
+    changes = sightings.withColumn("before", F.lag("state").over(in_order)).where("NOT state <=> before")
+    return changes.withColumns(
+        {"version_no": F.row_number().over(in_order), "valid_to": F.lead("landed_at").over(in_order)}
     )
 
 
-def version_history(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
-    """One row per change of a docket's closing date or subject, valid from its landing to the next change.
+def _versions_in_blocks(sightings: DataFrame) -> DataFrame:
+    """The same for cases with too many lines for one task. Each version finds the next one by its number."""
+    compared = with_previous(in_blocks(sightings, "case_id", ARRIVAL_ORDER), "case_id", ARRIVAL_ORDER, ["state"])
+    changes = materialize(compared.where("NOT state <=> previous.state").drop("previous")).withColumn("one", F.lit(1))
+    versions = with_running_totals(changes, ["case_id"], F.col("block"), ARRIVAL_ORDER, {"version_no": "one"})
+    successors = versions.selectExpr("case_id", "version_no - 1 AS version_no", "landed_at AS valid_to")
+    return versions.join(successors, ["case_id", "version_no"], "left")
 
-    A case's lines are cut into blocks of one landing time and a bounded span of line ids. Changes are found
-    inside each block, and only a short summary per block passes through the window of the whole case.
-    """
-    blocks = materialize(_states_per_block(lines, lines_per_block))
-    later_in_block = F.col("n_states") - 1 - F.col("place")
-    return (
-        blocks.join(_number_blocks(blocks), _BLOCK)
-        .select("*", F.posexplode("states").alias("place", "state"))
-        .where("place >= known")
-        .select(
-            "case_id",
-            (F.col("last_version") - later_in_block).cast("int").alias("version_no"),
-            "state.*",
-            F.col("landed_at").alias("valid_from"),
-            F.when(later_in_block > 0, F.col("landed_at")).otherwise(F.col("next_change")).alias("valid_to"),
-        )
-    )
+
+def version_history(lines: DataFrame) -> DataFrame:
+    """One row per change of a docket's closing date or subject, valid from its landing to the next change."""
+    sightings = materialize(_sightings(lines)).where(F.col("case_id").isNotNull())
+    is_hot = hot_keys(sightings, ["case_id"])
+    columns = ["case_id", "int(version_no) AS version_no", "state.*", "landed_at AS valid_from", "valid_to"]
+    ordinary, hot = _versions_in_one_window(sightings.where(~is_hot)), _versions_in_blocks(sightings.where(is_hot))
+    return ordinary.selectExpr(*columns).union(hot.selectExpr(*columns))
 
 
 def arrival_lag(lines: DataFrame, within_days: int = 7) -> DataFrame:

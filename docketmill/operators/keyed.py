@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketmill.runtime import materialize
+
 
 def _one_per_key(rows: DataFrame, key: str, order: Sequence[str], pick) -> DataFrame:
     others = [name for name in rows.columns if name != key and name not in order]
@@ -35,6 +37,14 @@ def not_in(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return incoming.join(present, key, "left_anti")
 
 
+def in_blocks(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``block``, which cuts each key's rows along ``order`` into stretches that fit in a task.
+
+    The cuts follow the data, however it clusters. They are written down, as another run could choose others.
+    """
+    return materialize(rows.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id()))
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str | Column], totals: dict[str, str]
 ) -> DataFrame:
@@ -58,16 +68,14 @@ def with_running_totals(
     )
 
 
-def with_previous(
-    rows: DataFrame, key: str, block: Column, order: Sequence[str | Column], columns: Sequence[str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, order: Sequence[str | Column], columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous`` with ``columns`` of the key's preceding row; null for its first row.
 
-    The rows of a ``block`` must be consecutive in ``order``. Neighbours are found inside each block, and only
-    a block's first and last row pass through the window of the whole key.
+    ``rows`` come from ``in_blocks``. Neighbours are found inside each block, and only a block's first and last
+    row pass through the window of the whole key.
     """
     whole_key = Window.partitionBy(key).orderBy(*order)
-    within_block = Window.partitionBy(key, block).orderBy(*order)
+    within_block = Window.partitionBy(key, "block").orderBy(*order)
     previous = F.lag(F.struct(*columns))
     marked = rows.withColumns(
         {"previous": previous.over(within_block), "closes_block": F.lead(F.lit(False), 1, True).over(within_block)}

@@ -21,7 +21,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for every hot key of ``rows``, and perhaps for a few others.
 
     One pass over the key columns finds them without a shuffle, and at most 1,024 hashes leave the executors.
+    A table small enough to broadcast fits in any task, and has none.
     """
+    if fits_broadcast(rows):
+        return F.lit(False)
     fingerprint = f"xxhash64({', '.join(keys)})"
     # One summary per core, not per file split, keeps their merge small.
     hashes = rows.selectExpr(f"{fingerprint} AS key").coalesce(max(_ways(rows), cores(rows.sparkSession)))

@@ -32,6 +32,7 @@ class CaseSlice:
         object.__setattr__(self, "codes", tuple(dict.fromkeys(int(code) for code in self.codes or ())))
 
     def condition(self) -> Column:
+        """Whether a case, or a tally of cases, belongs to the slice."""
         tests = []
         if self.start:
             tests.append(F.col("filing_date") >= self.start)

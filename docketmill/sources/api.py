@@ -50,6 +50,7 @@ class Response(NamedTuple):
 
     @property
     def is_answer(self) -> bool:
+        """Whether this settles the request, for better or worse, so that it is not tried again."""
         return self.status is not None and self.status < 500 and self.status != TOO_MANY_REQUESTS
 
     def next_url(self) -> str | None:

@@ -36,6 +36,8 @@ _STARTS_AFRESH = ("empty", "full", "link")
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """One write, as the name of its folder describes it."""
+
     number: int
     mode: str
     tag: str | None
@@ -106,6 +108,7 @@ class Layout:
     options: dict[str, str] = field(default_factory=dict)
 
     def shape(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the declared columns and their partition value."""
         rows = conform(rows, self.schema)
         return rows.withColumn(self.partition_by, self.partition_value()) if self.partition_value else rows
 
@@ -159,6 +162,7 @@ class Table(VersionedFolder):
         return version
 
     def append(self, rows: DataFrame) -> Version:
+        """Add rows. Either all of them become visible or none."""
         with self.writing("append") as version:
             self._write(rows, version)
         return version

@@ -51,6 +51,7 @@ class RunningTotals:
         self.ledger = store.table(f"{name}_ledger", Layout({"case_id": "bigint"} | case_state | sums))
 
     def add(self, entries: DataFrame) -> None:
+        """Write a batch's ``entries`` to the ledger, and bring the sums up to date."""
         self.ledger.append(entries)
         self.settle()
 

@@ -30,7 +30,13 @@ def lookup(spark):
     return spark.range(0, 1200, 7).selectExpr("id AS key", "id * 2 AS value")
 
 
-def test_hot_keys_are_found_and_few(rows):
+@pytest.fixture
+def many_blocks():
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_hot_keys_are_found_and_few(rows, no_broadcast):
     found = set(listed(rows.where(hot_keys(rows, ["key"])), "key"))
     assert {7, None} <= found and len(found) <= 32
 
@@ -65,17 +71,23 @@ def test_running_totals_in_blocks_equal_one_window(rows):
     assert_rows(blocked, "key id so_far", *listed(plain))
 
 
-def test_previous_row_in_blocks_equals_one_window(rows):
+def test_blocks_split_a_key_however_its_rows_cluster(spark, many_blocks):
+    rows = spark.range(4000).selectExpr("7 AS key", "IF(id < 10, -id * 1000000000000, id) AS place")
+    assert max(listed(keyed.in_blocks(rows, "key", ["place"]).groupBy("block").count(), "count")) < 1000
+
+
+def test_previous_row_in_blocks_equals_one_window(rows, many_blocks):
     rows = rows.dropna()
-    blocked = keyed.with_previous(rows, "key", F.floor(F.col("id") / 100), ["id"], ["id"])
+    blocked = keyed.with_previous(keyed.in_blocks(rows, "key", ["id"]), "key", ["id"], ["id"])
     plain = rows.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
     assert_rows(blocked, "id previous.id", *listed(plain))
 
 
-@pytest.mark.parametrize("size", [1, 3000, 2**40])
-def test_block_sizes_never_change_a_result(spark, tmp_path, size):
+@pytest.mark.parametrize("blocks", ["1", "5", "60"])
+def test_the_number_of_blocks_never_changes_a_result(spark, tmp_path, no_broadcast, many_blocks, blocks):
     data_dir = AwkwardTables(seed=2).write(tmp_path)
-    transitions = entry_transitions(read_table(spark, data_dir, "filings"), size)
-    history = version_history(read_table(spark, data_dir, "docket_lines"), size)
-    assert_same_rows(transitions.toArrow(), run_sql(data_dir, ENTRY_TRANSITIONS_SQL))
-    assert_same_rows(history.toArrow(), run_sql(data_dir, DOCKET_VERSION_HISTORY_SQL))
+    with settings({"spark.sql.shuffle.partitions": blocks}):
+        transitions = entry_transitions(read_table(spark, data_dir, "filings")).toArrow()
+        history = version_history(read_table(spark, data_dir, "docket_lines")).toArrow()
+    assert_same_rows(transitions, run_sql(data_dir, ENTRY_TRANSITIONS_SQL))
+    assert_same_rows(history, run_sql(data_dir, DOCKET_VERSION_HISTORY_SQL))
