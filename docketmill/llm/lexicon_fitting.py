@@ -1,8 +1,9 @@
 """Learning the terms and weights of a toxicity lexicon from labelled documents.
 
-Spark counts the folded words and word stems of each class and proposes those that are almost only found in toxic
+Spark counts the folded words and word stems of each class and proposes those that are far commoner in toxic
 documents. A sparse logistic regression with non-negative weights then keeps the few that explain the labels, and drops
-words that merely travel with them, such as those of a much-copied document.
+words that merely travel with them, such as those of a much-copied document. The kept terms are fitted once more without
+the lasso, which would leave them too light.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ from docketmill.llm.folding import Folder
 from docketmill.llm.toxicity import ENGLISH, Lexicon, Matcher, logistic
 from docketmill.runtime import materialize, spread
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 11)
 _LONGEST_TERM = 40
-_LEAST_DOCUMENTS = 2
-_LEAST_LIFT = 20
-_LASSO, _RIDGE, _SWEEPS = 0.05, 0.002, 60
+_LEAST_DOCUMENTS = 3
+_LEAST_LIFT = 8
+_TALLIES = ("toxic", "clean", "documents", "votes")
+
+# The lasso asks a new term to explain about two sightings that no other term does. The ridge only keeps weights finite.
+_LASSO, _RIDGE, _SWEEPS = 1.5, 0.01, 60
 
 
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -40,28 +44,32 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the documents of each class that hold an entry. Each toxic one also shares out one vote."""
+    """Per batch, how many distinct words of toxic and of clean documents fit each entry.
+
+    Each toxic document also shares out one vote, so that a much-copied one cannot fill the list of proposals.
+    """
     folder = Folder()
     for batch in batches:
-        toxic, clean, votes = Counter(), Counter(), Counter()
+        tallies = {name: Counter() for name in _TALLIES}
         for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = {word for word in folder.words(text) if len(word) <= _LONGEST_TERM}
-            entries = words | {f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
-            (toxic if is_toxic else clean).update(entries)
-            if is_toxic and entries:
-                votes.update(dict.fromkeys(entries, 10**9 // len(entries)))
-        for name, counts in (("toxic", toxic), ("clean", clean), ("votes", votes)):
-            totals = dict.fromkeys(("toxic", "clean", "votes"), np.zeros(len(counts), np.int64))
-            totals[name] = np.fromiter(counts.values(), np.int64)
-            yield pa.record_batch({"entry": pa.array(list(counts), pa.string())} | totals)
+            stems = [f"{word[:length]}+" for length in _STEM_LENGTHS for word in words if len(word) > length]
+            tallies["toxic" if is_toxic else "clean"].update([*words, *stems])
+            if is_toxic and (entries := words.union(stems)):
+                tallies["documents"].update(entries)
+                tallies["votes"].update(dict.fromkeys(entries, 10**9 // len(entries)))
+        for name, counts in tallies.items():
+            columns = dict.fromkeys(_TALLIES, np.zeros(len(counts), np.int64))
+            columns[name] = np.fromiter(counts.values(), np.int64)
+            yield pa.record_batch({"entry": pa.array(list(counts), pa.string())} | columns)
 
 
 def _propose_terms(examples: DataFrame, max_terms: int) -> list[str]:
     toxic_texts, clean_texts = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    counts = map_batches(examples, _count_entries, "entry string, toxic long, clean long, votes long")
-    totals = counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "votes")))
+    counts = map_batches(examples, _count_entries, ", ".join(["entry string", *(f"{name} long" for name in _TALLIES)]))
+    totals = counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in _TALLIES))
     telling = F.col("toxic") * clean_texts > F.col("clean") * toxic_texts * _LEAST_LIFT
-    ranked = totals.where(telling & (F.col("toxic") >= _LEAST_DOCUMENTS)).orderBy(F.desc("votes"), "entry")
+    ranked = totals.where(telling & (F.col("documents") >= _LEAST_DOCUMENTS)).orderBy(F.desc("votes"), "entry")
     return [row.entry for row in ranked.limit(max_terms).collect()]
 
 
@@ -95,7 +103,7 @@ def _newton_step(values: np.ndarray, logits: np.ndarray, toxic: np.ndarray, pena
 
 
 def _fit_weights(examples: pa.Table, start: Lexicon) -> Lexicon:
-    """Coordinate descent on the logistic loss. Given terms are drawn to their own weights and new ones to zero."""
+    """Coordinate descent on the logistic loss. Terms are drawn to their given weights; those of weight 0 are new."""
     toxic = examples["toxic"].to_numpy().astype(float)
     rows, terms = pc.list_parent_indices(examples["terms"]).to_numpy(), pc.list_flatten(examples["terms"]).to_numpy()
     values = pc.list_flatten(examples["counts"]).to_numpy() * examples["scale"].to_numpy()[rows]
@@ -106,14 +114,16 @@ def _fit_weights(examples: pa.Table, start: Lexicon) -> Lexicon:
     prior = np.array(list(start.weights.values()), float)
     weights, bias = prior.copy(), start.bias
     logits = bias + np.bincount(rows, weights[terms] * values, len(toxic))
-    for _ in range(_SWEEPS):
-        for term, at, value in columns:
-            penalty_slope = _RIDGE * (weights[term] - prior[term]) + _LASSO * (prior[term] == 0)
-            step = max(_newton_step(value, logits[at], toxic[at], penalty_slope), -weights[term])
-            weights[term] += step
-            logits[at] += step * value
-        step = _newton_step(np.ones(len(toxic)), logits, toxic, _RIDGE * (bias - start.bias))
-        bias, logits = bias + step, logits + step
+    for lasso in (_LASSO, 0.0):
+        for _ in range(_SWEEPS):
+            for term, at, value in columns:
+                penalty_slope = _RIDGE * (weights[term] - prior[term]) + lasso * (prior[term] == 0)
+                step = max(_newton_step(value, logits[at], toxic[at], penalty_slope), -weights[term])
+                weights[term] += step
+                logits[at] += step * value
+            step = _newton_step(np.ones(len(toxic)), logits, toxic, _RIDGE * (bias - start.bias))
+            bias, logits = bias + step, logits + step
+        columns = [column for column in columns if weights[column[0]] > 0]
     kept = {term: float(weight) for term, weight in zip(start.weights, weights) if weight > 0}
     return replace(start, weights=kept, bias=float(bias))
 

@@ -36,7 +36,8 @@ _SHORT_TEXT_WORDS = 100
 class Lexicon:
     """Weighted terms, and phrases in which they are harmless.
 
-    Entries are whole words or phrases. A ``*`` at either end lets the word go on, as in ``idiot*``.
+    Entries are whole words or phrases. A ``*`` at either end lets the word go on, as in ``idiot*``, and a closing
+    ``+`` makes it go on: ``ass+`` fits neither "ass" nor "class".
     """
 
     weights: Mapping[str, float]
@@ -70,16 +71,20 @@ class Matcher:
         for term, entry in [*((None, phrase) for phrase in lexicon.exceptions), *enumerate(lexicon.weights)]:
             if not (words := self._folder.words(entry)):
                 raise ValueError(f"The entry {entry!r} has no letters to match.")
-            pattern = " " * (entry[0] != "*") + " ".join(words) + " " * (entry[-1] != "*")
+            pattern = " " * (entry[0] != "*") + " ".join(words) + " " * (entry[-1] not in "*+")
             if pattern not in self._automaton:
-                self._automaton.add_word(pattern, (term, len(pattern.lstrip()), len(pattern.strip())))
+                self._automaton.add_word(pattern, (term, len(pattern.lstrip()), len(pattern.strip()), entry[-1] == "+"))
         self._automaton.make_automaton()
 
     def find(self, text: str) -> tuple[list[int], float]:
         """The place in the lexicon of each term found, with repeats, and the factor for the text's length."""
         words = self._folder.words(text)
-        found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
-        spans = [(last - back, last - back + length, term) for last, (term, back, length) in found]
+        folded = f" {' '.join(words)} "
+        spans = [
+            (last - back, last - back + length, term)
+            for last, (term, back, length, goes_on) in (self._automaton.iter(folded) if len(self._automaton) else ())
+            if not goes_on or folded[last + 1] != " "
+        ]
         exceptions = sorted((start, end) for start, end, term in spans if term is None)
         starts, covered = [start for start, _ in exceptions], [-1, *accumulate((end for _, end in exceptions), max)]
         terms = [term for start, end, term in spans if term is not None and covered[bisect_right(starts, start)] < end]
