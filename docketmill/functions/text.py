@@ -20,9 +20,9 @@ _PLAIN_LETTERS = {"ø": "o", "đ": "d", "ł": "l"} | {
 }
 
 
-def first_match(text: Column, pattern: str) -> Column:
-    """The first group of ``pattern`` in ``text``; null, not empty, without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+def first_match(text: Column, pattern: str, group: int = 1) -> Column:
+    """A group of the first match of ``pattern`` in ``text``; null, not empty, without a match."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def court_slug(court_url: Column) -> Column:

@@ -1,11 +1,13 @@
 """Entity resolution: one identity for each real person, firm or office behind the party rows.
 
-1. Spelling. Letter case, accents, punctuation, spacing and "et al." never tell two parties apart.
-2. Typos. A spelling one edit away from a commoner one is read as that one, unless it recurs too often for a slip.
-3. Initials. A person named without a middle initial takes the one that the name has elsewhere in the same court,
-   if it has only one there. Different initials are different people.
-4. Namesakes. A rare personal name is one person everywhere. A name whose parts are so common that a stranger
-   could well bear it is one person per court. Firms and offices are the same everywhere.
+1. Spelling. Letter case, accents, punctuation, spacing and "et al." never tell two parties apart, and "Lee, Ann" is
+   Ann Lee.
+2. Typos. A spelling one slip away from another is read as that one if the evidence says so; see ``typos``.
+3. Initials. "A. Lee" is the only A... Lee of the same case, or else of the same court. A person named without a middle
+   initial takes the one that the name has in that court, if it has only one there. Different initials are different
+   people.
+4. Namesakes. A personal name is one person per court if a stranger is likelier to bear it than a person is to appear
+   in two courts, unless it is used far too often for that. Firms and offices are the same everywhere.
 
 Names are compared once each, however often they occur, so a litigant of millions of cases costs no more than
 any other.
@@ -13,113 +15,95 @@ any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.functions.text import plain_spelling
+from docketmill.functions.text import first_match, plain_spelling
 from docketmill.operators.judges import with_decision
-from docketmill.operators.similarity import similar_pairs
 from docketmill.operators.skew import join_lookup
+from docketmill.operators.typos import corrections
 from docketmill.runtime import materialize, spread
 
-_SHORTEST_CORRECTED = 10
-_WRITTEN_FORM = ["name", "stated_type"]
 _WITH_INITIAL = r"\A(\S{2,}) (\p{L}) (\S{2,})\z"
 
+# What follows a comma without being a given name.
+_SUFFIXES = "jr|sr|ii|iii|iv|esq|et al|inc|llc|llp|ltd|co|corp"
+_FAMILY_FIRST = rf"(?i)\A([^,]++),(?!\s*(?:{_SUFFIXES})\b)([^,]+?)(?:,?\s+et al\.?\s*)?\z"
 
-def _mentions(parties: DataFrame, cases: DataFrame) -> DataFrame:
-    """The distinct party rows with their court. ``stated_type`` is empty, not null, so that it can be joined on."""
-    stated_type = F.coalesce(F.max(F.lower("party_type")), F.lit("")).alias("stated_type")
-    distinct = parties.groupBy("party_id", "case_id", "name").agg(stated_type, F.max(F.lower("role")).alias("role"))
-    return join_lookup(distinct, cases.select("case_id", "court_slug"), "case_id", "left", like=parties)
+# The most party rows that one ordinary person accounts for. A name used more often belongs to a repeat litigant.
+_ORDINARY_USES = 5
 
 
-def _written_forms(mentions: DataFrame) -> DataFrame:
-    """Each ``name`` and ``stated_type`` with its ``uses``, split into a plain ``spelling`` and an ``initial``."""
-    plain, may_be_person = F.col("plain"), F.col("stated_type").isin("", "person")
+def _mentions(parties: DataFrame, cases: DataFrame) -> DataFrame:
+    """The distinct party rows with their court, and their name as a plain ``spelling`` and a middle ``initial``."""
+    stated = F.max(F.lower("party_type")).alias("stated_type"), F.max(F.lower("role")).alias("role")
+    distinct = spread(parties.groupBy("party_id", "case_id", "name").agg(*stated))
+    name, plain, may_be_person = F.col("name"), F.col("plain"), F.col("may_be_person")
+    turned = F.when(may_be_person & name.contains(","), F.regexp_replace(name, _FAMILY_FIRST, "$2 $1"))
     return (
-        spread(mentions.groupBy(*_WRITTEN_FORM).agg(F.count("*").alias("uses")))
-        .withColumn("plain", plain_spelling(F.col("name")))
-        .withColumns(
-            {
-                "spelling": F.when(may_be_person, F.regexp_replace(plain, _WITH_INITIAL, "$1 $3")).otherwise(plain),
-                "initial": F.when(may_be_person, F.nullif(F.regexp_extract(plain, _WITH_INITIAL, 2), F.lit(""))),
-            }
-        )
+        join_lookup(distinct, cases.select("case_id", "court_slug"), "case_id", "left", like=parties)
+        .withColumn("may_be_person", F.coalesce(F.col("stated_type").isin("", "person"), F.lit(True)))
+        .withColumn("plain", plain_spelling(turned.otherwise(name)))
+        .withColumn("spelling", F.when(may_be_person, F.regexp_replace(plain, _WITH_INITIAL, "$1 $3")).otherwise(plain))
+        .withColumn("initial", F.when(may_be_person, first_match(plain, _WITH_INITIAL, group=2)))
         .drop("plain")
     )
 
 
-def _corrections(forms: DataFrame, typo_share: float) -> DataFrame:
-    """``(spelling, corrected)`` for the typos. Nothing is corrected to a typo, so corrections never chain."""
-    long_enough = forms.where(F.length("spelling") >= _SHORTEST_CORRECTED)
-    uses = materialize(long_enough.groupBy("spelling").agg(F.sum("uses").alias("count")))
-    pairs = similar_pairs(uses.select(F.col("spelling").alias("name")), max_edits=1)
-    slips, usual = F.col("count"), F.col("corrected_count")
-    close = materialize(
-        pairs.selectExpr("stack(2, name_a, name_b, name_b, name_a) AS (spelling, corrected)")
-        .join(uses, "spelling")
-        .join(uses.toDF("corrected", "corrected_count"), "corrected")
-        .where((usual > slips) & (slips - 1 <= typo_share * usual))
-    )
-    # "Local 41" and "Local 47" differ on purpose. Placed earlier, this test would run on every candidate pair.
-    offers = close.where(F.regexp_replace("spelling", r"\D", "") == F.regexp_replace("corrected", r"\D", ""))
-    return (
-        offers.join(offers.select(F.col("spelling").alias("corrected")), "corrected", "left_anti")
-        .groupBy("spelling")
-        .agg(F.max(F.struct("corrected_count", "corrected"))["corrected"].alias("corrected"))
-    )
-
-
-def _usual_types(forms: DataFrame) -> DataFrame:
-    """Each ``full_name`` with its commonest ``party_type``, and whether it is ever written ``without_initial``."""
-    stated_type = F.nullif(F.col("stated_type"), F.lit(""))
-    per_type = forms.groupBy("full_name", stated_type.alias("party_type")).agg(
-        F.sum(F.when(stated_type.isNotNull(), F.col("uses"))).alias("uses"),
-        F.bool_or(F.col("initial").isNull()).alias("without_initial"),
+def _only(value: str) -> Column:
+    return F.when(F.min(value) == F.max(value), F.min(value))
+
+
+def _with_full_names(mentions: DataFrame, typo_share: float) -> DataFrame:
+    """Add ``full_name``: the spelling with its typo corrected, or with its shortened given name written out."""
+    fixed = join_lookup(mentions, materialize(corrections(mentions, typo_share)), "spelling", "left")
+    named = fixed.withColumn("full_name", F.coalesce("corrected", "spelling"))
+    short = F.when(F.col("may_be_person"), F.regexp_replace("full_name", r"\A(\p{L})\S* ", "$1 "))
+    named = named.withColumn("short_name", F.coalesce(short, "full_name"))
+    is_short = F.col("may_be_person") & F.col("full_name").rlike(r"\A\p{L} ")
+    shortened = materialize(named.where(is_short).select("short_name").distinct())
+    if shortened.isEmpty():
+        return named
+    named = materialize(named)
+    long_forms = materialize(join_lookup(named.where(~is_short), shortened, "short_name", "left_semi"))
+    completed = named
+    for place in ("case_id", "court_slug"):
+        known = long_forms.groupBy("short_name", place).agg(_only("full_name").alias(f"by_{place}"))
+        completed = join_lookup(completed, known, ["short_name", place], "left", like=named)
+    written_out = F.when(is_short, F.coalesce("by_case_id", "by_court_slug"))
+    return completed.withColumn("full_name", F.coalesce(written_out, "full_name"))
+
+
+def _names(mentions: DataFrame) -> DataFrame:
+    """Each ``full_name`` with its ``uses``, its commonest ``party_type``, and whether it ``travels`` between courts."""
+    stated_type = F.nullif(F.col("stated_type"), F.lit("")).alias("party_type")
+    per_type = mentions.dropna(subset="full_name").groupBy("full_name", stated_type).agg(
+        F.count("*").alias("uses"), F.min("court_slug").alias("first_court"), F.max("court_slug").alias("last_court")
     )
     return per_type.groupBy("full_name").agg(
-        F.max(F.struct("uses", "party_type"))["party_type"].alias("party_type"),
-        F.bool_or("without_initial").alias("without_initial"),
+        F.sum("uses").alias("uses"),
+        F.max(F.struct(F.col("party_type").isNotNull(), "uses", "party_type"))["party_type"].alias("party_type"),
+        F.coalesce(F.min("first_court") != F.max("last_court"), F.lit(False)).alias("travels"),
     )
 
 
 def _common_names(names: DataFrame, namesake_odds: float) -> DataFrame:
-    """The personal names that strangers would bear too if given and family names combined at random."""
-    people = names.where(F.col("party_type") == "person").select(
-        "full_name",
-        F.substring_index("full_name", " ", 1).alias("given"),
-        F.substring_index("full_name", " ", -1).alias("family"),
+    """The personal names that strangers would bear too if given and family names combined at random.
+
+    How often one person appears in two courts is measured on the names that no stranger is expected to bear.
+    """
+    people = names.where(F.col("party_type") == "person").withColumns(
+        {"given": F.substring_index("full_name", " ", 1), "family": F.substring_index("full_name", " ", -1)}
     )
     counted = people
     for part in ("given", "family"):
         bearers = people.groupBy(part).agg((F.count("*") - 1.0).alias(f"others_{part}"))
         counted = join_lookup(counted, bearers, part, like=people)
-    strangers = F.col("others_given") * F.col("others_family") / people.agg(F.count("*")).scalar()
-    return counted.where(strangers >= namesake_odds).select("full_name", F.lit(True).alias("is_common"))
-
-
-def _resolve_forms(forms: DataFrame, typo_share: float, namesake_odds: float) -> DataFrame:
-    """Each non-blank written form with its corrected ``full_name`` and what is known about that name."""
-    corrected = (
-        forms.where(F.col("spelling").isNotNull())
-        .join(materialize(_corrections(forms, typo_share)), "spelling", "left")
-        .withColumn("full_name", F.coalesce("corrected", "spelling"))
-        .withColumn("typo_corrected", F.col("corrected").isNotNull())
-    )
-    names = materialize(_usual_types(corrected))
-    described = names.join(_common_names(names, namesake_odds), "full_name", "left")
-    return corrected.drop("spelling", "corrected", "uses").join(described, "full_name")
-
-
-def _local_initials(mentions: DataFrame, forms: DataFrame) -> DataFrame:
-    """``(full_name, court_slug, local_initial)`` where a court knows a name with exactly one initial."""
-    initialled = forms.where(F.col("without_initial") & F.col("initial").isNotNull())
-    return (
-        join_lookup(mentions, initialled, _WRITTEN_FORM)
-        .groupBy("full_name", "court_slug")
-        .agg(F.when(F.min("initial") == F.max("initial"), F.min("initial")).alias("local_initial"))
-    )
+    strangers = F.col("others_given") * F.col("others_family") / max(people.count(), 1)
+    travelling, unique = counted.where(strangers == 0).agg(F.count_if("travels"), F.count("*")).first()
+    is_common = strangers >= min(namesake_odds, (travelling + 1) / (unique + 1))
+    common = counted.where(is_common & (F.col("uses") <= _ORDINARY_USES * (1 + strangers)))
+    return common.select("full_name", F.lit(True).alias("is_common"))
 
 
 def resolve_litigants(
@@ -130,17 +114,19 @@ def resolve_litigants(
     ``litigant`` is the resolved name, and ``litigant_id`` is the same wherever that litigant appears. Both are
     null for a blank name. ``home_court`` is set for a common personal name, which is only matched there.
 
-    A typo may recur in ``typo_share`` of the uses of its right spelling. A name is common once ``namesake_odds``
-    strangers are expected to bear it.
+    A typo may recur in ``typo_share`` of the uses of its right spelling. A name is common at the latest once
+    ``namesake_odds`` strangers are expected to bear it.
     """
-    mentions = materialize(_mentions(parties, cases))
-    forms = materialize(_resolve_forms(materialize(_written_forms(mentions)), typo_share, namesake_odds))
-    named = join_lookup(mentions, forms, _WRITTEN_FORM, "left")
+    mentions = materialize(_with_full_names(materialize(_mentions(parties, cases)), typo_share))
+    names, home = materialize(_names(mentions)), ["full_name", "court_slug"]
+    described = materialize(names.join(_common_names(names, namesake_odds), "full_name", "left"))
+    initialled = mentions.dropna(subset="initial").groupBy(*home)
+    initials = materialize(initialled.agg(_only("initial").alias("local_initial")))
     name, initial = F.col("full_name"), F.coalesce("initial", "local_initial")
     with_initial = F.overlay(name, F.concat(F.lit(" "), initial), F.nullif(F.instr(name, " "), F.lit(0)), F.lit(0))
     identity = F.md5(F.concat_ws("@", "litigant", "home_court"))
     return (
-        join_lookup(named, materialize(_local_initials(mentions, forms)), ["full_name", "court_slug"], "left")
+        join_lookup(join_lookup(mentions, described, "full_name", "left"), initials, home, "left", like=mentions)
         .withColumn("litigant", F.coalesce(with_initial, name))
         .withColumn("home_court", F.when(F.col("is_common"), F.col("court_slug")))
         .select(
@@ -152,7 +138,7 @@ def resolve_litigants(
             "litigant",
             F.coalesce("party_type", F.nullif(F.col("stated_type"), F.lit(""))).alias("party_type"),
             "home_court",
-            F.coalesce("typo_corrected", F.lit(False)).alias("typo_corrected"),
+            F.col("corrected").isNotNull().alias("typo_corrected"),
         )
     )
 

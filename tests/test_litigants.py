@@ -131,3 +131,52 @@ def test_distinct_litigants_are_estimated_within_five_percent(spark, data_root,
     exact = {row[:3]: row[3] for row in zip(*counted.to_pydict().values())}
     estimated = {row[:3]: row[3] for row in listed(litigants.approx_distinct_litigants(spark, data_dir))}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
+
+
+def identities(mentions: list[tuple], courts: int = 1) -> list[str]:
+    """The litigant behind each ``(case_id, name, party_type)``. A case's court follows from its id."""
+    stored = cases("case_id court_slug", *{(case_id, f"c{case_id % courts}") for case_id, *_ in mentions})
+    rows = parties("party_id case_id name party_type", *((n, *mention) for n, mention in enumerate(mentions)))
+    return listed(resolve_litigants(rows, stored).orderBy("party_id"), "litigant_id")
+
+
+def test_short_names_swaps_and_turned_names_are_matched_but_relatives_are_not():
+    same = [
+        [*[(1, "Acme Inc", "company")] * 40, (2, "Acmee Inc", "company")],
+        [(1, "Joan Peterson", "person"), (2, "Joan Peterson", "person")],
+        [(1, "John Peterson", "person")],
+        [(3, name, "person") for name in ["Maria Gonzalez"] * 2 + ["Maria Gonzalze", "M. Gonzalez", "Gonzalez, Maria"]],
+        [(4, "Mateo Gonzalez", "person"), (4, "Gonzalez, M.", None)],
+        [(5, "M Gonzalez", "person")],
+        [(6, "Karl Lindner", "person")] * 60,
+        *([(6, name, "person")] for name in ("Karl Linder", "Eva Linder", "Tom Linder", "Linder, Jr.")),
+    ]
+    truth = [identity for identity, written in enumerate(same) for _ in written]
+    assert groups(enumerate(identities(sum(same, [])))) == groups(enumerate(truth))
+
+
+def test_planted_identities_are_recovered():
+    chance, truth, mentions = random.Random(1), [], []
+
+    def word(syllables: int) -> str:
+        return "".join(chance.choice("bdgklmnprstv") + chance.choice("aeiou") for _ in range(syllables)).title()
+
+    def written(given: str, family: str) -> str:
+        at = chance.randrange(1, len(family) - 1)
+        one, two = family[at : at + 2]
+        slip = chance.choice([two, two + one, "x" + two, family[at - 1] + one + two])
+        ways = [f"{given} {family}", f"{given} {family[:at]}{slip}{family[at + 2:]}", f"{family}, {given}"]
+        return chance.choices([*ways, f"{given[0]}. {family}"], [85, 5, 5, 5])[0]
+
+    given_names, family_names = [word(2) for _ in range(150)], [word(chance.choice([3, 4])) for _ in range(1200)]
+    for person in range(2000):
+        name, court = (chance.choice(given_names), chance.choice(family_names)), chance.randrange(20)
+        for _ in range(chance.choice([1, 1, 2, 3, 6])):
+            truth.append(person)
+            mentions.append((20 * chance.randrange(100) + court, written(*name), "person"))
+    found, true = (
+        {pair for group in groups(enumerate(labels)) for pair in combinations(sorted(group), 2)}
+        for labels in (identities(mentions, courts=20), truth)
+    )
+    print(f"Pairwise precision {len(found & true) / len(found):.3f}, recall {len(found & true) / len(true):.3f}")
+    assert len(found & true) >= 0.99 * len(found) and len(found & true) >= 0.95 * len(true)
