@@ -1,7 +1,8 @@
 """Each court's monthly filings, a year ahead.
 
 A single court's months are too noisy to show a trend or a season, so both are fitted to the nation as a whole.
-A court's forecast is the national curve times the share of it that the court has lately held.
+A court's forecast is the national curve times the share of it that the court has lately held. Both fits use every
+month of the history. Old months weigh less, and so do months that lie far off the fit, such as those of a mass filing.
 """
 
 from __future__ import annotations
@@ -9,79 +10,87 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.operators.slicing import ALL_CASES
-from docketmill.runtime import materialize
+from docketmill.runtime import materialize, ship_with_tasks
 
 # In months: how fast the past loses weight for the national curve, and for a court's share.
 _CURVE_HALF_LIFE = 48
 _SHARE_HALF_LIFE = 24
-# Older months would weigh next to nothing.
-_MONTHS_REMEMBERED = 360
 
+# A month this many typical deviations off the fit has half its weight.
+_FAR_OFF = 3.0
+_REWEIGHTINGS = 8
 
-def _ordinary_filings(filings: Column) -> Column:
-    """A day's filings without mass filings, which do not recur: at most three times a busy day of that year."""
-    court_year = Window.partitionBy("court_slug", F.floor(F.col("month_no") / 12))
-    return F.least(filings, 3 * F.percentile(filings, 0.9).over(court_year))
+ship_with_tasks(__name__)
 
 
-def _national_curve(filings: dict[int, float], horizon: int) -> list[float]:
-    """Fit growth and season to the national monthly counts, from the oldest remembered month to the horizon."""
-    months = np.arange(-_MONTHS_REMEMBERED, horizon)
-    observed = np.array([filings.get(month, 0.0) for month in months])
-    if not observed.any():
-        return [1.0] * len(months)
-    # A few stray early dates must not make the history look like years of explosive growth.
-    begun = observed.cumsum() > 0.002 * observed.sum()
-    weights = np.where(begun & (months < 0), 0.5 ** (-months / _CURVE_HALF_LIFE), 0.0)
+def _history(months: np.ndarray, filings: np.ndarray) -> np.ndarray:
+    """The filings of every month from the first of ``months`` to month -1, the last before the forecast."""
+    return np.bincount(months - months.min(), filings, minlength=-months.min())
+
+
+def _recency(count: int, half_life: int) -> np.ndarray:
+    return 0.5 ** (np.arange(count, 0, -1) / half_life)
+
+
+def _trust(deviations: np.ndarray) -> np.ndarray:
+    return 1 / (1 + (deviations / _FAR_OFF) ** 2)
+
+
+def _national_curve(observed: np.ndarray, horizon: int) -> np.ndarray:
+    """Growth and season, fitted to the logarithms of the national counts and carried on to the horizon."""
+    months, logs = np.arange(-len(observed), horizon), np.log1p(observed)
     angles = 2 * np.pi * np.outer(months, (1, 2, 3)) / 12
     design = np.column_stack([np.ones(len(months)), months / 12, np.sin(angles), np.cos(angles)])
-    shrinkage = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
-    weighted = design.T * weights
-    return np.exp(design @ np.linalg.solve(weighted @ design + shrinkage, weighted @ np.log1p(observed))).tolist()
+    past, shrinkage = design[: len(observed)], np.diag([0.0] + [1.0] * (design.shape[1] - 1))
+    # The logarithm of a small count says little, so a few stray early dates do not look like years of growth.
+    usual = np.median(observed[observed > 0][-_CURVE_HALF_LIFE:])
+    weights = given = _recency(len(observed), _CURVE_HALF_LIFE) * np.minimum((observed + 1) / usual, 1) ** 2
+    for _ in range(_REWEIGHTINGS):
+        fit = np.linalg.solve(past.T * weights @ past + shrinkage, past.T * weights @ logs)
+        misses = np.abs(logs - past @ fit)
+        typical = 1.4826 * np.quantile(misses, 0.5, weights=given, method="inverted_cdf")
+        weights = given * _trust(misses / max(typical, usual**-0.5))
+    # A trend carried back over centuries must stay within what a double can hold.
+    return np.exp(np.clip(design @ fit, -50, 50))
+
+
+def _share(observed: np.ndarray, nation: np.ndarray) -> float:
+    """A court's share of the curve over all months since its first filing, the empty ones included."""
+    weights = given = _recency(len(observed), _SHARE_HALF_LIFE)
+    for _ in range(_REWEIGHTINGS):
+        share = weights @ observed / (weights @ nation)
+        weights = given * _trust((observed - share * nation) / np.sqrt(2 * share * nation + 1))
+    return share
 
 
 def forecast_filings(cases: DataFrame, first_month: date, horizon: int = 12) -> DataFrame:
     """``(court_slug, bucket, actual, forecast)`` from ``first_month`` on, learnt only from earlier filings."""
     first_month = first_month.replace(day=1)
     month_no = (F.year("filing_date") - first_month.year) * 12 + F.month("filing_date") - first_month.month
-    monthly = materialize(
-        ALL_CASES.dated(cases)
-        .groupBy("court_slug", "filing_date")
-        .count()
-        .withColumn("month_no", month_no)
-        .withColumn("ordinary", _ordinary_filings(F.col("count")))
-        .groupBy("court_slug", "month_no")
-        .agg(F.sum("count").alias("actual"), F.sum("ordinary").alias("ordinary"))
-    )
-    month = F.col("month_no")
-    is_remembered = month.between(-_MONTHS_REMEMBERED, -1)
-    national = monthly.where(is_remembered).groupBy(month).agg(F.sum("ordinary"))
-    curve = F.from_json(F.lit(str(_national_curve(dict(national.collect()), horizon))), "array<double>")
-
-    def weight(number: Column) -> Column:
-        return F.pow(0.5, -number / _SHARE_HALF_LIFE)
+    counts = ALL_CASES.dated(cases).groupBy("court_slug", month_no.alias("month_no")).agg(F.count("*").alias("actual"))
+    monthly = materialize(counts)
+    past = monthly.where("month_no < 0")
+    national = np.array(past.groupBy("month_no").sum("actual").collect() or [(-1, 1)])
+    curve = _national_curve(_history(*national.T), horizon)
 
-    def nation(number: Column) -> Column:
-        return curve[number + _MONTHS_REMEMBERED]
+    def forecast(court: pd.DataFrame) -> pd.DataFrame:
+        observed = _history(court.month_no.to_numpy(), court.actual.to_numpy())
+        ahead = _share(observed, curve[-horizon - len(observed) : -horizon]) * curve[-horizon:]
+        return pd.DataFrame({"court_slug": court.court_slug[0], "month_no": range(horizon), "forecast": ahead})
 
-    # A court's share is taken over all months since its first filing, the empty ones included.
-    since_first = F.sequence(F.greatest(F.min(month), F.lit(-_MONTHS_REMEMBERED)), F.lit(-1))
-    expected = F.aggregate(since_first, F.lit(0.0), lambda so_far, number: so_far + weight(number) * nation(number))
-    seen = F.sum(F.when(is_remembered, weight(month) * F.col("ordinary")).otherwise(0.0))
     return (
-        monthly.where(month < 0)
-        .groupBy("court_slug")
-        .agg((seen / expected).alias("share"))
-        .withColumn("month_no", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        past.groupBy("court_slug")
+        .applyInPandas(forecast, "court_slug string, month_no int, forecast double")
         .join(monthly, ["court_slug", "month_no"], "left")
         .select(
             "court_slug",
-            F.add_months(F.lit(first_month), month).alias("bucket"),
+            F.add_months(F.lit(first_month), F.col("month_no")).alias("bucket"),
             F.coalesce("actual", F.lit(0)).alias("actual"),
-            (F.col("share") * nation(month)).alias("forecast"),
+            "forecast",
         )
     )

@@ -22,6 +22,9 @@ _CLUES = ("cause", *_WEAK_CLUES)
 # A clue must be seen with a code this often before it moves the odds much.
 _PRIOR_CASES = 20.0
 
+# Causes are kept as hashes. All that training never saw become this one value, and so are scored once.
+_UNSEEN_CAUSE = 0
+
 
 def _code_probabilities(contexts: DataFrame, counts: DataFrame) -> DataFrame:
     """The likeliest code, and its probability, for each distinct combination of clues."""
@@ -30,12 +33,9 @@ def _code_probabilities(contexts: DataFrame, counts: DataFrame) -> DataFrame:
     # The overall share breaks ties between codes, and is all there is to say about a cause never seen.
     by_cause = counts.groupBy("cause", "nos").agg(F.sum("n").alias("n")).join(overall, "nos")
     odds = by_cause.select("cause", "nos", "share", (F.col("n") + F.col("share")).alias("odds")).union(
-        overall.select(F.lit(None), "nos", "share", "share")
-    )
-    known_causes = counts.select("cause", F.col("cause").alias("known_cause")).distinct()
-    candidates = contexts.join(known_causes, "cause", "left").join(
-        odds.withColumnRenamed("cause", "given"), F.col("known_cause").eqNullSafe(F.col("given"))
+        overall.select(F.lit(_UNSEEN_CAUSE), "nos", "share", "share")
     )
+    candidates = contexts.join(odds, "cause")
     for clue in _WEAK_CLUES:
         seen = counts.groupBy(clue, "nos").agg(F.sum("n").alias("seen"))
         cases = counts.groupBy(clue).agg(F.sum("n").alias("cases"))
@@ -66,7 +66,9 @@ def impute_codes(cases: DataFrame, learn_before: date) -> DataFrame:
         )
     )
     counts = materialize(described.where("trains").groupBy(*_CLUES, "nos").agg(F.count("*").alias("n")))
-    others = described.where("NOT trains")
+    known = counts.select("cause", F.col("cause").alias("known")).distinct()
+    others = join_lookup(described.where("NOT trains"), known, "cause", "left")
+    others = materialize(others.withColumn("cause", F.coalesce("known", F.lit(_UNSEEN_CAUSE))))
     predictions = materialize(_code_probabilities(others.select(*_CLUES).distinct(), counts))
     return join_lookup(others, predictions, _CLUES, "left").select(
         "case_id", F.col("nos").alias("known_nos"), "predicted_nos", "confidence"
