@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -36,17 +37,52 @@ def json_value(text: Column, kind: str) -> Column:
     return checked[0]
 
 
+def _last_values(text: str, kind: StructType, depth: int = 0) -> str:
+    """SQL that reads the well-formed JSON object ``text`` field by field.
+
+    Where a repeated key's last value does not fit its type, Spark keeps an earlier one. Any value fits as text, so the
+    text is read first and parsed after. A variant beside it tells whether that text was quoted.
+    """
+    both = f"read_{depth}"
+
+    def all_as(field_type: str) -> str:
+        return f"from_json({text}, '{', '.join(f'{name} {field_type}' for name in kind.names)}')"
+
+    def value(field: StructField) -> str:
+        raw, typed = f"{both}.raw.{field.name}", f"{both}.typed.{field.name}"
+        is_quoted = f"schema_of_variant({typed}) = 'STRING' AND string({typed}) = {raw}"
+        nested = f"if({is_quoted} OR left({raw}, 1) NOT IN ('{{', '['), NULL, {raw})"
+        if isinstance(field.dataType, StructType):
+            return _last_values(nested, field.dataType, depth + 1)
+        if isinstance(field.dataType, ArrayType):
+            return f"from_json({nested}, '{field.dataType.simpleString()}')"
+        if isinstance(field.dataType, VariantType):
+            return f"nvl2({nested}, try_parse_json({raw}), {typed})"
+        return raw
+
+    parsed = f"named_struct('raw', {all_as('string')}, 'typed', {all_as('variant')})"
+    values = ", ".join(f"'{field.name}', {value(field)}" for field in kind)
+    return f"if({text} RLIKE r'\\A\\s*\\{{', transform(array({parsed}), {both} -> named_struct({values}))[0], NULL)"
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add the struct column ``name``, which is null unless ``text`` is exactly one JSON object.
 
-    ``fields`` lists the wanted keys with their types. A field of another JSON type is null, and the last of
-    a repeated key counts. The parse sits in a generator so that it runs once per row: in a projection,
-    Catalyst would copy it into every later filter.
+    ``fields`` lists the wanted keys with their types: strings, variants, arrays and structs of these. A field of
+    another JSON type is null, and the last of a repeated key counts. Only a row in which something does not fit is
+    read a second time. Each step sits in a generator so that it runs once per row: in a projection, Catalyst would
+    copy it into every later filter.
     """
-    parsed = F.col(name)
-    well_formed = _is_one_clean_value(parsed) | json_value(text, "struct<>").isNotNull()
-    return rows.withColumn(name, F.explode(F.array(_parse_enclosed(text, f"struct<{fields}>")))).withColumn(
-        name, F.when(well_formed, F.get(parsed["enclosed"], 0))
+    parsed, source = F.col(name), f"{name}_source"
+    careful = F.when(
+        json_value(F.col(source), "struct<>").isNotNull(), F.expr(_last_values(source, StructType.fromDDL(fields)))
+    )
+    value = F.when(_is_one_clean_value(parsed), F.get(parsed["enclosed"], 0)).otherwise(careful)
+    return (
+        rows.withColumn(source, text)
+        .withColumn(name, F.explode(F.array(_parse_enclosed(F.col(source), f"struct<{fields}>"))))
+        .withColumn(name, F.explode(F.array(value)))
+        .drop(source)
     )
 
 
@@ -55,6 +91,11 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def json_string(value: Column) -> Column:
+    """A variant as a string, if it is a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
 def json_number(value: Column) -> Column:
     """A variant as a double, if it is a JSON number."""
     return F.when(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))

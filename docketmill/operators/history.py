@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import utc_day
+from docketmill.functions.json_shapes import leaves, skeleton
 from docketmill.functions.numbers import total
 from docketmill.functions.strict_json import json_integer, with_json_object
 from docketmill.operators.keyed import first_per_key, in_blocks, with_previous, with_running_totals
 from docketmill.operators.normalize import parse_dockets, valid_dockets
-from docketmill.operators.skew import hot_keys
+from docketmill.operators.skew import hot_keys, join_lookup
 from docketmill.runtime import materialize
 from docketmill.schemas import ARRIVAL_ORDER
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", type(None): "null"}
-
 
 def _sightings(lines: DataFrame) -> DataFrame:
     """Each line's case, if it names one, and the ``state`` in which it shows that case."""
@@ -81,55 +76,23 @@ def arrival_lag(lines: DataFrame, within_days: int = 7) -> DataFrame:
     )
 
 
-def _shape(line: Column) -> Column:
-    """The leaves of a JSON object, as JSON text; null for any other line.
-
-    No schema is known and objects nest to any depth, which Spark's expressions cannot follow.
-    """
-
-    def leaves(value: dict, prefix: str) -> Iterator[tuple[str, str]]:
-        for key, child in value.items():
-            if isinstance(child, dict):
-                yield from leaves(child, f"{prefix}{key}.")
-            else:
-                yield prefix + key, _JSON_TYPES[type(child)]
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    @F.pandas_udf("string")
-    def shapes(lines: pd.Series) -> pd.Series:
-        decode = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode
-        spelled: dict[frozenset, str] = {}
-
-        def shape(text: str) -> str | None:
-            try:
-                value = decode(text)
-            except (ValueError, RecursionError):
-                return None
-            found = frozenset(leaves(value, "") if isinstance(value, dict) else ())
-            return spelled.get(found) or spelled.setdefault(found, json.dumps(sorted(found)))
-
-        return lines.map(shape, na_action="ignore")
-
-    return shapes(line)
-
-
 def field_profile(lines: DataFrame) -> DataFrame:
     """Each leaf ``path`` and ``json_type`` in the raw lines, with how often and when it was seen.
 
-    Lines are first counted by shape and file, so only the few distinct shapes are split into their leaves.
+    Lines are first stripped of their values and counted, so only the few distinct shapes are split into their leaves.
     """
-    first, last = F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed")
+    seen = F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
+    per_file = lines.groupBy(skeleton(F.col("line")).alias("shape"), "file_name")
+    counted = materialize(per_file.agg(F.count("*").alias("records"), *seen))
+    shapes = materialize(counted.select("shape").dropna().distinct().withColumn("leaves", leaves(F.col("shape"))))
     return (
-        lines.select(_shape(F.col("line")).alias("shape"), "file_name", "landed_at")
-        .groupBy("shape", "file_name")
+        join_lookup(counted, shapes, "shape")
+        .select("*", F.inline("leaves"))
+        .groupBy("path", "json_type")
         .agg(
-            F.count("*").alias("records"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
+            F.sum("records").alias("records"),
+            F.count_distinct("file_name").alias("files"),
+            F.min("first_landed").alias("first_landed"),
+            F.max("last_landed").alias("last_landed"),
         )
-        .withColumn("leaf", F.explode(F.from_json("shape", "array<array<string>>")))
-        .groupBy(F.col("leaf")[0].alias("path"), F.col("leaf")[1].alias("json_type"))
-        .agg(F.sum("records").alias("records"), F.count_distinct("file_name").alias("files"), first, last)
     )

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from docketmill.functions import dates, mercator, numbers, text
+from docketmill.functions import dates, json_shapes, mercator, numbers, text
 from docketmill.functions.strict_json import json_integer, with_json_object
 from tests.helpers import day, listed, table
 
@@ -146,7 +146,6 @@ def test_json_is_read_strictly():
     assert dict(zip(lines, parse_objects(lines))) == {line: parse_in_python(line) for line in lines}
 
 
-@pytest.mark.xfail(strict=True, reason="Spark keeps a repeated key's earlier value if it cannot read the later one.")
 def test_an_unreadable_repeat_of_a_key_counts():
     line = '{"id": 1, "id": {"a": 1, "a": 2}}'
     assert parse_objects([line]) == [parse_in_python(line)]
@@ -158,5 +157,8 @@ def test_randomly_damaged_json_is_judged_as_python_judges_it():
     chance = random.Random(1)
     cuts = [sorted(chance.sample(range(len(whole) + 1), 2)) for _ in range(3000)]
     lines = [whole[:start] + chance.choice(["", "", *'{}[],:"\\ ']) + whole[end:] for start, end in cuts]
+    shapes = table(zip(lines), line="string").select(json_shapes.leaves(json_shapes.skeleton(F.col("line"))))
+    has_leaves = [parse_in_python(line)[0] and bool(json.loads(line)) for line in lines]
+    assert list(map(bool, listed(shapes))) == has_leaves
     verdicts = [found[:2] for found in parse_objects(lines)]
     assert dict(zip(lines, verdicts)) == {line: parse_in_python(line)[:2] for line in lines}

@@ -79,6 +79,9 @@ def test_flattening_takes_the_last_of_a_repeated_key_and_nulls_other_types():
     lines = [
         '{"tags": 5, "tags": ["a", null], "assigned_to": {"id": 1, "id": 2}, "intake": {"fee": {"amount": 4}}}',
         '{"tags": ["a"], "tags": "[\\"b\\"]", "assigned_to": "", "intake": {"fee": {"amount": "4"}}}',
+        '{"assigned_to": {"id": 4}, "assigned_to": "gone", "intake": {"fee": {"amount": 4}, "fee": 5}}',
+        '{"assigned_to": "{\\"id\\": 4}", "intake": 5, "intake": {"fee": {"amount": 4}}, "tags": ["a"]}',
     ]
     flat = flatten_dockets(table(zip(lines), line="string"))
-    assert listed(flat, "tags assigned_to_id intake_fee_amount") == [(["a", None], 2, 4.0), (None, None, None)]
+    expected = [(["a", None], 2, 4.0), (None, None, None), (None, None, None), (["a"], None, 4.0)]
+    assert listed(flat, "tags assigned_to_id intake_fee_amount") == expected
