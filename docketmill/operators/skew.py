@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from docketmill.runtime import cores, fits_broadcast
 
+ROWS_PER_TASK = 2_000_000
+
 _MOST_WAYS = 1024
+_MOST_LARGE_KEYS = 200_000
+_SAMPLED_PER_TASK = 100
 
 
 def _ways(rows: DataFrame) -> int:
@@ -17,19 +21,37 @@ def _ways(rows: DataFrame) -> int:
     return min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_WAYS)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every hot key of ``rows``, and perhaps for a few others.
+def _has_hash(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})") if hashes else F.lit(False)
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every key with a large share of ``rows``, and perhaps for a few others.
 
     One pass over the key columns finds them without a shuffle, and at most 1,024 hashes leave the executors.
     A table small enough to broadcast fits in any task, and has none.
     """
     if fits_broadcast(rows):
         return F.lit(False)
-    fingerprint = f"xxhash64({', '.join(keys)})"
     # One summary per core, not per file split, keeps their merge small.
-    hashes = rows.selectExpr(f"{fingerprint} AS key").coalesce(max(_ways(rows), cores(rows.sparkSession)))
-    found = hashes.freqItems(["key"], 1 / _ways(rows)).first()[0]
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in found)})") if found else F.lit(False)
+    hashes = rows.select(F.xxhash64(*keys).alias("key")).coalesce(max(_ways(rows), cores(rows.sparkSession)))
+    return _has_hash(keys, hashes.freqItems(["key"], 1 / _ways(rows)).first()[0])
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> Column:
+    """A condition that holds for every key too large for one window, and perhaps for a few others.
+
+    That is a key with a large share of ``rows`` or, in a table of any size, with more than ``rows_per_task`` rows.
+    The latter show in a sample that has about a hundred rows of each. The answer decides only how a key is processed.
+    """
+    is_hot = _frequent_keys(rows, keys)
+    if rows.count() > _ways(rows) * rows_per_task:
+        fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+        sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+        large = sampled.where(F.col("count") > fraction * rows_per_task / 2).orderBy(F.desc("count"))
+        is_hot |= _has_hash(keys, [row.key for row in large.take(_MOST_LARGE_KEYS)])
+    return is_hot
 
 
 def join_lookup(
@@ -46,7 +68,7 @@ def join_lookup(
         raise TypeError(f"Both sides must have the same types in {keys}, or equal keys would hash differently.")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    is_hot, ways = hot_keys(rows if like is None else like, keys), _ways(rows)
+    is_hot, ways = _frequent_keys(rows if like is None else like, keys), _ways(rows)
     # The partition's number parts identical copies. Unlike a random salt, this one is the same when a task reruns.
     salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(ways))
     salted = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))

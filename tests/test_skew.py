@@ -91,3 +91,8 @@ def test_the_number_of_blocks_never_changes_a_result(spark, tmp_path, no_broadca
         history = version_history(read_table(spark, data_dir, "docket_lines")).toArrow()
     assert_same_rows(transitions, run_sql(data_dir, ENTRY_TRANSITIONS_SQL))
     assert_same_rows(history, run_sql(data_dir, DOCKET_VERSION_HISTORY_SQL))
+
+
+def test_a_key_with_too_many_rows_is_hot_however_small_its_share(spark):
+    rows = spark.range(100_000).selectExpr("IF(id < 500, -1, id) AS key")
+    assert set(listed(rows.where(hot_keys(rows, ["key"], rows_per_task=400)), "key")) == {-1}
