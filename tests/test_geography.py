@@ -52,6 +52,17 @@ def distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -
     return float(np.linalg.norm(point - start - along * chord))
 
 
+def douglas_peucker_count(points: np.ndarray) -> int:
+    kept, spans = 2, [(0, len(points) - 1)]
+    while spans:
+        start, end = spans.pop()
+        distances = [distance_to_segment(point, *points[[start, end]]) for point in points[start:end]]
+        if max(distances, default=0) > 2500:
+            farthest, kept = start + int(np.argmax(distances)), kept + 1
+            spans += [(start, farthest), (farthest, end)]
+    return kept if kept >= 4 else len(points)
+
+
 @pytest.mark.parametrize("awkward", [False, True], ids=["sample", "awkward"])
 def test_every_dropped_point_lies_within_the_tolerance(spark, data_root, tmp_path, awkward):
     data_dir = AwkwardTables(seed=1).write(tmp_path) if awkward else str(data_root / "sf0.001")
@@ -68,7 +79,9 @@ def test_every_dropped_point_lies_within_the_tolerance(spark, data_root, tmp_pat
         projected = metres(points)
         for start, end in pairwise([*places, len(points) - 1]):
             assert all(distance_to_segment(point, *projected[[start, end]]) <= 2500 for point in projected[start:end])
-    assert sum(len(ring.points) for ring in after.values()) < sum(map(len, before.values()))
+    kept = sum(len(ring.points) for ring in after.values())
+    assert kept < sum(map(len, before.values()))
+    assert kept <= 1.5 * sum(douglas_peucker_count(metres(points)) for points in before.values())
 
 
 def test_other_projections_are_refused(spark):
