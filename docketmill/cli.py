@@ -13,18 +13,18 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from docketmill.functions.dates import PERIODS
-from docketmill.jobs import dashboard, exports, fetch, ingest, load, modelling, transform, upkeep, weekly
+from docketmill.jobs import dashboard, duplicates, exports, fetch, ingest, load, modelling, transform, upkeep, weekly
 from docketmill.models import wins
-from docketmill.operators import geography, latency
+from docketmill.operators import geography, latency, pagination
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.runtime import build_session, materialize
 from docketmill.schemas import DOCKET_PAGES, ddl
 from docketmill.sources import geojson, lookups
 from docketmill.sources.api import ApiClient
 from docketmill.sources.database import URL_SETTING, CaseDatabase
+from docketmill.sources.results import publish
 from docketmill.sources.store import CORE_TABLES, Store
 from docketmill.sources.tidy import read_tidy
-from docketmill.sources.versioned import publish
 from docketmill.streaming.ingest import ingest_landed_files
 
 TOKEN_VARIABLE = "DOCKET_API_TOKEN"
@@ -42,12 +42,13 @@ _OPTIONS = {
     "end": {**_DAY, "help": "last filing date"},
     "before": {**_DAY, "help": "the day after the last filing date"},
     "run_date": {**_DAY, "help": "the Monday that ends the week; without it, all missed weeks are loaded"},
+    "as_of": {**_DAY, "help": "load the weeks that have ended by this day; the default is today"},
     "test_from": {**_DAY, "help": "cases filed from this day on are held out"},
     "courts": {"nargs": "+", "help": "court slugs"},
     "codes": {"nargs": "+", "help": "Nature of Suit codes"},
     "court_list": {"help": "text file or folder with one court slug per line"},
     "api_root": {"help": f"address of the docket API; its token is read from {TOKEN_VARIABLE}"},
-    "recorded": {"help": "Parquet table of recorded API responses to replay"},
+    "recorded": {"help": "Parquet table of recorded API responses, or the raw folder of live pulls"},
     "connections": {"type": int, "help": "tasks that call the API at once"},
     "pause": {"type": float, "help": "seconds that each task waits after a page"},
     "stages": {"nargs": "+", "choices": load.STAGES},
@@ -78,7 +79,14 @@ def _command(run: Callable[..., None]) -> Callable[..., None]:
 
 
 def _recordings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(DOCKET_PAGES)).parquet(path)
+    kept = fetch.recordings(spark, path)
+    return kept.read() if kept.versions() else spark.read.schema(ddl(DOCKET_PAGES)).parquet(path)
+
+
+def _courts(spark: SparkSession, courts: list[str] | None, court_list: str | None) -> fetch.Courts:
+    if (courts is None) == (court_list is None):
+        raise SystemExit("Give either --courts or --court-list.")
+    return courts or lookups.read_slug_list(spark, court_list)
 
 
 def _model_inputs(spark: SparkSession, path: str) -> list[DataFrame]:
@@ -99,9 +107,7 @@ def _list_courts(spark, api_root, out):
 @_command
 def _fetch(spark, api_root, raw, start, before, courts=None, court_list=None, recorded=None, connections=1, pause=1.0):
     """Pull dockets into raw JSONL files."""
-    if (courts is None) == (court_list is None):
-        raise SystemExit("Give either --courts or --court-list.")
-    courts = courts or lookups.read_slug_list(spark, court_list)
+    courts = _courts(spark, courts, court_list)
     if recorded:
         fetch.fetch_recorded(_recordings(spark, recorded), api_root, raw, courts, start, before)
     else:
@@ -109,6 +115,19 @@ def _fetch(spark, api_root, raw, start, before, courts=None, court_list=None, re
         fetch.fetch_live(spark, client, raw, courts, start, before)
 
 
+@_command
+def _audit_pulls(spark, recorded, out):
+    """Write each recorded pull's requests, retries and lost pages."""
+    publish(pagination.audit_pulls(_recordings(spark, recorded)), out)
+
+
+@_command
+def _reconcile(spark, recorded, api_root, store, out):
+    """Write how the stored cases differ from what the API last said."""
+    cases = Store.existing(spark, store).cases.read()
+    exports.export_reconciliation(cases, _recordings(spark, recorded), api_root, out)
+
+
 @_command
 def _transform(spark, raw, tidy, strict=False):
     """Normalise raw files into the tidy layer."""
@@ -142,6 +161,19 @@ def _weekly(spark, raw, store, run_date=None):
         weekly.catch_up(raw, Store(spark, store))
 
 
+@_command
+def _monday(
+    spark, api_root, raw, tidy, store, courts=None, court_list=None, recorded=None, as_of=None, connections=1, pause=1.0
+):
+    """Pull the past week's dockets and load them, with any missed or incomplete week."""
+    places = raw, tidy, Store(spark, store), as_of or date.today()
+    if recorded:
+        weekly.monday_recorded(_recordings(spark, recorded), api_root, *places)
+    else:
+        client = ApiClient(api_root, os.environ.get(TOKEN_VARIABLE), connections, pause)
+        weekly.monday_live(client, _courts(spark, courts, court_list), *places)
+
+
 @_command
 def _follow(spark, raw, store):
     """Load only the raw files that have landed since the last call."""
@@ -150,10 +182,22 @@ def _follow(spark, raw, store):
 
 @_command
 def _upsert(spark, tidy, store):
-    """Let the last tidy version of each docket replace the stored one."""
+    """Let the tidy version of each docket that landed last replace the stored one."""
     upkeep.upsert_cases(read_tidy(spark, tidy), Store(spark, store))
 
 
+@_command
+def _backfill(spark, raw, store):
+    """Fill in missing causes, case names and judges from the raw files."""
+    upkeep.backfill_from_raw(raw, Store.existing(spark, store))
+
+
+@_command
+def _merge_duplicates(spark, store):
+    """Merge each lawsuit that is stored under several ids into one case."""
+    duplicates.merge_duplicates(Store.existing(spark, store))
+
+
 @_command
 def _adopt(spark, data, store, tables=CORE_TABLES):
     """Start the store from existing Parquet tables, without copying them."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketmill.frames import literal_rows
+
 # Hadoop and Arrow know S3 under different schemes.
 _TO_ARROW_SCHEME = ("^s3a:", "s3:")
 
@@ -34,6 +36,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The paths that match ``pattern``, each with the time of its last change in milliseconds."""
+    system, location = _locate(spark, pattern)
+    return {status.getPath().toString(): status.getModificationTime() for status in system.globStatus(location) or []}
+
+
+def empty_file_names(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``file_name`` of each match that has no bytes. Spark's scans pass over such files without a trace."""
+    system, location = _locate(spark, pattern)
+    empty = [status for status in system.globStatus(location) or [] if not status.getLen() and status.isFile()]
+    names = literal_rows(spark, [[status.getPath().getName()] for status in empty], {"file_name": "string"})
+    return names if empty else names.limit(0)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     system, location = _locate(spark, pattern)
     return len(system.globStatus(location) or [])
@@ -54,19 +70,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that did not exist before, and have it removed when the application ends."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    system.deleteOnExit(system.makeQualified(location))
 
 
 def remove_transient_folder(spark: SparkSession, path: str) -> None:
     """Remove early a folder that this application made with ``make_transient_folder``. Any other stays."""
     system, location = _locate(spark, path)
-    if system.cancelDeleteOnExit(location):
+    if system.cancelDeleteOnExit(system.makeQualified(location)):
         system.delete(location, True)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,3 +41,15 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
     """A few parameter rows as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
     text = json.dumps([dict(zip(schema, row, strict=True)) for row in rows], default=str)
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>")))
+
+
+def literal_map(numbers: Mapping[str, int]) -> Column:
+    """A map from texts to integers as a constant. However many entries it has, it is one expression."""
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")
+
+
+def sums_per_key(key: str, *parts: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
+    """One row per ``key`` of any part, with the sums of the parts' named numbers or conditions, in one shuffle."""
+    narrowed = [rows.select(key, *(own[name].cast("bigint").alias(name) for name in own)) for rows, own in parts]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), narrowed)
+    return rows.groupBy(key).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.drop(key).columns))

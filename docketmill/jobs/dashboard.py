@@ -26,17 +26,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.frames import conform
+from docketmill.frames import conform, literal_rows
 from docketmill.functions.dates import check_period
 from docketmill.operators import geography, kpis, latency, rankings, series, subjects
 from docketmill.operators.slicing import CaseSlice
-from docketmill.operators.tallies import daily_tallies
+from docketmill.operators.tallies import daily_tallies, outline
 from docketmill.runtime import materialize, run_together, staged
-from docketmill.sources.versioned import VersionedFolder, publish, read_published
+from docketmill.sources.results import is_published, publish, read_published
 
 ALL = "All"
 TOP_FIVE = "Top 5"
 
+_SHORTCUTS = (ALL, f"{TOP_FIVE} (by count)")
+_CONTROLS = {"control": "string", "position": "int", "value": "string"}
 _SERIES_PANELS = ("series", "court_series", "nos_series")
 _FIGURES = {"panel": "string", "item": "string", "bucket": "date", "value": "double"}
 
@@ -111,17 +113,55 @@ def _latency_panel(cases: DataFrame, chosen: CaseSlice, selectors: Selectors) ->
 
 def _clear(spark: SparkSession, path: str) -> None:
     """Empty a panel that an earlier view showed and this one does not."""
-    if VersionedFolder(spark, path).versions():
+    if is_published(spark, path):
         publish(read_published(spark, path).limit(0), path)
 
 
+def _outline(cases: DataFrame, selectors: Selectors) -> DataFrame:
+    return materialize(outline(cases, CaseSlice(selectors.start, selectors.end).condition()))
+
+
+def needed_tallies(cases: DataFrame, broad: CaseSlice, uniform_filters: bool = False) -> DataFrame:
+    """The daily tallies that some panel counts. The courts and codes reach the scan, and the dates if they can."""
+    return daily_tallies((broad if uniform_filters else replace(broad, start=None, end=None)).apply(cases))
+
+
+def _controls(overview: DataFrame, lookups: Lookups, selectors: Selectors, chosen: CaseSlice) -> DataFrame:
+    listed = {"court_options": _SHORTCUTS, "nos_options": _SHORTCUTS}
+    if _wants_top_five(selectors.codes):
+        listed["top_codes"] = chosen.codes
+    if _wants_top_five(selectors.courts):
+        listed["top_courts"] = chosen.courts
+    entries = [(name, place, str(value)) for name, values in listed.items() for place, value in enumerate(values, 1)]
+    offered = rankings.selector_options(overview, CaseSlice(chosen.start, chosen.end, _listed(selectors.courts)))
+    options = offered.where("selector <> 'date'").select(
+        F.concat("selector", F.lit("_options")), F.col("position") + len(_SHORTCUTS), "choice"
+    )
+    drawn = geography.district_counts(overview, lookups.court_districts, chosen)
+    ends = drawn.join(lookups.boundaries, "district", "left_semi").selectExpr("min(filings) low", "max(filings) high")
+    colours = ends.dropna().selectExpr("'colour_range'", "stack(2, 1, string(low), 2, string(high))")
+    return literal_rows(overview.sparkSession, entries, _CONTROLS).union(options).union(colours)
+
+
+def write_controls(cases: DataFrame, lookups: Lookups, selectors: Selectors, out_dir: str) -> DataFrame:
+    """Publish only what surrounds a view's panels, as ``(control, position, value)``, and return it as read back.
+
+    The controls are the lists ``court_options`` and ``nos_options``, what any "Top 5" stands for as ``top_codes`` and
+    ``top_courts``, and the least and greatest count on the map as ``colour_range``.
+    """
+    overview = _outline(cases, selectors)
+    return publish(_controls(overview, lookups, selectors, resolve(overview, selectors)[1]), f"{out_dir}/controls")
+
+
 def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, out_dir: str) -> dict[str, DataFrame]:
-    """Publish each panel as its own table under ``out_dir``, and return the tables by panel name.
+    """Publish each panel, and the ``controls``, as its own table under ``out_dir``; return the tables by name.
 
-    The cases are scanned twice: once for daily tallies, which all counts come from, and once for durations.
+    A scan of three columns resolves the selectors. Only the chosen courts and codes are then read for the daily
+    tallies, which all counts come from, and for the durations.
     """
-    with staged(daily_tallies(cases)) as tallies:
-        broad, chosen = resolve(tallies, selectors)
+    overview = _outline(cases, selectors)
+    broad, chosen = resolve(overview, selectors)
+    with staged(needed_tallies(cases, broad, selectors.uniform_filters)) as tallies:
         any_date = replace(chosen, start=None, end=None)
         if selectors.uniform_filters:
             broad = any_date = chosen
@@ -130,13 +170,14 @@ def write_dashboard(cases: DataFrame, lookups: Lookups, selectors: Selectors, ou
             "map": lambda: geography.district_map(tallies, lookups.court_districts, lookups.boundaries, chosen),
             "treemap": lambda: subjects.subject_hierarchy(tallies, lookups.nos_codes, any_date),
             "latency": lambda: _latency_panel(cases, chosen, selectors),
+            "controls": lambda: _controls(overview, lookups, selectors, chosen),
         }
         if selectors.courts and ALL not in selectors.courts:
             panels["court_series"] = lambda: series.filings_by_court(tallies, chosen, selectors.period)
         else:
             panels["series"] = lambda: series.filings_over_time(tallies, chosen, selectors.period)
         if broad.codes:
-            panels["nos_series"] = lambda: series.filings_by_code(tallies, broad, selectors.period)
+            panels["nos_series"] = lambda: series.filings_by_code(tallies, broad, selectors.period, overview)
 
         for name in set(_SERIES_PANELS) - set(panels):
             _clear(cases.sparkSession, f"{out_dir}/{name}")
@@ -160,8 +201,8 @@ def main_figures(panels: dict[str, DataFrame], kpi_items: Sequence[str]) -> Data
         "latency": ("group_key", "mean_days"),
     }
     figures = []
-    for name, rows in (panels | {"kpi": kpi}).items():
-        item, value = map(F.expr, item_and_value[name])
+    for name in sorted(panels.keys() & item_and_value.keys()):
+        rows, (item, value) = kpi if name == "kpi" else panels[name], map(F.expr, item_and_value[name])
         figures.append(conform(rows.withColumns({"panel": F.lit(name), "item": item, "value": value}), _FIGURES))
     # Chapters have no item, and a court is drawn once per shape of its district but has one figure.
     return reduce(DataFrame.union, figures).dropna(subset="item").distinct()

@@ -11,11 +11,12 @@ from docketmill import filesystem
 from docketmill.operators import geography
 from docketmill.operators.kpis import summary_cube
 from docketmill.operators.litigants import litigant_sketches
+from docketmill.operators.reconciling import reconcile
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.runtime import materialize
 from docketmill.schemas import CASES
 from docketmill.sources.geojson import write_feature_lines
-from docketmill.sources.versioned import publish
+from docketmill.sources.results import publish
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,11 @@ def export_litigant_sketches(parties: DataFrame, cases: DataFrame, out_dir: str)
     return publish(litigant_sketches(parties, cases), out_dir)
 
 
+def export_reconciliation(cases: DataFrame, responses: DataFrame, api_root: str, out_dir: str) -> DataFrame:
+    """Publish how the cases compare with the API's recorded responses, and return the findings as read back."""
+    return publish(reconcile(cases, responses, api_root), out_dir)
+
+
 def export_light_boundaries(
     boundaries: DataFrame, out_dir: str, tolerance: float = geography.TOLERANCE_METRES
 ) -> LightBoundaries:

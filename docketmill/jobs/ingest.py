@@ -10,18 +10,22 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docketmill.frames import conform
+from docketmill.frames import conform, sums_per_key
+from docketmill.functions.numbers import total
+from docketmill.jobs.transform import transformed_files
 from docketmill.jobs.upkeep import refresh_win_rates, sync_win_labels
 from docketmill.operators.courts import check_court_file
 from docketmill.operators.integrity import UNKNOWN_CASE, check_delivery
 from docketmill.operators.merging import new_cases, rejected_dockets
+from docketmill.operators.normalize import with_reason
 from docketmill.runtime import run_together, staged
 from docketmill.schemas import DATASET, LOAD_ORDER
 from docketmill.sources.lookups import read_court_file
 from docketmill.sources.quarantine import raise_if_refused
 from docketmill.sources.store import Store
-from docketmill.sources.tidy import read_tidy
+from docketmill.sources.tidy import read_tidy, single_file_names
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +36,7 @@ def ingest(tidy_dir: str, store: Store, strict: bool = False) -> int:
     """Sync the win labels, add the tidy folder's new cases, refresh the win rates; return the number added.
 
     The load only inserts: the first valid version of a case stays, whatever later files say. An invalid row is
-    quarantined, or stops a ``strict`` run before anything is written.
+    quarantined, or stops a ``strict`` run before anything is written. What became of each file goes to the load log.
     """
     dockets = read_tidy(store.spark, tidy_dir)
     rejected = rejected_dockets(dockets)
@@ -41,12 +45,48 @@ def ingest(tidy_dir: str, store: Store, strict: bool = False) -> int:
     store.create_tables()
     if not store.outcomes.read().isEmpty():
         sync_win_labels(store)
-    inserted = append_cases(store, dockets, rejected).count()
-    log.info("Inserted %d cases from %s.", inserted, tidy_dir)
-    refresh_win_rates(store)
+    added = append_cases(store, dockets, rejected)
+    inserted, _ = run_together(
+        store.spark, lambda: _log_files(store, _file_counts(tidy_dir, dockets, added)), lambda: refresh_win_rates(store)
+    )
+    return inserted
+
+
+def _file_counts(tidy_dir: str, dockets: DataFrame, added: DataFrame) -> DataFrame:
+    """What a load did with each file. One that another tool staged has as many records as rows."""
+    spark = dockets.sparkSession
+    rows = {"tidy_rows": F.lit(1), "with_id": F.col("case_id").isNotNull(), "invalid": F.col("reason").isNotNull()}
+    counts = sums_per_key(
+        "file_name",
+        (with_reason(dockets), rows),
+        (transformed_files(spark, tidy_dir), {"other": F.expr("records - tidy_rows"), "malformed": F.col("malformed")}),
+        (added.withColumnRenamed("source_file", "file_name"), {"inserted": F.lit(1)}),
+        (single_file_names(spark, tidy_dir), {}),
+    )
+    is_loaded = F.col("with_id") > 0
+    return counts.withColumns(
+        {
+            "status": F.when(is_loaded, "loaded").otherwise("skipped"),
+            "records": F.col("tidy_rows") + F.col("other"),
+            "rejected": F.when(is_loaded, F.col("invalid")).otherwise(0),
+        }
+    )
+
+
+def _log_files(store: Store, counts: DataFrame) -> int:
+    store.load_log.append(counts.withColumn("load_no", F.lit(store.load_log.next_number())))
+    inserted, skipped = last_load(store).agg(total("inserted"), F.count_if(F.col("status") == "skipped")).first()
+    log.info("Inserted %d cases and skipped %d files; %s names each file.", inserted, skipped, store.load_log.path)
     return inserted
 
 
+def last_load(store: Store) -> DataFrame:
+    """The latest load's entries in the log, one per file. A file without any ``case_id`` is ``skipped``."""
+    entries = store.load_log.read()
+    latest = max((version.number for version in store.load_log.versions() if version.mode == "append"), default=0)
+    return entries.where(F.col("load_no") == latest).drop("load_no")
+
+
 def append_cases(
     store: Store, dockets: DataFrame, rejected: DataFrame, order: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from docketmill.models.features import win_features
 from docketmill.models.wins import KINDS, WinModel, fit_win_models
 from docketmill.operators.scoring import calibration_table, ranking_quality
 from docketmill.runtime import run_together
-from docketmill.sources.versioned import publish
+from docketmill.sources.results import publish
 
 CALIBRATION_BINS = 10
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.operators.normalize import MALFORMED, parse_dockets, tidy_dockets
+from docketmill.frames import empty, sums_per_key
+from docketmill.operators.normalize import MALFORMED, is_blank, parse_lines, tidy_dockets
 from docketmill.runtime import run_together, staged
 from docketmill.sources.quarantine import Quarantine, raise_if_refused
-from docketmill.sources.raw import read_raw
-from docketmill.sources.tidy import write_tidy
+from docketmill.sources.raw import empty_raw_files, read_raw
+from docketmill.sources.tidy import tidy_table
+from docketmill.sources.versioned import Layout, Table
+
+_FILE_LOG = Layout({"file_name": "string", "records": "bigint", "malformed": "bigint", "tidy_rows": "bigint"})
 
 
 def malformed_lines(spark: SparkSession, tidy_dir: str) -> Quarantine:
@@ -17,19 +21,38 @@ def malformed_lines(spark: SparkSession, tidy_dir: str) -> Quarantine:
     return Quarantine(spark, f"{tidy_dir}/quarantine")
 
 
+def _file_log(spark: SparkSession, tidy_dir: str) -> Table:
+    """One version per run, tagged with the version of the tidy table that it describes."""
+    return Table(spark, f"{tidy_dir}/file_log", _FILE_LOG)
+
+
+def transformed_files(spark: SparkSession, tidy_dir: str) -> DataFrame:
+    """``(file_name, records, malformed, tidy_rows)`` for each raw file behind the tidy table, even an empty one."""
+    log, live = _file_log(spark, tidy_dir), {str(version.number) for version in tidy_table(spark, tidy_dir).live()}
+    return log.read() if any(version.tag in live for version in log.live()) else empty(spark, _FILE_LOG.schema)
+
+
 def transform(spark: SparkSession, raw_dir: str, tidy_dir: str, strict: bool = False) -> DataFrame:
-    """Replace the tidy table by the normalised dockets of all raw files, and return it as read back.
+    """Replace the tidy table by the normalised dockets of all raw files, log each file's counts, and return the table.
 
     Each line is parsed once. One that is not a JSON object is quarantined with its file's name, or stops a
     ``strict`` run before anything is written.
     """
-    with staged(parse_dockets(read_raw(spark, raw_dir))) as parsed:
-        malformed = parsed.select("file_name", MALFORMED, F.lit(MALFORMED).alias("reason")).dropna()
+    table = tidy_table(spark, tidy_dir)
+    with staged(parse_lines(read_raw(spark, raw_dir))) as parsed:
+        is_record = F.col(MALFORMED).isNull() | ~is_blank(F.col(MALFORMED))
+        malformed = parsed.where(is_record).select("file_name", MALFORMED, F.lit(MALFORMED).alias("reason")).dropna()
         if strict:
             raise_if_refused(malformed)
-        tidy, _ = run_together(
-            spark,
-            lambda: write_tidy(tidy_dockets(parsed), tidy_dir),
-            lambda: malformed_lines(spark, tidy_dir).add(malformed),
+        version, _ = run_together(
+            spark, lambda: table.replace(tidy_dockets(parsed)), lambda: malformed_lines(spark, tidy_dir).add(malformed)
+        )
+        tidy = table.read_version(version)
+        counts = sums_per_key(
+            "file_name",
+            (parsed, {"records": is_record, "malformed": is_record & F.col(MALFORMED).isNotNull()}),
+            (tidy, {"tidy_rows": F.lit(1)}),
+            (empty_raw_files(spark, raw_dir), {}),
         )
+        _file_log(spark, tidy_dir).replace(counts, tag=str(version.number))
     return tidy

@@ -1,4 +1,4 @@
-"""Jobs that change stored rows. Each rewrites only the filing years in which a case changes."""
+"""Jobs that change stored rows. Each writes only the rows that change."""
 
 from __future__ import annotations
 
@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.integrity import plan_deletion
 from docketmill.operators.judges import judge_win_rates
-from docketmill.operators.merging import changed_cases, merge_win_labels, newest_versions
-from docketmill.operators.normalize import with_reason
-from docketmill.operators.skew import join_lookup
+from docketmill.operators.merging import DETAILS, changed_cases, filled_cases, merge_win_labels, newest_versions
+from docketmill.operators.normalize import offered_details, with_reason
 from docketmill.operators.slicing import CaseSlice
 from docketmill.runtime import materialize, run_together
-from docketmill.schemas import LOAD_ORDER
+from docketmill.schemas import LANDING_ORDER
+from docketmill.sources.raw import read_raw
 from docketmill.sources.store import CORE_TABLES, Store
+from docketmill.sources.tidy import conform_tidy
 from docketmill.sources.versioned import Table
 
 
-def _rewrite_years(store: Store, cases: DataFrame, changes: DataFrame) -> None:
-    """Store ``cases`` as the new content of those filing years that occur in ``changes``."""
-    touched = [row.filed_year for row in changes.select("filed_year").distinct().collect()]
-    if touched:
-        store.cases.replace_partitions(cases, touched)
+def _store_changes(store: Store, changed: DataFrame) -> None:
+    if not changed.isEmpty():
+        store.cases.amend(remove=changed, add=changed)
 
 
 def sync_win_labels(store: Store) -> DataFrame:
@@ -32,11 +31,10 @@ def sync_win_labels(store: Store) -> DataFrame:
     The stale labels are found from two narrow columns, and the wide rows are joined to those few only.
     """
     cases = store.cases.read()
-    stale = merge_win_labels(cases, store.outcomes.read()).where("changed")
-    changes = materialize(stale.select("case_id", "filed_year", "win_bool"))
-    merged = merge_win_labels(cases, changes)
-    _rewrite_years(store, merged, changes)
-    return merged.select("case_id", "old_win_bool", "win_bool", "changed")
+    labels = materialize(merge_win_labels(cases, store.outcomes.read()).where("changed").select("case_id", "win_bool"))
+    if not labels.isEmpty():
+        store.cases.amend(remove=labels, add=cases.drop("win_bool").join(labels, "case_id"))
+    return merge_win_labels(cases, labels).select("case_id", "old_win_bool", "win_bool", "changed")
 
 
 def refresh_win_rates(store: Store) -> DataFrame:
@@ -49,50 +47,63 @@ def refresh_win_rates(store: Store) -> DataFrame:
     return store.judge_win_rates.read()
 
 
-def upsert_cases(dockets: DataFrame, store: Store, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Merge the last valid docket of each case into the store; return all cases with the ``action`` taken."""
-    stored = store.cases.read()
+def upsert_cases(dockets: DataFrame, store: Store) -> DataFrame:
+    """Merge the valid docket of each case that landed last into the store; return all cases with the ``action``."""
+    dockets = conform_tidy(dockets)
     changes, _ = run_together(
         store.spark,
-        lambda: materialize(changed_cases(stored, newest_versions(dockets, order))),
+        lambda: materialize(changed_cases(store.cases.read(), newest_versions(dockets, LANDING_ORDER))),
         lambda: store.quarantine("cases").add(with_reason(dockets)),
     )
-    # A corrected filing date moves a case, which touches both its old year and its new one.
-    moved = changes.withColumn("filed_year", F.year("filing_date"))
-    after = stored.join(changes, "case_id", "left_anti").unionByName(moved.drop("action"))
-    _rewrite_years(store, after, moved.union(changes.where("action = 'updated'")))
+    _store_changes(store, changes)
     actions = changes.select("case_id", "action")
     return store.cases.read().join(actions, "case_id", "left").fillna({"action": "unchanged"})
 
 
+def backfill_details(lines: DataFrame, store: Store, order: Sequence[str]) -> DataFrame:
+    """Fill the stored cases' missing causes, names and judges from raw ``lines``, and refresh the win rates.
+
+    Loads discard these fields. Each takes the value of the last line, by ``order``, that has one, and a stored value
+    never changes. Returns every case with the three columns and the number of them that were ``filled``.
+    """
+    changes = materialize(filled_cases(store.cases.read(), offered_details(lines), order))
+    _store_changes(store, changes)
+    refresh_win_rates(store)
+    cases = store.cases.read().select("case_id", *DETAILS)
+    return cases.join(changes.select("case_id", "filled"), "case_id", "left").fillna({"filled": 0})
+
+
+def backfill_from_raw(raw_dir: str, store: Store) -> DataFrame:
+    """``backfill_details`` from the files of a raw folder, of which the one that landed last counts most."""
+    return backfill_details(read_raw(store.spark, raw_dir), store, LANDING_ORDER)
+
+
 def delete_cases(store: Store, chosen: CaseSlice) -> DataFrame:
     """Delete a slice's cases with their entries and parties; return what became of each requested case.
 
     A case that has an outcome is refused. Entries and parties go first, so a stop never leaves one behind
     whose case is gone, and running again finishes the work.
     """
-    cases, filings, parties = store.cases.read(), store.filings.read(), store.parties.read()
-    requested = chosen.apply(cases).select("case_id", "filed_year")
-    plan = materialize(plan_deletion(requested, filings, parties, store.outcomes.read()))
+    requested = chosen.apply(store.cases.read()).select("case_id")
+    plan = materialize(plan_deletion(requested, store.filings.read(), store.parties.read(), store.outcomes.read()))
     deleted = plan.where("status = 'deleted'")
 
-    def remove_children(table: Table, rows: DataFrame, removed: str) -> None:
-        parents = deleted.where(F.col(removed) > 0).select("case_id")
-        if not parents.isEmpty():
-            table.replace(join_lookup(rows, parents, "case_id", "left_anti"))
+    def remove(table: Table, cases: DataFrame) -> None:
+        if not cases.isEmpty():
+            table.amend(remove=cases)
 
     run_together(
         store.spark,
-        lambda: remove_children(store.filings, filings, "filings_removed"),
-        lambda: remove_children(store.parties, parties, "parties_removed"),
+        lambda: remove(store.filings, deleted.where(F.col("filings_removed") > 0)),
+        lambda: remove(store.parties, deleted.where(F.col("parties_removed") > 0)),
     )
-    _rewrite_years(store, cases.join(deleted, "case_id", "left_anti"), deleted)
-    return plan.drop("filed_year")
+    remove(store.cases, deleted)
+    return plan
 
 
 def compact(store: Store) -> list[str]:
-    """Rewrite each core table and its quarantine as one version; return the folders that are no longer needed."""
-    tables = [table for table in (*store.core_tables(), *map(store.quarantine, CORE_TABLES)) if table.versions()]
-    for table in tables:
-        table.compact()
-    return [folder for table in (*tables, store.courts, store.judge_win_rates) for folder in table.superseded()]
+    """Rewrite each core table, quarantine and the load log as one version; return the folders no longer needed."""
+    for table in (*store.core_tables(), *map(store.quarantine, CORE_TABLES), store.load_log):
+        if table.versions():
+            table.compact()
+    return store.superseded()

@@ -1,4 +1,4 @@
-"""The Monday load of the past seven days' dockets, and its run log.
+"""The Monday pull and load of the past seven days' dockets, and its logs.
 
 A raw file is weekly if its name ends ``_START_END.jsonl``, with END a Monday and START the Monday before. Other
 files are back-fills and are left to the general load.
@@ -6,99 +6,157 @@ files are back-fills and are left to the general load.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketmill.frames import literal_rows
+from docketmill.frames import literal_rows, sums_per_key
 from docketmill.functions.dates import iso_day
-from docketmill.functions.numbers import total
+from docketmill.jobs.fetch import Courts, Fetched, fetch_pulls, plan_pulls, replay_pulls
 from docketmill.jobs.ingest import append_cases
-from docketmill.operators.normalize import parse_dockets, with_reason
-from docketmill.runtime import staged
-from docketmill.schemas import LOAD_ORDER
+from docketmill.operators.normalize import parse_dockets, tidy_dockets, with_reason
+from docketmill.runtime import materialize, staged
+from docketmill.schemas import LOAD_ORDER, PULL
+from docketmill.sources.api import ApiClient
 from docketmill.sources.raw import raw_files, read_raw
 from docketmill.sources.store import Store
+from docketmill.sources.tidy import tidy_table
 from docketmill.sources.versioned import Layout, Table
 
 _COUNTS = ("files", "records", "rejected", "inserted")
-_RUN_LOG = Layout({"run_date": "date"} | dict.fromkeys((*_COUNTS, "stored_after"), "bigint"))
+_WEEK = {"run_date": "date", "files": "bigint", "files_digest": "bigint"}
+_RUN_LOG = Layout(_WEEK | dict.fromkeys((*_COUNTS, "stored_after"), "bigint"))
+_PULL_LOG = Layout(PULL | {"status": "string", "dockets": "bigint", "inserted": "bigint"})
 _ENDING_LENGTH = len("_YYYY-MM-DD_YYYY-MM-DD.jsonl")
 
 
-def run_log(store: Store) -> Table:
-    """One row per week loaded: its files, records, rejects and new cases, and the size of the store after it."""
+def _runs(store: Store) -> Table:
     return store.table("weekly_runs", _RUN_LOG)
 
 
+def run_log(store: Store) -> DataFrame:
+    """One row per week loaded: its files, records, rejects and new cases, and the size of the store after it."""
+    return _runs(store).read().drop("files_digest")
+
+
+def pull_log(store: Store) -> Table:
+    """One row per pull that a Monday job made and loaded: how it ended, its dockets, and the cases that it added."""
+    return store.table("weekly_pulls", _PULL_LOG)
+
+
 def load_week(raw_dir: str, store: Store, run_date: date) -> DataFrame:
     """Load the files of the week that ends on the Monday ``run_date``, and return the run log."""
     if run_date.weekday() != 0:
         raise ValueError(f"{run_date} is not a Monday.")
-    found = dict(_files_per_week(raw_dir, store).where(F.col("run_date") == run_date).collect())
-    return _load(raw_dir, store, {run_date: 0} | found)
+    _load(raw_dir, store, _weeks(raw_dir, store).where(F.col("run_date") == run_date).collect() or [(run_date, 0, 0)])
+    return run_log(store)
+
+
+def catch_up(raw_dir: str, store: Store, until: date = date.max, tidy_dir: str | None = None) -> DataFrame:
+    """Load every week up to ``until`` whose files are not the very ones that a run has seen; return the run log.
+
+    So a week is loaded again when a file joins it or is written anew. The weeks share one pass over the store, and the
+    result is that of running them one by one, oldest first. Their dockets are also added to ``tidy_dir``, if given.
+    """
+    due = _weeks(raw_dir, store).where(F.col("run_date") <= until)
+    if missed := due.join(_runs(store).read(), list(_WEEK), "left_anti").collect():
+        _load(raw_dir, store, missed, tidy_dir)
+    return run_log(store)
 
 
-def catch_up(raw_dir: str, store: Store, until: date = date.max) -> DataFrame:
-    """Load every week up to ``until`` that has files which no run has seen, and return the run log.
+def pull_and_load(
+    pulls: DataFrame, fetch: Callable[[DataFrame], Fetched], raw_dir: str, tidy_dir: str, store: Store, until: date
+) -> DataFrame:
+    """The whole Monday job: ``fetch`` the weekly ``pulls`` up to ``until``, load them, and return the pull log.
 
-    The weeks share one pass over the store. The result is that of running them one by one, oldest first.
+    A pull is left alone once the log has it as complete. The log is written last, so missed weeks, incomplete pulls
+    and a stopped run are all made good by the next call. What a failed pull did receive is loaded.
     """
-    runs = run_log(store).read()
-    due = _files_per_week(raw_dir, store).where(F.col("run_date") <= until)
-    missed = dict(due.join(runs, ["run_date", "files"], "left_anti").collect())
-    return _load(raw_dir, store, missed) if missed else runs
+    log = pull_log(store)
+    weekly = pulls.where(_is_week(F.col("start_date"), F.col("end_date")) & (F.col("end_date") <= until))
+    due = materialize(weekly.join(log.read().where("status = 'complete'"), list(PULL), "left_anti"))
+    if not due.isEmpty():
+        report = fetch(due).report
+        catch_up(raw_dir, store, until, tidy_dir)
+        added = store.cases.read().where("run_date IS NOT NULL").groupBy("pull_id", "source_file").count()
+        counted = report.join(added.toDF("pull_id", "file_name", "inserted"), ["pull_id", "file_name"], "left")
+        others = log.read().join(due, list(PULL), "left_anti")
+        log.replace(others.unionByName(log.layout.shape(counted.fillna({"inserted": 0}))))
+    return log.read()
+
+
+def monday_live(
+    client: ApiClient, courts: Courts, raw_dir: str, tidy_dir: str, store: Store, run_date: date
+) -> DataFrame:
+    """Pull and load the last full week before ``run_date``, and any week missed since the job first ran."""
+    monday = run_date - timedelta(days=run_date.weekday())
+    first = pull_log(store).read().agg(F.least(F.min("start_date"), F.date_sub(F.lit(monday), 7))).first()[0]
+    pulls = plan_pulls(store.spark, courts, first, monday, days_each=7).where("court <> ''")
+    return pull_and_load(pulls, lambda due: fetch_pulls(due, client, raw_dir), raw_dir, tidy_dir, store, monday)
+
+
+def monday_recorded(
+    responses: DataFrame, api_root: str, raw_dir: str, tidy_dir: str, store: Store, run_date: date = date.max
+) -> DataFrame:
+    """Replay and load the weekly pulls of a recording, up to ``run_date``."""
+    fetch = partial(replay_pulls, responses=responses, api_root=api_root, raw_dir=raw_dir)
+    return pull_and_load(responses.select(*PULL).distinct(), fetch, raw_dir, tidy_dir, store, run_date)
+
+
+def _is_week(start: Column, end: Column) -> Column:
+    return (F.weekday(end) == 0) & (F.datediff(end, start) == 7)
 
 
 def _ending(file_name: Column | str) -> Column:
     return F.right(file_name, F.lit(_ENDING_LENGTH))
 
 
-def _files_per_week(raw_dir: str, store: Store) -> DataFrame:
-    """``(run_date, files)``: one row per Monday, so the calendar bounds its size."""
-    start, end = (iso_day(F.regexp_extract("file_name", r"_(.{10})_(.{10})\.jsonl\z", group)) for group in (1, 2))
-    weekly = raw_files(store.spark, raw_dir).where((F.weekday(end) == 0) & (F.datediff(end, start) == 7))
-    return weekly.groupBy(end.alias("run_date")).agg(F.count_distinct("file_name").alias("files"))
+def _named_day(group: int) -> Column:
+    return iso_day(F.regexp_extract("file_name", r"_(.{10})_(.{10})\.jsonl\z", group))
 
 
-def _load(raw_dir: str, store: Store, files_per_week: dict[date, int]) -> DataFrame:
-    endings = [f"_{monday - timedelta(days=7)}_{monday}.jsonl" for monday in files_per_week]
-    weeks = literal_rows(
-        store.spark,
-        zip(endings, files_per_week, files_per_week.values()),
-        {"week": "string", "run_date": "date", "files": "bigint"},
+def _weeks(raw_dir: str, store: Store) -> DataFrame:
+    """One row per Monday, so the calendar bounds its size. The digest changes with any write to the week's files."""
+    files = raw_files(store.spark, raw_dir).where(_is_week(_named_day(1), _named_day(2))).distinct()
+    return files.groupBy(_named_day(2).alias("run_date")).agg(
+        F.count_distinct("file_name").alias("files"), F.bit_xor(F.xxhash64(*files.columns)).alias("files_digest")
     )
+
+
+def _load(raw_dir: str, store: Store, weeks: Sequence[tuple], tidy_dir: str | None = None) -> None:
+    mondays = [monday for monday, *_ in weeks]
+    endings = [f"_{monday - timedelta(days=7)}_{monday}.jsonl" for monday in mondays]
     store.create_tables()
     lines = read_raw(store.spark, raw_dir, wanted=lambda file_name: _ending(file_name).isin(endings))
     with staged(with_reason(parse_dockets(lines))) as records:
-        weekly = records.withColumn("week", _ending("file_name"))
-        append_cases(store, weekly, records, order=["week", *LOAD_ORDER])
-        # Counting the stored cases by their source keeps the log true when a run stopped just before writing it.
-        source = _ending("source_file")
-        stored = store.cases.read().select(F.when(source.isin(endings), source).alias("week"))
-        return _record(run_log(store), _summarise(weeks, weekly, stored))
+        if tidy_dir:
+            tidy_table(store.spark, tidy_dir).append(tidy_dockets(records))
+        weekly = records.withColumn("run_date", _named_day(2))
+        append_cases(store, weekly, records, order=["run_date", *LOAD_ORDER])
+        # Counting the stored cases by their run keeps the log true when a run stopped just before writing it.
+        stored = store.cases.read().select(F.when(F.col("run_date").isin(mondays), F.col("run_date")).alias("run_date"))
+        _record(_runs(store), _summarise(literal_rows(store.spark, weeks, _WEEK), weekly, stored))
 
 
 def _summarise(weeks: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The log rows of ``weeks``. Stored cases whose ``week`` is null were there before the first of them."""
-    read = records.select("week", F.lit(1).alias("records"), F.col("reason").isNotNull().cast("int").alias("rejected"))
-    return (
-        weeks.unionByName(read, allowMissingColumns=True)
-        .unionByName(stored.withColumn("inserted", F.lit(1)), allowMissingColumns=True)
-        .groupBy("week")
-        .agg(F.max("run_date").alias("run_date"), *(total(name).alias(name) for name in _COUNTS))
-        .withColumn("stored_after", F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("run_date"))))
-        .where(F.col("run_date").isNotNull())
-        .drop("week")
+    """The log rows of ``weeks``. Stored cases whose ``run_date`` is null were there before the first of them."""
+    counts = sums_per_key(
+        "run_date",
+        (weeks, {"files": F.col("files"), "files_digest": F.col("files_digest")}),
+        (records, {"records": F.lit(1), "rejected": F.col("reason").isNotNull()}),
+        (stored, {"inserted": F.lit(1)}),
     )
+    so_far = F.sum("inserted").over(Window.orderBy(F.asc_nulls_first("run_date")))
+    return counts.withColumn("stored_after", so_far).where(F.col("run_date").isNotNull())
 
 
-def _record(log: Table, runs: DataFrame) -> DataFrame:
+def _record(log: Table, runs: DataFrame) -> None:
     """Put ``runs`` in the log. A repeated run that found nothing new keeps the row of its first time."""
     earlier = log.read()
-    first_time = earlier.withColumnRenamed("stored_after", "stored_then")
+    first_time = earlier.withColumnRenamed("stored_after", "stored_then").drop("files_digest")
     runs = runs.join(first_time, ["run_date", *_COUNTS], "left")
     runs = runs.withColumn("stored_after", F.coalesce("stored_then", "stored_after")).drop("stored_then")
     log.replace(earlier.join(runs, "run_date", "left_anti").unionByName(runs))
-    return log.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +14,10 @@ from docketmill.functions.dates import days_apart
 from docketmill.models.encoding import TargetEncoding, pool_examples
 from docketmill.models.features import matchup, subject
 
+log = logging.getLogger(__name__)
+
+PRIOR_DAYS = 365.0
+
 _CATEGORIES = ("court_slug", "judge_id", "subject", "matchup")
 
 
@@ -29,6 +34,9 @@ def predict_durations(history: DataFrame, cases: DataFrame) -> DataFrame:
     """
     closed = _describe(history).dropna(subset="actual_days").withColumn("label", F.log1p("actual_days"))
     examples = pool_examples(closed, _CATEGORIES)
+    if examples.isEmpty():
+        log.warning("There are no closed cases to learn from; every case is given %s days.", PRIOR_DAYS)
+        return _describe(cases).select("case_id", "actual_days", F.lit(PRIOR_DAYS).alias("predicted_days"))
     encoding = TargetEncoding.fit(examples, _CATEGORIES)
     features = array_to_vector(F.array(*encoding.columns))
     examples = encoding.encode_examples(examples).withColumn("features", features)

@@ -44,11 +44,9 @@ class TargetEncoding:
 
     @classmethod
     def fit(cls, examples: DataFrame, categories: Sequence[str]) -> TargetEncoding:
-        """Learn the effects from the result of ``pool_examples``."""
+        """Learn the effects from the result of ``pool_examples``. Without examples there are none."""
         label, weight = F.col("label"), F.col("weight")
-        mean = examples.agg(F.sum(label * weight) / F.sum(weight)).first()[0]
-        if mean is None:
-            raise ValueError("There are no cases to learn from.")
+        mean = examples.agg(F.sum(label * weight) / F.sum(weight)).first()[0] or 0.0
         folds = (
             examples.withColumns({name: _level(name) for name in categories})
             .unpivot(["fold", "label", "weight"], list(categories), "category", "level")

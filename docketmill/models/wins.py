@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,12 +17,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketmill import filesystem
 from docketmill.models.encoding import TargetEncoding, pool_examples
 from docketmill.models.features import PARTY_COUNTS, PARTY_FLAGS, subject, with_label, with_parties
 from docketmill.runtime import run_together, staged
-from docketmill.sources.versioned import VersionedFolder
+from docketmill.sources.results import current_folder, replacing
+
+log = logging.getLogger(__name__)
 
 KINDS = ("logistic", "boosted")
+PRIOR_WIN_CHANCE = 0.5
 
 _CATEGORIES = ("court_slug", "judge_id", "subject")
 _CLASSIFIERS = {"logistic": LogisticRegressionModel, "boosted": GBTClassificationModel}
@@ -60,32 +65,35 @@ def _with_vector(encoded: DataFrame, encoding: TargetEncoding) -> DataFrame:
 
 @dataclass(frozen=True)
 class WinModel:
-    """A fitted classifier together with the encoding of its inputs."""
+    """A fitted classifier together with the encoding of its inputs. Without one, every case gets the prior."""
 
     encoding: TargetEncoding
-    classifier: LogisticRegressionModel | GBTClassificationModel
+    classifier: LogisticRegressionModel | GBTClassificationModel | None
 
     def score(self, facts: DataFrame) -> DataFrame:
         """Add ``p_win`` to rows of ``case_facts``. Null and unseen values are scored like any other."""
+        if self.classifier is None:
+            return facts.withColumn("p_win", F.lit(PRIOR_WIN_CHANCE))
         predicted = self.classifier.transform(_with_vector(self.encoding.encode(facts), self.encoding))
         return predicted.select(*facts.columns, vector_to_array("probability")[1].alias("p_win"))
 
     def save(self, path: str) -> None:
         """Replace the model at ``path``. The old one stays loadable until the new one is complete."""
         spark = self.encoding.effects.sparkSession
-        with VersionedFolder(spark, path).writing() as version:
+        with replacing(spark, path) as folder:
             run_together(
                 spark,
-                lambda: self.encoding.effects.write.parquet(f"{version.path}/encoding"),
-                lambda: self.classifier.save(f"{version.path}/classifier"),
+                lambda: self.encoding.effects.write.parquet(f"{folder}/encoding"),
+                lambda: self.classifier and self.classifier.save(f"{folder}/classifier"),
             )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kind: str) -> WinModel:
         """The model that was last saved whole at ``path``."""
-        folder = VersionedFolder(spark, path).current()
+        folder = current_folder(spark, path)
         encoding = TargetEncoding(_CATEGORIES, spark.read.parquet(f"{folder}/encoding"))
-        return cls(encoding, _CLASSIFIERS[kind].load(f"{folder}/classifier"))
+        is_fitted = filesystem.count_matches(spark, f"{folder}/classifier")
+        return cls(encoding, _CLASSIFIERS[kind].load(f"{folder}/classifier") if is_fitted else None)
 
 
 def fit_win_models(facts: DataFrame, kinds: Sequence[str] = KINDS) -> dict[str, WinModel]:
@@ -94,6 +102,9 @@ def fit_win_models(facts: DataFrame, kinds: Sequence[str] = KINDS) -> dict[str,
     training = facts.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
     examples = pool_examples(training, [*_CATEGORIES, *PARTY_COUNTS, *PARTY_FLAGS])
     encoding = TargetEncoding.fit(examples, _CATEGORIES)
+    if examples.isEmpty():
+        log.warning("There are no labelled cases to learn from; every case gets a win chance of %s.", PRIOR_WIN_CHANCE)
+        return dict.fromkeys(kinds, WinModel(encoding, None))
     vectors = _with_vector(encoding.encode_examples(examples), encoding).select("features", "label", "weight")
     with staged(vectors) as stored:
         classifiers = run_together(facts.sparkSession, *(partial(learner.fit, stored) for learner in learners))

@@ -9,7 +9,6 @@ neighbours, which in practice ends the work far sooner.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.operators.skew import join_lookup
-from docketmill.runtime import materialize, ship_with_tasks
+from docketmill.runtime import materialize, release, ship_with_tasks
 
 _EDGES_IN_MEMORY = 1_000_000
 
@@ -77,16 +76,16 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
 
     A component is named after one of its nodes. A task holds about ``edges_in_memory`` edges at a time.
     """
-    edges = _simple_edges(edges)
-    passes = []
-    for seed in count():
-        edges = materialize(edges)
-        if passes and edges.isEmpty():
-            break
-        passes.append(materialize(_choose_components(edges, seed, edges_in_memory)))
-        edges = _simple_edges(_rename(edges, passes[-1], "a", "b"))
+    edges, passes = materialize(_simple_edges(edges)), []
+    while not passes or not edges.isEmpty():
+        passes.append(materialize(_choose_components(edges, len(passes), edges_in_memory)))
+        spent, edges = edges, materialize(_simple_edges(_rename(edges, passes[-1], "a", "b")))
+        release(spent)
     # Composing from the last and smallest pass backwards joins each pass only once.
     components = passes.pop()
     while passes:
-        components = materialize(_rename(passes.pop(), components, "component"))
+        choices, later = passes.pop(), components
+        components = materialize(_rename(choices, later, "component"))
+        release(choices)
+        release(later)
     return components

@@ -24,7 +24,7 @@ def with_decision(cases: DataFrame, outcomes: DataFrame, how: str = "inner") ->
 
 
 def judge_win_rates(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Wins over decided cases per judge and year. ``outcomes`` may be a stream.
+    """Wins over decided cases per judge and year.
 
     ``filing_year`` is the year in which the outcome was entered. An unknown judge or year is its own group.
     """

@@ -12,6 +12,8 @@ from docketmill.operators.normalize import valid_dockets, with_reason
 from docketmill.operators.skew import join_lookup
 from docketmill.schemas import DOCKET, LOAD_ORDER
 
+DETAILS = ("cause", "case_name", "judge_id")
+
 
 def new_cases(dockets: DataFrame, stored: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The first valid docket of each case that is not stored yet, with its file as ``source_file``."""
@@ -104,3 +106,20 @@ def changed_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
         )
         .drop("stored", "file_name", "new_pull_id")
     )
+
+
+def filled_cases(cases: DataFrame, offers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The cases that gain details from ``offers``, with them and with the number ``filled``.
+
+    Each missing detail takes the last offer of it by ``order``.
+    """
+    last = [F.max(F.when(F.col(name).isNotNull(), F.struct(*order, name)))[name].alias(name) for name in DETAILS]
+    offered = offers.dropna(subset="case_id").groupBy("case_id").agg(F.struct(*last).alias("offered"))
+    filled = sum((F.col(name).isNull() & F.col("offered")[name].isNotNull()).cast("int") for name in DETAILS)
+    return (
+        cases.where(" OR ".join(f"{name} IS NULL" for name in DETAILS))
+        .join(offered, "case_id")
+        .withColumns({"filled": filled} | {name: F.coalesce(name, F.col("offered")[name]) for name in DETAILS})
+        .where("filled > 0")
+        .drop("offered")
+    )

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from docketmill.frames import flatten
 from docketmill.functions.dates import iso_day
-from docketmill.functions.strict_json import json_boolean, json_integer, json_number, json_texts, with_json_object
+from docketmill.functions.strict_json import (
+    json_boolean,
+    json_integer,
+    json_number,
+    json_string,
+    json_texts,
+    with_json_object,
+)
 from docketmill.functions.text import court_slug, subject_code, subject_or_unknown
-from docketmill.schemas import ORIGIN, POSITION, TIDY_DOCKET
+from docketmill.schemas import LANDING, ORIGIN, POSITION, TIDY_DOCKET
 
 MALFORMED = "malformed_line"
 
@@ -26,12 +33,21 @@ _ALL_FIELDS = """
 """
 
 
+def is_blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
+
+
 def parse_dockets(lines: DataFrame) -> DataFrame:
-    """Replace each non-blank ``line`` by the eight tidy columns. Other columns are kept.
+    """``parse_lines`` of the lines that are not blank."""
+    return parse_lines(lines.where(~is_blank(F.col("line"))))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` by the eight tidy columns. Other columns are kept.
 
     A line that is not one JSON object is kept as ``malformed_line``, which is otherwise null.
     """
-    records = with_json_object(lines.where(F.col("line").rlike(r"\S")), "docket", F.col("line"), _LOADED_FIELDS)
+    records = with_json_object(lines, "docket", F.col("line"), _LOADED_FIELDS)
     docket = F.col("docket")
     return records.withColumns(
         {
@@ -53,9 +69,9 @@ def tidy_dockets(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where(F.col(MALFORMED).isNull())
         .groupBy(*TIDY_DOCKET, "file_name", "pull_id")
-        .agg(F.min(F.struct(*POSITION)).alias("first"))
+        .agg(F.min(F.struct(*POSITION, *LANDING)).alias("first"))
         .select("*", "first.*")
-        .select(*ORIGIN, *TIDY_DOCKET)
+        .select(*ORIGIN, *LANDING, *TIDY_DOCKET)
     )
 
 
@@ -84,6 +100,19 @@ def valid_dockets(dockets: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).withColumns(dates).drop("reason", MALFORMED)
 
 
+def offered_details(lines: DataFrame) -> DataFrame:
+    """Add the ``case_id``, ``cause``, ``case_name`` and ``judge_id`` that each ``line`` has in the right JSON type."""
+    fields = "id: variant, cause: variant, case_name: variant, assigned_to: struct<id: variant>"
+    return with_json_object(lines, "docket", F.col("line"), fields).withColumns(
+        {
+            "case_id": json_integer(F.col("docket.id")),
+            "cause": json_string(F.col("docket.cause")),
+            "case_name": json_string(F.col("docket.case_name")),
+            "judge_id": json_integer(F.col("docket.assigned_to.id")),
+        }
+    )
+
+
 def flatten_dockets(lines: DataFrame) -> DataFrame:
     """Every known field of each well-formed ``line`` as a column; nested paths are joined by ``_``."""
     parsed = with_json_object(lines, "docket", F.col("line"), _ALL_FIELDS).where(F.col("docket").isNotNull())

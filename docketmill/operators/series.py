@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from docketmill.frames import literal_rows
 from docketmill.functions.dates import PERIODS, check_period, period_start, period_starts
-from docketmill.operators.rankings import TOP, filing_date_bounds, top_courts
+from docketmill.operators.rankings import TOP, filing_date_bounds
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.operators.tallies import as_tallies
+from docketmill.runtime import materialize
 
 
 def count_per_bucket(cases: DataFrame, chosen: CaseSlice, period: str, *keys: str | Column) -> DataFrame:
@@ -56,16 +57,18 @@ def filings_in_every_period(cases: DataFrame, chosen: CaseSlice = ALL_CASES) ->
     )
 
 
-def filings_by_code(cases: DataFrame, chosen: CaseSlice, period: str = "Monthly") -> DataFrame:
+def filings_by_code(
+    cases: DataFrame, chosen: CaseSlice, period: str = "Monthly", all_cases: DataFrame | None = None
+) -> DataFrame:
     """``(bucket, nos, filings)`` for each code of the slice, zero-filled and in order.
 
     The buckets span the filings observed in the date range in any court and under any code, so that series
-    for different selections line up.
+    for different selections line up. If ``cases`` are narrowed already, pass ``all_cases`` or their outline for that.
     """
     check_period(period)
     if not chosen.codes:
         raise ValueError("A series by code needs at least one code.")
-    first, last = filing_date_bounds(cases, chosen.dates_only())
+    first, last = filing_date_bounds(cases if all_cases is None else all_cases, chosen.dates_only())
     counts = count_per_bucket(cases, chosen, period, F.col("nature_of_suit_numeric").alias("nos"))
     codes = literal_rows(cases.sparkSession, zip(chosen.codes), {"nos": "int"})
     return fill_gaps(counts, codes, first, last, period).orderBy("bucket", "nos")
@@ -91,9 +94,23 @@ def filings_by_court(cases: DataFrame, chosen: CaseSlice = ALL_CASES, period: st
 def filings_by_top_courts(
     cases: DataFrame, chosen: CaseSlice = ALL_CASES, period: str = "Monthly", top: int = TOP
 ) -> DataFrame:
-    """The series of the ``top`` busiest courts of the slice, with ``court_rank`` from 1."""
+    """The series of the ``top`` busiest courts of the slice, with ``court_rank`` from 1.
+
+    One count per court and day gives the ranking, the series and any omitted date bound.
+    """
     check_period(period)
-    busiest = top_courts(cases, chosen, top)
+    needed = chosen if chosen.start and chosen.end else ALL_CASES
+    matching = F.sum(F.when(chosen.condition(), F.col("total"))).alias("filings")
+    daily = materialize(as_tallies(needed.dated(cases)).groupBy("court_slug", "filing_date").agg(matching))
+    spans = daily.groupBy("court_slug").agg(F.sum("filings"), F.min("filing_date"), F.max("filing_date")).collect()
+    busiest = [court for _, court in sorted((-filings, court) for court, filings, *_ in spans if filings)[:top]]
+    first = chosen.start or min((span[2] for span in spans), default=None)
+    last = chosen.end or max((span[3] for span in spans), default=None)
+
+    bucket = period_start(F.col("filing_date"), period).alias("bucket")
+    per_bucket = daily.where(F.col("court_slug").isin(busiest)).groupBy(bucket, "court_slug")
+    counts = per_bucket.agg(F.sum("filings").alias("filings"))
+    courts = literal_rows(cases.sparkSession, zip(busiest), {"court_slug": "string"})
     rank = F.array_position(F.lit(busiest).cast("array<string>"), F.col("court_slug")).cast("int")
-    filled = filings_by_court(cases, chosen.narrowed_to(courts=busiest), period)
+    filled = fill_gaps(counts, courts, first, last, period).orderBy("bucket", "court_slug")
     return filled.select("bucket", "court_slug", rank.alias("court_rank"), "filings")

@@ -6,7 +6,7 @@ accept cases or tallies alike, so several reports can share one scan of the case
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart
@@ -31,3 +31,14 @@ def as_tallies(cases: DataFrame) -> DataFrame:
 def daily_tallies(cases: DataFrame) -> DataFrame:
     """One tally per court, code and filing day. Its size depends on the calendar, not on the caseload."""
     return as_tallies(cases).groupBy(*FILTER_COLUMNS).agg(*(total(name).alias(name) for name in MEASURES))
+
+
+def outline(cases: DataFrame, in_range: Column) -> DataFrame:
+    """A few tallies per court and code, from three columns: enough for rankings, choices and date bounds.
+
+    The cases ``in_range`` are counted on their first filing day, and so are the others. The last days are kept too.
+    """
+    days = F.array(F.min("filing_date"), F.max("filing_date")).alias("days")
+    groups = cases.groupBy("court_slug", "nature_of_suit_numeric", in_range, F.col("filing_date").isNull())
+    ends = groups.agg(F.count("*").alias("cases"), days).select("*", F.posexplode("days").alias("end", "filing_date"))
+    return ends.selectExpr(*FILTER_COLUMNS, "if(end = 0, cases, 0) AS total", "0 AS closed", "0 AS sum_days")

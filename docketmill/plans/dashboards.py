@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketmill.jobs import dashboard, exports
 from docketmill.jobs.dashboard import TOP_FIVE, Lookups, Selectors
 from docketmill.operators import kpis, rankings
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.plans.shared_sql import BOUNDARIES, DAYS, calendar
-from docketmill.runtime import scratch_folder
+from docketmill.runtime import run_together, scratch_folder
 from docketmill.sources.dataset import read_table, read_tables
 from docketmill.sources.geojson import parse_features
 
@@ -21,6 +23,7 @@ TOP_FIVE_VIEW = Selectors(date(2015, 1, 1), date(2015, 12, 31), [TOP_FIVE], [TOP
 SELECTION_VIEW = Selectors(
     date(2013, 7, 1), date(2020, 6, 30), ["velud", "quoud", "zanud"], [104, 233, 469], period="Yearly", latency_by="nos"
 )
+VIEWS = {"default": DEFAULT_VIEW, "top_five": TOP_FIVE_VIEW, "selection": SELECTION_VIEW}
 EXPORTED_SLICE = CaseSlice(
     date(2013, 3, 15), date(2018, 6, 30), ["velud", "quoud", "zanud", "velud", "nowhere"], [104, 233, 419, 469]
 )
@@ -35,12 +38,15 @@ COMPARED_SLICES = {
 _HEADLINE = ("total", "closed", "open_rate", "avg_days")
 
 
-def _report(spark: SparkSession, data_dir: str, selectors: Selectors, kpi_items: Sequence[str]) -> DataFrame:
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookups]:
     cases, districts, features, codes = read_tables(
         spark, data_dir, "cases", "court_districts", "district_features", "nos_codes"
     )
-    lookups = Lookups(districts, parse_features(features), codes)
-    panels = dashboard.write_dashboard(cases, lookups, selectors, scratch_folder(spark, "dashboard"))
+    return cases, Lookups(districts, parse_features(features), codes)
+
+
+def _report(spark: SparkSession, data_dir: str, selectors: Selectors, kpi_items: Sequence[str]) -> DataFrame:
+    panels = dashboard.write_dashboard(*_inputs(spark, data_dir), selectors, scratch_folder(spark, "dashboard"))
     return dashboard.main_figures(panels, kpi_items)
 
 
@@ -139,9 +145,52 @@ def top_five_cases(spark: SparkSession, data_dir: str, selectors: Selectors = TO
 TOP_FIVE_CASES_SQL = f"{_TOP_FIVE_CASES} SELECT * FROM chosen"
 
 
-def selector_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the dashboard's selectors offer: the date bounds, the courts and the codes."""
-    return rankings.selector_options(read_table(spark, data_dir, "cases"))
+def dashboard_view_controls(spark: SparkSession, data_dir: str, views: Mapping[str, Selectors] = VIEWS) -> DataFrame:
+    """Write what surrounds each view's panels: its selector lists, its "Top 5" and its map's colour range."""
+    inputs, out_dir = _inputs(spark, data_dir), scratch_folder(spark, "views")
+
+    def controls(name: str) -> DataFrame:
+        written = dashboard.write_controls(*inputs, views[name], f"{out_dir}/{name}")
+        return written.select(F.lit(name).alias("view_name"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(controls, name) for name in views)))
+
+
+DASHBOARD_VIEW_CONTROLS_SQL = f"""{_TOP_FIVE_CASES},
+picked AS (
+    FROM cases WHERE filing_date BETWEEN DATE '2013-07-01' AND DATE '2020-06-30'
+                 AND court_slug IN ('velud', 'quoud', 'zanud')
+),
+on_offer AS (
+    SELECT 'default' AS view_name, *, true AS on_map FROM cases WHERE filing_date IS NOT NULL
+    UNION ALL SELECT 'top_five', *, case_id IN (SELECT case_id FROM chosen) FROM in_range
+    UNION ALL SELECT 'selection', *, nature_of_suit_numeric IN (104, 233, 469) FROM picked
+),
+lists AS (
+    SELECT view_name, unnest(['court_options', 'nos_options']) AS control,
+           list_concat(['All', 'Top 5 (by count)'], unnest([
+               (SELECT list_sort(list_distinct(list(court_slug))) FROM cases),
+               (SELECT list_sort(list_distinct(list(nature_of_suit_numeric)))::VARCHAR[] FROM on_offer
+                WHERE view_name = views.view_name)])) AS entries
+    FROM (SELECT unnest(['default', 'top_five', 'selection']) AS view_name) AS views
+    UNION ALL
+    SELECT 'top_five', 'top_codes', list(nos::VARCHAR ORDER BY n DESC, nos)
+    FROM (SELECT nature_of_suit_numeric AS nos, count(*) AS n FROM broad GROUP BY ALL)
+    UNION ALL
+    SELECT 'top_five', 'top_courts', list(court_slug ORDER BY n DESC, court_slug)
+    FROM (SELECT court_slug, count(*) AS n FROM chosen GROUP BY ALL)
+    UNION ALL
+    SELECT view_name, 'colour_range', [min(n), max(n)]::VARCHAR[]
+    FROM (SELECT view_name, court_slug, count(*) AS n FROM on_offer WHERE on_map GROUP BY ALL)
+    WHERE court_slug IN (SELECT court_slug FROM court_districts JOIN {BOUNDARIES} USING (district)) GROUP BY view_name
+)
+SELECT view_name, control, generate_subscripts(entries, 1)::INTEGER AS position, unnest(entries) AS value FROM lists
+"""
+
+
+def selector_options(spark: SparkSession, data_dir: str, chosen: CaseSlice = ALL_CASES) -> DataFrame:
+    """What the dashboard's selectors offer: the date bounds, the courts, and the codes within a slice."""
+    return rankings.selector_options(read_table(spark, data_dir, "cases"), chosen)
 
 
 SELECTOR_OPTIONS_SQL = """

@@ -6,13 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketmill.jobs import upkeep
+from docketmill.jobs import duplicates, load, upkeep
 from docketmill.operators.slicing import CaseSlice
-from docketmill.plans.shared_sql import DECIDED_CASES, DOCKET_COLUMNS, STAGED_DOCKETS, valid
-from docketmill.schemas import CASES
+from docketmill.plans.loading import first_new_dockets_sql
+from docketmill.plans.shared_sql import DECIDED_CASES, DOCKET_COLUMNS, RAW_DOCKETS, STAGED_DOCKETS, json_integer, valid
+from docketmill.runtime import scratch_folder
+from docketmill.schemas import ARRIVAL_ORDER, CASES
+from docketmill.sources.archive import restore_raw_files
 from docketmill.sources.dataset import read_table
-from docketmill.sources.store import scratch_store
-from docketmill.sources.tidy import conform_tidy
+from docketmill.sources.store import CORE_TABLES, scratch_store
 
 PAST_RETENTION = CaseSlice(end=date(2013, 12, 31))
 
@@ -43,8 +45,7 @@ FROM {DECIDED_CASES} GROUP BY ALL
 
 def upsert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last staged version of each docket into the store; return all cases with the action taken."""
-    staged = conform_tidy(read_table(spark, data_dir, "tidy_dockets"))
-    merged = upkeep.upsert_cases(staged, scratch_store(spark, data_dir, "cases"), order=["row_id"])
+    merged = upkeep.upsert_cases(read_table(spark, data_dir, "tidy_dockets"), scratch_store(spark, data_dir, "cases"))
     return merged.select(*CASES, "action")
 
 
@@ -61,9 +62,59 @@ SELECT *, 'unchanged' AS action FROM cases ANTI JOIN changes USING (case_id)
 """
 
 
+def backfill_case_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw files, then fill in the causes, names and judges that the load discards; return those columns."""
+    store = scratch_store(spark, data_dir, "cases", "outcomes")
+    load.load_raw(restore_raw_files(spark, data_dir), scratch_folder(spark, "tidy"), store)
+    return upkeep.backfill_details(read_table(spark, data_dir, "docket_lines"), store, ARRIVAL_ORDER)
+
+
+BACKFILL_CASE_DETAILS_SQL = f"""
+WITH offers AS (
+    SELECT case_id, (landed_at, line_id) AS arrival, {json_integer("doc", "$.assigned_to.id")} AS judge,
+           if(json_type(doc, '$.cause') = 'VARCHAR', doc ->> '$.cause', NULL) AS ground,
+           if(json_type(doc, '$.case_name') = 'VARCHAR', doc ->> '$.case_name', NULL) AS title
+    FROM {RAW_DOCKETS}
+),
+latest AS (SELECT case_id, arg_max(COLUMNS('judge|ground|title'), arrival) FROM offers GROUP BY case_id)
+SELECT case_id, coalesce(stored.cause, ground) AS cause, coalesce(stored.case_name, title) AS case_name,
+       coalesce(stored.judge_id, judge) AS judge_id,
+       (stored.cause IS NULL AND ground IS NOT NULL)::INTEGER + (stored.judge_id IS NULL AND judge IS NOT NULL)::INTEGER
+           + (stored.case_name IS NULL AND title IS NOT NULL)::INTEGER AS filled
+FROM (FROM cases UNION ALL BY NAME ({first_new_dockets_sql(RAW_DOCKETS, "file_name, line_id")})) AS stored
+LEFT JOIN latest USING (case_id)
+"""
+
+
+def merge_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each lawsuit stored under several ids into one case; return what every remaining case now holds."""
+    store = scratch_store(spark, data_dir, *CORE_TABLES)
+    duplicates.merge_duplicates(store)
+    return duplicates.merge_report(store)
+
+
+MERGE_DUPLICATE_CASES_SQL = """
+WITH members AS (
+    SELECT case_id, if(number <> '', min(case_id) OVER (PARTITION BY court_slug, number), case_id) AS kept
+    FROM (SELECT *, trim(lower(docket_number), ' ') AS number FROM cases)
+),
+decided AS (
+    SELECT kept, case_id AS outcome_from, outcome FROM members JOIN outcomes USING (case_id)
+    QUALIFY row_number() OVER (PARTITION BY kept ORDER BY outcome_date DESC NULLS LAST, case_id) = 1
+),
+lawsuits AS (
+    SELECT kept, list(case_id ORDER BY case_id)[2:] AS merged_ids,
+           sum((SELECT count(*) FROM filings WHERE case_id = members.case_id))::BIGINT AS entry_rows,
+           sum((SELECT count(*) FROM parties WHERE case_id = members.case_id))::BIGINT AS party_rows
+    FROM members GROUP BY kept
+)
+SELECT kept AS case_id, * EXCLUDE (kept) FROM lawsuits LEFT JOIN decided USING (kept)
+"""
+
+
 def cascade_delete_cases(spark: SparkSession, data_dir: str, chosen: CaseSlice = PAST_RETENTION) -> DataFrame:
     """Delete old cases with their entries and parties, unless they have an outcome; report on each."""
-    return upkeep.delete_cases(scratch_store(spark, data_dir, "cases", "filings", "parties", "outcomes"), chosen)
+    return upkeep.delete_cases(scratch_store(spark, data_dir, *CORE_TABLES), chosen)
 
 
 CASCADE_DELETE_CASES_SQL = """

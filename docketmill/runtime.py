@@ -8,14 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from docketmill import filesystem
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -27,7 +27,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("docketmill").config(map=defaults | (settings or {}))
@@ -72,6 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"), rows.sparkSession)
 
 
+def release(rows: DataFrame) -> None:
+    """Free the scratch space of a result of ``materialize`` that nothing will read again."""
+    for file in rows.inputFiles()[:1]:
+        filesystem.remove_transient_folder(rows.sparkSession, dirname(dirname(unquote(file))))
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Materialize ``rows`` for the length of a ``with`` block, optionally into another session."""

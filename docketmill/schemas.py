@@ -30,8 +30,12 @@ TIDY_DOCKET: Schema = DOCKET | {"filing_date": "string", "closing_date": "string
 POSITION: Schema = {"part_no": "int", "block_start": "bigint", "row_id": "bigint"}
 ORIGIN: Schema = {"file_name": "string", "pull_id": "bigint", **POSITION}
 
-# The two orders in which versions of a docket are ranked: by file name, and by when they landed.
+# When a row's file was complete.
+LANDING: Schema = {"landed_at": "timestamp"}
+
+# The orders in which versions of a docket are ranked: by file name, and by when they landed in files or in a table.
 LOAD_ORDER = tuple(ORIGIN)
+LANDING_ORDER = ("landed_at", *POSITION, "file_name", "pull_id")
 ARRIVAL_ORDER = ("landed_at", "line_id")
 
 CASES: Schema = DOCKET | {

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from docketmill import filesystem
+from docketmill.runtime import cores
 from docketmill.schemas import DATASET, ddl
 
+BATCH_BYTES_PER_CORE = 512 * 1024**2
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -23,10 +26,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes each file once, in the order in which the files landed."""
+    """A reader that takes each file once, in the order in which the files landed.
+
+    A backlog is cut into batches, by default of a few tasks per core, so that a stop repeats only one of them.
+    """
     # By default the file source passes over files that are a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", cores(spark) * BATCH_BYTES_PER_CORE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

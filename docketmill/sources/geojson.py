@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.functions.strict_json import json_value, with_json_object
-from docketmill.sources.versioned import Layout, Table, VersionedFolder
+from docketmill.sources.results import current_folder, publish_files
 
 GEOMETRY = "array<array<array<array<double>>>>"
 
@@ -53,7 +53,7 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
         documents = spark.read.schema("features array<string>").json(path, multiLine=True, mode="FAILFAST")
         features = documents.select(F.explode("features").alias("feature"))
     else:
-        features = spark.read.schema("feature string").text(VersionedFolder(spark, path).current())
+        features = spark.read.schema("feature string").text(current_folder(spark, path))
     return parse_features(features.withColumn("feature_id", F.xxhash64("feature")))
 
 
@@ -66,5 +66,4 @@ def write_feature_lines(boundaries: DataFrame, path: str) -> str:
         F.when(F.col("geometry").isNotNull(), geometry).alias("geometry"),
     )
     lines = boundaries.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
-    table = Table(boundaries.sparkSession, path, Layout({"feature": "string"}, file_format="text"))
-    return table.replace(lines).path
+    return publish_files(lines, path, "text")

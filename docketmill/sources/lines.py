@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from docketmill import filesystem
 from docketmill.functions.text import first_match
+from docketmill.runtime import ship_with_tasks
 
-_BUFFER_BYTES = 256 * 1024
+ship_with_tasks(__name__)
 
 
 def part_number() -> Column:
@@ -37,25 +40,38 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("row_id", F.monotonically_increasing_id())
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The bytes of each run of lines that share a name. Arrow holds them end to end, so no line is touched."""
+    for batch in filter(len, batches):
+        names, lines = pc.run_end_encode(batch["name"]), batch["line"].cast(pa.large_binary())
+        _, offsets, data = lines.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[lines.offset + np.append(0, names.run_ends)].tolist()
+        yield from zip(names.values.to_pylist(), (data[start:end] for start, end in pairwise(bounds)))
+
+
 def write_named_files(lines: DataFrame, folder: str, order_by: str) -> None:
     """Write ``(name, line)`` rows in order as text files ``part-NUMBER-NAME``, side by side in ``folder``.
 
-    The rows are split by range, so a very long file becomes several parts. ``partitionBy`` would instead make a
-    folder per name, and move and list those one by one. Each file appears whole, and a task that runs again
-    writes the same files.
+    A very long file becomes several parts: those that a column ``part_no`` names, or else ranges, which cost a pass
+    to find. ``partitionBy`` would instead make a folder per name, and move and list those one by one. Each file
+    appears whole, and a task that runs again writes the same files.
     """
     filesystem.make_folder(lines.sparkSession, folder)
-    address = filesystem.arrow_address(lines.sparkSession, folder)
+    address, has_parts = filesystem.arrow_address(lines.sparkSession, folder), "part_no" in lines.columns
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (system, root) = TaskContext.get(), FileSystem.from_uri(address)
-        draft = f"{root}/_draft-{task.taskAttemptId()}"
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for name, content in groupby(rows, itemgetter(0)):
-            with system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as file:
+        draft, prefix = f"{root}/_draft-{task.taskAttemptId()}", "" if has_parts else f"{task.partitionId():05d}-"
+        for name, content in groupby(_runs(batches), itemgetter(0)):
+            with system.open_output_stream(draft) as file:
                 file.writelines(map(itemgetter(1), content))
-            system.move(draft, f"{root}/part-{task.partitionId():05d}-{name}")
+            system.move(draft, f"{root}/part-{prefix}{name}")
         return iter(())
 
-    encoded = lines.orderBy("name", order_by).select("name", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+    if has_parts:
+        parts = lines.withColumn("name", F.concat(F.format_string("%05d-", "part_no"), "name"))
+        ordered = parts.repartition("name").sortWithinPartitions("name", order_by)
+    else:
+        ordered = lines.orderBy("name", order_by)
+    encoded = ordered.select("name", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
     encoded.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketmill.frames import conform, literal_rows
 from docketmill.schemas import COURT_DISTRICTS, NOS_CODES, Schema, ddl
 from docketmill.sources.lines import block_position, number_lines
-from docketmill.sources.versioned import Layout, Table, VersionedFolder
+from docketmill.sources.results import current_folder, publish_files
 
 # Keys must match exactly, so padding is kept and a quoted "" stays apart from a missing value.
 _CSV = {
@@ -23,13 +23,9 @@ _CSV = {
 _NO_NULL_TEXT = "\0"
 
 
-def _write(rows: DataFrame, path: str, layout: Layout) -> str:
-    return Table(rows.sparkSession, path, layout).replace(rows).path
-
-
 def _read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     reader = spark.read.schema(ddl(schema)).options(nullValue=_NO_NULL_TEXT, **_CSV)
-    return reader.csv(VersionedFolder(spark, path).current())
+    return reader.csv(current_folder(spark, path))
 
 
 def _read_bundled(spark: SparkSession, name: str, schema: Schema) -> DataFrame:
@@ -40,17 +36,17 @@ def _read_bundled(spark: SparkSession, name: str, schema: Schema) -> DataFrame:
 
 def write_slug_list(courts: DataFrame, path: str) -> str:
     """Write the sorted ``court_slug`` values, one per line, and return the folder that holds them."""
-    return _write(courts.orderBy("court_slug"), path, Layout({"court_slug": "string"}, file_format="text"))
+    return publish_files(courts.select("court_slug").orderBy("court_slug"), path, "text")
 
 
 def read_slug_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder with one ``court_slug`` per line."""
-    return spark.read.schema("court_slug string").text(VersionedFolder(spark, path).current())
+    return spark.read.schema("court_slug string").text(current_folder(spark, path))
 
 
 def write_district_lookup(court_districts: DataFrame, path: str) -> str:
     """Write the court-to-district lookup as headed CSV, and return the folder that holds it."""
-    return _write(court_districts, path, Layout(COURT_DISTRICTS, file_format="csv", options=_CSV))
+    return publish_files(conform(court_districts, COURT_DISTRICTS), path, "csv", **_CSV)
 
 
 def read_district_lookup(spark: SparkSession, path: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.frames import conform
-from docketmill.schemas import ORIGIN, Schema, ddl
+from docketmill.schemas import LANDING, ORIGIN, Schema, ddl
 from docketmill.sources.versioned import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Quarantine(Table):
 
     def add(self, rows: DataFrame) -> None:
         """Keep the rows whose ``reason`` is not null. Rows that an earlier run kept are not kept again."""
-        content = [name for name in rows.columns if name != "reason" and name not in ORIGIN]
+        content = [name for name in rows.columns if name != "reason" and name not in ORIGIN | LANDING]
         record = F.to_json(F.struct(*content), {"ignoreNullFields": "false"})
         refused = conform(rows.where(F.col("reason").isNotNull()).withColumn("record", record), _IDENTITY)
         counted = refused.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))

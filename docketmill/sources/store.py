@@ -5,35 +5,47 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from docketmill import schemas
+from docketmill import filesystem, schemas
 from docketmill.runtime import scratch_folder
 from docketmill.sources.dataset import table_path
 from docketmill.sources.quarantine import Quarantine
-from docketmill.sources.versioned import Layout, Table
+from docketmill.sources.versioned import Layout, Table, VersionedFolder
 
 CORE_TABLES = ("cases", "filings", "parties", "outcomes")
 
 # Date filters skip whole year folders, and court filters skip row groups inside them.
 CASE_LAYOUT = Layout(
-    schemas.CASES | {"source_file": "string", "pull_id": "bigint", "filed_year": "int"},
+    schemas.CASES | {"source_file": "string", "pull_id": "bigint", "run_date": "date", "filed_year": "int"},
     partition_by="filed_year",
     partition_value=lambda: F.year("filing_date"),
     sort_by=["filed_year", "court_slug", "filing_date", "case_id"],
+    amended_by="case_id",
 )
 
+_LOAD_LOG = {"load_no": "int", "file_name": "string", "status": "string"} | dict.fromkeys(
+    ("records", "malformed", "tidy_rows", "rejected", "inserted"), "bigint"
+)
+_MERGED_IDS = {"case_id": "bigint", "kept_case_id": "bigint", "gave_outcome": "boolean"}
+
+
+def _by_case(schema: schemas.Schema, *then: str) -> Layout:
+    return Layout(schema, sort_by=["case_id", *then], amended_by="case_id")
+
 
 class Store:
-    """The tables under one folder. A stored case also records the file and the pull it was loaded from."""
+    """The tables under one folder. A stored case also records the file, the pull and any weekly run that it came by."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.cases = self.table("cases", CASE_LAYOUT)
-        self.filings = self.table("filings", Layout(schemas.FILINGS, sort_by=["case_id", "filing_id"]))
-        self.parties = self.table("parties", Layout(schemas.PARTIES, sort_by=["case_id", "party_id"]))
-        self.outcomes = self.table("outcomes", Layout(schemas.OUTCOMES, sort_by=["case_id"]))
+        self.filings = self.table("filings", _by_case(schemas.FILINGS, "filing_id"))
+        self.parties = self.table("parties", _by_case(schemas.PARTIES, "party_id"))
+        self.outcomes = self.table("outcomes", _by_case(schemas.OUTCOMES))
         self.courts = self.table("courts", Layout(schemas.COURTS))
         self.judge_win_rates = self.table("judge_win_rates", Layout(schemas.JUDGE_WIN_RATES))
+        self.load_log = self.table("load_log", Layout(_LOAD_LOG))
+        self.merged_ids = self.table("merged_ids", Layout(_MERGED_IDS))
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Store:
@@ -53,6 +65,11 @@ class Store:
     def core_tables(self) -> list[Table]:
         return [getattr(self, name) for name in CORE_TABLES]
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables, ledgers and logs that no new read will use."""
+        paths = filesystem.glob(self.spark, f"{self.path}/{{*,quarantine/*}}")
+        return [folder for path in paths for folder in VersionedFolder(self.spark, path).superseded()]
+
     def create_tables(self) -> None:
         """Create the four core tables if they are absent."""
         for table in self.core_tables():
@@ -60,7 +77,7 @@ class Store:
 
     def create_views(self) -> None:
         """Let Spark SQL see the tables, as they are now, under their names."""
-        for name in (*CORE_TABLES, "courts", "judge_win_rates"):
+        for name in (*CORE_TABLES, "courts", "judge_win_rates", "load_log", "merged_ids"):
             getattr(self, name).read().createOrReplaceTempView(name)
 
     def adopt(self, data_dir: str, *names: str) -> None:

@@ -2,47 +2,58 @@
 
 A tidy folder may hold the table that the transform job writes, and ``dockets_*.parquet`` files, or folders
 with a ``_SUCCESS`` marker, staged by any other tool. Rows that carry a ``file_name`` and ``row_id`` keep them.
-Others take the name of the file they are in and their place in it.
+Others take the name of the file they are in and their place in it. Every row knows when its file ``landed_at``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from posixpath import dirname
+from posixpath import basename, dirname
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docketmill import filesystem
-from docketmill.frames import conform
-from docketmill.schemas import ORIGIN, TIDY_DOCKET, ddl
+from docketmill.frames import conform, literal_map
+from docketmill.runtime import cores, materialize, ship_with_tasks
+from docketmill.schemas import LANDING, ORIGIN, TIDY_DOCKET, ddl
 from docketmill.sources.lines import part_number
 from docketmill.sources.versioned import Layout, Table
 
 STAGED_FILES = "dockets_*.parquet"
 
-_LAYOUT = Layout(ORIGIN | TIDY_DOCKET)
-_STAGED_COLUMNS = ORIGIN | TIDY_DOCKET | {"nos_code": "int"}
-_STAGED_NAME = r"/(dockets_[^/]*\.parquet)(/[^/]+)?\z"
+_LAYOUT = Layout(ORIGIN | LANDING | TIDY_DOCKET)
+_STAGED_COLUMNS = _LAYOUT.schema | {"nos_code": "int"}
 
+ship_with_tasks(__name__)
 
-def write_tidy(dockets: DataFrame, tidy_dir: str) -> DataFrame:
-    """Replace the tidy table, and return it as read back.
 
-    The source file is a column and not a file of its own, so that small pulls do not become small files.
-    """
-    table = Table(dockets.sparkSession, tidy_dir, _LAYOUT)
-    return table.read_version(table.replace(dockets))
+def tidy_table(spark: SparkSession, tidy_dir: str) -> Table:
+    """The table that jobs write. The source file is a column, so that small pulls do not become small files."""
+    return Table(spark, tidy_dir, _LAYOUT)
 
 
 def read_tidy(spark: SparkSession, tidy_dir: str) -> DataFrame:
     """All tidy dockets of a folder, with their origin."""
-    batches = [_read_staged(spark, schema, paths) for schema, paths in _staged_by_schema(spark, tidy_dir) if paths]
-    return reduce(DataFrame.unionByName, batches, Table(spark, tidy_dir, _LAYOUT).read())
+    batches, folders = [tidy_table(spark, tidy_dir).read()], _complete_folders(spark, tidy_dir)
+    if folders:
+        batches.append(_read_folders(spark, folders))
+    if filesystem.count_matches(spark, f"{tidy_dir}/{STAGED_FILES}") > len(folders):
+        batches.append(_read_single_files(spark, tidy_dir))
+    return reduce(DataFrame.unionByName, batches)
+
+
+def single_file_names(spark: SparkSession, tidy_dir: str) -> DataFrame:
+    """The ``file_name`` of each staged file that is not a folder, whether or not it holds anything."""
+    names = _single_files(spark, tidy_dir).select(filesystem.source_name().alias("file_name"))
+    return names.union(filesystem.empty_file_names(spark, f"{tidy_dir}/{STAGED_FILES}"))
 
 
 def conform_tidy(staged: DataFrame) -> DataFrame:
@@ -52,46 +63,68 @@ def conform_tidy(staged: DataFrame) -> DataFrame:
     return padded.withColumn("nature_of_suit_numeric", code).drop("nos_code")
 
 
-def _read_staged(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
-    scan = spark.read.schema(schema).parquet(*paths)
-    place = {
-        "file_name": F.regexp_extract(filesystem.source_path(), _STAGED_NAME, 1),
-        "part_no": part_number(),
-        "row_id": F.col("_metadata.row_index"),
-    }
-    own = {name: F.col(name) if name in scan.columns else F.lit(None) for name in place}
-    unplaced = own["file_name"].isNull() | own["row_id"].isNull()
-    origin = {name: F.when(unplaced, place[name]).otherwise(own[name]) for name in place}
-    return conform_tidy(scan.withColumns(origin))
+def _with_origin(staged: DataFrame, landed_at: Column, **place: Column) -> DataFrame:
+    unplaced = F.col("file_name").isNull() | F.col("row_id").isNull()
+    origin = {name: F.when(unplaced, value).otherwise(F.col(name)) for name, value in place.items()}
+    return conform_tidy(staged.withColumns(origin | {"landed_at": F.coalesce("landed_at", landed_at)}))
+
+
+def _complete_folders(spark: SparkSession, tidy_dir: str) -> dict[str, int]:
+    markers = filesystem.modification_times(spark, f"{tidy_dir}/{STAGED_FILES}/_SUCCESS")
+    return {dirname(marker): time for marker, time in markers.items()}
+
+
+def _read_folders(spark: SparkSession, folders: dict[str, int]) -> DataFrame:
+    """A folder has the declared types, and has landed once its marker has."""
+    name = F.regexp_extract(filesystem.source_path(), r"/(dockets_[^/]*\.parquet)/[^/]+\z", 1)
+    landed_at = F.timestamp_millis(literal_map({basename(path): time for path, time in folders.items()})[name])
+    scan = spark.read.schema(ddl(_STAGED_COLUMNS)).parquet(*folders)
+    return _with_origin(scan, landed_at, file_name=name, part_no=part_number(), row_id=F.col("_metadata.row_index"))
+
+
+def _single_files(spark: SparkSession, tidy_dir: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(tidy_dir, pathGlobFilter=STAGED_FILES, recursiveFileLookup=True)
+
+
+def _open(address: str) -> pq.ParquetFile:
+    system, path = FileSystem.from_uri(address)
+    return pq.ParquetFile(path, filesystem=system)
 
 
-def _staged_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, list[str]]]:
-    """The staged paths, grouped by the schema to read them with. A folder has the declared types."""
-    pattern = f"{tidy_dir}/{STAGED_FILES}"
-    folders = [dirname(marker) for marker in filesystem.glob(spark, f"{pattern}/_SUCCESS")]
-    has_files = filesystem.count_matches(spark, pattern) > len(folders)
-    return [(ddl(_STAGED_COLUMNS), folders), *(_files_by_schema(spark, tidy_dir) if has_files else [])]
+def _row_group_starts(address: str) -> list[int]:
+    """The first row of each row group; none for a file without a ``case_id``."""
+    with _open(address) as file:
+        sizes = [file.metadata.row_group(number).num_rows for number in range(file.num_row_groups)]
+        return np.cumsum([0, *sizes])[:-1].tolist() if "case_id" in file.schema_arrow.names else []
 
 
-def _files_by_schema(spark: SparkSession, tidy_dir: str) -> list[tuple[str, list[str]]]:
-    """Group the single files by their own schemas, leaving out those without a ``case_id``.
+def _read_single_files(spark: SparkSession, tidy_dir: str) -> DataFrame:
+    """Read the single files in tasks, a row group at a time, each with its own types.
 
     Dataframe libraries infer types file by file: a column of nulls has no type, ids turn into doubles once
-    one is missing, and an empty pull has no columns at all. Spark cannot read such files with one schema.
-    Tasks read the footers; only the paths come back, which Spark needs in any case to plan the scan.
+    one is missing, and an empty pull has no columns at all. Spark's reader takes only one schema for all files.
     """
-    known = list(_STAGED_COLUMNS)
-
-    @F.udf("string", useArrow=True)
-    def schema_in_footer(address: str) -> str | None:
-        system, path = FileSystem.from_uri(address)
-        kinds = {field.name: field.type for field in pq.read_schema(path, filesystem=system)}
-        typed = [name for name in known if not pa.types.is_null(kinds.get(name, pa.null()))]
-        if "case_id" not in typed:
-            return None
-        return ", ".join(f"{name} {from_arrow_type(kinds[name]).simpleString()}" for name in typed)
-
-    listing = spark.read.format("binaryFile").load(tidy_dir, pathGlobFilter=STAGED_FILES, recursiveFileLookup=True)
-    footers = listing.where("length > 0").select(schema_in_footer(filesystem.source_address()).alias("schema"), "path")
-    groups = footers.groupBy("schema").agg(F.collect_list("path"))
-    return [(schema, paths) for schema, paths in groups.collect() if schema]
+    schema = StructType.fromDDL(f"{ddl(_STAGED_COLUMNS)}, source_name string, source_time bigint, source_row bigint")
+    fields = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address, name, time, group, row in (piece.values() for batch in batches for piece in batch.to_pylist()):
+            with _open(address) as file:
+                for rows in file.iter_batches(row_groups=[group], columns=list(_STAGED_COLUMNS), use_threads=False):
+                    known = dict(zip(rows.column_names, rows.columns)) | {
+                        "source_name": pa.repeat(name, len(rows)),
+                        "source_time": pa.repeat(time, len(rows)),
+                        "source_row": pa.array(np.arange(row, row := row + len(rows))),
+                    }
+                    columns = [known.get(field.name, pa.nulls(len(rows))).cast(field.type, False) for field in fields]
+                    yield pa.record_batch(columns, fields)
+
+    address = filesystem.source_address()
+    starts = F.udf(_row_group_starts, "array<bigint>", useArrow=True)(address)
+    pieces = _single_files(spark, tidy_dir).select(
+        address, filesystem.source_name(), F.unix_millis("modificationTime"), F.posexplode(starts)
+    )
+    tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = pieces.toDF("address", "name", "time", "group", "row").repartition(tasks).mapInArrow(read, schema)
+    place = {"file_name": F.col("source_name"), "row_id": F.col("source_row")}
+    return materialize(_with_origin(rows, F.timestamp_millis("source_time"), **place))

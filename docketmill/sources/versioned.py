@@ -1,22 +1,23 @@
-"""All-or-nothing writes to plain Parquet or text folders.
+"""All-or-nothing writes to plain Parquet folders.
 
 Spark's overwrite mode deletes the old files before the new ones exist, and its append mode can stop halfway.
 Here every write goes to a new numbered folder, which counts only once its marker file exists::
 
     cases/version=000001-full/      all rows
     cases/version=000002-append/    further rows
-    cases/version=000003-patch/     new contents for the partitions it holds
+    cases/version=000003-amend/     further rows, and the keys whose earlier rows no longer count
 
 A stopped job therefore leaves the old table whole, a job can read the table it is replacing, and nothing is
-ever renamed or deleted. Each table expects one writer at a time.
+ever renamed or deleted. A change writes only what it changes; until the table is compacted, reads pay for that with
+an anti-join on the amended keys. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +28,12 @@ from docketmill.frames import conform, empty
 from docketmill.functions.text import first_match
 from docketmill.schemas import Schema, ddl
 
-_MARKER = "_COMMITTED"
+MARKER = "_COMMITTED"
+
 _LINK_NOTE = "_SOURCE"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_VERSION_NAME = re.compile(r"version=(\d+)-(empty|full|link|append|patch)(?:-(.+))?")
+_VERSION_NAME = re.compile(r"version=(\d+)-(empty|full|link|append|amend)(?:-(.+))?")
 _STARTS_AFRESH = ("empty", "full", "link")
+_REMOVED_KEY = "removed_key"
 
 
 @dataclass(frozen=True, order=True)
@@ -61,36 +63,35 @@ class VersionedFolder:
         """The number of the version that a scanned file lies directly in; null for any other file."""
         return first_match(F.substring_index("_metadata.file_path", "/", -2), r"\Aversion=([0-9]+)-").cast("int")
 
+    def commit_times(self) -> dict[Version, int]:
+        """The completed writes, each with the time of its completion in milliseconds."""
+        markers = filesystem.modification_times(self.spark, f"{self.path}/version=*/{MARKER}")
+        return {Version.at(dirname(marker)): time for marker, time in markers.items()}
+
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/version=*/{_MARKER}")
-        return sorted(Version.at(dirname(marker)) for marker in markers)
+        return sorted(self.commit_times())
 
-    def current(self) -> str:
-        """The folder of the newest completed write. A path that was never written in versions is its own."""
-        if versions := self.versions():
-            return versions[-1].path
-        if self._attempts():
-            raise FileNotFoundError(f"No write to {self.path} was completed.")
-        return self.path
+    def live(self) -> list[Version]:
+        """The completed writes that no later one has replaced, oldest first."""
+        versions = self.versions()
+        starts = [index for index, version in enumerate(versions) if version.mode in _STARTS_AFRESH]
+        return versions[max(starts, default=0):]
 
     def superseded(self) -> list[str]:
         """Folders that no new read will use. A retention policy may delete them once old readers are done."""
-        oldest_live = min((version.number for version in self._live()), default=0)
+        oldest_live = min((version.number for version in self.live()), default=0)
         return [version.path for version in self._attempts() if version.number < oldest_live]
 
+    def next_number(self) -> int:
+        return 1 + max((version.number for version in self._attempts()), default=0)
+
     @contextmanager
     def writing(self, mode: str = "full", tag: str | None = None) -> Iterator[Version]:
         """Name the next version, and mark it complete if the ``with`` block ends without an error."""
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        version = Version.at(f"{self.path}/version={number:06d}-{mode}" + (f"-{tag}" if tag else ""))
+        version = Version.at(f"{self.path}/version={self.next_number():06d}-{mode}" + (f"-{tag}" if tag else ""))
         yield version
-        filesystem.write_note(self.spark, f"{version.path}/{_MARKER}")
-
-    def _live(self) -> list[Version]:
-        versions = self.versions()
-        starts = [index for index, version in enumerate(versions) if version.mode in _STARTS_AFRESH]
-        return versions[max(starts, default=0):]
+        filesystem.write_note(self.spark, f"{version.path}/{MARKER}")
 
     def _attempts(self) -> list[Version]:
         return [Version.at(path) for path in filesystem.glob(self.spark, f"{self.path}/version=*")]
@@ -98,14 +99,16 @@ class VersionedFolder:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows lie in files: in folders by the integer column ``partition_by``, and sorted inside them."""
+    """How a table's rows lie in files: in folders by the integer column ``partition_by``, and sorted inside them.
+
+    ``amended_by`` is the column by which stored rows can be removed. It need not be unique.
+    """
 
     schema: Schema
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
     sort_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
+    amended_by: str | None = None
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the declared columns and their partition value."""
@@ -122,24 +125,19 @@ class Table(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        folders, patched = [], set()
-        for version in reversed(self._live()):
-            if version.mode == "empty":
-                break
-            if version.mode == "link":
-                return self._read_linked(version, patched).unionByName(self._read_folders(folders))
-            partitions = self._partitions(version) if patched or version.mode == "patch" else {}
-            if patched.isdisjoint(partitions):
-                folders.append(version.path)
-            else:
-                folders += [path for value, path in partitions.items() if value not in patched]
-            if version.mode == "patch":
-                patched.update(partitions)
-        return self._read_folders(folders)
+        live, key = self.live(), self.layout.amended_by
+        rows = self._scan([version for version in live if version.mode not in ("empty", "link")])
+        if live and live[0].mode == "link":
+            rows = rows.unionByName(self._read_linked(live[0]), allowMissingColumns=True)
+        if amendments := [version for version in live if version.mode == "amend"]:
+            removals = self._scan(amendments).groupBy(_REMOVED_KEY).agg(F.max("version")).toDF("gone", "gone_in")
+            is_removed = (F.col(key) == F.col("gone")) & (F.col("version") < F.col("gone_in"))
+            rows = rows.where(F.col(_REMOVED_KEY).isNull()).join(removals, is_removed, "left_anti")
+        return rows.select(*self.layout.schema)
 
     def read_version(self, version: Version) -> DataFrame:
-        """Only the rows that one write put down."""
-        return self._read_folders([version.path])
+        """Only the rows that one ``append`` or ``replace`` put down."""
+        return self._scan([version]).select(*self.layout.schema)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -157,67 +155,43 @@ class Table(VersionedFolder):
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Replace all rows. A ``tag`` is kept in the version's name, and so commits together with them."""
-        with self.writing("full", tag) as version:
-            self._write(rows, version)
-        return version
+        return self._write(self._gathered(self.layout.shape(rows)), "full", tag)
 
     def append(self, rows: DataFrame) -> Version:
         """Add rows. Either all of them become visible or none."""
-        with self.writing("append") as version:
-            self._write(rows, version)
-        return version
+        return self._write(self._gathered(self.layout.shape(rows)), "append")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int | None]) -> Version:
-        """Let ``partitions`` hold those of ``rows`` that fall in them, which may be none. All others stay."""
-        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        if self.layout.partition_by not in rows.columns:
-            rows = self.layout.shape(rows)
-        with self.writing("patch") as version:
-            self._write(rows.where(self._lies_in(names)), version)
-            for name in names:
-                filesystem.make_folder(self.spark, f"{version.path}/{self.layout.partition_by}={name}")
-        return version
+    def amend(self, remove: DataFrame, add: DataFrame | None = None) -> Version:
+        """In one step, remove the stored rows whose key is among those of ``remove``, and ``add`` others."""
+        keys = remove.select(F.col(self.layout.amended_by).alias(_REMOVED_KEY)).dropna().distinct()
+        added = empty(self.spark, self.layout.schema) if add is None else self.layout.shape(add)
+        return self._write(self._gathered(added.unionByName(keys, allowMissingColumns=True)), "amend")
 
     def compact(self) -> Version:
         """Rewrite the table as one version, whose files each cover a range of the sort order."""
         rows, order = self.read(), self.layout.sort_by
-        return self.replace(rows.repartitionByRange(*order) if order else rows)
-
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        layout = self.layout
-        rows = layout.shape(rows)
-        writer = (rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows).write
-        writer.save(version.path, layout.file_format, partitionBy=layout.partition_by, **layout.options)
+        return self._write(rows.repartitionByRange(*order) if order else rows, "full")
 
-    def _partitions(self, version: Version) -> dict[str, str]:
-        paths = filesystem.glob(self.spark, f"{version.path}/{self.layout.partition_by}=*")
-        return {basename(path).partition("=")[2]: path for path in paths}
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together in tasks of even size, or every task would write a file to every folder."""
+        return rows.hint("rebalance", self.layout.partition_by) if self.layout.partition_by else rows
 
-    def _lies_in(self, partitions: set[str]) -> Column:
-        value = F.col(self.layout.partition_by)
-        is_listed = value.isin([int(name) for name in partitions - {_NULL_PARTITION}])
-        return F.when(value.isNull(), _NULL_PARTITION in partitions).otherwise(is_listed)
+    def _write(self, rows: DataFrame, mode: str, tag: str | None = None) -> Version:
+        ordered = rows.sortWithinPartitions(*self.layout.sort_by) if self.layout.sort_by else rows
+        with self.writing(mode, tag) as version:
+            ordered.write.parquet(version.path, partitionBy=self.layout.partition_by)
+        return version
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        """The rows of ``versions``, each with the name of its ``version``. Those names sort by age."""
         layout = self.layout
-        if not folders:
-            return empty(self.spark, layout.schema)
-        reader = self.spark.read.schema(ddl(layout.schema)).options(basePath=self.path, **layout.options)
-        return reader.load(folders, layout.file_format).select(*layout.schema)
+        schema = layout.schema | {_REMOVED_KEY: layout.schema.get(layout.amended_by, "bigint"), "version": "string"}
+        if not versions:
+            return empty(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+        return reader.parquet(*(version.path for version in versions))
 
-    def _read_linked(self, version: Version, patched: set[str]) -> DataFrame:
+    def _read_linked(self, version: Version) -> DataFrame:
         source = filesystem.read_note(self.spark, f"{version.path}/{_LINK_NOTE}")
         rows = self.layout.shape(self.spark.read.schema(ddl(self.layout.schema)).parquet(source))
-        return rows.where(~self._lies_in(patched)) if patched else rows
-
-
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the result table at ``path`` with ``rows``, and return it as read back."""
-    with VersionedFolder(rows.sparkSession, path).writing() as version:
-        rows.write.parquet(version.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read a result table written by ``publish``."""
-    return spark.read.parquet(VersionedFolder(spark, path).current())
+        return rows.withColumn("version", F.lit(""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.schemas import Schema
@@ -13,19 +13,17 @@ from docketmill.sources.store import Store
 from docketmill.sources.versioned import Layout
 
 CHECKPOINTS = "checkpoints"
+MOST_LEDGER_VERSIONS = 32
 
 
-def drain(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]) -> None:
     """Hand everything that has landed to ``handle``, batch by batch, and then stop.
 
     Progress is kept in the store under ``name``, so the next call resumes there. After a stop the last batch
     may be handed over again. There is no watermark: back-filled dockets are years old and still count.
     """
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: handle(batch))
+        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", f"{store.path}/{CHECKPOINTS}/{name}")
         .trigger(availableNow=True)
         .start()
@@ -42,13 +40,25 @@ class RunningTotals:
     The per-case state is the ledger, a Parquet table, so it can grow as large as the store itself. A batch's
     entries are worked out against the ledger, so a batch that comes again yields none. The sums are tagged with the
     last ledger version that they include, so after a stop they take in exactly what they lack.
+
+    Only the entries that meet the condition ``counted`` enter the sums. ``ratios`` are stored beside them.
     """
 
-    def __init__(self, store: Store, name: str, keys: Schema, measures: list[str], case_state: Schema):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Schema,
+        measures: list[str],
+        case_state: Schema | None = None,
+        counted: str = "true",
+        ratios: dict[str, Column] | None = None,
+    ):
         sums = keys | dict.fromkeys(measures, "bigint")
-        self._keys, self._measures = list(keys), measures
-        self.sums = store.table(name, Layout(sums))
-        self.ledger = store.table(f"{name}_ledger", Layout({"case_id": "bigint"} | case_state | sums))
+        self._keys, self._measures, self._counted, self._ratios = list(keys), measures, counted, ratios or {}
+        self.sums = store.table(name, Layout(sums | dict.fromkeys(self._ratios, "double")))
+        entries = {"case_id": "bigint"} | (case_state or {}) | sums
+        self.ledger = store.table(f"{name}_ledger", Layout(entries, sort_by=["case_id"]))
 
     def add(self, entries: DataFrame) -> None:
         """Write a batch's ``entries`` to the ledger, and bring the sums up to date."""
@@ -56,11 +66,20 @@ class RunningTotals:
         self.settle()
 
     def settle(self) -> None:
-        """Fold into the sums the ledger versions that they do not include yet."""
+        """Fold into the sums the entries that they do not include yet, and now and then compact the ledger."""
         included = max((int(version.tag) for version in self.sums.versions()), default=0)
-        if pending := [version for version in self.ledger.versions() if version.number > included]:
+        live = self.ledger.live()
+        if pending := [version for version in live if version.number > included and version.mode == "append"]:
             entries = reduce(DataFrame.union, map(self.ledger.read_version, pending))
-            changes = entries.dropna(subset=self._keys).select(*self._keys, *self._measures)
-            per_key = self.sums.read().unionByName(changes).groupBy(*self._keys)
+            changes = entries.where(self._counted).select(*self._keys, *self._measures)
+            per_key = self.sums.read().select(changes.columns).union(changes).groupBy(*self._keys)
             sums = per_key.agg(*(F.sum(name).alias(name) for name in self._measures))
-            self.sums.replace(sums, tag=str(pending[-1].number))
+            self.sums.replace(sums.withColumns(self._ratios), tag=str(pending[-1].number))
+        if len(live) > MOST_LEDGER_VERSIONS:
+            self.ledger.compact()
+
+
+def near_batch(batch: DataFrame) -> Column:
+    """Whether a ``case_id`` lies in the batch's range. A scan skips the files and row groups of other ranges."""
+    least, greatest = batch.agg(F.min("case_id"), F.max("case_id")).first()
+    return F.col("case_id").between(least, greatest)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart, period_start
-from docketmill.operators.judges import judge_win_rates
-from docketmill.operators.keyed import last_per_key
+from docketmill.operators.judges import with_decision
+from docketmill.operators.keyed import first_per_key, last_per_key, not_in
 from docketmill.operators.kpis import with_rates
 from docketmill.operators.merging import new_cases
 from docketmill.operators.normalize import parse_dockets, valid_dockets
 from docketmill.operators.tallies import MEASURES
 from docketmill.runtime import staged
-from docketmill.schemas import ARRIVAL_ORDER, JUDGE_WIN_RATES
+from docketmill.schemas import ARRIVAL_ORDER
 from docketmill.sources.store import Store
-from docketmill.sources.versioned import Layout
-from docketmill.streaming.batches import RunningTotals, drain
+from docketmill.streaming.batches import RunningTotals, drain, near_batch
 
 
 def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
@@ -24,9 +23,8 @@ def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
 
     The counts start from the stored cases. A new case is counted once, by its first valid row.
     """
-    counts = RunningTotals(
-        store, "weekly_filings", {"court_slug": "string", "bucket": "date"}, ["filings", "added"], case_state={}
-    )
+    keys = {"court_slug": "string", "bucket": "date"}
+    counts = RunningTotals(store, "weekly_filings", keys, ["filings", "added"], counted="bucket IS NOT NULL")
 
     def entries(cases: DataFrame, added: int) -> DataFrame:
         week = period_start(F.col("filing_date"), "Weekly")
@@ -34,7 +32,8 @@ def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
 
     def add_new_cases(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:
-            counts.add(entries(new_cases(arrived, counts.ledger.read(), ["row_id"]), added=1))
+            counted = counts.ledger.read().where(near_batch(arrived))
+            counts.add(entries(new_cases(arrived, counted, ["row_id"]), added=1))
 
     if not counts.ledger.versions():
         counts.ledger.append(entries(store.cases.read(), added=0))
@@ -72,6 +71,7 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
         {"court_slug": "string"},
         list(MEASURES),
         case_state={"landed_at": "timestamp", "line_id": "bigint"},
+        counted="court_slug IS NOT NULL",
     )
     versions = valid_dockets(parse_dockets(lines)).select(
         "case_id",
@@ -84,7 +84,7 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
 
     def apply_versions(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:
-            figures.add(_supersede(arrived, figures.ledger.read()))
+            figures.add(_supersede(arrived, figures.ledger.read().where(near_batch(arrived))))
 
     drain(versions, store, "court_figures", apply_versions)
     current = with_rates(figures.sums.read().where("total > 0"))
@@ -94,10 +94,18 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
 def track_win_rates(outcomes: DataFrame, store: Store) -> DataFrame:
     """Keep the yearly win rates per judge current from a stream of ``outcomes``.
 
-    Spark's state store holds the ids of the cases seen, so that an outcome delivered again counts once, and one
-    row per judge and year. Each batch stores all rates, so storing it twice does no harm.
+    The ledger holds the cases counted, so an outcome delivered again counts once. Only the batch's cases are joined.
     """
-    rates = store.table("running_win_rates", Layout(JUDGE_WIN_RATES | {"total_cases": "bigint", "wins": "bigint"}))
-    stream = judge_win_rates(store.cases.read(), outcomes.dropDuplicates(["case_id"]))
-    drain(stream, store, "running_win_rates", rates.replace, mode="complete")
-    return rates.read().select(*stream.columns)
+    keys, win_rate = {"judge_id": "bigint", "filing_year": "int"}, F.try_divide("wins", "total_cases")
+    rates = RunningTotals(store, "running_win_rates", keys, ["total_cases", "wins"], ratios={"win_rate": win_rate})
+    entry = {"filing_year": F.year("outcome_date"), "total_cases": F.lit(1), "wins": F.col("won").cast("int")}
+
+    def add_outcomes(batch: DataFrame) -> None:
+        with staged(first_per_key(batch, "case_id", ["outcome_date"]), store.spark) as arrived:
+            is_near = near_batch(arrived)
+            cases = store.cases.read().where(is_near).join(arrived, "case_id", "left_semi")
+            new = not_in(arrived, rates.ledger.read().where(is_near), "case_id")
+            rates.add(with_decision(cases, new).withColumns(entry))
+
+    drain(outcomes.where("outcome IS NOT NULL").drop("disposition"), store, "running_win_rates", add_outcomes)
+    return rates.sums.read()

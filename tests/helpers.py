@@ -12,6 +12,7 @@ from functools import partial
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,11 @@ def physical_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_written(folder: str, pattern: str) -> int:
+    """The rows of all Parquet files in the subfolders that match ``pattern``."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).glob(f"{pattern}/**/part-*.parquet"))
+
+
 def docket(case_id, court: str = "dcd", **fields) -> dict:
     """A made-up docket as the API would send it."""
     return {"id": case_id, "absolute_url": f"/docket/{case_id}/", "court": f"https://x.test/courts/{court}/"} | fields
@@ -102,7 +108,7 @@ def stopped_before_commit(table_name: str) -> Iterator[None]:
     write_note = filesystem.write_note
 
     def fail_there(spark, path: str, text: str = "") -> None:
-        if f"/{table_name}/version=" in path:
+        if f"/{table_name}/version=" in path or f"/{table_name}/_draft-" in path:
             raise OSError("stopped by the test")
         write_note(spark, path, text)
 

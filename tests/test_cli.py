@@ -8,7 +8,7 @@ from docketmill.cli import main
 from docketmill.plans.fetching import API_ROOT
 from docketmill.schemas import DOCKET_PAGES
 from docketmill.sources.database import URL_SETTING, CaseDatabase
-from docketmill.sources.versioned import read_published
+from docketmill.sources.results import read_published
 from tests.datasets import feature, first_page
 from tests.helpers import assert_rows, docket, frame, outcomes, settings, write_lines
 
@@ -62,6 +62,12 @@ def test_from_recorded_responses_to_the_database(spark, run, tmp_path, store):
 
     run("transform --raw @raw --tidy @tidy --strict")
     run("upsert --tidy @tidy --store @store")
+    run(f"monday {replay} --tidy @tidy --store @store --as-of 2020-01-14")
+    run("backfill --raw @raw --store @store")
+    run("merge-duplicates --store @store")
+    run("audit-pulls --recorded @recorded --out @audit")
+    run(f"reconcile --api-root {API_ROOT} --recorded @recorded --store @store --out @findings")
+    assert_rows(read_published(spark, str(tmp_path / "findings")), "case_id status", (1, "same"))
     run("load-courts --source @courts.csv --store @store")
     with settings({URL_SETTING: database.url}):
         run("publish --store @store")

@@ -7,7 +7,7 @@ import pytest
 from docketmill.jobs.dashboard import ALL, TOP_FIVE, Lookups, Selectors, main_figures, resolve, write_dashboard
 from docketmill.sources.geojson import parse_features
 from docketmill.sources.lookups import read_district_lookup, read_subject_codes
-from docketmill.sources.versioned import read_published
+from docketmill.sources.results import read_published
 from tests.datasets import feature
 from tests.helpers import assert_rows, cases, day, listed, table
 
@@ -52,6 +52,8 @@ def test_each_panel_is_a_table_and_a_later_view_leaves_none_stale(spark, ten_cas
     assert_rows(panel("map"), "court_slug filings shade", ("dcd", 2, 0.0))
     assert_rows(panel("nos_series"), "nos filings", (440, 2), (830, 1))
     assert_rows(panel("latency"), "group_key rank low_whisker high_whisker", ("nysd", 1, 0, 0), ("dcd", 2, 10, 30))
+    controls = panel("controls").where("control <> 'court_options'").orderBy("control", "position")
+    assert listed(controls, "value") == ["2", "2", "All", "Top 5 (by count)", "440", "830"]
     assert [len(outline) for outline in listed(panel("latency"), "outline")] == [50, 50]
 
     write_dashboard(ten_cases, lookups, JANUARY, str(tmp_path))

@@ -11,14 +11,17 @@ from unittest import mock
 
 import pytest
 
-from docketmill.jobs import fetch, load
+from docketmill.jobs import fetch, load, weekly
+from docketmill.operators.pagination import audit_pulls, unnest_results
+from docketmill.operators.reconciling import reconcile
 from docketmill.plans.fetching import API_ROOT
 from docketmill.schemas import DOCKET_PAGES
 from docketmill.sources.api import ApiClient, Response, http_get
 from docketmill.sources.lookups import read_slug_list
 from docketmill.sources.raw import read_raw
+from docketmill.sources.tidy import read_tidy
 from tests.datasets import first_page
-from tests.helpers import assert_rows, day, docket, frame, listed, stopped_before_commit
+from tests.helpers import assert_rows, cases, day, docket, frame, listed, stopped_before_commit, table
 
 COURT_LISTING = f"{API_ROOT}/courts/?jurisdiction=FD&page_size=100"
 ONE, TWO = f"{API_ROOT}/1", f"{API_ROOT}/2"
@@ -101,6 +104,9 @@ def test_a_failed_pull_is_reported_and_the_others_go_on(spark, raw, caplog):
 
     fetch.fetch_live(spark, client_for({}), str(raw), "dcd", *WINTER)
     assert sorted(json.loads(line)["id"] for line in listed(read_raw(spark, str(raw)), "line") if line) == [4, 5]
+    reported = fetch.pull_report(spark, str(raw))
+    assert_rows(reported, "court status dockets", ("dcd", "complete", 0), ("nysd", "partial", 1), ("okd", "failed", 1))
+    assert_rows(audit_pulls(fetch.recordings(spark, str(raw)).read()), "status", "complete", "partial", "failed")
 
 
 def test_an_incomplete_court_listing_leaves_the_old_list(spark, raw, tmp_path):
@@ -137,3 +143,49 @@ def test_a_stopped_rebuild_gives_the_same_store_when_restarted(recorded, raw, ti
     rebuilt = load.rebuild(recorded, API_ROOT, str(raw), str(tidy), store)
     assert_rows(rebuilt, "case_id court_slug pull_id", (1, "dcd", 70), (2, "dcd", 70))
     assert_rows(store.quarantine("cases").read(), "reason", "null_case_id")
+
+
+def test_a_long_pull_is_written_in_ordered_parts(recorded, raw, monkeypatch):
+    monkeypatch.setattr(fetch, "LINES_PER_PART", 2)
+    fetch.fetch_all_recorded(recorded, API_ROOT, str(raw))
+    parts = [part.read_text().splitlines() for part in sorted(raw.glob("version=*/part-*"))]
+    assert [[json.loads(line)["id"] for line in part] for part in parts] == [[1, None], [1, 2]]
+
+
+def test_pulls_that_were_finished_before_a_stop_are_not_called_again(spark, raw):
+    before = {first_page("dcd", *DECEMBER): [page(docket(1))], first_page("okd", *DECEMBER): ["no response at all"]}
+    with pytest.raises(Exception, match="status"):
+        fetch.fetch_live(spark, client_for(before), str(raw), ["dcd", "nysd", "okd"], *WINTER)
+    after = {first_page("dcd", *DECEMBER): [page(docket(8))], first_page("okd", *DECEMBER): [page(docket(2))]}
+    fetched = fetch.fetch_live(spark, client_for(after), str(raw), ["dcd", "nysd", "okd"], *WINTER)
+    assert_rows(fetched.dockets, "docket_id", 1, 2)
+
+
+def test_the_monday_job_makes_good_missed_and_incomplete_weeks(spark, raw, tidy, store):
+    weeks = [first_page("dcd", f"2020-01-{monday:02}", f"2020-01-{monday + 6}") for monday in (6, 13, 20)]
+    script = {weeks[0]: [page(docket(1), link=ONE)], ONE: [Response(503)], weeks[1]: [page(docket(1), docket(3), {})]}
+
+    def run(today: str):
+        return weekly.monday_live(client_for(script), "dcd", str(raw), str(tidy), store, day(today))
+
+    assert_rows(run("2020-01-15"), "end_date status inserted", ("2020-01-13", "failed", 1))
+    script[ONE] = [page(docket(2))]
+    with stopped_before_commit("weekly_pulls"):
+        run("2020-01-27")
+    logged = [("2020-01-13", "complete", 2), ("2020-01-20", "complete", 1), ("2020-01-27", "complete", 0)]
+    assert_rows(run("2020-01-27"), "end_date status inserted", *logged)
+    assert_rows(store.cases.read(), "case_id run_date", (1, "2020-01-13"), (2, "2020-01-13"), (3, "2020-01-20"))
+    assert set(listed(read_tidy(spark, str(tidy)), "case_id")) == {1, 2, 3, None}
+    assert_rows(store.quarantine("cases").read(), "reason", "null_case_id")
+
+
+def test_the_store_is_reconciled_with_the_last_valid_dockets(recorded):
+    stored = cases("case_id url filing_date", (1, "/docket/1/", None), (3, "", "2015-12-15"), (4, "", "2015-12-14"))
+    differing = ["court_slug", "nature_of_suit"]
+    expected = [(1, "dcd", "differs", differing), (2, "dcd", "missing", []), (3, "dcd", "unlisted", [])]
+    assert sorted(listed(reconcile(stored, recorded, API_ROOT))) == expected
+
+
+def test_only_the_last_results_of_a_page_count():
+    bodies = ['{"results": [{"id": 1}], "results": 5}', '{"results": 5, "results": ["a", 1]}', '{"results": "[2]"}']
+    assert listed(unnest_results(table(zip(bodies), body="string")), "docket") == ['"a"', "1"]

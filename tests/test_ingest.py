@@ -106,3 +106,27 @@ def test_the_court_file_is_split_at_every_comma(store, tmp_path):
     for _ in range(2):
         assert_rows(ingest.load_courts(str(court_file), store), "*", ("dcd", '"Columbia', "DC"), ("okd", None, None))
     assert_rows(store.quarantine("courts").read(), "reason", "repeated_slug", "empty_slug", "empty_slug")
+
+
+def test_the_load_log_names_every_file_and_keeps_earlier_loads(store, raw, tidy):
+    write_lines(raw / "dockets_a.jsonl", docket(1), docket(1), docket(2, date_filed="bad"), "not json", "")
+    write_lines(raw / "dockets_blank.jsonl", " ")
+    write_lines(raw / "dockets_empty.jsonl")
+    write_lines(raw / "dockets_no_id.jsonl", {})
+    stage(tidy / "dockets_b.parquet", case_id=[1, 3])
+    stage(tidy / "dockets_no_id.parquet", docket_number=["1:cv-1"])
+    load.load_raw(str(raw), str(tidy), store)
+    nothing = ("skipped", 0, 0, 0, 0, 0)
+    assert_rows(
+        ingest.last_load(store),
+        "*",
+        ("dockets_a.jsonl", "loaded", 4, 1, 2, 1, 1), ("dockets_b.parquet", "loaded", 2, 0, 2, 0, 1),
+        ("dockets_no_id.jsonl", "skipped", 1, 0, 1, 0, 0), ("dockets_no_id.parquet", *nothing),
+        ("dockets_blank.jsonl", *nothing), ("dockets_empty.jsonl", *nothing),
+    )
+    assert ingest.ingest(str(tidy), store) == 0 and store.load_log.read().count() == 12
+
+
+def test_a_large_staged_file_is_read_by_row_groups_and_keeps_its_order(spark, tidy):
+    pd.DataFrame({"case_id": range(100)}).to_parquet(tidy / "dockets_a.parquet", row_group_size=7)
+    assert_rows(read_tidy(spark, str(tidy)), "row_id case_id", *zip(range(100), range(100)))

@@ -18,7 +18,7 @@ from docketmill.plans.predictions import TEST_FROM
 from docketmill.plans.shared_sql import DAYS, DECIDED_CASES
 from docketmill.runtime import materialize
 from docketmill.sources.dataset import read_table, read_tables
-from docketmill.sources.versioned import read_published
+from docketmill.sources.results import read_published
 from tests.datasets import AwkwardTables, write_dataset
 from tests.duck import assert_same_rows, run_sql
 from tests.helpers import assert_rows, cases, day, listed, table
@@ -115,9 +115,15 @@ def test_a_reloaded_model_gives_the_same_scores_also_for_odd_rows(spark, awkward
         assert len(scores) == facts.count() and all(0 <= score <= 1 for score in scores.values())
 
 
-def test_training_without_labels_is_refused(spark, awkward):
-    with pytest.raises(ValueError, match="no cases"):
-        wins.fit_win_models(facts_of(spark, awkward).where("label IS NULL"))
+def test_without_training_cases_the_models_give_their_priors(spark, tmp_path, caplog):
+    late = {"court_slug": "dcd", "filing_date": date(2019, 1, 1)}
+    rows = [late | {"case_id": 1, "closing_date": date(2019, 2, 1)}, late | {"case_id": 2}]
+    data_dir = write_dataset(tmp_path / "late", cases=rows, outcomes=[{"case_id": 1, "win_bool": True}])
+    assert_rows(predictions.train_win_boosted(spark, data_dir), "case_id p_win", (1, 0.5))
+    assert_rows(predictions.predict_days_to_close(spark, data_dir), "*", (1, 31, 365.0))
+    assert predictions.evaluate_win_models(spark, data_dir).count() == 20
+    assert_rows(predictions.score_open_cases(spark, write_dataset(tmp_path / "open", cases=rows)), "p_win", 0.5)
+    assert "no labelled cases" in caplog.text and "no closed cases" in caplog.text
 
 
 def test_pending_cases_score_near_the_win_share_of_their_subject(spark, sample):
@@ -244,3 +250,10 @@ def test_courts_with_equal_mixes_share_a_cluster():
     rows = cases("court_slug nature_of_suit_numeric", ("a", 1), ("b", 1), ("b", 1), ("c", 2), ("d", 3))
     codes = table([(1, "x"), (2, "y")], nos="bigint", chapter="string")
     assert_rows(peers.peer_clusters(rows, codes), "*", ("a", 1, 1, 0.0), ("b", 2, 1, 0.0), ("c", 1, 0, 0.0))
+
+
+def test_forecasts_use_old_months_and_shrug_off_a_mass_filing():
+    steady = [("a", f"{year}-{month:02}-15") for year in range(2014, 2019) for month in range(1, 13)] * 20
+    rows = cases("court_slug filing_date", *steady, *[("a", "2018-11-05")] * 900, *[("old", "1985-06-01")] * 50)
+    result = forecast.forecast_filings(rows, day("2019-01-01")).toPandas().set_index("court_slug").forecast
+    assert result["a"].between(18, 22).all() and (result["old"] > 0).all()

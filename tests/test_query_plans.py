@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from docketmill.jobs import dashboard
+from docketmill.operators.series import filings_by_top_courts
 from docketmill.plans import audits, dashboards, durations, entries, judges, subjects, volumes
+from docketmill.sources.dataset import read_table
 from tests.helpers import physical_plan
 
 
@@ -40,3 +43,22 @@ def test_one_scan_serves_all_figures(plan_of, query, shuffles):
 def test_slice_filters_reach_the_scan(plan_of):
     pushed = plan_of(volumes.court_ranking).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(filing_date,2014-01-01)" in pushed and "In(nature_of_suit_numeric" in pushed
+
+
+def test_the_top_courts_series_scans_the_cases_once(spark, ten_cases):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    filings_by_top_courts(ten_cases.mapInArrow(counting, ten_cases.schema)).collect()
+    assert reads.value == 10
+
+
+def test_the_dashboard_tallies_only_the_chosen_courts_and_codes(spark, data_root):
+    cases = read_table(spark, str(data_root / "sf0.001"), "cases")
+    broad, _ = dashboard.resolve(cases, dashboards.SELECTION_VIEW)
+    pushed = physical_plan(dashboard.needed_tallies(cases, broad)).partition("PushedFilters")[2]
+    assert "In(court_slug" in pushed and "In(nature_of_suit_numeric" in pushed

@@ -5,8 +5,10 @@ from unittest import mock
 
 import pytest
 
-from docketmill import CaseSlice, runtime
-from docketmill.sources.versioned import VersionedFolder, publish, read_published
+from docketmill import CaseSlice, filesystem, runtime
+from docketmill.jobs import exports
+from docketmill.sources.lookups import write_slug_list
+from docketmill.sources.results import current_folder, publish, read_published
 from tests.helpers import assert_rows, cases, day, physical_plan, stopped_before_commit, table
 
 
@@ -39,7 +41,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(store):
 
 
 @pytest.mark.parametrize("adopted", [False, True])
-def test_replacing_partitions_leaves_the_others(store, tmp_path, adopted):
+def test_an_amendment_removes_only_earlier_rows_of_its_keys(store, tmp_path, adopted):
     start = filed((1, "2014-01-01"), (2, "2015-01-01"), (3, "2016-01-01"), (4, None))
     if adopted:
         start.write.parquet(str(tmp_path / "cases.parquet"))
@@ -47,11 +49,13 @@ def test_replacing_partitions_leaves_the_others(store, tmp_path, adopted):
     else:
         store.cases.replace(start)
     store.cases.append(filed((5, "2015-06-01"), (6, "2016-06-01")))
-    store.cases.replace_partitions(filed((7, "2015-02-02"), (8, "2016-02-02")), [2014, 2015])
-    assert_rows(store.cases.read(), "case_id", 3, 4, 6, 7)
-    store.cases.replace_partitions(filed((9, None)), [None])
-    store.cases.append(filed((10, "2014-01-01")))
-    assert_rows(store.cases.read(), "case_id", 3, 6, 7, 9, 10)
+    store.cases.amend(remove=filed((1, None), (2, None), (5, None)), add=filed((7, "2015-02-02"), (2, None)))
+    assert_rows(store.cases.read(), "case_id", 2, 3, 4, 6, 7)
+    store.cases.amend(remove=filed((4, None), (2, None), (None, None)), add=filed((9, None)))
+    store.cases.append(filed((1, "2014-01-01")))
+    assert_rows(store.cases.read(), "case_id", 1, 3, 6, 7, 9)
+    store.cases.compact()
+    assert_rows(store.cases.read(), "case_id", 1, 3, 6, 7, 9)
 
 
 def test_compacting_keeps_the_rows_and_deletes_nothing(store):
@@ -64,6 +68,7 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(store):
 
 def test_a_slice_of_the_store_skips_other_years_and_pushes_its_filters(store, ten_cases):
     store.cases.replace(ten_cases)
+    store.cases.amend(remove=filed((1, None)))
     chosen = CaseSlice(day("2015-01-01"), day("2015-03-31"), ["dcd", "okd"], [440])
     plan = physical_plan(chosen.apply(store.cases.read()).select("case_id"))
     partition_filters, _, rest = plan.partition("PartitionFilters:")[2].partition("PushedFilters:")
@@ -77,7 +82,7 @@ def test_publishing_again_replaces_the_result(spark, tmp_path):
     with stopped_before_commit("result"):
         publish(spark.range(9), path)
     with pytest.raises(FileNotFoundError):
-        VersionedFolder(spark, path).current()
+        current_folder(spark, path)
     publish(spark.range(3), path)
     publish(spark.range(1), path)
     assert_rows(read_published(spark, path), "id", 0)
@@ -103,3 +108,39 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(cluster, "step")
+
+
+def test_a_plain_read_sees_one_copy_of_an_export(spark, ten_cases, tmp_path):
+    for _ in range(2):
+        exports.export_slice(ten_cases, f"{tmp_path}/slice")
+        write_slug_list(ten_cases, f"{tmp_path}/slugs")
+    assert spark.read.parquet(f"{tmp_path}/slice/current").count() == 10
+    assert spark.read.text(f"{tmp_path}/slugs", recursiveFileLookup=True).count() == 10
+
+
+def test_a_stop_between_the_renames_keeps_the_old_result(spark, tmp_path):
+    publish(spark.range(1), str(tmp_path))
+    only_once = mock.Mock(wraps=filesystem.rename, side_effect=[mock.DEFAULT, OSError("stopped by the test")])
+    with mock.patch.object(filesystem, "rename", only_once), pytest.raises(OSError):
+        publish(spark.range(9), str(tmp_path))
+    assert_rows(read_published(spark, str(tmp_path)), "id", 0)
+    assert_rows(publish(spark.range(5, 6), str(tmp_path)), "id", 5)
+
+
+def test_a_folder_that_is_no_result_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+
+
+def test_file_counts_follow_the_data_and_not_the_tasks(store):
+    store.cases.append(filed(*((n, f"{2012 + n % 4}-01-01") for n in range(400))).repartition(16))
+    assert len(store.cases.read().inputFiles()) == 4
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, kept = runtime.materialize(spark.range(3)), publish(spark.range(3), str(tmp_path))
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (scratch, kept)]
+    runtime.release(scratch)
+    runtime.release(kept)
+    assert [file.exists() for file in files] == [False, True]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from operator import itemgetter
@@ -13,6 +14,7 @@ import pytest
 from docketmill.jobs import upkeep
 from docketmill.plans import streams
 from docketmill.schemas import DOCKET
+from docketmill.sources import dataset
 from docketmill.sources.dataset import stream_table
 from docketmill.sources.raw import write_raw
 from docketmill.streaming import batches, figures, ingest
@@ -47,6 +49,7 @@ def any_order(row) -> float:
 def test_three_batches_and_a_mishap_give_the_batch_result(
     spark, store, tmp_path, monkeypatch, job, source, arrival, stop_at, sql, mishap
 ):
+    monkeypatch.setattr(batches, "MOST_LEDGER_VERSIONS", 2)
     data_dir = AwkwardTables(seed=3).write(tmp_path / "data")
     store.adopt(data_dir, "cases")
     whole = pq.read_table(Path(data_dir, f"{source}.parquet"))
@@ -98,3 +101,28 @@ def test_an_outcome_delivered_again_is_not_counted_twice(spark, store, tmp_path,
         delivery.write.mode("append").parquet(str(tmp_path / "outcomes.parquet"))
         rates = figures.track_win_rates(stream_table(spark, str(tmp_path), "outcomes"), store)
     assert_rows(rates, "judge_id filing_year win_rate", *map(tuple, upkeep.refresh_win_rates(store).collect()))
+
+
+def test_an_unfinished_write_is_streamed_only_once_it_is_complete(raw, store):
+    def pulled(case_id: int):
+        return table([("dockets_a.jsonl", json.dumps(docket(case_id)))], file_name="string", line="string")
+
+    with stopped_before_commit(raw.name):
+        write_raw(pulled(1), str(raw), "line")
+    (raw / "velud, old").mkdir()
+    write_lines(raw / "velud, old" / "dockets_b.jsonl", docket(2))
+    write_raw(pulled(3), str(raw), "line")
+    assert_rows(ingest.ingest_landed_files(str(raw), store), "case_id", 2, 3)
+    (raw / "version=000001-append" / "_COMMITTED").touch()
+    assert_rows(ingest.ingest_landed_files(str(raw), store), "case_id", 1, 2, 3)
+
+
+def test_a_backlog_is_cut_into_batches_and_the_ledger_is_compacted(spark, store, tmp_path, ten_cases, six_outcomes):
+    store.cases.replace(ten_cases)
+    six_outcomes.repartitionByRange(3, "case_id").write.parquet(str(tmp_path / "outcomes.parquet"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
+        patch.setattr(batches, "MOST_LEDGER_VERSIONS", 2)
+        figures.track_win_rates(stream_table(spark, str(tmp_path), "outcomes"), store)
+    modes = [folder.name.split("-")[1] for folder in sorted(Path(store.path).glob("*_ledger/version=*"))]
+    assert modes == ["append", "append", "append", "full"]

@@ -1,23 +1,35 @@
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from docketmill import CaseSlice
-from docketmill.jobs import upkeep
+from docketmill.jobs import duplicates, upkeep
+from docketmill.jobs.transform import transform
 from docketmill.schemas import ORIGIN, TIDY_DOCKET
-from tests.helpers import assert_rows, cases, day, filings, frame, outcomes, parties, stopped_before_commit
+from tests.helpers import (
+    assert_rows,
+    cases,
+    day,
+    docket,
+    filings,
+    frame,
+    listed,
+    outcomes,
+    parties,
+    rows_written,
+    stopped_before_commit,
+    write_lines,
+)
 
 
-def test_sync_copies_even_a_null_label_and_rewrites_only_its_year(store):
+def test_sync_copies_even_a_null_label_and_writes_only_its_case(store):
     stored = [(1, "2014-01-01", True, "a"), (2, "2014-01-01", True, "b"), (3, None, False, "c")]
     store.cases.replace(cases("case_id filing_date win_bool cause", *stored))
     store.outcomes.replace(outcomes("case_id win_bool", (1, None), (3, False), (9, True)))
     assert_rows(upkeep.sync_win_labels(store).where("changed"), "*", (1, True, None, True))
     assert_rows(store.cases.read(), "case_id win_bool cause", (1, None, "a"), (2, True, "b"), (3, False, "c"))
     assert upkeep.sync_win_labels(store).where("changed").count() == 0
-    assert [folder.name for folder in Path(store.cases.path).glob("*patch/filed_year=*")] == ["filed_year=2014"]
+    assert rows_written(store.cases.path, "*-amend") == 2
 
 
 def test_win_rates_stay_readable_until_the_new_ones_are_complete(store, ten_cases, six_outcomes):
@@ -68,3 +80,53 @@ def test_a_stopped_delete_leaves_no_orphans_and_a_rerun_finishes_it(store, step)
     assert_rows(store.cases.read(), "case_id", 2, 3, 4)
     assert_rows(store.filings.read(), "filing_id", 3, 4, 5)
     assert_rows(store.parties.read(), "party_id", 2)
+
+
+def test_deleting_one_case_writes_one_row_per_table(store):
+    store.cases.replace(cases("case_id court_slug", *((n, "okd" if n == 7 else "dcd") for n in range(50))))
+    store.filings.replace(filings("filing_id case_id", *((n, n % 50) for n in range(200))))
+    store.parties.replace(parties("party_id case_id", *((n, n % 50) for n in range(100))))
+    upkeep.delete_cases(store, CaseSlice(courts=["okd"]))
+    tables = store.cases, store.filings, store.parties
+    assert [table.read().count() for table in tables] == [49, 196, 98]
+    assert [rows_written(table.path, "version=000002-*") for table in tables] == [1, 1, 1]
+
+
+def test_the_file_that_landed_last_wins_an_upsert_whatever_its_name(spark, store, raw, tidy):
+    write_lines(raw / "dockets_dcd_2020-01-06_2020-01-13.jsonl", docket(2), docket(1), landed=1000)
+    write_lines(raw / "dockets_dcd_2020-01-01_2021-01-01.jsonl", docket(1, date_terminated="2020-06-01"), landed=2000)
+    merged = upkeep.upsert_cases(transform(spark, str(raw), str(tidy)), store)
+    assert_rows(merged, "case_id closing_date", (1, "2020-06-01"), (2, None))
+
+
+def test_a_backfill_fills_each_gap_from_its_latest_offer_and_only_once(store, raw):
+    store.cases.replace(cases("case_id cause", (1, "stored"), (2, None)))
+    store.outcomes.replace(outcomes("case_id outcome win_bool", (1, "winner", True)))
+    earlier = {"id": 1, "cause": "new", "case_name": "old", "assigned_to": {"id": 4}}
+    write_lines(raw / "dockets_z.jsonl", earlier, landed=1)
+    write_lines(raw / "dockets_a.jsonl", {"id": 1, "case_name": "", "assigned_to": {"id": "5"}}, {"id": 2, "cause": 7})
+    for filled in (2, 0):
+        expected = (1, "stored", "", 4, filled), (2, None, None, None, 0)
+        assert_rows(upkeep.backfill_from_raw(str(raw), store), "*", *expected)
+    assert_rows(store.judge_win_rates.read(), "*", (4, None, 1.0))
+
+
+@pytest.mark.parametrize("step", ["parties", "store/cases"])
+def test_a_stopped_merge_loses_nothing_and_a_later_one_follows_on(store, step):
+    store.cases.replace(cases("case_id docket_number", (1, "CV-1"), (2, " cv-1"), (3, "cv-1"), (4, ""), (5, "")))
+    store.outcomes.replace(outcomes("case_id outcome outcome_date", (1, "undated", None), (3, "latest", "2015-01-01")))
+    store.filings.replace(filings("filing_id case_id", (1, 1), (2, 2), (2, 2), (3, None), (4, 99)))
+    store.parties.replace(parties("party_id case_id", (1, 3), (2, 4)))
+    with stopped_before_commit(step):
+        duplicates.merge_duplicates(store)
+    assert store.cases.read().count() == store.filings.read().count() == 5
+    alone = [(4, [], 0, 1, None, None), (5, [], 0, 0, None, None)]
+    for _ in range(2):
+        duplicates.merge_duplicates(store)
+    assert sorted(listed(duplicates.merge_report(store))) == [(1, [2, 3], 3, 1, 3, "latest"), *alone]
+    assert_rows(store.filings.read(), "case_id", 1, 1, 1, None, 99)
+    assert (store.quarantine("cases").read().count(), store.quarantine("outcomes").read().count()) == (2, 1)
+
+    store.cases.append(cases("case_id docket_number", (0, "cv-1")))
+    duplicates.merge_duplicates(store)
+    assert sorted(listed(duplicates.merge_report(store))) == [(0, [1, 2, 3], 3, 1, 3, "latest"), *alone]

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 
-from docketmill.jobs import weekly
-from tests.helpers import assert_rows, cases, day, docket, stopped_before_commit, write_lines
+from docketmill.jobs import load, weekly
+from docketmill.sources.raw import write_raw
+from tests.helpers import assert_rows, cases, day, docket, stopped_before_commit, table, write_lines
 
 FIRST_RUN = ("2020-01-13", 2, 4, 1, 1, 2)
 SECOND_RUN = ("2020-01-20", 1, 2, 0, 1, 3)
@@ -43,3 +46,16 @@ def test_a_week_without_files_is_logged_and_other_days_are_refused(raw, store):
     assert_rows(weekly.load_week(str(raw), store, day("2020-02-03")), "*", ("2020-02-03", 0, 0, 0, 0, 1))
     with pytest.raises(ValueError, match="Monday"):
         weekly.load_week(str(raw), store, day("2020-01-14"))
+
+
+def test_a_week_is_loaded_again_after_its_failed_pull_is_repeated(raw, store):
+    for line in ("", json.dumps(docket(6))):
+        pulled = [("dockets_b_2020-01-20_2020-01-27.jsonl", 1, line)]
+        write_raw(table(pulled, file_name="string", line_no="int", line="string"), str(raw), "line_no")
+        runs = weekly.catch_up(str(raw), store)
+    assert_rows(runs, "*", FIRST_RUN, SECOND_RUN, ("2020-01-27", 1, 1, 0, 1, 4))
+
+
+def test_cases_that_another_load_stored_do_not_count_as_inserted(raw, tidy, store):
+    load.load_raw(str(raw), str(tidy), store)
+    assert_rows(weekly.catch_up(str(raw), store), "inserted stored_after", (0, 4), (0, 4))
