@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from docketmill.schemas import DATASET
-
 # Columns of JSON text, whose layout is free.
 _JSON_COLUMNS = {"docket"}
 
@@ -19,10 +17,9 @@ _JSON_COLUMNS = {"docket"}
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in DATASET:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
