@@ -5,6 +5,7 @@
 3. Each node's adjacency lists from all its clusters are united.
 4. In each of its clusters, a node searches the united graph from the medoid and from itself, expanding over its range.
 5. Every pair found is verified in double precision. Tasks return counts and spanning stars, never the pairs.
+   Inside a tight group of near copies, the triangle inequality verifies whole blocks at once.
 6. A sample of the nodes is compared with all the others, and the search is widened if it found too little.
 
 Vectors are compared only if they have the same non-null label and the same length. One that is null, empty or zero, or
@@ -17,7 +18,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import sqrt
+from math import acos, cos, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ _log = logging.getLogger(__name__)
 _RANGE_SLACK = 1.25
 _ATTEMPTS = 3
 
+# Safe bounds on the rounding errors of a cosine in the graph search, and of an angle in double precision.
+_SINGLE_PRECISION_ERROR = 1e-5
+_ANGLE_ERROR = 1e-6
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -55,6 +60,9 @@ class GraphSettings:
     audit_size: int = 2000
     least_recall: float = 0.95
 
+    def widened(self) -> GraphSettings:
+        return replace(self, overlap=2 * self.overlap + 1, degree=2 * self.degree, beam=2 * self.beam)
+
 
 def _digest() -> Column:
     """128 bits that stand for a label and a vector, or null if the row is linked to nothing."""
@@ -97,41 +105,78 @@ def _places(nodes: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(nodes, among.combine_chunks()).fill_null(-1).to_numpy().astype(int)
 
 
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the trees that the pairs connect, leaving every item pointing straight at its root."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-    return roots
-
-
-def _search_block(block: pa.Table, shard: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """The verified links between a block of queries and a cluster's homes, as counts and a root for each node.
+class _Links:
+    """What one task learns about its nodes: their numbers of links, and a forest that connects them.
 
     A pair is counted only in the home of its node of lesser ``luck``, so that it is counted once, and for both.
     """
-    nodes, copies, luck = (np.append(shard[name], block[name]).astype(np.int64) for name in ("node", "copies", "luck"))
-    links, partners, roots = np.zeros_like(nodes), np.zeros_like(nodes), np.arange(len(nodes))
-    if len(block):
-        points, queries = unit_vectors(shard["embedding"]), unit_vectors(block["embedding"])
-        sources = pc.list_parent_indices(shard["neighbours"]).to_numpy()
-        targets = _places(pc.list_flatten(shard["neighbours"]), shard["node"])
-        inside = np.flatnonzero(targets >= 0)[targets[targets >= 0].argsort(kind="stable")]
-        graph = adjacency(len(points), sources[inside], targets[inside])
-        starts = np.column_stack([np.full(len(block), medoid(points)), _places(block["node"], shard["node"])])
-        widened, is_home = 1 - (1 - threshold) * _RANGE_SLACK**2 - 1e-5, shard["home"].to_numpy()
-        for query, point in range_search(np.float32(queries), np.float32(points), graph, starts, beam, widened):
-            counts_here = is_home[point] & (luck[point] < luck[len(points) + query])
-            query, point = query[counts_here], point[counts_here]
-            verified = paired_dots(queries, query, points, point) >= threshold
-            a, b = len(points) + query[verified], point[verified]
-            for one, other in ((a, b), (b, a)):
-                np.add.at(links, one, copies[other])
-                np.add.at(partners, one, 1)
-            roots = _unite(roots, a, b)
-    return pa.table({"node": nodes, "root": nodes[roots], "links": links, "partners": partners}).filter(partners > 0)
+
+    def __init__(self, rows: pa.Table) -> None:
+        self._nodes, self._copies, self._luck = (rows[name].to_numpy() for name in ("node", "copies", "luck"))
+        self._links, self._partners = np.zeros((2, len(rows)), np.int64)
+        self._roots = np.arange(len(rows))
+
+    def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
+        while (apart := self._roots[a] != self._roots[b]).any():
+            a, b = self._roots[a[apart]], self._roots[b[apart]]
+            np.minimum.at(self._roots, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(self._roots[self._roots], self._roots):
+                self._roots = self._roots[self._roots]
+
+    def add_pairs(self, queries: np.ndarray, homes: np.ndarray) -> None:
+        counts_here = self._luck[homes] < self._luck[queries]
+        queries, homes = queries[counts_here], homes[counts_here]
+        for one, other in ((queries, homes), (homes, queries)):
+            np.add.at(self._links, one, self._copies[other])
+            np.add.at(self._partners, one, 1)
+        self._unite(queries, homes)
+
+    def add_all(self, queries: np.ndarray, homes: np.ndarray) -> None:
+        """Link each of the queries to each of the homes, by sorting instead of listing the pairs."""
+        for one, other, rank in ((queries, homes, self._luck), (homes, queries, ~self._luck)):
+            other = other[rank[other].argsort()]
+            below = rank[other].searchsorted(rank[one])
+            self._links[one] += np.append(0, np.cumsum(self._copies[other]))[below]
+            self._partners[one] += below
+        if len(queries):
+            group = np.append(queries, homes)
+            self._unite(group, np.full_like(group, homes[0]))
+
+    def table(self) -> pa.Table:
+        found = {"root": self._nodes[self._roots], "links": self._links, "partners": self._partners}
+        return pa.table({"node": self._nodes} | found).filter(self._partners > 0)
+
+
+def _tight_group(queries: np.ndarray, homes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The queries that the triangle inequality links to all homes near the medoid and to no other, and those homes."""
+    centre, reach = homes[medoid(homes)], acos(threshold)
+    to_query, to_home = (np.arccos(np.clip(each @ centre, -1, 1)) for each in (queries, homes))
+    core = to_home <= max(reach / 2, to_home.min())
+    reaches_core = to_query + to_home[core].max() < reach - _ANGLE_ERROR
+    return reaches_core & (to_home[~core].min(initial=np.inf) - to_query > reach + _ANGLE_ERROR), core
+
+
+def _search_block(block: pa.Table, shard: pa.Table, threshold: float, beam: int) -> pa.Table:
+    """The verified links between a block of queries and a cluster's homes, as counts and a root for each node."""
+    links = _Links(pa.concat_tables([shard, block], promote_options="default"))
+    if not len(block):
+        return links.table()
+    points, queries = unit_vectors(shard["embedding"]), unit_vectors(block["embedding"])
+    is_home = shard["home"].to_numpy()
+    settled, core = _tight_group(queries, points[is_home], threshold)
+    links.add_all(len(shard) + np.flatnonzero(settled), np.flatnonzero(is_home)[core])
+
+    sources = pc.list_parent_indices(shard["neighbours"]).to_numpy()
+    targets = _places(pc.list_flatten(shard["neighbours"]), shard["node"])
+    inside = np.flatnonzero(targets >= 0)[targets[targets >= 0].argsort(kind="stable")]
+    graph, seeking = adjacency(len(shard), sources[inside], targets[inside]), np.flatnonzero(~settled)
+    starts = np.column_stack([np.full(len(block), medoid(points)), _places(block["node"], shard["node"])])[seeking]
+    widened = cos(min(_RANGE_SLACK * acos(threshold), pi)) - _SINGLE_PRECISION_ERROR
+    for query, point in range_search(np.float32(queries[seeking]), np.float32(points), graph, starts, beam, widened):
+        query, point = seeking[query[is_home[point]]], point[is_home[point]]
+        verified = paired_dots(queries, query, points, point) >= threshold
+        links.add_pairs(len(shard) + query[verified], point[verified])
+    return links.table()
 
 
 def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
@@ -187,7 +232,7 @@ def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings)
         if (recall := _recall(found, truth)) >= settings.least_recall:
             break
         _log.warning("The audit found a recall of only %.3f under %s.", recall, settings)
-        settings = replace(settings, overlap=2 * settings.overlap + 1, degree=2 * settings.degree, beam=2 * settings.beam)
+        settings = settings.widened()
     return found, recall
 
 
@@ -206,7 +251,7 @@ def embedding_groups(
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     firsts = components.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("linked_first"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = join_lookup(components, firsts, "component").join(links, "node")
+    linked = join_lookup(components, firsts, "component").join(links, "node", "left")
     per_node = nodes.join(linked, "node", "left").select(
         "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -113,7 +113,8 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
             graph[part] = robust_prune(points, nodes[part], np.hstack([path, graph[part]]), graph.shape[1], alpha)
         sources, targets = _edges(graph)
         shortest_first = np.argsort(-paired_dots(points, sources, points, targets), kind="stable")
-        offers = np.hstack([graph, adjacency(len(points), targets[shortest_first], sources[shortest_first])[:, :degree]])
+        reverse = adjacency(len(points), targets[shortest_first], sources[shortest_first])
+        offers = np.hstack([graph, reverse[:, :degree]])
         for part in _slices(len(points), _QUERIES_AT_ONCE):
             graph[part] = robust_prune(points, nodes[part], offers[part], graph.shape[1], alpha)
     return graph

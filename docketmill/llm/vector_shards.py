@@ -92,7 +92,7 @@ def _split(members: DataFrame, sizes: DataFrame, shard_size: int, radius: float,
 
 
 def overlapping_clusters(nodes: DataFrame, shard_size: int, radius: float, overlap: float) -> DataFrame:
-    """Each row of ``nodes`` once for each cluster that it joins, with ``home`` and the cluster's ``homes`` and ``rows``.
+    """Each row of ``nodes`` once per cluster that it joins, with ``home`` and the cluster's ``homes`` and ``rows``.
 
     ``nodes`` has ``embedding``, a hash ``luck`` and a first ``cluster``. In d dimensions, a step of length ``radius``
     moves a vector about radius / sqrt(d) towards any given border. A vector within ``overlap`` such moves of a border
@@ -100,7 +100,8 @@ def overlapping_clusters(nodes: DataFrame, shard_size: int, radius: float, overl
     """
     members, finished = nodes.withColumn("home", F.lit(True)), []
     while True:
-        sizes = materialize(members.groupBy("cluster").agg(F.count_if("home").alias("homes"), F.count("*").alias("rows")))
+        counts = F.count_if("home").alias("homes"), F.count("*").alias("rows")
+        sizes = materialize(members.groupBy("cluster").agg(*counts))
         sized, is_crowded = join_lookup(members, sizes, "cluster"), F.col("homes") > shard_size
         finished.append(sized.where(~is_crowded & (F.col("homes") > 0)))
         if sizes.where(is_crowded).isEmpty():
