@@ -48,7 +48,7 @@ AWKWARD = [
     (6, "One id for two texts", "b"),
     (6, "The second text of that id", "a"),
     (None, "A row without an id", "b"),
-    (-(2**63), "ΟΔΟΣ İstanbul é nbsp　中文 😀\x00 it's\x0b12<|endoftext|>x  \n\n y ", "é"),
+    (-(2**63), "ΟΔΟΣ İstanbul e\u0301\u00a0nbsp\u3000中文 😀\x00 it's\x0b12<|endoftext|>x  \n\n y ", "é"),
     (2**63 - 1, prose(0, 80_000), "a"),
     (7, "x" * 20_000, "a"),
 ]

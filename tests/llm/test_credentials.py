@@ -33,7 +33,8 @@ def scan_by_hand(text: str) -> tuple:
 
 def test_strong_spans_agree_with_plain_regular_expressions(spark, data_root, tmp_path):
     draw = random.Random(0)
-    pieces = ["ToKen", "secret", "api_key", "ſecret", "=", " : ", '"', " ", "\n\n", "😀", "AKIA", "ABCDEFG", "abcdef12", "é"]
+    pieces = ["ToKen", "secret", "api_key", "ſecret", "=", " : ", '"', " ", "\n\n", "😀", "é"]
+    pieces += ["AKIA", "ABCDEFG", "abcdef12"]
     rows = [(100 + n, "".join(draw.choices(pieces, k=60)), None) for n in range(1500)]
     rows += [(5000 + doc["doc_id"], doc["text"], None) for doc in table_rows(data_root / "sf0.01", "documents")]
     rows += [*AWKWARD, *[(8, f"token={HEX}", None)] * 2, (8, ACCESS, None), (None, f"é {HEX}" * 20_000, None)]

@@ -58,8 +58,8 @@ def test_span_questions_as_columns():
 
 
 def test_a_comparison_encloses_the_differences():
-    expected = [("abcde", "abXde", 2, 2, 0.8), ("aaa", "aaaa", 3, 0, 0.75), ("ab", "ab", 2, 0, 1.0), ("a", "", 0, 0, 0.0)]
-    expected.append((None, "", 0, 0, 1.0))
+    expected = [("abcde", "abXde", 2, 2, 0.8), ("aaa", "aaaa", 3, 0, 0.75), ("ab", "ab", 2, 0, 1.0)]
+    expected += [("a", "", 0, 0, 0.0), (None, "", 0, 0, 1.0)]
     rows = table([row[:2] for row in expected], text="string", other="string")
     compared = rows.withColumn("found", compare_texts("text", draft="other")).select("text", "other", "found.draft.*")
     assert_rows(compared, "text other common_prefix common_suffix likeness", *expected)

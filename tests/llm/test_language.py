@@ -26,6 +26,7 @@ def pages(*rows: tuple):
 def test_each_kind_of_evidence_decides_when_the_others_are_silent(model, no_broadcast):
     context = [(0, f"https://www.a.test/{n}", f"<p>{GERMAN}</p>") for n in range(20)]
     context += [(0, f"https://b.test/{n}", f"<p>{ENGLISH}</p>") for n in range(30)]
+    hidden = f"<script>{GERMAN * 9}</script><nav>{GERMAN * 9}</nav>"
     asked = [
         (1, "https://WWW.a.test:8080/", "<p>2020</p>", "de"),
         (2, "https://new.a.test/", "", "de"),
@@ -33,7 +34,7 @@ def test_each_kind_of_evidence_decides_when_the_others_are_silent(model, no_broa
         (4, "https://unseen.at/", None, "de"),
         (5, None, "<HTML LANG='DE-ch'>", "de"),
         (6, None, '<meta content="de" http-equiv="Content-Language">', "de"),
-        (7, "https://www.a.test/", f'<html lang="de"><script>{GERMAN * 9}</script><nav>{GERMAN * 9}</nav>{ENGLISH}', "en"),
+        (7, "https://www.a.test/", f'<html lang="de">{hidden}{ENGLISH}', "en"),
         (8, "no address", f"{GERMAN} " * 10_000 + "<!--" + "<a " * 10_000, "de"),
         *[(None, None, None, "und")] * 2,
     ]

@@ -22,7 +22,7 @@ from tests import helpers
 from tests.helpers import assert_rows, listed
 from tests.llm.samples import AWKWARD, documents, table_rows, with_clashing_columns
 
-PIECES = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "The", "é", "中", "😀", "1", "²", ".", ",", "'s", "'", "!"]
+PIECES = [*" \n\t\u00a0\u2003\x85aé中😀1².,'!", "  ", "The", "'s"]
 
 
 def packed(ids) -> bytes:

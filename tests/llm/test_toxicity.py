@@ -17,7 +17,9 @@ from tests.helpers import assert_rows, listed, physical_plan, table
 from tests.llm.samples import AWKWARD, documents, prose, table_rows, with_clashing_columns
 
 
-@pytest.mark.parametrize("disguise", ["STUPID", "5tup1d", "$tup!d", "ѕtuрid", "ｓｔｕｐｉｄ", "stüpíd", "stu​pid", "!stupid!!"])
+@pytest.mark.parametrize(
+    "disguise", ["STUPID", "5tup1d", "$tup!d", "ѕtuрid", "ｓｔｕｐｉｄ", "stüpíd", "stu\u200bpid", "!stupid!!"]
+)
 def test_disguises_fold_to_the_plain_word(disguise):
     assert Folder().words(disguise) == ["stupid"]
 

@@ -39,7 +39,7 @@ def test_addresses_of_every_shape():
 
 
 def test_a_port_need_not_get_past_a_block():
-    rows = table([("http://me@a.net.:80/en/x",), ("http://a.net/entry",), ("http://a.net/" + "/" * 10**6,)], url="string")
+    rows = table(zip(["http://me@a.net.:80/en/x", "http://a.net/entry", "http://a.net/" + "/" * 10**6]), url="string")
     rules = [UrlRule(BLOCK, "A.net", "/en")]
     assert (allowed_urls(rows, rules).count(), allowed_urls(rows, rules, ignore_port=True).count()) == (3, 2)
 
