@@ -3,6 +3,7 @@
 Merges never cross a word's edge, so Spark splits the texts into words, encodes each distinct word once and joins the
 ids back to the words' positions. The commonest words, which would be the hot keys of that join, are broadcast. Only
 the positions of the other words are shuffled, while each document travels once, compressed and with gaps for them.
+The joins to the two broadcast tables work on whole arrays, which keeps the order without a row per word or id.
 
 A null text is empty and has no ids. Every input row gives one output row, repeated rows and null ids included.
 """
@@ -10,7 +11,7 @@ A null text is empty and has no ids. Every input row gives one output row, repea
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,11 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from docketmill.llm.corpus import all_columns, document_key, or_empty
-from docketmill.llm.execution import map_batches, settle
-from docketmill.llm.vocabularies import broadcast_tokenizer
+from docketmill.llm.corpus import document_key, or_empty
+from docketmill.llm.execution import map_batches, map_column, settle
+from docketmill.llm.vocabularies import broadcast_tokenizer, read_tokenizer, task_tokenizer
 from docketmill.runtime import spread
 
 # At most this many words, of at most this many bytes and so of about as many ids, are broadcast.
@@ -57,7 +57,7 @@ def _word_table(texts: DataFrame, words: Column, definition: Broadcast) -> DataF
     """``(word, uses, ids)`` for each distinct word."""
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer = task_tokenizer(definition.value)
         for batch in batches:
             distinct = batch["word"].to_pylist()
             encodings = chain.from_iterable(
@@ -70,44 +70,30 @@ def _word_table(texts: DataFrame, words: Column, definition: Broadcast) -> DataF
     return settle(map_batches(counted, encode_words, "word string, uses long, ids array<int>"))
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Undo an explode: from rows of ``(head, item)`` in order, the heads and the list of items that ends at each.
-
-    A broadcast join keeps the order of its rows, so this needs no shuffle. Only one list is ever held back.
-    """
-    waiting = []
-    for batch in batches:
-        heads, items = batch.columns
-        ends = np.flatnonzero(heads.is_valid().to_numpy(zero_copy_only=False)) + 1
-        if len(ends):
-            offsets = np.append(0, ends + sum(map(len, waiting)))
-            yield heads.drop_null(), pa.ListArray.from_arrays(offsets, pa.concat_arrays([*waiting, items]))
-            waiting, items = [], items[ends[-1] :]
-        waiting.append(items)
-
-
-def _exploded(rows: DataFrame, items: Column, head: Column, name: str) -> DataFrame:
-    """One row per item, or one with a null item if there is none. Only the last row of each carries ``head``."""
-    counted = rows.select(head.alias("head"), items.alias("items")).withColumn("last", F.array_size("items") - 1)
-    each = counted.select("head", "last", F.posexplode_outer("items").alias("position", name))
-    is_last = F.coalesce(F.col("position") == F.col("last"), F.lit(True))
-    return each.select(F.when(is_last, F.col("head")).alias("head"), name)
+def _common_words(table: DataFrame, room: int) -> DataFrame:
+    """The short words above the least count that at most ``room`` of them exceed."""
+    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
+    for uses, words in short.groupBy("uses").count().orderBy(F.desc("uses")).take(room + 1):
+        if (room := room - words) < 0:
+            return short.where(F.col("uses") > uses)
+    return short
 
 
 def _outlines(texts: DataFrame, words: Column, common: DataFrame, gap: np.unsignedinteger) -> DataFrame:
     """``(key, outline)``: each document's ids, compressed, with one ``gap`` for each word that is not common."""
-    found = _exploded(texts, words, document_key(), "word").join(F.broadcast(common), "word", "left")
+    broadcast = texts.sparkSession.sparkContext.broadcast(common.select("word", "ids").toArrow().combine_chunks())
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor().compress
-        for keys, documents in _gather(batches):
-            by_word = documents.values
-            ids, bounds = by_word.values.to_numpy().astype(gap.dtype), by_word.offsets.take(documents.offsets).to_numpy()
-            outlines = [compress(ids[start:end].tobytes()) for start, end in zip(bounds, bounds[1:])]
-            yield pa.record_batch({"key": keys, "outline": pa.array(outlines, pa.binary())})
+    def join_common_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compress, (known_words, known_ids) = zstandard.ZstdCompressor().compress, broadcast.value.columns
+        kind = pa.list_(pa.from_numpy_dtype(gap.dtype))
+        ids_or_gap = pa.concat_arrays([*known_ids.cast(kind).chunks, pa.array([[gap]], kind)])
+        for documents in batches:
+            by_word = ids_or_gap.take(pc.index_in(documents.values, known_words).fill_null(len(known_words)))
+            ids, bounds = by_word.values.to_numpy(), by_word.offsets.take(documents.offsets).to_numpy()
+            yield pa.array([compress(ids[start:end].tobytes()) for start, end in pairwise(bounds)], pa.binary())
 
-    schema = StructType().add("key", found.schema["head"].dataType).add("outline", "binary")
-    return map_batches(found.select("head", F.coalesce("ids", F.array(F.lit(int(gap))))), pack, schema)
+    split = texts.select(document_key().alias("key"), words.alias("words"))
+    return split.select("key", map_column(join_common_words, "binary", F.col("words")).alias("outline"))
 
 
 def _fillings(texts: DataFrame, words: Column, common: DataFrame, table: DataFrame) -> DataFrame:
@@ -134,8 +120,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = C
     gap, words = np.min_scalar_type(unused_id).type(unused_id), _words(spark, tokenizer)
 
     table = _word_table(texts, words, definition)
-    short = table.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.where(F.col("uses") > _most_uses_left_out(short, common_words)).select("word", "ids")
+    common = _common_words(table, common_words)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
@@ -148,7 +133,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = C
             ids[ids == gap] = filling.flatten().to_numpy()
             ends = np.cumsum([0, *map(len, outlines)]) // gap.itemsize
             offsets = np.append(np.int32(0), np.cumsum(widths, dtype=np.int32))[ends]
-            packed = pa.array([ids[start:end].tobytes() for start, end in zip(offsets, offsets[1:])], pa.binary())
+            packed = pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
             listed = pa.ListArray.from_arrays(offsets, ids)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": listed, "id_bytes": packed})
 
@@ -157,37 +142,24 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = C
     return map_batches(parts.select("key.doc_id", "outline", "filling"), fill, schema)
 
 
-def _most_uses_left_out(table: DataFrame, room: int) -> int:
-    """The least count that at most ``room`` words exceed. N words in all have fewer than sqrt(2N) different counts."""
-    for uses, words in table.groupBy("uses").count().orderBy(F.desc("uses")).limit(room + 1).collect():
-        if (room := room - words) < 0:
-            return uses
-    return 0
-
-
-def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Replace the column ``ids`` by ``text``, as the tokenizer decodes them with special tokens kept.
+def decoded_text(ids: Column | str, tokenizer_file: str) -> Column:
+    """The text that the tokenizer decodes an array of ``ids`` to, with special tokens kept.
 
-    The ids are joined to the broadcast table of pieces, which the size limit on tokenizer files bounds, so nothing is
-    shuffled. Null ids, and ids that the vocabulary lacks, are skipped. A null or empty list gives the empty text.
+    Each task joins its ids to the broadcast table of pieces, so nothing is shuffled. Null ids, and ids that the
+    vocabulary lacks, are skipped. A null or empty array gives the empty text.
     """
-    spark = encoded.sparkSession
-    definition = broadcast_tokenizer(spark, tokenizer_file)
-    tokenizer = Tokenizer.from_str(definition.value)
+    spark = SparkSession.active()
+    tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_file))
     decoder, piece_of = tokenizer.decoder, {id_: piece for piece, id_ in tokenizer.get_vocab().items()}
-    pieces = spark.createDataFrame(pa.table({"id": list(piece_of), "piece": list(piece_of.values())}))
-    # Spark cannot hand Python a struct without fields, so the row's other columns travel beside a constant.
-    row = F.struct(F.lit(True).alias("ids"), *all_columns(encoded.drop("ids", "text")))
-    found = _exploded(encoded, F.col("ids"), row, "id").join(F.broadcast(pieces), "id", "left")
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, lists in _gather(batches):
-            if decoder is None and lists.values.null_count == 0:
-                texts = pc.binary_join(lists, " ")
-            else:
-                join = " ".join if decoder is None else decoder.decode
-                texts = [join([piece for piece in each if piece is not None]) for each in lists.to_pylist()]
-            yield pa.record_batch({"row": rows, "text": pa.array(texts, pa.string())})
-
-    schema = StructType().add("row", found.schema["head"].dataType).add("text", "string")
-    return map_batches(found.select("head", "piece"), join_pieces, schema).select("row.*", "text").drop("ids")
+    broadcast = spark.sparkContext.broadcast(pa.record_batch({"id": list(piece_of), "piece": list(piece_of.values())}))
+
+    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = broadcast.value
+        for documents in batches:
+            rows = pc.index_in(documents.values, table["id"].cast(documents.type.value_type))
+            unmatched = pc.indices_nonzero(rows.is_null()).to_numpy().astype(np.int64)
+            offsets = documents.offsets.to_numpy() - unmatched.searchsorted(documents.offsets)
+            pieces = pa.ListArray.from_arrays(offsets, table["piece"].take(rows.drop_null()))
+            yield pc.binary_join(pieces, " ") if decoder is None else pa.array(map(decoder.decode, pieces.to_pylist()))
+
+    return map_column(join_pieces, "string", F.coalesce(ids, F.array()))

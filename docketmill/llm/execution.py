@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,18 +21,31 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def _tidily(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Give freed memory back to the system after ``work``. Python workers are reused, and each would keep its peak."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    run.__name__ = work.__name__
+    return run
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema
 ) -> DataFrame:
     """``mapInArrow`` over batches of bounded size."""
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(_tidily(work), schema)
 
 
 def map_column(work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str, column: Column) -> Column:
     """A column that ``work`` computes from bounded batches of ``column``."""
     _limit_batches(SparkSession.active())
-    return F.arrow_udf(work, result_type)(column)
+    return F.arrow_udf(_tidily(work), result_type)(column)
 
 
 def settle(rows: DataFrame) -> DataFrame:

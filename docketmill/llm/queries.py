@@ -102,10 +102,12 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"), "ids"
+    return bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
     )
-    return bpe.decode_documents(encoded, tokenizer).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

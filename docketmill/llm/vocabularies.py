@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 MAX_TOKENIZER_BYTES = 64 * 1024**2
 
@@ -17,9 +18,22 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """The JSON of a ``tokenizers`` file, with truncation and padding turned off. Executors need not see the file."""
+def read_tokenizer(path: str) -> str:
+    """The JSON of a ``tokenizers`` file, with truncation and padding turned off."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} has more than {MAX_TOKENIZER_BYTES} bytes, which is too much to broadcast.")
-    definition = json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None}
-    return spark.sparkContext.broadcast(json.dumps(definition))
+    return json.dumps(json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None})
+
+
+def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
+    """``read_tokenizer`` for the executors, which need not see the file."""
+    return spark.sparkContext.broadcast(read_tokenizer(path))
+
+
+def task_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that keeps to its task's core. Its own cache of words is off, as that is never freed."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
+    return tokenizer

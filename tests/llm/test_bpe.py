@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from docketmill.llm import queries
-from docketmill.llm.bpe import decode_documents, encode_documents
+from docketmill.llm.bpe import decoded_text, encode_documents
 from docketmill.llm.vocabularies import tokenizer_path
 from docketmill.runtime import materialize
 from tests.helpers import assert_rows, physical_plan
@@ -26,7 +26,7 @@ def test_awkward_texts_encode_and_decode_as_whole_texts_do(name, common_words, n
     expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text, _ in AWKWARD]
     encoded = materialize(encode_documents(with_clashing_columns(documents(*AWKWARD)), path, common_words))
     decoded = [(doc_id, packed(ids), tokenizer.decode(ids, skip_special_tokens=False)) for doc_id, ids in expected]
-    assert_rows(decode_documents(encoded, path), "doc_id id_bytes text", *decoded)
+    assert_rows(encoded.withColumn("text", decoded_text("ids", path)), "doc_id id_bytes text", *decoded)
 
 
 def test_the_query_agrees_with_the_tokenizer(spark, data_root):
@@ -40,14 +40,13 @@ def test_the_query_agrees_with_the_tokenizer(spark, data_root):
 
 def test_decoding_skips_unknown_ids_without_a_shuffle(spark):
     rows = spark.createDataFrame([([320, None, 10**6, 321],), ([],), (None,)], "ids array<long>")
-    decoded = decode_documents(rows, tokenizer_path(queries.WORD_TOKENIZER))
+    decoded = rows.select(decoded_text("ids", tokenizer_path(queries.WORD_TOKENIZER)).alias("text"))
     assert_rows(decoded, "*", "a</w> b</w>", "", "")
-    assert "BroadcastHashJoin" in physical_plan(decoded) and "hashpartitioning" not in physical_plan(decoded)
+    assert "Exchange" not in physical_plan(decoded)
 
 
 def test_an_empty_corpus_has_no_ids():
-    path = tokenizer_path(queries.WORD_TOKENIZER)
-    assert decode_documents(encode_documents(documents(), path), path).isEmpty()
+    assert encode_documents(documents(), tokenizer_path(queries.WORD_TOKENIZER)).isEmpty()
 
 
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
