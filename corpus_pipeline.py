@@ -37,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for every row."""
-    encoded = bpe.encode_documents(docs, tokenizer_path(WORD_TOKENIZER))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """``(doc_id, n_tokens, ids, decoded)`` for every row. ``decoded`` is the text that the ids decode to."""
+    tokenizer = tokenizer_path(WORD_TOKENIZER)
+    n_tokens, decoded = F.size("ids").cast("long"), bpe.decoded_text("ids", tokenizer)
+    encoded = bpe.encode_documents(docs, tokenizer)
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", decoded.alias("decoded"))
 
 
 STAGES = [
