@@ -33,9 +33,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dataset):
     assert mixed.count((13, "my token = [REDACTED]")) == 2
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for _, text in mixed]
-    assert sorted(listed(results[-1], "ids")) == sorted(expected)
+    decoded = [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in expected]
+    assert sorted(listed(results[-1], "ids decoded")) == sorted(decoded)
 
 
 def test_an_empty_corpus_passes_through(spark, empty_dataset):
     result = corpus_pipeline.run(spark, empty_dataset)
-    assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "ids", "decoded"] and result.isEmpty()
