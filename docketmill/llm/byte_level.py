@@ -10,14 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
 
 from docketmill.llm.corpus import or_empty
 from docketmill.llm.execution import map_column
-from docketmill.llm.vocabularies import broadcast_tokenizer
+from docketmill.llm.vocabularies import broadcast_tokenizer, task_tokenizer
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 40
+_REMEMBERED_BYTES = 24 * 1024**2
 _WORDS_PER_TEXT = 128
 
 
@@ -65,42 +63,45 @@ class Encoder:
     """Encodes batches of texts to packed ids. A byte-level tokenizer sees only the words that the task has not met."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer, self._by_words = Tokenizer.from_str(definition), _is_plain_byte_level(json.loads(definition))
+        self._tokenizer, self._by_words = task_tokenizer(definition), _is_plain_byte_level(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """A call costs more than a word does, so words that cannot run into each other are encoded as one text."""
-        apart = []
-        for word in words:
-            if word[0] == " " and word[-1].isalnum():
-                apart.append(word)
-            else:
-                yield word, self._ids(word).tobytes()
-        for start in range(0, len(apart), _WORDS_PER_TEXT):
-            group = apart[start : start + _WORDS_PER_TEXT]
-            ids = self._ids("".join(group))
-            word_ends = np.cumsum([len(word.encode()) for word in group])
-            packed, ends = ids.tobytes(), (4 * np.cumsum(self._bytes_of[ids]).searchsorted(word_ends, "right")).tolist()
-            yield from zip(group, (packed[begin:end] for begin, end in zip([0, *ends], ends)))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._packed = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+    def _encode_each(self, texts: pa.Array) -> list[bytes]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        return [np.array(encoding.ids, "<u4").tobytes() for (encoding,) in encodings]
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Encode words as a few long texts, and part their ids again by the bytes that each token covers."""
+        groups = pa.LargeListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
+        packed = b"".join(self._encode_each(pc.binary_join(groups, pa.scalar("", words.type))))
+        token_ends = np.cumsum(self._bytes_of[np.frombuffer(packed, "<u4")])
+        offsets = 4 * np.append(0, token_ends.searchsorted(np.cumsum(pc.binary_length(words)), "right"))
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so only words that could run into each other get one of their own."""
+        stays_apart = pc.match_substring_regex(words, r"(?s)\A[ \n].*[\pL!-~]\z")
+        alone = pa.array(self._encode_each(words.filter(pc.invert(stays_apart))), pa.binary())
+        both = pa.concat_arrays([alone, self._encode_together(words.filter(stays_apart))])
+        return both.take(pc.sort_indices(pc.sort_indices(stays_apart)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_words:
-            return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
-        words = _split_words(texts)
-        coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = dict(self._encode_words([word for word, ids in zip(distinct, packed) if ids is None]))
-        by_word = pa.array(list(map(new.get, distinct, packed)), pa.binary()).take(coded.indices)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._known.update((word, ids) for word, ids in new.items() if len(word) <= _LONGEST_REMEMBERED)
+            return pa.array(self._encode_each(texts), pa.binary())
+        if self._words.nbytes + self._packed.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        words, known = _split_words(texts), len(self._words)
+        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
+        self._words = coded.dictionary
+        self._packed = pa.concat_arrays([self._packed, self._encode_words(self._words[known:])])
+        by_word = self._packed.take(coded.indices[known:])
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, by_word), b"")
 
 
