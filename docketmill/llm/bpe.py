@@ -11,7 +11,7 @@ A null text is empty and has no ids. Every input row gives one output row, repea
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,14 @@ from tokenizers import Tokenizer
 from docketmill.llm.corpus import document_key, or_empty
 from docketmill.llm.execution import map_batches, map_column, settle
 from docketmill.llm.vocabularies import broadcast_tokenizer, read_tokenizer, task_tokenizer
-from docketmill.runtime import spread
+from docketmill.runtime import release, spread
 
 # At most this many words, of at most this many bytes and so of about as many ids, are broadcast.
 COMMON_WORDS = 500_000
 _LONGEST_COMMON_WORD = 48
 
+# Arrow hashes the common words anew for each lookup, so one serves several batches.
+_BATCHES_PER_LOOKUP = 3
 _WORDS_PER_CALL = 512
 _PROBE = "It's  a\ttest,\nof 12 spaces  \n\nand Wörter. "
 
@@ -87,7 +89,7 @@ def _outlines(texts: DataFrame, words: Column, common: DataFrame, gap: np.unsign
         compress, (known_words, known_ids) = zstandard.ZstdCompressor().compress, broadcast.value.columns
         kind = pa.list_(pa.from_numpy_dtype(gap.dtype))
         ids_or_gap = pa.concat_arrays([*known_ids.cast(kind).chunks, pa.array([[gap]], kind)])
-        for documents in batches:
+        for documents in map(pa.concat_arrays, batched(batches, _BATCHES_PER_LOOKUP)):
             by_word = ids_or_gap.take(pc.index_in(documents.values, known_words).fill_null(len(known_words)))
             ids, bounds = by_word.values.to_numpy(), by_word.offsets.take(documents.offsets).to_numpy()
             yield pa.array([compress(ids[start:end].tobytes()) for start, end in pairwise(bounds)], pa.binary())
@@ -97,14 +99,21 @@ def _outlines(texts: DataFrame, words: Column, common: DataFrame, gap: np.unsign
 
 
 def _fillings(texts: DataFrame, words: Column, common: DataFrame, table: DataFrame) -> DataFrame:
-    """``(key, filling)``: the ids of each document's other words, in the order of their positions."""
+    """``(key, filling)``: the ids of each document's other words, in the order of their positions.
+
+    Each step frees what the one before it wrote, ``table`` included, to keep down the disk needed at once.
+    """
     positions = texts.select(document_key().alias("key"), words.alias("words")).select(
         "key", F.posexplode_outer("words").alias("position", "word")
     )
     known = F.broadcast(common.select("word"))
-    found = positions.join(known, "word", "left_anti").join(table.join(known, "word", "left_anti"), "word")
+    joined = positions.join(known, "word", "left_anti").join(table.join(known, "word", "left_anti"), "word")
+    found = settle(joined.select("key", "position", "ids"))
+    release(table)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    return settle(found.repartition("key").groupBy("key").agg(in_order["ids"].alias("filling")))
+    fillings = settle(found.repartition("key").groupBy("key").agg(in_order["ids"].alias("filling")))
+    release(found)
+    return fillings
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -137,7 +146,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = C
             listed = pa.ListArray.from_arrays(offsets, ids)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": listed, "id_bytes": packed})
 
-    parts = _outlines(texts, words, common, gap).join(_fillings(texts, words, common, table), "key", "left")
+    outlines = _outlines(texts, words, common, gap)
+    parts = outlines.join(_fillings(texts, words, common, table), "key", "left")
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, id_bytes binary"
     return map_batches(parts.select("key.doc_id", "outline", "filling"), fill, schema)
 
