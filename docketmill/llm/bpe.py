@@ -32,7 +32,8 @@ COMMON_WORDS = 500_000
 _LONGEST_COMMON_WORD = 48
 
 # Arrow hashes the common words anew for each lookup, so one serves several batches.
-_BATCHES_PER_LOOKUP = 3
+_BATCHES_PER_LOOKUP = 2
+_OUTLINE_BYTES_AT_ONCE = 1 << 19
 _WORDS_PER_CALL = 512
 _PROBE = "It's  a\ttest,\nof 12 spaces  \n\nand Wörter. "
 
@@ -116,6 +117,14 @@ def _fillings(texts: DataFrame, words: Column, common: DataFrame, table: DataFra
     return fillings
 
 
+def _by_unpacked_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches further. Spark sized them by their compressed outlines, which may unpack to far more."""
+    for batch in batches:
+        sizes = np.cumsum([zstandard.frame_content_size(outline) for outline in batch["outline"].to_pylist()])
+        cuts = np.flatnonzero(np.diff(sizes // _OUTLINE_BYTES_AT_ONCE)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = COMMON_WORDS) -> DataFrame:
     """``(doc_id, ids, id_bytes)``: the ids that the tokenizer gives each whole text, without added special tokens.
 
@@ -133,7 +142,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = C
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in _by_unpacked_size(batches):
             outlines = [decompress(outline) for outline in batch["outline"].to_pylist()]
             outline, filling = np.frombuffer(b"".join(outlines), gap.dtype), batch["filling"].flatten()
             widths = np.ones(len(outline), np.int32)
