@@ -29,7 +29,8 @@ def document_key() -> Column:
 
     It is never null, and it tells apart rows that share a ``doc_id``, or have none, but differ in their text.
     """
-    return F.struct(F.col("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
+    # Parquet makes every field nullable. Were the hash not so already, joins would cast the key and shuffle again.
+    return F.struct(F.col("doc_id"), F.when(F.col("text") != "", F.xxhash64("text")).alias("text_hash"))
 
 
 def keyed_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 from docketmill.llm import queries
 from docketmill.llm.pigeonhole import allocate, group_bits, hamming_pairs, partition_count, plan_partitions
 from docketmill.llm.simhash import drop_near_duplicates, simhash_groups
-from tests.helpers import assert_rows, listed, table
+from tests.helpers import assert_rows, listed, physical_plan, table
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import AWKWARD, documents, table_rows, with_clashing_columns
 
@@ -73,11 +73,11 @@ def test_the_query_agrees_with_comparing_all_pairs(spark, data_root, no_broadcas
     assert_rows(queries.simhash_duplicates(spark, str(data_root / "sf0.01")), "*", *expected)
 
 
-def test_one_awkward_row_of_each_group_stays():
+def test_one_awkward_row_of_each_group_stays(no_broadcast):
     longest = AWKWARD[-2][1]
     docs = with_clashing_columns(documents(*AWKWARD, (None, "WORD", "a"), (20, f"{longest} ba", "a")))
     kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and "hashpartitioning(cast(key" not in physical_plan(kept)
     assert_rows(kept, "doc_id", 1, 4, 5, 6, 6, None, -(2**63), 7, 20)
 
 
