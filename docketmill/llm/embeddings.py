@@ -5,7 +5,7 @@
 3. Each node's adjacency lists from all its clusters are united.
 4. In each of its clusters, a node searches the united graph from the medoid and from itself, expanding over its range.
 5. Every pair found is verified in double precision. Tasks return counts and spanning stars, never the pairs.
-   Inside a tight group of near copies, the triangle inequality verifies whole blocks at once.
+   In a tight group of near copies, the triangle inequality verifies all links at once, and prefix sums count them.
 6. A sample of the nodes is compared with all the others, and the search is widened if it found too little.
 
 Vectors are compared only if they have the same non-null label and the same length. One that is null, empty or zero, or
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.llm.execution import map_batches
+from docketmill.llm.prefix_sums import with_sums_before
 from docketmill.llm.proximity_graph import adjacency, build_graph, medoid, paired_dots, range_search
 from docketmill.llm.vector_shards import block_of, every_block, overlapping_clusters, unit_vectors
 from docketmill.operators.components import connected_components
@@ -179,10 +180,25 @@ def _search_block(block: pa.Table, shard: pa.Table, threshold: float, beam: int)
     return links.table()
 
 
-def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """``(node, root, links, partners)``, several per node. ``links`` counts vectors and ``partners`` nodes."""
-    slim = nodes.select("cluster", "node", "luck", "copies", "embedding")
-    members = overlapping_clusters(slim, settings.shard_size, sqrt(2 - 2 * threshold), settings.overlap)
+def _links_in_balls(members: DataFrame) -> DataFrame:
+    """``_Links.add_all`` for balls of any size: each node inside one is linked to all of its homes."""
+    copies, at_home = F.col("copies"), F.col("home").cast("long")
+    amounts = {"links": copies, "partners": F.lit(1)}
+    values = amounts | {f"home_{name}": at_home * amount for name, amount in amounts.items()}
+    sums = [F.sum(amount).alias(f"all_{name}") for name, amount in amounts.items()]
+    root = F.min(F.when(F.col("home"), F.col("node"))).alias("root")
+    balls = materialize(members.groupBy("cluster").agg(root, *sums))
+    ranked = with_sums_before(members.drop("embedding"), values, ["luck"], within=["cluster"])
+
+    def counted(name: str) -> Column:
+        later = F.col(f"all_{name}") - F.col(name) - amounts[name]
+        return (F.col(f"home_{name}") + at_home * later).alias(name)
+
+    rooted = join_lookup(ranked, balls.where("root IS NOT NULL"), "cluster", like=members)
+    return rooted.select("node", "root", *map(counted, amounts))
+
+
+def _links_in_shards(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     blocks = F.greatest(F.ceil((F.col("rows") - F.col("homes")) / settings.shard_size), F.lit(1))
     members = members.withColumn("block", F.when(F.col("home"), 0).otherwise(block_of(blocks)))
     residents = members.where("block = 0")
@@ -192,9 +208,17 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
         return _search_block(block, shard.sort_by("luck"), threshold, settings.beam)
 
     # New column identities let Spark tell the two sides of the cogroup apart.
-    queries = _dealt(members.toDF(*members.columns), "cluster", "block")
+    queries = _dealt(members.where("seeking").toDF(*members.columns), "cluster", "block")
     paired = queries.cogroup(_dealt(shards.toDF(*shards.columns), "cluster", "block"))
-    return materialize(paired.applyInArrow(search, "node long, root long, links long, partners long"))
+    return paired.applyInArrow(search, "node long, root long, links long, partners long")
+
+
+def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    """``(node, root, links, partners)``, several per node. ``links`` counts vectors and ``partners`` nodes."""
+    slim = nodes.select("cluster", "node", "luck", "copies", "embedding")
+    shards, balls = overlapping_clusters(slim, settings.shard_size, sqrt(2 - 2 * threshold), settings.overlap)
+    found = _links_in_shards(shards, threshold, settings)
+    return materialize(found if balls is None else found.unionByName(_links_in_balls(balls)))
 
 
 def _true_partners(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from docketmill.runtime import materialize
 
 
-def with_sum_before(
-    rows: DataFrame, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+def with_sums_before(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``before``: the sum of ``value`` over the earlier rows, by ``order``, that agree in ``within``.
+    """Add, under each name, the sum of its value over the earlier rows, by ``order``, that agree in ``within``.
 
     The rows are range-sorted into blocks, so a large group spans many tasks. Each block sums its own rows, and only
     the blocks' totals meet. The ``within`` columns must not be null.
@@ -21,9 +21,16 @@ def with_sum_before(
     ranged = rows.repartitionByRange(*within, *order).withColumn("block", F.spark_partition_id())
     # The ranges come from a sample. Writing them down gives both readers, and any repeated task, the same blocks.
     blocks, block = materialize(ranged), [*within, "block"]
-    totals = blocks.groupBy(*block).agg(F.sum(value).alias("total"))
-    up_to_block = F.sum("total").over(Window.partitionBy(*within).orderBy("block"))
-    offsets = totals.select(*block, (up_to_block - F.col("total")).alias("before"))
+    totals = blocks.groupBy(*block).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    by_block = Window.partitionBy(*within).orderBy("block")
+    offsets = totals.withColumns({name: F.sum(name).over(by_block) - F.col(name) for name in values})
     in_block = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col("before") + F.sum(value).over(in_block) - value
-    return blocks.join(offsets, block).withColumn("before", before).drop("block")
+    sums = {name: F.col(name) + F.sum(value).over(in_block) - value for name, value in values.items()}
+    return blocks.join(offsets, block).withColumns(sums).drop("block")
+
+
+def with_sum_before(
+    rows: DataFrame, value: Column, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """``with_sums_before`` for one value, whose sum is named ``before``."""
+    return with_sums_before(rows, {"before": value}, order, within)

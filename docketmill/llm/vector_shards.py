@@ -3,12 +3,17 @@
 Each vector has one home cluster, that of its nearest centre, and is a guest in every other whose border it lies close
 to. A cluster with too many homes is split again by k-means, so neither a hot label nor a large group of near copies
 stays in one piece. A cluster may have any number of guests, so its rows always meet in blocks.
+
+Cut into pieces, a large group of near copies would have each member visit every piece. So a split first sets such a
+group apart as a ball, so small that all vectors inside it are neighbours. These need not seek each other: the ball's
+pieces are visited only by the vectors around it, and the rows routed for a group grow linearly with its size.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +24,32 @@ from pyspark.sql import functions as F
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize
 
-# A split makes at most this many clusters, and fits their centres on about this many homes.
+# A split makes at most this many clusters and as many balls, and fits their centres on about this many homes.
 _MOST_CENTRES = 256
 _FITTING_SAMPLE = 8192
 _ROWS_PER_ROUTING_BLOCK = 4096
 _KMEANS_ROUNDS = 5
+_LEAST_SAMPLED_BALL = 8
+_FITTED = ("balls", "centres")
+
+# A safe bound on the rounding error of a distance in double precision.
+_DISTANCE_ERROR = 1e-6
 
 # Noise on the scores, just above rounding error. It deals out vectors that point the same way, so splitting ends.
 _JITTER = 1e-6
 
 
+class Clusters(NamedTuple):
+    """The nodes once per cluster that they join, with ``home``.
+
+    ``shards`` adds the cluster's ``homes`` and ``rows``, and ``seeking``: whether the node has yet to be compared with
+    the homes there. ``balls`` has the nodes inside each ball, or is None if there is no ball.
+    """
+
+    shards: DataFrame
+    balls: DataFrame | None
+
+
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, non-zero vectors as rows of length one, in double precision."""
     vectors = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -56,55 +77,101 @@ def _centres(points: np.ndarray, wanted: int) -> np.ndarray:
     return centres
 
 
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * points @ others.T, 0))
+
+
+def _is_inside(to_ball: np.ndarray, radius: float) -> np.ndarray:
+    """By the triangle inequality, any two vectors inside one ball are within ``radius`` of each other."""
+    return to_ball < radius / 2 - _DISTANCE_ERROR
+
+
+def _find_balls(points: np.ndarray, radius: float, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of balls with more than ``least`` of the points inside, and the points that are in none."""
+    balls, is_free = [], np.ones(len(points), bool)
+    for is_near in _distances(points[:_MOST_CENTRES], points) <= radius:
+        if (group := is_near & is_free).sum() > least:
+            centre = _centres(points[group], 1)[0]
+            if (inside := _is_inside(_distances(points, centre), radius) & is_free).sum() > least:
+                balls.append(centre)
+                is_free &= ~inside
+    return np.reshape(balls, (-1, points.shape[1])), points[is_free]
+
+
+def _fit(sample: pa.Table, shard_size: int, radius: float) -> pa.Table:
+    """A cluster's balls, and centres for its other homes. The homes of a ball seek nothing, and form no ball again."""
+    points, homes_per_point = unit_vectors(sample["embedding"]), sample["homes"][0].as_py() / len(sample)
+    least = max(shard_size / homes_per_point, _LEAST_SAMPLED_BALL) if sample["seeking"][0].as_py() else len(points)
+    balls, others = _find_balls(points, radius, least)
+    wanted = min(_MOST_CENTRES, ceil(2 * homes_per_point * len(others) / shard_size))
+    centres = _centres(others, wanted) if wanted else balls[:1]
+    return pa.table({"cluster": sample["cluster"][:1], "balls": [balls.tobytes()], "centres": [centres.tobytes()]})
+
+
+def _route(block: pa.Table, fitted: pa.Table, radius: float, overlap: float) -> pa.Table:
+    """Each row once for every ball and centre that it joins. In each matrix here, the balls' columns come first."""
+    points, rows = unit_vectors(block["embedding"]), len(block)
+    balls, centres = (np.frombuffer(fitted[name][0].as_py()).reshape(-1, points.shape[1]) for name in _FITTED)
+    scores = points @ centres.T + _JITTER * np.random.default_rng(0).random((rows, len(centres)))
+    nearest, margin = scores.argmax(axis=1), radius * min(1, overlap / sqrt(points.shape[1]))
+    behind = scores.max(axis=1, keepdims=True) - scores
+    by_border = behind <= margin * _distances(centres, centres)[nearest] + 2 * _JITTER
+
+    to_balls = _distances(points, balls)
+    inside = _is_inside(to_balls, radius)
+    own = np.hstack([inside, nearest[:, None] == np.arange(len(centres))]).argmax(axis=1)
+    is_seeking = block["seeking"].to_numpy()
+    joins = np.hstack([to_balls <= 1.5 * radius, by_border]) & is_seeking[:, None]
+    joins[np.arange(rows), own] = True
+
+    row, part = np.nonzero(joins)
+    settled, parent = np.pad(inside, [(0, 0), (0, len(centres))])[row, part], block["cluster"][0].as_py()
+    changed = {
+        "cluster": pa.array([f"{number}.{parent}" for number in range(joins.shape[1])]).take(part),
+        "home": block["home"].to_numpy()[row] & (part == own[row]),
+        "seeking": is_seeking[row] & ~settled,
+        "settled": settled,
+    }
+    return pa.table({name: changed[name] if name in changed else block[name].take(row) for name in block.column_names})
+
+
 def _split(members: DataFrame, sizes: DataFrame, shard_size: int, radius: float, overlap: float) -> DataFrame:
     """Send the ``members`` of crowded clusters, which carry their cluster's sizes, to smaller ones."""
     blocks = F.ceil(F.col("rows") / _ROWS_PER_ROUTING_BLOCK)
     schema = members.drop("homes", "rows").schema
 
     def fit(sample: pa.Table) -> pa.Table:
-        wanted = min(_MOST_CENTRES, ceil(2 * sample["homes"][0].as_py() / shard_size))
-        centres = _centres(unit_vectors(sample.sort_by("luck")["embedding"]), wanted)
-        return pa.table({"cluster": sample["cluster"][:1], "centres": [centres.tobytes()]})
+        return _fit(sample.sort_by("luck"), shard_size, radius)
 
     def route(block: pa.Table, fitted: pa.Table) -> pa.Table:
         block = block.select(schema.names).sort_by("luck")
-        if not len(block):
-            return block
-        points = unit_vectors(block["embedding"])
-        centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, points.shape[1])
-        scores = points @ centres.T + _JITTER * np.random.default_rng(0).random((len(points), len(centres)))
-        nearest = scores.argmax(axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-        margin = radius * min(1, overlap / sqrt(points.shape[1]))
-        row, centre = np.nonzero(scores.max(axis=1, keepdims=True) - scores <= margin * apart[nearest] + 2 * _JITTER)
-        routed, parent = block.take(row), block["cluster"][0].as_py()
-        changed = {
-            "cluster": pa.array([f"{number}.{parent}" for number in range(len(centres))]).take(centre),
-            "home": pc.and_(routed["home"], pa.array(centre == nearest[row])),
-        }
-        return pa.table({name: changed.get(name, routed[name]) for name in schema.names})
-
-    sample = members.where(F.col("home") & (block_of(F.col("homes")) < _FITTING_SAMPLE))
-    fitted = sample.groupBy("cluster").applyInArrow(fit, "cluster string, centres binary").join(sizes, "cluster")
-    handed_out = fitted.select("cluster", "centres", every_block(blocks).alias("block")).groupBy("cluster", "block")
+        return _route(block, fitted, radius, overlap) if len(block) else block
+
+    sample = members.where(F.col("home") & (block_of(F.col("homes")) < _FITTING_SAMPLE)).groupBy("cluster")
+    fitted = sample.applyInArrow(fit, "cluster string, balls binary, centres binary").join(sizes, "cluster")
+    handed_out = fitted.select("cluster", *_FITTED, every_block(blocks).alias("block")).groupBy("cluster", "block")
     in_blocks = members.withColumn("block", block_of(blocks)).groupBy("cluster", "block")
     return in_blocks.cogroup(handed_out).applyInArrow(route, schema)
 
 
-def overlapping_clusters(nodes: DataFrame, shard_size: int, radius: float, overlap: float) -> DataFrame:
-    """Each row of ``nodes`` once per cluster that it joins, with ``home`` and the cluster's ``homes`` and ``rows``.
+def overlapping_clusters(nodes: DataFrame, shard_size: int, radius: float, overlap: float) -> Clusters:
+    """Cut ``nodes``, which has ``embedding``, a hash ``luck`` and a first ``cluster``, to find pairs within ``radius``.
 
-    ``nodes`` has ``embedding``, a hash ``luck`` and a first ``cluster``. In d dimensions, a step of length ``radius``
-    moves a vector about radius / sqrt(d) towards any given border. A vector within ``overlap`` such moves of a border
-    is a guest beyond it. From an overlap of sqrt(d) on, it surely visits the home of everything within ``radius``.
+    In d dimensions, a step of length ``radius`` moves a vector about radius / sqrt(d) towards any given border. A
+    vector within ``overlap`` such moves of a border is a guest beyond it. From an overlap of sqrt(d) on, it surely
+    visits the home of everything within ``radius``.
     """
-    members, finished = nodes.withColumn("home", F.lit(True)), []
+    members = nodes.withColumns({"home": F.lit(True), "seeking": F.lit(True), "settled": F.lit(False)})
+    is_open, shards, balls = F.col("home") | F.col("seeking"), [], []
     while True:
-        counts = F.count_if("home").alias("homes"), F.count("*").alias("rows")
-        sizes = materialize(members.groupBy("cluster").agg(*counts))
-        sized, is_crowded = join_lookup(members, sizes, "cluster"), F.col("homes") > shard_size
-        finished.append(sized.where(~is_crowded & (F.col("homes") > 0)))
-        if sizes.where(is_crowded).isEmpty():
-            break
+        counts = F.count_if("home").alias("homes"), F.count_if(is_open).alias("rows")
+        counted = materialize(members.groupBy("cluster").agg(*counts, F.bool_or("settled").alias("is_ball")))
+        sizes, is_crowded = counted.drop("is_ball"), F.col("homes") > shard_size
+        sized = join_lookup(members.where(is_open), sizes, "cluster")
+        shards.append(sized.where(~is_crowded & (F.col("homes") > 0)).drop("settled"))
+        any_crowded, any_ball = counted.agg(F.bool_or(is_crowded), F.bool_or("is_ball")).first()
+        if any_ball:
+            balls.append(members.where("settled").drop("seeking", "settled"))
+        if not any_crowded:
+            return Clusters(*(reduce(DataFrame.unionByName, parts) if parts else None for parts in (shards, balls)))
         members = materialize(_split(sized.where(is_crowded), sizes, shard_size, radius, overlap))
-    return reduce(DataFrame.unionByName, finished)

@@ -57,10 +57,33 @@ def test_links_agree_with_comparing_all_pairs(no_broadcast):
 def test_vectors_of_one_direction_are_still_split_into_bounded_clusters():
     rows = vectors(*((n, [n, 0, 0], 0) for n in range(1, 301)))
     nodes = rows.select("embedding", F.xxhash64("vec_id").alias("luck"), F.lit("all").alias("cluster"))
-    homes = overlapping_clusters(nodes, 50, 0.2, 2.5).where("home").groupBy("cluster").count().toArrow()["count"]
+    shards = overlapping_clusters(nodes, 50, 0.2, 2.5).shards
+    homes = shards.where("home").groupBy("cluster").count().toArrow()["count"]
     assert sum(homes.to_pylist()) == 300 and max(homes.to_pylist()) <= 50
 
 
+def test_near_copies_do_not_visit_every_piece_of_their_group():
+    points = np.eye(32)[0] + 0.004 * np.random.default_rng(3).normal(size=(3000, 32))
+    rows = vectors(*((n, point, 0) for n, point in enumerate(points.tolist())))
+    nodes = rows.select("embedding", F.xxhash64("vec_id").alias("luck"), F.lit("all").alias("cluster"))
+    shards, balls = overlapping_clusters(nodes, 100, 0.2, 2.5)
+    assert shards.count() == balls.count() == 3000 and shards.where("seeking").isEmpty()
+
+
+def test_large_groups_that_touch_and_the_vectors_around_them_get_exact_links():
+    draw, axes = np.random.default_rng(4), np.eye(8)
+    groups = [axes[0] + step * axes[1] + 0.02 * draw.normal(size=(400, 8)) for step in (0, 0.15, 0.4)]
+    around = axes[0] + 0.08 * draw.normal(size=(300, 8))
+    points = np.vstack([*groups, around, groups[0][:50], around[:20], draw.normal(size=(200, 8))]).astype(np.float32)
+    linked, ids = unit(np.float64(points)) @ unit(np.float64(points)).T >= 0.98, list(range(len(points)))
+
+    rows = vectors(*((n, point, 0) for n, point in zip(ids, points.tolist())))
+    found = embedding_groups(rows, settings=GraphSettings(shard_size=150, overlap=3, beam=300))
+    found = found.toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == (linked.sum(axis=1) - 1).tolist()
+    assert found["component_id"].to_pylist() == least_reachable(linked, ids)
+
+
 def test_the_audit_widens_a_search_that_finds_too_little(caplog):
     draw = np.random.default_rng(2)
     base = unit(draw.normal(size=(300, 16)))
