@@ -144,3 +144,17 @@ def test_open_cases_stay_in_the_backlog_and_on_the_closure_curve(spark, data_dir
     backlog = volumes.court_backlog(spark, data_dir).where("court_slug = 'a'").orderBy("bucket")
     assert listed(backlog, "filed closed pending") == [(3, 1, 2), (0, 1, 1), *[(0, 0, 1)] * 11]
     assert sorted(listed(durations.closure_curve(spark, data_dir), "still_open")) == pytest.approx([1 / 3, 2 / 3])
+
+
+def test_a_docket_is_as_late_as_its_first_dated_landing(spark, tmp_path):
+    def docket(case_id: int, filed: str | None) -> str:
+        return json.dumps({"id": case_id, "absolute_url": "/", "court": "/courts/a/", "date_filed": filed})
+
+    lines = records(
+        DATASET["docket_lines"],
+        "line_id file_name landed_at line",
+        (1, "x", NOON[3], docket(1, "2019-12-25")), (2, "y", NOON[0], docket(1, "2019-12-25")),
+        (3, "y", NOON[0], docket(2, None)), (4, "z", NOON[1], docket(2, "2019-12-16")),
+    )
+    lag = audits.docket_arrival_lag(spark, write_dataset(tmp_path, docket_lines=lines))
+    assert_rows(lag, "court_slug dockets timely_share median_days p90_days max_days", ("a", 2, 0.5, 12, 16, 17))
