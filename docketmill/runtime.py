@@ -33,6 +33,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` by ``settings``. No other query sees them."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The plan of ``rows``, to be run under the settings of another session."""
+    name, shared = f"moved_{uuid.uuid4().hex}", spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{shared}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.sparkContext.master
@@ -43,6 +61,10 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends.
 
@@ -63,12 +85,13 @@ def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFr
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to shared scratch space and read them back, optionally into another session.
 
     This cuts the lineage, survives lost executors, and lets Spark plan joins from the true size.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"), rows.sparkSession)
+    spark = spark or rows.sparkSession
+    return _write_and_read(rows, scratch_folder(spark, "step"), spark)
 
 
 def release(rows: DataFrame) -> None:
@@ -88,14 +111,15 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataF
         filesystem.remove_transient_folder(spark, folder)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as Catalyst sees it. For a plain scan that is about the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Catalyst puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -104,7 +128,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark sizes tasks by bytes, and would leave such a step to very few of them. A large table is left as it is.
     """
     tasks = cores(rows.sparkSession)
-    return rows.repartition(tasks) if _estimated_bytes(rows) < tasks * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(tasks) if estimated_bytes(rows) < tasks * _SMALLEST_SPLIT_BYTES else rows
 
 
 def ship_with_tasks(module_name: str) -> None:
