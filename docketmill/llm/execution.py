@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.runtime import materialize
+from docketmill.runtime import in_session, materialize, sibling_session
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,10 +50,5 @@ def map_column(work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_
 
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files behind them at once, not at some later garbage collection."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
+    spark = rows.sparkSession
+    return materialize(in_session(rows, sibling_session(spark, {_FREE_SHUFFLES: "true"})), spark)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.llm import bpe, credentials, embeddings, mixing, simhash, token_files, toxicity, urls
+from docketmill.llm import alignment, bpe, credentials, embeddings, mixing, simhash, token_files, toxicity, urls
 from docketmill.llm.byte_level import packed_token_ids
 from docketmill.llm.corpus import read_corpus_table
 from docketmill.llm.language import identify_languages
 from docketmill.llm.language_model import fit_language_model
 from docketmill.llm.lexicon_fitting import fit_lexicon
+from docketmill.llm.pair_index import PairIndex
+from docketmill.llm.substring_dedup import find_repeats
 from docketmill.llm.vocabularies import tokenizer_path
 from docketmill.runtime import scratch_folder
 
@@ -18,6 +20,7 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = mixing.Budget(share=1.5, max_epochs=2)
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 
 URL_RULES = (
@@ -128,3 +131,25 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(texts.select("doc_id", "text"), ids, folder, END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_alignments(PairIndex.build(aligned.withColumn("groups_sha256", digest).drop("groups")))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return scored.select("doc_id", *counts, "groups_sha256", "n_private")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes repeat a passage of an earlier one, and a digest of the bytes that stay."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return find_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -15,14 +15,21 @@ MAX_TOKENIZER_BYTES = 64 * 1024**2
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, by default in the one that the environment variable TOKENIZER_DIR names."""
-    return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Name the folder that holds {name}, or set the environment variable TOKENIZER_DIR.")
+    return str(Path(folder, name))
 
 
-def read_tokenizer(path: str) -> str:
-    """The JSON of a ``tokenizers`` file, with truncation and padding turned off."""
+def read_model_file(path: str) -> bytes:
+    """The bytes of a tokenizer's file, if they are few enough to send to every executor."""
     if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} has more than {MAX_TOKENIZER_BYTES} bytes, which is too much to broadcast.")
-    return json.dumps(json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None})
+    return Path(path).read_bytes()
+
+
+def read_tokenizer(path: str) -> str:
+    """The JSON of a ``tokenizers`` file, with truncation and padding turned off."""
+    return json.dumps(json.loads(read_model_file(path)) | {"truncation": None, "padding": None})
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:

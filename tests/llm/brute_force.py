@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 import numpy as np
 
 
@@ -11,3 +13,24 @@ def least_reachable(linked: np.ndarray, ids: list[int]) -> list[int]:
     while not np.array_equal(least, lower := np.where(linked, least, least[:, None]).min(axis=1)):
         least = np.minimum(least, lower)
     return least.tolist()
+
+
+def is_one_edit(word: str, other: str) -> bool:
+    if word == other or abs(len(word) - len(other)) > 1:
+        return False
+    same = len(commonprefix([word, other]))
+    return word[same + (len(word) >= len(other)) :] == other[same + (len(other) >= len(word)) :]
+
+
+def plain_spellings(counts: dict[str, int]) -> list[tuple]:
+    """The sorted ``(word, form, root, n, n_near, form_n)``, from a comparison of all pairs."""
+    near = {word: [other for other in counts if is_one_edit(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
+    )
