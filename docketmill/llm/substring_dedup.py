@@ -23,12 +23,14 @@ from docketmill.llm.corpus import document_key, keyed_documents, or_empty, with_
 from docketmill.llm.execution import settle
 from docketmill.llm.packets import deal, tasks_for
 from docketmill.llm.shared_pieces import shared_pieces
-from docketmill.llm.suffix_array import SUFFIXES_PER_TASK, VOID, BlockText, repeated_stretches
+from docketmill.llm.suffix_array import VOID, BlockText, repeated_stretches
 from docketmill.operators.skew import hot_keys, join_lookup
 from docketmill.runtime import materialize, release
 
 MIN_LENGTH = 50
 
+_BYTES_PER_BLOCK = 2 * 1024**2
+
 
 def _texts(docs: DataFrame, min_length: int) -> DataFrame:
     """``(doc_id, text_hash, text)`` for the documents that can hold a match. A much-repeated row is there once."""
@@ -42,7 +44,7 @@ def _distinct_pieces(occurrences: DataFrame) -> BlockText:
     """Each piece once, owned by its first document. A block also lists its pieces' ``digests`` and ``offsets``."""
     pieces = settle(occurrences.groupBy("digest", "piece").agg(F.min("doc_id").cast("long").alias("owner")))
     length = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    blocks = tasks_for(pieces.sparkSession, length, SUFFIXES_PER_TASK)
+    blocks = tasks_for(pieces.sparkSession, length, _BYTES_PER_BLOCK)
 
     def join_up(block: pa.Table) -> pa.Table:
         block = block.sort_by("owner")
@@ -90,16 +92,17 @@ def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
     """``(document, spans)`` for each row."""
     if min_length < 1:
         raise ValueError("A match has at least one byte.")
-    digest = F.unhex(F.sha2("piece", 256))
+    digest = F.unhex(F.left(F.sha2("piece", 256), F.lit(32)))
     occurrences = settle(shared_pieces(_texts(docs, min_length), min_length).withColumn("digest", digest))
     text = _distinct_pieces(occurrences)
-    placed = occurrences.withColumn("size", F.octet_length("piece")).drop("piece")
-    judged = placed.join(materialize(_repeats_in_pieces(text, min_length)), ["digest", "doc_id"], "left")
+    placed = materialize(occurrences.withColumn("size", F.octet_length("piece")).drop("piece"))
+    release(occurrences)
+    judged = placed.join(_repeats_in_pieces(text, min_length), ["digest", "doc_id"], "left")
     # In any document but its owner, a piece is a repeat as a whole.
     parts = F.arrays_zip(F.coalesce("starts", F.array(F.lit(0))), F.coalesce("ends", F.array("size")))
     spans = judged.select(F.struct("doc_id", "text_hash").alias("key"), "start", F.inline(parts).alias("from", "to"))
     found = settle(_maximal_spans(spans.selectExpr("key", "start + `from` AS start", "start + `to` AS end")))
-    release(occurrences)
+    release(placed)
     release(text.rows)
     rows = join_lookup(keyed_documents(docs), found, "key", "left")
     return rows.select("document", F.coalesce("spans", F.array()).alias("spans"))

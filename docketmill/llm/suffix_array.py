@@ -11,6 +11,8 @@ Suffixes are ordered by their first ``depth`` symbols, exactly and without hashi
 levels. The text lies in blocks, one per row. Each sort is a range shuffle by sampled splitters, and equal prefixes
 are ranged further by their ``owner``, so that a prefix which a third of all suffixes share still spans many tasks.
 
+A large sort shuffles a quarter of its ranges at a time, to spare the disks.
+
 The byte ``VOID``, which valid UTF-8 never holds, parts the texts. A suffix that meets it within ``depth`` is left out.
 """
 
@@ -18,20 +20,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from docketmill.llm.execution import map_batches, settle
 from docketmill.llm.packets import deal, pack, tasks_for, unpack
-from docketmill.runtime import release
+from docketmill.runtime import release, shuffle_partitions
 
 VOID = 0xFF
-SUFFIXES_PER_TASK = 750_000
+SUFFIXES_PER_TASK = 500_000
 
+_MOST_PASSES = 4
 _SAMPLES_PER_TASK = 64
+_PACKET = "block int, size int, packet binary"
 _SIGN_BIT = np.uint64(1 << 63)
 
 
@@ -153,7 +160,6 @@ def _each_block(rows: DataFrame, work: Callable[[dict], dict], schema: str) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(work(block)) for batch in batches for block in batch.to_pylist())
 
-    run.__name__ = work.__name__
     return map_batches(rows, run, schema)
 
 
@@ -175,19 +181,33 @@ def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray
     return suffixes[chosen], owners[chosen], prefixes.searchsorted(prefixes)
 
 
-def _sort(text: BlockText, form: _Suffixes, answer: Callable[[_Bucket], tuple[np.ndarray, np.ndarray]]) -> GroupedData:
-    """Sort the suffixes, and send each block the records that ``answer`` gives for those of its own that it picks."""
-    shared = text.rows.sparkSession.sparkContext.broadcast(_splitters(text, form))
-
-    def route(block: dict) -> dict:
-        (suffixes, owners), (splitters, splitter_owners, _) = form.of(block), shared.value
+def _sort(
+    text: BlockText,
+    form: _Suffixes,
+    answer: Callable[[_Bucket], tuple[np.ndarray, np.ndarray]],
+    gather: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Sort the suffixes. ``answer`` picks some of each bucket with a record each, and ``gather`` gets a block's."""
+    spark, buckets = text.rows.sparkSession, text.buckets
+    shared = spark.sparkContext.broadcast(_splitters(text, form))
+
+    def route(first: int, end: int, block: dict) -> dict:
+        """The block's packets for the buckets from ``first`` to before ``end``."""
+        splitters, splitter_owners, _ = shared.value
+        initials = np.frombuffer(block["symbols"], np.uint8)[:: form.width]
+        limits = np.concatenate([[0], splitters.view(np.uint8)[:: form.kind.itemsize], [VOID]])
+        least, greatest = limits.take([first, end], mode="clip").tolist()
+        suffixes, owners = form.of(block, lambda at: at[((initials >= least) & (initials <= greatest))[at]])
         bucket, remainder = np.empty(len(suffixes), np.int32), form.remainders(suffixes["position"])
         for value, (mine, theirs) in enumerate([("one", "two"), ("one", "one"), ("two", "one")]):
             at, bounds = np.flatnonzero(remainder == value), form.keys(splitters, theirs, splitter_owners)
             bucket[at] = bounds.searchsorted(form.keys(suffixes.take(at), mine, owners[at]))
-        buckets, packets = pack(suffixes, bucket)
-        sender = {"block": block["block"], "size": len(block["symbols"]) // form.width}
-        return {name: np.full_like(buckets, sender[name]) for name in sender} | {"packet": packets, "bucket": buckets}
+        numbers, packets = pack(suffixes, bucket)
+        due = slice(*numbers.searchsorted([first, end]).tolist())
+        sender = {"block": block["block"], "size": len(initials)}
+        address = {"packet": packets[due], "bucket": numbers[due]}
+        return {name: np.full_like(numbers[due], sender[name]) for name in sender} | address
 
     def merge(packets: pa.Table) -> pa.Table:
         number, (suffixes, senders) = packets["bucket"][0].as_py(), unpack(packets["packet"], form.kind)
@@ -197,9 +217,14 @@ def _sort(text: BlockText, form: _Suffixes, answer: Callable[[_Bucket], tuple[np
         answered, replies = pack(records, senders[picked])
         return packets.select(["block", "size"]).take(answered).append_column("packet", replies)
 
-    sent = _each_block(text.rows, route, "block int, size int, packet binary, bucket int")
-    replies = deal(sent, "bucket", text.buckets).applyInArrow(merge, "block int, size int, packet binary")
-    return deal(replies, "block", text.blocks)
+    passes, replies = min(_MOST_PASSES, ceil(buckets / shuffle_partitions(spark))), []
+    for first, end in pairwise(buckets * done // passes for done in range(passes + 1)):
+        sent = _each_block(text.rows, partial(route, first, end), f"{_PACKET}, bucket int")
+        replies.append(settle(deal(sent, "bucket", end - first).applyInArrow(merge, _PACKET)))
+    result = settle(deal(reduce(DataFrame.union, replies), "block", text.blocks).applyInArrow(gather, schema))
+    for table in replies:
+        release(table)
+    return result
 
 
 def _ranks(text: BlockText, form: _Suffixes) -> DataFrame:
@@ -222,7 +247,7 @@ def _ranks(text: BlockText, form: _Suffixes) -> DataFrame:
         ranks.view(kind["rank"])[records["position"]] = records["rank"]
         return pa.table({"block": replies["block"][:1], "ranks": [ranks.tobytes()]})
 
-    return _sort(text, form, rank).applyInArrow(gather, "block int, ranks binary")
+    return _sort(text, form, rank, gather, "block int, ranks binary")
 
 
 def _sampled_triples(text: BlockText) -> BlockText:
@@ -237,7 +262,7 @@ def _sampled_triples(text: BlockText) -> BlockText:
         return {"block": np.int32([block["block"]]), "symbols": [found.tobytes()]}
 
     rows = _each_block(text.rows.select("block", "symbols"), triples, "block int, symbols binary")
-    return BlockText(rows, text.blocks, text.length * 2 / 3, 3 * width)
+    return replace(text, rows=rows, length=text.length * 2 / 3, width=3 * width)
 
 
 def _with_sample_ranks(text: BlockText, depth: int) -> tuple[BlockText, _Suffixes]:
@@ -258,7 +283,7 @@ def _with_sample_ranks(text: BlockText, depth: int) -> tuple[BlockText, _Suffixe
 
 def _settled(text: BlockText, depth: int, work: Callable[[BlockText, _Suffixes], DataFrame]) -> DataFrame:
     ranked, form = _with_sample_ranks(text, depth)
-    result = settle(work(ranked, form))
+    result = work(ranked, form)
     if ranked is not text:
         release(ranked.rows)
     return result
@@ -289,7 +314,7 @@ def _later_holders(text: BlockText, form: _Suffixes) -> DataFrame:
         block = np.full(len(edges) // 2, replies["block"][0].as_py(), np.int32)
         return pa.table({"block": block, "start": edges[::2], "end": edges[1::2] + form.depth - 1})
 
-    return _sort(text, form, pick).applyInArrow(gather, "block int, start long, end long")
+    return _sort(text, form, pick, gather, "block int, start long, end long")
 
 
 def repeated_stretches(text: BlockText, depth: int) -> DataFrame:
