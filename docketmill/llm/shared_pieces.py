@@ -2,8 +2,8 @@
 
 Each window of that length has an anchor, a shorter string inside it that its content alone picks (winnowing:
 Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, so a window whose anchor no other document has
-is surely unique. Neighbouring windows mostly share their anchor, so about one hash per ten bytes is shuffled. A clash
-of hashes can only let more text through.
+is surely unique. Neighbouring windows mostly share their anchor, so far fewer hashes than windows are shuffled. A
+clash of hashes can only let more text through.
 """
 
 from __future__ import annotations
@@ -20,18 +20,16 @@ from docketmill.llm.suffix_array import VOID
 BYTES_PER_BLOCK = 8 * 1024**2
 
 _SLAB = 1 << 16
-_ANCHORS_PER_PIECE = 24
 _SPREADER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Anchors:
     """The texts of a block end to end, as runs of windows that share an anchor: its ``hashes`` and their ``firsts``."""
 
-    def __init__(self, texts: pa.ChunkedArray, length: int) -> None:
+    def __init__(self, texts: pa.ChunkedArray, length: int, size: int) -> None:
         self.data = bytes([VOID]).join([*texts.to_pylist(), bytes([VOID] * (length + 8))])
         self.starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
-        self._size = max(2 * length // 3 - 1, 1)
-        self._choices = length - self._size + 1
+        self._length, self._size, self._choices = length, size, length - size + 1
         self._words = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         slabs = [self._in_slab(start, min(start + _SLAB, self.starts[-1])) for start in range(0, self.starts[-1], _SLAB)]
         firsts, places, hashes = map(np.concatenate, zip(*slabs))
@@ -66,10 +64,10 @@ class _Anchors:
         starts = run_starts(hashes)
         return hashes[starts].repeat(1 + (np.minimum.reduceat(texts, starts) != np.maximum.reduceat(texts, starts)))
 
-    def pieces(self, shared: np.ndarray, length: int) -> tuple[np.ndarray, list[bytes]]:
+    def pieces(self, shared: np.ndarray, anchors_per_piece: int) -> tuple[np.ndarray, list[bytes]]:
         """The stretches of windows whose anchor is ``shared``, cut where their content says so that copies cut alike."""
-        is_shared = pc.is_in(self.hashes, pa.array(shared)).to_numpy(zero_copy_only=False)
-        marks = np.flatnonzero(self.hashes % np.uint64(_ANCHORS_PER_PIECE) == 0)
+        is_shared, length = pc.is_in(self.hashes, pa.array(shared)).to_numpy(zero_copy_only=False), self._length
+        marks = np.flatnonzero(self.hashes % np.uint64(anchors_per_piece) == 0)
         cuts = np.union1d(run_starts(is_shared), marks[np.diff(self.firsts[marks], prepend=-length) >= length])
         bounds, wanted, places, pieces = np.append(self.firsts[cuts], self.starts[-1]), is_shared[cuts], [], []
         for start, end in zip(bounds[:-1][wanted].tolist(), bounds[1:][wanted].tolist()):
@@ -81,16 +79,17 @@ class _Anchors:
         return np.array(places, np.int64), pieces
 
 
-def shared_pieces(texts: DataFrame, length: int) -> DataFrame:
+def shared_pieces(texts: DataFrame, length: int, anchor_length: int, anchors_per_piece: int = 4096) -> DataFrame:
     """Replace the binary column ``text`` by rows of a ``piece`` of it and that piece's ``start``.
 
-    Wherever two rows hold the same string of ``length`` bytes, each occurrence lies within a piece.
+    Wherever two rows hold the same string of ``length`` bytes, each occurrence lies within a piece. Longer anchors
+    let less other text through, but there are more of them.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = tasks_for(texts.sparkSession, total, BYTES_PER_BLOCK)
 
     def ask(block: pa.Table) -> pa.Table:
-        hashes = _Anchors(block["text"], length).sightings()
+        hashes = _Anchors(block["text"], length, anchor_length).sightings()
         buckets, packets = pack(hashes, (hashes >> np.uint64(24)) % np.uint64(tasks))
         return pa.table({"block": np.full_like(buckets, block["block"][0].as_py()), "packet": packets, "to": buckets})
 
@@ -102,8 +101,8 @@ def shared_pieces(texts: DataFrame, length: int) -> DataFrame:
         return pa.table({"block": packets["block"].take(answered), "packet": replies})
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        anchors = _Anchors(block["text"], length)
-        places, pieces = anchors.pieces(unpack(replies["packet"], np.uint64)[0], length)
+        anchors = _Anchors(block["text"], length, anchor_length)
+        places, pieces = anchors.pieces(unpack(replies["packet"], np.uint64)[0], anchors_per_piece)
         rows = anchors.text_at(places)
         found = block.drop_columns(["text", "block"]).take(rows).append_column("start", [places - anchors.starts[rows]])
         return found.append_column("piece", pa.array(pieces, pa.binary()))

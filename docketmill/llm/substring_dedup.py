@@ -3,8 +3,9 @@
 A byte goes if it lies in a string of ``min_length`` bytes that also occurs in a document with a lesser ``doc_id``.
 Matches never cross documents, may overlap, and are judged on the input, not on what is left of it.
 
-Two steps shrink the text before its suffixes are sorted, and neither changes the result: stretches that provably occur
-in only one document are left out, and equal pieces of the rest enter once, under the least id that has them.
+The text shrinks before its suffixes are sorted, in ways that cannot change the result. Stretches that provably occur in
+only one document are left out. Equal pieces of the rest count once, owned by the least id that has them, and again
+without what no other piece can have.
 
 A null text is empty. Rows that share an id take nothing from each other, and a row without an id neither loses nor
 takes anything. Repeated rows each get a result, other columns are left alone, and an empty table gives an empty one. A
@@ -13,6 +14,9 @@ task holds one whole text at least, with about 30 bytes of arrays for each of it
 
 from __future__ import annotations
 
+from dataclasses import replace
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +33,7 @@ from docketmill.runtime import materialize, release
 
 MIN_LENGTH = 50
 
+_ANCHORS_PER_PIECE = 16
 _BYTES_PER_BLOCK = 2 * 1024**2
 
 
@@ -40,42 +45,63 @@ def _texts(docs: DataFrame, min_length: int) -> DataFrame:
     return texts.select(document_key().alias("key"), "text").select("key.*", F.col("text").cast("binary"))
 
 
-def _distinct_pieces(occurrences: DataFrame) -> BlockText:
-    """Each piece once, owned by its first document. A block also lists its pieces' ``digests`` and ``offsets``."""
-    pieces = settle(occurrences.groupBy("digest", "piece").agg(F.min("doc_id").cast("long").alias("owner")))
-    length = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    blocks = tasks_for(pieces.sparkSession, length, _BYTES_PER_BLOCK)
+def _in_blocks(parts: DataFrame) -> BlockText:
+    """Lay the parts of pieces end to end. A block lists each one's piece, its offset here and its start in the piece."""
+    length = parts.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    blocks = tasks_for(parts.sparkSession, length, _BYTES_PER_BLOCK)
 
     def join_up(block: pa.Table) -> pa.Table:
-        block = block.sort_by("owner")
+        block = block.sort_by("doc_id")
         sizes = pc.binary_length(block["piece"]).to_numpy().astype(np.int64) + 1
-        lists = {"owners": block["owner"].to_numpy(), "offsets": np.cumsum(sizes) - sizes}
-        return pa.table(
-            {"block": block["block"][:1], "symbols": [bytes([VOID]).join(block["piece"].to_pylist())]}
-            | {name: [values] for name, values in (lists | {"digests": block["digest"].to_pylist()}).items()}
-        )
+        listed = block.select(["digest", "start"]).append_column("offset", [np.cumsum(sizes) - sizes])
+        return pa.table({
+            "block": block["block"][:1],
+            "symbols": [bytes([VOID]).join(block["piece"].to_pylist())],
+            "owners": [block["doc_id"].to_numpy()],
+            "parts": pa.ListArray.from_arrays([0, len(block)], listed.to_struct_array().combine_chunks()),
+        })
 
-    dealt = deal(pieces.withColumn("block", F.pmod(F.hash("digest"), F.lit(blocks))), "block", blocks)
-    schema = "block int, symbols binary, owners array<long>, offsets array<long>, digests array<binary>"
-    rows = settle(dealt.applyInArrow(join_up, schema))
-    release(pieces)
-    return BlockText(rows, blocks, length)
+    dealt = deal(parts.withColumn("block", F.pmod(F.hash("digest"), F.lit(blocks))), "block", blocks)
+    schema = "block int, symbols binary, owners array<long>, parts array<struct<digest binary, start long, offset long>>"
+    return BlockText(settle(dealt.applyInArrow(join_up, schema)), blocks, length)
 
 
 def _repeats_in_pieces(text: BlockText, min_length: int) -> DataFrame:
-    """``(digest, doc_id, starts, ends)``: for each piece, the parts that a document before its owner has too."""
+    """``(digest, doc_id, since, until)`` for each stretch of a piece that a document before its owner has too."""
 
-    def share_out(block: pa.Table, stretches: pa.Table) -> pa.Table:
-        owners, digests, offsets = (block[name][0].values for name in ("owners", "digests", "offsets"))
-        starts, ends = (np.sort(stretches[name].to_numpy()) for name in ("start", "end"))
-        bounds = np.append(starts.searchsorted(offsets), len(starts))
-        shift = offsets.to_numpy().repeat(np.diff(bounds))
-        starts, ends = (pa.ListArray.from_arrays(bounds, places - shift) for places in (starts, ends))
-        return pa.table({"digest": digests, "doc_id": owners, "starts": starts, "ends": ends})
+    def locate(block: pa.Table, stretches: pa.Table) -> pa.Table:
+        owners, (digests, starts, offsets) = block["owners"][0].values, block["parts"][0].values.flatten()
+        part = offsets.to_numpy().searchsorted(stretches["start"], "right") - 1
+        shift = pc.subtract(starts, offsets).take(part)
+        since, until = (pc.add(stretches[name], shift) for name in ("start", "end"))
+        return pa.table({"digest": digests.take(part), "doc_id": owners.take(part), "since": since, "until": until})
 
-    stretches = repeated_stretches(BlockText(text.rows.drop("digests", "offsets"), text.blocks, text.length), min_length)
+    stretches = repeated_stretches(replace(text, rows=text.rows.drop("parts")), min_length)
     both = deal(text.rows.drop("symbols"), "block", text.blocks).cogroup(deal(stretches, "block", text.blocks))
-    return both.applyInArrow(share_out, "digest binary, doc_id long, starts array<long>, ends array<long>")
+    return both.applyInArrow(locate, "digest binary, doc_id long, since long, until long")
+
+
+def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
+    """``(key, spans)`` for each document that loses anything."""
+    pieces = shared_pieces(_texts(docs, min_length), min_length, max(2 * min_length // 3 - 1, 1), _ANCHORS_PER_PIECE)
+    occurrences = settle(pieces.withColumn("digest", F.unhex(F.left(F.sha2("piece", 256), F.lit(32)))))
+    owner = F.min("doc_id").cast("long").alias("doc_id")
+    distinct = settle(occurrences.groupBy("digest", F.col("piece").alias("text")).agg(owner))
+    placed = materialize(occurrences.withColumn("size", F.octet_length("piece")).drop("piece"))
+    release(occurrences)
+    parts = settle(shared_pieces(distinct, min_length, ceil(0.8 * min_length)))
+    text = _in_blocks(parts)
+    release(parts)
+
+    # Its owner loses only some stretches of a piece, if any. In every other document the whole piece is a repeat.
+    owned = _repeats_in_pieces(text, min_length).union(distinct.select("digest", "doc_id", F.lit(0), F.lit(0)))
+    spans = placed.join(owned, ["digest", "doc_id"], "left").selectExpr(
+        "struct(doc_id, text_hash) AS key", "start + nvl(since, 0) AS start", "start + nvl(until, size) AS end"
+    )
+    found = settle(_maximal_spans(spans.where("start < end")))
+    for table in (distinct, placed, text.rows):
+        release(table)
+    return found
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
@@ -92,19 +118,7 @@ def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:
     """``(document, spans)`` for each row."""
     if min_length < 1:
         raise ValueError("A match has at least one byte.")
-    digest = F.unhex(F.left(F.sha2("piece", 256), F.lit(32)))
-    occurrences = settle(shared_pieces(_texts(docs, min_length), min_length).withColumn("digest", digest))
-    text = _distinct_pieces(occurrences)
-    placed = materialize(occurrences.withColumn("size", F.octet_length("piece")).drop("piece"))
-    release(occurrences)
-    judged = placed.join(_repeats_in_pieces(text, min_length), ["digest", "doc_id"], "left")
-    # In any document but its owner, a piece is a repeat as a whole.
-    parts = F.arrays_zip(F.coalesce("starts", F.array(F.lit(0))), F.coalesce("ends", F.array("size")))
-    spans = judged.select(F.struct("doc_id", "text_hash").alias("key"), "start", F.inline(parts).alias("from", "to"))
-    found = settle(_maximal_spans(spans.selectExpr("key", "start + `from` AS start", "start + `to` AS end")))
-    release(placed)
-    release(text.rows)
-    rows = join_lookup(keyed_documents(docs), found, "key", "left")
+    rows = join_lookup(keyed_documents(docs), _repeated_spans(docs, min_length), "key", "left")
     return rows.select("document", F.coalesce("spans", F.array()).alias("spans"))
 
 

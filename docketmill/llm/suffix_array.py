@@ -23,6 +23,7 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ from docketmill.llm.packets import deal, pack, tasks_for, unpack
 from docketmill.runtime import release, shuffle_partitions
 
 VOID = 0xFF
-SUFFIXES_PER_TASK = 500_000
+SUFFIXES_PER_TASK = 750_000
 
 _MOST_PASSES = 4
 _SAMPLES_PER_TASK = 64
@@ -64,6 +65,38 @@ class BlockText:
         return self.buckets.bit_length() // 8 + 1 + 4
 
 
+def _record(fields: list[tuple]) -> np.dtype:
+    """The fields without gaps, in eight bytes at least."""
+    names, formats = zip(*fields)
+    return np.dtype({"names": names, "formats": formats, "itemsize": max(np.dtype(fields).itemsize, 8)})
+
+
+def _word(records: np.ndarray, start: int, size: int) -> np.ndarray:
+    """``size`` bytes of each record, but eight at most, as the leading bytes of an integer."""
+    first = min(start, records.itemsize - 8)
+    words = np.ndarray(len(records), ">u8", records, first * bool(len(records)), records.itemsize).astype(np.uint64)
+    words <<= np.uint64(8 * (start - first))
+    words &= ~np.uint64((1 << 8 * max(8 - size, 0)) - 1)
+    return words
+
+
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """Sort by about ten leading bytes. Integers that carry their own place sort far faster than strings do."""
+    places = np.arange(len(keys), dtype=np.uint64)
+    size, order = (63 - len(keys).bit_length()) // 8, places.view(np.int64)
+    for start in (size, 0):
+        digits = _word(keys, start, size).take(order) | places
+        digits.sort()
+        order = order.take(digits.view(np.int64) & (1 << 64 - 8 * size) - 1)
+    return order
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
 @dataclass(frozen=True)
 class _Suffixes:
     """How suffixes are described for one sort.
@@ -91,58 +124,97 @@ class _Suffixes:
     def kind(self) -> np.dtype:
         symbols = [(name, f"V{self.width * len(span)}") for name, span in self.spans.items()]
         ranks = [(name, f"V{self.rank_width}") for name in ("one", "two") if self.rank_width]
-        return np.dtype([*symbols, *ranks, *[("owner", "<i8")] * self.has_owners, ("position", "<u4")])
-
-    def of(self, block: dict, choose: Callable[[np.ndarray], np.ndarray] = np.asarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chosen suffixes of a block, and their owners. Where the texts have none, the block is the owner."""
-        voids = np.append(0, np.cumsum(np.frombuffer(block["symbols"], np.uint8)[:: self.width] == VOID))
-        at = choose(np.flatnonzero(voids[self.depth :] == voids[: -self.depth]))
-        suffixes = np.empty(len(at), self.kind)
-        suffixes["position"] = at
+        return _record([*symbols, *ranks, *[("owner", "<i8")] * self.has_owners, ("position", "<u4")])
+
+    def positions(self, block: dict) -> np.ndarray:
+        """Which positions of a block have a whole prefix."""
+        is_whole, covered = np.frombuffer(block["symbols"], np.uint8)[:: self.width] != VOID, 1
+        while step := min(covered, self.depth - covered):
+            is_whole, covered = is_whole[:-step] & is_whole[step:], covered + step
+        return is_whole
+
+    def at(self, block: dict, positions: np.ndarray) -> np.ndarray:
+        """The suffixes at some rising ``positions`` of a block."""
+        kind, symbols = self.kind, block["symbols"]
+        suffixes = np.zeros(len(positions), kind)
+        suffixes["position"] = positions
         for name, span in self.spans.items():
-            count = max(len(voids) - len(span), 0)
-            suffixes[name] = np.ndarray(count, self.kind[name], block["symbols"], strides=self.width)[at + span.start]
+            count = max(len(symbols) // self.width - len(span) + 1, 0)
+            suffixes[name] = np.ndarray(count, kind[name], symbols, strides=self.width)[positions + span.start]
         if self.rank_width:
-            ones, twos = np.frombuffer(block["ranks"], self.kind["one"]).reshape(2, -1)
-            suffixes["one"], suffixes["two"] = ones.take((at + 1) // 3), twos.take(at // 3)
-        if not self.has_owners:
-            return suffixes, np.full(len(at), block["block"], np.int64)
-        suffixes["owner"] = owners = np.array(block["owners"], np.int64)[voids[at]]
-        return suffixes, owners
-
-    def remainders(self, positions: np.ndarray) -> np.ndarray:
-        return positions % 3 if self.rank_width else np.ones_like(positions)
+            ones, twos = np.frombuffer(block["ranks"], kind["one"]).reshape(2, -1)
+            suffixes["one"], suffixes["two"] = ones.take((positions + 1) // 3), twos.take(positions // 3)
+        if self.has_owners:
+            ends = positions.searchsorted(np.flatnonzero(np.frombuffer(symbols, np.uint8)[:: self.width] == VOID))
+            suffixes["owner"] = np.repeat(block["owners"], np.diff(ends, prepend=0, append=len(positions)))
+        return suffixes
+
+    def owners(self, block: dict, suffixes: np.ndarray) -> np.ndarray:
+        """Where the texts have no owners, the block is the owner."""
+        return suffixes["owner"].copy() if self.has_owners else np.full(len(suffixes), block["block"], np.int64)
+
+    def by_remainder(self, positions: np.ndarray) -> list[np.ndarray]:
+        """The places of the positions of each remainder. Whole prefixes all compare alike, and all count as 1."""
+        remainders = positions - positions // 3 * 3 if self.rank_width else np.ones(len(positions), np.int8)
+        return [np.flatnonzero(remainders == value) for value in range(3)]
 
     def keys(self, suffixes: np.ndarray, rank: str, owners: np.ndarray | None = None) -> np.ndarray:
         """Byte strings in the order of the prefixes. Keys by ``one`` compare with the next remainder's by ``two``."""
         parts = {name: suffixes[name] for name in ("head", rank, "tail") if name in self.kind.names}
         if owners is not None:
             parts["owner"] = (owners.view(np.uint64) ^ _SIGN_BIT).astype(">u8")
-        keys = np.empty(len(suffixes), [(name, part.dtype) for name, part in parts.items()])
+        keys = np.zeros(len(suffixes), _record([(name, part.dtype) for name, part in parts.items()]))
         for name, part in parts.items():
             keys[name] = part
         return keys.view(f"S{keys.itemsize}")
 
+    def leads(self, suffixes: np.ndarray, rank: str) -> np.ndarray:
+        """The start of ``keys`` as integers. Most comparisons need no more."""
+        size = self.kind["head"].itemsize
+        leads = _word(suffixes, 0, size)
+        if self.rank_width:
+            leads |= _word(suffixes, self.kind.fields[rank][1], self.rank_width) >> np.uint64(8 * size)
+        return leads
+
+    def _merge(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the suffixes, and whether the prefix of each differs from that of the next."""
+        members, keys = [], []
+        for own in self.by_remainder(suffixes["position"].copy()):
+            own_keys = self.keys(suffixes.take(own), "one")
+            order = _rough_order(own_keys)
+            members.append(own.take(order))
+            keys.append(own_keys.take(order))
+        keys += [self.keys(suffixes.take(own), "two") for own in members]
+
+        # A suffix's place among all is its place in the merge with the next remainder, plus those of the third below it.
+        places = [np.zeros(len(own), np.int64) for own in members]
+        for value, following in enumerate([1, 2, 0]):
+            sides = sorted([(value, keys[value]), (following, keys[3 + following])], key=itemgetter(0))
+            order = np.concatenate([side for _, side in sides]).argsort(kind="stable")
+            is_second = order >= len(sides[0][1])
+            order -= is_second * len(sides[0][1])
+            for (remainder, _), at in zip(sides, map(np.flatnonzero, (~is_second, is_second))):
+                places[remainder][order[at]] += at if remainder == value else at - np.arange(len(at))
+        order, keys = _inverse(np.concatenate(places)), np.concatenate(keys)
+
+        step = np.diff(np.repeat(np.int8([0, 1, 2]), list(map(len, members)))[order])
+        forward, backward = (step == 1) | (step == -2), (step == -1) | (step == 2)
+        differs = keys.take(order[:-1] + backward * len(order)) != keys.take(order[1:] + forward * len(order))
+        return np.concatenate(members)[order], differs
+
+    def _sort(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = self.keys(suffixes, "one")
+        order = _rough_order(keys)
+        order = order[keys.take(order).argsort(kind="stable")]
+        keys = keys.take(order)
+        return order, keys[:-1] != keys[1:]
+
     def runs(self, suffixes: np.ndarray) -> np.ndarray:
-        """Merge the suffixes of all remainders, and give each the number of its run of equal prefixes."""
-        ahead, behind = self.keys(suffixes, "one"), self.keys(suffixes, "two")
-        remainder = self.remainders(suffixes["position"])
-        members = [np.flatnonzero(remainder == value) for value in range(3)]
-        members = [own[ahead[own].argsort(kind="stable")] for own in members]
-        # A suffix's place among all is the sum of its places in two pairwise merges, less that among its own kind.
-        place = np.zeros(len(suffixes), np.int64)
-        for value, own in enumerate(members):
-            following = members[(value + 1) % 3]
-            both = np.concatenate([own, following] if value < 2 else [following, own])
-            keys = np.where(remainder[both] == value, ahead[both], behind[both])
-            place[both[keys.argsort(kind="stable")]] += np.arange(len(both))
-            place[own] -= np.arange(len(own))
-        order = np.empty_like(place)
-        order[place] = np.arange(len(place))
-
-        ahead, behind, step = ahead[order], behind[order], np.diff(remainder[order].astype(np.int8)) % 3
-        differs = np.where(step == 2, behind[:-1], ahead[:-1]) != np.where(step == 1, behind[1:], ahead[1:])
-        return np.append(0, np.cumsum(differs))[place]
+        """For each suffix, the number of its run of equal prefixes in their order."""
+        order, differs = self._merge(suffixes) if self.rank_width else self._sort(suffixes)
+        runs = np.zeros(len(order), np.int64)
+        runs[order[1:]] = np.cumsum(differs)
+        return runs
 
 
 class _Bucket(NamedTuple):
@@ -169,9 +241,10 @@ def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray
     share = _SAMPLES_PER_TASK * buckets * (3 if form.rank_width else 1) / max(text.length, 1)
 
     def sample(block: dict) -> dict:
-        draw = np.random.default_rng(block["block"]).random
-        suffixes, owners = form.of(block, lambda at: at[(form.remainders(at) == 1) & (draw(len(at)) < share)])
-        return {"suffixes": [suffixes.tobytes()], "owners": [owners.tobytes()]}
+        draw, at = np.random.default_rng(block["block"]), np.flatnonzero(form.positions(block))
+        at = np.unique(draw.choice(at, draw.binomial(len(at), min(share, 1))))
+        suffixes = form.at(block, at[form.by_remainder(at)[1]])
+        return {"suffixes": [suffixes.tobytes()], "owners": [form.owners(block, suffixes).tobytes()]}
 
     sampled = _each_block(text.rows, sample, "suffixes binary, owners binary").toArrow()
     suffixes, owners = unpack(sampled["suffixes"], form.kind)[0], unpack(sampled["owners"], np.int64)[0]
@@ -181,6 +254,17 @@ def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray
     return suffixes[chosen], owners[chosen], prefixes.searchsorted(prefixes)
 
 
+def _buckets(form: _Suffixes, block: dict, suffixes: np.ndarray, splitters: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How many splitters come before each suffix. All splitters have the remainder 1."""
+    buckets, ranks = np.empty(len(suffixes), np.int32), [("one", "two"), ("one", "one"), ("two", "one")]
+    for at, (mine, theirs) in zip(form.by_remainder(suffixes["position"].copy()), ranks):
+        leads, bounds = form.leads(suffixes.take(at), mine), form.leads(splitters, theirs)
+        buckets[at] = below = bounds.searchsorted(leads)
+        tied = suffixes.take(at := at[np.append(bounds, np.uint64(0))[below] == leads])
+        buckets[at] = form.keys(splitters, theirs, owners).searchsorted(form.keys(tied, mine, form.owners(block, tied)))
+    return buckets
+
+
 def _sort(
     text: BlockText,
     form: _Suffixes,
@@ -198,12 +282,10 @@ def _sort(
         initials = np.frombuffer(block["symbols"], np.uint8)[:: form.width]
         limits = np.concatenate([[0], splitters.view(np.uint8)[:: form.kind.itemsize], [VOID]])
         least, greatest = limits.take([first, end], mode="clip").tolist()
-        suffixes, owners = form.of(block, lambda at: at[((initials >= least) & (initials <= greatest))[at]])
-        bucket, remainder = np.empty(len(suffixes), np.int32), form.remainders(suffixes["position"])
-        for value, (mine, theirs) in enumerate([("one", "two"), ("one", "one"), ("two", "one")]):
-            at, bounds = np.flatnonzero(remainder == value), form.keys(splitters, theirs, splitter_owners)
-            bucket[at] = bounds.searchsorted(form.keys(suffixes.take(at), mine, owners[at]))
-        numbers, packets = pack(suffixes, bucket)
+        is_whole = form.positions(block)
+        is_due = (initials[: len(is_whole)] - np.uint8(least)) <= greatest - least
+        suffixes = form.at(block, np.flatnonzero(is_whole & is_due))
+        numbers, packets = pack(suffixes, _buckets(form, block, suffixes, splitters, splitter_owners))
         due = slice(*numbers.searchsorted([first, end]).tolist())
         sender = {"block": block["block"], "size": len(initials)}
         address = {"packet": packets[due], "bucket": numbers[due]}

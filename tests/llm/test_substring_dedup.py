@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from docketmill.llm import queries
+from docketmill.llm import queries, suffix_array
 from docketmill.llm.shared_pieces import shared_pieces
 from docketmill.llm.substring_dedup import find_repeats, remove_repeats
 from docketmill.llm.suffix_array import VOID, BlockText, rank_suffixes
@@ -38,7 +38,8 @@ def repeats(rows: list[tuple], length: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("depth", [4, 18, 55])
-def test_ranks_order_suffixes_exactly_as_their_prefixes(spark, depth):
+def test_ranks_order_suffixes_exactly_as_their_prefixes(spark, monkeypatch, depth):
+    monkeypatch.setattr(suffix_array, "SUFFIXES_PER_TASK", 600)
     draw = random.Random(depth)
     stock = [bytes(draw.choices(b"\x00a\xfe", k=draw.randint(1, 40))) for _ in range(6)] + [b"abc" * 30, b"\x00" * 70]
     texts = [[b"".join(draw.choices(stock, k=draw.randint(0, 6))) for _ in range(20)] for _ in range(4)] + [[b"ab"]]
@@ -82,7 +83,7 @@ def test_the_sample_corpus_matches_the_plain_version(spark, data_root):
 def test_unique_text_is_not_sorted_at_all():
     passage = prose(9, 40)
     texts = documents(*((n, prose(n, 300) + passage * (n < 2)) for n in range(5)))
-    pieces = listed(shared_pieces(texts.selectExpr("doc_id", "binary(text) AS text"), 50), "doc_id piece")
+    pieces = listed(shared_pieces(texts.selectExpr("doc_id", "binary(text) AS text"), 50, 32), "doc_id piece")
     assert {doc_id for doc_id, _ in pieces} == {0, 1} and sum(len(piece) for _, piece in pieces) < 4 * len(passage)
 
 
