@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from docketmill.frames import literal_rows
 # Hadoop and Arrow know S3 under different schemes.
 _TO_ARROW_SCHEME = ("^s3a:", "s3:")
 
+_made_in_this_run: set[str] = set()
+
+
+class Footprint(NamedTuple):
+    files: int
+    bytes: int
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,9 +63,15 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def footprint(spark: SparkSession, *paths: str) -> Footprint:
+    """The number and the size of all files at or under ``paths``."""
+    summaries = [system.getContentSummary(location) for system, location in (_locate(spark, path) for path in paths)]
+    return Footprint(sum(each.getFileCount() for each in summaries), sum(each.getLength() for each in summaries))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -93,6 +107,22 @@ def remove_transient_folder(spark: SparkSession, path: str) -> None:
         system.delete(location, True)
 
 
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Note that this run is about to make a folder that does not exist yet."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _made_in_this_run.add(qualified(spark, path))
+
+
+def remove_claimed_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this very run has claimed and made it, and say whether it did. Any other stays."""
+    if (name := qualified(spark, path)) not in _made_in_this_run:
+        return False
+    _made_in_this_run.remove(name)
+    system, location = _locate(spark, path)
+    return system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. Fails if the file exists."""
     system, location = _locate(spark, path)

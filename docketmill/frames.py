@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,11 @@ def literal_map(numbers: Mapping[str, int]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")
 
 
+def is_among(expression: str, numbers: Collection[int]) -> Column:
+    """Whether a SQL expression is one of some 64-bit integers. ``Column.isin`` would call the JVM once for each."""
+    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)
+
+
 def sums_per_key(key: str, *parts: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
     """One row per ``key`` of any part, with the sums of the parts' named numbers or conditions, in one shuffle."""
     narrowed = [rows.select(key, *(own[name].cast("bigint").alias(name) for name in own)) for rows, own in parts]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +14,8 @@ from docketmill.runtime import ship_with_tasks
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-_TOKEN = re.compile(rf"{_STRING}|true|false|null|[^ \t\n\r]")
-_LEAF_TYPES = {'""': "string", "0": "number", "true": "boolean", "false": "boolean", "null": "null", "[": "array"}
+_TOKEN = re.compile(rf"{_STRING}|{_NUMBER}|true|false|null|[^ \t\n\r]")
+_WORD_TYPES = {"true": "boolean", "false": "boolean", "null": "null", "[": "array"}
 
 ship_with_tasks(__name__)
 
@@ -28,43 +30,100 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(without_strings, rf'\G((?:[^"0-9-]++|{_STRING})*+){_NUMBER}', r"$1\0 ")
 
 
-def _types(tokens: list[str]) -> dict | str:
-    """Objects as dictionaries and all other values as their type. A stack avoids the limit on recursion."""
+@dataclass(slots=True)
+class _Value:
+    """A JSON value as a range of tokens. An object's ``children`` are under their keys, an array's under their places."""
+
+    json_type: str
+    start: int
+    end: int
+    children: dict = field(default_factory=dict)
+
+
+def _json_type(token: str) -> str:
+    if token[-1] in "0123456789":
+        return "number"
+    return "string" if token[0] == '"' and len(token) > 1 else "object" if token == "{" else _WORD_TYPES[token]
+
+
+def _parse(tokens: list[str]) -> _Value:
+    """A stack avoids the limit on recursion. A repeated key takes the value and the place of its last appearance."""
     top, open_values, at = {}, [], 0
     holder, key = top, ""
     while True:
-        token, at = tokens[at], at + 1
-        holder[key] = {} if token == "{" else _LEAF_TYPES[token]
-        if opens := token in "{[":
-            open_values.append(("}", holder[key]) if token == "{" else ("]", {}))
+        holder.pop(key, None)
+        holder[key] = value = _Value(_json_type(tokens[at]), at, at := at + 1)
+        if opens := value.json_type in ("object", "array"):
+            open_values.append(("}" if value.json_type == "object" else "]", value))
         while open_values and tokens[at] == open_values[-1][0]:
-            open_values.pop()
             opens, at = False, at + 1
+            open_values.pop()[1].end = at
         if not open_values and at == len(tokens):
             return top[""]
         if not opens:
             at = tokens.index(",", at, at + 1) + 1
-        closer, holder = open_values[-1]
+        closer, holder = open_values[-1][0], open_values[-1][1].children
+        key = len(holder)
         if closer == "}":
             key, at = json.loads(tokens[at]), tokens.index(":", at + 1, at + 2) + 1
             if not isinstance(key, str):
                 raise ValueError("A key must be a string.")
 
 
-def _leaves(text: str) -> list[tuple[str, str]]:
+def _encodable(text: str) -> str:
+    return text.encode(errors="replace").decode()
+
+
+def _object(tokens: list[str]) -> _Value | None:
     try:
-        value = _types(_TOKEN.findall(text))
+        value = _parse(tokens)
     except (LookupError, ValueError):
-        return []
-    found, waiting = set(), [("", value)] if isinstance(value, dict) else []
+        return None
+    return value if value.json_type == "object" else None
+
+
+def _paths(top: _Value) -> Iterator[tuple[str, _Value]]:
+    """The leaves of an object, in the order of the text."""
+    waiting = list(reversed(top.children.items()))
     while waiting:
-        prefix, fields = waiting.pop()
-        for key, child in fields.items():
-            if isinstance(child, dict):
-                waiting.append((f"{prefix}{key}.", child))
-            else:
-                found.add(((prefix + key).encode(errors="replace").decode(), child))
-    return list(found)
+        path, value = waiting.pop()
+        if value.json_type == "object":
+            waiting += [(f"{path}.{key}", child) for key, child in reversed(value.children.items())]
+        else:
+            yield _encodable(path), value
+
+
+def _leaves(text: str) -> list[tuple[str, str]]:
+    top = _object(_TOKEN.findall(text))
+    return list({(path, value.json_type) for path, value in _paths(top)}) if top else []
+
+
+def _leaf_values(text: str | None) -> dict[str, tuple] | None:
+    tokens = _TOKEN.findall(text or "")
+
+    def as_text(value: _Value) -> str | None:
+        source = "".join(tokens[value.start:value.end])
+        return _encodable(json.loads(source)) if value.json_type == "string" else None if source == "null" else source
+
+    def kind(value: _Value) -> str:
+        if value.json_type != "number":
+            return value.json_type
+        is_short_integer = re.fullmatch("-?[0-9]{1,19}", tokens[value.start])
+        return "bigint" if is_short_integer and -(2**63) <= int(tokens[value.start]) < 2**63 else "double"
+
+    def items(value: _Value) -> list | None:
+        return list(map(as_text, value.children.values())) if value.json_type == "array" else None
+
+    top = _object(tokens) if tokens else None
+    return top and {path: (kind(value), as_text(value), items(value)) for path, value in _paths(top)}
+
+
+def leaf_values(text: Column) -> Column:
+    """A map from each leaf's path to its ``kind``, its ``text`` and an array's ``items``; null unless it is one object.
+
+    A number's kind is bigint or double. Strings are decoded, and other values stay JSON. This runs in Python.
+    """
+    return F.udf(_leaf_values, "map<string, struct<kind: string, text: string, items: array<string>>>", useArrow=False)(text)
 
 
 def leaves(skeletons: Column) -> Column:

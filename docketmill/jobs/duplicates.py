@@ -11,9 +11,12 @@ from docketmill.operators.quality import duplicate_dockets
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, run_together
 from docketmill.schemas import CASES
+from docketmill.sources.keyed_tables import KeySet
 from docketmill.sources.store import Store
 from docketmill.sources.versioned import Table
 
+SURPLUS_OUTCOME = "surplus_outcome"
+
 
 def _plan(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     """``(case_id, kept_case_id, gave_outcome)`` for each case of a repeated lawsuit; the last is null without one."""
@@ -66,7 +69,7 @@ def merge_duplicates(store: Store) -> None:
         store.spark,
         lambda: store.merged_ids.replace(_updated_ids(store.merged_ids.read(), plan, removed)),
         partial(set_aside, "cases", cases.select(*CASES), removed, "duplicate_case"),
-        partial(set_aside, "outcomes", outcomes, surplus, "surplus_outcome"),
+        partial(set_aside, "outcomes", outcomes, surplus, SURPLUS_OUTCOME),
     )
     run_together(
         store.spark,
@@ -77,17 +80,39 @@ def merge_duplicates(store: Store) -> None:
     store.cases.amend(remove=removed)
 
 
+def follow_merges(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """Rows delivered for the table ``name``, with each id that was merged away replaced by the one that was kept.
+
+    A case has one outcome. That of a merged id is quarantined if the kept case has its own, stored or delivered.
+    """
+    if not store.merged_ids.versions():
+        return rows
+    columns, heirs = rows.columns, materialize(store.merged_ids.matching(KeySet(rows)).select("case_id", "kept_case_id"))
+    if name == "outcomes":
+        decided = store.outcomes.near(KeySet(heirs, "kept_case_id")).unionByName(rows).select("case_id")
+        surplus = materialize(heirs.join(decided.toDF("kept_case_id"), "kept_case_id", "left_semi"))
+        store.quarantine(name).add(rows.join(surplus, "case_id", "left_semi").withColumn("reason", F.lit(SURPLUS_OUTCOME)))
+        rows = rows.join(surplus, "case_id", "left_anti")
+    moved = join_lookup(rows, heirs, "case_id", "left")
+    return moved.withColumn("case_id", F.coalesce("kept_case_id", "case_id")).select(*columns)
+
+
+def case_holdings(store: Store) -> DataFrame:
+    """Each stored case with its numbers of ``entry_rows`` and ``party_rows``, its ``outcome`` and ``has_outcome``."""
+    report = store.cases.read()
+    for name, table in (("entry_rows", store.filings), ("party_rows", store.parties)):
+        report = report.join(table.read().groupBy("case_id").agg(F.count("*").alias(name)), "case_id", "left")
+    outcomes = store.outcomes.read().select("case_id", "outcome", F.lit(True).alias("has_outcome"))
+    return report.join(outcomes, "case_id", "left").fillna(0, ["entry_rows", "party_rows"])
+
+
 def merge_report(store: Store) -> DataFrame:
     """Each stored case with the ids merged into it, its numbers of entries and parties, and its outcome's origin."""
     merged = store.merged_ids.read().groupBy("kept_case_id").agg(
         F.sort_array(F.collect_list("case_id")).alias("merged_ids"),
         F.min(F.when(F.col("gave_outcome"), F.col("case_id"))).alias("giver"),
     )
-    report = store.cases.read().join(merged.withColumnRenamed("kept_case_id", "case_id"), "case_id", "left")
-    for name, table in (("entry_rows", store.filings), ("party_rows", store.parties)):
-        report = report.join(table.read().groupBy("case_id").agg(F.count("*").alias(name)), "case_id", "left")
-    outcomes = store.outcomes.read().select("case_id", "outcome", F.lit(True).alias("has_outcome"))
-    return report.join(outcomes, "case_id", "left").fillna(0, ["entry_rows", "party_rows"]).select(
+    return case_holdings(store).join(merged.withColumnRenamed("kept_case_id", "case_id"), "case_id", "left").select(
         "case_id",
         F.coalesce("merged_ids", F.array()).alias("merged_ids"),
         "entry_rows",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from docketmill import filesystem
 from docketmill.operators import geography
+from docketmill.operators.discovery import flatten_all_fields
 from docketmill.operators.kpis import summary_cube
 from docketmill.operators.litigants import litigant_sketches
 from docketmill.operators.reconciling import reconcile
@@ -35,6 +36,11 @@ def export_slice(cases: DataFrame, out_dir: str, chosen: CaseSlice = ALL_CASES)
     return publish(chosen.apply(cases).select(*CASES), out_dir)
 
 
+def export_all_fields(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Publish raw lines as a wide table with a typed column for every field, and return it as read back."""
+    return publish(flatten_all_fields(lines), out_dir)
+
+
 def export_summary_cube(cases: DataFrame, out_dir: str) -> DataFrame:
     """Publish the headline figures for every mix of court, code and month, and return them as read back."""
     return publish(summary_cube(cases).sortWithinPartitions("grain", "court_slug", "filing_month"), out_dir)
@@ -56,6 +62,6 @@ def export_light_boundaries(
     """Simplify full-detail boundaries into the light GeoJSON that the map draws."""
     rings = materialize(geography.simplify_rings(geography.split_rings(boundaries).hint("rebalance"), tolerance))
     folder = write_feature_lines(geography.join_rings(rings), out_dir)
-    size = filesystem.size_in_bytes(boundaries.sparkSession, folder)
+    size = filesystem.footprint(boundaries.sparkSession, folder).bytes
     log.info("Wrote %.1f MiB of simplified boundaries to %s.", size / 1024**2, folder)
     return LightBoundaries(rings, folder, size)

@@ -12,104 +12,128 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.frames import conform, sums_per_key
+from docketmill.frames import conform, empty, sums_per_key
 from docketmill.functions.numbers import total
-from docketmill.jobs.transform import transformed_files
-from docketmill.jobs.upkeep import refresh_win_rates, sync_win_labels
+from docketmill.jobs.duplicates import follow_merges
+from docketmill.jobs.upkeep import refresh_stale_win_rates, sync_changed_labels
 from docketmill.operators.courts import check_court_file
 from docketmill.operators.integrity import UNKNOWN_CASE, check_delivery
+from docketmill.operators.keyed import last_per_key
 from docketmill.operators.merging import new_cases, rejected_dockets
-from docketmill.operators.normalize import with_reason
+from docketmill.operators.normalize import claims_id, with_reason
 from docketmill.runtime import run_together, staged
 from docketmill.schemas import DATASET, LOAD_ORDER
+from docketmill.sources import manifests
+from docketmill.sources.keyed_tables import KeySet
 from docketmill.sources.lookups import read_court_file
 from docketmill.sources.quarantine import raise_if_refused
 from docketmill.sources.store import Store
-from docketmill.sources.tidy import read_tidy, single_file_names
+from docketmill.sources.tidy import list_tidy, read_tidy, transformed_files
 
 log = logging.getLogger(__name__)
 
 DELIVERY_KEYS = {"filings": "filing_id", "parties": "party_id", "outcomes": "case_id"}
 
 
-def ingest(tidy_dir: str, store: Store, strict: bool = False) -> int:
+def ingest(tidy_dir: str, store: Store, strict: bool = False, full: bool = False) -> int:
     """Sync the win labels, add the tidy folder's new cases, refresh the win rates; return the number added.
 
-    The load only inserts: the first valid version of a case stays, whatever later files say. An invalid row is
-    quarantined, or stops a ``strict`` run before anything is written. What became of each file goes to the load log.
+    The store remembers the folder as its last load found it. Only what has changed since is opened, or everything in a
+    ``full`` load, which also brings deleted cases back. The load only inserts: the first valid version of a case stays,
+    whatever later files say, and an id that was merged away counts as stored. An invalid row is quarantined, or stops
+    a ``strict`` run before anything is written. What became of each changed file goes to the load log.
     """
-    dockets = read_tidy(store.spark, tidy_dir)
+    spark, load_no = store.spark, str(int(store.load_log.last_tag() or 0) + 1)
+    listing, is_whole = list_tidy(spark, tidy_dir), full or not store.loaded_files.versions()
+    files = manifests.compare(listing, store.loaded_files.read())
+    changed = files if is_whole else files.dropna(subset="change")
+    only = None if is_whole else manifests.FileNames(changed)
+    dockets = read_tidy(spark, tidy_dir, only)
     rejected = rejected_dockets(dockets)
     if strict:
         raise_if_refused(rejected)
     store.create_tables()
-    if not store.outcomes.read().isEmpty():
-        sync_win_labels(store)
-    added = append_cases(store, dockets, rejected)
-    inserted, _ = run_together(
-        store.spark, lambda: _log_files(store, _file_counts(tidy_dir, dockets, added)), lambda: refresh_win_rates(store)
-    )
+    sync_changed_labels(store)
+    if not (is_whole or only):
+        store.load_log.append(empty(spark, store.load_log.layout.schema), tag=load_no)
+        refresh_stale_win_rates(store)
+        return 0
+
+    append_cases(store, dockets.withColumn("load_no", F.lit(load_no)), rejected, tag=load_no)
+    # A load that stopped before its log keeps its number, and so is credited with the cases that it had added by then.
+    written = store.cases.read([version for version in store.cases.live() if version.tag == load_no])
+    added = written.where(f"load_no = {load_no}")
+    counts = _file_counts(changed.where("is_file"), transformed_files(spark, tidy_dir, only), dockets, added)
+    inserted, _ = run_together(spark, lambda: _log_files(store, counts, load_no), lambda: refresh_stale_win_rates(store))
+    store.loaded_files.replace(listing)
     return inserted
 
 
-def _file_counts(tidy_dir: str, dockets: DataFrame, added: DataFrame) -> DataFrame:
+def _file_counts(files: DataFrame, transformed: DataFrame, dockets: DataFrame, added: DataFrame) -> DataFrame:
     """What a load did with each file. One that another tool staged has as many records as rows."""
-    spark = dockets.sparkSession
-    rows = {"tidy_rows": F.lit(1), "with_id": F.col("case_id").isNotNull(), "invalid": F.col("reason").isNotNull()}
+    rows = {"tidy_rows": F.lit(1), "with_id": claims_id(dockets), "invalid": F.col("reason").isNotNull()}
     counts = sums_per_key(
         "file_name",
         (with_reason(dockets), rows),
-        (transformed_files(spark, tidy_dir), {"other": F.expr("records - tidy_rows"), "malformed": F.col("malformed")}),
+        (transformed, {"other": F.expr("records - tidy_rows"), "malformed": F.col("malformed")}),
         (added.withColumnRenamed("source_file", "file_name"), {"inserted": F.lit(1)}),
-        (single_file_names(spark, tidy_dir), {}),
+        (files, {"gone": F.col("change") == manifests.DELETED}),
     )
     is_loaded = F.col("with_id") > 0
     return counts.withColumns(
         {
-            "status": F.when(is_loaded, "loaded").otherwise("skipped"),
+            "status": F.when(is_loaded, "loaded").when(F.col("gone") > 0, manifests.DELETED).otherwise("skipped"),
             "records": F.col("tidy_rows") + F.col("other"),
             "rejected": F.when(is_loaded, F.col("invalid")).otherwise(0),
         }
     )
 
 
-def _log_files(store: Store, counts: DataFrame) -> int:
-    store.load_log.append(counts.withColumn("load_no", F.lit(store.load_log.next_number())))
-    inserted, skipped = last_load(store).agg(total("inserted"), F.count_if(F.col("status") == "skipped")).first()
+def _log_files(store: Store, counts: DataFrame, load_no: str) -> int:
+    entries = store.load_log.read_version(store.load_log.append(counts.withColumn("load_no", F.lit(load_no)), load_no))
+    inserted, skipped = entries.agg(total("inserted"), F.count_if(F.col("status") == "skipped")).first()
     log.info("Inserted %d cases and skipped %d files; %s names each file.", inserted, skipped, store.load_log.path)
     return inserted
 
 
 def last_load(store: Store) -> DataFrame:
-    """The latest load's entries in the log, one per file. A file without any ``case_id`` is ``skipped``."""
-    entries = store.load_log.read()
-    latest = max((version.number for version in store.load_log.versions() if version.mode == "append"), default=0)
-    return entries.where(F.col("load_no") == latest).drop("load_no")
+    """How the latest load left each file of the tidy layer. A file without any ``case_id`` is ``skipped``.
+
+    A file that the load had no need to open keeps its earlier counts, with nothing ``inserted``.
+    """
+    latest = last_per_key(store.load_log.read(), "file_name", ["load_no"]).where(F.col("status") != manifests.DELETED)
+    inserted = F.when(F.col("load_no") == int(store.load_log.last_tag() or 0), F.col("inserted")).otherwise(0)
+    return latest.withColumn("inserted", inserted).drop("load_no")
 
 
 def append_cases(
-    store: Store, dockets: DataFrame, rejected: DataFrame, order: Sequence[str] = LOAD_ORDER
-) -> DataFrame:
-    """Quarantine ``rejected``, append the first valid docket of each new case, and return the added cases."""
-    version, _ = run_together(
+    store: Store,
+    dockets: DataFrame,
+    rejected: DataFrame,
+    order: Sequence[str] = LOAD_ORDER,
+    tag: str | None = None,
+    keys: KeySet | None = None,
+) -> None:
+    """Quarantine ``rejected``, and append the first valid docket of each case that the store does not know."""
+    run_together(
         store.spark,
-        lambda: store.cases.append(new_cases(dockets, store.cases.read(), order)),
+        lambda: store.cases.append(new_cases(dockets, store.known_ids(keys or KeySet(dockets)), order), tag),
         lambda: store.quarantine("cases").add(rejected),
     )
-    return store.cases.read_version(version)
 
 
 def load_delivery(rows: DataFrame, store: Store, name: str) -> DataFrame:
     """Append delivered ``filings``, ``parties`` or ``outcomes`` so that the table's keys hold; return the table.
 
     Rows that disagree with each other or with the stored row under one key are quarantined, as are rows of a
-    case that the store lacks.
+    case that the store lacks. Rows of an id that was merged away go to the case that was kept.
     """
     if name not in DELIVERY_KEYS:
         raise ValueError(f"Unknown table {name!r}; choose one of {', '.join(DELIVERY_KEYS)}.")
     table, key = getattr(store, name), DELIVERY_KEYS[name]
     table.create()
-    delivery = check_delivery(conform(rows, table.layout.schema), key, table.read(), store.cases.read())
+    rows = follow_merges(conform(rows, table.layout.schema), store, name)
+    delivery = check_delivery(rows, key, table.near(KeySet(rows, key), key), store.cases.near(KeySet(rows)))
     run_together(
         store.spark,
         lambda: table.append(delivery.accepted),

@@ -15,15 +15,20 @@ STAGES = ("transform", "ingest")
 
 
 def load_raw(
-    raw_dir: str, tidy_dir: str, store: Store, stages: Collection[str] = STAGES, strict: bool = False
+    raw_dir: str,
+    tidy_dir: str,
+    store: Store,
+    stages: Collection[str] = STAGES,
+    strict: bool = False,
+    full: bool = False,
 ) -> DataFrame:
-    """Run transform, ingest or both, and return the stored cases."""
+    """Run transform, ingest or both on the files that have changed, or on all if ``full``; return the stored cases."""
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}.")
     if "transform" in stages:
-        transform(store.spark, raw_dir, tidy_dir, strict)
+        transform(store.spark, raw_dir, tidy_dir, strict, full)
     if "ingest" in stages:
-        ingest(tidy_dir, store, strict)
+        ingest(tidy_dir, store, strict, full)
     return store.cases.read()
 
 

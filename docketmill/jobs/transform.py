@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.frames import empty, sums_per_key
+from docketmill.frames import sums_per_key
 from docketmill.operators.normalize import MALFORMED, is_blank, parse_lines, tidy_dockets
 from docketmill.runtime import run_together, staged
+from docketmill.sources import manifests
 from docketmill.sources.quarantine import Quarantine, raise_if_refused
-from docketmill.sources.raw import empty_raw_files, read_raw
-from docketmill.sources.tidy import tidy_table
-from docketmill.sources.versioned import Layout, Table
-
-_FILE_LOG = Layout({"file_name": "string", "records": "bigint", "malformed": "bigint", "tidy_rows": "bigint"})
+from docketmill.sources.raw import list_raw, read_raw
+from docketmill.sources.tidy import tidy_table, transformed_files, write_file_log
+from docketmill.sources.versioned import Version
 
 
 def malformed_lines(spark: SparkSession, tidy_dir: str) -> Quarantine:
@@ -21,38 +20,48 @@ def malformed_lines(spark: SparkSession, tidy_dir: str) -> Quarantine:
     return Quarantine(spark, f"{tidy_dir}/quarantine")
 
 
-def _file_log(spark: SparkSession, tidy_dir: str) -> Table:
-    """One version per run, tagged with the version of the tidy table that it describes."""
-    return Table(spark, f"{tidy_dir}/file_log", _FILE_LOG)
-
-
-def transformed_files(spark: SparkSession, tidy_dir: str) -> DataFrame:
-    """``(file_name, records, malformed, tidy_rows)`` for each raw file behind the tidy table, even an empty one."""
-    log, live = _file_log(spark, tidy_dir), {str(version.number) for version in tidy_table(spark, tidy_dir).live()}
-    return log.read() if any(version.tag in live for version in log.live()) else empty(spark, _FILE_LOG.schema)
-
-
-def transform(spark: SparkSession, raw_dir: str, tidy_dir: str, strict: bool = False) -> DataFrame:
-    """Replace the tidy table by the normalised dockets of all raw files, log each file's counts, and return the table.
+def transform(spark: SparkSession, raw_dir: str, tidy_dir: str, strict: bool = False, full: bool = False) -> DataFrame:
+    """Bring the tidy table in line with the raw folder, and return the table.
 
-    Each line is parsed once. One that is not a JSON object is quarantined with its file's name, or stops a
-    ``strict`` run before anything is written.
+    Only the files that are new or were written anew since the last run are opened, or all in a ``full`` run. Their
+    rows take the place of their earlier ones, and the rows of deleted files go. A line that is not a JSON object is
+    quarantined with its file's name, or stops a ``strict`` run before anything is written.
     """
     table = tidy_table(spark, tidy_dir)
-    with staged(parse_lines(read_raw(spark, raw_dir))) as parsed:
+    files = manifests.compare(list_raw(spark, raw_dir), transformed_files(spark, tidy_dir))
+    if full or not table.versions():
+        _store(read_raw(spark, raw_dir), files.fillna({"change": manifests.REWRITTEN}), tidy_dir, strict, is_all=True)
+        return table.read()
+    with staged(files) as files:
+        changed = files.dropna(subset="change")
+        if names := manifests.FileNames(changed):
+            lines = read_raw(spark, raw_dir, wanted=lambda _: names.include())
+            _store(lines, changed, tidy_dir, strict, is_all=len(names) == files.count())
+    return table.read()
+
+
+def _store(lines: DataFrame, changed: DataFrame, tidy_dir: str, strict: bool, is_all: bool) -> None:
+    """Write the rows and the log of the ``changed`` files as one version. Each line is parsed once."""
+    spark, table = lines.sparkSession, tidy_table(lines.sparkSession, tidy_dir)
+    with staged(parse_lines(lines)) as parsed:
         is_record = F.col(MALFORMED).isNull() | ~is_blank(F.col(MALFORMED))
         malformed = parsed.where(is_record).select("file_name", MALFORMED, F.lit(MALFORMED).alias("reason")).dropna()
         if strict:
             raise_if_refused(malformed)
-        version, _ = run_together(
-            spark, lambda: table.replace(tidy_dockets(parsed)), lambda: malformed_lines(spark, tidy_dir).add(malformed)
-        )
-        tidy = table.read_version(version)
-        counts = sums_per_key(
-            "file_name",
-            (parsed, {"records": is_record, "malformed": is_record & F.col(MALFORMED).isNotNull()}),
-            (tidy, {"tidy_rows": F.lit(1)}),
-            (empty_raw_files(spark, raw_dir), {}),
-        )
-        _file_log(spark, tidy_dir).replace(counts, tag=str(version.number))
-    return tidy
+
+        # No later run opens these files again, so the quarantine must have their faults before the version counts.
+        def account_for(version: Version) -> None:
+            counts = sums_per_key(
+                "file_name",
+                (parsed, {"records": is_record, "malformed": is_record & F.col(MALFORMED).isNotNull()}),
+                (table.read_version(version), {"tidy_rows": F.lit(1)}),
+            )
+            entries = changed.join(counts, "file_name", "left").fillna(0, counts.drop("file_name").columns)
+            run_together(
+                spark, lambda: write_file_log(entries, version), lambda: malformed_lines(spark, tidy_dir).add(malformed)
+            )
+
+        if is_all:
+            table.replace(tidy_dockets(parsed), before_commit=account_for)
+        else:
+            table.amend(remove=changed, add=tidy_dockets(parsed), before_commit=account_for)

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.integrity import plan_deletion
 from docketmill.operators.judges import judge_win_rates
+from docketmill.operators.keyed import not_in
 from docketmill.operators.merging import DETAILS, changed_cases, filled_cases, merge_win_labels, newest_versions
 from docketmill.operators.normalize import offered_details, with_reason
 from docketmill.operators.slicing import CaseSlice
-from docketmill.runtime import materialize, run_together
+from docketmill.runtime import materialize, release, run_together
 from docketmill.schemas import LANDING_ORDER
+from docketmill.sources.keyed_tables import KeySet
 from docketmill.sources.raw import read_raw
-from docketmill.sources.store import CORE_TABLES, Store
+from docketmill.sources.store import Store
 from docketmill.sources.tidy import conform_tidy
-from docketmill.sources.versioned import Table
+from docketmill.sources.versioned import Table, VersionedFolder
 
 
 def _store_changes(store: Store, changed: DataFrame) -> None:
@@ -25,34 +27,81 @@ def _store_changes(store: Store, changed: DataFrame) -> None:
         store.cases.amend(remove=changed, add=changed)
 
 
+def _state(store: Store) -> str:
+    """A tag for the cases and outcomes as they are now."""
+    return f"{store.cases.last_number()}-{store.outcomes.last_number()}"
+
+
+def _changed_since(store: Store, state: str | None) -> tuple[DataFrame, DataFrame] | None:
+    """The ids written to the cases, and to the outcomes, since they were in ``state``. None stands for all."""
+    numbers = zip((store.cases, store.outcomes), state.split("-") if state else ())
+    changed = tuple(table.keys_changed_since(int(number)) for table, number in numbers)
+    return changed if changed and all(ids is not None for ids in changed) else None
+
+
+def _sync(store: Store, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    labels = materialize(merge_win_labels(cases, outcomes).where("changed").select("case_id", "win_bool"))
+    if not labels.isEmpty():
+        store.cases.amend(remove=labels, add=cases.drop("win_bool").join(labels, "case_id"))
+    return labels
+
+
 def sync_win_labels(store: Store) -> DataFrame:
     """Copy each outcome's label onto its case; return ``(case_id, old_win_bool, win_bool, changed)``.
 
     The stale labels are found from two narrow columns, and the wide rows are joined to those few only.
     """
     cases = store.cases.read()
-    labels = materialize(merge_win_labels(cases, store.outcomes.read()).where("changed").select("case_id", "win_bool"))
-    if not labels.isEmpty():
-        store.cases.amend(remove=labels, add=cases.drop("win_bool").join(labels, "case_id"))
+    labels = _sync(store, cases, store.outcomes.read())
     return merge_win_labels(cases, labels).select("case_id", "old_win_bool", "win_bool", "changed")
 
 
+def sync_changed_labels(store: Store) -> None:
+    """``sync_win_labels`` for just the cases and outcomes that were written since the last call."""
+    marks = VersionedFolder(store.spark, f"{store.path}/label_syncs")
+    if marks.last_tag() == _state(store) or all(version.mode == "empty" for version in store.outcomes.live()):
+        return
+    if changed := _changed_since(store, marks.last_tag()):
+        keys = KeySet(DataFrame.union(*changed))
+        release(_sync(store, store.cases.matching(keys), store.outcomes.matching(keys)))
+    else:
+        release(_sync(store, store.cases.read(), store.outcomes.read()))
+    marks.mark(_state(store))
+
+
 def refresh_win_rates(store: Store) -> DataFrame:
     """Replace the stored yearly win rates per judge, and return them as read back.
 
     The old rows stay readable until the new ones are complete.
     """
     store.judge_win_rates.create()
-    store.judge_win_rates.replace(judge_win_rates(store.cases.read(), store.outcomes.read()))
+    store.judge_win_rates.replace(judge_win_rates(store.cases.read(), store.outcomes.read()), tag=_state(store))
     return store.judge_win_rates.read()
 
 
+def refresh_stale_win_rates(store: Store) -> None:
+    """``refresh_win_rates``, unless no outcome and no case that has one was written since they were last right."""
+    rates = store.judge_win_rates
+    if rates.last_tag() == _state(store):
+        return
+    changed = _changed_since(store, rates.last_tag())
+    if changed and changed[1].isEmpty() and store.outcomes.matching(KeySet(changed[0])).isEmpty():
+        rates.replace(rates.read(), tag=_state(store))
+    else:
+        refresh_win_rates(store)
+
+
 def upsert_cases(dockets: DataFrame, store: Store) -> DataFrame:
-    """Merge the valid docket of each case that landed last into the store; return all cases with the ``action``."""
+    """Merge the valid docket of each case that landed last into the store; return all cases with the ``action``.
+
+    A docket of an id that was merged away changes nothing.
+    """
     dockets = conform_tidy(dockets)
+    keys = KeySet(dockets)
+    versions = not_in(newest_versions(dockets, LANDING_ORDER), store.merged_ids.near(keys), "case_id")
     changes, _ = run_together(
         store.spark,
-        lambda: materialize(changed_cases(store.cases.read(), newest_versions(dockets, LANDING_ORDER))),
+        lambda: materialize(changed_cases(store.cases.near(keys), versions)),
         lambda: store.quarantine("cases").add(with_reason(dockets)),
     )
     _store_changes(store, changes)
@@ -99,11 +148,3 @@ def delete_cases(store: Store, chosen: CaseSlice) -> DataFrame:
     )
     remove(store.cases, deleted)
     return plan
-
-
-def compact(store: Store) -> list[str]:
-    """Rewrite each core table, quarantine and the load log as one version; return the folders no longer needed."""
-    for table in (*store.core_tables(), *map(store.quarantine, CORE_TABLES), store.load_log):
-        if table.versions():
-            table.compact()
-    return store.superseded()

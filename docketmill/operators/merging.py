@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.operators.keyed import first_per_key, last_per_key, not_in
-from docketmill.operators.normalize import valid_dockets, with_reason
+from docketmill.operators.normalize import claims_id, valid_dockets, with_reason
 from docketmill.operators.skew import join_lookup
+from docketmill.runtime import fits_broadcast
 from docketmill.schemas import DOCKET, LOAD_ORDER
 
 DETAILS = ("cause", "case_name", "judge_id")
@@ -17,13 +18,17 @@ DETAILS = ("cause", "case_name", "judge_id")
 
 def new_cases(dockets: DataFrame, stored: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The first valid docket of each case that is not stored yet, with its file as ``source_file``."""
-    first = first_per_key(valid_dockets(dockets), "case_id", order)
-    return not_in(first, stored, "case_id").withColumnRenamed("file_name", "source_file")
+    valid, stored = valid_dockets(dockets), stored.select("case_id")
+    if fits_broadcast(stored):
+        new = first_per_key(valid.join(F.broadcast(stored), "case_id", "left_anti"), "case_id", order)
+    else:
+        new = not_in(first_per_key(valid, "case_id", order), stored, "case_id")
+    return new.withColumnRenamed("file_name", "source_file")
 
 
 def rejected_dockets(dockets: DataFrame) -> DataFrame:
     """The invalid dockets with their ``reason``. A file without any ``case_id`` is skipped instead."""
-    with_ids = dockets.where(F.col("case_id").isNotNull()).select("file_name").distinct()
+    with_ids = dockets.where(claims_id(dockets)).select("file_name").distinct()
     return join_lookup(with_reason(dockets).where(F.col("reason").isNotNull()), with_ids, "file_name", "left_semi")
 
 
@@ -88,7 +93,7 @@ def changed_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
     """The cases as ``versions`` would leave them, for those it changes; ``action`` is inserted or updated.
 
     A version replaces all that a docket tells about its case, nulls included, so a case can reopen. Other
-    stored columns are kept, and a new case records the file that it came from.
+    stored columns are kept, and a new case records the file that it came from. A stream no longer changes the case.
     """
     fields = [name for name in DOCKET if name != "case_id"]
     stored = cases.withColumn("stored", F.struct(*fields)).drop(*fields)
@@ -104,7 +109,7 @@ def changed_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
                 "action": F.when(is_new, "inserted").otherwise("updated"),
             }
         )
-        .drop("stored", "file_name", "new_pull_id")
+        .drop("stored", "file_name", "new_pull_id", "arrival")
     )
 
 

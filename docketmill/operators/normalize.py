@@ -19,6 +19,7 @@ from docketmill.functions.text import court_slug, subject_code, subject_or_unkno
 from docketmill.schemas import LANDING, ORIGIN, POSITION, TIDY_DOCKET
 
 MALFORMED = "malformed_line"
+INEXACT_ID = "inexact_case_id"
 
 _LOADED_FIELDS = """
     id: variant, absolute_url: string, court: string, docket_number: string,
@@ -79,11 +80,20 @@ def _is_bad_date(name: str) -> Column:
     return F.col(name).isNotNull() & iso_day(F.col(name)).isNull()
 
 
+def _is_filled(rows: DataFrame, name: str) -> Column:
+    return F.col(name).isNotNull() if name in rows.columns else F.lit(False)
+
+
+def claims_id(dockets: DataFrame) -> Column:
+    """Whether a docket came with an id, even with one that is no integer."""
+    return F.col("case_id").isNotNull() | _is_filled(dockets, INEXACT_ID)
+
+
 def with_reason(dockets: DataFrame) -> DataFrame:
     """Add ``reason``: the first rule of the store that a docket breaks, or null if it can be loaded."""
-    malformed = F.col(MALFORMED).isNotNull() if MALFORMED in dockets.columns else F.lit(False)
     reason = (
-        F.when(malformed, MALFORMED)
+        F.when(_is_filled(dockets, MALFORMED), MALFORMED)
+        .when(_is_filled(dockets, INEXACT_ID), INEXACT_ID)
         .when(F.col("case_id").isNull(), "null_case_id")
         .when(F.col("url").isNull(), "null_url")
         .when(F.col("court_slug").isNull(), "null_court_slug")
@@ -97,7 +107,7 @@ def valid_dockets(dockets: DataFrame) -> DataFrame:
     """The dockets that can be loaded, with typed dates."""
     checked = dockets if "reason" in dockets.columns else with_reason(dockets)
     dates = {name: F.col(name).try_cast("date") for name in ("filing_date", "closing_date")}
-    return checked.where(F.col("reason").isNull()).withColumns(dates).drop("reason", MALFORMED)
+    return checked.where(F.col("reason").isNull()).withColumns(dates).drop("reason", MALFORMED, INEXACT_ID)
 
 
 def offered_details(lines: DataFrame) -> DataFrame:

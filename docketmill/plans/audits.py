@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketmill.operators import history, integrity, merging, normalize, quality
+from docketmill.jobs.exports import export_all_fields
+from docketmill.operators import discovery, history, integrity, merging, normalize, quality
 from docketmill.plans.shared_sql import BOUNDARIES, IS_VALID, RAW_DOCKETS, iso_day, json_integer, valid
+from docketmill.runtime import scratch_folder
 from docketmill.sources.dataset import read_table, read_tables
 from docketmill.sources.geojson import district_names
 from docketmill.sources.tidy import conform_tidy
@@ -31,6 +33,12 @@ FROM {RAW_DOCKETS} WHERE doc IS NOT NULL
 """
 
 
+def flatten_discovered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every field of the raw dockets, known or not, as a typed column; return the table's non-null cells."""
+    lines = read_table(spark, data_dir, "docket_lines").select("line_id", "line")
+    return discovery.cells(export_all_fields(lines, scratch_folder(spark, "fields")))
+
+
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the raw files hold, and when each was seen, to catch schema changes."""
     return history.field_profile(read_table(spark, data_dir, "docket_lines"))

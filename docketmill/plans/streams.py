@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketmill.jobs.ingest import DELIVERY_KEYS
 from docketmill.plans.judges import JUDGE_WIN_RATES_SQL
 from docketmill.plans.loading import first_new_dockets_sql
 from docketmill.plans.shared_sql import DAYS, DOCKET_COLUMNS, RAW_DOCKETS, STAGED_DOCKETS, valid
 from docketmill.schemas import DOCKET
 from docketmill.sources.dataset import stream_table
 from docketmill.sources.store import scratch_store
-from docketmill.streaming import figures, ingest
+from docketmill.streaming import feeds, figures, ingest
 
 
 def stream_ingest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,29 @@ SELECT {DOCKET_COLUMNS} FROM cases UNION ALL BY NAME ({first_new_dockets_sql(RAW
 """
 
 
+def stream_store_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load cases, entries, parties and outcomes from four feeds; return each key as stored, waiting or in conflict."""
+    store = scratch_store(spark, data_dir, "cases")
+    feeds.follow_feeds(store, {name: stream_table(spark, data_dir, name) for name in feeds.FEEDS})
+    return feeds.feed_report(store)
+
+
+_DELIVERED_KEYS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {key} AS key_value, if(count(*) = 1, min(case_id), NULL) AS case_id,"
+    f" count(*) AS versions FROM (SELECT DISTINCT * FROM {name}) AS delivered GROUP BY delivered.{key}"
+    for name, key in DELIVERY_KEYS.items()
+)
+
+STREAM_STORE_FEEDS_SQL = f"""
+SELECT *, status = 'stored' AND case_id IS NOT NULL AND case_id NOT IN (SELECT case_id FROM cases) AS new_case
+FROM (SELECT *, CASE WHEN versions > 1 THEN 'conflict'
+                     WHEN case_id IS NULL OR case_id IN (SELECT case_id FROM cases) THEN 'stored'
+                     WHEN case_id IN (SELECT case_id FROM {valid(STAGED_DOCKETS)}) THEN 'stored'
+                     ELSE 'waiting' END AS status
+      FROM ({_DELIVERED_KEYS}))
+"""
+
+
 def stream_filing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly filing counts per court current as staged rows arrive, without recounting the store."""
     staged = stream_table(spark, data_dir, "tidy_dockets")

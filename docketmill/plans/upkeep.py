@@ -6,13 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketmill.jobs import duplicates, load, upkeep
+from docketmill.jobs import compaction, duplicates, ingest, load, lookup, upkeep
 from docketmill.operators.slicing import CaseSlice
-from docketmill.plans.loading import first_new_dockets_sql
+from docketmill.plans.loading import NEW_CASES_SQL, first_new_dockets_sql
 from docketmill.plans.shared_sql import DECIDED_CASES, DOCKET_COLUMNS, RAW_DOCKETS, STAGED_DOCKETS, json_integer, valid
 from docketmill.runtime import scratch_folder
 from docketmill.schemas import ARRIVAL_ORDER, CASES
-from docketmill.sources.archive import restore_raw_files
+from docketmill.sources.archive import restore_raw_files, restore_staged_files
 from docketmill.sources.dataset import read_table
 from docketmill.sources.store import CORE_TABLES, scratch_store
 
@@ -93,22 +93,24 @@ def merge_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.merge_report(store)
 
 
-MERGE_DUPLICATE_CASES_SQL = """
+_MERGED = """
 WITH members AS (
     SELECT case_id, if(number <> '', min(case_id) OVER (PARTITION BY court_slug, number), case_id) AS kept
     FROM (SELECT *, trim(lower(docket_number), ' ') AS number FROM cases)
 ),
 decided AS (
-    SELECT kept, case_id AS outcome_from, outcome FROM members JOIN outcomes USING (case_id)
+    SELECT kept, case_id AS outcome_from, outcome, win_bool FROM members JOIN outcomes USING (case_id)
     QUALIFY row_number() OVER (PARTITION BY kept ORDER BY outcome_date DESC NULLS LAST, case_id) = 1
-),
+)"""
+
+MERGE_DUPLICATE_CASES_SQL = f"""{_MERGED},
 lawsuits AS (
     SELECT kept, list(case_id ORDER BY case_id)[2:] AS merged_ids,
            sum((SELECT count(*) FROM filings WHERE case_id = members.case_id))::BIGINT AS entry_rows,
            sum((SELECT count(*) FROM parties WHERE case_id = members.case_id))::BIGINT AS party_rows
     FROM members GROUP BY kept
 )
-SELECT kept AS case_id, * EXCLUDE (kept) FROM lawsuits LEFT JOIN decided USING (kept)
+SELECT kept AS case_id, * EXCLUDE (kept, win_bool) FROM lawsuits LEFT JOIN decided USING (kept)
 """
 
 
@@ -124,3 +126,53 @@ SELECT case_id, status,
 FROM (SELECT case_id, CASE WHEN case_id IN (SELECT case_id FROM outcomes) THEN 'blocked' ELSE 'deleted' END AS status
       FROM cases WHERE filing_date < DATE '2014-01-01') AS requested
 """
+
+
+def maintain_store(spark: SparkSession, data_dir: str, expired: CaseSlice = PAST_RETENTION) -> DataFrame:
+    """Merge duplicates, load the staged files, delete old cases and compact; return what each case then holds."""
+    store = scratch_store(spark, data_dir, *CORE_TABLES)
+    duplicates.merge_duplicates(store)
+    ingest.ingest(restore_staged_files(spark, data_dir), store)
+    upkeep.delete_cases(store, expired)
+    compaction.compact(store)
+    return duplicates.case_holdings(store).select(*CASES, "entry_rows", "party_rows", "outcome")
+
+
+MAINTAIN_STORE_SQL = f"""{_MERGED},
+loaded AS (
+    SELECT cases.* REPLACE (if(kept IS NULL, cases.win_bool, decided.win_bool) AS win_bool), outcome, outcome_from
+    FROM cases LEFT JOIN decided ON kept = case_id WHERE case_id IN (SELECT kept FROM members)
+    UNION ALL BY NAME
+    SELECT added.* EXCLUDE (source_file), outcome, outcomes.case_id AS outcome_from
+    FROM ({NEW_CASES_SQL}) AS added LEFT JOIN outcomes ON outcomes.case_id = added.case_id
+),
+held AS (
+    SELECT coalesce(kept, case_id) AS case_id, count(filing_id) AS entries, count(party_id) AS people
+    FROM (FROM filings UNION ALL BY NAME FROM parties) LEFT JOIN members USING (case_id) GROUP BY 1
+)
+SELECT {", ".join(CASES)}, coalesce(entries, 0) AS entry_rows, coalesce(people, 0) AS party_rows, outcome
+FROM loaded LEFT JOIN held USING (case_id)
+WHERE outcome_from IS NOT NULL OR filing_date IS NULL OR filing_date >= DATE '2014-01-01'
+"""
+
+
+def lookup_case_records(spark: SparkSession, data_dir: str, further_id: int = 1000001) -> DataFrame:
+    """Lay the tables out as a store, and look up the records of ``further_id`` and of every staged docket's case."""
+    store = scratch_store(spark, data_dir, *CORE_TABLES)
+    compaction.compact(store)
+    staged = read_table(spark, data_dir, "tidy_dockets").select("case_id")
+    return lookup.case_records(store, staged.union(spark.range(further_id, further_id + 1, 1, 1)))
+
+
+LOOKUP_CASE_RECORDS_SQL = """
+SELECT case_id, coalesce(kind, 'missing') AS kind, record_id, record_date, label, detail
+FROM (SELECT case_id FROM tidy_dockets WHERE case_id IS NOT NULL UNION SELECT 1000001)
+LEFT JOIN (
+    FROM (SELECT case_id, 'case', case_id, filing_date, court_slug, case_name FROM cases
+          UNION ALL SELECT case_id, 'entry', filing_id, entry_date, category, description FROM filings
+          UNION ALL SELECT case_id, 'party', party_id, NULL, role, name FROM parties
+          UNION ALL SELECT case_id, 'outcome', case_id, outcome_date, outcome, disposition FROM outcomes
+         ) AS records (case_id, kind, record_id, record_date, label, detail)
+    SEMI JOIN cases USING (case_id)
+) USING (case_id)
+"""

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketmill import filesystem
 
+PYTHON_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
+
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
@@ -28,6 +30,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        PYTHON_PUSHDOWN: "true",
     }
     builder = SparkSession.builder.appName("docketmill").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

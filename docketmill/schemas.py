@@ -38,6 +38,9 @@ LOAD_ORDER = tuple(ORIGIN)
 LANDING_ORDER = ("landed_at", *POSITION, "file_name", "pull_id")
 ARRIVAL_ORDER = ("landed_at", "line_id")
 
+# Where in a stream a record came. Whatever a kind of stream does not tell is null.
+ARRIVAL: Schema = LANDING | {"file_name": "string", "pull_id": "bigint", "part_no": "int", "place": "bigint"}
+
 CASES: Schema = DOCKET | {
     "cause": "string",
     "case_name": "string",
@@ -92,6 +95,9 @@ DOCKET_PAGES: Schema = {
     "body": "string",
 }
 
+# A live pull also notes the wait that it announced after each attempt that it took for failed, such as a 429.
+RECORDED_PAGES: Schema = DOCKET_PAGES | {"wait_seconds": "double"}
+
 # The tables of a dataset folder.
 DATASET: dict[str, Schema] = {
     "cases": CASES,

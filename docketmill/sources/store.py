@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill import filesystem, schemas
 from docketmill.runtime import scratch_folder
 from docketmill.sources.dataset import table_path
+from docketmill.sources.keyed_tables import BucketedTable, KeyedTable, KeySet
 from docketmill.sources.quarantine import Quarantine
 from docketmill.sources.versioned import Layout, Table, VersionedFolder
 
 CORE_TABLES = ("cases", "filings", "parties", "outcomes")
 
+# How a case came: by which file, pull, weekly run or load, and where in a stream.
+_LINEAGE = {"source_file": "string", "pull_id": "bigint", "run_date": "date", "load_no": "int"}
+
 # Date filters skip whole year folders, and court filters skip row groups inside them.
 CASE_LAYOUT = Layout(
-    schemas.CASES | {"source_file": "string", "pull_id": "bigint", "run_date": "date", "filed_year": "int"},
+    schemas.CASES | _LINEAGE | {"arrival": f"struct<{schemas.ddl(schemas.ARRIVAL)}>", "filed_year": "int"},
     partition_by="filed_year",
     partition_value=lambda: F.year("filing_date"),
     sort_by=["filed_year", "court_slug", "filing_date", "case_id"],
@@ -25,27 +29,30 @@ CASE_LAYOUT = Layout(
 _LOAD_LOG = {"load_no": "int", "file_name": "string", "status": "string"} | dict.fromkeys(
     ("records", "malformed", "tidy_rows", "rejected", "inserted"), "bigint"
 )
+_LOADED_FILES = {"file_name": "string", "signature": "bigint", "is_file": "boolean"}
 _MERGED_IDS = {"case_id": "bigint", "kept_case_id": "bigint", "gave_outcome": "boolean"}
 
 
-def _by_case(schema: schemas.Schema, *then: str) -> Layout:
-    return Layout(schema, sort_by=["case_id", *then], amended_by="case_id")
+def _slice_dimensions() -> list[Column]:
+    """What reports filter on, within the folder of one year."""
+    return [F.col("nature_of_suit_numeric"), F.col("court_slug"), F.dayofyear("filing_date")]
 
 
 class Store:
-    """The tables under one folder. A stored case also records the file, the pull and any weekly run that it came by."""
+    """The tables under one folder. A stored case also records how it came."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.cases = self.table("cases", CASE_LAYOUT)
-        self.filings = self.table("filings", _by_case(schemas.FILINGS, "filing_id"))
-        self.parties = self.table("parties", _by_case(schemas.PARTIES, "party_id"))
-        self.outcomes = self.table("outcomes", _by_case(schemas.OUTCOMES))
+        self.cases = KeyedTable(spark, f"{self.path}/cases", CASE_LAYOUT, clustered_by=_slice_dimensions)
+        self.filings = BucketedTable(spark, f"{self.path}/filings", schemas.FILINGS, "filing_id")
+        self.parties = BucketedTable(spark, f"{self.path}/parties", schemas.PARTIES, "party_id")
+        self.outcomes = BucketedTable(spark, f"{self.path}/outcomes", schemas.OUTCOMES, "case_id")
         self.courts = self.table("courts", Layout(schemas.COURTS))
         self.judge_win_rates = self.table("judge_win_rates", Layout(schemas.JUDGE_WIN_RATES))
         self.load_log = self.table("load_log", Layout(_LOAD_LOG))
-        self.merged_ids = self.table("merged_ids", Layout(_MERGED_IDS))
+        self.loaded_files = self.table("loaded_files", Layout(_LOADED_FILES))
+        self.merged_ids = self.keyed_table("merged_ids", Layout(_MERGED_IDS, sort_by=["case_id"]), "case_id")
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> Store:
@@ -58,6 +65,13 @@ class Store:
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.path}/{name}", layout)
 
+    def keyed_table(self, name: str, layout: Layout, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", layout, keys)
+
+    def known_ids(self, keys: KeySet) -> DataFrame:
+        """Each ``case_id`` of ``keys`` that is stored or was merged into another case, and perhaps further such ids."""
+        return self.cases.near(keys).select("case_id").union(self.merged_ids.near(keys).select("case_id"))
+
     def quarantine(self, name: str) -> Quarantine:
         """The rows refused on their way into the table ``name``."""
         return Quarantine(self.spark, f"{self.path}/quarantine/{name}")

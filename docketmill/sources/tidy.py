@@ -7,32 +7,28 @@ Others take the name of the file they are in and their place in it. Every row kn
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from posixpath import basename, dirname
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from docketmill import filesystem
-from docketmill.frames import conform, literal_map
-from docketmill.runtime import cores, materialize, ship_with_tasks
+from docketmill.frames import conform, empty, literal_map, literal_rows
+from docketmill.operators.keyed import last_per_key
+from docketmill.operators.normalize import INEXACT_ID
 from docketmill.schemas import LANDING, ORIGIN, TIDY_DOCKET, ddl
+from docketmill.sources import manifests, staged_files
 from docketmill.sources.lines import part_number
-from docketmill.sources.versioned import Layout, Table
+from docketmill.sources.manifests import FileNames
+from docketmill.sources.staged_files import STAGED_FILES
+from docketmill.sources.versioned import Layout, Table, Version
 
-STAGED_FILES = "dockets_*.parquet"
-
-_LAYOUT = Layout(ORIGIN | LANDING | TIDY_DOCKET)
+_LAYOUT = Layout(ORIGIN | LANDING | TIDY_DOCKET, amended_by="file_name")
 _STAGED_COLUMNS = _LAYOUT.schema | {"nos_code": "int"}
-
-ship_with_tasks(__name__)
+_FILE_LOG = {"run_no": "int", "file_name": "string", "change": "string"} | dict.fromkeys(
+    ("signature", "records", "malformed", "tidy_rows"), "bigint"
+)
 
 
 def tidy_table(spark: SparkSession, tidy_dir: str) -> Table:
@@ -40,25 +36,59 @@ def tidy_table(spark: SparkSession, tidy_dir: str) -> Table:
     return Table(spark, tidy_dir, _LAYOUT)
 
 
-def read_tidy(spark: SparkSession, tidy_dir: str) -> DataFrame:
-    """All tidy dockets of a folder, with their origin."""
-    batches, folders = [tidy_table(spark, tidy_dir).read()], _complete_folders(spark, tidy_dir)
-    if folders:
-        batches.append(_read_folders(spark, folders))
-    if filesystem.count_matches(spark, f"{tidy_dir}/{STAGED_FILES}") > len(folders):
-        batches.append(_read_single_files(spark, tidy_dir))
-    return reduce(DataFrame.unionByName, batches)
+def _versions(spark: SparkSession, tidy_dir: str, only: FileNames | None) -> list[Version]:
+    return [version for version in tidy_table(spark, tidy_dir).live() if only is None or basename(version.path) in only]
+
+
+def write_file_log(files: DataFrame, version: Version) -> None:
+    """Put what a run did with each raw file inside the version that it writes, so that both count or neither."""
+    conform(files.withColumn("run_no", F.lit(version.number)), _FILE_LOG).write.parquet(f"{version.path}/_files")
+
+
+def file_log(spark: SparkSession, tidy_dir: str, versions: list[Version] | None = None) -> DataFrame:
+    """``(run_no, file_name, change, signature, records, malformed, tidy_rows)`` for each file that a run worked on."""
+    versions = tidy_table(spark, tidy_dir).versions() if versions is None else versions
+    logs = [f"{version.path}/_files/part-*" for version in versions if filesystem.exists(spark, f"{version.path}/_files")]
+    return spark.read.schema(ddl(_FILE_LOG)).parquet(*logs) if logs else empty(spark, _FILE_LOG)
+
 
+def transformed_files(spark: SparkSession, tidy_dir: str, only: FileNames | None = None) -> DataFrame:
+    """The latest entry of ``file_log`` for each raw file that is behind the tidy table now, even an empty one."""
+    entries = file_log(spark, tidy_dir, versions := _versions(spark, tidy_dir, only))
+    latest = last_per_key(entries, "file_name", ["run_no"]) if len(versions) > 1 else entries
+    return latest.where(F.col("change") != manifests.DELETED)
 
-def single_file_names(spark: SparkSession, tidy_dir: str) -> DataFrame:
-    """The ``file_name`` of each staged file that is not a folder, whether or not it holds anything."""
-    names = _single_files(spark, tidy_dir).select(filesystem.source_name().alias("file_name"))
-    return names.union(filesystem.empty_file_names(spark, f"{tidy_dir}/{STAGED_FILES}"))
+
+def list_tidy(spark: SparkSession, tidy_dir: str) -> DataFrame:
+    """``(file_name, signature, is_file)`` for each raw or staged file, and for each folder that holds their rows."""
+    table = tidy_table(spark, tidy_dir)
+    times, live = table.commit_times(), table.live()
+    folders = {version.path: times.get(version) for version in live} | _complete_folders(spark, tidy_dir)
+    listed = literal_rows(spark, folders.items(), {"path": "string", "time": "bigint"})
+    files = transformed_files(spark, tidy_dir).select("file_name", "signature")
+    if _has_single_files(spark, tidy_dir):
+        files = files.union(staged_files.list_files(spark, tidy_dir).select("own_name", manifests.file_signature()))
+        files = files.union(filesystem.empty_file_names(spark, f"{tidy_dir}/{STAGED_FILES}").select("*", F.lit(0)))
+        files = manifests.per_name(files)
+    holders = listed.select(F.substring_index("path", "/", -1), F.xxhash64("path", "time"), F.lit(False))
+    return files.withColumn("is_file", F.lit(True)).union(holders)
+
+
+def read_tidy(spark: SparkSession, tidy_dir: str, only: FileNames | None = None) -> DataFrame:
+    """The tidy dockets of a folder with their origin: all, or ``only`` those of some names in ``list_tidy``."""
+    batches = [tidy_table(spark, tidy_dir).read(_versions(spark, tidy_dir, only))]
+    folders = _complete_folders(spark, tidy_dir)
+    if folders := {path: time for path, time in folders.items() if only is None or basename(path) in only}:
+        batches.append(_read_folders(spark, folders))
+    if _has_single_files(spark, tidy_dir):
+        for scan in staged_files.scan_files(spark, tidy_dir, _STAGED_COLUMNS, only):
+            batches.append(_with_origin(scan, F.col("own_time"), file_name=F.col("own_name"), row_id=F.col("own_row")))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), batches)
 
 
 def conform_tidy(staged: DataFrame) -> DataFrame:
     """Bring staged rows to the tidy schema. Older files call the code column ``nos_code``."""
-    padded = conform(staged, _STAGED_COLUMNS)
+    padded = conform(staged, _STAGED_COLUMNS | ({INEXACT_ID: "string"} if INEXACT_ID in staged.columns else {}))
     code = F.coalesce("nature_of_suit_numeric", "nos_code")
     return padded.withColumn("nature_of_suit_numeric", code).drop("nos_code")
 
@@ -74,57 +104,14 @@ def _complete_folders(spark: SparkSession, tidy_dir: str) -> dict[str, int]:
     return {dirname(marker): time for marker, time in markers.items()}
 
 
+def _has_single_files(spark: SparkSession, tidy_dir: str) -> bool:
+    staged = f"{tidy_dir}/{STAGED_FILES}"
+    return filesystem.count_matches(spark, staged) > filesystem.count_matches(spark, f"{staged}/_SUCCESS")
+
+
 def _read_folders(spark: SparkSession, folders: dict[str, int]) -> DataFrame:
     """A folder has the declared types, and has landed once its marker has."""
     name = F.regexp_extract(filesystem.source_path(), r"/(dockets_[^/]*\.parquet)/[^/]+\z", 1)
     landed_at = F.timestamp_millis(literal_map({basename(path): time for path, time in folders.items()})[name])
     scan = spark.read.schema(ddl(_STAGED_COLUMNS)).parquet(*folders)
     return _with_origin(scan, landed_at, file_name=name, part_no=part_number(), row_id=F.col("_metadata.row_index"))
-
-
-def _single_files(spark: SparkSession, tidy_dir: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(tidy_dir, pathGlobFilter=STAGED_FILES, recursiveFileLookup=True)
-
-
-def _open(address: str) -> pq.ParquetFile:
-    system, path = FileSystem.from_uri(address)
-    return pq.ParquetFile(path, filesystem=system)
-
-
-def _row_group_starts(address: str) -> list[int]:
-    """The first row of each row group; none for a file without a ``case_id``."""
-    with _open(address) as file:
-        sizes = [file.metadata.row_group(number).num_rows for number in range(file.num_row_groups)]
-        return np.cumsum([0, *sizes])[:-1].tolist() if "case_id" in file.schema_arrow.names else []
-
-
-def _read_single_files(spark: SparkSession, tidy_dir: str) -> DataFrame:
-    """Read the single files in tasks, a row group at a time, each with its own types.
-
-    Dataframe libraries infer types file by file: a column of nulls has no type, ids turn into doubles once
-    one is missing, and an empty pull has no columns at all. Spark's reader takes only one schema for all files.
-    """
-    schema = StructType.fromDDL(f"{ddl(_STAGED_COLUMNS)}, source_name string, source_time bigint, source_row bigint")
-    fields = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for address, name, time, group, row in (piece.values() for batch in batches for piece in batch.to_pylist()):
-            with _open(address) as file:
-                for rows in file.iter_batches(row_groups=[group], columns=list(_STAGED_COLUMNS), use_threads=False):
-                    known = dict(zip(rows.column_names, rows.columns)) | {
-                        "source_name": pa.repeat(name, len(rows)),
-                        "source_time": pa.repeat(time, len(rows)),
-                        "source_row": pa.array(np.arange(row, row := row + len(rows))),
-                    }
-                    columns = [known.get(field.name, pa.nulls(len(rows))).cast(field.type, False) for field in fields]
-                    yield pa.record_batch(columns, fields)
-
-    address = filesystem.source_address()
-    starts = F.udf(_row_group_starts, "array<bigint>", useArrow=True)(address)
-    pieces = _single_files(spark, tidy_dir).select(
-        address, filesystem.source_name(), F.unix_millis("modificationTime"), F.posexplode(starts)
-    )
-    tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = pieces.toDF("address", "name", "time", "group", "row").repartition(tasks).mapInArrow(read, schema)
-    place = {"file_name": F.col("source_name"), "row_id": F.col("source_row")}
-    return materialize(_with_origin(rows, F.timestamp_millis("source_time"), **place))

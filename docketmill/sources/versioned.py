@@ -7,8 +7,8 @@ Here every write goes to a new numbered folder, which counts only once its marke
     cases/version=000002-append/    further rows
     cases/version=000003-amend/     further rows, and the keys whose earlier rows no longer count
 
-A stopped job therefore leaves the old table whole, a job can read the table it is replacing, and nothing is
-ever renamed or deleted. A change writes only what it changes; until the table is compacted, reads pay for that with
+A stopped job therefore leaves the old table whole, a job can read the table it is replacing, and no write
+renames or deletes anything. A change writes only what it changes; until the table is compacted, reads pay for that with
 an anti-join on the amended keys. Each table expects one writer at a time.
 """
 
@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 from docketmill import filesystem
 from docketmill.frames import conform, empty
 from docketmill.functions.text import first_match
+from docketmill.operators.skew import join_lookup
+from docketmill.runtime import fits_broadcast
 from docketmill.schemas import Schema, ddl
 
 MARKER = "_COMMITTED"
+REMOVED_KEY = "removed_key"
 
 _LINK_NOTE = "_SOURCE"
 _VERSION_NAME = re.compile(r"version=(\d+)-(empty|full|link|append|amend)(?:-(.+))?")
 _STARTS_AFRESH = ("empty", "full", "link")
-_REMOVED_KEY = "removed_key"
 
 
 @dataclass(frozen=True, order=True)
@@ -50,6 +52,15 @@ class Version:
         number, mode, tag = _VERSION_NAME.fullmatch(basename(path)).groups()
         return cls(int(number), mode, tag, path)
 
+    @property
+    def has_rows(self) -> bool:
+        """Whether the folder holds data files of its own."""
+        return self.mode not in ("empty", "link")
+
+
+BeforeCommit = Callable[[Version], None] | None
+"""Further work on a version whose rows are written. If it fails, the version does not count."""
+
 
 class VersionedFolder:
     """A folder of numbered writes, which may hold any kind of file."""
@@ -83,6 +94,21 @@ class VersionedFolder:
         oldest_live = min((version.number for version in self.live()), default=0)
         return [version.path for version in self._attempts() if version.number < oldest_live]
 
+    def free_superseded(self) -> list[str]:
+        """Remove the superseded folders that this run wrote itself, and return those that are left."""
+        return [folder for folder in self.superseded() if not filesystem.remove_claimed_folder(self.spark, folder)]
+
+    def last_number(self) -> int:
+        return max((version.number for version in self.versions()), default=0)
+
+    def last_tag(self) -> str | None:
+        return next((version.tag for version in reversed(self.versions())), None)
+
+    def mark(self, tag: str | None = None) -> None:
+        """Start afresh with a version that holds nothing but its ``tag``."""
+        with self.writing("empty", tag) as version:
+            filesystem.make_folder(self.spark, version.path)
+
     def next_number(self) -> int:
         return 1 + max((version.number for version in self._attempts()), default=0)
 
@@ -90,6 +116,7 @@ class VersionedFolder:
     def writing(self, mode: str = "full", tag: str | None = None) -> Iterator[Version]:
         """Name the next version, and mark it complete if the ``with`` block ends without an error."""
         version = Version.at(f"{self.path}/version={self.next_number():06d}-{mode}" + (f"-{tag}" if tag else ""))
+        filesystem.claim_folder(self.spark, version.path)
         yield version
         filesystem.write_note(self.spark, f"{version.path}/{MARKER}")
 
@@ -123,27 +150,23 @@ class Table(VersionedFolder):
         super().__init__(spark, path)
         self.layout = layout
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        live, key = self.live(), self.layout.amended_by
-        rows = self._scan([version for version in live if version.mode not in ("empty", "link")])
-        if live and live[0].mode == "link":
-            rows = rows.unionByName(self._read_linked(live[0]), allowMissingColumns=True)
-        if amendments := [version for version in live if version.mode == "amend"]:
-            removals = self._scan(amendments).groupBy(_REMOVED_KEY).agg(F.max("version")).toDF("gone", "gone_in")
-            is_removed = (F.col(key) == F.col("gone")) & (F.col("version") < F.col("gone_in"))
-            rows = rows.where(F.col(_REMOVED_KEY).isNull()).join(removals, is_removed, "left_anti")
-        return rows.select(*self.layout.schema)
+    def read(self, versions: list[Version] | None = None) -> DataFrame:
+        """The table as it is now, or what is left of some live ``versions``. Later writes do not change the result."""
+        return self._current(versions).select(*self.layout.schema)
 
     def read_version(self, version: Version) -> DataFrame:
-        """Only the rows that one ``append`` or ``replace`` put down."""
-        return self._scan([version]).select(*self.layout.schema)
+        """Only the rows that one write put down."""
+        return self._scan([version]).where(self._is_row()).select(*self.layout.schema)
+
+    def footprint(self) -> filesystem.Footprint:
+        """The files that make up the table now, those of an adopted dataset included."""
+        paths = [self._linked_path(version) if version.mode == "link" else version.path for version in self.live()]
+        return filesystem.footprint(self.spark, *paths)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.versions():
-            with self.writing("empty") as version:
-                filesystem.make_folder(self.spark, version.path)
+            self.mark()
 
     def adopt(self, parquet_path: str) -> None:
         """Let the table start as an existing Parquet dataset, which is neither copied nor ever changed."""
@@ -153,45 +176,83 @@ class Table(VersionedFolder):
             source = filesystem.qualified(self.spark, parquet_path)
             filesystem.write_note(self.spark, f"{version.path}/{_LINK_NOTE}", source)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Version:
+    def replace(self, rows: DataFrame, tag: str | None = None, before_commit: BeforeCommit = None) -> Version:
         """Replace all rows. A ``tag`` is kept in the version's name, and so commits together with them."""
-        return self._write(self._gathered(self.layout.shape(rows)), "full", tag)
+        return self._write(self._gathered(self.layout.shape(rows)), "full", tag, before_commit)
 
-    def append(self, rows: DataFrame) -> Version:
+    def append(self, rows: DataFrame, tag: str | None = None) -> Version:
         """Add rows. Either all of them become visible or none."""
-        return self._write(self._gathered(self.layout.shape(rows)), "append")
+        return self._write(self._gathered(self.layout.shape(rows)), "append", tag)
 
-    def amend(self, remove: DataFrame, add: DataFrame | None = None) -> Version:
+    def amend(self, remove: DataFrame, add: DataFrame | None = None, before_commit: BeforeCommit = None) -> Version:
         """In one step, remove the stored rows whose key is among those of ``remove``, and ``add`` others."""
-        keys = remove.select(F.col(self.layout.amended_by).alias(_REMOVED_KEY)).dropna().distinct()
+        key = F.col(self.layout.amended_by).cast(self._stored_schema()[REMOVED_KEY])
+        keys = remove.select(key.alias(REMOVED_KEY)).dropna().distinct()
         added = empty(self.spark, self.layout.schema) if add is None else self.layout.shape(add)
-        return self._write(self._gathered(added.unionByName(keys, allowMissingColumns=True)), "amend")
+        return self._write(self._gathered(added.unionByName(keys, allowMissingColumns=True)), "amend", None, before_commit)
 
     def compact(self) -> Version:
-        """Rewrite the table as one version, whose files each cover a range of the sort order."""
+        """Rewrite the table as one version, whose files each cover a range of the sort order. It keeps the last tag."""
         rows, order = self.read(), self.layout.sort_by
-        return self._write(rows.repartitionByRange(*order) if order else rows, "full")
+        return self._write(rows.repartitionByRange(*order) if order else rows.hint("rebalance"), "full", self.last_tag())
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together in tasks of even size, or every task would write a file to every folder."""
         return rows.hint("rebalance", self.layout.partition_by) if self.layout.partition_by else rows
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None = None) -> Version:
-        ordered = rows.sortWithinPartitions(*self.layout.sort_by) if self.layout.sort_by else rows
+    def _write(self, rows: DataFrame, mode: str, tag: str | None, before_commit: BeforeCommit = None) -> Version:
         with self.writing(mode, tag) as version:
-            ordered.write.parquet(version.path, partitionBy=self.layout.partition_by)
+            self._save(rows, version)
+            if before_commit:
+                before_commit(version)
         return version
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        """The rows of ``versions``, each with the name of its ``version``. Those names sort by age."""
+    def _save(self, rows: DataFrame, version: Version) -> None:
+        ordered = rows.sortWithinPartitions(*self.layout.sort_by) if self.layout.sort_by else rows
+        ordered.write.options(**self._options()).parquet(version.path, partitionBy=self.layout.partition_by)
+
+    def _options(self) -> dict:
+        return {}
+
+    def _stored_schema(self) -> Schema:
         layout = self.layout
-        schema = layout.schema | {_REMOVED_KEY: layout.schema.get(layout.amended_by, "bigint"), "version": "string"}
+        return layout.schema | {REMOVED_KEY: layout.schema.get(layout.amended_by, "bigint"), "version": "string"}
+
+    def _is_row(self) -> Column:
+        """Whether a stored record is a row of the table, and not the note of a removal."""
+        return F.col(REMOVED_KEY).isNull()
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        """The records of ``versions``, each with the name of its ``version``. Those names sort by age."""
         if not versions:
-            return empty(self.spark, schema)
-        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
+            return empty(self.spark, self._stored_schema())
+        reader = self.spark.read.schema(ddl(self._stored_schema())).option("basePath", self.path)
         return reader.parquet(*(version.path for version in versions))
 
-    def _read_linked(self, version: Version) -> DataFrame:
-        source = filesystem.read_note(self.spark, f"{version.path}/{_LINK_NOTE}")
-        rows = self.layout.shape(self.spark.read.schema(ddl(self.layout.schema)).parquet(source))
-        return rows.withColumn("version", F.lit(""))
+    def _current(self, versions: list[Version] | None = None) -> DataFrame:
+        live = self.live()
+        versions = live if versions is None else sorted(versions)
+        rows = self._scan([version for version in versions if version.has_rows])
+        if any(version.mode == "amend" for version in versions):
+            rows = rows.where(self._is_row())
+        if versions and versions[0].mode == "link":
+            linked = self.spark.read.schema(ddl(self.layout.schema)).parquet(self._linked_path(versions[0]))
+            rows = rows.unionByName(self.layout.shape(linked).withColumn("version", F.lit("")), allowMissingColumns=True)
+        later = [version for version in live if version.mode == "amend" and versions and version > versions[0]]
+        return self._without_removed(rows, later) if later else rows
+
+    def _amendments(self) -> list[Version]:
+        return [version for version in self.live() if version.mode == "amend"]
+
+    def _removals(self, amendments: list[Version]) -> DataFrame:
+        notes = self._scan(amendments).dropna(subset=REMOVED_KEY)
+        return notes.groupBy(REMOVED_KEY).agg(F.max("version")).toDF("gone", "gone_in")
+
+    def _without_removed(self, rows: DataFrame, amendments: list[Version]) -> DataFrame:
+        key, removals, is_older = self.layout.amended_by, self._removals(amendments), F.col("version") < F.col("gone_in")
+        if fits_broadcast(removals):
+            return rows.join(F.broadcast(removals), (F.col(key) == F.col("gone")) & is_older, "left_anti")
+        return join_lookup(rows, removals.toDF(key, "gone_in"), key, "left").where(~is_older.eqNullSafe(True)).drop("gone_in")
+
+    def _linked_path(self, version: Version) -> str:
+        return filesystem.read_note(self.spark, f"{version.path}/{_LINK_NOTE}")

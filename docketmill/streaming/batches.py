@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docketmill.schemas import Schema
 from docketmill.sources.store import Store
-from docketmill.sources.versioned import Layout
+from docketmill.sources.versioned import Layout, Table
 
 CHECKPOINTS = "checkpoints"
 MOST_LEDGER_VERSIONS = 32
@@ -34,6 +34,13 @@ def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFram
         query.stop()
 
 
+def compact_if_long(*tables: Table) -> None:
+    """Compact the tables that many batches have added to."""
+    for table in tables:
+        if len(table.live()) > MOST_LEDGER_VERSIONS:
+            table.compact()
+
+
 class RunningTotals:
     """Sums per key in the store, backed by a ledger of what each case added to them or took away.
 
@@ -55,10 +62,10 @@ class RunningTotals:
         ratios: dict[str, Column] | None = None,
     ):
         sums = keys | dict.fromkeys(measures, "bigint")
-        self._keys, self._measures, self._counted, self._ratios = list(keys), measures, counted, ratios or {}
+        self.keys, self.measures, self._counted, self._ratios = list(keys), measures, counted, ratios or {}
         self.sums = store.table(name, Layout(sums | dict.fromkeys(self._ratios, "double")))
         entries = {"case_id": "bigint"} | (case_state or {}) | sums
-        self.ledger = store.table(f"{name}_ledger", Layout(entries, sort_by=["case_id"]))
+        self.ledger = store.keyed_table(f"{name}_ledger", Layout(entries, sort_by=["case_id"]), "case_id")
 
     def add(self, entries: DataFrame) -> None:
         """Write a batch's ``entries`` to the ledger, and bring the sums up to date."""
@@ -71,15 +78,8 @@ class RunningTotals:
         live = self.ledger.live()
         if pending := [version for version in live if version.number > included and version.mode == "append"]:
             entries = reduce(DataFrame.union, map(self.ledger.read_version, pending))
-            changes = entries.where(self._counted).select(*self._keys, *self._measures)
-            per_key = self.sums.read().select(changes.columns).union(changes).groupBy(*self._keys)
-            sums = per_key.agg(*(F.sum(name).alias(name) for name in self._measures))
+            changes = entries.where(self._counted).select(*self.keys, *self.measures)
+            per_key = self.sums.read().select(changes.columns).union(changes).groupBy(*self.keys)
+            sums = per_key.agg(*(F.sum(name).alias(name) for name in self.measures))
             self.sums.replace(sums.withColumns(self._ratios), tag=str(pending[-1].number))
-        if len(live) > MOST_LEDGER_VERSIONS:
-            self.ledger.compact()
-
-
-def near_batch(batch: DataFrame) -> Column:
-    """Whether a ``case_id`` lies in the batch's range. A scan skips the files and row groups of other ranges."""
-    least, greatest = batch.agg(F.min("case_id"), F.max("case_id")).first()
-    return F.col("case_id").between(least, greatest)
+        compact_if_long(self.ledger)

@@ -2,61 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart, period_start
 from docketmill.operators.judges import with_decision
 from docketmill.operators.keyed import first_per_key, last_per_key, not_in
 from docketmill.operators.kpis import with_rates
-from docketmill.operators.merging import new_cases
 from docketmill.operators.normalize import parse_dockets, valid_dockets
 from docketmill.operators.tallies import MEASURES
 from docketmill.runtime import staged
 from docketmill.schemas import ARRIVAL_ORDER
+from docketmill.sources.keyed_tables import KeySet
 from docketmill.sources.store import Store
-from docketmill.streaming.batches import RunningTotals, drain, near_batch
+from docketmill.streaming.batches import RunningTotals, drain
+
+
+def _supersede(
+    arrived: DataFrame, totals: RunningTotals, order: Sequence[str], first_wins: bool = False
+) -> DataFrame:
+    """Ledger entries for the rows that beat, by ``order``, those counted so far: the new one in, the old one out.
+
+    ``arrived`` has the ledger's columns, and its first measure is 1.
+    """
+    best, place = first_per_key if first_wins else last_per_key, F.struct(*order)
+    counted = best(totals.ledger.matching(KeySet(arrived)).where(F.col(totals.measures[0]) > 0), "case_id", order)
+
+    def entry(sign: int) -> Column:
+        signed = [(sign * F.col(name)).alias(name) for name in totals.measures]
+        return F.struct(*order, *totals.keys, *signed)
+
+    beats = place < F.col("counted_at") if first_wins else place > F.col("counted_at")
+    return (
+        best(arrived, "case_id", order)
+        .join(counted.select("case_id", place.alias("counted_at"), entry(-1).alias("undo")), "case_id", "left")
+        .where(F.col("counted_at").isNull() | beats)
+        .select("case_id", F.inline(F.array_compact(F.array(entry(+1), "undo"))))
+    )
 
 
 def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
-    """Keep ``(court_slug, bucket, filings, added)`` per week current from a stream of ``tidy_dockets``.
+    """Keep ``(court_slug, bucket, filings, added)`` per week current from a stream of ``tidy_dockets``, in any order.
 
-    The counts start from the stored cases. A new case is counted once, by its first valid row.
+    The counts start from the stored cases. A new case is counted once, by its valid row of least ``row_id``: if that
+    comes late, it moves the case to its own court and week.
     """
     keys = {"court_slug": "string", "bucket": "date"}
-    counts = RunningTotals(store, "weekly_filings", keys, ["filings", "added"], counted="bucket IS NOT NULL")
+    counts = RunningTotals(
+        store, "weekly_filings", keys, ["filings", "added"], {"row_id": "bigint"}, counted="bucket IS NOT NULL"
+    )
 
     def entries(cases: DataFrame, added: int) -> DataFrame:
         week = period_start(F.col("filing_date"), "Weekly")
-        return cases.withColumns({"bucket": week, "filings": F.lit(1), "added": F.lit(added)})
+        return counts.ledger.layout.shape(cases.withColumns({"bucket": week, "filings": F.lit(1), "added": F.lit(added)}))
 
     def add_new_cases(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:
-            counted = counts.ledger.read().where(near_batch(arrived))
-            counts.add(entries(new_cases(arrived, counted, ["row_id"]), added=1))
+            counts.add(_supersede(arrived, counts, ["row_id"], first_wins=True))
 
     if not counts.ledger.versions():
-        counts.ledger.append(entries(store.cases.read(), added=0))
+        # These have no row_id, which sorts before any. A merged id has no week, and so is never counted.
+        known = store.cases.read().unionByName(store.merged_ids.read().select("case_id"), allowMissingColumns=True)
+        counts.ledger.append(entries(known, added=0))
     counts.settle()
-    needed = staged_dockets.select("row_id", "case_id", "url", "court_slug", "filing_date", "closing_date")
-    drain(needed, store, "weekly_filings", add_new_cases)
-    return counts.sums.read()
-
-
-def _supersede(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger entries for the dockets that are newer than those counted so far: the new one in, the old one out."""
-    arrival = F.struct(*ARRIVAL_ORDER)
-    counted = last_per_key(ledger.where("total > 0").join(arrived, "case_id", "left_semi"), "case_id", ARRIVAL_ORDER)
-
-    def entry(sign: int):
-        return F.struct(*ARRIVAL_ORDER, "court_slug", *((sign * F.col(name)).alias(name) for name in MEASURES))
-
-    return (
-        last_per_key(arrived, "case_id", ARRIVAL_ORDER)
-        .join(counted.select("case_id", arrival.alias("counted_at"), entry(-1).alias("undo")), "case_id", "left")
-        .where(F.col("counted_at").isNull() | (arrival > F.col("counted_at")))
-        .select("case_id", F.inline(F.array_compact(F.array(entry(+1), "undo"))))
-    )
+    drain(entries(valid_dockets(staged_dockets), added=1), store, "weekly_filings", add_new_cases)
+    return counts.sums.read().where("filings > 0")
 
 
 def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
@@ -84,7 +96,7 @@ def track_court_figures(lines: DataFrame, store: Store) -> DataFrame:
 
     def apply_versions(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:
-            figures.add(_supersede(arrived, figures.ledger.read().where(near_batch(arrived))))
+            figures.add(_supersede(arrived, figures, ARRIVAL_ORDER))
 
     drain(versions, store, "court_figures", apply_versions)
     current = with_rates(figures.sums.read().where("total > 0"))
@@ -102,10 +114,9 @@ def track_win_rates(outcomes: DataFrame, store: Store) -> DataFrame:
 
     def add_outcomes(batch: DataFrame) -> None:
         with staged(first_per_key(batch, "case_id", ["outcome_date"]), store.spark) as arrived:
-            is_near = near_batch(arrived)
-            cases = store.cases.read().where(is_near).join(arrived, "case_id", "left_semi")
-            new = not_in(arrived, rates.ledger.read().where(is_near), "case_id")
-            rates.add(with_decision(cases, new).withColumns(entry))
+            ids = KeySet(arrived)
+            new = not_in(arrived, rates.ledger.near(ids), "case_id")
+            rates.add(with_decision(store.cases.matching(ids), new).withColumns(entry))
 
     drain(outcomes.where("outcome IS NOT NULL").drop("disposition"), store, "running_win_rates", add_outcomes)
     return rates.sums.read()

@@ -2,29 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docketmill.jobs.ingest import append_cases
-from docketmill.operators.normalize import parse_dockets, with_reason
+from docketmill.operators.keyed import first_per_key
+from docketmill.operators.normalize import parse_dockets, valid_dockets, with_reason
 from docketmill.runtime import staged
-from docketmill.schemas import ARRIVAL_ORDER, LOAD_ORDER
+from docketmill.schemas import ARRIVAL, DOCKET
+from docketmill.sources.keyed_tables import KeySet
 from docketmill.sources.lines import number_lines
 from docketmill.sources.raw import stream_raw
 from docketmill.sources.store import Store
 from docketmill.streaming.batches import drain
 
+# The columns that fill the fields of ``ARRIVAL``, for lines kept in a table and for lines in files. A block of a file
+# always comes in one batch, and ``row_id`` orders the lines within it.
+AS_LISTED = {"landed_at": "landed_at", "place": "line_id"}
+AS_LANDED = {name: name for name in ARRIVAL} | {"place": "block_start"}
 
-def ingest_landed_lines(lines: DataFrame, store: Store, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+_ORDER = ("arrival", "row_id")
+
+
+def _replace_overtaken(store: Store, records: DataFrame, keys: KeySet) -> None:
+    """Where a record arrived before the one that its case was streamed from, let it take that one's place."""
+    streamed = store.cases.near(keys).select("case_id", F.col("arrival").alias("stored_arrival"))
+    # In the usual order of batches this leaves no stored case, and so nothing to shuffle.
+    at_risk = streamed.where(F.col("stored_arrival") > records.agg(F.min("arrival")).scalar())
+    firsts = first_per_key(valid_dockets(records), "case_id", _ORDER).withColumnRenamed("file_name", "source_file")
+    earlier = firsts.join(at_risk, "case_id").where("arrival < stored_arrival")
+    with staged(earlier.select(*DOCKET, "source_file", "arrival", "arrival.pull_id")) as earlier:
+        if not earlier.isEmpty():
+            rest = store.cases.matching(KeySet(earlier)).drop(*earlier.drop("case_id").columns)
+            store.cases.amend(remove=earlier, add=earlier.join(rest, "case_id"))
+
+
+def store_first_arrivals(store: Store, records: DataFrame, arrival: Mapping[str, str]) -> None:
+    """Quarantine a batch's records that have a ``reason``, and store each case as its first valid one has it.
+
+    A streamed case keeps its ``arrival``, so the first record wins whichever batch brings it, and a repeated batch
+    changes nothing. Cases that another job stored or updated have none, and stay as they are.
+    """
+    fields = [(F.col(arrival[name]) if name in arrival else F.lit(None)).cast(kind) for name, kind in ARRIVAL.items()]
+    timed = records.withColumn("arrival", F.struct(*(field.alias(name) for field, name in zip(fields, ARRIVAL))))
+    keys = KeySet(records)
+    if any(version.has_rows for version in store.cases.live()):
+        _replace_overtaken(store, timed, keys)
+    append_cases(store, timed, records, _ORDER, keys=keys)
+
+
+def ingest_landed_lines(lines: DataFrame, store: Store, arrival: Mapping[str, str] = AS_LISTED) -> DataFrame:
     """Add each new case of a stream of raw lines as it first arrived, and return the stored cases.
 
-    The stored table is the only state: a repeated batch finds its cases there and adds nothing.
+    The stored table is the only state. Neither the order of the stream's files nor its batches change the result.
     """
 
     def add_new_cases(batch: DataFrame) -> None:
         with staged(with_reason(parse_dockets(number_lines(batch))), store.spark) as records:
-            append_cases(store, records, records, order)
+            store_first_arrivals(store, records, arrival)
 
     store.create_tables()
     drain(lines, store, "ingest", add_new_cases)
@@ -33,4 +70,4 @@ def ingest_landed_lines(lines: DataFrame, store: Store, order: Sequence[str] = A
 
 def ingest_landed_files(raw_dir: str, store: Store, files_per_batch: int | None = None) -> DataFrame:
     """Load the JSONL files that have landed in ``raw_dir`` since the last call, and return the stored cases."""
-    return ingest_landed_lines(stream_raw(store.spark, raw_dir, files_per_batch), store, ["landed_at", *LOAD_ORDER])
+    return ingest_landed_lines(stream_raw(store.spark, raw_dir, files_per_batch), store, AS_LANDED)

@@ -12,6 +12,7 @@ from functools import partial
 from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,33 @@ def physical_plan(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans decode to compute ``rows``. Skipped files and row groups do not count."""
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        (fresh := rows.select("*")).collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@contextmanager
+def unreadable(*files: Path) -> Iterator[None]:
+    """Fill files with nonsense for the length of a block, in a way that no listing shows."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert saved
+
+    def fill(spoil: bool) -> None:
+        for file, (content, time) in saved.items():
+            file.write_bytes(b"?" * len(content) if spoil else content)
+            os.utime(file, ns=(time, time))
+
+    fill(spoil=True)
+    try:
+        yield
+    finally:
+        fill(spoil=False)
+
+
 def rows_written(folder: str, pattern: str) -> int:
     """The rows of all Parquet files in the subfolders that match ``pattern``."""
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).glob(f"{pattern}/**/part-*.parquet"))
@@ -86,6 +114,11 @@ def write_lines(path: Path, *lines: dict | str, landed: int | None = None) -> No
         os.utime(path, (landed, landed))
 
 
+def stage(path: Path, **columns) -> None:
+    """Write a tidy file as a dataframe library would, with the types that it infers."""
+    pd.DataFrame({"url": "/docket/", "court_slug": "dcd"} | columns).to_parquet(path, index=False)
+
+
 @contextmanager
 def settings(values: dict[str, str]) -> Iterator[None]:
     conf = SparkSession.active().conf

@@ -1,15 +1,16 @@
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from docketmill.jobs import ingest, load
 from docketmill.sources.tidy import read_tidy
-from tests.helpers import assert_rows, cases, docket, filings, stopped_before_commit, write_lines
-
-
-def stage(path, **columns) -> None:
-    pd.DataFrame({"url": "/docket/", "court_slug": "dcd"} | columns).to_parquet(path, index=False)
+from tests.helpers import assert_rows, cases, docket, filings, physical_plan, stage, stopped_before_commit, write_lines
 
 
 def test_files_with_inferred_types_and_either_code_column_are_read(spark, tidy):
@@ -124,9 +125,40 @@ def test_the_load_log_names_every_file_and_keeps_earlier_loads(store, raw, tidy)
         ("dockets_no_id.jsonl", "skipped", 1, 0, 1, 0, 0), ("dockets_no_id.parquet", *nothing),
         ("dockets_blank.jsonl", *nothing), ("dockets_empty.jsonl", *nothing),
     )
-    assert ingest.ingest(str(tidy), store) == 0 and store.load_log.read().count() == 12
+    assert ingest.ingest(str(tidy), store) == 0 and store.load_log.read().count() == 6
+    assert_rows(ingest.last_load(store), "inserted", *[0] * 6)
+    assert ingest.ingest(str(tidy), store, full=True) == 0 and store.load_log.read().count() == 12
 
 
 def test_a_large_staged_file_is_read_by_row_groups_and_keeps_its_order(spark, tidy):
     pd.DataFrame({"case_id": range(100)}).to_parquet(tidy / "dockets_a.parquet", row_group_size=7)
     assert_rows(read_tidy(spark, str(tidy)), "row_id case_id", *zip(range(100), range(100)))
+
+
+def test_staged_files_get_one_native_scan_for_each_set_of_types(spark, tidy):
+    for number in range(6):
+        stage(tidy / f"dockets_{number}.parquet", case_id=[number if number % 2 else float(number)])
+    rows = read_tidy(spark, str(tidy))
+    plan = physical_plan(rows)
+    assert plan.count("FileScan parquet") == 2 and "Python" not in plan and "Arrow" not in plan
+    assert_rows(rows, "case_id", *range(6))
+
+
+def test_an_id_that_is_not_exactly_an_integer_is_quarantined(store, tidy):
+    staged = {
+        "doubles": {"case_id": [1.0, 1.5, float("nan"), float("inf"), 2.0**60], "nos_code": [440.5] * 5},
+        "texts": {"case_id": ["2", "2.5", "two"], "filing_date": [date(2015, 1, 2)] * 3},
+        "decimals": {"case_id": [Decimal("3.0"), Decimal("3.1")]},
+        "unsigned": {"case_id": pa.array([4, 2**63], pa.uint64()), "docket_number": pa.array(["a"] * 2).dictionary_encode()},
+        "only_odd": {"case_id": [True]},
+        "nanoseconds": {"case_id": [5], "filing_date": pa.array([1], pa.timestamp("ns"))},
+    }
+    for name, columns in staged.items():
+        required = dict.fromkeys(("url", "court_slug"), ["x"] * len(columns["case_id"]))
+        pq.write_table(pa.table(columns | required), tidy / f"dockets_{name}.parquet")
+    ingest.ingest(str(tidy), store)
+    stored = [(1, None, None), (2, "2015-01-02", None), (3, None, None), (4, None, None)]
+    assert_rows(store.cases.read(), "case_id filing_date nature_of_suit_numeric", *stored)
+    refused = store.quarantine("cases")
+    assert_rows(refused.read(), "reason", *["inexact_case_id"] * 9, "bad_filing_date")
+    assert {"1.5", "NaN", "two"} < {row[0] for row in refused.records("inexact_case_id", {"inexact_case_id": "string"}).collect()}

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import os
 import random
-from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from docketmill.jobs import upkeep
+from docketmill.jobs.transform import transform
 from docketmill.plans import streams
 from docketmill.schemas import DOCKET
 from docketmill.sources import dataset
@@ -23,8 +23,6 @@ from tests.duck import assert_same_rows, run_sql
 from tests.helpers import assert_rows, docket, stopped_before_commit, table, write_lines
 
 A_MONTH = 30 * 24 * 3600
-AS_LANDED = itemgetter("landed_at", "line_id")
-AS_STAGED = itemgetter("row_id")
 
 
 def ingest_cases(lines, store):
@@ -36,24 +34,24 @@ def any_order(row) -> float:
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "arrival", "stop_at", "sql"),
+    ("job", "source", "stop_at", "sql"),
     [
-        (ingest_cases, "docket_lines", AS_LANDED, "quarantine/cases", streams.STREAM_INGEST_CASES_SQL),
-        (figures.track_filing_counts, "tidy_dockets", AS_STAGED, "weekly_filings", streams.STREAM_FILING_COUNTS_SQL),
-        (figures.track_court_figures, "docket_lines", any_order, "court_figures", streams.STREAM_COURT_KPIS_SQL),
-        (figures.track_win_rates, "outcomes", any_order, "running_win_rates", streams.STREAM_JUDGE_WIN_RATES_SQL),
+        (ingest_cases, "docket_lines", "quarantine/cases", streams.STREAM_INGEST_CASES_SQL),
+        (figures.track_filing_counts, "tidy_dockets", "weekly_filings", streams.STREAM_FILING_COUNTS_SQL),
+        (figures.track_court_figures, "docket_lines", "court_figures", streams.STREAM_COURT_KPIS_SQL),
+        (figures.track_win_rates, "outcomes", "running_win_rates", streams.STREAM_JUDGE_WIN_RATES_SQL),
     ],
     ids=["ingest", "filing_counts", "court_figures", "win_rates"],
 )
 @pytest.mark.parametrize("mishap", ["stop", "lost checkpoint"])
-def test_three_batches_and_a_mishap_give_the_batch_result(
-    spark, store, tmp_path, monkeypatch, job, source, arrival, stop_at, sql, mishap
+def test_three_batches_in_any_order_and_a_mishap_give_the_batch_result(
+    spark, store, tmp_path, monkeypatch, job, source, stop_at, sql, mishap
 ):
     monkeypatch.setattr(batches, "MOST_LEDGER_VERSIONS", 2)
     data_dir = AwkwardTables(seed=3).write(tmp_path / "data")
     store.adopt(data_dir, "cases")
     whole = pq.read_table(Path(data_dir, f"{source}.parquet"))
-    rows = sorted(whole.to_pylist(), key=arrival)
+    rows = sorted(whole.to_pylist(), key=any_order)
     (landing := tmp_path / f"{source}.parquet").mkdir()
 
     def land(third: int) -> None:
@@ -126,3 +124,16 @@ def test_a_backlog_is_cut_into_batches_and_the_ledger_is_compacted(spark, store,
         figures.track_win_rates(stream_table(spark, str(tmp_path), "outcomes"), store)
     modes = [folder.name.split("-")[1] for folder in sorted(Path(store.path).glob("*_ledger/version=*"))]
     assert modes == ["append", "append", "append", "full"]
+
+
+def test_an_earlier_file_that_comes_late_replaces_only_what_the_stream_stored(spark, raw, tidy, store):
+    write_lines(raw / "dockets_a.jsonl", docket(1, "later", cause="kept"), docket(2, "later"), landed=3 * A_MONTH)
+    ingest.ingest_landed_files(str(raw), store)
+    upkeep.backfill_from_raw(str(raw), store)
+    upkeep.upsert_cases(transform(spark, str(raw), str(tidy)).where("case_id = 2").replace("later", "updated"), store)
+    write_lines(raw / "dockets_z.jsonl", docket(1, "earlier"), docket(2, "earlier"), landed=A_MONTH)
+    assert_rows(
+        ingest.ingest_landed_files(str(raw), store),
+        "case_id court_slug cause source_file",
+        (1, "earlier", "kept", "dockets_z.jsonl"), (2, "updated", None, "dockets_a.jsonl"),
+    )

@@ -3,9 +3,11 @@ from __future__ import annotations
 import pytest
 
 from docketmill import CaseSlice
-from docketmill.jobs import duplicates, upkeep
+from docketmill.jobs import duplicates, ingest, load, upkeep
 from docketmill.jobs.transform import transform
 from docketmill.schemas import ORIGIN, TIDY_DOCKET
+from docketmill.sources.tidy import read_tidy
+from docketmill.streaming.ingest import ingest_landed_files
 from tests.helpers import (
     assert_rows,
     cases,
@@ -130,3 +132,17 @@ def test_a_stopped_merge_loses_nothing_and_a_later_one_follows_on(store, step):
     store.cases.append(cases("case_id docket_number", (0, "cv-1")))
     duplicates.merge_duplicates(store)
     assert sorted(listed(duplicates.merge_report(store))) == [(0, [1, 2, 3], 3, 1, 3, "latest"), *alone]
+
+
+def test_a_merged_id_stays_merged_and_its_deliveries_reach_the_kept_case(spark, store, raw, tidy):
+    store.cases.replace(cases("case_id docket_number", (1, "cv-1"), (2, "cv-1"), (3, "cv-3"), (4, "cv-3")))
+    store.outcomes.replace(outcomes("case_id outcome", (3, "own")))
+    duplicates.merge_duplicates(store)
+    write_lines(raw / "dockets_a.jsonl", docket(2), docket(5))
+    assert_rows(load.load_raw(str(raw), str(tidy), store), "case_id", 1, 3, 5)
+    assert_rows(ingest_landed_files(str(raw), store), "case_id", 1, 3, 5)
+    assert_rows(upkeep.upsert_cases(read_tidy(spark, str(tidy)), store), "case_id", 1, 3, 5)
+    assert_rows(ingest.load_delivery(filings("filing_id case_id", (7, 2)), store, "filings"), "filing_id case_id", (7, 1))
+    late = ingest.load_delivery(outcomes("case_id outcome", (2, "inherited"), (4, "surplus")), store, "outcomes")
+    assert_rows(late, "case_id outcome", (1, "inherited"), (3, "own"))
+    assert_rows(store.quarantine("outcomes").read(), "reason", "surplus_outcome")
