@@ -13,18 +13,34 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from docketmill.functions.dates import PERIODS
-from docketmill.jobs import dashboard, duplicates, exports, fetch, ingest, load, modelling, transform, upkeep, weekly
+from docketmill.jobs import (
+    compaction,
+    dashboard,
+    duplicates,
+    exports,
+    fetch,
+    ingest,
+    load,
+    lookup,
+    modelling,
+    transform,
+    upkeep,
+    weekly,
+)
 from docketmill.models import wins
 from docketmill.operators import geography, latency, pagination
 from docketmill.operators.slicing import ALL_CASES, CaseSlice
 from docketmill.runtime import build_session, materialize
-from docketmill.schemas import DOCKET_PAGES, ddl
+from docketmill.schemas import RECORDED_PAGES, ddl
 from docketmill.sources import geojson, lookups
 from docketmill.sources.api import ApiClient
 from docketmill.sources.database import URL_SETTING, CaseDatabase
-from docketmill.sources.results import publish
+from docketmill.sources.dataset import stream_table
+from docketmill.sources.raw import read_raw
+from docketmill.sources.results import publish, read_published
 from docketmill.sources.store import CORE_TABLES, Store
 from docketmill.sources.tidy import read_tidy
+from docketmill.streaming.feeds import FEEDS, follow_feeds
 from docketmill.streaming.ingest import ingest_landed_files
 
 TOKEN_VARIABLE = "DOCKET_API_TOKEN"
@@ -53,6 +69,10 @@ _OPTIONS = {
     "pause": {"type": float, "help": "seconds that each task waits after a page"},
     "stages": {"nargs": "+", "choices": load.STAGES},
     "strict": {"action": "store_true", "help": "stop at a faulty record instead of quarantining it"},
+    "full": {"action": "store_true", "help": "work on all files, not only on those that have changed"},
+    "pulls": {"help": "folder with a table of pulls, as the coverage command writes it"},
+    "feeds": {"nargs": "+", "choices": FEEDS},
+    "case_ids": {"nargs": "+", "type": int},
     "table": {"choices": list(ingest.DELIVERY_KEYS)},
     "tables": {"nargs": "+", "choices": CORE_TABLES},
     "boundaries": {"help": "district boundaries in GeoJSON"},
@@ -80,7 +100,7 @@ def _command(run: Callable[..., None]) -> Callable[..., None]:
 
 def _recordings(spark: SparkSession, path: str) -> DataFrame:
     kept = fetch.recordings(spark, path)
-    return kept.read() if kept.versions() else spark.read.schema(ddl(DOCKET_PAGES)).parquet(path)
+    return kept.read() if kept.versions() else spark.read.schema(ddl(RECORDED_PAGES)).parquet(path)
 
 
 def _courts(spark: SparkSession, courts: list[str] | None, court_list: str | None) -> fetch.Courts:
@@ -115,6 +135,26 @@ def _fetch(spark, api_root, raw, start, before, courts=None, court_list=None, re
         fetch.fetch_live(spark, client, raw, courts, start, before)
 
 
+@_command
+def _coverage(spark, recorded, api_root, store, court_list, out, pulls):
+    """Write each court's complete, lost and unpulled days, and the pulls that would close the gaps."""
+    cases, courts = Store.existing(spark, store).cases.read(), lookups.read_slug_list(spark, court_list)
+    publish(fetch.plan_gap_pulls(cases, courts, _recordings(spark, recorded), api_root, pulls), out)
+
+
+@_command
+def _fetch_pulls(spark, api_root, raw, pulls, connections=1, pause=1.0):
+    """Run a table of pulls against the API."""
+    client = ApiClient(api_root, os.environ.get(TOKEN_VARIABLE), connections, pause)
+    fetch.fetch_pulls(read_published(spark, pulls), client, raw)
+
+
+@_command
+def _retry_log(spark, raw, out):
+    """Write every failed attempt of the pulls into a raw folder."""
+    publish(fetch.retry_log(spark, raw), out)
+
+
 @_command
 def _audit_pulls(spark, recorded, out):
     """Write each recorded pull's requests, retries and lost pages."""
@@ -129,21 +169,27 @@ def _reconcile(spark, recorded, api_root, store, out):
 
 
 @_command
-def _transform(spark, raw, tidy, strict=False):
+def _transform(spark, raw, tidy, strict=False, full=False):
     """Normalise raw files into the tidy layer."""
-    transform.transform(spark, raw, tidy, strict)
+    transform.transform(spark, raw, tidy, strict, full)
 
 
 @_command
-def _ingest(spark, tidy, store, strict=False):
+def _flatten(spark, raw, out):
+    """Write every field of the raw files, known or not, as a typed column."""
+    exports.export_all_fields(read_raw(spark, raw), out)
+
+
+@_command
+def _ingest(spark, tidy, store, strict=False, full=False):
     """Add the tidy layer's new cases to the store."""
-    ingest.ingest(tidy, Store(spark, store), strict)
+    ingest.ingest(tidy, Store(spark, store), strict, full)
 
 
 @_command
-def _load(spark, raw, tidy, store, stages=load.STAGES, strict=False):
+def _load(spark, raw, tidy, store, stages=load.STAGES, strict=False, full=False):
     """Run transform, ingest or both."""
-    load.load_raw(raw, tidy, Store(spark, store), stages, strict)
+    load.load_raw(raw, tidy, Store(spark, store), stages, strict, full)
 
 
 @_command
@@ -180,6 +226,12 @@ def _follow(spark, raw, store):
     ingest_landed_files(raw, Store(spark, store))
 
 
+@_command
+def _follow_feeds(spark, data, store, feeds=FEEDS):
+    """Load the cases, entries, parties and outcomes that have landed in a dataset folder since the last call."""
+    follow_feeds(Store(spark, store), {name: stream_table(spark, data, name) for name in feeds})
+
+
 @_command
 def _upsert(spark, tidy, store):
     """Let the tidy version of each docket that landed last replace the stored one."""
@@ -245,8 +297,18 @@ def _delete(spark, store, start=None, end=None, courts=(), codes=()):
 
 @_command
 def _compact(spark, store):
-    """Rewrite each table as one version, and print the folders that are no longer needed."""
-    print(*upkeep.compact(Store.existing(spark, store)), sep="\n")
+    """Rewrite each table as one version, and print its sizes and the folders that are no longer needed."""
+    store = Store.existing(spark, store)
+    compaction.compact(store).show(truncate=False)
+    print(*store.superseded(), sep="\n")
+
+
+@_command
+def _lookup(spark, store, out, case_ids=None, source=None):
+    """Write some cases with their entries, parties and outcomes."""
+    if (case_ids is None) == (source is None):
+        raise SystemExit("Give either --case-ids or --source, a Parquet table with a case_id.")
+    publish(lookup.case_records(Store.existing(spark, store), case_ids or spark.read.parquet(source)), out)
 
 
 @_command

@@ -7,6 +7,7 @@ responses into dockets is the same replay job whether they were recorded a momen
 from __future__ import annotations
 
 import json
+import logging
 import random
 import time
 import urllib.error
@@ -24,29 +25,31 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketmill.operators.pagination import MAX_ATTEMPTS, PAGE_SIZE, first_page_url, month_slices
+from docketmill.operators.pagination import FIRST_BACK_OFF, LONGEST_BACK_OFF, MAX_ATTEMPTS, PAGE_SIZE
 from docketmill.runtime import ship_with_tasks
-from docketmill.schemas import DOCKET_PAGES, PULL, Schema, ddl
+from docketmill.schemas import ddl
 
-TOO_MANY_REQUESTS = 429
+log = logging.getLogger(__name__)
 
-# Waits in seconds: for a response, before the first retry, and at most before any retry.
-TIMEOUT = 60.0
-FIRST_BACK_OFF = 1.5
-LONGEST_BACK_OFF = 120.0
+TOO_MANY_REQUESTS = 429
+TIMEOUT_SECONDS = 60.0
+ATTEMPT = {"url": "string", "fetched_at": "timestamp", "http_status": "int", "body": "string", "wait_seconds": "double"}
 
-_ATTEMPT = {"url": "string", "fetched_at": "timestamp", "http_status": "int", "body": "string"}
 _RESPONSES_PER_BATCH = 64
 
 ship_with_tasks(__name__)
 
 
 class Response(NamedTuple):
-    """An HTTP response. The status is ``None`` after a timeout or a broken connection."""
+    """An HTTP response. The status is ``None`` after a timeout or a broken connection.
+
+    The client sets ``wait`` on a response that is no answer, to the seconds that it announced for the next attempt.
+    """
 
     status: int | None
     body: str | None = None
     retry_after: str | None = None
+    wait: float | None = None
 
     @property
     def is_answer(self) -> bool:
@@ -85,7 +88,7 @@ def http_get(url: str, headers: dict[str, str]) -> Response:
         request.add_unredirected_header(name, value)
     try:
         try:
-            reply = urllib.request.urlopen(request, timeout=TIMEOUT)
+            reply = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
         except urllib.error.HTTPError as refusal:
             reply = refusal
         with reply:
@@ -122,41 +125,35 @@ class ApiClient:
     def _attempts(self, url: str) -> Iterator[Response]:
         # Links come from the responses. One that leaves the API is never called and never sees the token.
         if urlsplit(url)[:2] != urlsplit(self.root)[:2]:
-            yield Response(None)
+            log.warning("The link %s leaves the API and is not followed.", url)
+            yield Response(None, wait=0.0)
             return
         headers = {"Authorization": f"Token {self.token}"} if self.token else {}
-        for retries in range(MAX_ATTEMPTS):
-            response = self.transport(url, headers)
-            yield response
-            if response.is_answer or retries == MAX_ATTEMPTS - 1:
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            if (response := self.transport(url, headers)).is_answer:
+                yield response
                 return
-            back_off = min(FIRST_BACK_OFF * 2**retries + random.random(), LONGEST_BACK_OFF)
-            self.sleep(max(back_off, response.requested_wait()))
+            back_off = min(FIRST_BACK_OFF * 2 ** (attempt - 1) + random.random(), LONGEST_BACK_OFF)
+            wait, goes_on = max(back_off, response.requested_wait()), attempt < MAX_ATTEMPTS
+            cause = f"status {response.status}" if response.status else "no response"
+            sequel = f"waiting {wait:.1f} s" if goes_on else "giving up"
+            log.warning("Attempt %d of %d at %s got %s; %s.", attempt, MAX_ATTEMPTS, url, cause, sequel)
+            yield response._replace(wait=wait)
+            if goes_on:
+                self.sleep(wait)
 
 
 def record_court_pages(spark: SparkSession, client: ApiClient) -> DataFrame:
     """Every attempt at the listing of federal district courts. Store the result before using it twice."""
-    url = f"{client.root.rstrip('/')}/courts/?jurisdiction=FD&page_size={PAGE_SIZE}"
-    return _record(spark.range(0, 1, 1, 1).select(F.lit(url).alias("first_url")), client, {})
-
-
-def record_docket_pages(pulls: DataFrame, client: ApiClient) -> DataFrame:
-    """Every attempt at every month of ``pulls``. Store the result before using it twice."""
-    months = month_slices(pulls).select(*PULL, first_page_url(client.root).alias("first_url"))
-    return _record(months.repartition(client.connections, "first_url"), client, PULL).select(*DOCKET_PAGES)
-
-
-def _record(listings: DataFrame, client: ApiClient, carried: Schema) -> DataFrame:
-    columns = carried | _ATTEMPT
+    first_url = f"{client.root.rstrip('/')}/courts/?jurisdiction=FD&page_size={PAGE_SIZE}"
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call(_: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         attempts = (
-            (*values, url, datetime.now(timezone.utc), response.status, response.body)
-            for batch in batches
-            for *values, first_url in batch.itertuples(index=False)
+            (url, datetime.now(timezone.utc), response.status, response.body, response.wait)
             for url, response in client.walk(first_url)
         )
         for rows in batched(attempts, _RESPONSES_PER_BATCH):
-            yield pd.DataFrame(rows, columns=list(columns)).astype({"http_status": "Int32"})
+            yield pd.DataFrame(rows, columns=list(ATTEMPT)).astype({"http_status": "Int32", "wait_seconds": "Float64"})
 
-    return listings.mapInPandas(call, ddl(columns)).withColumn("response_id", F.monotonically_increasing_id())
+    attempts = spark.range(0, 1, 1, 1).mapInPandas(call, ddl(ATTEMPT))
+    return attempts.withColumn("response_id", F.monotonically_increasing_id())

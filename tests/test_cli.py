@@ -32,6 +32,8 @@ def test_from_raw_files_to_the_dashboard(spark, run, tmp_path):
     run("sync-labels --store @store")
     run("delete --store @store --courts okd")
     run("compact --store @store")
+    run("lookup --store @store --out @records --case-ids 1 3")
+    run("flatten --raw @raw --out @fields")
     run("export --store @store --out @slice --start 2015-01-01 --codes 440 --courts dcd")
     run("simplify --boundaries @full.geojson --out @light")
     run("dashboard --store @store --boundaries @light --out @panels --period Yearly --codes 440 --courts", "Top 5")
@@ -39,6 +41,8 @@ def test_from_raw_files_to_the_dashboard(spark, run, tmp_path):
     run("sql --store @store --out @joined --statement", statement)
 
     assert_rows(read_published(spark, str(tmp_path / "joined")), "*", (1, "winner"), (2, None))
+    assert_rows(read_published(spark, str(tmp_path / "records")), "kind", "case", "outcome", "missing")
+    assert_rows(read_published(spark, str(tmp_path / "fields")), "id", 1, 2, 3)
     assert_rows(read_published(spark, str(tmp_path / "slice")), "case_id win_bool", (1, True))
     assert_rows(read_published(spark, str(tmp_path / "panels/map")), "court_slug filings", ("nysd", 1))
 
@@ -93,6 +97,7 @@ def test_from_a_dataset_to_scores(spark, run, tmp_path, data_root):
     [
         "delete --store @store",
         "publish --store @store",
+        "lookup --store @store --out @out",
         "fetch --api-root https://x.test --raw @raw --start 2015-01-01 --before 2015-02-01",
         "export --store @store --out @out --start yesterday",
         "transform --raw @raw",

@@ -14,13 +14,16 @@ import pytest
 from docketmill.jobs import fetch, load, weekly
 from docketmill.operators.pagination import audit_pulls, unnest_results
 from docketmill.operators.reconciling import reconcile
-from docketmill.plans.fetching import API_ROOT
+from docketmill.plans.fetching import API_ROOT, FAILED_ATTEMPTS, fetch_retry_log
 from docketmill.schemas import DOCKET_PAGES
 from docketmill.sources.api import ApiClient, Response, http_get
+from docketmill.sources.api_scan import scan_api
 from docketmill.sources.lookups import read_slug_list
 from docketmill.sources.raw import read_raw
+from docketmill.sources.results import read_published
 from docketmill.sources.tidy import read_tidy
-from tests.datasets import first_page
+from tests.datasets import AwkwardTables, first_page
+from tests.duck import assert_same_rows, run_sql
 from tests.helpers import assert_rows, cases, day, docket, frame, listed, stopped_before_commit, table
 
 COURT_LISTING = f"{API_ROOT}/courts/?jurisdiction=FD&page_size=100"
@@ -152,9 +155,10 @@ def test_a_long_pull_is_written_in_ordered_parts(recorded, raw, monkeypatch):
     assert [[json.loads(line)["id"] for line in part] for part in parts] == [[1, None], [1, 2]]
 
 
-def test_pulls_that_were_finished_before_a_stop_are_not_called_again(spark, raw):
+def test_pulls_that_were_finished_before_a_stop_are_not_called_again(spark, raw, monkeypatch):
+    monkeypatch.setattr(fetch, "MONTHS_PER_ROUND", 4)
     before = {first_page("dcd", *DECEMBER): [page(docket(1))], first_page("okd", *DECEMBER): ["no response at all"]}
-    with pytest.raises(Exception, match="status"):
+    with pytest.raises(Exception, match="'str' object has no attribute"):
         fetch.fetch_live(spark, client_for(before), str(raw), ["dcd", "nysd", "okd"], *WINTER)
     after = {first_page("dcd", *DECEMBER): [page(docket(8))], first_page("okd", *DECEMBER): [page(docket(2))]}
     fetched = fetch.fetch_live(spark, client_for(after), str(raw), ["dcd", "nysd", "okd"], *WINTER)
@@ -189,3 +193,72 @@ def test_the_store_is_reconciled_with_the_last_valid_dockets(recorded):
 def test_only_the_last_results_of_a_page_count():
     bodies = ['{"results": [{"id": 1}], "results": 5}', '{"results": 5, "results": ["a", 1]}', '{"results": "[2]"}']
     assert listed(unnest_results(table(zip(bodies), body="string")), "docket") == ['"a"', "1"]
+
+
+@pytest.mark.parametrize(
+    ("condition", "months"),
+    [("true", 9), ("court = 'dcd'", 3), ("court IN ('dcd', 'okd') AND slice_end >= DATE '2016-02-01'", 2), ("court = ''", 0)],
+)
+def test_a_filter_prunes_the_months_that_a_scan_requests(spark, tmp_path, condition, months):
+    def answer(url: str, headers: dict[str, str]) -> Response:
+        (tmp_path / url.partition("?")[2]).touch()
+        return Response(200, "{}")
+
+    pulls = [(1, court, WINTER[0], day("2016-02-10")) for court in ("dcd", "nysd", "okd")]
+    scan = scan_api(spark, ApiClient(API_ROOT, "made-up", pause=0, transport=answer), pulls).where(condition)
+    tasks = listed(scan.selectExpr("spark_partition_id()"))
+    assert len(set(tasks)) == len(tasks) == len(list(tmp_path.iterdir())) == months
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_pulls(spark, tmp_path):
+    def jobs(pulls: int) -> int:
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        fetch.fetch_live(spark, client_for({}), f"{tmp_path}/{pulls}", [f"c{n}" for n in range(pulls)], *WINTER)
+        return scheduler.numTotalJobs() - before
+
+    assert jobs(60) <= jobs(2) + 3
+    assert len(fetch.recordings(spark, f"{tmp_path}/60").versions()) == 1
+
+
+def test_a_live_pull_that_met_a_429_is_logged_and_rebuilds_to_the_same_store(spark, raw, tidy, store):
+    script = {first_page("dcd", *DECEMBER): [Response(429, "{}", retry_after="300"), page(docket(1))]}
+    script[first_page("okd", *JANUARY)] = [Response(None), page()]
+    fetch.fetch_live(spark, client_for(script), str(raw), ["dcd", "okd"], *WINTER)
+    rebuilt = load.rebuild(fetch.recordings(spark, str(raw)).read(), API_ROOT, str(raw), str(tidy), store)
+    assert_rows(rebuilt, "case_id", 1)
+    logged = fetch.retry_log(spark, str(raw))
+    assert_rows(logged, "attempt http_status gave_up", (1, 429, False), (1, None, False))
+    assert_rows(logged.where("http_status = 429"), "wait_seconds", 300.0)
+    fetch.fetch_live(spark, client_for({}), str(raw), "dcd", *WINTER)
+    assert_rows(fetch.retry_log(spark, str(raw)), "http_status", None)
+
+
+def test_the_client_warns_before_it_waits(caplog):
+    heard, responses = [], iter([Response(503, retry_after="200"), page()])
+    statuses(ApiClient(API_ROOT, transport=lambda *_: next(responses), sleep=lambda _: heard.append(caplog.text)))
+    assert "Attempt 1 of 8" in heard[0] and "status 503; waiting 200.0 s" in heard[0]
+
+
+def test_a_replay_logs_each_failed_attempt_with_its_back_off(spark, tmp_path):
+    data_dir = AwkwardTables(seed=2).write(tmp_path)
+    both = fetch_retry_log(spark, data_dir).toArrow(), run_sql(data_dir, FAILED_ATTEMPTS)
+    found, expected = (rows.sort_by("response_id") for rows in both)
+    assert_same_rows(found.drop_columns("wait_seconds"), expected.drop_columns("wait_seconds"))
+    jitter = found["wait_seconds"].to_numpy() - expected["wait_seconds"].to_numpy()
+    assert 0 <= jitter.min() < jitter.max() <= 1 and found["wait_seconds"].to_numpy().max() == 120
+
+
+def test_the_pulls_that_a_coverage_report_writes_close_its_gaps(spark, recorded, raw, tmp_path):
+    stored = cases("case_id filing_date", (1, "2015-12-01"), (2, "2016-01-31"), (3, None))
+    courts, partial = table([("okd",)], court_slug="string"), recorded.where("response_id = 1")
+    assert_rows(
+        fetch.plan_gap_pulls(stored, courts, partial, API_ROOT, str(tmp_path / "pulls")),
+        "*",
+        ("dcd", "2015-12-01", "2015-12-15", "unpulled", 1), ("dcd", "2015-12-15", "2016-01-01", "complete", 0),
+        ("dcd", "2016-01-01", "2016-02-01", "lost", 1), ("okd", "2015-12-01", "2016-02-01", "unpulled", 0),
+    )
+    fetch.fetch_pulls(read_published(spark, str(tmp_path / "pulls")), client_for({}), str(raw))
+    both = fetch.recordings(spark, str(raw)).read().unionByName(partial, allowMissingColumns=True)
+    assert_rows(fetch.plan_gap_pulls(stored, courts, both, API_ROOT, str(tmp_path / "pulls")), "status", *["complete"] * 2)
+    assert read_published(spark, str(tmp_path / "pulls")).isEmpty()
