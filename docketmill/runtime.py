@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from docketmill import filesystem
@@ -21,6 +23,8 @@ PYTHON_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Leave ``master`` unset under ``spark-submit``."""
@@ -40,7 +44,9 @@ def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSessi
     """A session on the same cluster that differs from ``spark`` by ``settings``. No other query sees them."""
     sibling = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
-        sibling.conf.set(name, value)
+        # Settings of the cluster itself cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
     return sibling
 
 
@@ -80,9 +86,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         root = f"file://{tempfile.gettempdir()}"
     folder = f"{root.rstrip('/')}/docketmill-{label}-{uuid.uuid4().hex}"
     filesystem.make_transient_folder(spark, folder)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the scratch folders that this thread has made within it."""
+    outer = _scoped_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            filesystem.remove_transient_folder(spark, folder)
+
+
 def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
