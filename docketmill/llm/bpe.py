@@ -5,7 +5,8 @@ ids back to the words' positions. The commonest words, which would be the hot ke
 the positions of the other words are shuffled, while each document travels once, compressed and with gaps for them.
 The joins to the two broadcast tables work on whole arrays, which keeps the order without a row per word or id.
 
-A null text is empty and has no ids. Every input row gives one output row, repeated rows and null ids included.
+A null text is empty and has no ids. Every input row gives one output row, repeated rows and null ids included, so
+an empty table gives an empty one. A task holds the words and the ids of one whole text at least.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from docketmill.runtime import release, spread
 # At most this many words, of at most this many bytes and so of about as many ids, are broadcast.
 COMMON_WORDS = 500_000
 _LONGEST_COMMON_WORD = 48
+USES_PER_SALT = 200_000
 
 # Arrow hashes the common words anew for each lookup, so one serves several batches.
 _BATCHES_PER_LOOKUP = 2
@@ -99,6 +101,24 @@ def _outlines(texts: DataFrame, words: Column, common: DataFrame, gap: np.unsign
     return split.select("key", map_column(join_common_words, "binary", F.col("words")).alias("outline"))
 
 
+def _join_words(positions: DataFrame, entries: DataFrame, table: DataFrame) -> DataFrame:
+    """Join on ``word``. One that is too long to broadcast but is used very often is salted, by its number of uses."""
+    is_long = F.octet_length("word") > _LONGEST_COMMON_WORD
+    hot = table.where(is_long & (F.col("uses") > USES_PER_SALT)).select("word", F.ceil(F.col("uses") / USES_PER_SALT))
+    if hot.isEmpty():
+        return positions.join(entries, "word")
+    ways = hot.toDF("word", "ways").orderBy(F.desc("ways"), "word").limit(COMMON_WORDS)
+    ways = F.broadcast(ways.groupBy(F.xxhash64("word").alias("word_hash")).agg(F.max("ways").alias("ways")))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        sized = rows.join(ways, F.xxhash64("word") == F.col("word_hash"), "left").fillna(1, "ways")
+        return sized.withColumn("salt", salt).drop("word_hash", "ways")
+
+    return salted(positions, F.pmod(F.xxhash64("key", "position"), F.col("ways"))).join(
+        salted(entries, F.expr("explode(sequence(0L, ways - 1))")), ["word", "salt"]
+    )
+
+
 def _fillings(texts: DataFrame, words: Column, common: DataFrame, table: DataFrame) -> DataFrame:
     """``(key, filling)``: the ids of each document's other words, in the order of their positions.
 
@@ -108,7 +128,7 @@ def _fillings(texts: DataFrame, words: Column, common: DataFrame, table: DataFra
         "key", F.posexplode_outer("words").alias("position", "word")
     )
     known = F.broadcast(common.select("word"))
-    joined = positions.join(known, "word", "left_anti").join(table.join(known, "word", "left_anti"), "word")
+    joined = _join_words(positions.join(known, "word", "left_anti"), table.join(known, "word", "left_anti"), table)
     found = settle(joined.select("key", "position", "ids"))
     release(table)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))

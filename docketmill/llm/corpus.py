@@ -33,6 +33,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.when(F.col("text") != "", F.xxhash64("text")).alias("text_hash"))
 
 
+def other_columns(docs: DataFrame) -> Column:
+    """A text that stands for all of a row but its ``text``, whatever the types of its columns."""
+    others = [column for name, column in zip(docs.columns, all_columns(docs)) if name != "text"]
+    return F.to_json(F.array(*(column.cast("string").cast("binary") for column in others)))
+
+
 def keyed_documents(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """``(key, document)`` with each whole row in a struct, where its names cannot clash with working columns."""
     return docs.select((document_key() if key is None else key).alias("key"), F.struct("*").alias("document"))

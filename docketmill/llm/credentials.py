@@ -156,12 +156,14 @@ def _between(pages: Column, start: Column, end: Column) -> Column:
 
 
 def redact_credentials(docs: DataFrame, placeholder: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
-    """``docs`` with ``placeholder`` in the place of each reported span. Spans that overlap or touch become one.
+    """``docs`` with ``placeholder`` in the place of each secret and identifier. Spans that overlap or touch become one.
 
-    All rows and columns stay. ``n_chars``, if there is one, follows a changed text.
+    Endpoints stay, as an address alone opens nothing. All rows and columns stay. ``n_chars``, if there is one,
+    follows a changed text.
     """
     earlier = Window.partitionBy("key").orderBy("start", "detector").rowsBetween(Window.unboundedPreceding, -1)
-    spans = find_credentials(docs, reach).withColumn("covered", F.max("end").over(earlier))
+    spans = find_credentials(docs, reach).where(F.col("role") != ENDPOINT)
+    spans = spans.withColumn("covered", F.max("end").over(earlier))
     clear = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
     opens_cut = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
     cuts = spans.groupBy("key").agg(

@@ -4,13 +4,15 @@
 2. The nodes are cut into overlapping clusters, and a graph is built on each.
 3. Each node's adjacency lists from all its clusters are united.
 4. In each of its clusters, a node searches the united graph from the medoid and from itself, expanding over its range.
-5. Every pair found is verified in double precision. Tasks return counts and spanning stars, never the pairs.
+5. Every pair found is verified in double precision. Tasks return spanning stars and, for each node, bitmaps of its
+   partners, never the pairs. The bitmaps are OR-merged, so a pair counts once whichever of its nodes finds it.
    In a tight group of near copies, the triangle inequality verifies all links at once, and prefix sums count them.
 6. A sample of the nodes is compared with all the others, and the search is widened if it found too little.
+   If that does not help, an exact pass compares all vectors that the clusters cannot prove to be apart.
 
 Vectors are compared only if they have the same non-null label and the same length. One that is null, empty or zero, or
 that has a null or non-finite component, is linked to nothing. Each row is a vector of its own, so a repeated row is
-linked to its twin.
+linked to its twin. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import acos, cos, pi, sqrt
+from math import acos, cos, inf, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.llm.execution import map_batches
+from docketmill.llm.packets import run_starts
 from docketmill.llm.prefix_sums import with_sums_before
 from docketmill.llm.proximity_graph import adjacency, build_graph, medoid, paired_dots, range_search
-from docketmill.llm.vector_shards import block_of, every_block, overlapping_clusters, unit_vectors
+from docketmill.llm.vector_shards import UNLIMITED, every_block, overlapping_clusters, unit_vectors
 from docketmill.operators.components import connected_components
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize
@@ -40,6 +43,9 @@ _log = logging.getLogger(__name__)
 _RANGE_SLACK = 1.25
 _ATTEMPTS = 3
 
+# An audit with fewer linked vectors than this says little, and is repeated once on a larger sample.
+_LEAST_AUDITED, _AUDIT_GROWTH = 30, 10
+
 # Safe bounds on the rounding errors of a cosine in the graph search, and of an angle in double precision.
 _SINGLE_PRECISION_ERROR = 1e-5
 _ANGLE_ERROR = 1e-6
@@ -49,20 +55,26 @@ _ANGLE_ERROR = 1e-6
 class GraphSettings:
     """``shard_size`` bounds a cluster's homes, and the guests that a task holds beside them.
 
-    ``degree``, ``beam`` and ``alpha`` shape the graph, and ``overlap`` is that of ``overlapping_clusters``. The audit
-    collects and broadcasts ``audit_size`` vectors, and asks for a recall of ``least_recall``.
+    ``degree``, ``beam`` and ``alpha`` shape the graph, and ``overlap`` and ``probes`` the clusters. The audit collects
+    and broadcasts ``audit_size`` vectors, or ten times as many, and asks for a recall of ``least_recall``.
     """
 
     shard_size: int = 512
     overlap: float = 2.5
+    probes: int = 16
     degree: int = 16
     beam: int = 20
     alpha: float = 1.2
     audit_size: int = 2000
     least_recall: float = 0.95
+    is_exact: bool = False
 
     def widened(self) -> GraphSettings:
-        return replace(self, overlap=2 * self.overlap + 1, degree=2 * self.degree, beam=2 * self.beam)
+        wider = replace(self, overlap=2 * self.overlap + 1, probes=4 * self.probes)
+        return replace(wider, degree=2 * self.degree, beam=2 * self.beam)
+
+    def exact(self) -> GraphSettings:
+        return replace(self, overlap=inf, probes=UNLIMITED, is_exact=True)
 
 
 def _digest() -> Column:
@@ -106,46 +118,38 @@ def _places(nodes: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(nodes, among.combine_chunks()).fill_null(-1).to_numpy().astype(int)
 
 
-class _Links:
-    """What one task learns about its nodes: their numbers of links, and a forest that connects them.
-
-    A pair is counted only in the home of its node of lesser ``luck``, so that it is counted once, and for both.
-    """
-
-    def __init__(self, rows: pa.Table) -> None:
-        self._nodes, self._copies, self._luck = (rows[name].to_numpy() for name in ("node", "copies", "luck"))
-        self._links, self._partners = np.zeros((2, len(rows)), np.int64)
-        self._roots = np.arange(len(rows))
-
-    def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
-        while (apart := self._roots[a] != self._roots[b]).any():
-            a, b = self._roots[a[apart]], self._roots[b[apart]]
-            np.minimum.at(self._roots, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(self._roots[self._roots], self._roots):
-                self._roots = self._roots[self._roots]
-
-    def add_pairs(self, queries: np.ndarray, homes: np.ndarray) -> None:
-        counts_here = self._luck[homes] < self._luck[queries]
-        queries, homes = queries[counts_here], homes[counts_here]
-        for one, other in ((queries, homes), (homes, queries)):
-            np.add.at(self._links, one, self._copies[other])
-            np.add.at(self._partners, one, 1)
-        self._unite(queries, homes)
-
-    def add_all(self, queries: np.ndarray, homes: np.ndarray) -> None:
-        """Link each of the queries to each of the homes, by sorting instead of listing the pairs."""
-        for one, other, rank in ((queries, homes, self._luck), (homes, queries, ~self._luck)):
-            other = other[rank[other].argsort()]
-            below = rank[other].searchsorted(rank[one])
-            self._links[one] += np.append(0, np.cumsum(self._copies[other]))[below]
-            self._partners[one] += below
-        if len(queries):
-            group = np.append(queries, homes)
-            self._unite(group, np.full_like(group, homes[0]))
-
-    def table(self) -> pa.Table:
-        found = {"root": self._nodes[self._roots], "links": self._links, "partners": self._partners}
-        return pa.table({"node": self._nodes} | found).filter(self._partners > 0)
+def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the first that the links from ``a`` to ``b`` lead to."""
+    roots = np.arange(count)
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+    return roots
+
+
+def _as_bitmaps(linked: np.ndarray, block: pa.Table, shard: pa.Table) -> pa.Table:
+    """``(node, root, word, bits)`` for both ends of each link. A partner is bit ``seat % 64`` of word ``seat // 64``."""
+    nodes, seats = (np.concatenate([block[name], shard[name]]) for name in ("node", "seat"))
+    queries, homes = np.nonzero(linked)
+    own, other = np.append(queries, len(block) + homes), np.append(len(block) + homes, queries)
+    words, word_of = np.unique(seats >> 6, return_inverse=True)
+    cells = own * len(words) + word_of[other]
+    order, roots = cells.argsort(), _roots(len(nodes), queries, len(block) + homes)
+    starts = run_starts(cells[order])
+    rows, at = np.divmod(cells[order[starts]], len(words))
+    bits = np.bitwise_or.reduceat(1 << (seats[other[order]] & 63), starts)
+    return pa.table({"node": nodes[rows], "root": nodes[roots[rows]], "word": words[at], "bits": bits})
+
+
+def _counted_in_balls(block: pa.Table, shard: pa.Table) -> np.ndarray:
+    """The pairs that ``_links_in_balls`` counts: the query is at home in a ball that the other node lies inside."""
+    counted = np.zeros((len(block), len(shard)), bool)
+    visitors, visited = pc.list_parent_indices(shard["visited"]).to_numpy(), pc.list_flatten(shard["visited"]).to_numpy()
+    queries, at = np.nonzero(block["ball"].fill_null(0).to_numpy()[:, None] == visited)
+    counted[queries, visitors[at]] = block["luck"].to_numpy()[queries] < shard["luck"].to_numpy()[visitors[at]]
+    return counted
 
 
 def _tight_group(queries: np.ndarray, homes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -157,31 +161,39 @@ def _tight_group(queries: np.ndarray, homes: np.ndarray, threshold: float) -> tu
     return reaches_core & (to_home[~core].min(initial=np.inf) - to_query > reach + _ANGLE_ERROR), core
 
 
-def _search_block(block: pa.Table, shard: pa.Table, threshold: float, beam: int) -> pa.Table:
-    """The verified links between a block of queries and a cluster's homes, as counts and a root for each node."""
-    links = _Links(pa.concat_tables([shard, block], promote_options="default"))
-    if not len(block):
-        return links.table()
-    points, queries = unit_vectors(shard["embedding"]), unit_vectors(block["embedding"])
-    is_home = shard["home"].to_numpy()
-    settled, core = _tight_group(queries, points[is_home], threshold)
-    links.add_all(len(shard) + np.flatnonzero(settled), np.flatnonzero(is_home)[core])
-
+def _walk(
+    queries: np.ndarray, own_places: np.ndarray, shard: pa.Table, points: np.ndarray, threshold: float, beam: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Candidate pairs from a range search over the part of the united graph that lies in this cluster."""
     sources = pc.list_parent_indices(shard["neighbours"]).to_numpy()
     targets = _places(pc.list_flatten(shard["neighbours"]), shard["node"])
     inside = np.flatnonzero(targets >= 0)[targets[targets >= 0].argsort(kind="stable")]
-    graph, seeking = adjacency(len(shard), sources[inside], targets[inside]), np.flatnonzero(~settled)
-    starts = np.column_stack([np.full(len(block), medoid(points)), _places(block["node"], shard["node"])])[seeking]
+    graph = adjacency(len(shard), sources[inside], targets[inside])
+    starts = np.column_stack([np.full(len(queries), medoid(points)), own_places])
     widened = cos(min(_RANGE_SLACK * acos(threshold), pi)) - _SINGLE_PRECISION_ERROR
-    for query, point in range_search(np.float32(queries[seeking]), np.float32(points), graph, starts, beam, widened):
-        query, point = seeking[query[is_home[point]]], point[is_home[point]]
-        verified = paired_dots(queries, query, points, point) >= threshold
-        links.add_pairs(len(shard) + query[verified], point[verified])
-    return links.table()
+    return range_search(np.float32(queries), np.float32(points), graph, starts, beam, widened)
+
+
+def _search_block(block: pa.Table, shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Table:
+    """The verified links between a block of queries and a cluster's homes."""
+    if not len(block):
+        return pa.table(dict.fromkeys(("node", "root", "word", "bits"), np.empty(0, np.int64)))
+    points, queries, is_home = unit_vectors(shard["embedding"]), unit_vectors(block["embedding"]), shard["home"].to_numpy()
+    if settings.is_exact:
+        linked = queries @ points.T >= threshold
+    else:
+        settled, core = _tight_group(queries, points[is_home], threshold)
+        linked, seeking = np.zeros((len(block), len(shard)), bool), np.flatnonzero(~settled)
+        linked[np.ix_(settled, np.flatnonzero(is_home)[core])] = True
+        own_places = _places(block["node"], shard["node"])[seeking]
+        for query, point in _walk(queries[seeking], own_places, shard, points, threshold, settings.beam):
+            linked[seeking[query], point] = paired_dots(queries, seeking[query], points, point) >= threshold
+    is_other = block["node"].to_numpy()[:, None] != shard["node"].to_numpy()
+    return _as_bitmaps(linked & is_home & is_other & ~_counted_in_balls(block, shard), block, shard)
 
 
 def _links_in_balls(members: DataFrame) -> DataFrame:
-    """``_Links.add_all`` for balls of any size: each node inside one is linked to all of its homes."""
+    """Each node inside a ball is linked to all of its homes. A pair counts here if the home has the lesser ``luck``."""
     copies, at_home = F.col("copies"), F.col("home").cast("long")
     amounts = {"links": copies, "partners": F.lit(1)}
     values = amounts | {f"home_{name}": at_home * amount for name, amount in amounts.items()}
@@ -198,26 +210,51 @@ def _links_in_balls(members: DataFrame) -> DataFrame:
     return rooted.select("node", "root", *map(counted, amounts))
 
 
-def _links_in_shards(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _seats(shards: DataFrame, balls: DataFrame | None) -> DataFrame:
+    """Each node's ``seat``, next to those of its home's other nodes, its own ``ball`` and the others it has ``visited``."""
+    homes = shards.where("home").select("cluster", "node", "copies").repartition("cluster")
+    seated = homes.sortWithinPartitions("cluster", "node").select("node", "copies", F.monotonically_increasing_id())
+    ball, inside = F.xxhash64("cluster"), shards.limit(0) if balls is None else balls
+    own, visited = F.max(F.when(F.col("home"), ball)), F.collect_list(F.when(~F.col("home"), ball))
+    in_balls = inside.groupBy("node").agg(own.alias("ball"), visited.alias("visited"))
+    return materialize(seated.toDF("node", "copies", "seat").join(in_balls, "node", "left"))
+
+
+def _count_partners(bitmaps: DataFrame, seats: DataFrame) -> DataFrame:
+    """``(node, root, links, partners)`` from the bitmaps of all tasks. A partner with copies is a link to each."""
+    further = F.struct((F.col("seat") % 64).cast("int").alias("bit"), (F.col("copies") - 1).alias("copies"))
+    copied = seats.where("copies > 1").groupBy(F.shiftright("seat", 6).alias("word")).agg(F.collect_list(further))
+    merged = bitmaps.groupBy("node", "word").agg(F.bit_or("bits").alias("bits"))
+    partners = F.bit_count("bits").cast("long")
+    links = F.aggregate("copied", partners, lambda total, seat: total + F.getbit("bits", seat["bit"]) * seat["copies"])
+    counted = join_lookup(merged, copied.toDF("word", "copied"), "word", "left", like=bitmaps)
+    counts = counted.groupBy("node").agg(F.sum(F.coalesce(links, partners)).alias("links"), F.sum(partners).alias("partners"))
+    stars = bitmaps.select("node", "root", F.lit(0), F.lit(0)).distinct()
+    return counts.selectExpr("node", "node AS root", "links", "partners").union(stars)
+
+
+def _links_in_shards(members: DataFrame, seats: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     blocks = F.greatest(F.ceil((F.col("rows") - F.col("homes")) / settings.shard_size), F.lit(1))
-    members = members.withColumn("block", F.when(F.col("home"), 0).otherwise(block_of(blocks)))
+    # Guests whose seats share a word stay together, which keeps the bitmaps of a large group full.
+    block = F.when(F.col("home"), 0).otherwise(F.pmod(F.xxhash64("cluster", F.shiftright("seat", 6)), blocks))
+    members = members.join(seats.drop("copies"), "node").withColumn("block", block)
     residents = members.where("block = 0")
     shards = residents.join(_united_graph(residents, settings), "node").withColumn("block", every_block(blocks))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_block(block, shard.sort_by("luck"), threshold, settings.beam)
+        return _search_block(block, shard.sort_by("luck"), threshold, settings)
 
     # New column identities let Spark tell the two sides of the cogroup apart.
     queries = _dealt(members.where("seeking").toDF(*members.columns), "cluster", "block")
     paired = queries.cogroup(_dealt(shards.toDF(*shards.columns), "cluster", "block"))
-    return paired.applyInArrow(search, "node long, root long, links long, partners long")
+    return _count_partners(materialize(paired.applyInArrow(search, "node long, root long, word long, bits long")), seats)
 
 
 def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """``(node, root, links, partners)``, several per node. ``links`` counts vectors and ``partners`` nodes."""
-    slim = nodes.select("cluster", "node", "luck", "copies", "embedding")
-    shards, balls = overlapping_clusters(slim, settings.shard_size, sqrt(2 - 2 * threshold), settings.overlap)
-    found = _links_in_shards(shards, threshold, settings)
+    slim, radius = nodes.select("cluster", "node", "luck", "embedding", "copies"), sqrt(2 - 2 * threshold)
+    shards, balls = overlapping_clusters(slim, settings.shard_size, radius, settings.overlap, settings.probes)
+    found = _links_in_shards(shards, _seats(shards, balls), threshold, settings)
     return materialize(found if balls is None else found.unionByName(_links_in_balls(balls)))
 
 
@@ -231,7 +268,7 @@ def _true_partners(nodes: DataFrame, threshold: float, audit_size: int) -> DataF
     shared = nodes.sparkSession.sparkContext.broadcast(by_space)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, 2048) for whole in batches for start in range(0, len(whole), 2048)):
+        for batch in (whole.slice(start, 512) for whole in batches for start in range(0, len(whole), 512)):
             for space in shared.value.keys() & batch["cluster"].unique().to_pylist():
                 (sampled, queries), rows = shared.value[space], batch.filter(pc.equal(batch["cluster"], space))
                 near = queries @ unit_vectors(rows["embedding"]).T >= threshold
@@ -242,22 +279,25 @@ def _true_partners(nodes: DataFrame, threshold: float, audit_size: int) -> DataF
     return materialize(counts.groupBy("node").agg(F.sum("partners").alias("true_partners")))
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """The lesser of the recall over the sample's links and its mean over the sample's nodes."""
+def _recall(found: DataFrame, truth: DataFrame) -> float | None:
+    """The lesser of the recall over the sample's links and its mean over the sample's nodes; None without any."""
     both = truth.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left").fillna(0)
     pooled, mean = F.sum("partners") / F.sum("true_partners"), F.avg(F.col("partners") / F.col("true_partners"))
-    return both.agg(F.least(pooled, mean, F.lit(1.0))).first()[0]
+    return both.agg(F.least(pooled, mean)).first()[0]
 
 
-def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
-    truth = _true_partners(nodes, threshold, settings.audit_size)
+def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float | None]:
+    truth, attempt = _true_partners(nodes, threshold, settings.audit_size), settings
+    if truth.count() < _LEAST_AUDITED and nodes.count() > settings.audit_size:
+        truth = _true_partners(nodes, threshold, _AUDIT_GROWTH * settings.audit_size)
     for _ in range(_ATTEMPTS):
-        found = _search(nodes, threshold, settings)
-        if (recall := _recall(found, truth)) >= settings.least_recall:
-            break
-        _log.warning("The audit found a recall of only %.3f under %s.", recall, settings)
-        settings = settings.widened()
-    return found, recall
+        found = _search(nodes, threshold, attempt)
+        if (recall := _recall(found, truth)) is None or recall >= settings.least_recall:
+            return found, recall
+        _log.warning("The audit found a recall of only %.3f under %s.", recall, attempt)
+        attempt = attempt.widened()
+    found = _search(nodes, threshold, settings.exact())
+    return found, _recall(found, truth)
 
 
 def embedding_groups(
@@ -266,7 +306,8 @@ def embedding_groups(
     """``(vec_id, n_links, component_id, kept, audited_recall)`` for each row of ``(vec_id, embedding, label)``.
 
     No pair with a cosine below ``threshold`` is linked. ``component_id`` is the least ``vec_id`` that links lead to,
-    and ``kept`` says whether that is the row's own. A null id counts as greater than any other.
+    and ``kept`` says whether that is the row's own. A null id counts as greater than any other. ``audited_recall`` is
+    null if no audited vector has a partner, as nothing was measured then.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
@@ -287,5 +328,5 @@ def embedding_groups(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )

@@ -48,7 +48,15 @@ def map_column(work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_
     return F.arrow_udf(_tidily(work), result_type)(column)
 
 
+def write_and_free(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as Parquet and free the shuffle files behind them at once."""
+    _freeing(rows).write.parquet(folder)
+
+
+def _freeing(rows: DataFrame) -> DataFrame:
+    return in_session(rows, sibling_session(rows.sparkSession, {_FREE_SHUFFLES: "true"}))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files behind them at once, not at some later garbage collection."""
-    spark = rows.sparkSession
-    return materialize(in_session(rows, sibling_session(spark, {_FREE_SHUFFLES: "true"})), spark)
+    return materialize(_freeing(rows), rows.sparkSession)

@@ -5,8 +5,11 @@ gives the hash of any span by one subtraction, so two spans are compared in cons
 extension of two positions is found by binary search. Three primes make 93 bits together. The bases are fixed so that
 fingerprints can be stored, which makes them proof against chance but not against an adversary.
 
-All functions here return columns and shuffle nothing. Positions count code points from 0. A null text is empty, and a
-null position or length gives null. A task needs about 25 bytes per code point of the texts in one batch.
+A fingerprint holds the text's length and hashes, and a sketch of the hashes of all its short spans: they are dealt into
+bins, and each bin keeps its least (Li, Owen and Zhang, 2012). So two stored fingerprints tell how alike their texts are.
+
+Nothing here shuffles. Positions count code points from 0. A null text is empty, a null position or length gives null,
+and an empty table gives an empty one. A task needs about 25 bytes per code point of the texts in one batch.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.llm.corpus import or_empty
@@ -25,6 +28,10 @@ from docketmill.llm.execution import map_column
 MODULI = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (1_181_783_497, 1_664_525_039, 1_566_083_941)
 
+SPAN, BINS = 10, 64
+
+_IDENTITY_DIGITS, _EMPTY_BIN = 32, "ffff"
+_SPREADER = np.uint64(0x9E3779B97F4A7C15)
 _MODULI = np.array(MODULI, np.uint64)[:, None]
 _SLAB = 1 << 15
 
@@ -82,7 +89,25 @@ class PrefixHashes:
     def fingerprints(self) -> list[str]:
         inverses = tuple(pow(base, -1, modulus) for base, modulus in zip(BASES, MODULI))
         hashes = self._span(0, self.lengths)[0] * _powers(inverses, self._starts) % _MODULI
-        return [parts.tobytes().hex() for parts in np.vstack([self.lengths.astype(np.uint64), hashes]).T.astype(">u4")]
+        identities = np.vstack([self.lengths.astype(np.uint64), hashes]).T.astype(">u4")
+        return [(identity.tobytes() + sketch.tobytes()).hex() for identity, sketch in zip(identities, self._sketches())]
+
+    def _sketches(self) -> np.ndarray:
+        """For each text and bin, 16 bits of the least hash of a span. An empty bin has all bits set."""
+        sums, modulus, total = self._sums[0], MODULI[0], int(self.lengths.sum())
+        least = np.full((len(self.lengths) + 1) * BINS, np.iinfo(np.uint64).max)
+        ends, inverse = self._starts + self.lengths, np.uint64(pow(BASES[0], -total, modulus))
+        for start in range(0, total - SPAN + 1, _SLAB):
+            end = min(start + _SLAB, total - SPAN + 1)
+            hashes = sums[start + SPAN : end + SPAN] + np.uint64(modulus) - sums[start:end]
+            # Powers counted from the end bring all spans to one exponent, which a single inverse then takes away.
+            hashes = _reduced(_reduced(hashes * self._powers[0, total - start : total - end : -1], modulus) * inverse, modulus)
+            hashes *= _SPREADER
+            hashes = (hashes ^ hashes >> np.uint64(32)) * _SPREADER
+            texts = ends.searchsorted(places := np.arange(start, end), "right")
+            texts[places + SPAN > ends[texts]] = len(ends)
+            np.minimum.at(least, texts * BINS + (hashes // np.uint64(2**64 // BINS)).view(np.int64), hashes)
+        return least.reshape(-1, BINS)[:-1].astype(">u2")
 
     def equal(self, start: np.ndarray, other: PrefixHashes, other_start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Whether both spans lie inside their texts and are equal."""
@@ -121,10 +146,27 @@ def _from_hashes(answer: Callable, result_type: str, texts: list[Column | str],
 
 
 def fingerprint(text: Column | str) -> Column:
-    """32 hex digits: the text's length and its three hashes. Equal texts have equal fingerprints."""
+    """Hex digits for the text's length, its three hashes and its sketch. Equal texts have equal fingerprints."""
     return _from_hashes(lambda hashes: pa.array(hashes.fingerprints(), pa.string()), "string", [text], [])
 
 
+def likeness(one: Column | str, other: Column | str) -> Column:
+    """From two fingerprints alone, about what share of their texts' spans both have. It is 1 for equal texts."""
+
+    def bins(digits: Column | str) -> Column:
+        return F.regexp_extract_all(F.substr(digits, F.lit(_IDENTITY_DIGITS + 1)), F.lit("...."), 0)
+
+    pairs = F.zip_with(bins(one), bins(other), lambda a, b: F.when((a != _EMPTY_BIN) | (b != _EMPTY_BIN), a == b))
+    tally = F.struct(F.lit(0).alias("same"), F.lit(0).alias("used"))
+    share = F.aggregate(
+        F.array_compact(pairs),
+        tally,
+        lambda so_far, same: F.struct((so_far["same"] + same.cast("int")).alias("same"), (so_far["used"] + 1).alias("used")),
+        lambda total: total["same"] / F.greatest(total["used"], F.lit(1)),
+    )
+    return F.when(F.equal_null(one, other), 1.0).otherwise(share)
+
+
 def spans_equal(text: Column | str, start: Column, other: Column | str, other_start: Column, length: Column) -> Column:
     """Whether two spans of ``length`` code points are equal. A span that leaves its text equals nothing."""
 
@@ -150,10 +192,10 @@ def _comparison(mine: PrefixHashes, theirs: PrefixHashes) -> pa.StructArray:
     shorter, longer = np.minimum(mine.lengths, theirs.lengths), np.maximum(mine.lengths, theirs.lengths)
     prefix = mine.extension(origin, theirs, origin, backward=False)
     suffix = np.minimum(mine.extension(mine.lengths, theirs, theirs.lengths, backward=True), shorter - prefix)
-    likeness = np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0)
+    covered = np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0)
     return pa.StructArray.from_arrays(
-        [pa.array(theirs.fingerprints(), pa.string()), prefix, suffix, likeness],
-        ["fingerprint", "common_prefix", "common_suffix", "likeness"],
+        [pa.array(theirs.fingerprints(), pa.string()), prefix, suffix, covered],
+        ["fingerprint", "common_prefix", "common_suffix", "covered"],
     )
 
 
@@ -161,8 +203,7 @@ def compare_texts(text: Column | str, **others: Column | str) -> Column:
     """A struct of the text's ``fingerprint`` and, under the name of each other text, how that one compares.
 
     A comparison has the other text's ``fingerprint``, the lengths ``common_prefix`` and ``common_suffix``, which do
-    not overlap and so enclose all differences, and ``likeness``: the share of the longer text that they cover. The
-    likeness is 1 just if the fingerprints are equal.
+    not overlap and so enclose all differences, and the share of the longer text that is ``covered`` by them.
     """
     names = list(others)
 
@@ -170,6 +211,21 @@ def compare_texts(text: Column | str, **others: Column | str) -> Column:
         fields = [pa.array(mine.fingerprints(), pa.string()), *(_comparison(mine, other) for other in theirs)]
         return pa.StructArray.from_arrays(fields, ["fingerprint", *names])
 
-    comparison = "struct<fingerprint string, common_prefix long, common_suffix long, likeness double>"
+    comparison = "struct<fingerprint string, common_prefix long, common_suffix long, covered double>"
     result_type = ", ".join(["fingerprint string", *(f"`{name}` {comparison}" for name in names)])
     return _from_hashes(answer, f"struct<{result_type}>", [text, *others.values()], [])
+
+
+def compare_documents(rows: DataFrame, *kept: Column | str, **others: str) -> DataFrame:
+    """The ``kept`` columns, the ``fingerprint`` of ``text``, and how it compares with each of the ``others`` columns.
+
+    For each name these are ``NAME_fingerprint``, the ``likeness`` as ``near_NAME``, and ``NAME_common_prefix``.
+    """
+    found, columns = rows.select(F.struct(*kept).alias("kept"), compare_texts("text", **others).alias("found")), []
+    for name in others:
+        columns += [
+            F.col(f"found.{name}.fingerprint").alias(f"{name}_fingerprint"),
+            likeness("found.fingerprint", f"found.{name}.fingerprint").alias(f"near_{name}"),
+            F.col(f"found.{name}.common_prefix").alias(f"{name}_common_prefix"),
+        ]
+    return found.select("kept.*", "found.fingerprint", *columns)

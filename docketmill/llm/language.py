@@ -10,19 +10,19 @@ sums, over every page, of what the texts alone suggest. A page is left out of it
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.llm.corpus import or_empty
-from docketmill.llm.language_model import LanguageModel, log_likelihoods
+from docketmill.llm.language_model import UNDETERMINED, LanguageModel, log_likelihoods
 from docketmill.llm.urls import bare_host, url_host
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, spread
 
-UNDETERMINED = "und"
-
 # The country suffixes under which each language is the usual one.
 COUNTRY_SUFFIXES = {
     "de": "at ch de li", "en": "au ca ie nz uk us", "es": "ar cl es mx pe", "fr": "be ca ch fr lu", "it": "it",
@@ -37,7 +37,12 @@ _DECLARATION_TRUST = 0.9
 _COUNTRY_TRUST = 0.7
 
 _LEVELS = ("suffix", "domain", "host")
-_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*+>|\z)"
+
+# As in a browser, a comment, script or style that is never closed hides the rest of the page. Other elements do not.
+_HIDDEN = (
+    r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z)"
+    r"|<(nav|footer|aside)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*+>"
+)
 _MARKUP = r"<[!/A-Za-z][^<>]*+>|&#?\w{1,10};"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*+=\s*+["']?\s*+([a-z]{2,3})(?![a-z])""",
@@ -98,8 +103,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """``(page_id, lang, confidence, text_lang, declared_lang, host, posterior)`` for each ``(page_id, url, html)``.
 
     A null or empty page, or a missing address, just lacks that evidence. With none of the four kinds, or with a model
-    that knows no language, ``lang`` is "und" and ``confidence`` is 0. Ties go to the first language by code. Repeated
-    rows each get a result and a vote. Only a few numbers per page are shuffled, and hot hosts are salted.
+    that knows no language, ``lang`` is "und" and ``confidence`` is 0. It is also "und" for a page in a language that
+    the model lacks. Ties go to the first language by code. Repeated rows each get a result and a vote, and an empty
+    table gives an empty one. Pages of any length are read whole. Only a few numbers per page are shuffled, and
+    hot hosts are salted.
     """
     languages, evidence = model.languages, _evidence(pages, model)
     names = F.lit(list(languages)).cast("array<string>")
@@ -112,12 +119,16 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         groups = materialize(evidence.groupBy(level).agg(sums.alias(f"{level}_votes")))
         rows = join_lookup(rows, groups, level, like=evidence)
 
-    def marks(conditions) -> Column:
-        return F.array(list(conditions)).cast("array<boolean>")
+    def marks(points_to: Callable[[str], Column], points_anywhere: Column) -> Column:
+        """Evidence for a language that the model lacks counts for the undetermined one."""
+        known = [points_to(language) for language in languages[:-1]]
+        unknown = points_anywhere & ~reduce(or_, known, F.lit(False))
+        return F.array([*known, unknown][: len(languages)]).cast("array<boolean>")
 
-    native = marks(F.col("suffix").isin(COUNTRY_SUFFIXES.get(language, "").split()) for language in languages)
+    suffix, countries = F.col("suffix"), " ".join(COUNTRY_SUFFIXES.values()).split()
+    native = marks(lambda language: suffix.isin(COUNTRY_SUFFIXES.get(language, "").split()), suffix.isin(countries))
     by_host = reduce(_smoothed, _LEVELS, _leaning(overall, native, _COUNTRY_TRUST))
-    claimed = marks(F.col("declared") == language for language in languages)
+    claimed = marks(lambda language: F.col("declared") == language, F.col("declared") != "")
     by_declaration = _smoothed(_leaning(overall, claimed, _DECLARATION_TRUST), "declared")
     # By Bayes' rule, P(declared | language) is proportional to P(language | declared) / P(language).
     declaration = F.zip_with(by_declaration, overall, lambda given, alone: given / alone)

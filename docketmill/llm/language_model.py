@@ -16,6 +16,8 @@ from docketmill.llm.corpus import or_empty
 from docketmill.llm.execution import map_batches, map_column
 from docketmill.runtime import spread
 
+UNDETERMINED = "und"
+
 # The model has at most this many rows of 2**16 numbers, so it is safe to collect and to send to every task.
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
@@ -31,7 +33,10 @@ _LETTERS_ONLY = re.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)))
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_chances[bucket, language]`` is the log probability of a hashed trigram in a language."""
+    """``log_chances[bucket, language]`` is the log probability of a hashed trigram in a language.
+
+    The last language, ``UNDETERMINED``, stands for all that the corpus lacks. Any trigram is about as likely there.
+    """
 
     languages: tuple[str, ...]
     log_chances: np.ndarray
@@ -55,7 +60,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the trigrams of all rows that have a ``text`` and a ``lang``. Without any, the model knows no language."""
-    named = docs.where("lang IS NOT NULL")
+    named = docs.where(F.col("lang") != UNDETERMINED)
     languages = [row.lang for row in named.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
@@ -67,9 +72,9 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     partial = map_batches(texts, _count_trigrams, "language long, bucket long, n long")
     bucket, language, total = partial.groupBy("bucket", "language").sum("n").toArrow().columns
     counts[bucket.to_numpy(), language.to_numpy()] = total.to_numpy()
-    own = counts / np.maximum(counts.sum(axis=0), 1)
-    chances = (1 - _FOREIGN_SHARE) * own + _FOREIGN_SHARE * own.mean(axis=1, keepdims=True) + 1 / (counts.sum() + 1)
-    return LanguageModel(tuple(languages), np.log(chances).astype(np.float32))
+    own = np.column_stack([counts / np.maximum(counts.sum(axis=0), 1), np.full(len(counts), 1 / len(counts))])
+    chances = (1 - _FOREIGN_SHARE) * own + _FOREIGN_SHARE * own.mean(axis=1, keepdims=True)
+    return LanguageModel((*languages, UNDETERMINED), np.log(chances).astype(np.float32))
 
 
 def log_likelihoods(text: Column | str, model: LanguageModel) -> Column:

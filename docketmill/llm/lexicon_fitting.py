@@ -1,13 +1,14 @@
 """Learning the terms and weights of a toxicity lexicon from labelled documents.
 
-Spark counts the folded words and word stems of each class and proposes those that are far commoner in toxic
-documents. A sparse logistic regression with non-negative weights then keeps the few that explain the labels, and drops
-words that merely travel with them, such as those of a much-copied document. The kept terms are fitted once more without
-the lasso, which would leave them too light.
+Spark counts the folded words and word stems of each class, and character n-grams where no spaces part the words. It
+proposes those that are far commoner in toxic documents. A sparse logistic regression with non-negative weights then
+keeps the few that explain the labels, and drops words that merely travel with them, such as those of a much-copied
+document. The kept terms are fitted once more without the lasso, which would leave them too light.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
@@ -25,11 +26,17 @@ from docketmill.llm.toxicity import ENGLISH, Lexicon, Matcher, logistic
 from docketmill.runtime import materialize, spread
 
 _STEM_LENGTHS = range(3, 11)
-_LONGEST_TERM = 40
 _LEAST_DOCUMENTS = 3
 _LEAST_LIFT = 8
 _TALLIES = ("toxic", "clean", "documents", "votes")
 
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han are written without spaces, so a run of them is a whole clause.
+_UNSPACED = re.compile(r"[\U00000e00-\U0000109f\U00001780-\U000017ff\U00003040-\U00009fff\U00020000-\U0003ffff]")
+_UNSPACED_GRAMS = (2, 3, 4)
+
+# In other scripts, a run longer than any word is words written together.
+_LONGEST_WORD, _RUN_ON_GRAMS = 40, (5, 6)
+
 # The lasso asks a new term to explain about two sightings that no other term does. The ridge only keeps weights finite.
 _LASSO, _RIDGE, _SWEEPS = 1.5, 0.01, 60
 
@@ -43,6 +50,13 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return spread(materialize(chosen.distinct().select("text", "toxic")))
 
 
+def _inner_terms(words: set[str]) -> set[str]:
+    """Entries for what may be a word inside each run that is more than one."""
+    unspaced = {word: _UNSPACED_GRAMS for word in words if not word.isascii() and _UNSPACED.search(word)}
+    runs = {word: _RUN_ON_GRAMS for word in words if len(word) > _LONGEST_WORD} | unspaced
+    return {f"*{run[at : at + n]}*" for run, sizes in runs.items() for n in sizes for at in range(len(run) - n + 1)}
+
+
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch, how many distinct words of toxic and of clean documents fit each entry.
 
@@ -52,8 +66,9 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         tallies = {name: Counter() for name in _TALLIES}
         for text, is_toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = {word for word in folder.words(text) if len(word) <= _LONGEST_TERM}
+            words = set(folder.words(text))
             stems = [f"{word[:length]}+" for length in _STEM_LENGTHS for word in words if len(word) > length]
+            stems += _inner_terms(words)
             tallies["toxic" if is_toxic else "clean"].update([*words, *stems])
             if is_toxic and (entries := words.union(stems)):
                 tallies["documents"].update(entries)

@@ -17,7 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.llm.corpus import NON_SPACE, SPACE, document_key, keyed_documents, or_empty, with_new_text
+from docketmill.llm.corpus import (
+    NON_SPACE,
+    SPACE,
+    document_key,
+    keyed_documents,
+    or_empty,
+    other_columns,
+    with_new_text,
+)
 from docketmill.llm.prefix_sums import with_sum_before
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize
@@ -40,8 +48,9 @@ def _pool() -> Column:
     return F.struct("source").alias("pool")
 
 
-def _mix_key() -> Column:
-    return document_key().withField("source", F.col("source"))
+def _mix_key(docs: DataFrame) -> Column:
+    """Equal only for rows that are equal in every column."""
+    return document_key().withField("source", F.col("source")).withField("rest", F.xxhash64(other_columns(docs)))
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -78,12 +87,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), see
     size = F.regexp_count(or_empty("text"), F.lit(f"{NON_SPACE}+")).cast("long")
     # The serial number parts identical rows, which are interchangeable, so that a range can end among them.
     serial = F.monotonically_increasing_id().alias("serial")
-    sizes = materialize(docs.select(_mix_key().alias("key"), _pool(), size.alias("size"), serial))
+    sizes = materialize(docs.select(_mix_key(docs).alias("key"), _pool(), size.alias("size"), serial))
     weights = weights.groupBy(_pool()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = sizes.groupBy("pool").agg(F.sum("size").alias("source_size")).join(weights, "pool", "left")
     targets = _with_targets(materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))), budget)
 
-    shuffled = sizes.withColumn("random_key", F.xxhash64(F.lit(seed), "key"))
+    shuffled = sizes.withColumn("random_key", F.xxhash64(F.lit(seed), F.col("key").dropFields("rest")))
     placed = with_sum_before(shuffled, F.col("size"), ["random_key", "key", "serial"], within=["pool"])
     epochs = F.expr("floor(target) DIV greatest(source_size, 1)")
     remainder = F.floor("target") - epochs * F.col("source_size")
@@ -104,7 +113,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()
     In each source, at most one row has its text cut short, at the word where the budget ends.
     """
     plan = plan_mix(docs, weights, budget, seed).where("taken > 0").select("key", "size", "taken")
-    taken = keyed_documents(docs, _mix_key()).dropDuplicates(["key"]).join(plan, "key")
+    taken = keyed_documents(docs, _mix_key(docs)).dropDuplicates(["key"]).join(plan, "key")
     copies = taken.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     shortened = _first_words(F.col("document.text"), F.col("left"))
     return with_new_text(copies, F.when(F.col("left") < F.col("size"), shortened))

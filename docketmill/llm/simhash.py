@@ -3,7 +3,8 @@
 Words are runs of anything but ASCII white space, with A-Z lower-cased. Each shingle of consecutive words, repeats
 included, is hashed with XXH64, and a fingerprint has the bits that are set in more than half of those hashes. A text
 with fewer words than a shingle is one shingle. A null text, or one without words, has fingerprint zero and is linked
-like any other. Documents with equal fingerprints are collapsed first, so copies cost no pairs.
+like any other. Documents with equal fingerprints are collapsed first, so copies cost no pairs. An empty table gives an
+empty one, and a long text needs about 100 bytes for each of its words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.llm.corpus import document_key, keyed_documents, or_empty
+from docketmill.llm.corpus import document_key, or_empty, other_columns
 from docketmill.llm.execution import map_column
 from docketmill.llm.pigeonhole import BITS, hamming_pairs
 from docketmill.operators.components import connected_components
@@ -85,6 +86,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each group of ``simhash_groups``, the row with the least ``doc_id``, unchanged and once even if repeated."""
+    """Of each group of ``simhash_groups``, the row with the least ``doc_id``, unchanged and once even if repeated.
+
+    Ties are broken by the rows' content, so the order of the input never matters.
+    """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("key")).distinct()
-    return keyed_documents(docs).dropDuplicates(["key"]).join(leaders, "key").select("document.*")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("document"), other_columns(docs).alias("rest"))
+    return rows.groupBy("key").agg(F.min_by("document", "rest").alias("document")).join(leaders, "key").select("document.*")

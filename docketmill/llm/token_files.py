@@ -12,6 +12,7 @@ compressed with zstandard on its own: the high planes are almost constant and sh
 All numbers are little-endian. ``start`` counts the ids before a document in the stream and ``offset`` in its shard.
 Each attempt of a task writes under a new name, and the index, which is written last, names only those that succeeded.
 So a lost executor leaves at most a file that nothing reads. Tasks reach the folder through PyArrow's file systems.
+An empty table gives an empty index and no shard. A task holds the ids of one whole document at least.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ exception phrases in a single pass. A term inside an exception does not count. T
     logistic(bias + sum of the weights of the terms found / sqrt(1 + words / 100))
 
 so one insult in a book means less than one in a sentence. A null or empty text scores ``logistic(bias)``. The score
-depends on nothing but the text, and no row is shuffled.
+depends on nothing but the text, and no row is shuffled. An empty table gives an empty one, and a long text needs
+about 100 bytes for each of its words.
 """
 
 from __future__ import annotations

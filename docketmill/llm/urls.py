@@ -1,4 +1,7 @@
-"""Allowing and blocking URLs with a broadcast trie over reversed host labels and path segments."""
+"""Allowing and blocking URLs with a broadcast trie over reversed host labels and path segments.
+
+A null or malformed URL has an empty host and path, one of any length is read whole, and an empty table stays empty.
+"""
 
 from __future__ import annotations
 

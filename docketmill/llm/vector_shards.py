@@ -1,8 +1,8 @@
 """Cutting a table of vectors into overlapping clusters of bounded size.
 
-Each vector has one home cluster, that of its nearest centre, and is a guest in every other whose border it lies close
-to. A cluster with too many homes is split again by k-means, so neither a hot label nor a large group of near copies
-stays in one piece. A cluster may have any number of guests, so its rows always meet in blocks.
+Each vector has one home cluster, that of its nearest centre, and is a guest in the few nearest others whose border it
+lies close to. A cluster with too many homes is split again by k-means, so neither a hot label nor a large group of near
+copies stays in one piece. A cluster may have any number of guests, so its rows always meet in blocks.
 
 Cut into pieces, a large group of near copies would have each member visit every piece. So a split first sets such a
 group apart as a ball, so small that all vectors inside it are neighbours. These need not seek each other: the ball's
@@ -30,6 +30,7 @@ _FITTING_SAMPLE = 8192
 _ROWS_PER_ROUTING_BLOCK = 4096
 _KMEANS_ROUNDS = 5
 _LEAST_SAMPLED_BALL = 8
+UNLIMITED = 1 << 62
 _FITTED = ("balls", "centres")
 
 # A safe bound on the rounding error of a distance in double precision.
@@ -116,12 +117,13 @@ def _route(block: pa.Table, fitted: pa.Table, radius: float, overlap: float) ->
     nearest, margin = scores.argmax(axis=1), radius * min(1, overlap / sqrt(points.shape[1]))
     behind = scores.max(axis=1, keepdims=True) - scores
     by_border = behind <= margin * _distances(centres, centres)[nearest] + 2 * _JITTER
+    probes = block["probes"].to_numpy()[:, None] // (1 + behind.argsort(axis=1).argsort(axis=1))
 
     to_balls = _distances(points, balls)
     inside = _is_inside(to_balls, radius)
     own = np.hstack([inside, nearest[:, None] == np.arange(len(centres))]).argmax(axis=1)
     is_seeking = block["seeking"].to_numpy()
-    joins = np.hstack([to_balls <= 1.5 * radius, by_border]) & is_seeking[:, None]
+    joins = np.hstack([to_balls <= 1.5 * radius, by_border & (probes > 0)]) & is_seeking[:, None]
     joins[np.arange(rows), own] = True
 
     row, part = np.nonzero(joins)
@@ -131,6 +133,7 @@ def _route(block: pa.Table, fitted: pa.Table, radius: float, overlap: float) ->
         "home": block["home"].to_numpy()[row] & (part == own[row]),
         "seeking": is_seeking[row] & ~settled,
         "settled": settled,
+        "probes": np.pad(probes, [(0, 0), (len(balls), 0)], constant_values=UNLIMITED)[row, part],
     }
     return pa.table({name: changed[name] if name in changed else block[name].take(row) for name in block.column_names})
 
@@ -154,14 +157,19 @@ def _split(members: DataFrame, sizes: DataFrame, shard_size: int, radius: float,
     return in_blocks.cogroup(handed_out).applyInArrow(route, schema)
 
 
-def overlapping_clusters(nodes: DataFrame, shard_size: int, radius: float, overlap: float) -> Clusters:
+def overlapping_clusters(
+    nodes: DataFrame, shard_size: int, radius: float, overlap: float, probes: int = UNLIMITED
+) -> Clusters:
     """Cut ``nodes``, which has ``embedding``, a hash ``luck`` and a first ``cluster``, to find pairs within ``radius``.
 
     In d dimensions, a step of length ``radius`` moves a vector about radius / sqrt(d) towards any given border. A
     vector within ``overlap`` such moves of a border is a guest beyond it. From an overlap of sqrt(d) on, it surely
-    visits the home of everything within ``radius``.
+    visits the home of everything within ``radius``, if its ``probes`` allow. It joins its r-th nearest centre with
+    1/r of the probes that it came with, and not at all once that is less than one. So however dense the vectors are,
+    their copies stay few.
     """
-    members = nodes.withColumns({"home": F.lit(True), "seeking": F.lit(True), "settled": F.lit(False)})
+    flags = {"home": F.lit(True), "seeking": F.lit(True), "settled": F.lit(False)}
+    members = nodes.withColumns(flags | {"probes": F.lit(probes).cast("long")})
     is_open, shards, balls = F.col("home") | F.col("seeking"), [], []
     while True:
         counts = F.count_if("home").alias("homes"), F.count_if(is_open).alias("rows")

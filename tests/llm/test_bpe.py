@@ -7,7 +7,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
-from docketmill.llm import queries
+from docketmill.llm import bpe, queries
 from docketmill.llm.bpe import decoded_text, encode_documents
 from docketmill.llm.vocabularies import tokenizer_path
 from docketmill.runtime import materialize
@@ -54,3 +54,13 @@ def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     (path := tmp_path / "across.json").write_text(json.dumps({"version": "1.0", "model": model}))
     with pytest.raises(ValueError, match="each word on its own"):
         encode_documents(documents(), str(path))
+
+
+def test_a_much_used_long_word_is_salted(monkeypatch, no_broadcast):
+    monkeypatch.setattr(bpe, "USES_PER_SALT", 10)
+    salts, join_words = [], bpe._join_words
+    monkeypatch.setattr(bpe, "_join_words", lambda *sides: salts.append(materialize(join_words(*sides))) or salts[0])
+    path, texts = tokenizer_path(queries.WORD_TOKENIZER), [f"{n} https://a.test/{'terms/' * 9}" for n in range(60)]
+    encoded, tokenizer = encode_documents(documents(*enumerate(texts)), path, 5), Tokenizer.from_file(path)
+    assert_rows(encoded, "id_bytes", *(packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts))
+    assert salts[0].select("salt").distinct().count() == 6

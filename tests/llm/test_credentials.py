@@ -7,7 +7,7 @@ import random
 import re
 
 from docketmill.llm import queries
-from docketmill.llm.credentials import credential_spans, find_credentials, redact_credentials
+from docketmill.llm.credentials import DETECTORS, credential_spans, find_credentials, redact_credentials
 from tests.helpers import assert_rows, listed, physical_plan
 from tests.llm.samples import AWKWARD, documents, table_rows, with_clashing_columns
 
@@ -68,6 +68,7 @@ def test_redaction_changes_only_the_spans():
     secrets = {
         f'é token = "{HEX}x" and {HEX}': 'é token = "#" and #',
         f"{ACCESS}{HEX} 😀": "# 😀",
+        f"{HEX}, see http://a.test or db://ana:pw@db.test": "#, see http://a.test or db://ana:#@db.test",
         f"{'😀' * 1023} {HEX}\n" * 300: f"{'😀' * 1023} #\n" * 300,
     }
     docs = with_clashing_columns(documents(*AWKWARD, *((9, text, None) for text in secrets)))
@@ -79,3 +80,29 @@ def test_redaction_changes_only_the_spans():
 
 def test_an_empty_corpus_has_no_spans():
     assert credential_spans(documents()).isEmpty()
+
+
+def links_by_hand(text: str, reach: int) -> list[tuple]:
+    """``(kind, start, end, partners)`` from comparing all pairs of candidates."""
+    found = [
+        (detector, *match.span(1))
+        for detector in DETECTORS
+        for match in re.finditer(detector.pattern, text, re.ASCII)
+        if re.search(detector.valid, match[1])
+    ]
+    borders = [start for detector, start, _ in found if detector.kind == "scope"]
+    parts = [(*span, sum(border <= span[1] for border in borders)) for span in found if span[0].kind != "scope"]
+    reported = []
+    for own, start, end, scope in parts:
+        near = [other for other, since, until, there in parts if there == scope and max(since - end, start - until) <= reach]
+        partners = sorted({other.role for other in near if (other.role == "secret") != (own.role == "secret")})
+        reported += [(own.kind, start, end, partners)] if partners or own.strong else []
+    return reported
+
+
+def test_links_agree_with_comparing_all_pairs():
+    draw = random.Random(1)
+    pieces = [ACCESS, HEX, OPAQUE, "user=ana", "pwd=tulip7", "host=db.test", "db://a:pw@b.test", "10.0.0.1:54", "\n\n"]
+    texts = [" ".join(draw.choices([*pieces, *["and so on"] * 14], k=25)) for _ in range(300)]
+    found = listed(find_credentials(documents(*enumerate(texts)), reach=21), "doc_id kind start end partners")
+    assert sorted(found) == sorted((n, *span) for n, text in enumerate(texts) for span in links_by_hand(text, 21))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from docketmill.llm import embeddings
 from docketmill.llm.embeddings import GraphSettings, embedding_groups
 from docketmill.llm.proximity_graph import build_graph, greedy_search, medoid, robust_prune
 from docketmill.llm.vector_shards import overlapping_clusters
@@ -107,3 +108,40 @@ def test_an_empty_table_and_a_faulty_threshold():
     assert embedding_groups(vectors()).isEmpty()
     with pytest.raises(ValueError, match="cosine"):
         embedding_groups(vectors(), 98)
+
+
+def planted_pairs(count: int, dimensions: int, crowding: float = 0.0):
+    """Row ``count + n`` has a cosine of 0.9805 with row ``n``."""
+    draw = np.random.default_rng(5)
+    base, noise = unit(draw.normal(size=(count, dimensions)) + crowding), draw.normal(size=(count, dimensions))
+    aside = unit(noise - base * (noise * base).sum(axis=1, keepdims=True))
+    points = np.vstack([base, 0.9805 * base + np.sqrt(1 - 0.9805**2) * aside])
+    return vectors(*((n, point, 0) for n, point in enumerate(points.tolist())))
+
+
+def test_a_pair_counts_if_either_of_its_vectors_visits_the_other(monkeypatch):
+    made, cluster = [], embeddings.overlapping_clusters
+    monkeypatch.setattr(embeddings, "overlapping_clusters", lambda *given: made.append(cluster(*given)) or made[-1])
+    rows = planted_pairs(300, 5)
+    found = embedding_groups(rows, settings=GraphSettings(shard_size=150, overlap=0.3, beam=200, least_recall=0))
+    places = made[0].shards.join(rows, "embedding").select("vec_id", "cluster", "home").collect()
+    homes, visits = {row[0]: row[1] for row in places if row.home}, {row[:2] for row in places}
+    ways = {n: ((n, homes[n + 300]) in visits) + ((n + 300, homes[n]) in visits) for n in range(300)}
+    assert list(ways.values()).count(1) >= 10
+    assert_rows(found.where("vec_id < 300"), "vec_id n_links", *((n, min(count, 1)) for n, count in ways.items()))
+
+
+def test_dense_vectors_are_copied_only_as_often_as_their_probes_allow():
+    nodes = planted_pairs(2000, 64, crowding=3).selectExpr("embedding", "xxhash64(vec_id) AS luck", "'all' AS cluster")
+    few, many = (overlapping_clusters(nodes, 200, 0.2, 2.5, probes).shards.count() / 4000 for probes in (4, 1000))
+    assert few < 8 < many
+
+
+def test_a_failed_audit_ends_in_an_exact_pass(monkeypatch):
+    monkeypatch.setattr(embeddings, "_ATTEMPTS", 1)
+    found = embedding_groups(planted_pairs(200, 32), settings=GraphSettings(shard_size=100, probes=1, least_recall=1))
+    assert_rows(found.select("n_links", "audited_recall").distinct(), "*", (1, 1.0))
+
+
+def test_recall_that_was_not_measured_is_null():
+    assert_rows(embedding_groups(vectors((1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0))), "audited_recall", None, None)

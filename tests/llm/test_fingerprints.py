@@ -3,6 +3,7 @@ from __future__ import annotations
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,15 +11,20 @@ from pyspark.sql import functions as F
 from docketmill.llm.fingerprints import (
     BASES,
     MODULI,
+    SPAN,
     PowerTable,
     PrefixHashes,
     common_extension,
+    compare_documents,
     compare_texts,
     fingerprint,
+    likeness,
     spans_equal,
 )
-from tests.helpers import assert_rows, table
-from tests.llm.samples import AWKWARD, documents, with_clashing_columns
+from docketmill.llm.neighbours import with_next_text
+from docketmill.runtime import materialize
+from tests.helpers import assert_rows, listed, table
+from tests.llm.samples import AWKWARD, documents, prose, with_clashing_columns
 
 texts = st.text("a\x00😀", max_size=20)
 
@@ -44,7 +50,7 @@ def test_extensions_agree_with_comparing_characters(halves):
 
 
 def test_fingerprints_are_the_polynomials_of_whole_texts():
-    found = with_clashing_columns(documents(*AWKWARD)).select(fingerprint("text"))
+    found = with_clashing_columns(documents(*AWKWARD)).select(F.left(fingerprint("text"), F.lit(32)))
     assert_rows(found, "*", *(fingerprint_by_hand(text or "") for _, text, _ in AWKWARD))
     assert documents().select(fingerprint("text")).isEmpty()
 
@@ -62,4 +68,45 @@ def test_a_comparison_encloses_the_differences():
     expected += [("a", "", 0, 0, 0.0), (None, "", 0, 0, 1.0)]
     rows = table([row[:2] for row in expected], text="string", other="string")
     compared = rows.withColumn("found", compare_texts("text", draft="other")).select("text", "other", "found.draft.*")
-    assert_rows(compared, "text other common_prefix common_suffix likeness", *expected)
+    assert_rows(compared, "text other common_prefix common_suffix covered", *expected)
+
+
+def shared_spans(text: str, other: str) -> float:
+    mine, theirs = ({each[at : at + SPAN] for at in range(len(each) - SPAN + 1)} for each in (text, other))
+    return 1.0 if text == other else len(mine & theirs) / max(len(mine | theirs), 1)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("ab😀", max_size=30), min_size=1, max_size=5))
+def test_a_fingerprint_does_not_depend_on_the_other_texts_of_its_batch(batch):
+    alone = [PrefixHashes([text], PowerTable()).fingerprints()[0] for text in batch]
+    assert PrefixHashes(batch, PowerTable()).fingerprints() == alone
+
+
+def test_stored_fingerprints_alone_tell_the_share_of_common_spans():
+    text, other = prose(1, 9000), prose(2, 9000)
+    pairs = [(text, text[:at] + other[at:]) for at in range(0, len(text), 5000)]
+    pairs += [(f"a{text}b", f"c{text}d"), ("", ""), ("short", "other"), ("a dozen words", "a dozen wards"), (text, "")]
+    rows = with_clashing_columns(table(pairs, text="string", draft="string"))
+    stored = materialize(compare_documents(rows, "text", "draft", new="draft"))
+    for mine, theirs, near, again in stored.select("text", "draft", "near_new", likeness("fingerprint", "new_fingerprint")).collect():
+        assert again == near == pytest.approx(shared_spans(mine, theirs), abs=0.17)
+
+
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_each_document_gets_the_text_of_the_next_lower_id(count):
+    rows = [(-(2**63), None), (2**63 - 1, "last"), (2**63 - 2, "")][:count] + [(n * n, str(n)) for n in range(3, count)]
+    ordered = [text or "" for _, text in sorted(rows, reverse=True)]
+    found = with_next_text(with_clashing_columns(documents(*rows)))
+    assert_rows(found, "text next_text", *zip(ordered, ordered[1:] + ordered[:1]))
+
+
+def test_tied_and_missing_ids_still_form_one_circle():
+    rows = [([7, None, n][n % 3], str(n)) for n in range(300)]
+    following, seen, text = dict(listed(with_next_text(documents(*rows)), "text next_text")), [], "299"
+    for _ in rows:
+        seen.append(rows[int(text)])
+        text = following[text]
+    ids = [-1 if doc_id is None else doc_id for doc_id, _ in seen]
+    assert text == "299" and set(seen) == set(rows) and ids == sorted(ids, reverse=True)
+    assert_rows(with_next_text(documents((2, "a"), (2, "a"), (1, "c"))), "text next_text", *zip("aac", "aca"))

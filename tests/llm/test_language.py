@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from docketmill.llm import queries
 from docketmill.llm.corpus import read_corpus_table
 from docketmill.llm.language import identify_languages
-from docketmill.llm.language_model import fit_language_model
+from docketmill.llm.language_model import fit_language_model, log_likelihoods
 from tests.helpers import assert_rows, listed, table
 from tests.llm.samples import documents, table_rows, with_clashing_columns
 
@@ -67,3 +68,39 @@ def test_pages_mostly_have_the_language_of_their_path(spark, data_root):
     by_path = {(page["page_id"], page["url"].split("/")[3]) for page in table_rows(data_root / "sf0.01", "pages")}
     found = set(listed(queries.page_languages(spark, str(data_root / "sf0.01")), "page_id lang"))
     assert len(found) == len(by_path) and len(found & by_path) >= 0.98 * len(found)
+
+
+def test_only_whole_and_closed_menus_are_hidden(model):
+    openings = ["<nav-menu>", "<footer>", "<aside class='a'>" * 5000, f"<nav>{ENGLISH * 5}</nav >", "<styled>"]
+    found = identify_languages(pages(*((1, "https://a.uk/", f"{opening}{GERMAN}") for opening in openings)), model)
+    assert_rows(found, "lang", *["de"] * 5)
+
+
+def test_a_language_that_the_model_lacks_is_undetermined(model):
+    rows = [(1, "https://a.ru/", '<html lang="ru">суд рассмотрел это дело'), (2, "https://a.de/", "裁判所は事件を審理した")]
+    assert_rows(identify_languages(pages(*rows, (3, "https://a.jp/", '<html lang="ja">')), model), "lang", *["und"] * 3)
+
+
+def test_posteriors_match_a_plain_calculation(model):
+    hosts, texts = ["a.x.de", "b.x.de", "a.y.de", "a.x.com", "a.x.ru"], ["", "hotel", "the", "das", "und then", "я"]
+    rows = [(hosts[n % 5], ["", "en", "de", "ru"][n % 4], texts[n % 6]) for n in range(45)]
+    scores = listed(table((row[2:] for row in rows), text="string").select(log_likelihoods("text", model)))
+    likelihoods = np.exp(scores)
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * (likelihoods.min(axis=1, keepdims=True) < 1)
+    overall = (1 + votes.sum(axis=0)) / (3 + votes.sum())
+
+    def leaning(code: str, trust: float) -> np.ndarray:
+        favoured = np.array([code == "de", code == "en", code == "ru"])
+        return (1 - trust) * overall + trust * favoured if favoured.any() else overall
+
+    def smoothed(prior: np.ndarray, page: int, group) -> np.ndarray:
+        others = [votes[at] for at, row in enumerate(rows) if at != page and group(row) == group(rows[page]) != ""]
+        return (weights := sum(others) + 10 * prior) / weights.sum()
+
+    html = ((n, f"https://{host}/", f'<html lang="{code}">{text}') for n, (host, code, text) in enumerate(rows))
+    for page, posterior in listed(identify_languages(pages(*html), model), "page_id posterior"):
+        prior = leaning(rows[page][0][4:], 0.7)
+        for start in (4, 2, 0):
+            prior = smoothed(prior, page, lambda row: row[0][start:])
+        weights = prior * smoothed(leaning(rows[page][1], 0.9), page, lambda row: row[1]) / overall * likelihoods[page]
+        assert [posterior[code] for code in ("de", "en", "und")] == pytest.approx(weights / weights.sum())

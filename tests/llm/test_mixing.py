@@ -78,3 +78,9 @@ def test_awkward_rows_are_mixed_with_all_their_columns():
 
 def test_an_empty_corpus_gives_an_empty_plan():
     assert plan_mix(documents(), repeating_weights(documents(), (1,))).isEmpty()
+
+
+def test_rows_that_differ_only_in_other_columns_keep_them():
+    rows = [(doc_id, "two words", "a", language) for doc_id in (1, None) for language in ("en", "de")]
+    docs = documents(*rows).withColumn("notes", F.create_map("lang", "source"))
+    assert_rows(mix_documents(docs, repeating_weights(docs, [1])), "doc_id text source lang", *rows)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,6 +40,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, empty_dataset):
     assert sorted(listed(results[-1], "ids decoded")) == sorted(decoded)
 
 
-def test_an_empty_corpus_passes_through(spark, empty_dataset):
+def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, empty_dataset):
+    before = set((scratch := Path(spark.conf.get("spark.checkpoint.dir"))).iterdir())
     result = corpus_pipeline.run(spark, empty_dataset)
+    assert len(set(scratch.iterdir()) - before) == 1
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded"] and result.isEmpty()
+
+
+def test_a_rerun_goes_on_after_the_finished_stages(spark, empty_dataset, monkeypatch):
+    first = mock.Mock(return_value=documents((1, "a"), (2, "b")))
+    second = mock.Mock(wraps=lambda _, docs, __: docs.where("doc_id > 1"), side_effect=[OSError("stopped"), mock.DEFAULT])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(OSError, match="stopped"):
+        corpus_pipeline.run(spark, empty_dataset, f"{empty_dataset}/out")
+    assert listed(corpus_pipeline.run(spark, empty_dataset, f"{empty_dataset}/out"), "text") == ["b"]
+    assert first.call_count == 1

@@ -85,3 +85,9 @@ def test_every_awkward_row_gets_its_fingerprint_and_group():
     found = listed(simhash_groups(documents(*AWKWARD)))
     expected = [(doc_id, simhash_by_hand(text), 1 if doc_id in (2, 3) else doc_id) for doc_id, text, _ in AWKWARD]
     assert sorted(((a, value % 2**64, b) for a, value, b in found), key=str) == sorted(expected, key=str)
+
+
+def test_the_kept_row_does_not_depend_on_the_order_of_ties():
+    rows = [(1, "one and the same text", "b"), (1, "one and the same text", "a")]
+    kept = [listed(drop_near_duplicates(documents(*order).coalesce(1)), "source") for order in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1

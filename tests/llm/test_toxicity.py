@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from math import exp, sqrt
 
@@ -80,3 +81,21 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     caught, missed, wronged = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     # About one in fifteen of the sample's toxic labels is on a text that holds no abuse, so no recall can reach 1.
     assert caught / (caught + wronged) >= 0.97 and caught / (caught + missed) >= 0.9
+
+
+@pytest.mark.parametrize(("letters", "insult"), [("山水天地人日月木火土金风云雨花草", "蠢货"), ("bdkmnrsvaeu", "zoxgropt")])
+def test_an_insult_inside_a_long_unspaced_clause_is_learnt(letters, insult):
+    draw = random.Random(0)
+    texts = [(insult * (n % 4 == 0)).join("".join(draw.choices(letters, k=40)) for _ in range(2)) for n in range(400)]
+    labels = table([(n, int(n % 4 == 0)) for n in range(300)], doc_id="bigint", toxic="int")
+    docs = documents(*enumerate(texts))
+    assert_rows(drop_toxic(docs, fit_lexicon(docs, labels)), "doc_id", *(n for n in range(400) if n % 4))
+
+
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
+    docs, labels = (spark.read.parquet(str(data_root / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = "if(crc32(binary(string(doc_id))) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    labels.selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    expected = listed(queries.toxicity_scores(spark, str(data_root / "sf0.01")))
+    assert_rows(queries.toxicity_scores(spark, str(tmp_path)), "*", *expected)
