@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketmill import filesystem
 from docketmill.llm import bpe, credentials, mixing, simhash, toxicity
 from docketmill.llm.corpus import read_corpus_table
-from docketmill.llm.execution import settle
+from docketmill.llm.execution import write_and_free
 from docketmill.llm.queries import MIX_BUDGET, MIX_WEIGHTS, WORD_TOKENIZER, learn_lexicon
 from docketmill.llm.vocabularies import tokenizer_path
+from docketmill.runtime import scratch_folder, scratch_scope
+from docketmill.sources.results import is_published, read_published, replacing
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with each credential in its text replaced by a placeholder."""
+    """Keep every row, with each secret and access identifier in its text replaced by a placeholder."""
     return credentials.redact_credentials(docs)
 
 
@@ -53,9 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents. Each result is written as Parquet to shared space and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the dataset's documents. Each result is written as Parquet to shared space and read back.
+
+    With ``out_dir``, every result stays there under its stage's name, and a second call goes on after the stages that
+    are finished. Without it, a result is freed as soon as the next one is written.
+    """
+    docs, spent, resuming = read_corpus_table(spark, sf_dir, "documents"), None, True
+    for name, stage in STAGES:
+        folder = f"{out_dir}/{name}" if out_dir else scratch_folder(spark, name)
+        if not (resuming := resuming and is_published(spark, folder)):
+            with scratch_scope(spark), replacing(spark, folder) as draft:
+                write_and_free(stage(spark, docs, sf_dir), draft)
+        if spent:
+            filesystem.remove_transient_folder(spark, spent)
+        docs, spent = read_published(spark, folder), None if out_dir else folder
     return docs
