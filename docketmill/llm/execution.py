@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,12 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+@cache
+def freeze_modules() -> None:
+    """A worker collects its garbage after every task. This spares it walking through all its modules each time."""
+    gc.freeze()
+
+
 def _tidily(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Give freed memory back to the system after ``work``. Python workers are reused, and each would keep its peak."""
 

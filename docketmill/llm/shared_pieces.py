@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.llm.execution import freeze_modules
 from docketmill.llm.packets import deal, pack, run_starts, tasks_for, unpack
 from docketmill.llm.suffix_array import VOID
 
@@ -89,6 +90,7 @@ def shared_pieces(texts: DataFrame, length: int, anchor_length: int, anchors_per
     tasks = tasks_for(texts.sparkSession, total, BYTES_PER_BLOCK)
 
     def ask(block: pa.Table) -> pa.Table:
+        freeze_modules()
         hashes = _Anchors(block["text"], length, anchor_length).sightings()
         buckets, packets = pack(hashes, (hashes >> np.uint64(24)) % np.uint64(tasks))
         return pa.table({"block": np.full_like(buckets, block["block"][0].as_py()), "packet": packets, "to": buckets})

@@ -40,8 +40,10 @@ _BYTES_PER_BLOCK = 2 * 1024**2
 def _texts(docs: DataFrame, min_length: int) -> DataFrame:
     """``(doc_id, text_hash, text)`` for the documents that can hold a match. A much-repeated row is there once."""
     named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    is_hot = hot_keys(named, ["doc_id"])
-    texts = named.where(~is_hot).union(named.where(is_hot).distinct()).where(F.octet_length("text") >= min_length)
+    suspects = named.where(is_hot := hot_keys(named, ["doc_id"]))
+    if not suspects.groupBy("doc_id").count().where("count > 1").isEmpty():
+        named = named.where(~is_hot).union(suspects.distinct())
+    texts = named.where(F.octet_length("text") >= min_length)
     return texts.select(document_key().alias("key"), "text").select("key.*", F.col("text").cast("binary"))
 
 
@@ -90,16 +92,17 @@ def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
     placed = materialize(occurrences.withColumn("size", F.octet_length("piece")).drop("piece"))
     release(occurrences)
     parts = settle(shared_pieces(distinct, min_length, ceil(0.8 * min_length)))
-    text = _in_blocks(parts)
+    text, owners = _in_blocks(parts), materialize(distinct.drop("text"))
     release(parts)
+    release(distinct)
 
     # Its owner loses only some stretches of a piece, if any. In every other document the whole piece is a repeat.
-    owned = _repeats_in_pieces(text, min_length).union(distinct.select("digest", "doc_id", F.lit(0), F.lit(0)))
+    owned = _repeats_in_pieces(text, min_length).union(owners.select("digest", "doc_id", F.lit(0), F.lit(0)))
     spans = placed.join(owned, ["digest", "doc_id"], "left").selectExpr(
         "struct(doc_id, text_hash) AS key", "start + nvl(since, 0) AS start", "start + nvl(until, size) AS end"
     )
     found = settle(_maximal_spans(spans.where("start < end")))
-    for table in (distinct, placed, text.rows):
+    for table in (owners, placed, text.rows):
         release(table)
     return found
 

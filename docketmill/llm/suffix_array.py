@@ -11,7 +11,7 @@ Suffixes are ordered by their first ``depth`` symbols, exactly and without hashi
 levels. The text lies in blocks, one per row. Each sort is a range shuffle by sampled splitters, and equal prefixes
 are ranged further by their ``owner``, so that a prefix which a third of all suffixes share still spans many tasks.
 
-A large sort shuffles a quarter of its ranges at a time, to spare the disks.
+A large merge shuffles half of its ranges at a time, to spare the disks.
 
 The byte ``VOID``, which valid UTF-8 never holds, parts the texts. A suffix that meets it within ``depth`` is left out.
 """
@@ -20,8 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
@@ -37,7 +36,6 @@ from docketmill.runtime import release, shuffle_partitions
 VOID = 0xFF
 SUFFIXES_PER_TASK = 750_000
 
-_MOST_PASSES = 4
 _SAMPLES_PER_TASK = 64
 _PACKET = "block int, size int, packet binary"
 _SIGN_BIT = np.uint64(1 << 63)
@@ -47,7 +45,8 @@ _SIGN_BIT = np.uint64(1 << 63)
 class BlockText:
     """About ``length`` symbols of ``width`` bytes, as ``rows`` of ``(block, symbols)`` numbered below ``blocks``.
 
-    Rows may have ``owners``, one integer for each of their texts.
+    Blocks should be random shares of the texts, as only some are sampled. Rows may have ``owners``, one
+    integer for each of their texts.
     """
 
     rows: DataFrame
@@ -237,8 +236,8 @@ def _each_block(rows: DataFrame, work: Callable[[dict], dict], schema: str) -> D
 
 def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sampled suffixes that cut the order evenly, their owners, and for each the first bucket that has its prefix."""
-    buckets = text.buckets
-    share = _SAMPLES_PER_TASK * buckets * (3 if form.rank_width else 1) / max(text.length, 1)
+    buckets, blocks = text.buckets, ceil(text.blocks / 4)
+    share = _SAMPLES_PER_TASK * buckets * (3 if form.rank_width else 1) / max(text.length * blocks / text.blocks, 1)
 
     def sample(block: dict) -> dict:
         draw, at = np.random.default_rng(block["block"]), np.flatnonzero(form.positions(block))
@@ -246,7 +245,7 @@ def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray
         suffixes = form.at(block, at[form.by_remainder(at)[1]])
         return {"suffixes": [suffixes.tobytes()], "owners": [form.owners(block, suffixes).tobytes()]}
 
-    sampled = _each_block(text.rows, sample, "suffixes binary, owners binary").toArrow()
+    sampled = _each_block(text.rows.where(f"block < {blocks}"), sample, "suffixes binary, owners binary").toArrow()
     suffixes, owners = unpack(sampled["suffixes"], form.kind)[0], unpack(sampled["owners"], np.int64)[0]
     order = form.keys(suffixes, "one", owners).argsort()
     chosen = order[np.arange(1, buckets) * len(order) // buckets] if len(order) else order
@@ -299,13 +298,16 @@ def _sort(
         answered, replies = pack(records, senders[picked])
         return packets.select(["block", "size"]).take(answered).append_column("packet", replies)
 
-    passes, replies = min(_MOST_PASSES, ceil(buckets / shuffle_partitions(spark))), []
-    for first, end in pairwise(buckets * done // passes for done in range(passes + 1)):
+    def replies(first: int, end: int) -> DataFrame:
         sent = _each_block(text.rows, partial(route, first, end), f"{_PACKET}, bucket int")
-        replies.append(settle(deal(sent, "bucket", end - first).applyInArrow(merge, _PACKET)))
-    result = settle(deal(reduce(DataFrame.union, replies), "block", text.blocks).applyInArrow(gather, schema))
-    for table in replies:
-        release(table)
+        return deal(sent, "bucket", end - first).applyInArrow(merge, _PACKET)
+
+    is_large = form.rank_width and buckets > shuffle_partitions(spark)
+    halves = [settle(replies(0, buckets // 2)), settle(replies(buckets // 2, buckets))] if is_large else []
+    answered = DataFrame.union(*halves) if halves else replies(0, buckets)
+    result = settle(deal(answered, "block", text.blocks).applyInArrow(gather, schema))
+    for half in halves:
+        release(half)
     return result
 
 
