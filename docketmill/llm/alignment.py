@@ -122,7 +122,8 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, piece_model_file: str) ->
 
     ``groups`` reads like ``a1,a2|b1;a3|b2,b3``. ``links`` holds each link's two ids as little-endian 32-bit integers.
     """
-    files = docs.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_file), read_model_file(piece_model_file)))
+    both = read_tokenizer(tokenizer_file), read_model_file(piece_model_file)
+    files = docs.sparkSession.sparkContext.broadcast(both)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None

@@ -130,7 +130,7 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _as_bitmaps(linked: np.ndarray, block: pa.Table, shard: pa.Table) -> pa.Table:
-    """``(node, root, word, bits)`` for both ends of each link. A partner is bit ``seat % 64`` of word ``seat // 64``."""
+    """``(node, root, word, bits)`` for both ends of each link. A partner is bit seat % 64 of word seat // 64."""
     nodes, seats = (np.concatenate([block[name], shard[name]]) for name in ("node", "seat"))
     queries, homes = np.nonzero(linked)
     own, other = np.append(queries, len(block) + homes), np.append(len(block) + homes, queries)
@@ -146,7 +146,7 @@ def _as_bitmaps(linked: np.ndarray, block: pa.Table, shard: pa.Table) -> pa.Tabl
 def _counted_in_balls(block: pa.Table, shard: pa.Table) -> np.ndarray:
     """The pairs that ``_links_in_balls`` counts: the query is at home in a ball that the other node lies inside."""
     counted = np.zeros((len(block), len(shard)), bool)
-    visitors, visited = pc.list_parent_indices(shard["visited"]).to_numpy(), pc.list_flatten(shard["visited"]).to_numpy()
+    visitors, visited = (part(shard["visited"]).to_numpy() for part in (pc.list_parent_indices, pc.list_flatten))
     queries, at = np.nonzero(block["ball"].fill_null(0).to_numpy()[:, None] == visited)
     counted[queries, visitors[at]] = block["luck"].to_numpy()[queries] < shard["luck"].to_numpy()[visitors[at]]
     return counted
@@ -178,7 +178,8 @@ def _search_block(block: pa.Table, shard: pa.Table, threshold: float, settings:
     """The verified links between a block of queries and a cluster's homes."""
     if not len(block):
         return pa.table(dict.fromkeys(("node", "root", "word", "bits"), np.empty(0, np.int64)))
-    points, queries, is_home = unit_vectors(shard["embedding"]), unit_vectors(block["embedding"]), shard["home"].to_numpy()
+    points, queries = unit_vectors(shard["embedding"]), unit_vectors(block["embedding"])
+    is_home = shard["home"].to_numpy()
     if settings.is_exact:
         linked = queries @ points.T >= threshold
     else:
@@ -211,7 +212,7 @@ def _links_in_balls(members: DataFrame) -> DataFrame:
 
 
 def _seats(shards: DataFrame, balls: DataFrame | None) -> DataFrame:
-    """Each node's ``seat``, next to those of its home's other nodes, its own ``ball`` and the others it has ``visited``."""
+    """Each node's ``seat``, beside those of its home's other nodes, its own ``ball`` and the others it ``visited``."""
     homes = shards.where("home").select("cluster", "node", "copies").repartition("cluster")
     seated = homes.sortWithinPartitions("cluster", "node").select("node", "copies", F.monotonically_increasing_id())
     ball, inside = F.xxhash64("cluster"), shards.limit(0) if balls is None else balls
@@ -228,7 +229,9 @@ def _count_partners(bitmaps: DataFrame, seats: DataFrame) -> DataFrame:
     partners = F.bit_count("bits").cast("long")
     links = F.aggregate("copied", partners, lambda total, seat: total + F.getbit("bits", seat["bit"]) * seat["copies"])
     counted = join_lookup(merged, copied.toDF("word", "copied"), "word", "left", like=bitmaps)
-    counts = counted.groupBy("node").agg(F.sum(F.coalesce(links, partners)).alias("links"), F.sum(partners).alias("partners"))
+    counts = counted.groupBy("node").agg(
+        F.sum(F.coalesce(links, partners)).alias("links"), F.sum(partners).alias("partners")
+    )
     stars = bitmaps.select("node", "root", F.lit(0), F.lit(0)).distinct()
     return counts.selectExpr("node", "node AS root", "links", "partners").union(stars)
 
@@ -247,7 +250,8 @@ def _links_in_shards(members: DataFrame, seats: DataFrame, threshold: float, set
     # New column identities let Spark tell the two sides of the cogroup apart.
     queries = _dealt(members.where("seeking").toDF(*members.columns), "cluster", "block")
     paired = queries.cogroup(_dealt(shards.toDF(*shards.columns), "cluster", "block"))
-    return _count_partners(materialize(paired.applyInArrow(search, "node long, root long, word long, bits long")), seats)
+    bitmaps = paired.applyInArrow(search, "node long, root long, word long, bits long")
+    return _count_partners(materialize(bitmaps), seats)
 
 
 def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:

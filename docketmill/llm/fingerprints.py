@@ -6,7 +6,7 @@ extension of two positions is found by binary search. Three primes make 93 bits
 fingerprints can be stored, which makes them proof against chance but not against an adversary.
 
 A fingerprint holds the text's length and hashes, and a sketch of the hashes of all its short spans: they are dealt into
-bins, and each bin keeps its least (Li, Owen and Zhang, 2012). So two stored fingerprints tell how alike their texts are.
+bins, and each bin keeps its least (Li, Owen and Zhang, 2012). So two fingerprints tell how alike their texts are.
 
 Nothing here shuffles. Positions count code points from 0. A null text is empty, a null position or length gives null,
 and an empty table gives an empty one. A task needs about 25 bytes per code point of the texts in one batch.
@@ -101,7 +101,8 @@ class PrefixHashes:
             end = min(start + _SLAB, total - SPAN + 1)
             hashes = sums[start + SPAN : end + SPAN] + np.uint64(modulus) - sums[start:end]
             # Powers counted from the end bring all spans to one exponent, which a single inverse then takes away.
-            hashes = _reduced(_reduced(hashes * self._powers[0, total - start : total - end : -1], modulus) * inverse, modulus)
+            hashes = _reduced(hashes * self._powers[0, total - start : total - end : -1], modulus)
+            hashes = _reduced(hashes * inverse, modulus)
             hashes *= _SPREADER
             hashes = (hashes ^ hashes >> np.uint64(32)) * _SPREADER
             texts = ends.searchsorted(places := np.arange(start, end), "right")
@@ -161,7 +162,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     share = F.aggregate(
         F.array_compact(pairs),
         tally,
-        lambda so_far, same: F.struct((so_far["same"] + same.cast("int")).alias("same"), (so_far["used"] + 1).alias("used")),
+        lambda sums, same: F.struct((sums["same"] + same.cast("int")).alias("same"), (sums["used"] + 1).alias("used")),
         lambda total: total["same"] / F.greatest(total["used"], F.lit(1)),
     )
     return F.when(F.equal_null(one, other), 1.0).otherwise(share)

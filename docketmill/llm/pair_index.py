@@ -42,7 +42,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], links_per_block: int) -> Iterator
     held, step = [], _DOCUMENTS_PER_BLOCK
     for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
         held.append(batch)
-        if sum(map(len, held)) >= step or sum(each["links"].nbytes for each in held) >= links_per_block * _LINK.itemsize:
+        links = sum(each["links"].nbytes for each in held) // _LINK.itemsize
+        if sum(map(len, held)) >= step or links >= links_per_block:
             yield pa.Table.from_batches(held)
             held = []
     if held:
@@ -105,7 +106,7 @@ def _total(numbers: Column) -> Column:
 class PairIndex:
     """``documents`` has each row's ``number`` and its columns as the struct ``document``.
 
-    ``postings`` has ``a_id``, ``b_id``, a block's ``first_word``, its ``words`` counted from there, and their ``planes``.
+    ``postings`` has ``a_id``, ``b_id``, a block's ``first_word``, ``words`` counted from there, and their ``planes``.
     """
 
     documents: DataFrame
@@ -140,7 +141,7 @@ class PairIndex:
         """``(a_id, b_id, documents, links)`` for each pair that occurs."""
 
         def holders(planes: Column) -> Column:
-            return F.bit_count(F.aggregate(planes, F.lit(0).cast("long"), lambda merged, plane: merged.bitwiseOR(plane)))
+            return F.bit_count(F.aggregate(planes, F.lit(0).cast("long"), lambda bits, plane: bits.bitwiseOR(plane)))
 
         def links(planes: Column) -> Column:
             return F.aggregate(F.reverse(planes), F.lit(0).cast("long"), lambda high, low: 2 * high + F.bit_count(low))
@@ -151,7 +152,7 @@ class PairIndex:
         )
 
     def document_counts(self, *keys: Column | str) -> DataFrame:
-        """How many ``documents`` link any pair of each group, such as all pairs of a ``b_id``, by OR-merging bitmaps."""
+        """How many ``documents`` link any pair of each group, such as those of a ``b_id``, by OR-merging bitmaps."""
         words = self.postings.select("*", F.inline(F.arrays_zip("words", "planes")).alias("word", "own_planes"))
         planes = words.select(*keys, F.expr("first_word + word AS word"), F.explode("own_planes").alias("plane"))
         names = planes.columns[:-2]

@@ -32,7 +32,7 @@ class _Anchors:
         self.starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
         self._length, self._size, self._choices = length, size, length - size + 1
         self._words = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        slabs = [self._in_slab(start, min(start + _SLAB, self.starts[-1])) for start in range(0, self.starts[-1], _SLAB)]
+        slabs = [self._in_slab(at, min(at + _SLAB, self.starts[-1])) for at in range(0, self.starts[-1], _SLAB)]
         firsts, places, hashes = map(np.concatenate, zip(*slabs))
         distinct = run_starts(places)
         self.firsts, self.hashes, self.places = firsts[distinct], hashes[distinct], places[distinct]
@@ -66,7 +66,7 @@ class _Anchors:
         return hashes[starts].repeat(1 + (np.minimum.reduceat(texts, starts) != np.maximum.reduceat(texts, starts)))
 
     def pieces(self, shared: np.ndarray, anchors_per_piece: int) -> tuple[np.ndarray, list[bytes]]:
-        """The stretches of windows whose anchor is ``shared``, cut where their content says so that copies cut alike."""
+        """The stretches of windows whose anchor is ``shared``, cut by their content so that copies are cut alike."""
         is_shared, length = pc.is_in(self.hashes, pa.array(shared)).to_numpy(zero_copy_only=False), self._length
         marks = np.flatnonzero(self.hashes % np.uint64(anchors_per_piece) == 0)
         cuts = np.union1d(run_starts(is_shared), marks[np.diff(self.firsts[marks], prepend=-length) >= length])

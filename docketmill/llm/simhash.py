@@ -92,4 +92,5 @@ def drop_near_duplicates(
     """
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("key")).distinct()
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("document"), other_columns(docs).alias("rest"))
-    return rows.groupBy("key").agg(F.min_by("document", "rest").alias("document")).join(leaders, "key").select("document.*")
+    chosen = rows.groupBy("key").agg(F.min_by("document", "rest").alias("document"))
+    return chosen.join(leaders, "key").select("document.*")

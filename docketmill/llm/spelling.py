@@ -188,7 +188,7 @@ def group_spellings(words: DataFrame, dominance: float = 2, words_per_cell: int
         F.max("n").alias("n"), F.coalesce(F.sum("n_near"), F.lit(0)).alias("n_near"), best.alias("near")
     )
     form = F.when(-F.col("near.rarity") >= dominance * F.col("n"), F.col("near"))
-    forms = settle(per_word.select("word", "n", "n_near", form["best"].alias("form"), (-form["rarity"]).alias("form_n")))
+    forms = settle(per_word.withColumns({"form": form["best"], "form_n": -form["rarity"]}).drop("near"))
     release(words)
     rooted = forms.join(_roots(forms), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

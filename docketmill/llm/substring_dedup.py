@@ -48,7 +48,7 @@ def _texts(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _in_blocks(parts: DataFrame) -> BlockText:
-    """Lay the parts of pieces end to end. A block lists each one's piece, its offset here and its start in the piece."""
+    """Lay the parts of pieces end to end. A block lists each one's piece, its offset here and its start there."""
     length = parts.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     blocks = tasks_for(parts.sparkSession, length, _BYTES_PER_BLOCK)
 
@@ -64,7 +64,8 @@ def _in_blocks(parts: DataFrame) -> BlockText:
         })
 
     dealt = deal(parts.withColumn("block", F.pmod(F.hash("digest"), F.lit(blocks))), "block", blocks)
-    schema = "block int, symbols binary, owners array<long>, parts array<struct<digest binary, start long, offset long>>"
+    part = "struct<digest binary, start long, offset long>"
+    schema = f"block int, symbols binary, owners array<long>, parts array<{part}>"
     return BlockText(settle(dealt.applyInArrow(join_up, schema)), blocks, length)
 
 
@@ -149,7 +150,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """All rows of ``docs`` without their repeated passages. A character that a cut runs through goes as a whole."""
 
     def whole(part: Column) -> Column:
-        return F.coalesce(F.try_validate_utf8(part), F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")))
+        trimmed = F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}"))
+        return F.coalesce(F.try_validate_utf8(part), trimmed)
 
     shortened = F.when(F.size("spans") > 0, F.array_join(F.transform(_kept_parts(), whole), ""))
     return with_new_text(_with_spans(docs, min_length), shortened)

@@ -185,7 +185,7 @@ class _Suffixes:
             keys.append(own_keys.take(order))
         keys += [self.keys(suffixes.take(own), "two") for own in members]
 
-        # A suffix's place among all is its place in the merge with the next remainder, plus those of the third below it.
+        # A suffix's place is that in the merge with the next remainder, plus the third remainder's suffixes below it.
         places = [np.zeros(len(own), np.int64) for own in members]
         for value, following in enumerate([1, 2, 0]):
             sides = sorted([(value, keys[value]), (following, keys[3 + following])], key=itemgetter(0))
@@ -253,7 +253,9 @@ def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray
     return suffixes[chosen], owners[chosen], prefixes.searchsorted(prefixes)
 
 
-def _buckets(form: _Suffixes, block: dict, suffixes: np.ndarray, splitters: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def _buckets(
+    form: _Suffixes, block: dict, suffixes: np.ndarray, splitters: np.ndarray, owners: np.ndarray
+) -> np.ndarray:
     """How many splitters come before each suffix. All splitters have the remainder 1."""
     buckets, ranks = np.empty(len(suffixes), np.int32), [("one", "two"), ("one", "one"), ("two", "one")]
     for at, (mine, theirs) in zip(form.by_remainder(suffixes["position"].copy()), ranks):

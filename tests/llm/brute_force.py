@@ -32,5 +32,6 @@ def plain_spellings(counts: dict[str, int]) -> list[tuple]:
         return root(forms[word]) if word in forms else word
 
     return sorted(
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
     )

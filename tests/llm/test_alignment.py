@@ -34,7 +34,7 @@ def plain_groups(text: str | None) -> list[tuple[list[int], list[int]]]:
     first, second = tokenizers()
     a, b_ids = first.encode(f" {text}", add_special_tokens=False), second.encode(text or "")
     b_bytes = [
-        bytes([int(piece[1:-1], 16)]) if second.is_byte(number) else piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
+        bytes([int(piece[1:-1], 16)]) if second.is_byte(number) else piece.replace(chr(0x2581), " ").encode()
         for number, piece in zip(b_ids, second.id_to_piece(b_ids))
     ]
     if not text or b"".join(b_bytes) != f" {text}".encode():
@@ -66,7 +66,8 @@ def plain_report(rows: list[tuple]) -> list[tuple]:
 
 def test_the_sample_corpus_matches_the_tokenizers_own_output(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(data_root / "sf0.001", "documents")]
-    assert sorted(listed(queries.tokenizer_alignment(spark, str(data_root / "sf0.001"))), key=repr) == plain_report(rows)
+    found = listed(queries.tokenizer_alignment(spark, str(data_root / "sf0.001")))
+    assert sorted(found, key=repr) == plain_report(rows)
 
 
 def test_awkward_rows_match_the_tokenizers_own_output(spark, tmp_path):

@@ -94,7 +94,7 @@ def links_by_hand(text: str, reach: int) -> list[tuple]:
     parts = [(*span, sum(border <= span[1] for border in borders)) for span in found if span[0].kind != "scope"]
     reported = []
     for own, start, end, scope in parts:
-        near = [other for other, since, until, there in parts if there == scope and max(since - end, start - until) <= reach]
+        near = [other for other, low, high, there in parts if there == scope and max(low - end, start - high) <= reach]
         partners = sorted({other.role for other in near if (other.role == "secret") != (own.role == "secret")})
         reported += [(own.kind, start, end, partners)] if partners or own.strong else []
     return reported

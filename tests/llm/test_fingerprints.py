@@ -89,7 +89,8 @@ def test_stored_fingerprints_alone_tell_the_share_of_common_spans():
     pairs += [(f"a{text}b", f"c{text}d"), ("", ""), ("short", "other"), ("a dozen words", "a dozen wards"), (text, "")]
     rows = with_clashing_columns(table(pairs, text="string", draft="string"))
     stored = materialize(compare_documents(rows, "text", "draft", new="draft"))
-    for mine, theirs, near, again in stored.select("text", "draft", "near_new", likeness("fingerprint", "new_fingerprint")).collect():
+    compared = stored.select("text", "draft", "near_new", likeness("fingerprint", "new_fingerprint"))
+    for mine, theirs, near, again in compared.collect():
         assert again == near == pytest.approx(shared_spans(mine, theirs), abs=0.17)
 
 

@@ -49,7 +49,8 @@ def test_an_empty_corpus_passes_through_and_leaves_only_its_result(spark, empty_
 
 def test_a_rerun_goes_on_after_the_finished_stages(spark, empty_dataset, monkeypatch):
     first = mock.Mock(return_value=documents((1, "a"), (2, "b")))
-    second = mock.Mock(wraps=lambda _, docs, __: docs.where("doc_id > 1"), side_effect=[OSError("stopped"), mock.DEFAULT])
+    second = mock.Mock(wraps=lambda _, docs, __: docs.where("doc_id > 1"))
+    second.side_effect = [OSError("stopped"), mock.DEFAULT]
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
     with pytest.raises(OSError, match="stopped"):
         corpus_pipeline.run(spark, empty_dataset, f"{empty_dataset}/out")

@@ -93,7 +93,7 @@ def test_an_insult_inside_a_long_unspaced_clause_is_learnt(letters, insult):
 
 
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
-    docs, labels = (spark.read.parquet(str(data_root / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     flipped = "if(crc32(binary(string(doc_id))) % 5 = 0, 1 - toxic, toxic) AS toxic"
     labels.selectExpr("doc_id", flipped).write.parquet(str(tmp_path / "labels.parquet"))
