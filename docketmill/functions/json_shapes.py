@@ -32,7 +32,7 @@ def skeleton(text: Column) -> Column:
 
 @dataclass(slots=True)
 class _Value:
-    """A JSON value as a range of tokens. An object's ``children`` are under their keys, an array's under their places."""
+    """A JSON value as a range of tokens. Its ``children`` are under their keys or, in an array, their places."""
 
     json_type: str
     start: int
@@ -123,7 +123,8 @@ def leaf_values(text: Column) -> Column:
 
     A number's kind is bigint or double. Strings are decoded, and other values stay JSON. This runs in Python.
     """
-    return F.udf(_leaf_values, "map<string, struct<kind: string, text: string, items: array<string>>>", useArrow=False)(text)
+    by_path = "map<string, struct<kind: string, text: string, items: array<string>>>"
+    return F.udf(_leaf_values, by_path, useArrow=False)(text)
 
 
 def leaves(skeletons: Column) -> Column:

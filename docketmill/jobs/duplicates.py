@@ -87,11 +87,12 @@ def follow_merges(rows: DataFrame, store: Store, name: str) -> DataFrame:
     """
     if not store.merged_ids.versions():
         return rows
-    columns, heirs = rows.columns, materialize(store.merged_ids.matching(KeySet(rows)).select("case_id", "kept_case_id"))
+    columns, heirs = rows.columns, materialize(store.merged_ids.matching(KeySet(rows)).drop("gave_outcome"))
     if name == "outcomes":
         decided = store.outcomes.near(KeySet(heirs, "kept_case_id")).unionByName(rows).select("case_id")
         surplus = materialize(heirs.join(decided.toDF("kept_case_id"), "kept_case_id", "left_semi"))
-        store.quarantine(name).add(rows.join(surplus, "case_id", "left_semi").withColumn("reason", F.lit(SURPLUS_OUTCOME)))
+        refused = rows.join(surplus, "case_id", "left_semi")
+        store.quarantine(name).add(refused.withColumn("reason", F.lit(SURPLUS_OUTCOME)))
         rows = rows.join(surplus, "case_id", "left_anti")
     moved = join_lookup(rows, heirs, "case_id", "left")
     return moved.withColumn("case_id", F.coalesce("kept_case_id", "case_id")).select(*columns)

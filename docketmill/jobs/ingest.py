@@ -64,7 +64,9 @@ def ingest(tidy_dir: str, store: Store, strict: bool = False, full: bool = False
     written = store.cases.read([version for version in store.cases.live() if version.tag == load_no])
     added = written.where(f"load_no = {load_no}")
     counts = _file_counts(changed.where("is_file"), transformed_files(spark, tidy_dir, only), dockets, added)
-    inserted, _ = run_together(spark, lambda: _log_files(store, counts, load_no), lambda: refresh_stale_win_rates(store))
+    inserted, _ = run_together(
+        spark, lambda: _log_files(store, counts, load_no), lambda: refresh_stale_win_rates(store)
+    )
     store.loaded_files.replace(listing)
     return inserted
 

@@ -25,7 +25,7 @@ def _records(rows: DataFrame, kind: str, *sources: str | None) -> DataFrame:
 def case_records(store: Store, case_ids: Iterable[int] | DataFrame) -> DataFrame:
     """``(case_id, kind, record_id, record_date, label, detail)`` for a list of ids, or a table with a ``case_id``.
 
-    A stored case gives a row of kind ``case``, and one of kind ``entry``, ``party`` or ``outcome`` for each that it has.
+    A stored case gives a row of kind ``case``, and one for each ``entry``, ``party`` and ``outcome`` that it has.
     Any other id gives one row of kind ``missing``. Null ids are ignored and repeated ones count once.
 
     A few ids open only their own buckets, and only the row groups that have them. Many are joined bucket by bucket.
@@ -33,7 +33,8 @@ def case_records(store: Store, case_ids: Iterable[int] | DataFrame) -> DataFrame
     if not isinstance(case_ids, DataFrame):
         case_ids = literal_rows(store.spark, zip(case_ids), {"case_id": "bigint"})
     asked = KeySet(case_ids)
-    cases = materialize(_records(store.cases.matching(asked), "case", "case_id", "filing_date", "court_slug", "case_name"))
+    stored = store.cases.matching(asked)
+    cases = materialize(_records(stored, "case", "case_id", "filing_date", "court_slug", "case_name"))
     found = KeySet(cases)
     parts = [
         cases,

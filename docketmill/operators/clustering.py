@@ -11,7 +11,9 @@ _BITS = 6
 _SAMPLE = 8192
 
 
-def _interleaved_rank(value: Column, ordered: list, shift: int, stride: int, bits: int = _BITS, rank: int = 0) -> Column:
+def _interleaved_rank(
+    value: Column, ordered: list, shift: int, stride: int, bits: int = _BITS, rank: int = 0
+) -> Column:
     """A binary search for ``value`` among the quantiles of ``ordered``. Each step sets one bit, ``stride`` apart."""
     if not bits or len(set(ordered)) < 2:
         return F.lit(rank << shift + stride * bits)

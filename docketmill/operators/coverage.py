@@ -33,7 +33,8 @@ def pull_coverage(cases: DataFrame, courts: DataFrame, pulls: DataFrame, pages:
     events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     # Whatever happened before the span, and each court's bare name, counts on its first day.
     in_span = events.withColumn("day", F.greatest("day", first)).where(F.col("day") < after)
-    days = in_span.groupBy("court_slug", "day").agg(*(total(name).alias(name) for name in ("filed", "asked", "fetched")))
+    sums = [total(name).alias(name) for name in ("filed", "asked", "fetched")]
+    days = in_span.groupBy("court_slug", "day").agg(*sums)
 
     by_day = Window.partitionBy("court_slug").orderBy("day")
     status = F.when(F.sum("fetched").over(by_day) > 0, "complete").when(F.sum("asked").over(by_day) > 0, "lost")

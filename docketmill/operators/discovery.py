@@ -32,10 +32,10 @@ _TYPES = {
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """The other columns as ``rest``, and each ``line`` with its ``record`` and, if that can stand for it, its ``shape``."""
+    """Each row as ``rest``, and its ``line`` with its ``record`` and, if that can stand for it, its ``shape``."""
     record = F.explode(F.array(json_value(F.col("line"), "variant"))).alias("record")
     parsed = lines.select(F.struct("*").alias("rest"), "line", record)
-    # In a schema, these characters can only come from keys. Such a key is ambiguous in a path, or cannot be spelt there.
+    # In a schema, these characters can only come from keys. A path cannot spell such a key, or not unambiguously.
     plain_object = F.regexp_extract(F.schema_of_variant("record"), r'\AOBJECT<[^."?]*+\z', 0)
     return parsed.withColumn("shape", F.explode(F.array(F.coalesce(plain_object, F.lit("")))))
 
@@ -66,9 +66,10 @@ def _column_names(paths: Iterable[str], taken: Iterable[str]) -> list[str]:
 
 
 def flatten_all_fields(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by a column for each of ``discover_fields``. Its metadata has its ``path`` and ``column_type``."""
+    """Replace ``line`` by a column for each of ``discover_fields``, with ``path`` and ``column_type`` as metadata."""
     fields, kept = discover_fields(lines), lines.drop("line").columns
-    parsed = _parsed(lines).withColumn("leaves", F.explode(F.array(leaf_values(F.when(F.col("shape") == "", F.col("line"))))))
+    leaves = leaf_values(F.when(F.col("shape") == "", F.col("line")))
+    parsed = _parsed(lines).withColumn("leaves", F.explode(F.array(leaves)))
 
     def column(path: str, column_type: str) -> Column:
         kind, leaf = _TYPES[column_type][0], F.try_element_at("leaves", F.lit(path))
@@ -93,8 +94,9 @@ def cells(wide: DataFrame) -> DataFrame:
     numbered = wide.toDF(*(name if name in kept else f"field {at}" for at, name in enumerate(wide.columns)))
 
     def cell(value: Column, path: str | None = None, column_type: str | None = None) -> Column:
-        typed = [(value if own == column_type else F.lit(None).cast(kind)).alias(name) for own, (kind, name) in _TYPES.items()]
-        labels = [F.lit(text).cast("string").alias(name) for name, text in (("path", path), ("column_type", column_type))]
+        values = dict.fromkeys(_TYPES, F.lit(None)) | {column_type: value}
+        typed = [values[own].cast(kind).alias(name) for own, (kind, name) in _TYPES.items()]
+        labels = F.lit(path).cast("string").alias("path"), F.lit(column_type).cast("string").alias("column_type")
         return F.when(value.isNotNull(), F.struct(*labels, *typed))
 
     found = [cell(numbered[at], **field.metadata) for at, field in enumerate(wide.schema) if field.name not in kept]

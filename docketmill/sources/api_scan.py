@@ -89,14 +89,15 @@ class DocketApi(source.DataSource):
 
     def reader(self, schema) -> _Reader:
         pulls = json.loads(self.options["pulls"])
-        months = [month for number, court, *days in pulls for month in months_of(number, court, *map(date.fromisoformat, days))]
+        ranges = [(number, court, *map(date.fromisoformat, days)) for number, court, *days in pulls]
+        months = [month for pull in ranges for month in months_of(*pull)]
         return (_PruningReader if self.prunes else _Reader)(self.client, months, int(self.options["most_tasks"]))
 
 
 def scan_api(spark: SparkSession, client: ApiClient, pulls: Iterable[Sequence], most_tasks: int = 0) -> DataFrame:
     """Every attempt at every month of ``pulls``, each given as ``(pull_id, court, start_date, end_date)``.
 
-    ``most_tasks`` packs the months into fewer partitions, which bounds the calls made at once. Each action calls the API
+    ``most_tasks`` packs the months into fewer partitions, to bound the calls made at once. Each action calls the API
     anew, and Spark keeps the partitions of the last filter that it pushed, so make one scan per query and store its
     result. Pruning needs ``spark.sql.python.filterPushdown.enabled``, which ``build_session`` sets.
     """

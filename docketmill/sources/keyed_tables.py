@@ -118,7 +118,8 @@ class KeyedTable(Table):
         return max(cores(self.spark), ceil(self.footprint().bytes / FILE_BYTES))
 
     def _options(self, group_rows: int = _MOST_GROUP_ROWS) -> dict:
-        filters = {f"enabled#{key}": True for key in self.keys} | {f"fpp#{key}": _FALSE_POSITIVE_RATE for key in self.keys}
+        filters = {f"enabled#{key}": True for key in self.keys}
+        filters |= {f"fpp#{key}": _FALSE_POSITIVE_RATE for key in self.keys}
         sizing = {"adaptive.enabled": True, "max.bytes": 1 << (8 * group_rows + 4096).bit_length()}
         sizing |= {f"candidates.number#{key}": 12 for key in self.keys}
         bloom = {f"parquet.bloom.filter.{name}": value for name, value in (filters | sizing).items()}
@@ -167,7 +168,7 @@ class BucketedTable(KeyedTable):
     """The rows that belong to cases, in Spark's buckets by ``case_id``. ``row_key`` names a row.
 
     Removed ids are written to the buckets of their rows, so a read drops them there, however many they are. A case with
-    more rows than an average bucket is spread, so a mass action never falls to one task. An adopted table has no buckets
+    more rows than an average bucket is spread, so no mass action falls to one task. An adopted table has no buckets
     until it is compacted. Compaction also fits their number to the table's size.
     """
 
@@ -256,7 +257,8 @@ class BucketedTable(KeyedTable):
         by_case = [version for version in amendments if version.tag != _REMOVED_ROW]
         is_older = F.col("version") < F.col("gone_in")
         if by_case and self._buckets():
-            gone = self._scan(by_case).select(_BUCKET_KEY, REMOVED_KEY, "version").toDF("at", "gone", "gone_in").dropna()
+            notes = self._scan(by_case).dropna(subset=REMOVED_KEY)
+            gone = notes.select(_BUCKET_KEY, REMOVED_KEY, "version").toDF("at", "gone", "gone_in")
             gone = gone.hint("broadcast" if fits_broadcast(gone) else "shuffle_hash")
             rows = rows.join(gone, _in_same_bucket("at", "gone") & is_older, "left_anti")
         elif by_case:

@@ -12,7 +12,8 @@ NEW, REWRITTEN, DELETED = "new", "rewritten", "deleted"
 
 def file_signature() -> Column:
     """A number that changes when a scanned file is written anew. It comes from the listing, not from the content."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("signature")
+    listed = "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    return F.xxhash64(*listed).alias("signature")
 
 
 def per_name(parts: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def per_name(parts: DataFrame) -> DataFrame:
 
 
 def compare(listing: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files of either side with the columns of ``listing``, and their ``change``, which is null if there is none."""
+    """The files of either side with the columns of ``listing``, and their ``change``, null if there is none."""
     identity = listing.drop("signature").columns
     now, before = F.col("signature"), F.col("before")
     change = F.when(before.isNull(), NEW).when(now.isNull(), DELETED).when(now != before, REWRITTEN)

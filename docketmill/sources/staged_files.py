@@ -86,7 +86,8 @@ def scan_files(spark: SparkSession, folder: str, schema: Schema, only: FileNames
                 continue
             group = FileNames(footers.where(F.col("types") == types), "file_path")
             readable = {name: kind for name, kind in found.items() if kind} or {"no column": "int"}
-            scan = spark.read.schema(ddl(readable)).parquet(folder, **_FILES).where(group.include("_metadata.file_path"))
+            scan = spark.read.schema(ddl(readable)).parquet(folder, **_FILES)
+            scan = scan.where(group.include("_metadata.file_path"))
             values = {name: _converted(name, kind, schema[name]) for name, kind in found.items()}
             yield scan.select(
                 *(values.get(name, F.lit(None).cast(kind)).alias(name) for name, kind in schema.items()),

@@ -48,7 +48,8 @@ def write_file_log(files: DataFrame, version: Version) -> None:
 def file_log(spark: SparkSession, tidy_dir: str, versions: list[Version] | None = None) -> DataFrame:
     """``(run_no, file_name, change, signature, records, malformed, tidy_rows)`` for each file that a run worked on."""
     versions = tidy_table(spark, tidy_dir).versions() if versions is None else versions
-    logs = [f"{version.path}/_files/part-*" for version in versions if filesystem.exists(spark, f"{version.path}/_files")]
+    folders = [f"{version.path}/_files" for version in versions]
+    logs = [f"{folder}/part-*" for folder in folders if filesystem.exists(spark, folder)]
     return spark.read.schema(ddl(_FILE_LOG)).parquet(*logs) if logs else empty(spark, _FILE_LOG)
 
 

@@ -189,12 +189,14 @@ class Table(VersionedFolder):
         key = F.col(self.layout.amended_by).cast(self._stored_schema()[REMOVED_KEY])
         keys = remove.select(key.alias(REMOVED_KEY)).dropna().distinct()
         added = empty(self.spark, self.layout.schema) if add is None else self.layout.shape(add)
-        return self._write(self._gathered(added.unionByName(keys, allowMissingColumns=True)), "amend", None, before_commit)
+        records = added.unionByName(keys, allowMissingColumns=True)
+        return self._write(self._gathered(records), "amend", None, before_commit)
 
     def compact(self) -> Version:
         """Rewrite the table as one version, whose files each cover a range of the sort order. It keeps the last tag."""
         rows, order = self.read(), self.layout.sort_by
-        return self._write(rows.repartitionByRange(*order) if order else rows.hint("rebalance"), "full", self.last_tag())
+        gathered = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+        return self._write(gathered, "full", self.last_tag())
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together in tasks of even size, or every task would write a file to every folder."""
@@ -237,7 +239,8 @@ class Table(VersionedFolder):
             rows = rows.where(self._is_row())
         if versions and versions[0].mode == "link":
             linked = self.spark.read.schema(ddl(self.layout.schema)).parquet(self._linked_path(versions[0]))
-            rows = rows.unionByName(self.layout.shape(linked).withColumn("version", F.lit("")), allowMissingColumns=True)
+            oldest = self.layout.shape(linked).withColumn("version", F.lit(""))
+            rows = rows.unionByName(oldest, allowMissingColumns=True)
         later = [version for version in live if version.mode == "amend" and versions and version > versions[0]]
         return self._without_removed(rows, later) if later else rows
 
@@ -249,10 +252,12 @@ class Table(VersionedFolder):
         return notes.groupBy(REMOVED_KEY).agg(F.max("version")).toDF("gone", "gone_in")
 
     def _without_removed(self, rows: DataFrame, amendments: list[Version]) -> DataFrame:
-        key, removals, is_older = self.layout.amended_by, self._removals(amendments), F.col("version") < F.col("gone_in")
+        key, removals = self.layout.amended_by, self._removals(amendments)
+        is_older = F.col("version") < F.col("gone_in")
         if fits_broadcast(removals):
             return rows.join(F.broadcast(removals), (F.col(key) == F.col("gone")) & is_older, "left_anti")
-        return join_lookup(rows, removals.toDF(key, "gone_in"), key, "left").where(~is_older.eqNullSafe(True)).drop("gone_in")
+        marked = join_lookup(rows, removals.toDF(key, "gone_in"), key, "left")
+        return marked.where(~is_older.eqNullSafe(True)).drop("gone_in")
 
     def _linked_path(self, version: Version) -> str:
         return filesystem.read_note(self.spark, f"{version.path}/{_LINK_NOTE}")

@@ -69,7 +69,8 @@ class Feed:
         keys, places = KeySet(arrived, self._key), ("stored", "waiting", "conflict")
         known = [getattr(self, place).matching(keys, self._key).withColumn("place", F.lit(place)) for place in places]
         rows = reduce(DataFrame.unionByName, known, arrived.withColumn("place", F.lit("")))
-        return rows.groupBy(*arrived.columns).agg(*(F.bool_or(F.col("place") == place).alias(place) for place in places))
+        flags = [F.bool_or(F.col("place") == place).alias(place) for place in places]
+        return rows.groupBy(*arrived.columns).agg(*flags)
 
     def _accept(self, rows: DataFrame) -> None:
         unknown = unknown_cases(self._store.cases.near(KeySet(rows)), rows)
@@ -81,7 +82,8 @@ class Feed:
         release(unknown)
 
     def _set_aside(self, conflicting: DataFrame) -> None:
-        any_new, any_stored, any_waiting = conflicting.selectExpr("any(!conflict)", "any(stored)", "any(waiting)").first()
+        found = conflicting.selectExpr("any(NOT conflict)", "any(stored)", "any(waiting)")
+        any_new, any_stored, any_waiting = found.first()
         if any_new:
             self.conflict.append(conflicting.where("NOT conflict"))
         if any_stored:
@@ -107,7 +109,8 @@ class Feed:
         key, one = F.col(self._key).alias("key_value"), F.lit(1).cast("bigint").alias("versions")
         rows = self.stored.read().select(key, "case_id", one, F.lit("stored").alias("status"))
         rows = rows.union(self.waiting.read().select(key, "case_id", one, F.lit("waiting")))
-        conflicts = self.conflict.read().groupBy(key).count().select("key_value", F.lit(None), "count", F.lit("conflict"))
+        counted = self.conflict.read().groupBy(key).count()
+        conflicts = counted.select("key_value", F.lit(None), "count", F.lit("conflict"))
         return rows.union(conflicts).select(F.lit(self._name).alias("table_name"), "*")
 
 

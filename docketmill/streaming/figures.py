@@ -56,7 +56,8 @@ def track_filing_counts(staged_dockets: DataFrame, store: Store) -> DataFrame:
 
     def entries(cases: DataFrame, added: int) -> DataFrame:
         week = period_start(F.col("filing_date"), "Weekly")
-        return counts.ledger.layout.shape(cases.withColumns({"bucket": week, "filings": F.lit(1), "added": F.lit(added)}))
+        amounts = {"bucket": week, "filings": F.lit(1), "added": F.lit(added)}
+        return counts.ledger.layout.shape(cases.withColumns(amounts))
 
     def add_new_cases(batch: DataFrame) -> None:
         with staged(batch, store.spark) as arrived:

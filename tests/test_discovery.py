@@ -48,7 +48,7 @@ def plain_cells(rows: list[dict]) -> dict[tuple, tuple]:
                 values[row["line_id"], path] = value
                 by_path[path].append(float if type(value) is int and not -(2**63) <= value < 2**63 else type(value))
     names = [({int}, "bigint"), ({int, float}, "double"), ({bool}, "boolean"), ({list}, "array")]
-    types = {path: next((name for kinds, name in names if set(seen) <= kinds), "string") for path, seen in by_path.items()}
+    types = {at: next((name for kinds, name in names if set(seen) <= kinds), "string") for at, seen in by_path.items()}
     return {place: (types[place[1]], value) for place, value in values.items()}
 
 

@@ -197,7 +197,7 @@ def test_only_the_last_results_of_a_page_count():
 
 @pytest.mark.parametrize(
     ("condition", "months"),
-    [("true", 9), ("court = 'dcd'", 3), ("court IN ('dcd', 'okd') AND slice_end >= DATE '2016-02-01'", 2), ("court = ''", 0)],
+    [("true", 9), ("court = 'dcd'", 3), ("court IN ('dcd', 'okd') AND slice_end > '2016-02-01'", 2), ("court = ''", 0)],
 )
 def test_a_filter_prunes_the_months_that_a_scan_requests(spark, tmp_path, condition, months):
     def answer(url: str, headers: dict[str, str]) -> Response:
@@ -260,5 +260,6 @@ def test_the_pulls_that_a_coverage_report_writes_close_its_gaps(spark, recorded,
     )
     fetch.fetch_pulls(read_published(spark, str(tmp_path / "pulls")), client_for({}), str(raw))
     both = fetch.recordings(spark, str(raw)).read().unionByName(partial, allowMissingColumns=True)
-    assert_rows(fetch.plan_gap_pulls(stored, courts, both, API_ROOT, str(tmp_path / "pulls")), "status", *["complete"] * 2)
+    closed = fetch.plan_gap_pulls(stored, courts, both, API_ROOT, str(tmp_path / "pulls"))
+    assert_rows(closed, "status", "complete", "complete")
     assert read_published(spark, str(tmp_path / "pulls")).isEmpty()

@@ -149,7 +149,7 @@ def test_an_id_that_is_not_exactly_an_integer_is_quarantined(store, tidy):
         "doubles": {"case_id": [1.0, 1.5, float("nan"), float("inf"), 2.0**60], "nos_code": [440.5] * 5},
         "texts": {"case_id": ["2", "2.5", "two"], "filing_date": [date(2015, 1, 2)] * 3},
         "decimals": {"case_id": [Decimal("3.0"), Decimal("3.1")]},
-        "unsigned": {"case_id": pa.array([4, 2**63], pa.uint64()), "docket_number": pa.array(["a"] * 2).dictionary_encode()},
+        "unsigned": {"case_id": pa.array([4, 2**63], pa.uint64()), "docket_number": pd.Categorical(["a", "a"])},
         "only_odd": {"case_id": [True]},
         "nanoseconds": {"case_id": [5], "filing_date": pa.array([1], pa.timestamp("ns"))},
     }
@@ -161,4 +161,5 @@ def test_an_id_that_is_not_exactly_an_integer_is_quarantined(store, tidy):
     assert_rows(store.cases.read(), "case_id filing_date nature_of_suit_numeric", *stored)
     refused = store.quarantine("cases")
     assert_rows(refused.read(), "reason", *["inexact_case_id"] * 9, "bad_filing_date")
-    assert {"1.5", "NaN", "two"} < {row[0] for row in refused.records("inexact_case_id", {"inexact_case_id": "string"}).collect()}
+    kept = refused.records("inexact_case_id", {"inexact_case_id": "string"})
+    assert {"1.5", "NaN", "two"} < {row[0] for row in kept.collect()}

@@ -105,7 +105,8 @@ def test_a_lookup_skips_most_of_each_table_also_after_further_loads(store, many_
     assert rows_scanned(store.cases.matching(ids(*range(2, 5000, 200)))) < CASES / 5
     assert rows_scanned(store.filings.matching(ids(2, 4, 70_000))) < ENTRIES / 20
     found = lookup.case_records(store, [2, 2, 10**6])
-    assert_rows(found, "kind record_id", ("case", 2), ("entry", -1), ("entry", 1), ("entry", CASES + 1), ("missing", None))
+    entries = [("entry", number) for number in (-1, 1, CASES + 1)]
+    assert_rows(found, "kind record_id", ("case", 2), *entries, ("missing", None))
 
 
 def test_a_small_batch_skips_most_stored_and_ledger_keys(store, many_cases):

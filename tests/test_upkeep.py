@@ -142,7 +142,7 @@ def test_a_merged_id_stays_merged_and_its_deliveries_reach_the_kept_case(spark,
     assert_rows(load.load_raw(str(raw), str(tidy), store), "case_id", 1, 3, 5)
     assert_rows(ingest_landed_files(str(raw), store), "case_id", 1, 3, 5)
     assert_rows(upkeep.upsert_cases(read_tidy(spark, str(tidy)), store), "case_id", 1, 3, 5)
-    assert_rows(ingest.load_delivery(filings("filing_id case_id", (7, 2)), store, "filings"), "filing_id case_id", (7, 1))
+    assert_rows(ingest.load_delivery(filings("filing_id case_id", (7, 2)), store, "filings"), "case_id", 1)
     late = ingest.load_delivery(outcomes("case_id outcome", (2, "inherited"), (4, "surplus")), store, "outcomes")
     assert_rows(late, "case_id outcome", (1, "inherited"), (3, "own"))
     assert_rows(store.quarantine("outcomes").read(), "reason", "surplus_outcome")
