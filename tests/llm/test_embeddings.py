@@ -126,9 +126,11 @@ def test_a_pair_counts_if_either_of_its_vectors_visits_the_other(monkeypatch):
     found = embedding_groups(rows, settings=GraphSettings(shard_size=150, overlap=0.3, beam=200, least_recall=0))
     places = made[0].shards.join(rows, "embedding").select("vec_id", "cluster", "home").collect()
     homes, visits = {row[0]: row[1] for row in places if row.home}, {row[:2] for row in places}
-    ways = {n: ((n, homes[n + 300]) in visits) + ((n + 300, homes[n]) in visits) for n in range(300)}
-    assert list(ways.values()).count(1) >= 10
-    assert_rows(found.where("vec_id < 300"), "vec_id n_links", *((n, min(count, 1)) for n, count in ways.items()))
+    points = unit(np.array([row.embedding for row in rows.orderBy("vec_id").collect()]))
+    linked = (points @ points.T >= 0.98) & ~np.eye(600, dtype=bool)
+    finds = linked & [[(seeker, homes[other]) in visits for other in range(600)] for seeker in range(600)]
+    assert (finds & ~finds.T).sum() >= 10
+    assert_rows(found, "vec_id n_links", *enumerate((finds | finds.T).sum(axis=1).tolist()))
 
 
 def test_dense_vectors_are_copied_only_as_often_as_their_probes_allow():
