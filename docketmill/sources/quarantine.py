@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketmill.frames import conform
+from docketmill.runtime import staged
 from docketmill.schemas import LANDING, ORIGIN, Schema, ddl
-from docketmill.sources.versioned import Layout, Table
+from docketmill.sources.keyed_tables import KeyedTable, KeySet
+from docketmill.sources.versioned import Layout
 
 log = logging.getLogger(__name__)
 
 _IDENTITY = {"file_name": "string", "reason": "string", "record": "string"}
-_LAYOUT = Layout(_IDENTITY | {"copies": "bigint"})
+_LAYOUT = Layout(_IDENTITY | {"copies": "bigint", "digest": "bigint"}, sort_by=["digest"])
 
 
 def raise_if_refused(rows: DataFrame) -> None:
@@ -23,11 +25,14 @@ def raise_if_refused(rows: DataFrame) -> None:
         raise ValueError(f"{refused.file_name} holds a record that cannot be loaded: {refused.reason}")
 
 
-class Quarantine(Table):
-    """Holds ``(file_name, reason, record, copies)``, where ``record`` is the refused row as JSON."""
+class Quarantine(KeyedTable):
+    """Holds ``(file_name, reason, record, copies, digest)``, where ``record`` is the refused row as JSON.
+
+    ``digest`` is a hash of the first three. By it a load skips the row groups that cannot hold its own records.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _LAYOUT)
+        super().__init__(spark, path, _LAYOUT, ["digest"])
 
     def records(self, reason: str, schema: Schema) -> DataFrame:
         """The rows that were refused for ``reason``, with their columns again."""
@@ -40,8 +45,17 @@ class Quarantine(Table):
         record = F.to_json(F.struct(*content), {"ignoreNullFields": "false"})
         refused = conform(rows.where(F.col("reason").isNotNull()).withColumn("record", record), _IDENTITY)
         counted = refused.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"))
-        known = self.read()
-        same = [counted[name].eqNullSafe(known[name]) for name in _IDENTITY]
-        version = self.append(counted.join(known, same, "left_anti"))
+        counted = counted.withColumn("digest", F.xxhash64(*_IDENTITY))
+        if not self.versions():
+            self._keep(counted)
+            return
+        with staged(counted) as batch:
+            if (digests := KeySet(batch, "digest")).listed != []:
+                known = self.matching(digests)
+                same = [batch[name].eqNullSafe(known[name]) for name in _IDENTITY]
+                self._keep(batch.join(known, same, "left_anti"))
+
+    def _keep(self, records: DataFrame) -> None:
+        version = self.append(records)
         if log.isEnabledFor(logging.INFO):
             log.info("Quarantined %d new records in %s.", self.read_version(version).count(), self.path)

@@ -93,7 +93,7 @@ def test_the_quarantine_counts_copies_and_ignores_a_rerun(store):
     rows = table(checked, file_name="string", id="int", reason="string")
     for _ in range(2):
         store.quarantine("cases").add(rows)
-    assert_rows(store.quarantine("cases").read(), "*", ("a", "bad", '{"id":null}', 2))
+    assert_rows(store.quarantine("cases").read().drop("digest"), "*", ("a", "bad", '{"id":null}', 2))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_staged_ones_go_away(spark):
