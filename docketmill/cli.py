@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketmill.functions.dates import PERIODS
 from docketmill.jobs import (
+    changes,
     compaction,
     dashboard,
     duplicates,
@@ -72,6 +73,7 @@ _OPTIONS = {
     "full": {"action": "store_true", "help": "work on all files, not only on those that have changed"},
     "pulls": {"help": "folder with a table of pulls, as the coverage command writes it"},
     "feeds": {"nargs": "+", "choices": FEEDS},
+    "since": {"type": int, "help": "the version of the cases that the last call printed; 0 for the empty store"},
     "case_ids": {"nargs": "+", "type": int},
     "table": {"choices": list(ingest.DELIVERY_KEYS)},
     "tables": {"nargs": "+", "choices": CORE_TABLES},
@@ -311,6 +313,14 @@ def _lookup(spark, store, out, case_ids=None, source=None):
     publish(lookup.case_records(Store.existing(spark, store), case_ids or spark.read.parquet(source)), out)
 
 
+@_command
+def _changes(spark, store, since, out):
+    """Write the cases that were inserted, updated, merged or deleted since a version, and print the present one."""
+    store = Store.existing(spark, store)
+    publish(changes.case_changes(store, since, until := store.cases.last_number()), out)
+    print(until)
+
+
 @_command
 def _publish(spark, store):
     """Append new cases to the serving database."""

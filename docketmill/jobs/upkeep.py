@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.operators.integrity import plan_deletion
-from docketmill.operators.judges import judge_win_rates
+from docketmill.operators.judges import corrected_win_rates, judge_win_rates
 from docketmill.operators.keyed import not_in
 from docketmill.operators.merging import DETAILS, changed_cases, filled_cases, merge_win_labels, newest_versions
 from docketmill.operators.normalize import offered_details, with_reason
@@ -75,20 +75,38 @@ def refresh_win_rates(store: Store) -> DataFrame:
     The old rows stay readable until the new ones are complete.
     """
     store.judge_win_rates.create()
-    store.judge_win_rates.replace(judge_win_rates(store.cases.read(), store.outcomes.read()), tag=_state(store))
+    store.judge_win_counts.replace(judge_win_rates(store.cases.read(), store.outcomes.read()), tag=_state(store))
     return store.judge_win_rates.read()
 
 
 def refresh_stale_win_rates(store: Store) -> None:
-    """``refresh_win_rates``, unless no outcome and no case that has one was written since they were last right."""
-    rates = store.judge_win_rates
-    if rates.last_tag() == _state(store):
+    """Bring the stored win rates up to date, at a cost that follows what was written since they were last right.
+
+    What the changed cases counted for then is taken out, and what they count for now is put in. The whole store is
+    recounted only if very many have changed, or if their earlier rows are gone. The result is the same either way.
+    """
+    rates = store.judge_win_counts
+    if (then := rates.last_tag()) == (now := _state(store)):
         return
-    changed = _changed_since(store, rates.last_tag())
-    if changed and changed[1].isEmpty() and store.outcomes.matching(KeySet(changed[0])).isEmpty():
-        rates.replace(rates.read(), tag=_state(store))
-    else:
+    if (corrected := _corrected_rates(store, then)) is None:
         refresh_win_rates(store)
+    else:
+        rates.replace(corrected, tag=now)
+
+
+def _corrected_rates(store: Store, state: str | None) -> DataFrame | None:
+    """The win rates as they are now, from those that were stored in ``state``; None if a recount is the better way."""
+    if not (changed := _changed_since(store, state)):
+        return None
+    stored, tables = store.judge_win_counts.read(), (store.cases, store.outcomes)
+    if changed[1].isEmpty() and store.outcomes.matching(KeySet(changed[0])).isEmpty():
+        return stored
+    keys = KeySet(DataFrame.union(*changed))
+    earlier = [table.as_of(int(number)) for table, number in zip(tables, state.split("-"))]
+    if None in earlier or not keys.are_few or not stored.where("total_cases IS NULL").isEmpty():
+        return None
+    before, after = (judge_win_rates(*(table.matching(keys) for table in both)) for both in (earlier, tables))
+    return corrected_win_rates(stored, before, after)
 
 
 def upsert_cases(dockets: DataFrame, store: Store) -> DataFrame:
@@ -115,9 +133,10 @@ def backfill_details(lines: DataFrame, store: Store, order: Sequence[str]) -> Da
     Loads discard these fields. Each takes the value of the last line, by ``order``, that has one, and a stored value
     never changes. Returns every case with the three columns and the number of them that were ``filled``.
     """
-    changes = materialize(filled_cases(store.cases.read(), offered_details(lines), order))
+    offers = offered_details(lines)
+    changes = materialize(filled_cases(store.cases.near(KeySet(offers)), offers, order))
     _store_changes(store, changes)
-    refresh_win_rates(store)
+    refresh_stale_win_rates(store)
     cases = store.cases.read().select("case_id", *DETAILS)
     return cases.join(changes.select("case_id", "filled"), "case_id", "left").fillna({"filled": 0})
 
@@ -131,10 +150,12 @@ def delete_cases(store: Store, chosen: CaseSlice) -> DataFrame:
     """Delete a slice's cases with their entries and parties; return what became of each requested case.
 
     A case that has an outcome is refused. Entries and parties go first, so a stop never leaves one behind
-    whose case is gone, and running again finishes the work.
+    whose case is gone, and running again finishes the work. A small slice opens only its own buckets and row groups.
     """
     requested = chosen.apply(store.cases.read()).select("case_id")
-    plan = materialize(plan_deletion(requested, store.filings.read(), store.parties.read(), store.outcomes.read()))
+    keys = KeySet(requested)
+    held = [table.near(keys) for table in (store.filings, store.parties, store.outcomes)]
+    plan = materialize(plan_deletion(requested, *held))
     deleted = plan.where("status = 'deleted'")
 
     def remove(table: Table, cases: DataFrame) -> None:

@@ -36,6 +36,23 @@ def judge_win_rates(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def corrected_win_rates(rates: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``rates`` once some cases have changed, from what ``judge_win_rates`` gives for just those before and after.
+
+    The counts are whole numbers, so the result is exactly that of a recount. A group that has lost all its cases goes.
+    """
+    keys, counts = ["judge_id", "filing_year"], ["total_cases", "wins"]
+    undone = before.select(*keys, *((-F.col(name)).alias(name) for name in counts))
+    return (
+        undone.union(rates.select(*keys, *counts))
+        .union(after.select(*keys, *counts))
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where("total_cases > 0")
+        .withColumn("win_rate", F.try_divide("wins", "total_cases"))
+    )
+
+
 def judge_scorecard(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each judge's caseload, median time to close and win rate, beside the win rate of the whole court."""
     histogram = (

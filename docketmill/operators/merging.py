@@ -11,7 +11,7 @@ from docketmill.operators.keyed import first_per_key, last_per_key, not_in
 from docketmill.operators.normalize import claims_id, valid_dockets, with_reason
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import fits_broadcast
-from docketmill.schemas import DOCKET, LOAD_ORDER
+from docketmill.schemas import CASES, DOCKET, LOAD_ORDER
 
 DETAILS = ("cause", "case_name", "judge_id")
 
@@ -113,6 +113,25 @@ def changed_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def case_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each case that two states of a store hold differently, with its ``change``: inserted, updated or deleted.
+
+    A deleted case has its old values and any other its new ones. ``differing`` names the columns that an update
+    changed, in alphabetical order. Nulls equal each other.
+    """
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    names = [F.when((change == "updated") & ~old[name].eqNullSafe(new[name]), name) for name in sorted(CASES)]
+    return (
+        before.select("case_id", F.struct(*CASES).alias("old"))
+        .join(after.select("case_id", F.struct(*CASES).alias("new")), "case_id", "full")
+        .where(~old.eqNullSafe(new))
+        .select(F.coalesce(new, old), change, F.array_compact(F.array(names)))
+        .toDF("case", "change", "differing")
+        .select("case.*", "change", "differing")
+    )
+
+
 def filled_cases(cases: DataFrame, offers: DataFrame, order: Sequence[str]) -> DataFrame:
     """The cases that gain details from ``offers``, with them and with the number ``filled``.
 

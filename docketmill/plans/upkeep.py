@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketmill.jobs import compaction, duplicates, ingest, load, lookup, upkeep
+from docketmill.jobs import changes, compaction, duplicates, ingest, load, lookup, upkeep
 from docketmill.operators.slicing import CaseSlice
 from docketmill.plans.loading import NEW_CASES_SQL, first_new_dockets_sql
 from docketmill.plans.shared_sql import DECIDED_CASES, DOCKET_COLUMNS, RAW_DOCKETS, STAGED_DOCKETS, json_integer, valid
@@ -69,14 +69,16 @@ def backfill_case_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.backfill_details(read_table(spark, data_dir, "docket_lines"), store, ARRIVAL_ORDER)
 
 
-BACKFILL_CASE_DETAILS_SQL = f"""
+_LATEST_DETAILS = f"""
 WITH offers AS (
     SELECT case_id, (landed_at, line_id) AS arrival, {json_integer("doc", "$.assigned_to.id")} AS judge,
            if(json_type(doc, '$.cause') = 'VARCHAR', doc ->> '$.cause', NULL) AS ground,
            if(json_type(doc, '$.case_name') = 'VARCHAR', doc ->> '$.case_name', NULL) AS title
     FROM {RAW_DOCKETS}
 ),
-latest AS (SELECT case_id, arg_max(COLUMNS('judge|ground|title'), arrival) FROM offers GROUP BY case_id)
+latest AS (SELECT case_id, arg_max(COLUMNS('judge|ground|title'), arrival) FROM offers GROUP BY case_id)"""
+
+BACKFILL_CASE_DETAILS_SQL = f"""{_LATEST_DETAILS}
 SELECT case_id, coalesce(stored.cause, ground) AS cause, coalesce(stored.case_name, title) AS case_name,
        coalesce(stored.judge_id, judge) AS judge_id,
        (stored.cause IS NULL AND ground IS NOT NULL)::INTEGER + (stored.judge_id IS NULL AND judge IS NOT NULL)::INTEGER
@@ -86,6 +88,27 @@ LEFT JOIN latest USING (case_id)
 """
 
 
+def update_judge_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the win rates once, then carry them through an upsert and a back-fill; return them with their counts."""
+    store = scratch_store(spark, data_dir, "cases", "outcomes")
+    upkeep.refresh_win_rates(store)
+    upkeep.upsert_cases(read_table(spark, data_dir, "tidy_dockets"), store)
+    upkeep.backfill_details(read_table(spark, data_dir, "docket_lines"), store, ARRIVAL_ORDER)
+    return store.judge_win_counts.read()
+
+
+UPDATE_JUDGE_WIN_RATES_SQL = f"""{_LATEST_DETAILS},
+decided AS (
+    SELECT coalesce(stored.judge_id, judge) AS judge_id, outcome_date, coalesce(outcomes.win_bool, false) AS won
+    FROM ({UPSERT_CASES_SQL}) AS stored JOIN outcomes USING (case_id) LEFT JOIN latest USING (case_id)
+    WHERE outcome IS NOT NULL
+)
+SELECT judge_id, year(outcome_date)::INTEGER AS filing_year, avg(won::INTEGER) AS win_rate,
+       count(*) AS total_cases, count(*) FILTER (won) AS wins
+FROM decided GROUP BY ALL
+"""
+
+
 def merge_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each lawsuit stored under several ids into one case; return what every remaining case now holds."""
     store = scratch_store(spark, data_dir, *CORE_TABLES)
@@ -128,6 +151,29 @@ FROM (SELECT case_id, CASE WHEN case_id IN (SELECT case_id FROM outcomes) THEN '
 """
 
 
+def case_change_log(spark: SparkSession, data_dir: str, expired: CaseSlice = PAST_RETENTION) -> DataFrame:
+    """Upsert the staged dockets and delete old cases; return the net change of each case, as the store tells it."""
+    store = scratch_store(spark, data_dir, *CORE_TABLES)
+    start = store.cases.last_number()
+    upkeep.upsert_cases(read_table(spark, data_dir, "tidy_dockets"), store)
+    upkeep.delete_cases(store, expired)
+    return changes.case_changes(store, start).drop("kept_case_id")
+
+
+_DIFFERING = ", ".join(f"if(kept.{name} IS DISTINCT FROM cases.{name}, ['{name}'], [])" for name in sorted(CASES))
+
+CASE_CHANGE_LOG_SQL = f"""
+WITH kept AS (
+    SELECT * EXCLUDE (action), action AS change FROM ({UPSERT_CASES_SQL})
+    WHERE filing_date IS NULL OR filing_date >= DATE '2014-01-01' OR case_id IN (SELECT case_id FROM outcomes)
+)
+SELECT kept.*, if(change = 'updated', flatten([{_DIFFERING}]), []) AS differing
+FROM kept LEFT JOIN cases ON kept.case_id = cases.case_id WHERE change <> 'unchanged'
+UNION ALL BY NAME
+SELECT *, 'deleted' AS change, [] AS differing FROM cases ANTI JOIN kept USING (case_id)
+"""
+
+
 def maintain_store(spark: SparkSession, data_dir: str, expired: CaseSlice = PAST_RETENTION) -> DataFrame:
     """Merge duplicates, load the staged files, delete old cases and compact; return what each case then holds."""
     store = scratch_store(spark, data_dir, *CORE_TABLES)

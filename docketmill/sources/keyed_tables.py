@@ -58,6 +58,11 @@ class KeySet:
         some = self._keys.limit(MOST_LISTED_KEYS + 1).toArrow()["key"]
         return None if len(some) > MOST_LISTED_KEYS else some.unique().to_pylist()
 
+    @property
+    def are_few(self) -> bool:
+        """Whether a table can be narrowed to these keys without being shuffled."""
+        return fits_broadcast(self._keys) or self.listed is not None
+
 
 def _group_rows(count: int) -> int:
     return min(max(count // _ROW_GROUPS, _LEAST_GROUP_ROWS), _MOST_GROUP_ROWS)
@@ -92,11 +97,11 @@ class KeyedTable(Table):
         return (rows if is_exact else self._semi_join(rows, keys.named(column))).select(*self.layout.schema)
 
     def keys_changed_since(self, number: int) -> DataFrame | None:
-        """The keys that writes after version ``number`` added or removed; None if one rewrote the whole table."""
-        later = [version for version in self.live() if version.number > number and version.mode != "empty"]
-        if any(version.mode not in ("append", "amend") for version in later):
+        """The keys that writes after version ``number`` added or removed; None if that can no longer be told."""
+        if (later := self.changes_after(number)) is None:
             return None
-        return self._scan(later).select(F.coalesce(self.keys[0], REMOVED_KEY).alias(self.keys[0]))
+        # A plain scan, as the versions on the two sides of a compaction may have different buckets.
+        return Table._scan(self, later).select(F.coalesce(self.keys[0], REMOVED_KEY).alias(self.keys[0]))
 
     def amend(self, remove: DataFrame, add: DataFrame | None = None) -> Version:
         version = super().amend(remove, add)
@@ -109,7 +114,7 @@ class KeyedTable(Table):
             rows = rows.withColumn("cell", z_order(rows, count, self._clustered_by()))
             order = [*filter(None, [self.layout.partition_by]), "cell", *order]
         ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("cell")
-        with self.writing("full", self.last_tag()) as version:
+        with self._compacting(self.last_tag()) as version:
             writer = ordered.write.options(**self._options(_group_rows(count)))
             writer.parquet(version.path, partitionBy=self.layout.partition_by)
         return version
@@ -187,7 +192,7 @@ class BucketedTable(KeyedTable):
 
     def compact(self) -> Version:
         rows, buckets = self.read(), _Buckets(min(self._files_needed(), _MOST_BUCKETS))
-        with self.writing("full") as version:
+        with self._compacting() as version:
             self._save_in_buckets(rows, version, buckets, _group_rows(rows.count()))
         return version
 

@@ -30,6 +30,7 @@ _LOAD_LOG = {"load_no": "int", "file_name": "string", "status": "string"} | dict
     ("records", "malformed", "tidy_rows", "rejected", "inserted"), "bigint"
 )
 _LOADED_FILES = {"file_name": "string", "signature": "bigint", "is_file": "boolean"}
+_WIN_COUNTS = schemas.JUDGE_WIN_RATES | {"total_cases": "bigint", "wins": "bigint"}
 _MERGED_IDS = {"case_id": "bigint", "kept_case_id": "bigint", "gave_outcome": "boolean"}
 
 
@@ -50,6 +51,8 @@ class Store:
         self.outcomes = BucketedTable(spark, f"{self.path}/outcomes", schemas.OUTCOMES, "case_id")
         self.courts = self.table("courts", Layout(schemas.COURTS))
         self.judge_win_rates = self.table("judge_win_rates", Layout(schemas.JUDGE_WIN_RATES))
+        # The same table with the counts behind its rates, from which it is brought up to date.
+        self.judge_win_counts = self.table("judge_win_rates", Layout(_WIN_COUNTS))
         self.load_log = self.table("load_log", Layout(_LOAD_LOG))
         self.loaded_files = self.table("loaded_files", Layout(_LOADED_FILES))
         self.merged_ids = self.keyed_table("merged_ids", Layout(_MERGED_IDS, sort_by=["case_id"]), "case_id")

@@ -17,8 +17,11 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
+from math import inf
 from posixpath import basename, dirname
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,7 @@ MARKER = "_COMMITTED"
 REMOVED_KEY = "removed_key"
 
 _LINK_NOTE = "_SOURCE"
+_COMPACTION_NOTE = "_COMPACTS"
 _VERSION_NAME = re.compile(r"version=(\d+)-(empty|full|link|append|amend)(?:-(.+))?")
 _STARTS_AFRESH = ("empty", "full", "link")
 
@@ -68,6 +72,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._newest = inf
 
     @staticmethod
     def number_in_path() -> Column:
@@ -81,7 +86,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
-        return sorted(self.commit_times())
+        return sorted(version for version in self.commit_times() if version.number <= self._newest)
 
     def live(self) -> list[Version]:
         """The completed writes that no later one has replaced, oldest first."""
@@ -158,6 +163,28 @@ class Table(VersionedFolder):
         """Only the rows that one write put down."""
         return self._scan([version]).where(self._is_row()).select(*self.layout.schema)
 
+    def as_of(self, number: int) -> Self | None:
+        """The table as version ``number`` left it, for reading only; None if a folder that it needs is gone."""
+        versions, needed = self.versions(), [number]
+        for version in versions:
+            if version.number > number and number in (sources := self._compacted_by(version)):
+                number = version.number if number == sources[-1] else number
+                needed = [number] if number == version.number else sources[: sources.index(number) + 1]
+        earlier = copy(self)
+        earlier._newest = number
+        has_start = all(first.mode in _STARTS_AFRESH or first.number == 1 for first in earlier.live()[:1])
+        return earlier if has_start and {0, *(version.number for version in versions)} >= set(needed) else None
+
+    def changes_after(self, number: int) -> list[Version] | None:
+        """The appends and amendments after version ``number``; None if one is gone or all rows were replaced."""
+        later = {version.number: version for version in self.versions() if version.number > number}
+        for version in later.values():
+            if version.mode in ("full", "link"):
+                sources = self._compacted_by(version)
+                if not sources or any(source > number and source not in later for source in sources):
+                    return None
+        return [version for version in later.values() if version.mode not in _STARTS_AFRESH]
+
     def footprint(self) -> filesystem.Footprint:
         """The files that make up the table now, those of an adopted dataset included."""
         paths = [self._linked_path(version) if version.mode == "link" else version.path for version in self.live()]
@@ -196,7 +223,22 @@ class Table(VersionedFolder):
         """Rewrite the table as one version, whose files each cover a range of the sort order. It keeps the last tag."""
         rows, order = self.read(), self.layout.sort_by
         gathered = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
-        return self._write(gathered, "full", self.last_tag())
+        with self._compacting(self.last_tag()) as version:
+            self._save(gathered, version)
+        return version
+
+    @contextmanager
+    def _compacting(self, tag: str | None = None) -> Iterator[Version]:
+        """``writing`` for a version that has just the rows of the live ones. It notes their numbers."""
+        sources = " ".join(str(version.number) for version in self.live())
+        with self.writing("full", tag) as version:
+            yield version
+            filesystem.write_note(self.spark, f"{version.path}/{_COMPACTION_NOTE}", sources)
+
+    def _compacted_by(self, version: Version) -> list[int]:
+        note = f"{version.path}/{_COMPACTION_NOTE}"
+        is_compaction = version.mode == "full" and filesystem.exists(self.spark, note)
+        return list(map(int, filesystem.read_note(self.spark, note).split())) if is_compaction else []
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together in tasks of even size, or every task would write a file to every folder."""
