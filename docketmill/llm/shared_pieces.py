@@ -2,8 +2,10 @@
 
 Each window of that length has an anchor, a shorter string inside it that its content alone picks (winnowing:
 Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, so a window whose anchor no other document has
-is surely unique. Neighbouring windows mostly share their anchor, so far fewer hashes than windows are shuffled. A
-clash of hashes can only let more text through.
+is surely unique. Neighbouring windows mostly share their anchor, so far fewer hashes than windows are shuffled.
+
+The upper half of a hash picks the task that compares it, and only the lower half travels. Tasks grow in number with
+the corpus, so clashes stay as rare at any size, and a clash can only let more text through.
 """
 
 from __future__ import annotations
@@ -22,6 +24,16 @@ BYTES_PER_BLOCK = 8 * 1024**2
 
 _SLAB = 1 << 16
 _SPREADER = np.uint64(0x9E3779B97F4A7C15)
+_SIEVE_BITS = 22
+
+
+def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which 32-bit ``values`` are ``wanted``. Their leading bits rule out most, far faster than a hash table does."""
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[wanted >> 32 - _SIEVE_BITS] = True
+    passed = np.flatnonzero(found := sieve.take(values >> 32 - _SIEVE_BITS))
+    found[passed] = pc.is_in(values.take(passed), pa.array(wanted)).to_numpy(zero_copy_only=False)
+    return found
 
 
 class _Anchors:
@@ -39,17 +51,19 @@ class _Anchors:
 
     def _word(self, at: np.ndarray | slice, offset: int) -> np.ndarray:
         """Up to eight bytes of the anchors ``at``, from ``offset`` on."""
-        return self._words[offset:][at] << np.uint64(8 * max(offset + 8 - self._size, 0))
+        words, surplus = self._words[offset:][at], offset + 8 - self._size
+        return words << np.uint64(8 * surplus) if surplus > 0 else words
 
     def _in_slab(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        least = self._word(slice(start, end + self._choices - 1), 0) * _SPREADER
-        # The lower half of each number holds its place, which thus comes along with the minimum and breaks ties.
-        least.view("<u4")[::2] = np.arange(len(least), dtype=np.uint32)
+        # The lower bits of each number hold its place, which thus comes along with the minimum and breaks ties.
+        place_bits = np.uint32((1 << (_SLAB + self._choices).bit_length()) - 1)
+        least = (self._word(slice(start, end + self._choices - 1), 0) * _SPREADER).view("<u4")[1::2] & ~place_bits
+        least |= np.arange(len(least), dtype=np.uint32)
         covered = 1
         while step := min(covered, self._choices - covered):
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         firsts = run_starts(least)
-        places, hashes = start + least.view("<u4")[2 * firsts].astype(np.int64), np.zeros(len(firsts), np.uint64)
+        places, hashes = start + (least.take(firsts) & place_bits).astype(np.int64), np.zeros(len(firsts), np.uint64)
         for offset in range(0, self._size, 8):
             hashes = (hashes ^ self._word(places, offset)) * _SPREADER
             hashes ^= hashes >> np.uint64(29)
@@ -59,17 +73,26 @@ class _Anchors:
         return self.starts.searchsorted(places, "right") - 1
 
     def sightings(self) -> np.ndarray:
-        """Each hash once, or twice if several texts have it."""
-        order = self.hashes.argsort()
-        hashes, texts = self.hashes[order], self.text_at(self.places)[order]
-        starts = run_starts(hashes)
-        return hashes[starts].repeat(1 + (np.minimum.reduceat(texts, starts) != np.maximum.reduceat(texts, starts)))
+        """The hashes in the order of their leading bits. One that several texts have is there twice."""
+        # Integers that carry their own number sort far faster than ``argsort`` does, and keep a run in text order.
+        number_bits = np.uint64((1 << len(self.hashes).bit_length()) - 1)
+        numbered = self.hashes & ~number_bits | np.arange(len(self.hashes), dtype=np.uint64)
+        numbered.sort()
+        hashes = self.hashes.take(order := (numbered & number_bits).view(np.int64))
+        is_sent = np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])
+        firsts, lasts = np.flatnonzero(is_sent[1:] != is_sent[:-1]).reshape(-1, 2).T
+        counts = np.diff(self.places.searchsorted(self.starts), append=len(self.places))
+        texts = np.arange(len(counts), dtype=np.int32).repeat(counts)
+        is_sent[lasts] = texts.take(order.take(firsts)) != texts.take(order.take(lasts))
+        return hashes[is_sent[:-1]]
 
     def pieces(self, shared: np.ndarray, anchors_per_piece: int) -> tuple[np.ndarray, list[bytes]]:
         """The stretches of windows whose anchor is ``shared``, cut by their content so that copies are cut alike."""
-        is_shared, length = pc.is_in(self.hashes, pa.array(shared)).to_numpy(zero_copy_only=False), self._length
-        marks = np.flatnonzero(self.hashes % np.uint64(anchors_per_piece) == 0)
-        cuts = np.union1d(run_starts(is_shared), marks[np.diff(self.firsts[marks], prepend=-length) >= length])
+        halves, length = self.hashes.astype(np.uint32), self._length
+        is_shared, marks = _is_among(halves, shared), np.flatnonzero(halves <= (2**32 - 1) // anchors_per_piece)
+        is_cut = np.append(True, is_shared[1:] != is_shared[:-1])
+        is_cut[marks[np.diff(self.firsts[marks], prepend=-length) >= length]] = True
+        cuts = np.flatnonzero(is_cut)
         bounds, wanted, places, pieces = np.append(self.firsts[cuts], self.starts[-1]), is_shared[cuts], [], []
         for start, end in zip(bounds[:-1][wanted].tolist(), bounds[1:][wanted].tolist()):
             for piece in self.data[start : end + length - 1].split(bytes([VOID])):
@@ -92,19 +115,19 @@ def shared_pieces(texts: DataFrame, length: int, anchor_length: int, anchors_per
     def ask(block: pa.Table) -> pa.Table:
         freeze_modules()
         hashes = _Anchors(block["text"], length, anchor_length).sightings()
-        buckets, packets = pack(hashes, (hashes >> np.uint64(24)) % np.uint64(tasks))
+        buckets, packets = pack(hashes.astype(np.uint32), (hashes >> 32) * np.uint64(tasks) >> 32)
         return pa.table({"block": np.full_like(buckets, block["block"][0].as_py()), "packet": packets, "to": buckets})
 
     def compare(packets: pa.Table) -> pa.Table:
-        hashes, senders = unpack(packets["packet"], np.uint64)
-        ordered = np.sort(hashes)
-        is_shared = pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
-        answered, replies = pack(hashes[is_shared], senders[is_shared])
+        halves, senders = unpack(packets["packet"], np.uint32)
+        ordered = np.sort(halves)
+        shared = np.flatnonzero(_is_among(halves, ordered.take(np.flatnonzero(ordered[1:] == ordered[:-1]))))
+        answered, replies = pack(halves.take(shared), senders.take(shared))
         return pa.table({"block": packets["block"].take(answered), "packet": replies})
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         anchors = _Anchors(block["text"], length, anchor_length)
-        places, pieces = anchors.pieces(unpack(replies["packet"], np.uint64)[0], anchors_per_piece)
+        places, pieces = anchors.pieces(unpack(replies["packet"], np.uint32)[0], anchors_per_piece)
         rows = anchors.text_at(places)
         found = block.drop_columns(["text", "block"]).take(rows).append_column("start", [places - anchors.starts[rows]])
         return found.append_column("piece", pa.array(pieces, pa.binary()))

@@ -87,6 +87,11 @@ def test_unique_text_is_not_sorted_at_all():
     assert {doc_id for doc_id, _ in pieces} == {0, 1} and sum(len(piece) for _, piece in pieces) < 4 * len(passage)
 
 
+def test_a_passage_that_one_text_alone_repeats_is_not_sorted():
+    texts = documents(*((n, prose(n, 40) * 5) for n in range(20)))
+    assert shared_pieces(texts.selectExpr("doc_id", "binary(text) AS text"), 50, 32).isEmpty()
+
+
 def test_removal_keeps_all_columns_and_leaves_whole_characters():
     docs = with_clashing_columns(documents((1, "one éshared partè", "a"), (2, "two ©shared partà!", "b"), (3, None)))
     shortened = remove_repeats(docs, 10)
