@@ -26,6 +26,8 @@ def _limit_batches(spark: SparkSession) -> None:
 @cache
 def freeze_modules() -> None:
     """A worker collects its garbage after every task. This spares it walking through all its modules each time."""
+    # Arrow loads further modules when it first converts a list.
+    pa.array([0])
     gc.freeze()
 
 
@@ -61,10 +63,15 @@ def write_and_free(rows: DataFrame, folder: str) -> None:
     _freeing(rows).write.parquet(folder)
 
 
-def _freeing(rows: DataFrame) -> DataFrame:
-    return in_session(rows, sibling_session(rows.sparkSession, {_FREE_SHUFFLES: "true"}))
+def _freeing(rows: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
+    return in_session(rows, sibling_session(rows.sparkSession, {_FREE_SHUFFLES: "true"} | (settings or {})))
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` and free the shuffle files behind them at once, not at some later garbage collection."""
     return materialize(_freeing(rows), rows.sparkSession)
+
+
+def settle_unique(rows: DataFrame) -> DataFrame:
+    """``settle`` for values that seldom repeat. Parquet would hash them all for a dictionary, and then drop it."""
+    return materialize(_freeing(rows, {"parquet.enable.dictionary": "false"}), rows.sparkSession)

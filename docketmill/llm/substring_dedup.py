@@ -24,15 +24,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.llm.corpus import document_key, keyed_documents, or_empty, with_new_text
-from docketmill.llm.execution import settle
+from docketmill.llm.execution import settle_unique
 from docketmill.llm.packets import deal, tasks_for
 from docketmill.llm.shared_pieces import shared_pieces
 from docketmill.llm.suffix_array import VOID, BlockText, repeated_stretches
 from docketmill.operators.skew import hot_keys, join_lookup
-from docketmill.runtime import materialize, release
+from docketmill.runtime import release
 
 MIN_LENGTH = 50
 
+# The fields of a document's key. Spark sorts by them far faster than by the struct.
+_KEY = ("doc_id", "text_hash")
+
 _ANCHORS_PER_PIECE = 16
 _BYTES_PER_BLOCK = 2 * 1024**2
 
@@ -66,7 +69,7 @@ def _in_blocks(parts: DataFrame) -> BlockText:
     dealt = deal(parts.withColumn("block", F.pmod(F.hash("digest"), F.lit(blocks))), "block", blocks)
     part = "struct<digest binary, start long, offset long>"
     schema = f"block int, symbols binary, owners array<long>, parts array<{part}>"
-    return BlockText(settle(dealt.applyInArrow(join_up, schema)), blocks, length)
+    return BlockText(settle_unique(dealt.applyInArrow(join_up, schema)), blocks, length)
 
 
 def _repeats_in_pieces(text: BlockText, min_length: int) -> DataFrame:
@@ -87,22 +90,22 @@ def _repeats_in_pieces(text: BlockText, min_length: int) -> DataFrame:
 def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
     """``(key, spans)`` for each document that loses anything."""
     pieces = shared_pieces(_texts(docs, min_length), min_length, max(2 * min_length // 3 - 1, 1), _ANCHORS_PER_PIECE)
-    occurrences = settle(pieces.withColumn("digest", F.unhex(F.left(F.sha2("piece", 256), F.lit(32)))))
+    occurrences = settle_unique(pieces.withColumn("digest", F.unhex(F.left(F.sha2("piece", 256), F.lit(32)))))
     owner = F.min("doc_id").cast("long").alias("doc_id")
-    distinct = settle(occurrences.groupBy("digest", F.col("piece").alias("text")).agg(owner))
-    placed = materialize(occurrences.withColumn("size", F.octet_length("piece")).drop("piece"))
+    distinct = settle_unique(occurrences.groupBy("digest", F.col("piece").alias("text")).agg(owner))
+    placed = settle_unique(occurrences.withColumn("size", F.octet_length("piece")).drop("piece"))
     release(occurrences)
-    parts = settle(shared_pieces(distinct, min_length, ceil(0.8 * min_length)))
-    text, owners = _in_blocks(parts), materialize(distinct.drop("text"))
+    parts = settle_unique(shared_pieces(distinct, min_length, ceil(0.8 * min_length)))
+    text, owners = _in_blocks(parts), settle_unique(distinct.drop("text"))
     release(parts)
     release(distinct)
 
     # Its owner loses only some stretches of a piece, if any. In every other document the whole piece is a repeat.
     owned = _repeats_in_pieces(text, min_length).union(owners.select("digest", "doc_id", F.lit(0), F.lit(0)))
     spans = placed.join(owned, ["digest", "doc_id"], "left").selectExpr(
-        "struct(doc_id, text_hash) AS key", "start + nvl(since, 0) AS start", "start + nvl(until, size) AS end"
+        *_KEY, "start + nvl(since, 0) AS start", "start + nvl(until, size) AS end"
     )
-    found = settle(_maximal_spans(spans.where("start < end")))
+    found = settle_unique(_maximal_spans(spans.where("start < end")))
     for table in (owners, placed, text.rows):
         release(table)
     return found
@@ -110,12 +113,13 @@ def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """``(key, spans)``, with the spans of a document that overlap or touch made one."""
-    in_order = Window.partitionBy("key").orderBy("start", "end")
+    in_order = Window.partitionBy(*_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-    runs = opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy("key", "run")
+    runs = opening.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*_KEY, "run")
     merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    return merged.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    listed = merged.groupBy(*_KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return listed.select(F.struct(*_KEY).alias("key"), "spans")
 
 
 def _with_spans(docs: DataFrame, min_length: int) -> DataFrame:

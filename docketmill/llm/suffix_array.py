@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
@@ -29,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docketmill.llm.execution import map_batches, settle
+from docketmill.llm.execution import freeze_modules, map_batches, settle_unique
 from docketmill.llm.packets import deal, pack, tasks_for, unpack
 from docketmill.runtime import release, shuffle_partitions
 
@@ -229,6 +230,7 @@ class _Bucket(NamedTuple):
 
 def _each_block(rows: DataFrame, work: Callable[[dict], dict], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_modules()
         return (pa.record_batch(work(block)) for batch in batches for block in batch.to_pylist())
 
     return map_batches(rows, run, schema)
@@ -305,9 +307,9 @@ def _sort(
         return deal(sent, "bucket", end - first).applyInArrow(merge, _PACKET)
 
     is_large = form.rank_width and buckets > shuffle_partitions(spark)
-    halves = [settle(replies(0, buckets // 2)), settle(replies(buckets // 2, buckets))] if is_large else []
+    halves = [settle_unique(replies(*half)) for half in pairwise([0, buckets // 2, buckets])] if is_large else []
     answered = DataFrame.union(*halves) if halves else replies(0, buckets)
-    result = settle(deal(answered, "block", text.blocks).applyInArrow(gather, schema))
+    result = settle_unique(deal(answered, "block", text.blocks).applyInArrow(gather, schema))
     for half in halves:
         release(half)
     return result
@@ -361,7 +363,7 @@ def _with_sample_ranks(text: BlockText, depth: int) -> tuple[BlockText, _Suffixe
         spent.append(rank_suffixes(sample, 1))
         sample = replace(sample, rows=spent[0].withColumnRenamed("ranks", "symbols"), width=sample.rank_width)
     spent.append(rank_suffixes(sample, form.sample_depth))
-    rows = settle(text.rows.join(spent[-1].hint("merge"), "block"))
+    rows = settle_unique(text.rows.join(spent[-1].hint("merge"), "block"))
     for table in spent:
         release(table)
     return replace(text, rows=rows), replace(form, rank_width=sample.rank_width)
