@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 from operator import itemgetter
@@ -47,13 +47,14 @@ class BlockText:
     """About ``length`` symbols of ``width`` bytes, as ``rows`` of ``(block, symbols)`` numbered below ``blocks``.
 
     Blocks should be random shares of the texts, as only some are sampled. Rows may have ``owners``, one
-    integer for each of their texts.
+    integer for each of their texts. The text is what sampling the triples of ``symbols`` gives, ``samplings`` times.
     """
 
     rows: DataFrame
     blocks: int
     length: float
     width: int = 1
+    samplings: int = 0
 
     @property
     def buckets(self) -> int:
@@ -228,12 +229,25 @@ class _Bucket(NamedTuple):
     border_buckets: np.ndarray
 
 
-def _each_block(rows: DataFrame, work: Callable[[dict], dict], schema: str) -> DataFrame:
+def _triples(symbols: bytes, width: int) -> bytes:
+    """The triples at positions 1, 4, 7, ... and then those at 2, 5, 8, ..., each as one symbol."""
+    count = len(symbols) // width // 3 + 1
+    padded = np.frombuffer(symbols.ljust((3 * count + 2) * width, bytes([VOID])), np.uint8)
+    found = np.concatenate([padded[width:-width], padded[2 * width :]]).reshape(-1, 3 * width)
+    found[(found[:, width] == VOID) | (found[:, 2 * width] == VOID), 0] = VOID
+    return found.tobytes()
+
+
+def _each_block(text: BlockText, work: Callable[[dict], dict], schema: str) -> DataFrame:
+    widths = [text.width // 3**level for level in range(text.samplings, 0, -1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         freeze_modules()
-        return (pa.record_batch(work(block)) for batch in batches for block in batch.to_pylist())
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield pa.record_batch(work(block | {"symbols": reduce(_triples, widths, block["symbols"])}))
 
-    return map_batches(rows, run, schema)
+    return map_batches(text.rows, run, schema)
 
 
 def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -247,7 +261,8 @@ def _splitters(text: BlockText, form: _Suffixes) -> tuple[np.ndarray, np.ndarray
         suffixes = form.at(block, at[form.by_remainder(at)[1]])
         return {"suffixes": [suffixes.tobytes()], "owners": [form.owners(block, suffixes).tobytes()]}
 
-    sampled = _each_block(text.rows.where(f"block < {blocks}"), sample, "suffixes binary, owners binary").toArrow()
+    some = replace(text, rows=text.rows.where(f"block < {blocks}"))
+    sampled = _each_block(some, sample, "suffixes binary, owners binary").toArrow()
     suffixes, owners = unpack(sampled["suffixes"], form.kind)[0], unpack(sampled["owners"], np.int64)[0]
     order = form.keys(suffixes, "one", owners).argsort()
     chosen = order[np.arange(1, buckets) * len(order) // buckets] if len(order) else order
@@ -303,7 +318,7 @@ def _sort(
         return packets.select(["block", "size"]).take(answered).append_column("packet", replies)
 
     def replies(first: int, end: int) -> DataFrame:
-        sent = _each_block(text.rows, partial(route, first, end), f"{_PACKET}, bucket int")
+        sent = _each_block(text, partial(route, first, end), f"{_PACKET}, bucket int")
         return deal(sent, "bucket", end - first).applyInArrow(merge, _PACKET)
 
     is_large = form.rank_width and buckets > shuffle_partitions(spark)
@@ -339,18 +354,9 @@ def _ranks(text: BlockText, form: _Suffixes) -> DataFrame:
 
 
 def _sampled_triples(text: BlockText) -> BlockText:
-    """The triples at positions 1, 4, 7, ... and then those at 2, 5, 8, ..., each as one symbol."""
-    width = text.width
-
-    def triples(block: dict) -> dict:
-        count = len(block["symbols"]) // width // 3 + 1
-        padded = np.frombuffer(block["symbols"].ljust((3 * count + 2) * width, bytes([VOID])), np.uint8)
-        found = np.concatenate([padded[width:-width], padded[2 * width :]]).reshape(-1, 3 * width)
-        found[(found[:, width] == VOID) | (found[:, 2 * width] == VOID), 0] = VOID
-        return {"block": np.int32([block["block"]]), "symbols": [found.tobytes()]}
-
-    rows = _each_block(text.rows.select("block", "symbols"), triples, "block int, symbols binary")
-    return replace(text, rows=rows, length=text.length * 2 / 3, width=3 * width)
+    """The text of the next level. Its readers form the triples, as a step of its own would take a further worker."""
+    rows = text.rows.select("block", "symbols")
+    return replace(text, rows=rows, length=text.length * 2 / 3, width=3 * text.width, samplings=text.samplings + 1)
 
 
 def _with_sample_ranks(text: BlockText, depth: int) -> tuple[BlockText, _Suffixes]:
@@ -361,7 +367,8 @@ def _with_sample_ranks(text: BlockText, depth: int) -> tuple[BlockText, _Suffixe
     spent = []
     if sample.width > sample.rank_width:
         spent.append(rank_suffixes(sample, 1))
-        sample = replace(sample, rows=spent[0].withColumnRenamed("ranks", "symbols"), width=sample.rank_width)
+        names = spent[0].withColumnRenamed("ranks", "symbols")
+        sample = BlockText(names, sample.blocks, sample.length, sample.rank_width)
     spent.append(rank_suffixes(sample, form.sample_depth))
     rows = settle_unique(text.rows.join(spent[-1].hint("merge"), "block"))
     for table in spent:
