@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from docketmill.llm.copies import HotCopies
 from docketmill.llm.corpus import document_key, or_empty
 from docketmill.llm.execution import map_batches, map_column, settle
 from docketmill.llm.vocabularies import broadcast_tokenizer, read_tokenizer, task_tokenizer
@@ -175,8 +176,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, common_words: int = C
             listed = pa.ListArray.from_arrays(offsets, ids)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": listed, "id_bytes": packed})
 
-    outlines = _outlines(texts, words, common, gap)
-    parts = outlines.join(_fillings(texts, words, common, table), "key", "left")
+    outlines, copies = _outlines(texts, words, common, gap), HotCopies(docs)
+    parts = copies.join(outlines, _fillings(copies.collapse(texts), words, common, table), "left")
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, id_bytes binary"
     return map_batches(parts.select("key.doc_id", "outline", "filling"), fill, schema)
 

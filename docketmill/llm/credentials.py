@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketmill.llm.copies import HotCopies
 from docketmill.llm.corpus import document_key, keyed_documents, or_empty, with_new_text
 from docketmill.runtime import materialize, spread
 
@@ -177,5 +178,5 @@ def redact_credentials(docs: DataFrame, placeholder: str = "[REDACTED]", reach:
         return F.array_join(kept, placeholder)
 
     new_text = _once(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0), redacted)
-    joined = keyed_documents(docs).join(materialize(cuts), "key", "left")
+    joined = HotCopies(docs).join(keyed_documents(docs), materialize(cuts), "left")
     return with_new_text(joined, F.when(F.col("last_end").isNotNull(), new_text))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.llm.copies import HotCopies
 from docketmill.llm.corpus import (
     NON_SPACE,
     SPACE,
@@ -113,7 +114,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()
     In each source, at most one row has its text cut short, at the word where the budget ends.
     """
     plan = plan_mix(docs, weights, budget, seed).where("taken > 0").select("key", "size", "taken")
-    taken = keyed_documents(docs, _mix_key(docs)).dropDuplicates(["key"]).join(plan, "key")
+    key = _mix_key(docs)
+    taken = HotCopies(docs, key).join(plan, keyed_documents(docs, key).dropDuplicates(["key"]))
     copies = taken.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     shortened = _first_words(F.col("document.text"), F.col("left"))
     return with_new_text(copies, F.when(F.col("left") < F.col("size"), shortened))
