@@ -25,6 +25,7 @@ from docketmill.jobs import (
     lookup,
     modelling,
     transform,
+    updates,
     upkeep,
     weekly,
 )
@@ -40,7 +41,6 @@ from docketmill.sources.dataset import stream_table
 from docketmill.sources.raw import read_raw
 from docketmill.sources.results import publish, read_published
 from docketmill.sources.store import CORE_TABLES, Store
-from docketmill.sources.tidy import read_tidy
 from docketmill.streaming.feeds import FEEDS, follow_feeds
 from docketmill.streaming.ingest import ingest_landed_files
 
@@ -71,6 +71,7 @@ _OPTIONS = {
     "stages": {"nargs": "+", "choices": load.STAGES},
     "strict": {"action": "store_true", "help": "stop at a faulty record instead of quarantining it"},
     "full": {"action": "store_true", "help": "work on all files, not only on those that have changed"},
+    "upsert": {"action": "store_true", "help": "let each case follow its last docket instead of keeping its first"},
     "pulls": {"help": "folder with a table of pulls, as the coverage command writes it"},
     "feeds": {"nargs": "+", "choices": FEEDS},
     "since": {"type": int, "help": "the version of the cases that the last call printed; 0 for the empty store"},
@@ -223,9 +224,9 @@ def _monday(
 
 
 @_command
-def _follow(spark, raw, store):
-    """Load only the raw files that have landed since the last call."""
-    ingest_landed_files(raw, Store(spark, store))
+def _follow(spark, raw, store, upsert=False):
+    """Load only the raw files that have landed or changed since the last call."""
+    ingest_landed_files(raw, Store(spark, store), upsert=upsert)
 
 
 @_command
@@ -235,15 +236,15 @@ def _follow_feeds(spark, data, store, feeds=FEEDS):
 
 
 @_command
-def _upsert(spark, tidy, store):
+def _upsert(spark, tidy, store, full=False):
     """Let the tidy version of each docket that landed last replace the stored one."""
-    upkeep.upsert_cases(read_tidy(spark, tidy), Store(spark, store))
+    updates.upsert_tidy(tidy, Store(spark, store), full)
 
 
 @_command
 def _backfill(spark, raw, store):
     """Fill in missing causes, case names and judges from the raw files."""
-    upkeep.backfill_from_raw(raw, Store.existing(spark, store))
+    updates.backfill_raw(raw, Store.existing(spark, store))
 
 
 @_command

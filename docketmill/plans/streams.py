@@ -8,7 +8,7 @@ from docketmill.jobs.ingest import DELIVERY_KEYS
 from docketmill.plans.judges import JUDGE_WIN_RATES_SQL
 from docketmill.plans.loading import first_new_dockets_sql
 from docketmill.plans.shared_sql import DAYS, DOCKET_COLUMNS, RAW_DOCKETS, STAGED_DOCKETS, valid
-from docketmill.schemas import DOCKET
+from docketmill.schemas import CASES, DOCKET
 from docketmill.sources.dataset import stream_table
 from docketmill.sources.store import scratch_store
 from docketmill.streaming import feeds, figures, ingest
@@ -25,6 +25,24 @@ SELECT {DOCKET_COLUMNS} FROM cases UNION ALL BY NAME ({first_new_dockets_sql(RAW
 """
 
 
+def stream_upsert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let each case follow the raw docket that landed last, so that closings take effect at once; return the cases."""
+    lines = stream_table(spark, data_dir, "docket_lines")
+    return ingest.ingest_landed_lines(lines, scratch_store(spark, data_dir, "cases"), upsert=True).select(*CASES)
+
+
+STREAM_UPSERT_CASES_SQL = f"""
+WITH newest AS (
+    SELECT {DOCKET_COLUMNS} FROM {valid(RAW_DOCKETS)}
+    QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY landed_at DESC, line_id DESC) = 1
+)
+SELECT newest.*, cause, case_name, judge_id, win_bool, disposition
+FROM newest LEFT JOIN cases ON newest.case_id = cases.case_id
+UNION ALL BY NAME
+SELECT * FROM cases ANTI JOIN newest USING (case_id)
+"""
+
+
 def stream_store_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load cases, entries, parties and outcomes from four feeds; return each key as stored, waiting or in conflict."""
     store = scratch_store(spark, data_dir, "cases")

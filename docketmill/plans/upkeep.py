@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketmill.jobs import changes, compaction, duplicates, ingest, load, lookup, upkeep
+from docketmill.jobs import changes, compaction, duplicates, ingest, load, lookup, updates, upkeep
+from docketmill.operators.merging import DETAILS
 from docketmill.operators.slicing import CaseSlice
 from docketmill.plans.loading import NEW_CASES_SQL, first_new_dockets_sql
 from docketmill.plans.shared_sql import DECIDED_CASES, DOCKET_COLUMNS, RAW_DOCKETS, STAGED_DOCKETS, json_integer, valid
@@ -88,6 +89,19 @@ LEFT JOIN latest USING (case_id)
 """
 
 
+def backfill_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-fill the store, load the raw files, and fill the new cases from the kept offers; return the details."""
+    store = scratch_store(spark, data_dir, "cases", "outcomes")
+    updates.keep_offers(read_table(spark, data_dir, "docket_lines").withColumnRenamed("line_id", "row_id"), store)
+    updates.fill_from_offers(store)
+    load.load_raw(restore_raw_files(spark, data_dir), scratch_folder(spark, "tidy"), store)
+    updates.fill_from_offers(store)
+    return store.cases.read().select("case_id", *DETAILS)
+
+
+BACKFILL_NEW_CASES_SQL = f"SELECT * EXCLUDE (filled) FROM ({BACKFILL_CASE_DETAILS_SQL})"
+
+
 def update_judge_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the win rates once, then carry them through an upsert and a back-fill; return them with their counts."""
     store = scratch_store(spark, data_dir, "cases", "outcomes")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketmill.jobs.ingest import append_cases
+from docketmill.jobs.updates import apply_newest
+from docketmill.jobs.upkeep import refresh_stale_win_rates, sync_changed_labels
 from docketmill.operators.keyed import first_per_key
 from docketmill.operators.normalize import parse_dockets, valid_dockets, with_reason
 from docketmill.runtime import staged
 from docketmill.schemas import ARRIVAL, DOCKET
 from docketmill.sources.keyed_tables import KeySet
 from docketmill.sources.lines import number_lines
-from docketmill.sources.raw import stream_raw
+from docketmill.sources.manifests import FileNames
+from docketmill.sources.raw import loose_files, read_loose, stream_raw
 from docketmill.sources.store import Store
-from docketmill.streaming.batches import drain
+from docketmill.sources.versioned import Layout
+from docketmill.streaming.batches import compact_if_long, drain
 
 # The columns that fill the fields of ``ARRIVAL``, for lines kept in a table and for lines in files. A block of a file
 # always comes in one batch, and ``row_id`` orders the lines within it.
@@ -26,6 +31,11 @@ AS_LANDED = {name: name for name in ARRIVAL} | {"place": "block_start"}
 _ORDER = ("arrival", "row_id")
 
 
+def _with_arrival(records: DataFrame, arrival: Mapping[str, str]) -> DataFrame:
+    fields = [(F.col(arrival[name]) if name in arrival else F.lit(None)).cast(kind) for name, kind in ARRIVAL.items()]
+    return records.withColumn("arrival", F.struct(*(field.alias(name) for field, name in zip(fields, ARRIVAL))))
+
+
 def _replace_overtaken(store: Store, records: DataFrame, keys: KeySet) -> None:
     """Where a record arrived before the one that its case was streamed from, let it take that one's place."""
     streamed = store.cases.near(keys).select("case_id", F.col("arrival").alias("stored_arrival"))
@@ -45,29 +55,73 @@ def store_first_arrivals(store: Store, records: DataFrame, arrival: Mapping[str,
     A streamed case keeps its ``arrival``, so the first record wins whichever batch brings it, and a repeated batch
     changes nothing. Cases that another job stored or updated have none, and stay as they are.
     """
-    fields = [(F.col(arrival[name]) if name in arrival else F.lit(None)).cast(kind) for name, kind in ARRIVAL.items()]
-    timed = records.withColumn("arrival", F.struct(*(field.alias(name) for field, name in zip(fields, ARRIVAL))))
-    keys = KeySet(records)
+    timed, keys = _with_arrival(records, arrival), KeySet(records)
     if any(version.has_rows for version in store.cases.live()):
         _replace_overtaken(store, timed, keys)
     append_cases(store, timed, records, _ORDER, keys=keys)
 
 
-def ingest_landed_lines(lines: DataFrame, store: Store, arrival: Mapping[str, str] = AS_LISTED) -> DataFrame:
+def store_last_arrivals(store: Store, records: DataFrame, arrival: Mapping[str, str]) -> None:
+    """Quarantine a batch's records that have a ``reason``, and store each case as its last valid one has it.
+
+    So a later pull closes, reopens or corrects a case, also one that another job stored. The last record wins whichever
+    batch brings it. What dockets do not tell is kept, as is the ``source_file`` that first brought the case.
+    """
+    timed = _with_arrival(records, arrival).withColumn("pull_id", F.col("arrival.pull_id"))
+    apply_newest(store, timed, records, _ORDER, "arrival_ledger")
+
+
+def _parsed(lines: DataFrame, store: Store) -> AbstractContextManager[DataFrame]:
+    return staged(with_reason(parse_dockets(number_lines(lines))), store.spark)
+
+
+def _rule(upsert: bool) -> tuple[str, Callable[[Store, DataFrame, Mapping[str, str]], None]]:
+    """The name under which a stream keeps its progress, and how it stores a batch."""
+    return ("upsert", store_last_arrivals) if upsert else ("ingest", store_first_arrivals)
+
+
+def ingest_landed_lines(
+    lines: DataFrame, store: Store, arrival: Mapping[str, str] = AS_LISTED, upsert: bool = False
+) -> DataFrame:
     """Add each new case of a stream of raw lines as it first arrived, and return the stored cases.
 
-    The stored table is the only state. Neither the order of the stream's files nor its batches change the result.
+    With ``upsert``, every case follows its last arrival instead. Either way, neither the order of the stream's files
+    nor its batches change the result.
     """
+    name, keep = _rule(upsert)
 
-    def add_new_cases(batch: DataFrame) -> None:
-        with staged(with_reason(parse_dockets(number_lines(batch))), store.spark) as records:
-            store_first_arrivals(store, records, arrival)
+    def load(batch: DataFrame) -> None:
+        with _parsed(batch, store) as records:
+            keep(store, records, arrival)
 
     store.create_tables()
-    drain(lines, store, "ingest", add_new_cases)
+    drain(lines, store, name, load)
     return store.cases.read()
 
 
-def ingest_landed_files(raw_dir: str, store: Store, files_per_batch: int | None = None) -> DataFrame:
-    """Load the JSONL files that have landed in ``raw_dir`` since the last call, and return the stored cases."""
-    return ingest_landed_lines(stream_raw(store.spark, raw_dir, files_per_batch), store, AS_LANDED)
+def ingest_landed_files(
+    raw_dir: str, store: Store, files_per_batch: int | None = None, upsert: bool = False
+) -> DataFrame:
+    """``ingest_landed_lines`` for what has landed in ``raw_dir`` since the last call. Labels and win rates follow.
+
+    Spark's file source takes each path once, and would never see the rest of a file that a tool was still writing, or a
+    pull that was made again. So the store notes the size and time at which each file was read, and a file that has
+    others now is read again.
+    """
+    spark, (name, keep) = store.spark, _rule(upsert)
+    taken = store.table(f"{name}_stream_files", Layout({"signature": "bigint"}))
+
+    def load(lines: DataFrame, files: DataFrame | None = None) -> None:
+        with _parsed(lines, store) as records:
+            keep(store, records.drop("signature"), AS_LANDED)
+            taken.append(records.select("signature").dropna().distinct() if files is None else files)
+
+    store.create_tables()
+    drain(stream_raw(spark, raw_dir, files_per_batch), store, name, load)
+    with staged(loose_files(spark, raw_dir).join(taken.read(), "signature", "left_anti")) as missed:
+        if signatures := FileNames(missed, "signature"):
+            load(read_loose(spark, raw_dir, signatures), missed)
+    compact_if_long(taken)
+    sync_changed_labels(store)
+    refresh_stale_win_rates(store)
+    return store.cases.read()

@@ -6,6 +6,7 @@ import json
 import os
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,14 +14,14 @@ import pytest
 from docketmill.jobs import upkeep
 from docketmill.jobs.transform import transform
 from docketmill.plans import streams
-from docketmill.schemas import DOCKET
+from docketmill.schemas import CASES, DOCKET
 from docketmill.sources import dataset
 from docketmill.sources.dataset import stream_table
 from docketmill.sources.raw import write_raw
 from docketmill.streaming import batches, figures, ingest
 from tests.datasets import AwkwardTables
 from tests.duck import assert_same_rows, run_sql
-from tests.helpers import assert_rows, docket, stopped_before_commit, table, write_lines
+from tests.helpers import assert_rows, docket, outcomes, stopped_before_commit, table, unreadable, write_lines
 
 A_MONTH = 30 * 24 * 3600
 
@@ -29,6 +30,10 @@ def ingest_cases(lines, store):
     return ingest.ingest_landed_lines(lines, store).select(*DOCKET, "source_file")
 
 
+def upsert_cases(lines, store):
+    return ingest.ingest_landed_lines(lines, store, upsert=True).select(*CASES)
+
+
 def any_order(row) -> float:
     return random.Random(str(row)).random()
 
@@ -37,11 +42,12 @@ def any_order(row) -> float:
     ("job", "source", "stop_at", "sql"),
     [
         (ingest_cases, "docket_lines", "quarantine/cases", streams.STREAM_INGEST_CASES_SQL),
+        (upsert_cases, "docket_lines", "arrival_ledger", streams.STREAM_UPSERT_CASES_SQL),
         (figures.track_filing_counts, "tidy_dockets", "weekly_filings", streams.STREAM_FILING_COUNTS_SQL),
         (figures.track_court_figures, "docket_lines", "court_figures", streams.STREAM_COURT_KPIS_SQL),
         (figures.track_win_rates, "outcomes", "running_win_rates", streams.STREAM_JUDGE_WIN_RATES_SQL),
     ],
-    ids=["ingest", "filing_counts", "court_figures", "win_rates"],
+    ids=["ingest", "upsert", "filing_counts", "court_figures", "win_rates"],
 )
 @pytest.mark.parametrize("mishap", ["stop", "lost checkpoint"])
 def test_three_batches_in_any_order_and_a_mishap_give_the_batch_result(
@@ -137,3 +143,39 @@ def test_an_earlier_file_that_comes_late_replaces_only_what_the_stream_stored(sp
         "case_id court_slug cause source_file",
         (1, "earlier", "kept", "dockets_z.jsonl"), (2, "updated", None, "dockets_a.jsonl"),
     )
+
+
+@pytest.mark.parametrize(("upsert", "court"), [(False, "first"), (True, "again")])
+def test_a_file_that_grows_or_is_written_anew_is_read_again_and_no_other(raw, store, upsert, court):
+    def follow():
+        return ingest.ingest_landed_files(str(raw), store, upsert=upsert)
+
+    def without_second_reads():
+        return mock.patch.object(ingest, "read_loose", side_effect=AssertionError("A file was read twice."))
+
+    # The cut-off line is made up: it stands for a tool that is still writing.
+    write_lines(raw / "dockets_growing.jsonl", docket(1), '{"id": 2, "absol', landed=A_MONTH)
+    write_lines(raw / "dockets_begun.jsonl", landed=A_MONTH)
+    write_lines(raw / "dockets_redone 100%.jsonl", docket(4, "first"), landed=A_MONTH)
+    write_lines(raw / "dockets_done.jsonl", docket(6), landed=A_MONTH)
+    with without_second_reads():
+        assert_rows(follow(), "case_id", 1, 4, 6)
+
+    write_lines(raw / "dockets_growing.jsonl", docket(1), docket(2), landed=A_MONTH)
+    write_lines(raw / "dockets_begun.jsonl", docket(3), landed=2 * A_MONTH)
+    write_lines(raw / "dockets_redone 100%.jsonl", docket(5), docket(4, "again"), landed=2 * A_MONTH)
+    expected = (4, court), *((case_id, "dcd") for case_id in (1, 2, 3, 5, 6))
+    with unreadable(raw / "dockets_done.jsonl"):
+        with stopped_before_commit("store/cases"):
+            follow()
+        assert_rows(follow(), "case_id court_slug", *expected)
+    with without_second_reads():
+        assert_rows(follow(), "case_id court_slug", *expected)
+    assert_rows(store.quarantine("cases").read(), "file_name", "dockets_growing.jsonl")
+
+
+def test_a_followed_case_gets_its_label_and_counts_in_the_win_rates(raw, store):
+    store.outcomes.replace(outcomes("case_id outcome outcome_date win_bool", (1, "winner", "2015-01-11", True)))
+    write_lines(raw / "dockets_a.jsonl", docket(1), docket(2))
+    assert_rows(ingest.ingest_landed_files(str(raw), store), "case_id win_bool", (1, True), (2, None))
+    assert_rows(store.judge_win_rates.read(), "judge_id filing_year win_rate", (None, 2015, 1.0))
