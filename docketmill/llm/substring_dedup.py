@@ -39,6 +39,10 @@ _KEY = ("doc_id", "text_hash")
 _ANCHORS_PER_PIECE = 16
 _BYTES_PER_BLOCK = 2 * 1024**2
 
+# UTF-8 in hexadecimal: the last bytes of a character without its first, and its first bytes without its last.
+_ENDING_BYTES = "^([89AB].)+"
+_BEGINNING_BYTES = "([CD].|E.([89AB].)?|F.([89AB].){0,2})$"
+
 
 def _texts(docs: DataFrame, min_length: int) -> DataFrame:
     """``(doc_id, text_hash, text)`` for the documents that can hold a match. A much-repeated row is there once."""
@@ -134,7 +138,24 @@ def _kept_parts() -> Column:
     """What lies around the ``spans``. Each part is typed as a string, but may begin or end inside a character."""
     text = or_empty("document.text").cast("binary")
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.octet_length(text).cast("long"))
-    return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    # As a function's argument the text is copied once. As a column it would be copied again for every part.
+    return F.transform(F.array(text), cut)[0]
+
+
+def _whole_characters(part: Column) -> Column:
+    """``part`` without the pieces of characters at its two ends. Other invalid bytes become U+FFFD."""
+    data = part.cast("binary")
+
+    def size_of(piece: str, at: int) -> Column:
+        return F.shiftright(F.length(F.regexp_extract(F.hex(F.substring(data, at, 3)), piece, 0)), 1)
+
+    head, tail = size_of(_ENDING_BYTES, 1), size_of(_BEGINNING_BYTES, -3)
+    inner = F.substring(data, head + 1, F.octet_length(data) - head - tail).cast("string")
+    return F.coalesce(F.try_validate_utf8(part), F.make_valid_utf8(inner))
 
 
 def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -152,10 +173,5 @@ def find_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """All rows of ``docs`` without their repeated passages. A character that a cut runs through goes as a whole."""
-
-    def whole(part: Column) -> Column:
-        trimmed = F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}"))
-        return F.coalesce(F.try_validate_utf8(part), trimmed)
-
-    shortened = F.when(F.size("spans") > 0, F.array_join(F.transform(_kept_parts(), whole), ""))
+    shortened = F.when(F.size("spans") > 0, F.array_join(F.transform(_kept_parts(), _whole_characters), ""))
     return with_new_text(_with_spans(docs, min_length), shortened)

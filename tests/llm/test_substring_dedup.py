@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import batched
 
 import pytest
 
@@ -100,6 +101,18 @@ def test_removal_keeps_all_columns_and_leaves_whole_characters():
     assert sorted(listed(shortened, "doc_id text n_chars source")) == expected
 
 
+def test_a_cut_takes_only_the_character_that_it_runs_through():
+    # Characters of two to four bytes that share their first or last bytes, so that matches end inside them.
+    draw, letters = random.Random(2), "aéè©€₭Ⴌ😀😁🙀\N{REPLACEMENT CHARACTER}"
+    rows = [(n, "".join(draw.choices(letters, k=40))) for n in range(30)]
+    rows.append((30, "".join(f"{n}{draw.choice(rows)[1][:8]}" for n in range(40_000))))
+    texts, expected = dict(rows), {}
+    for doc_id, size, spans, _ in plain_repeats(rows, 9):
+        edges, data = [0, *(edge for span in spans for edge in span), size], texts[doc_id].encode()
+        expected[doc_id] = "".join(data[start:end].decode(errors="ignore") for start, end in batched(edges, 2))
+    assert dict(listed(remove_repeats(documents(*rows), 9), "doc_id text")) == expected
+
+
 def test_an_empty_table_gives_an_empty_one_and_a_length_of_zero_is_refused():
     assert find_repeats(documents(), 7).isEmpty()
     with pytest.raises(ValueError, match="at least one byte"):
