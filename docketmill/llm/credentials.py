@@ -81,6 +81,7 @@ def _matches(text: Column, number: int, detector: Detector) -> Column:
             index.alias("index"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
             F.length(part["value"]).alias("length"),
+            F.length(part["match"]).alias("match_length"),
             part["value"].rlike(detector.valid).alias("valid"),
         )
 
@@ -88,7 +89,7 @@ def _matches(text: Column, number: int, detector: Detector) -> Column:
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    """``(key, detector, kind, role, strong, scope, start, end)``. No text is shuffled, only the lengths of matches."""
+    """``(key, detector, kind, role, strong, scope, start, end, match_start)``. Only lengths are shuffled, no text."""
     text = F.col("text")
     decisive = [text.rlike(found.pattern) for found in DETECTORS if found.strong or found.role == SECRET]
     matches = F.concat(*(_matches(text, number, detector) for number, detector in enumerate(DETECTORS)))
@@ -106,6 +107,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         ),
         (F.col("end") - F.col("length")).alias("start"),
         "end",
+        (F.col("end") - F.col("match_length")).alias("match_start"),
     )
     is_boundary = F.col("role") == BOUNDARY
     scope = F.count_if(is_boundary).over(Window.partitionBy("key").orderBy("start"))
@@ -116,7 +118,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """One row per reported span of each distinct document: ``doc_id, kind, role, strong, start, end, partners``.
 
     ``partners`` lists the roles of the parts linked to the span. ``key`` and ``detector`` follow, for joining and
-    ordering.
+    ordering, and then ``match_start``: where the whole match begins, with the name that a value is assigned to.
     """
     candidates = materialize(_candidates(docs))
     # Two spans within reach share a stretch, so a span meets its neighbours only, however many its document has.
@@ -127,18 +129,20 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     others = parts.select(*place, F.struct("role", "start", "end").alias("other"))
     complementary = (F.col("role") == SECRET) != (F.col("other.role") == SECRET)
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    span = ["key", "detector", "kind", "role", "strong", "start", "end"]
+    span = ["key", "detector", "kind", "role", "strong", "start", "end", "match_start"]
     linked = parts.join(others, place).where(complementary & (gap <= reach))
     reported = linked.select(*span, F.col("other.role").alias("partner")).unionByName(
         candidates.where("strong").select(*span), allowMissingColumns=True
     )
     spans = reported.groupBy(*span).agg(F.array_sort(F.collect_set("partner")).alias("partners"))
-    return spans.select("key.doc_id", "kind", "role", "strong", "start", "end", "partners", "key", "detector")
+    return spans.select(
+        "key.doc_id", "kind", "role", "strong", "start", "end", "partners", "key", "detector", "match_start"
+    )
 
 
 def credential_spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``. The spans are ordered by start, then as in ``DETECTORS``."""
-    span = F.struct("start", "detector", "end", "kind", "role", "strong", "partners")
+    span = F.struct("start", "detector", "end", "kind", "role", "strong", "partners", "match_start")
     found = find_credentials(docs, reach).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     every = docs.select(document_key().alias("key")).join(found, "key", "left")
     return every.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))

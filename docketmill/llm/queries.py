@@ -79,14 +79,22 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credential spans, with counts and a digest of those that need no partner."""
+    """Each document's credential spans, with counts and a digest of those that need no partner.
+
+    Those are listed as whole matches, so an assignment starts at its name.
+    """
     found = credentials.credential_spans(read_corpus_table(spark, data_dir, "documents"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+    def placed(span: Column) -> Column:
+        start = F.when(span["strong"], span["match_start"]).otherwise(span["start"])
+        return F.struct(start.alias("start"), *(span[name].alias(name) for name in ("detector", "end", "kind")))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        ordered = F.sort_array(F.transform(spans, placed))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
         "doc_id",

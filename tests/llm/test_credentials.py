@@ -22,7 +22,7 @@ STRONG = [
 
 def scan_by_hand(text: str) -> tuple:
     spans = sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, shortest) in enumerate(STRONG)
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
@@ -45,6 +45,13 @@ def test_strong_spans_agree_with_plain_regular_expressions(spark, data_root, tmp
     assert "Python" not in physical_plan(found) and "Arrow" not in physical_plan(found)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    documents((1, f'😀 Token = "{HEX}"'), (2, f"secret={ACCESS}")).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:27,hex:11:27", "assign:0:27,access:7:27"]
+    digests = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected]
+    assert_rows(queries.secret_scan(spark, str(tmp_path)), "spans base_sha256", *digests)
+
+
 def test_weak_parts_are_reported_only_beside_their_complements():
     expected = {
         "password: tulip7": [],
