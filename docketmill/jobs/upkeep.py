@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketmill.operators.integrity import plan_deletion
 from docketmill.operators.judges import corrected_win_rates, judge_win_rates
-from docketmill.operators.keyed import not_in
+from docketmill.operators.keyed import join_by_size, not_in
 from docketmill.operators.merging import DETAILS, changed_cases, filled_cases, merge_win_labels, newest_versions
 from docketmill.operators.normalize import offered_details, with_reason
 from docketmill.operators.slicing import CaseSlice
@@ -42,7 +42,7 @@ def _changed_since(store: Store, state: str | None) -> tuple[DataFrame, DataFram
 def _sync(store: Store, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     labels = materialize(merge_win_labels(cases, outcomes).where("changed").select("case_id", "win_bool"))
     if not labels.isEmpty():
-        store.cases.amend(remove=labels, add=cases.drop("win_bool").join(labels, "case_id"))
+        store.cases.amend(remove=labels, add=join_by_size(cases.drop("win_bool"), labels, "case_id"))
     return labels
 
 
@@ -138,7 +138,7 @@ def backfill_details(lines: DataFrame, store: Store, order: Sequence[str]) -> Da
     _store_changes(store, changes)
     refresh_stale_win_rates(store)
     cases = store.cases.read().select("case_id", *DETAILS)
-    return cases.join(changes.select("case_id", "filled"), "case_id", "left").fillna({"filled": 0})
+    return join_by_size(cases, changes.select("case_id", "filled"), "case_id", "left").fillna({"filled": 0})
 
 
 def backfill_from_raw(raw_dir: str, store: Store) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.functions.dates import days_apart
+from docketmill.operators.keyed import join_by_size
 from docketmill.operators.scoring import ranking_quality
 from docketmill.operators.subjects import with_subject
 from docketmill.runtime import materialize
@@ -20,7 +21,7 @@ def with_decision(cases: DataFrame, outcomes: DataFrame, how: str = "inner") ->
     decisions = outcomes.where(F.col("outcome").isNotNull()).select(
         "case_id", "outcome", "outcome_date", F.coalesce("win_bool", F.lit(False)).alias("won")
     )
-    return cases.join(decisions, "case_id", how)
+    return join_by_size(cases, decisions, "case_id", how)
 
 
 def judge_win_rates(cases: DataFrame, outcomes: DataFrame) -> DataFrame:

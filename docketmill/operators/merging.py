@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.operators.keyed import first_per_key, last_per_key, not_in
+from docketmill.operators.keyed import first_per_key, join_by_size, last_per_key, not_in
 from docketmill.operators.normalize import claims_id, valid_dockets, with_reason
 from docketmill.operators.skew import join_lookup
-from docketmill.runtime import fits_broadcast
+from docketmill.runtime import fits_in_memory
 from docketmill.schemas import CASES, DOCKET, LOAD_ORDER
 
 DETAILS = ("cause", "case_name", "judge_id")
@@ -19,7 +19,7 @@ DETAILS = ("cause", "case_name", "judge_id")
 def new_cases(dockets: DataFrame, stored: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """The first valid docket of each case that is not stored yet, with its file as ``source_file``."""
     valid, stored = valid_dockets(dockets), stored.select("case_id")
-    if fits_broadcast(stored):
+    if fits_in_memory(stored):
         new = first_per_key(valid.join(F.broadcast(stored), "case_id", "left_anti"), "case_id", order)
     else:
         new = not_in(first_per_key(valid, "case_id", order), stored, "case_id")
@@ -76,7 +76,7 @@ def merge_win_labels(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     labels = outcomes.select("case_id", F.col("win_bool").alias("label"), F.lit(True).alias("has_outcome"))
     label = F.when(F.col("has_outcome"), F.col("label")).otherwise(F.col("win_bool"))
     return (
-        cases.join(labels, "case_id", "left")
+        join_by_size(cases, labels, "case_id", "left")
         .withColumns(
             {"old_win_bool": F.col("win_bool"), "changed": ~label.eqNullSafe(F.col("win_bool")), "win_bool": label}
         )
@@ -141,8 +141,7 @@ def filled_cases(cases: DataFrame, offers: DataFrame, order: Sequence[str]) -> D
     offered = offers.dropna(subset="case_id").groupBy("case_id").agg(F.struct(*last).alias("offered"))
     filled = sum((F.col(name).isNull() & F.col("offered")[name].isNotNull()).cast("int") for name in DETAILS)
     return (
-        cases.where(" OR ".join(f"{name} IS NULL" for name in DETAILS))
-        .join(offered, "case_id")
+        join_by_size(cases.where(" OR ".join(f"{name} IS NULL" for name in DETAILS)), offered, "case_id")
         .withColumns({"filled": filled} | {name: F.coalesce(name, F.col("offered")[name]) for name in DETAILS})
         .where("filled > 0")
         .drop("offered")

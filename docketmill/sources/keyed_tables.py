@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from docketmill import filesystem
 from docketmill.frames import conform, is_among
 from docketmill.operators.clustering import z_order
-from docketmill.operators.skew import join_lookup
-from docketmill.runtime import cores, estimated_bytes, fits_broadcast, shuffle_partitions
+from docketmill.operators.keyed import join_by_size
+from docketmill.operators.skew import join_salted
+from docketmill.runtime import cores, estimated_bytes, fits_broadcast, fits_in_memory, shuffle_partitions
 from docketmill.schemas import Schema, ddl
 from docketmill.sources.versioned import REMOVED_KEY, Layout, Table, Version
 
@@ -131,7 +132,7 @@ class KeyedTable(Table):
         return bloom | {"parquet.block.row.count.limit": group_rows}
 
     def _reads_would_shuffle(self) -> bool:
-        return not fits_broadcast(self._removals(self._amendments()))
+        return not fits_in_memory(self._removals(self._amendments()))
 
     def _narrowed(self, keys: KeySet, column: str) -> tuple[DataFrame, bool]:
         rows = self._current()
@@ -145,7 +146,7 @@ class KeyedTable(Table):
         return is_among(column, listed)
 
     def _semi_join(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, keys.columns, "left_semi")
+        return join_by_size(rows, keys, keys.columns[0], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -264,7 +265,7 @@ class BucketedTable(KeyedTable):
         if by_case and self._buckets():
             notes = self._scan(by_case).dropna(subset=REMOVED_KEY)
             gone = notes.select(_BUCKET_KEY, REMOVED_KEY, "version").toDF("at", "gone", "gone_in")
-            gone = gone.hint("broadcast" if fits_broadcast(gone) else "shuffle_hash")
+            gone = gone.hint("broadcast" if fits_in_memory(gone) else "shuffle_hash")
             rows = rows.join(gone, _in_same_bucket("at", "gone") & is_older, "left_anti")
         elif by_case:
             rows = super()._without_removed(rows, by_case)
@@ -278,7 +279,7 @@ class BucketedTable(KeyedTable):
 
     def _reads_would_shuffle(self) -> bool:
         if self.last_tag() == _REMOVED_ROW:
-            return not fits_broadcast(self._removed_rows(self._amendments()))
+            return not fits_in_memory(self._removed_rows(self._amendments()))
         return not self._buckets() and super()._reads_would_shuffle()
 
     def _has_key(self, column: str, listed: list[int]) -> Column:
@@ -287,7 +288,10 @@ class BucketedTable(KeyedTable):
         return is_among(column, listed) & (is_among(_BUCKET_KEY, listed) if skips_buckets else F.lit(True))
 
     def _semi_join(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        if keys.columns != ["case_id"] or fits_broadcast(keys) or not (buckets := self._buckets()):
-            return join_lookup(rows, keys, keys.columns, "left_semi")
+        if fits_in_memory(keys):
+            return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        keys = keys.hint("merge")
+        if keys.columns != ["case_id"] or not (buckets := self._buckets()):
+            return join_salted(rows, keys, keys.columns, "left_semi")
         wanted = keys.select(F.explode(buckets.keys_of_case("case_id")).alias("at"), F.col("case_id").alias("wanted"))
         return rows.join(wanted.repartition(buckets.count, "at"), _in_same_bucket("at", "wanted"), "left_semi")
