@@ -124,7 +124,7 @@ def upsert_cases(dockets: DataFrame, store: Store) -> DataFrame:
     )
     _store_changes(store, changes)
     actions = changes.select("case_id", "action")
-    return store.cases.read().join(actions, "case_id", "left").fillna({"action": "unchanged"})
+    return join_by_size(store.cases.read(), actions, "case_id", "left").fillna({"action": "unchanged"})
 
 
 def backfill_details(lines: DataFrame, store: Store, order: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.operators.keyed import first_per_key, join_by_size, last_per_key, not_in
+from docketmill.operators.keyed import first_per_key, join_by_size, join_stored, last_per_key, not_in
 from docketmill.operators.normalize import claims_id, valid_dockets, with_reason
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import fits_in_memory
@@ -98,9 +98,9 @@ def changed_cases(cases: DataFrame, versions: DataFrame) -> DataFrame:
     fields = [name for name in DOCKET if name != "case_id"]
     stored = cases.withColumn("stored", F.struct(*fields)).drop(*fields)
     is_new = F.col("stored").isNull()
+    incoming = versions.select(*DOCKET, "file_name", F.col("pull_id").alias("new_pull_id"))
     return (
-        versions.select(*DOCKET, "file_name", F.col("pull_id").alias("new_pull_id"))
-        .join(stored.join(versions, "case_id", "left_semi"), "case_id", "left")
+        join_stored(incoming, stored, "case_id", "left")
         .where(~F.col("stored").eqNullSafe(F.struct(*fields)))
         .withColumns(
             {

@@ -23,7 +23,7 @@ from docketmill.frames import conform, is_among
 from docketmill.operators.clustering import z_order
 from docketmill.operators.keyed import join_by_size
 from docketmill.operators.skew import join_salted
-from docketmill.runtime import cores, estimated_bytes, fits_broadcast, fits_in_memory, shuffle_partitions
+from docketmill.runtime import cores, estimated_bytes, fits_in_memory, shuffle_partitions
 from docketmill.schemas import Schema, ddl
 from docketmill.sources.versioned import REMOVED_KEY, Layout, Table, Version
 
@@ -62,7 +62,7 @@ class KeySet:
     @property
     def are_few(self) -> bool:
         """Whether a table can be narrowed to these keys without being shuffled."""
-        return fits_broadcast(self._keys) or self.listed is not None
+        return fits_in_memory(self._keys) or self.listed is not None
 
 
 def _group_rows(count: int) -> int:

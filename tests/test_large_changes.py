@@ -5,10 +5,13 @@ All cases and dockets here are made up for the tests.
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from docketmill.jobs import upkeep
 from docketmill.operators.judges import judge_win_rates
+from docketmill.sources import keyed_tables
 from tests.helpers import assert_rows, physical_plan, settings
 
 STORED = 20_000
@@ -41,3 +44,15 @@ def test_a_large_backfill_broadcasts_none_of_its_ids(decided, ids):
     for rows in (filled, judge_win_rates(decided.cases.read(), decided.outcomes.read())):
         assert "Broadcast" not in physical_plan(rows)
     assert_rows(filled.groupBy("judge_id", "filled").count(), "*", (7, 1, 4000), (None, 0, 16_000))
+
+
+def test_a_large_upsert_broadcasts_none_of_its_ids_and_is_followed_by_a_recount(decided, ids, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MOST_LISTED_KEYS", 100)
+    upkeep.refresh_win_rates(decided)
+    fields = "case_id AS row_id", "'/docket/' AS url", "'dcd' AS court_slug", "'dockets_a.parquet' AS file_name"
+    merged = upkeep.upsert_cases(ids.where("case_id % 5 = 0").selectExpr("*", *fields), decided)
+    assert "Broadcast" not in physical_plan(merged)
+    with mock.patch.object(upkeep, "corrected_win_rates", side_effect=AssertionError("Many ids were taken for few.")):
+        upkeep.refresh_stale_win_rates(decided)
+    assert_rows(merged.groupBy("action").count(), "*", ("updated", 4000), ("unchanged", 16_000))
+    assert_rows(decided.judge_win_counts.read(), "total_cases wins", (STORED, STORED))
