@@ -1,4 +1,4 @@
-"""Tables whose files are laid out so that a read by key costs what it asks for, and no read shuffles stored rows.
+"""Tables whose files are laid out so that a read by key costs what it asks for, and reads seldom shuffle stored rows.
 
 Nothing here is an index of its own. Parquet's Bloom filters and statistics skip row groups, and Spark's buckets skip
 files and keep joins local.
@@ -39,6 +39,9 @@ _ALWAYS_LISTED = 1_000
 _ROW_GROUPS, _LEAST_GROUP_ROWS, _MOST_GROUP_ROWS = 512, 200, 200_000
 _FALSE_POSITIVE_RATE = 1e-5
 
+# A table rewrites itself only for changes to this share of its rows, so that rewriting costs what was changed.
+_REWRITE_SHARE = 0.25
+
 _BUCKET_NOTE = "_BUCKETS"
 _BUCKET_KEY, _REMOVED_ROW = "bucket_key", "removed_row"
 _MOST_BUCKETS = 100_000
@@ -73,7 +76,8 @@ class KeyedTable(Table):
     """A table with a Bloom filter on each of its integer ``keys`` in every row group.
 
     Compaction puts the rows in the Z-order of the ``clustered_by`` columns, if any. Once the removed keys outgrow a
-    broadcast, the table compacts itself, which costs about as much as one read that had to shuffle it.
+    broadcast, a read shuffles the columns that it needs. Once they also amount to a quarter of the rows, the table
+    stores the result of one such read, in the order of an ordinary write, and reads are plain scans again.
     """
 
     def __init__(
@@ -105,8 +109,11 @@ class KeyedTable(Table):
         return Table._scan(self, later).select(F.coalesce(self.keys[0], REMOVED_KEY).alias(self.keys[0]))
 
     def amend(self, remove: DataFrame, add: DataFrame | None = None) -> Version:
-        version = super().amend(remove, add)
-        return self.compact() if self._reads_would_shuffle() else version
+        return self._settled(super().amend(remove, add))
+
+    def is_worth_rewriting(self, changes: DataFrame) -> bool:
+        """Whether ``changes``, a row for each key, are too many to broadcast and touch a fair share of the table."""
+        return not fits_in_memory(changes) and changes.count() >= _REWRITE_SHARE * self._written(self.live()).count()
 
     def compact(self) -> Version:
         rows, order = self.read(), self.layout.sort_by
@@ -131,8 +138,18 @@ class KeyedTable(Table):
         bloom = {f"parquet.bloom.filter.{name}": value for name, value in (filters | sizing).items()}
         return bloom | {"parquet.block.row.count.limit": group_rows}
 
-    def _reads_would_shuffle(self) -> bool:
-        return not fits_in_memory(self._removals(self._amendments()))
+    def _settled(self, amendment: Version) -> Version:
+        return self._fold_removals() if self._has_many_removals() else amendment
+
+    def _has_many_removals(self) -> bool:
+        return self.is_worth_rewriting(self._removals(self._amendments()))
+
+    def _fold_removals(self) -> Version:
+        """Store the rows from where the join with the removed keys leaves them, with no second shuffle."""
+        rows = self.read()
+        with self._compacting(self.last_tag()) as version:
+            self._save(rows, version)
+        return version
 
     def _narrowed(self, keys: KeySet, column: str) -> tuple[DataFrame, bool]:
         rows = self._current()
@@ -188,8 +205,7 @@ class BucketedTable(KeyedTable):
         if self.row_key == "case_id":
             return self.amend(remove=rows)
         gone = rows.select(F.col(self.row_key).alias(_REMOVED_ROW)).dropna().distinct()
-        version = self._write(conform(gone, self._stored_schema()).drop("version"), "amend", _REMOVED_ROW)
-        return self.compact() if self._reads_would_shuffle() else version
+        return self._settled(self._write(conform(gone, self._stored_schema()).drop("version"), "amend", _REMOVED_ROW))
 
     def compact(self) -> Version:
         rows, buckets = self.read(), _Buckets(min(self._files_needed(), _MOST_BUCKETS))
@@ -277,10 +293,13 @@ class BucketedTable(KeyedTable):
     def _is_row(self) -> Column:
         return super()._is_row() & F.col(_REMOVED_ROW).isNull()
 
-    def _reads_would_shuffle(self) -> bool:
+    def _has_many_removals(self) -> bool:
         if self.last_tag() == _REMOVED_ROW:
             return not fits_in_memory(self._removed_rows(self._amendments()))
-        return not self._buckets() and super()._reads_would_shuffle()
+        return not self._buckets() and not fits_in_memory(self._removals(self._amendments()))
+
+    def _fold_removals(self) -> Version:
+        return self.compact()
 
     def _has_key(self, column: str, listed: list[int]) -> Column:
         buckets = column == "case_id" and self._buckets()

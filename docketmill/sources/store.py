@@ -24,6 +24,7 @@ CASE_LAYOUT = Layout(
     partition_value=lambda: F.year("filing_date"),
     sort_by=["filed_year", "court_slug", "filing_date", "case_id"],
     amended_by="case_id",
+    has_hot_keys=False,
 )
 
 _LOAD_LOG = {"load_no": "int", "file_name": "string", "status": "string"} | dict.fromkeys(

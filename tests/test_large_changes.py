@@ -56,3 +56,17 @@ def test_a_large_upsert_broadcasts_none_of_its_ids_and_is_followed_by_a_recount(
         upkeep.refresh_stale_win_rates(decided)
     assert_rows(merged.groupBy("action").count(), "*", ("updated", 4000), ("unchanged", 16_000))
     assert_rows(decided.judge_win_counts.read(), "total_cases wins", (STORED, STORED))
+
+
+def test_the_cases_are_rewritten_only_for_a_fair_share_of_changes_and_in_one_shuffle(decided, ids, no_broadcast):
+    def judge(chosen: str) -> list[str]:
+        changed = ids.where(chosen).selectExpr("*", "7 AS judge_id")
+        decided.cases.amend(remove=changed, add=changed)
+        return [version.mode for version in decided.cases.live()]
+
+    with mock.patch.object(type(ids), "repartitionByRange", side_effect=AssertionError("A second shuffle.")):
+        assert judge("case_id < 1000") == ["full", "amend"]
+        assert_rows(decided.cases.read().groupBy("judge_id").count(), "*", (7, 1000), (None, 19_000))
+        assert judge("case_id >= 10000") == ["full"]
+    assert_rows(decided.cases.read().groupBy("judge_id").count(), "*", (7, 11_000), (None, 9000))
+    assert decided.cases.keys_changed_since(1).distinct().count() == 11_000
