@@ -1,4 +1,4 @@
-"""Jobs that change stored rows. Each writes only the rows that change."""
+"""Jobs that change stored rows. Each writes only the rows that change, unless those are much of a large table."""
 
 from __future__ import annotations
 
@@ -41,7 +41,11 @@ def _changed_since(store: Store, state: str | None) -> tuple[DataFrame, DataFram
 
 def _sync(store: Store, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
     labels = materialize(merge_win_labels(cases, outcomes).where("changed").select("case_id", "win_bool"))
-    if not labels.isEmpty():
+    if labels.isEmpty():
+        return labels
+    if store.cases.is_worth_rewriting(labels):
+        store.cases.rewrite(merge_win_labels(store.cases.read(), labels))
+    else:
         store.cases.amend(remove=labels, add=join_by_size(cases.drop("win_bool"), labels, "case_id"))
     return labels
 
@@ -49,7 +53,8 @@ def _sync(store: Store, cases: DataFrame, outcomes: DataFrame) -> DataFrame:
 def sync_win_labels(store: Store) -> DataFrame:
     """Copy each outcome's label onto its case; return ``(case_id, old_win_bool, win_bool, changed)``.
 
-    The stale labels are found from two narrow columns, and the wide rows are joined to those few only.
+    The stale labels are found from two narrow columns, and the wide rows are joined to those only. If much of a
+    large table is stale, that join writes the table anew, as an amendment would have to be folded in at once.
     """
     cases = store.cases.read()
     labels = _sync(store, cases, store.outcomes.read())

@@ -111,6 +111,10 @@ class KeyedTable(Table):
     def amend(self, remove: DataFrame, add: DataFrame | None = None) -> Version:
         return self._settled(super().amend(remove, add))
 
+    def rewrite(self, rows: DataFrame) -> Version:
+        """``replace`` for rows that a join has already dealt out evenly. They are not shuffled again."""
+        return self._write(self.layout.shape(rows), "full", None)
+
     def is_worth_rewriting(self, changes: DataFrame) -> bool:
         """Whether ``changes``, a row for each key, are too many to broadcast and touch a fair share of the table."""
         return not fits_in_memory(changes) and changes.count() >= _REWRITE_SHARE * self._written(self.live()).count()

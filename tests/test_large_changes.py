@@ -12,7 +12,7 @@ import pytest
 from docketmill.jobs import upkeep
 from docketmill.operators.judges import judge_win_rates
 from docketmill.sources import keyed_tables
-from tests.helpers import assert_rows, physical_plan, settings
+from tests.helpers import assert_rows, physical_plan, rows_written, settings, stopped_before_commit
 
 STORED = 20_000
 
@@ -70,3 +70,15 @@ def test_the_cases_are_rewritten_only_for_a_fair_share_of_changes_and_in_one_shu
         assert judge("case_id >= 10000") == ["full"]
     assert_rows(decided.cases.read().groupBy("judge_id").count(), "*", (7, 11_000), (None, 9000))
     assert decided.cases.keys_changed_since(1).distinct().count() == 11_000
+
+
+def test_a_sync_of_most_labels_writes_each_case_once_and_survives_a_stop(decided, ids):
+    decided.outcomes.amend(remove=ids.where("case_id < 100"))
+    with stopped_before_commit("store/cases"):
+        upkeep.sync_win_labels(decided)
+    before = rows_written(decided.cases.path, "version=*")
+    assert upkeep.sync_win_labels(decided).where("changed").count() == STORED - 100
+    assert upkeep.sync_win_labels(decided).where("changed").count() == 0
+    assert rows_written(decided.cases.path, "version=*") - before == STORED
+    labelled = decided.cases.read().groupBy("win_bool", "cause", "filed_year").count()
+    assert_rows(labelled, "*", (True, "kept", 2015, STORED - 100), (None, "kept", 2015, 100))
