@@ -55,23 +55,29 @@ def _only(value: str) -> Column:
 
 
 def _with_full_names(mentions: DataFrame, typo_share: float) -> DataFrame:
-    """Add ``full_name``: the spelling with its typo corrected, or with its shortened given name written out."""
+    """Turn ``spelling`` into ``full_name``: with its typo corrected, or with its shortened given name written out.
+
+    Only the rows of shortened names pass through the joins that write them out.
+    """
     fixed = join_lookup(mentions, materialize(corrections(mentions, typo_share)), "spelling", "left")
-    named = fixed.withColumn("full_name", F.coalesce("corrected", "spelling"))
+    correction = {"full_name": F.coalesce("corrected", "spelling"), "typo_corrected": F.col("corrected").isNotNull()}
+    named = materialize(fixed.withColumns(correction).drop("spelling", "corrected"))
     short = F.when(F.col("may_be_person"), F.regexp_replace("full_name", r"\A(\p{L})\S* ", "$1 "))
-    named = named.withColumn("short_name", F.coalesce(short, "full_name"))
-    is_short = F.col("may_be_person") & F.col("full_name").rlike(r"\A\p{L} ")
-    shortened = materialize(named.where(is_short).select("short_name").distinct())
+    short_name = F.coalesce(short, "full_name").alias("short_name")
+    is_short = (F.col("may_be_person") & F.col("full_name").rlike(r"\A\p{L} ")).eqNullSafe(True)
+    shortened = materialize(named.where(is_short).select("*", short_name))
     if shortened.isEmpty():
         return named
-    named = materialize(named)
-    long_forms = materialize(join_lookup(named.where(~is_short), shortened, "short_name", "left_semi"))
-    completed = named
-    for place in ("case_id", "court_slug"):
+    others, places = named.where(~is_short), ("case_id", "court_slug")
+    wanted = materialize(shortened.select("short_name").distinct())
+    forms = others.select(short_name, "full_name", *places)
+    long_forms = materialize(join_lookup(forms, wanted, "short_name", "left_semi"))
+    completed = shortened
+    for place in places:
         known = long_forms.groupBy("short_name", place).agg(_only("full_name").alias(f"by_{place}"))
-        completed = join_lookup(completed, known, ["short_name", place], "left", like=named)
-    written_out = F.when(is_short, F.coalesce("by_case_id", "by_court_slug"))
-    return completed.withColumn("full_name", F.coalesce(written_out, "full_name"))
+        completed = join_lookup(completed, known, ["short_name", place], "left", like=shortened)
+    completed = completed.withColumn("full_name", F.coalesce("by_case_id", "by_court_slug", "full_name"))
+    return others.union(materialize(completed.select(*named.columns)))
 
 
 def _names(mentions: DataFrame) -> DataFrame:
@@ -106,6 +112,11 @@ def _common_names(names: DataFrame, namesake_odds: float) -> DataFrame:
     return common.select("full_name", F.lit(True).alias("is_common"))
 
 
+def _litigant_id() -> Column:
+    identity = F.md5(F.concat_ws("@", "litigant", "home_court"))
+    return F.when(F.col("litigant").isNotNull(), identity).alias("litigant_id")
+
+
 def resolve_litigants(
     parties: DataFrame, cases: DataFrame, typo_share: float = 0.03, namesake_odds: float = 0.1
 ) -> DataFrame:
@@ -117,14 +128,13 @@ def resolve_litigants(
     A typo may recur in ``typo_share`` of the uses of its right spelling. A name is common at the latest once
     ``namesake_odds`` strangers are expected to bear it.
     """
-    mentions = materialize(_with_full_names(materialize(_mentions(parties, cases)), typo_share))
+    mentions = _with_full_names(materialize(_mentions(parties, cases)), typo_share)
     names, home = materialize(_names(mentions)), ["full_name", "court_slug"]
     described = materialize(names.join(_common_names(names, namesake_odds), "full_name", "left"))
     initialled = mentions.dropna(subset="initial").groupBy(*home)
     initials = materialize(initialled.agg(_only("initial").alias("local_initial")))
     name, initial = F.col("full_name"), F.coalesce("initial", "local_initial")
     with_initial = F.overlay(name, F.concat(F.lit(" "), initial), F.nullif(F.instr(name, " "), F.lit(0)), F.lit(0))
-    identity = F.md5(F.concat_ws("@", "litigant", "home_court"))
     return (
         join_lookup(join_lookup(mentions, described, "full_name", "left"), initials, home, "left", like=mentions)
         .withColumn("litigant", F.coalesce(with_initial, name))
@@ -134,11 +144,11 @@ def resolve_litigants(
             "case_id",
             "name",
             "role",
-            F.when(F.col("litigant").isNotNull(), identity).alias("litigant_id"),
+            _litigant_id(),
             "litigant",
             F.coalesce("party_type", F.nullif(F.col("stated_type"), F.lit(""))).alias("party_type"),
             "home_court",
-            F.col("corrected").isNotNull().alias("typo_corrected"),
+            "typo_corrected",
         )
     )
 
@@ -147,18 +157,20 @@ def litigant_profiles(resolved: DataFrame, cases: DataFrame, outcomes: DataFrame
     """Each resolved litigant's record in the stored cases, over all of its spellings.
 
     A litigant ``prevailed`` in a decided case that it won as plaintiff, or that the plaintiff did not win against it.
+    ``resolved`` comes from ``resolve_litigants``, whose ids follow from the name and the home court. They are longer
+    than both and do not compress, so they are worked out again at the end instead of being shuffled.
     """
     role, sues, is_sued, won = F.col("role"), F.col("sues"), F.col("is_sued"), F.col("won")
-    litigant = ["litigant_id", "litigant", "home_court"]
+    litigant = ["litigant", "home_court"]
     appearances = materialize(
-        resolved.where(F.col("litigant_id").isNotNull())
+        resolved.where(F.col("litigant").isNotNull())
         .groupBy(*litigant, "case_id")
         .agg(F.bool_or(role == "plaintiff").alias("sues"), F.bool_or(role == "defendant").alias("is_sued"))
     )
     facts = with_decision(cases, outcomes, "left").select("case_id", "court_slug", "filing_date", "won")
-    return join_lookup(appearances, facts, "case_id").groupBy(*litigant).agg(
+    profiles = join_lookup(appearances, facts, "case_id").groupBy(*litigant).agg(
         F.count("*").alias("n_cases"),
-        F.count_distinct("court_slug").alias("n_courts"),
+        F.size(F.collect_set("court_slug")).cast("bigint").alias("n_courts"),
         F.min("filing_date").alias("first_filed"),
         F.max("filing_date").alias("last_filed"),
         F.count_if(sues).alias("as_plaintiff"),
@@ -166,3 +178,4 @@ def litigant_profiles(resolved: DataFrame, cases: DataFrame, outcomes: DataFrame
         F.count_if((sues | is_sued) & won.isNotNull()).alias("decided"),
         F.count_if((sues & won) | (is_sued & ~won)).alias("prevailed"),
     )
+    return profiles.select(_litigant_id(), "*")

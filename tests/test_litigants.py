@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
 from docketmill.operators.components import connected_components
-from docketmill.operators.identities import resolve_litigants
+from docketmill.operators.identities import litigant_profiles, resolve_litigants
 from docketmill.operators.similarity import similar_pairs
 from docketmill.plans import litigants
 from docketmill.plans.shared_sql import PARTY_KEY
 from docketmill.schemas import CASES, OUTCOMES, PARTIES
 from tests.datasets import AwkwardTables, write_dataset
 from tests.duck import assert_same_rows, run_sql
-from tests.helpers import assert_rows, cases, listed, parties, records, table
+from tests.helpers import assert_rows, cases, listed, outcomes, parties, physical_plan, records, table
 
 
 def groups(pairs) -> set[frozenset]:
@@ -180,3 +181,15 @@ def test_planted_identities_are_recovered():
     )
     print(f"Pairwise precision {len(found & true) / len(found):.3f}, recall {len(found & true) / len(true):.3f}")
     assert len(found & true) >= 0.99 * len(found) and len(found & true) >= 0.95 * len(true)
+
+
+def test_profiles_have_the_resolved_ids_without_shuffling_them(no_broadcast):
+    stored = cases("case_id court_slug", (1, "dcd"), (2, "okd"))
+    named = [(1, 1, "Zorn Inc.", "company"), (2, 2, "ZORN INC", "company"), (3, 1, "Ann Lee", "person")]
+    rows = parties("party_id case_id name party_type", *named, (4, 1, "A. Lee", "person"), (5, 1, None, None))
+    resolved = resolve_litigants(rows, stored)
+    profiles = litigant_profiles(resolved, stored, outcomes("case_id"))
+    assert len(re.findall(r"Exchange hashpartitioning\(litigant", plan := physical_plan(profiles))) == 1
+    assert "litigant_id" not in plan.partition("Exchange")[2]
+    ids = dict(listed(resolved, "litigant litigant_id"))
+    assert_rows(profiles, "litigant_id n_cases n_courts", (ids["zorn inc"], 2, 2), (ids["ann lee"], 1, 1))
