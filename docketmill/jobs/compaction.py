@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from posixpath import relpath
 
@@ -22,6 +24,19 @@ def compaction_log(store: Store) -> Table:
     return store.table("compactions", _REPORT)
 
 
+@contextmanager
+def postponed(store: Store) -> Iterator[None]:
+    """Keep the core tables from compacting themselves during changes that a ``compact`` is to follow anyway."""
+    before = {table: table.compacts_itself for table in store.core_tables()}
+    for table in before:
+        table.compacts_itself = False
+    try:
+        yield
+    finally:
+        for table, compacts_itself in before.items():
+            table.compacts_itself = compacts_itself
+
+
 def _compact(table: Table) -> tuple[int, ...]:
     before = table.footprint()
     table.compact()

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketmill.operators.keyed import join_by_size
 from docketmill.operators.quality import duplicate_dockets
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize, run_together
@@ -102,9 +103,10 @@ def case_holdings(store: Store) -> DataFrame:
     """Each stored case with its numbers of ``entry_rows`` and ``party_rows``, its ``outcome`` and ``has_outcome``."""
     report = store.cases.read()
     for name, table in (("entry_rows", store.filings), ("party_rows", store.parties)):
-        report = report.join(table.read().groupBy("case_id").agg(F.count("*").alias(name)), "case_id", "left")
+        counts = table.read().groupBy("case_id").agg(F.count("*").alias(name))
+        report = join_by_size(report, counts, "case_id", "left")
     outcomes = store.outcomes.read().select("case_id", "outcome", F.lit(True).alias("has_outcome"))
-    return report.join(outcomes, "case_id", "left").fillna(0, ["entry_rows", "party_rows"])
+    return join_by_size(report, outcomes, "case_id", "left").fillna(0, ["entry_rows", "party_rows"])
 
 
 def merge_report(store: Store) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketmill.operators.keyed import not_in
+from docketmill.operators.keyed import join_by_size, not_in
 from docketmill.operators.skew import join_lookup
 from docketmill.runtime import materialize
 
@@ -131,10 +131,10 @@ def plan_deletion(requested: DataFrame, filings: DataFrame, parties: DataFrame,
     A case that has an outcome is ``blocked`` and keeps everything. Any other is ``deleted``.
     """
     deletable = F.col("has_outcome").isNull()
-    plan = requested.join(outcomes.select("case_id", F.lit(True).alias("has_outcome")), "case_id", "left")
+    plan = join_by_size(requested, outcomes.select("case_id", F.lit(True).alias("has_outcome")), "case_id", "left")
     plan = plan.withColumn("status", F.when(deletable, "deleted").otherwise("blocked"))
     for name, children in (("filings_removed", filings), ("parties_removed", parties)):
         counts = children.groupBy("case_id").agg(F.count("*").alias(name))
         removed = F.coalesce(F.when(deletable, F.col(name)), F.lit(0))
-        plan = plan.join(counts, "case_id", "left").withColumn(name, removed)
+        plan = join_by_size(plan, counts, "case_id", "left").withColumn(name, removed)
     return plan.drop("has_outcome")

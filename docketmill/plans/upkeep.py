@@ -191,9 +191,10 @@ SELECT *, 'deleted' AS change, [] AS differing FROM cases ANTI JOIN kept USING (
 def maintain_store(spark: SparkSession, data_dir: str, expired: CaseSlice = PAST_RETENTION) -> DataFrame:
     """Merge duplicates, load the staged files, delete old cases and compact; return what each case then holds."""
     store = scratch_store(spark, data_dir, *CORE_TABLES)
-    duplicates.merge_duplicates(store)
-    ingest.ingest(restore_staged_files(spark, data_dir), store)
-    upkeep.delete_cases(store, expired)
+    with compaction.postponed(store):
+        duplicates.merge_duplicates(store)
+        ingest.ingest(restore_staged_files(spark, data_dir), store)
+        upkeep.delete_cases(store, expired)
     compaction.compact(store)
     return duplicates.case_holdings(store).select(*CASES, "entry_rows", "party_rows", "outcome")
 

@@ -90,6 +90,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, layout)
         self.keys, self._clustered_by = list(dict.fromkeys(keys)), clustered_by
+        self.compacts_itself = True
 
     def near(self, keys: KeySet, column: str | None = None) -> DataFrame:
         """All rows that have one of ``keys`` in ``column``. If the keys are many, the other rows come too."""
@@ -143,7 +144,7 @@ class KeyedTable(Table):
         return bloom | {"parquet.block.row.count.limit": group_rows}
 
     def _settled(self, amendment: Version) -> Version:
-        return self._fold_removals() if self._has_many_removals() else amendment
+        return self._fold_removals() if self.compacts_itself and self._has_many_removals() else amendment
 
     def _has_many_removals(self) -> bool:
         return self.is_worth_rewriting(self._removals(self._amendments()))
@@ -212,9 +213,15 @@ class BucketedTable(KeyedTable):
         return self._settled(self._write(conform(gone, self._stored_schema()).drop("version"), "amend", _REMOVED_ROW))
 
     def compact(self) -> Version:
-        rows, buckets = self.read(), _Buckets(min(self._files_needed(), _MOST_BUCKETS))
+        buckets, amendments = _Buckets(min(self._files_needed(), _MOST_BUCKETS)), self._amendments()
+        by_case = amendments and not self._buckets() and all(version.tag != _REMOVED_ROW for version in amendments)
+        if by_case and not fits_in_memory(removals := self._removals(amendments)):
+            # A read would shuffle the rows to drop the removed ones. The shuffle into buckets serves for that too.
+            rows = self._written(self.live())
+        else:
+            rows, removals = self.read(), None
         with self._compacting() as version:
-            self._save_in_buckets(rows, version, buckets, _group_rows(rows.count()))
+            self._save_in_buckets(rows, version, buckets, _group_rows(rows.count()), removals)
         return version
 
     def _stored_schema(self) -> Schema:
@@ -237,18 +244,24 @@ class BucketedTable(KeyedTable):
         else:
             super()._save(rows, version)
 
-    def _save_in_buckets(self, rows: DataFrame, version: Version, buckets: _Buckets, group_rows: int) -> None:
+    def _save_in_buckets(
+        self, rows: DataFrame, version: Version, buckets: _Buckets, group_rows: int, removals: DataFrame | None = None
+    ) -> None:
         if self.row_key != "case_id":
             sizes = rows.groupBy("case_id").count()
             least = F.greatest(sizes.agg(F.sum("count") / buckets.count).scalar(), F.lit(LEAST_SPREAD_ROWS))
             large = {row.case_id for row in sizes.where(F.col("count") > least).take(buckets.count)} - {None}
             buckets = _Buckets(buckets.count, sorted(large.union(buckets.spread)))
         places = F.when(F.col(REMOVED_KEY).isNull(), F.array(buckets.key_of_row(self.row_key)))
-        placed = conform(rows, self._stored_schema()).withColumns({
-            _BUCKET_KEY: F.explode(places.otherwise(buckets.keys_of_case(REMOVED_KEY))),
-            "version": F.lit(f"{version.number:012d}"),
-        })
-        writer = placed.repartition(buckets.count, _BUCKET_KEY).write.options(**self._options(group_rows))
+        place = F.explode(places.otherwise(buckets.keys_of_case(REMOVED_KEY)))
+        placed = conform(rows, self._stored_schema()).withColumn(_BUCKET_KEY, place)
+        placed = placed.repartition(buckets.count, _BUCKET_KEY)
+        if removals is not None:
+            gone = removals.withColumn("at", F.explode(buckets.keys_of_case("gone"))).repartition(buckets.count, "at")
+            is_gone = _in_same_bucket("at", "gone") & (F.col("version") < F.col("gone_in"))
+            placed = placed.join(gone.hint("shuffle_hash"), is_gone, "left_anti")
+        placed = placed.withColumn("version", F.lit(f"{version.number:012d}"))
+        writer = placed.write.options(**self._options(group_rows))
         folder = filesystem.qualified(self.spark, version.path)
         with self._catalog_entry() as name:
             writer.bucketBy(buckets.count, _BUCKET_KEY).sortBy(*self.keys).saveAsTable(name, "parquet", path=folder)

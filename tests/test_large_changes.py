@@ -9,10 +9,10 @@ from unittest import mock
 
 import pytest
 
-from docketmill.jobs import upkeep
+from docketmill.jobs import compaction, upkeep
 from docketmill.operators.judges import judge_win_rates
 from docketmill.sources import keyed_tables
-from tests.helpers import assert_rows, physical_plan, rows_written, settings, stopped_before_commit
+from tests.helpers import assert_rows, filings, listed, physical_plan, rows_written, settings, stopped_before_commit
 
 STORED = 20_000
 
@@ -82,3 +82,19 @@ def test_a_sync_of_most_labels_writes_each_case_once_and_survives_a_stop(decided
     assert rows_written(decided.cases.path, "version=*") - before == STORED
     labelled = decided.cases.read().groupBy("win_bool", "cause", "filed_year").count()
     assert_rows(labelled, "*", (True, "kept", 2015, STORED - 100), (None, "kept", 2015, 100))
+
+
+def test_changes_before_a_compaction_rewrite_a_table_once(store, ids, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(keyed_tables, "LEAST_SPREAD_ROWS", 100)
+    case_id = "CASE WHEN case_id % 3 = 0 THEN 0 WHEN case_id % 100 > 0 THEN case_id END AS case_id"
+    (entries := ids.selectExpr("case_id AS filing_id", case_id)).write.parquet(str(tmp_path / "filings.parquet"))
+    store.adopt(str(tmp_path), "filings")
+    with compaction.postponed(store):
+        store.filings.amend(remove=ids.where("case_id < 5000"), add=filings("filing_id case_id", (-1, 0), (-2, 5000)))
+        store.filings.amend(remove=ids.where("case_id BETWEEN 5000 AND 8999"))
+    assert [version.mode for version in store.filings.versions()] == ["link", "amend", "amend"]
+    assert store.filings.compacts_itself
+    compaction.compact(store)
+    kept = listed(entries.where("case_id IS NULL OR case_id >= 9000"))
+    assert_rows(store.filings.read(), "filing_id case_id", (-1, 0), *kept)
+    assert_rows(store.filings.matching(keyed_tables.KeySet(ids.where("case_id IN (0, 9001)"))), "filing_id", -1, 9001)
