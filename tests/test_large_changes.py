@@ -9,10 +9,19 @@ from unittest import mock
 
 import pytest
 
-from docketmill.jobs import compaction, upkeep
+from docketmill.jobs import compaction, ingest, upkeep
 from docketmill.operators.judges import judge_win_rates
 from docketmill.sources import keyed_tables
-from tests.helpers import assert_rows, filings, listed, physical_plan, rows_written, settings, stopped_before_commit
+from tests.helpers import (
+    assert_rows,
+    filings,
+    listed,
+    physical_plan,
+    rows_written,
+    settings,
+    stage,
+    stopped_before_commit,
+)
 
 STORED = 20_000
 
@@ -98,3 +107,12 @@ def test_changes_before_a_compaction_rewrite_a_table_once(store, ids, tmp_path,
     kept = listed(entries.where("case_id IS NULL OR case_id >= 9000"))
     assert_rows(store.filings.read(), "filing_id case_id", (-1, 0), *kept)
     assert_rows(store.filings.matching(keyed_tables.KeySet(ids.where("case_id IN (0, 9001)"))), "filing_id", -1, 9001)
+
+
+def test_a_load_into_a_store_of_stale_labels_writes_each_case_once(decided, tidy):
+    stage(tidy / "dockets_a.parquet", case_id=[1, STORED])
+    before = rows_written(decided.cases.path, "version=*")
+    assert ingest.ingest(str(tidy), decided) == 1
+    assert rows_written(decided.cases.path, "version=*") - before == STORED + 1
+    assert "Join" not in physical_plan(decided.cases.read())
+    assert_rows(decided.cases.read().groupBy("win_bool").count(), "*", (True, STORED), (None, 1))
