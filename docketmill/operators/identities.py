@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docketmill.functions.text import first_match, plain_spelling
 from docketmill.operators.judges import with_decision
-from docketmill.operators.skew import join_lookup
+from docketmill.operators.skew import join_growing_lookup, join_lookup
 from docketmill.operators.typos import corrections
 from docketmill.runtime import materialize, spread
 
@@ -41,7 +41,7 @@ def _mentions(parties: DataFrame, cases: DataFrame) -> DataFrame:
     name, plain, may_be_person = F.col("name"), F.col("plain"), F.col("may_be_person")
     turned = F.when(may_be_person & name.contains(","), F.regexp_replace(name, _FAMILY_FIRST, "$2 $1"))
     return (
-        join_lookup(distinct, cases.select("case_id", "court_slug"), "case_id", "left", like=parties)
+        join_growing_lookup(distinct, cases.select("case_id", "court_slug"), "case_id", "left", like=parties)
         .withColumn("may_be_person", F.coalesce(F.col("stated_type").isin("", "person"), F.lit(True)))
         .withColumn("plain", plain_spelling(turned.otherwise(name)))
         .withColumn("spelling", F.when(may_be_person, F.regexp_replace(plain, _WITH_INITIAL, "$1 $3")).otherwise(plain))
@@ -112,6 +112,14 @@ def _common_names(names: DataFrame, namesake_odds: float) -> DataFrame:
     return common.select("full_name", F.lit(True).alias("is_common"))
 
 
+def _local_initials(mentions: DataFrame) -> DataFrame:
+    """Each ``full_name`` with a map from the courts in which it has just one middle initial to that initial."""
+    home = ["full_name", "court_slug"]
+    initials = mentions.dropna(subset=["initial", *home]).groupBy(*home).agg(_only("initial").alias("initial"))
+    by_court = F.map_from_entries(F.collect_list(F.struct("court_slug", "initial")))
+    return initials.dropna().groupBy("full_name").agg(by_court.alias("local_initials"))
+
+
 def _litigant_id() -> Column:
     identity = F.md5(F.concat_ws("@", "litigant", "home_court"))
     return F.when(F.col("litigant").isNotNull(), identity).alias("litigant_id")
@@ -129,14 +137,13 @@ def resolve_litigants(
     ``namesake_odds`` strangers are expected to bear it.
     """
     mentions = _with_full_names(materialize(_mentions(parties, cases)), typo_share)
-    names, home = materialize(_names(mentions)), ["full_name", "court_slug"]
-    described = materialize(names.join(_common_names(names, namesake_odds), "full_name", "left"))
-    initialled = mentions.dropna(subset="initial").groupBy(*home)
-    initials = materialize(initialled.agg(_only("initial").alias("local_initial")))
-    name, initial = F.col("full_name"), F.coalesce("initial", "local_initial")
+    names = materialize(_names(mentions))
+    described = names.join(_common_names(names, namesake_odds), "full_name", "left").drop("uses", "travels")
+    described = materialize(described.join(_local_initials(mentions), "full_name", "left"))
+    name, initial = F.col("full_name"), F.coalesce("initial", F.try_element_at("local_initials", "court_slug"))
     with_initial = F.overlay(name, F.concat(F.lit(" "), initial), F.nullif(F.instr(name, " "), F.lit(0)), F.lit(0))
     return (
-        join_lookup(join_lookup(mentions, described, "full_name", "left"), initials, home, "left", like=mentions)
+        join_growing_lookup(mentions, described, "full_name", "left")
         .withColumn("litigant", F.coalesce(with_initial, name))
         .withColumn("home_court", F.when(F.col("is_common"), F.col("court_slug")))
         .select(

@@ -13,7 +13,7 @@ counted in points, roughly bits of odds:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketmill.operators.skew import join_lookup
@@ -23,22 +23,54 @@ _POINTS_NEEDED = 5
 _POINTS_FOR_OTHER_SLIPS = 2
 _POINTS_FOR_PLACE = {"case_id": 4, "court_slug": 2}
 
+_STRETCHES = 3
+
+
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows that are not alone with their ``keys``."""
+    return rows.withColumn("alike", F.count("*").over(Window.partitionBy(*keys))).where("alike > 1").drop("alike")
+
+
+def _stretches(spellings: DataFrame) -> DataFrame:
+    """Each spelling with each stretch in which a slip may lie, and a hash of the ``frame`` around that stretch.
+
+    Two spellings one slip apart share a frame. The shorter one's stretch runs from after ``low`` to ``high``, and the
+    other's has ``extra`` letters more. Stretches overlap by a letter, so that a swap lies within one of them.
+    """
+    low, high, size = F.col("low"), F.col("high"), F.col("size")
+    return (
+        spread(spellings.select("spelling"))
+        .withColumn("extra", F.explode(F.lit([0, 1])))
+        .withColumn("stretch", F.explode(F.lit(list(range(_STRETCHES)))))
+        .withColumn("size", F.length("spelling") - F.col("extra"))
+        .where(size >= 0)
+        .withColumn("low", F.expr(f"int(stretch * size DIV {_STRETCHES})"))
+        .withColumn("high", F.expr(f"least(int((stretch + 1) * size DIV {_STRETCHES}) + 1, size)"))
+        .withColumn("frame", F.hash(size, "stretch", F.left("spelling", low), F.right("spelling", size - high)))
+        .select("frame", "spelling", "low", "high", "extra")
+    )
+
 
 def _deletions(spellings: DataFrame) -> DataFrame:
-    """Each spelling whole (``at`` 0) and without each of its letters. Digits stay: Local 41 is not Local 47."""
+    """Each spelling whole (``at`` 0) and without each of its letters. Digits stay: Local 41 is not Local 47.
+
+    They are formed in the task that holds a frame, and only those whose ``rest`` recurs there ever leave it.
+    """
     without = F.expr("if(at = 0, spelling, overlay(spelling PLACING '' FROM at FOR 1))")
-    return (
-        spread(spellings)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("spelling"))))
+    cuts = (
+        _shared(_stretches(spellings), "frame")
+        .withColumn("at", F.expr("explode(sequence(low + extra, high + extra))"))
+        .withColumn("at", F.expr("if(at = low, 0, at)"))
         .withColumn("letter", F.expr("if(at = 0, '', substr(spelling, at, 1))"))
         .where(~F.col("letter").between("0", "9"))
-        .select(F.xxhash64(without).alias("rest"), F.xxhash64("spelling").alias("name"), "at", "letter")
+        .select("frame", F.xxhash64(without).alias("rest"), F.xxhash64("spelling").alias("name"), "at", "letter")
     )
+    return _shared(cuts, "frame", "rest").drop("frame")
 
 
 def _one_slip_apart(spellings: DataFrame) -> DataFrame:
     """``(name, other, replaces)`` as hashes of spellings. They meet in buckets that the alphabet bounds."""
-    cuts = _deletions(spellings).repartition("rest")
+    cuts = _deletions(spellings).repartition("rest").distinct()
     pairs = cuts.join(cuts.toDF("rest", "other", "other_at", "other_letter"), "rest").where("name <> other")
     is_swap = "abs(at - other_at) = 1 AND letter = other_letter"
     slips = pairs.where(f"at = 0 OR other_at = 0 OR at = other_at OR ({is_swap})")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
+from docketmill.operators import typos
 from docketmill.operators.components import connected_components
 from docketmill.operators.identities import litigant_profiles, resolve_litigants
 from docketmill.operators.similarity import similar_pairs
@@ -193,3 +194,25 @@ def test_profiles_have_the_resolved_ids_without_shuffling_them(no_broadcast):
     assert "litigant_id" not in plan.partition("Exchange")[2]
     ids = dict(listed(resolved, "litigant litigant_id"))
     assert_rows(profiles, "litigant_id n_cases n_courts", (ids["zorn inc"], 2, 2), (ids["ann lee"], 1, 1))
+
+
+def test_every_slip_is_found_wherever_it_lies(spark):
+    words = {"".join(letters) for size in range(1, 9) for letters in product("aé", repeat=size)}
+    expected = set()
+    for word in words:
+        for at, letter in enumerate(word):
+            start, end = word[:at], word[at + 1 :]
+            slips = [(start + end, False), (start + end[:1] + letter + end[1:], False)]
+            for other, replaces in slips + [(start + new + end, True) for new in "aé"]:
+                if other and other != word:
+                    expected |= {(word, other, replaces), (other, word, replaces)}
+    spellings = table(zip(words), spelling="string")
+    named = dict(listed(spellings.selectExpr("xxhash64(spelling)", "spelling")))
+    found = [(named[name], named[other], kind) for name, other, kind in listed(typos._one_slip_apart(spellings))]
+    assert sorted(found) == sorted(expected)
+
+
+def test_names_that_resemble_no_other_send_no_deletions_to_the_join(spark):
+    draw = random.Random(0)
+    names = {"".join(draw.sample("abcdefghijklmnopqrstuvwxyz", 18)) for _ in range(500)}
+    assert typos._deletions(table(zip(names), spelling="string")).count() == 0
