@@ -54,12 +54,20 @@ def months_of(pull_id: int, court: str, start: date, end_exclusive: date) -> Ite
 
 
 class _Reader(source.DataSourceReader):
-    def __init__(self, client: ApiClient, months: list[Month], most_tasks: int):
-        self._client, self._months, self._most_tasks = client, months, most_tasks
+    """Spark sends the reader to every task, so it keeps no months. A task gets its own with its partition."""
+
+    def __init__(self, client: ApiClient, pulls: str, most_tasks: int):
+        self._client, self._pulls, self._most_tasks = client, pulls, most_tasks
+        self._filters: list[source.Filter] = []
+
+    def _is_wanted(self, month: Month) -> bool:
+        return all(_TESTS[type(pushed)](getattr(month, pushed.attribute[0]), pushed.value) for pushed in self._filters)
 
     def partitions(self) -> list[source.InputPartition]:
-        tasks = max(min(self._most_tasks or len(self._months), len(self._months)), 1)
-        return [source.InputPartition(self._months[task::tasks]) for task in range(tasks)]
+        ranges = ((number, court, *map(date.fromisoformat, days)) for number, court, *days in json.loads(self._pulls))
+        months = [month for pull in ranges for month in months_of(*pull) if self._is_wanted(month)]
+        tasks = max(min(self._most_tasks or len(months), len(months)), 1)
+        return [source.InputPartition(months[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: source.InputPartition) -> Iterator[tuple]:
         for month in partition.value:
@@ -71,9 +79,7 @@ class _Reader(source.DataSourceReader):
 class _PruningReader(_Reader):
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
         """Drop the months that a filter excludes. Spark still applies every filter to the rows."""
-        for pushed in filters:
-            if (test := _TESTS.get(type(pushed))) and (name := pushed.attribute[0]) in Month._fields:
-                self._months = [month for month in self._months if test(getattr(month, name), pushed.value)]
+        self._filters += [each for each in filters if type(each) in _TESTS and each.attribute[0] in Month._fields]
         return filters
 
 
@@ -88,10 +94,8 @@ class DocketApi(source.DataSource):
         return self.columns
 
     def reader(self, schema) -> _Reader:
-        pulls = json.loads(self.options["pulls"])
-        ranges = [(number, court, *map(date.fromisoformat, days)) for number, court, *days in pulls]
-        months = [month for pull in ranges for month in months_of(*pull)]
-        return (_PruningReader if self.prunes else _Reader)(self.client, months, int(self.options["most_tasks"]))
+        pulls, most_tasks = self.options["pulls"], int(self.options["most_tasks"])
+        return (_PruningReader if self.prunes else _Reader)(self.client, pulls, most_tasks)
 
 
 def scan_api(spark: SparkSession, client: ApiClient, pulls: Iterable[Sequence], most_tasks: int = 0) -> DataFrame:

@@ -10,6 +10,7 @@ from email.utils import formatdate
 from unittest import mock
 
 import pytest
+from pyspark import cloudpickle
 
 from docketmill.jobs import fetch, load, weekly
 from docketmill.operators.pagination import audit_pulls, unnest_results
@@ -17,7 +18,7 @@ from docketmill.operators.reconciling import reconcile
 from docketmill.plans.fetching import API_ROOT, FAILED_ATTEMPTS, fetch_retry_log
 from docketmill.schemas import DOCKET_PAGES
 from docketmill.sources.api import ApiClient, Response, http_get
-from docketmill.sources.api_scan import scan_api
+from docketmill.sources.api_scan import DocketApi, scan_api
 from docketmill.sources.lookups import read_slug_list
 from docketmill.sources.raw import read_raw
 from docketmill.sources.results import read_published
@@ -210,6 +211,14 @@ def test_a_filter_prunes_the_months_that_a_scan_requests(spark, tmp_path, condit
     assert len(set(tasks)) == len(tasks) == len(list(tmp_path.iterdir())) == months
 
 
+def test_a_task_is_sent_no_months_but_its_own():
+    api = DocketApi({"pulls": json.dumps([(1, "dcd", "1000-01-01", "2000-01-01")]), "most_tasks": "0"})
+    api.client, api.prunes = ApiClient(API_ROOT), True
+    reader = api.reader(api.schema())
+    assert [len(partition.value) for partition in reader.partitions()] == [1] * 12_000
+    assert len(cloudpickle.dumps(reader)) < 50_000
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_pulls(spark, tmp_path):
     def jobs(pulls: int) -> int:
         scheduler = spark.sparkContext._jsc.sc().dagScheduler()
