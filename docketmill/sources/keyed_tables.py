@@ -23,13 +23,14 @@ from docketmill.frames import conform, is_among
 from docketmill.operators.clustering import z_order
 from docketmill.operators.keyed import join_by_size
 from docketmill.operators.skew import join_salted
-from docketmill.runtime import cores, estimated_bytes, fits_in_memory, shuffle_partitions
+from docketmill.runtime import cores, estimated_bytes, fits_in_memory, in_session, shuffle_partitions, sibling_session
 from docketmill.schemas import Schema, ddl
 from docketmill.sources.versioned import REMOVED_KEY, Layout, Table, Version
 
 FILE_BYTES = 256 * 1024**2
 MOST_LISTED_KEYS = 20_000
 LEAST_SPREAD_ROWS = 100_000
+REWRITTEN_ROWS_PER_TASK = 500_000
 
 # Planning with a listed key costs about as much as scanning the keys of this many stored bytes.
 _BYTES_PER_LISTED_KEY = 1024**2
@@ -114,7 +115,7 @@ class KeyedTable(Table):
 
     def rewrite(self, rows: DataFrame) -> Version:
         """``replace`` for rows that a join has already dealt out evenly. They are not shuffled again."""
-        return self._write(self.layout.shape(rows), "full", None)
+        return self._write(self._in_small_tasks(self.layout.shape(rows)), "full", None)
 
     def is_worth_rewriting(self, changes: DataFrame) -> bool:
         """Whether ``changes``, a row for each key, are too many to broadcast and touch a fair share of the table."""
@@ -151,11 +152,22 @@ class KeyedTable(Table):
 
     def _fold_removals(self) -> Version:
         """Store the rows from where the join with the removed keys leaves them, with no second shuffle."""
-        rows = self.read()
+        rows = self._in_small_tasks(self.read())
         with self._compacting(self.last_tag()) as version:
             self._save(rows, version)
         return version
 
+    def _in_small_tasks(self, rows: DataFrame) -> DataFrame:
+        """Give a join of the whole table as many partitions as its size needs, if the session has fewer.
+
+        A task sorts its rows for the join and again for the files. With too many, it would spill them both times.
+        """
+        tasks = ceil(self._written(self.live()).count() / REWRITTEN_ROWS_PER_TASK)
+        if tasks <= shuffle_partitions(self.spark):
+            return rows
+        # A repartition would be a second shuffle, as Spark moves the join with the removed keys below it.
+        return in_session(rows, sibling_session(self.spark, {"spark.sql.shuffle.partitions": str(tasks)}))
+
     def _narrowed(self, keys: KeySet, column: str) -> tuple[DataFrame, bool]:
         rows = self._current()
         if not (size := estimated_bytes(rows)):

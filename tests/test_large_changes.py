@@ -5,8 +5,10 @@ All cases and dockets here are made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from docketmill.jobs import compaction, ingest, upkeep
@@ -116,3 +118,32 @@ def test_a_load_into_a_store_of_stale_labels_writes_each_case_once(decided, tidy
     assert rows_written(decided.cases.path, "version=*") - before == STORED + 1
     assert "Join" not in physical_plan(decided.cases.read())
     assert_rows(decided.cases.read().groupBy("win_bool").count(), "*", (True, STORED), (None, 1))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Sizes by which the cases of these tests are too many for the session's shuffle partitions."""
+    monkeypatch.setattr(keyed_tables, "REWRITTEN_ROWS_PER_TASK", 1000)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "4"}):
+        yield
+
+
+def most_rows_of_a_task(table) -> int:
+    rewritten = Path(table.path, Path(table.live()[0].path).name)
+    return max(pq.read_metadata(file).num_rows for file in rewritten.rglob("part-*.parquet"))
+
+
+def test_a_load_rewrites_stale_labels_in_tasks_of_bounded_size(spark, decided, ids, tidy, small_tasks):
+    decided.cases.amend(remove=ids.where("case_id < 3000"))
+    stage(tidy / "dockets_a.parquet", case_id=[5000, STORED])
+    assert ingest.ingest(str(tidy), decided) == 1
+    assert most_rows_of_a_task(decided.cases) < 1200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert_rows(decided.cases.read().groupBy("win_bool").count(), "*", (True, STORED - 3000), (None, 1))
+
+
+def test_many_removals_are_folded_in_tasks_of_bounded_size(decided, ids, small_tasks):
+    decided.cases.amend(remove=ids.where("case_id < 6000"))
+    assert [version.mode for version in decided.cases.live()] == ["full"]
+    assert most_rows_of_a_task(decided.cases) < 1200
+    assert_rows(decided.cases.read(), "case_id", *range(6000, STORED))
